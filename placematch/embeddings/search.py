@@ -2,7 +2,7 @@
 
 Each embedding is projected on fixed random directions. Vectors at a small angle lean most
 strongly towards the same few directions, so the pairs among a vector's leading directions serve
-as join keys. The signs of the projections form a 256-bit sketch that rejects most chance meetings
+as join keys. The signs of the projections form a 512-bit sketch that rejects most chance meetings
 inside the join. Only the surviving pairs of names are encoded again, for their true cosine.
 """
 
@@ -18,18 +18,18 @@ from pyspark.sql import functions as F
 
 from placematch.embeddings.arrays import to_list_array, to_matrix, unit_rows
 from placematch.embeddings.encoders import DIMENSIONS, NameEncoder
-from placematch.functions import computed_once
+from placematch.functions.reuse import settled
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import balanced_join, lookup_join
 from placematch.operators.spatial_join import prefixed
 from placematch.session import materialize, task_count
 
-_SKETCH = [f"sketch_{word}" for word in range(4)]
+_SKETCH = [f"sketch_{word}" for word in range(8)]
 _SKETCH_BITS = 64 * len(_SKETCH)
 
 # (most names, directions, leading directions). More directions make smaller blocks; the number of
 # leading ones keeps the chance of finding a pair at cosine 0.8 near 90%, and higher above it.
-_TUNINGS = ((200_000, 256, 8), (20_000_000, 1024, 10), (math.inf, 4096, 15))
+_TUNINGS = ((200_000, 512, 9), (20_000_000, 1024, 10), (math.inf, 4096, 15))
 
 
 def nearest_names(
@@ -57,9 +57,8 @@ def nearest_names(
 
     candidates = _candidates(vectors, leading, min_cosine)
     compared = encoder.with_cosine(candidates, "query_name", "target_name")
-    close = compared.select(
-        "query_vector_id", "target_vector_id", computed_once(F.col("name_cosine")).alias("cosine")
-    ).where(F.col("cosine") >= min_cosine)
+    compared = compared.selectExpr("query_vector_id", "target_vector_id", "name_cosine AS cosine")
+    close = settled(compared, "cosine").where(F.col("cosine") >= min_cosine)
 
     coded = coded.select("is_query", "vector_id", "name")
     spellings = _side(coded, "target")
@@ -81,16 +80,20 @@ def _candidates(vectors: DataFrame, leading: int, min_cosine: float) -> DataFram
         f"shiftleft(leading[{first}], 16) + leading[{second}]"
         for first, second in combinations(range(leading), 2)
     )
-    blocked = vectors.withColumn("block", F.expr(f"explode(array({blocks}))")).drop("leading")
-    # Each bit differs with probability angle / pi. Three standard deviations lose 0.1% of pairs.
+    blocked = vectors.selectExpr("*", f"explode(array({blocks})) AS block").drop("name", "leading")
+    # Each bit differs with probability angle / pi. The margin loses 1% of the borderline pairs.
     flip = math.acos(min_cosine) / math.pi
-    most_flips = _SKETCH_BITS * flip + 3 * math.sqrt(_SKETCH_BITS * flip * (1 - flip))
+    most_flips = _SKETCH_BITS * flip + 2.3 * math.sqrt(_SKETCH_BITS * flip * (1 - flip))
     flips = " + ".join(f"bit_count(query_{word} ^ target_{word})" for word in _SKETCH)
+    names = vectors.select("is_query", "vector_id", "name")
     return (
         balanced_join(_side(blocked, "query"), _side(blocked, "target"), ["block"])
         .where(f"{flips} <= {math.ceil(most_flips)}")
-        .select("query_vector_id", "query_name", "target_vector_id", "target_name")
+        .select("query_vector_id", "target_vector_id")
         .distinct()
+        .join(_side(names, "target"), "target_vector_id")
+        .repartition(task_count(vectors.sparkSession), "query_vector_id")
+        .join(_side(names, "query").hint("merge"), "query_vector_id")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from placematch.embeddings.arrays import to_list_array, to_matrix, unit_rows
 from placematch.embeddings.encoders import DIMENSIONS, CostlyEncoder, NameEncoder
-from placematch.functions.names import words
+from placematch.functions.names import WORD_CHARACTERS, words
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
 
@@ -35,7 +35,7 @@ def word_vector_encoder(
 
 def collect_vocabulary(token_vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:
     """The known tokens and their vectors, from a table whose size has been checked."""
-    table = token_vectors.where(F.size("vec") == DIMENSIONS).toArrow()
+    table = token_vectors.where(f"token != '' AND size(vec) = {DIMENSIONS}").toArrow()
     vectors = pc.list_flatten(table["vec"]).to_numpy().reshape(-1, DIMENSIONS)
     finite = np.isfinite(vectors).all(axis=1)
     return table["token"].combine_chunks().filter(finite), vectors[finite]
@@ -65,8 +65,7 @@ class BroadcastWordEncoder(NameEncoder):
 
         @F.arrow_udf("array<float>")
         def embed(name_words: pa.Array) -> pa.Array:
-            blocks = _embedding_blocks(name_words, *vocabulary.value)
-            return to_list_array(np.concatenate([block.astype(np.float32) for block in blocks]))
+            return to_list_array(_embeddings(name_words, *vocabulary.value))
 
         return rows.withColumn("embedding", embed(words(F.col("name"))))
 
@@ -76,11 +75,19 @@ class BroadcastWordEncoder(NameEncoder):
 
         @F.arrow_udf("double")
         def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
-            blocks = zip(*(_embedding_blocks(side, *vocabulary.value) for side in (left, right)))
-            return pa.array(np.concatenate([np.einsum("ij,ij->i", *pair) for pair in blocks]))
+            # Pairs arrive grouped by area, so a batch repeats each name many times.
+            names = pa.concat_arrays([left, right]).dictionary_encode()
+            name_words = pc.split_pattern_regex(names.dictionary, f"[^{WORD_CHARACTERS}]+")
+            matrix = _embeddings(name_words, *vocabulary.value)
+            lefts, rights = np.split(names.indices.to_numpy(), 2)
+            cosines = np.empty(len(left))
+            for start in range(0, len(left), _BLOCK_NAMES):
+                block = slice(start, start + _BLOCK_NAMES)
+                cosines[block] = np.vecdot(matrix[lefts[block]], matrix[rights[block]], dtype=float)
+            return pa.array(cosines)
 
-        name_words = words(F.col(left_name)), words(F.col(right_name))
-        return pairs.withColumn("name_cosine", cosine(*name_words))
+        lowered = (F.lower(F.coalesce(name, F.lit(""))) for name in (left_name, right_name))
+        return pairs.withColumn("name_cosine", cosine(*lowered))
 
 
 def _known_words(name_words: pa.Array, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +98,8 @@ def _known_words(name_words: pa.Array, tokens: pa.Array) -> tuple[np.ndarray, np
     return owners, known[np.lexsort((known, owners))]
 
 
-def _embedding_blocks(name_words: pa.Array, tokens: pa.Array, vectors: np.ndarray):
+def _embeddings(name_words: pa.Array, tokens: pa.Array, vectors: np.ndarray) -> np.ndarray:
+    embeddings = np.empty((len(name_words), DIMENSIONS), np.float32)
     owners, known = _known_words(name_words, tokens)
     bounds = np.searchsorted(owners, np.arange(len(name_words) + 1))
     for first in range(0, len(name_words), _BLOCK_NAMES):
@@ -102,7 +110,8 @@ def _embedding_blocks(name_words: pa.Array, tokens: pa.Array, vectors: np.ndarra
             rows = np.flatnonzero(counts == count)
             positions = starts[rows, None] + np.arange(count)
             sums[rows] = vectors[known[positions]].sum(axis=1, dtype=np.float64)
-        yield unit_rows(sums)
+        embeddings[first : first + _BLOCK_NAMES] = unit_rows(sums)
+    return embeddings
 
 
 class JoinedWordEncoder(CostlyEncoder):

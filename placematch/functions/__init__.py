@@ -1,13 +1 @@
 """Column expressions. All of them run inside the JVM; none calls Python per row."""
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-
-def computed_once(value: Column) -> Column:
-    """The value, as a column that later filters read instead of computing it again.
-
-    The optimiser copies a column's expression into every filter on it, which doubles the cost of
-    parsing or of a set comparison. It does not push filters through a generator.
-    """
-    return F.explode(F.array(value))

@@ -15,4 +15,5 @@ def phone_key(phone: Column) -> Column:
 
 def website_key(website: Column) -> Column:
     """The cleaned website without scheme, 'www.' and closing slashes; null if nothing is left."""
-    return non_empty(F.regexp_replace(clean(website), r"/++\z|\A(?:https?://)?(?:www\.)?", ""))
+    address = F.regexp_replace(clean(website), r"\A(?:https?://)?(?:www\.)?", "")
+    return non_empty(F.rtrim(address, F.lit("/")))

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placematch.functions.reuse import let
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "__end_of_text"
 
@@ -18,9 +20,12 @@ def _parse_whole(text: Column, element_type: str) -> Column:
     # The text is read as the first of two array elements. The parser arrives at the second
     # only if the text is exactly one value.
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    elements = F.from_json(framed, f"array<{element_type}>", _STRICT)
-    arrived = (F.size(elements) == 2) & F.get(elements, 1)[_END].isNotNull()
-    return F.when(arrived, F.get(elements, 0))
+
+    def first_if_whole(elements: Column) -> Column:
+        arrived = (F.size(elements) == 2) & F.get(elements, 1)[_END].isNotNull()
+        return F.when(arrived, F.get(elements, 0))
+
+    return let(F.from_json(framed, f"array<{element_type}>", _STRICT), first_if_whole)
 
 
 def json_object(text: Column, *fields: str) -> Column:

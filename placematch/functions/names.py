@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from placematch.functions.reuse import let
 from placematch.functions.text import non_empty, word_count
 
 # Abbreviations of company forms that end business names.
@@ -12,6 +15,8 @@ LEGAL_SUFFIXES = (
     "inc llc ltd corp co pllc plc gmbh ag sa sarl bv oy ab nv spa sas kft sro as aps oyj pty pte"
 ).split()
 
+WORD_CHARACTERS = r"\p{L}\p{Nd}"
+
 
 def squash(name: Column) -> Column:
     """The lower-cased name reduced to a-z and 0-9."""
@@ -32,7 +37,7 @@ def match_name(name: Column) -> Column:
 def words(name: Column) -> Column:
     """The lower-cased runs of letters and digits of any script; empty for a null name."""
     lowered = F.lower(F.coalesce(name, F.lit("")))
-    return F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.regexp_extract_all(lowered, F.lit(f"[{WORD_CHARACTERS}]+"), 0)
 
 
 def heuristics(name: Column) -> list[Column]:
@@ -48,20 +53,27 @@ def heuristics(name: Column) -> list[Column]:
     ]
 
 
-def _runs_of_three(name: Column) -> Column:
-    # The lookahead consumes nothing, so the matches overlap.
-    return F.regexp_extract_all(F.coalesce(squash(name), F.lit("")), F.lit("(?=(...))"), 1)
+def _runs_of_three(name: Column, convert: Callable[[Column], Column]) -> Column:
+    def runs(text: Column) -> Column:
+        starts = F.when(F.length(text) >= 3, F.sequence(F.lit(1), F.length(text) - 2))
+        starts = starts.otherwise(F.array().cast("array<int>"))
+        return F.transform(starts, lambda start: convert(F.substring(text, start, 3)))
+
+    # A squashed name is ASCII, and its bytes can be sliced without scanning for characters.
+    return F.array_distinct(let(squash(name).cast("binary"), runs))
 
 
 def trigrams(name: Column) -> Column:
     """The sorted, distinct three-character runs of the squashed name; never null."""
-    return F.sort_array(F.array_distinct(_runs_of_three(name)))
+    return F.sort_array(_runs_of_three(name, lambda run: run.cast("string")))
 
 
 def trigram_codes(name: Column) -> Column:
-    """The set of ``trigrams`` as base-36 integers, which are cheaper to shuffle and compare."""
-    codes = F.transform(_runs_of_three(name), lambda run: F.conv(run, 36, 10).cast("int"))
-    return F.array_distinct(codes)
+    """The set of ``trigrams`` as integers, which are cheaper to shuffle and compare.
+
+    No two texts of three bytes have the same CRC-32, so nothing is lost.
+    """
+    return _runs_of_three(name, lambda run: (F.crc32(run) - 2**31).cast("int"))
 
 
 def jaccard(left: Column, right: Column) -> Column:

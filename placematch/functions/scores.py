@@ -13,6 +13,9 @@ DEFAULT_THRESHOLD_M = 25.0
 WIDE_THRESHOLD_M = 100.0
 MAX_SCORE = 3
 
+SCORE_FEATURES = ("category", "phone", "website")
+SCORE_COLUMNS = ["distance_km", "category_score", "phone_website_score", "score"]
+
 # Least trigram Jaccard and least embedding cosine at which two names count as alike.
 SIMILAR_NAME = 0.5
 SIMILAR_MEANING = 0.7
@@ -38,6 +41,11 @@ def is_supported() -> Column:
     return F.expr("category_score = 1 OR phone_website_score = 1")
 
 
+def rivals_supported() -> Column:
+    """Whether a scored pair could rank before a supported one, all of which score above 1."""
+    return F.expr("category_score = 1 OR phone_website_score = 1 OR score > 0.999999")
+
+
 def in_steps(value: Column, decimals: int = 6) -> Column:
     """The value in whole steps of its last decimal, so that float noise breaks no tie."""
     return F.floor(value * 10.0**decimals + 0.5)

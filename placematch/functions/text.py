@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SPACE = r"\p{IsWhite_Space}"
+# The characters with the Unicode property White_Space.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 _NON_SPACE = r"\P{IsWhite_Space}"
 
 DECIMAL_NUMBER = r" *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *"
@@ -14,7 +18,7 @@ _WHOLE_NUMBER = r" *[+-]?[0-9]+ *"
 
 def clean(text: Column) -> Column:
     """Lower-case the text and strip Unicode white space, which ``trim`` would leave."""
-    return F.regexp_replace(F.lower(text), rf"\A{_SPACE}++|(?<!{_SPACE}){_SPACE}++\z", "")
+    return F.trim(F.lower(text), F.lit(_WHITE_SPACE))
 
 
 def has_text(text: Column) -> Column:

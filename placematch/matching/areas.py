@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import Box
-from placematch.functions.scores import DEFAULT_THRESHOLD_M
+from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.functions.text import decimal_number
-from placematch.matching.pairs import SCORE_FEATURES, with_scores
+from placematch.matching.pairs import with_scores
 from placematch.matching.places import Snapshots, distinct_places, fsq_layout
 from placematch.operators.box_join import points_in_boxes
 from placematch.operators.skew import lookup_join

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import kilometres
-from placematch.matching.pairs import SCORE_COLUMNS, with_scores
+from placematch.functions.scores import SCORE_COLUMNS
+from placematch.matching.pairs import with_scores
 from placematch.operators import skew
 from placematch.operators.skew import HotKeys
 from placematch.operators.spatial_join import RadiusJoin

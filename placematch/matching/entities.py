@@ -7,12 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions import computed_once
 from placematch.functions.geo import kilometres
-from placematch.functions.names import jaccard, trigram_codes
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME
 from placematch.matching.merging import FIELDS
 from placematch.operators.components import connected_components
+from placematch.operators.name_join import similar_and_near
 from placematch.operators.ranking import stack_values, winner
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
@@ -27,22 +26,16 @@ def similar_neighbours(
 ) -> DataFrame:
     """Each unordered pair of near places with similar names, equal in the columns ``within``.
 
-    ``places`` has ``place_key``, ``lat``, ``lon`` and ``squashed_name``. Returns the lower
-    ``key_a``, the higher ``key_b``, ``within``, ``distance_km`` and ``name_jaccard``.
+    ``places`` is stored and has ``place_key``, ``lat``, ``lon`` and ``squashed_name``. Returns
+    the lower ``key_a``, the higher ``key_b``, ``within``, ``distance_km`` and ``name_jaccard``.
     """
-    codes = trigram_codes(F.col("squashed_name")).alias("codes")
-    named = materialize(places.select("place_key", "lat", "lon", codes, *within))
-    named = named.where("size(codes) > 0")
+    places = places.select("place_key", "lat", "lon", "squashed_name", *within)
     join = RadiusJoin(kilometres(threshold_m), "a", "b", tuple(within))
-    pairs = join.pairs(prefixed(named, "a", *within), prefixed(named, "b", *within))
-    compared = pairs.where("a_place_key < b_place_key").select(
-        F.col("a_place_key").alias("key_a"),
-        F.col("b_place_key").alias("key_b"),
-        *within,
-        "distance_km",
-        computed_once(jaccard(F.col("a_codes"), F.col("b_codes"))).alias("name_jaccard"),
+    sides = prefixed(places, "a", *within), prefixed(places, "b", *within)
+    pairs = similar_and_near(join, *sides, join.crowded_cells(*sides), min_jaccard)
+    return pairs.where("a_place_key < b_place_key").selectExpr(
+        "a_place_key AS key_a", "b_place_key AS key_b", *within, "distance_km", "name_jaccard"
     )
-    return compared.where(F.col("name_jaccard") >= min_jaccard)
 
 
 def resolve_entities(

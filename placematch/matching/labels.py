@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import distance_km, kilometres
-from placematch.functions.scores import DEFAULT_THRESHOLD_M
-from placematch.matching.merging import with_place_features
-from placematch.matching.pairs import PAIR_ID, SCORE_FEATURES, with_name_jaccard, with_scores
-from placematch.matching.places import Snapshots
+from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
+from placematch.matching.pairs import with_name_jaccard, with_scores
+from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.ranking import first_per_group
+from placematch.operators.spatial_join import prefixed
 
 
 def final_verdicts(labels: DataFrame) -> DataFrame:
@@ -21,9 +21,17 @@ def final_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def labeled_pairs(labels: DataFrame, snapshots: Snapshots, *features: str) -> DataFrame:
-    """The final verdicts on existing places, however far apart, with scores and features."""
-    features = dict.fromkeys(["lat", "lon", "trigram_codes", *SCORE_FEATURES, *features])
-    pairs = with_place_features(final_verdicts(labels), snapshots, *features)
+    """The final verdicts on existing places, however far apart, with scores and features.
+
+    Few places are labeled, so features are derived only for those.
+    """
+    labeled = Snapshots(
+        snapshots.fsq_raw.join(labels.selectExpr("fsq_id AS id"), "id", "left_semi"),
+        snapshots.osm_raw.join(labels.selectExpr("osm_id AS id"), "id", "left_semi"),
+    )
+    columns = dict.fromkeys(["lat", "lon", "trigram_codes", *SCORE_FEATURES, *features])
+    fsq, osm = prefixed(labeled.fsq(*columns), "fsq"), prefixed(labeled.osm(*columns), "osm")
+    pairs = final_verdicts(labels).join(fsq, FSQ_ID).join(osm, OSM_ID)
     pairs = pairs.withColumn("distance_km", distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon"))
     return with_name_jaccard(with_scores(pairs, kilometres(DEFAULT_THRESHOLD_M)))
 

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from placematch.errors import IntegrityError
 from placematch.functions.scores import DEFAULT_THRESHOLD_M
-from placematch.matching.pairs import FSQ_ID, OSM_ID, PAIR_ID, NearbyPlaces
-from placematch.matching.places import Snapshots, fsq_key, osm_key
-from placematch.operators.spatial_join import prefixed
+from placematch.matching.pairs import NearbyPlaces, mutual_best
+from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots, fsq_key, osm_key
 
 FIELDS = ("name", "address", "category", "phone", "website")
 
 
-def with_place_features(pairs: DataFrame, snapshots: Snapshots, *features: str) -> DataFrame:
-    """Add features of both places to pairs of ids; pairs with an unknown place are left out."""
-    with_fsq = pairs.join(prefixed(snapshots.fsq(*features), "fsq"), FSQ_ID)
-    return with_fsq.join(prefixed(snapshots.osm(*features), "osm"), OSM_ID)
+def matches_with(snapshots: Snapshots, *features: str) -> DataFrame:
+    """The mutually best pairs with their ``confidence`` and features of both places."""
+    nearby = NearbyPlaces(snapshots, store=features)
+    fsq, osm = nearby.sides(*features)
+    matches = mutual_best(nearby.contenders()).selectExpr(*PAIR_ID, "score AS confidence")
+    return matches.join(fsq, FSQ_ID).join(osm, OSM_ID)
 
 
 def merge_places(
@@ -30,9 +31,10 @@ def merge_places(
     The feed's value wins unless it is missing. ``provenance`` names the source of the point and
     ``confidence`` is the pair's score. Asking for fewer ``fields`` saves reading the others.
     """
-    nearby = NearbyPlaces(snapshots, threshold_m)
+    nearby = NearbyPlaces(snapshots, threshold_m, store=fields)
     fsq, osm = nearby.sides(*fields)
-    partners = nearby.mutual_best().select(*OSM_ID, fsq_key().alias("poi_key"), "score")
+    matches = mutual_best(nearby.contenders())
+    partners = matches.select(*OSM_ID, fsq_key().alias("poi_key"), "score")
     # An unmatched map place gets its own key, so that no null key gathers them in one task.
     osm = osm.join(partners, OSM_ID, "left").withColumn("poi_key", F.coalesce("poi_key", osm_key()))
     return (

@@ -2,28 +2,23 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions import computed_once, scores
+from placematch.functions import scores
 from placematch.functions.geo import kilometres
 from placematch.functions.names import jaccard
-from placematch.functions.scores import DEFAULT_THRESHOLD_M
-from placematch.matching.places import Snapshots
+from placematch.functions.reuse import settled
+from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_COLUMNS, SCORE_FEATURES
+from placematch.matching.crowds import crowd_contenders
+from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.greedy_matching import mutual_firsts
 from placematch.operators.ranking import number_rows, number_rows_in_ranges
 from placematch.operators.skew import HotKeys
 from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import materialize
-
-FSQ_ID = ["fsq_id"]
-OSM_ID = ["osm_type", "osm_id"]
-PAIR_ID = [*FSQ_ID, *OSM_ID]
-
-SCORE_FEATURES = ("category", "phone", "website")
-SCORE_COLUMNS = ["distance_km", "category_score", "phone_website_score", "score"]
+from placematch.session import in_parallel, materialize, materialize_all
 
 
 def with_scores(
@@ -44,7 +39,8 @@ def with_scores(
 def with_name_jaccard(pairs: DataFrame) -> DataFrame:
     """Turn the feature ``trigram_codes`` of both places into ``name_jaccard``."""
     codes = "fsq_trigram_codes", "osm_trigram_codes"
-    return pairs.withColumn("name_jaccard", computed_once(jaccard(*map(F.col, codes)))).drop(*codes)
+    compared = pairs.withColumn("name_jaccard", jaccard(*map(F.col, codes))).drop(*codes)
+    return settled(compared, "name_jaccard")
 
 
 def rank_order() -> list[Column | str]:
@@ -52,23 +48,39 @@ def rank_order() -> list[Column | str]:
     return [-scores.in_steps(F.col("score")), *PAIR_ID]
 
 
-def mutual_best(scored: DataFrame) -> DataFrame:
+def mutual_best(scored: DataFrame, *keep: str) -> DataFrame:
     """The supported pairs in which each place is the other's first choice."""
-    pairs = scored.select(*PAIR_ID, *SCORE_COLUMNS)
+    pairs = scored.where(scores.rivals_supported()).select(*PAIR_ID, *SCORE_COLUMNS, *keep)
     return mutual_firsts(pairs, FSQ_ID, OSM_ID, rank_order()).where(scores.is_supported())
 
 
 class NearbyPlaces:
-    """The pairs of distinct places that are strictly closer than a threshold."""
-
-    def __init__(self, snapshots: Snapshots, threshold_m: float = DEFAULT_THRESHOLD_M):
+    """The pairs of distinct places that are strictly closer than a threshold.
+
+    A job that needs the places again after pairing them names the further features it wants in
+    ``store``. The places are then derived once and kept in the shared folder.
+    """
+
+    def __init__(
+        self,
+        snapshots: Snapshots,
+        threshold_m: float = DEFAULT_THRESHOLD_M,
+        store: Sequence[str] | None = None,
+    ):
         self.snapshots = snapshots
         self.threshold_km = kilometres(threshold_m)
         self.join = RadiusJoin(self.threshold_km, "fsq", "osm")
-
-    @cached_property
-    def crowded(self) -> HotKeys:
-        """The grid cells that hold very many places, found from the raw coordinates alone."""
+        self._stored = None
+        if store is None:
+            self.crowded = self._crowded_cells()
+        else:
+            self.crowded, self._stored = in_parallel(
+                snapshots.fsq_raw.sparkSession,
+                self._crowded_cells,
+                lambda: materialize_all(*self.sides(*SCORE_FEATURES, *store)),
+            )
+
+    def _crowded_cells(self) -> HotKeys:
         return self.join.crowded_cells(
             self.snapshots.fsq_raw.selectExpr("lat AS fsq_lat", "lng AS fsq_lon"),
             self.snapshots.osm_raw.selectExpr("lat AS osm_lat", "lon AS osm_lon"),
@@ -77,8 +89,14 @@ class NearbyPlaces:
     def sides(self, *features: str) -> tuple[DataFrame, DataFrame]:
         """The places of each source with coordinates and features, prefixed by the source."""
         columns = dict.fromkeys(["lat", "lon", *features])
-        fsq, osm = self.snapshots.fsq(*columns), self.snapshots.osm(*columns)
-        return prefixed(fsq, "fsq"), prefixed(osm, "osm")
+        if self._stored is None:
+            fsq, osm = self.snapshots.fsq(*columns), self.snapshots.osm(*columns)
+            return prefixed(fsq, "fsq"), prefixed(osm, "osm")
+        fsq, osm = self._stored
+        return (
+            fsq.select(*FSQ_ID, *[f"fsq_{name}" for name in columns]),
+            osm.select(*OSM_ID, *[f"osm_{name}" for name in columns]),
+        )
 
     def pairs(self, *features: str) -> DataFrame:
         """Ids, coordinates and features of both places of every pair, and ``distance_km``.
@@ -92,20 +110,30 @@ class NearbyPlaces:
         """The ``pairs`` with their rule scores."""
         return with_scores(self.pairs(*SCORE_FEATURES, *features), self.threshold_km)
 
-    def supported(self) -> DataFrame:
-        """The scored pairs that agree in category or contact."""
-        return self.scored().where(scores.is_supported()).select(*PAIR_ID, *SCORE_COLUMNS)
+    def contenders(self, depth: int = 1, connected: bool = False) -> DataFrame:
+        """Enough scored pairs to include the best ``depth`` of every place.
 
-    def contenders(self) -> DataFrame:
-        """Scored pairs that include the best pair of every place."""
-        return self.scored()
+        In crowded cells these are far fewer than all pairs, and a row stands in for those left
+        out: summed per place, ``fsq_pairs`` and ``osm_pairs`` count all its pairs and
+        ``fsq_supported`` its supported ones. With ``connected``, the supported rows link the same
+        clusters as all supported pairs do.
+        """
+        weights = {
+            "fsq_pairs": F.lit(1).cast("bigint"),
+            "fsq_supported": (scores.agrees("category") | scores.shares_contact()).cast("bigint"),
+            "osm_pairs": F.lit(1).cast("bigint"),
+        }
+        if not self.crowded:
+            return self.scored().withColumns(weights)
+        sides = self.sides(*SCORE_FEATURES)
+        if self._stored is None:
+            sides = materialize_all(*sides)
+        ordinary, visits, homes = self.join.apart_from_crowds(*sides, self.crowded)
+        in_crowds = crowd_contenders(self.join, visits, homes, depth, connected)
+        return with_scores(ordinary.withColumns(weights).unionByName(in_crowds), self.threshold_km)
 
     def ranked(self, pairs: DataFrame, place: list[str], rank: str) -> DataFrame:
         """Number the scored pairs of each place from 1 in rank order."""
         if self.crowded:
             return number_rows_in_ranges(materialize(pairs), place, rank_order(), rank)
         return number_rows(pairs, place, rank_order(), rank)
-
-    def mutual_best(self) -> DataFrame:
-        """The supported pairs in which each place is the other's first choice."""
-        return mutual_best(self.contenders())

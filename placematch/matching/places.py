@@ -21,6 +21,10 @@ from placematch.functions.geo import is_located
 from placematch.functions.json_text import json_object, string_value
 from placematch.sources.tables import read_table, spread
 
+FSQ_ID = ["fsq_id"]
+OSM_ID = ["osm_type", "osm_id"]
+PAIR_ID = [*FSQ_ID, *OSM_ID]
+
 FEATURES: dict[str, Callable[[], Column]] = {
     "category": lambda: categories.canonical_category("label"),
     "phone": lambda: contacts.phone_key(F.col("phone_text")),
@@ -52,7 +56,9 @@ def osm_key(osm_type: str = "osm_type", osm_id: str = "osm_id") -> Column:
 def with_tag_contacts(osm_raw: DataFrame) -> DataFrame:
     """Add ``phone`` and ``website`` from the JSON tags, unless the rows already have them."""
     missing = [key for key in ("phone", "website") if key not in osm_raw.columns]
-    tags = json_object(F.col("tags"), *[f"{key} variant" for key in missing])
+    # Most tags name neither key, not even by escapes, and need no parsing.
+    promising = F.expr(r"if(tags LIKE ANY ('%phone%', '%website%', r'%\\u00%'), tags, NULL)")
+    tags = json_object(promising, *[f"{key} variant" for key in missing])
     values = [string_value(F.col(f"_tags.{key}")).alias(key) for key in missing]
     return osm_raw.withColumn("_tags", tags).select(*osm_raw.columns, *values)
 

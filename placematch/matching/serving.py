@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from placematch.functions.geo import nan_to_null
 from placematch.functions.geojson import feature_collection, point_feature
-from placematch.functions.scores import in_steps
+from placematch.functions.scores import SCORE_COLUMNS, in_steps
 from placematch.functions.text import whole_number
 from placematch.matching.candidates import SCORED_COLUMNS, row_points
-from placematch.matching.pairs import PAIR_ID, SCORE_COLUMNS, rank_order
+from placematch.matching.pairs import rank_order
+from placematch.matching.places import PAIR_ID
 from placematch.operators.ranking import first_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
@@ -78,6 +79,15 @@ def top_pairs(
     return with_feature(first).select("row_no", *PROPERTIES, "feature")
 
 
+def lookup_pair(
+    scored: DataFrame, fsq_rows: DataFrame, osm_rows: DataFrame, poi_id: str
+) -> DataFrame:
+    """The best row of a scored candidate table for an id of either source; none if unknown."""
+    asked = F.lit(poi_id)
+    hits = scored.where((F.col("fsq_id") == asked) | (F.col("osm_id") == whole_number(asked)))
+    return top_pairs(hits, fsq_rows, osm_rows, limit=1)
+
+
 def write_feature_collection(features: DataFrame, path: str) -> None:
     """Write the at most ``MAX_LIMIT`` rows of ``top_pairs`` as one FeatureCollection."""
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "feature")))["feature"]

@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from placematch.embeddings import NameEncoder
 from placematch.functions import scores
 from placematch.functions.geo import distance_km, kilometres
-from placematch.matching.pairs import OSM_ID, PAIR_ID, NearbyPlaces, with_name_jaccard
-from placematch.matching.places import Snapshots
+from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
+from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.nearest import nearest_targets
 from placematch.operators.ranking import first_per_group
 from placematch.operators.skew import lookup_join
-from placematch.session import materialize, materialize_all
+from placematch.operators.spatial_join import RadiusJoin, prefixed
+from placematch.session import materialize_all
 
 # A name with at most this many map places is compared with each of them directly.
 _FEW_BRANCHES = 32
@@ -98,21 +99,28 @@ def nearest_namesakes(snapshots: Snapshots) -> DataFrame:
     return direct.union(lookup_join(chains, nearest, [*name, "lat", "lon"]).select(*columns))
 
 
-def contact_matches(nearby: NearbyPlaces) -> DataFrame:
-    """Pairs that share a phone or website and are near, or are its sole holders in both sources."""
-    fsq, osm = materialize_all(*nearby.sides("phone", "website"))
-    near = nearby.join.pairs(fsq, osm, nearby.crowded).where(scores.shares_contact())
+def contact_matches(snapshots: Snapshots, threshold_m: float) -> DataFrame:
+    """Pairs that share a phone or website and are near, or are its sole holders in both sources.
 
-    def sole_holders(places: DataFrame, source: str) -> DataFrame:
-        held = places.selectExpr(
-            "struct(*) AS place",
-            f"posexplode(array({source}_phone, {source}_website)) AS (kind, value)",
-        )
-        holders = held.where("value IS NOT NULL").groupBy("kind", "value")
-        holders = holders.agg(F.count("*").alias("holders"), F.first("place").alias("place"))
-        return holders.where("holders = 1").select("kind", "value", "place.*")
+    The contact is part of the spatial join's key, so a chain's branches meet only their near
+    namesakes, and the tenants of a mall only those with whom they share something.
+    """
+    contact, features = ("kind", "value"), ("lat", "lon", "phone", "website")
+
+    def by_contact(places: DataFrame, source: str) -> DataFrame:
+        held = places.selectExpr("*", "posexplode(array(phone, website)) AS (kind, value)")
+        return prefixed(held.where("value IS NOT NULL"), source, *contact)
+
+    def sole_holders(held: DataFrame) -> DataFrame:
+        place = F.struct(*[name for name in held.columns if name not in contact])
+        counted = held.groupBy(*contact).agg(F.count("*").alias("n"), F.first(place).alias("place"))
+        return counted.where("n = 1").select(*contact, "place.*")
 
-    sole = sole_holders(fsq, "fsq").join(sole_holders(osm, "osm"), ["kind", "value"])
+    fsq, osm = materialize_all(
+        by_contact(snapshots.fsq(*features), "fsq"), by_contact(snapshots.osm(*features), "osm")
+    )
+    near = RadiusJoin(kilometres(threshold_m), "fsq", "osm", contact).pairs(fsq, osm)
+    sole = sole_holders(fsq).join(sole_holders(osm), list(contact))
     sole = sole.withColumn("distance_km", distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon"))
     flags = [scores.agrees(kind).alias(f"same_{kind}") for kind in ("phone", "website")]
     near, sole = (

@@ -1,11 +1,15 @@
-"""K-means clusters of name embeddings, for use as semantic blocks."""
+"""K-means clusters of name embeddings, for use as semantic blocks.
+
+Starting centres are fitted to a small sample. Lloyd passes over all names then refine them until
+hardly any name changes its cluster, which takes two or three passes from so good a start.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,34 +17,103 @@ from placematch.embeddings import DIMENSIONS
 from placematch.embeddings.arrays import to_matrix
 from placematch.session import small_frame
 
-MAX_CLUSTERS = 10_000
+MAX_CLUSTERS = 1_000
 
-_CENTRES = "cluster_no int, centre array<double>"
+_SAMPLE_NAMES = 12_000
+_SAMPLE_PASSES = 30
+_MAX_PASSES = 50
+_SETTLED_SHARE = 0.02
+
+# Sums are taken in whole multiples of this step, so their order cannot change the result.
+_STEP = 2.0**-24
 
 
 def fit_centres(embedded: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
-    """Up to ``clusters`` centres for stored rows with an ``embedding``.
+    """Up to ``clusters`` centres for stored rows of distinct ``name`` and ``embedding``.
 
-    The same rows, partitioned and ordered in the same way, give the same centres.
+    Embeddings of all zeros are ignored. The same names give the same centres in any order.
     """
-    if not 2 <= clusters <= MAX_CLUSTERS:
-        raise ValueError(f"ask for between 2 and {MAX_CLUSTERS} clusters, not {clusters}")
-    centres = []
-    if not embedded.isEmpty():
-        points = embedded.select(array_to_vector("embedding").alias("features"))
-        centres = KMeans(k=clusters, seed=seed, maxIter=30, tol=0.01).fit(points).clusterCenters()
-    return small_frame(embedded.sparkSession, enumerate(map(list, centres)), _CENTRES)
+    if not 1 <= clusters <= MAX_CLUSTERS:
+        raise ValueError(f"ask for between 1 and {MAX_CLUSTERS} clusters, not {clusters}")
+    centres = _starting_centres(_sample(embedded, seed), clusters, seed)
+    if len(centres):
+        means, _ = _lloyd_pass(embedded, centres, centres)
+        for _ in range(_MAX_PASSES):
+            next_means, moved_share = _lloyd_pass(embedded, means, centres)
+            if moved_share <= _SETTLED_SHARE:
+                break
+            centres, means = means, next_means
+    schema = "cluster_no int, centre array<double>"
+    return small_frame(embedded.sparkSession, enumerate(centres.tolist()), schema)
 
 
 def with_cluster(embedded: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add the ``cluster_no`` of the nearest centre from ``fit_centres``, for old or new names."""
+    """Add the nearest centre's ``cluster_no`` to old or new names; null if all zeros."""
     known = sorted(centres.limit(MAX_CLUSTERS).collect())
-    numbers = np.array([row.cluster_no for row in known], np.int32)
     matrix = np.array([row.centre for row in known]).reshape(-1, DIMENSIONS)
 
     @F.arrow_udf("int")
-    def nearest_centre(embeddings: pa.Array) -> pa.Array:
-        remoteness = (matrix**2).sum(axis=1) - 2 * to_matrix(embeddings, DIMENSIONS) @ matrix.T
-        return pa.array(numbers[remoteness.argmin(axis=1)])
+    def cluster_of(embeddings: pa.Array) -> pa.Array:
+        if not len(matrix):
+            return pa.nulls(len(embeddings), pa.int32())
+        points = to_matrix(embeddings, DIMENSIONS)
+        return pa.array(_nearest(points, matrix), pa.int32(), mask=~points.any(axis=1))
+
+    return embedded.withColumn("cluster_no", cluster_of("embedding"))
+
+
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
+
+
+def _sample(embedded: DataFrame, seed: int) -> np.ndarray:
+    drawn = embedded.where("exists(embedding, value -> value != 0)")
+    drawn = drawn.select(F.xxhash64(F.lit(seed), "name").alias("lot"), "embedding")
+    # Finding the last lot first keeps the wide rows out of the sort.
+    last = drawn.select("lot").orderBy("lot").limit(_SAMPLE_NAMES).agg(F.max("lot")).first()[0]
+    sample = drawn.where(F.col("lot") <= last).toArrow().sort_by("lot")
+    return to_matrix(sample["embedding"].combine_chunks(), DIMENSIONS)
+
+
+def _starting_centres(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """K-means++ seeding and Lloyd passes on the sample."""
+    random, chosen = np.random.default_rng(seed), []
+    remoteness = np.full(len(points), 4.0)
+    while len(chosen) < clusters and remoteness.sum() > 0:
+        chosen.append(random.choice(len(points), p=remoteness / remoteness.sum()))
+        gaps = 2 - 2 * (points @ points[chosen[-1]])
+        remoteness = np.minimum(remoteness, np.where(gaps > 1e-5, gaps, 0))
+    centres = points[chosen]
+    for _ in range(_SAMPLE_PASSES if chosen else 0):
+        members = np.eye(len(centres), dtype=points.dtype)[_nearest(points, centres)].T
+        centres = _means(members @ points, members.sum(axis=1), centres)
+    return centres.astype(np.float64)
+
+
+def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
+    return np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], if_empty)
+
+
+def _lloyd_pass(
+    embedded: DataFrame, centres: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, float]:
+    """The clusters' means, and the share of names that ``earlier`` centres put elsewhere."""
+    # A row of totals per cluster: the sum of its embeddings, its size and its newcomers.
+    shape = len(centres), DIMENSIONS + 2
+
+    def partial_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(shape, np.int64)
+        for batch in batches:
+            points = to_matrix(batch["embedding"], DIMENSIONS)
+            points = points[points.any(axis=1)].astype(np.float64)
+            nearest = _nearest(points, centres)
+            moved = nearest != _nearest(points, earlier)
+            rows = np.column_stack([np.rint(points / _STEP), np.ones(len(points)), moved])
+            totals += (np.eye(len(centres))[nearest].T @ rows).astype(np.int64)
+        yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
-    return embedded.withColumn("cluster_no", nearest_centre("embedding"))
+    partials = embedded.select("embedding").mapInArrow(partial_totals, "slot bigint, total bigint")
+    summed = partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")
+    totals = summed["total"].to_numpy().reshape(shape)
+    sums, sizes, newcomers = totals[:, :DIMENSIONS] * _STEP, totals[:, -2], totals[:, -1]
+    return _means(sums, sizes, centres), newcomers.sum() / sizes.sum()

@@ -8,18 +8,20 @@ survivors are compared in full.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions import computed_once
 from placematch.functions.names import jaccard, trigram_codes
-from placematch.operators.skew import balanced_join
-from placematch.session import materialize, task_count
+from placematch.functions.reuse import settled
+from placematch.operators.skew import HotKeys, balanced_join
+from placematch.operators.spatial_join import RadiusJoin
+from placematch.session import materialize, materialize_all, task_count
 
-_POSSIBLE_TRIGRAMS = 36**3
 _ROUNDING = 1e-9
 
 # Above this many trigrams a name has too many combinations, and is signed by single trigrams.
@@ -35,16 +37,16 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     """
     names = _trigram_sets(left, right, threshold)
     width = _signature_width(names.count())
-    trigrams = names.select("is_left", "name", F.explode("codes").alias("code"))
     # At most 36**3 rows, whatever the number of names.
-    rarity = trigrams.groupBy("code").agg(F.expr(f"count(*) * {_POSSIBLE_TRIGRAMS} + code AS rank"))
-    ranked = materialize(
-        trigrams.join(F.broadcast(rarity), "code")
-        .repartition(task_count(names.sparkSession), "name")
-        .groupBy("is_left", "name")
-        .agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-        .select("*", *_summary("ranks"))
-    )
+    counts = names.select(F.explode("codes").alias("code")).groupBy("code").count().toArrow()
+    by_rarity = counts.sort_by([("count", "ascending")])["code"].combine_chunks()
+
+    def sorted_ranks(codes: pa.Array, offsets: np.ndarray) -> pa.Array:
+        ranks = pc.index_in(codes, by_rarity).to_numpy().astype(np.int64)
+        owners = np.repeat(np.arange(len(offsets) - 1) << 32, np.diff(offsets))
+        return pa.ListArray.from_arrays(offsets, np.sort(owners + ranks) - owners)
+
+    ranked = _summarised(names, sorted_ranks)
     short = _leading_combinations(ranked.where(f"size <= {_LONG_NAME}"), threshold, width)
     long = _leading_combinations(ranked.where(f"size >= {threshold * _LONG_NAME}"), threshold, 1)
     return _verified_pairs(short.union(long), threshold)
@@ -66,23 +68,48 @@ def similar_names_by_minhash(
     bands = math.ceil(math.log(miss_rate) / math.log(band_misses))
     keys = np.random.default_rng(seed).integers(2**64, size=(bands, width), dtype=np.uint64)
 
-    @F.arrow_udf("array<bigint>")
-    def minhash_bands(codes: pa.Array) -> pa.Array:
-        values = codes.flatten().to_numpy().astype(np.uint64)
-        starts = codes.offsets.to_numpy()[:-1] - codes.offsets[0].as_py()
-        signatures = np.zeros((bands, len(codes)), np.uint64)
+    def minhash_bands(codes: pa.Array, offsets: np.ndarray) -> pa.Array:
+        known, positions = np.unique(codes.to_numpy().astype(np.uint64), return_inverse=True)
+        signatures = np.zeros((bands, len(offsets) - 1), np.uint64)
         for signature, band_keys in zip(signatures, keys):
             for key in band_keys:
-                signature += np.minimum.reduceat(_scramble(values + key), starts)
-        offsets = np.arange(len(codes) + 1, dtype=np.int32) * bands
-        return pa.ListArray.from_arrays(offsets, signatures.T.ravel().view(np.int64))
+                signature += np.minimum.reduceat(_scramble(known + key)[positions], offsets[:-1])
+        band_offsets = np.arange(len(offsets), dtype=np.int32) * bands
+        return pa.ListArray.from_arrays(band_offsets, signatures.T.ravel().view(np.int64))
 
-    banded = names.select("*", *_summary("codes"), minhash_bands("codes").alias("bands"))
-    banded = materialize(banded.drop("codes"))
-    signed = banded.selectExpr("*", "size AS room", "explode(bands) AS signature")
+    banded = _summarised(names, minhash_bands)
+    signed = banded.selectExpr("*", "size AS room", "explode(keys) AS signature")
     return _verified_pairs(signed, threshold)
 
 
+def similar_and_near(
+    join: RadiusJoin, left: DataFrame, right: DataFrame, crowded: HotKeys, threshold: float
+) -> DataFrame:
+    """The pairs of a radius join whose ``name_jaccard`` reaches the threshold.
+
+    Each side has ``squashed_name`` under its prefix. Ordinary cells compare all their near pairs.
+    Crowded cells start from the similar names instead, which are far fewer.
+    """
+    names = [f"{side}_squashed_name" for side in (join.left, join.right)]
+    left, right = (
+        rows.where(F.length(name) >= 3).withColumn(f"_{name}", trigram_codes(F.col(name)))
+        for rows, name in zip((left, right), names)
+    )
+    if crowded:
+        pairs, *crowd = join.apart_from_crowds(left, right, crowded)
+        visits, homes = materialize_all(*crowd)
+        spellings = (rows.select(name).toDF("name") for rows, name in zip((visits, homes), names))
+        alike = similar_names(*(rows.distinct() for rows in spellings), threshold)
+        sought = balanced_join(visits, materialize(alike.drop("jaccard").toDF(*names)), names[:1])
+        found = balanced_join(materialize(sought), homes, [*join.keys, names[1]])
+        pairs = pairs.unionByName(join.within_radius(found))
+    else:
+        pairs = join.pairs(left, right, crowded)
+    codes = [f"_{name}" for name in names]
+    compared = pairs.withColumn("name_jaccard", jaccard(*map(F.col, codes))).drop(*codes)
+    return settled(compared, "name_jaccard").where(F.col("name_jaccard") >= threshold)
+
+
 def _scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finaliser: a well-mixed permutation of 64-bit integers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -104,14 +131,25 @@ def _signature_width(names: int) -> int:
     return 2 if names < 1_000_000 else 3 if names < 30_000_000 else 4
 
 
-def _summary(elements: str) -> list[Column]:
-    """A set's size and 128 parity bits. Sets differ in at least as many elements as bits."""
+def _summarised(
+    names: DataFrame, derive_keys: Callable[[pa.Array, np.ndarray], pa.Array]
+) -> DataFrame:
+    """Each name with its ``size``, 128 parity bits and the ``keys`` derived from its trigrams.
+
+    Two sets differ in at least as many elements as their parity bits do.
+    """
 
-    def parity_bits(half: int) -> Column:
-        bit = f"if((hash(e) & 64) = {64 * half}, shiftleft(1L, hash(e) & 63), 0L)"
-        return F.expr(f"aggregate({elements}, 0L, (bits, e) -> bits ^ {bit}) AS bits_{half}")
+    @F.arrow_udf("bits_0 bigint, bits_1 bigint, keys array<bigint>")
+    def summary(sets: pa.Array) -> pa.Array:
+        codes, offsets = sets.flatten(), sets.offsets.to_numpy() - sets.offsets[0].as_py()
+        slots = _scramble(codes.to_numpy().astype(np.uint64)) % 128
+        bits = [np.where(slots // 64 == half, 1 << slots % 64, 0) for half in (0, 1)]
+        parities = [np.bitwise_xor.reduceat(half, offsets[:-1]).view(np.int64) for half in bits]
+        fields = [*parities, derive_keys(codes, offsets)]
+        return pa.StructArray.from_arrays(fields, ["bits_0", "bits_1", "keys"])
 
-    return [F.size(elements).alias("size"), parity_bits(0), parity_bits(1)]
+    summarised = names.withColumn("summary", summary("codes"))
+    return materialize(summarised.selectExpr("is_left", "name", "size(codes) AS size", "summary.*"))
 
 
 def _leading_combinations(ranked: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -126,7 +164,7 @@ def _leading_combinations(ranked: DataFrame, threshold: float, width: int) -> Da
         positions = f"sequence({previous} + 1, {spare} + {nth})"
         ranked = ranked.selectExpr("*", f"explode({positions}) AS at{nth}")
         previous = f"at{nth}"
-    chosen = ", ".join(f"get(ranks, at{nth})" for nth in range(width))
+    chosen = ", ".join(f"get(keys, at{nth})" for nth in range(width))
     return ranked.selectExpr(
         *["is_left", "name", "size", "bits_0", "bits_1"],
         f"size - {previous} + {width - 1} AS room",
@@ -149,6 +187,5 @@ def _verified_pairs(signed: DataFrame, threshold: float) -> DataFrame:
         .distinct()
     )
     codes = {f"{side}_codes": trigram_codes(F.col(f"{side}_name")) for side in ("left", "right")}
-    similarity = computed_once(jaccard(*map(F.col, codes)))
-    compared = candidates.withColumns(codes).withColumn("jaccard", similarity).drop(*codes)
-    return compared.where(F.col("jaccard") >= threshold)
+    compared = candidates.withColumns(codes).withColumn("jaccard", jaccard(*map(F.col, codes)))
+    return settled(compared.drop(*codes), "jaccard").where(F.col("jaccard") >= threshold)

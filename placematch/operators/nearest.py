@@ -22,9 +22,11 @@ from placematch.session import in_parallel, materialize, materialize_all, task_c
 
 _AXES = "xyz"
 _SPLITS_PER_AXIS = 16
-_MAX_LEVELS = 8
 _LEAF_TARGETS = 256
 
+# Cubes of the fourth level measure about 200 metres, those of the eighth 3 millimetres.
+_LEVELS, _LEVELS_FOR_CROWDS = 4, 8
+
 # Distances that agree to the millimetre are tied, so every bound leaves room for two.
 _TIE_KM = 2e-6
 
@@ -58,41 +60,37 @@ def nearest_targets(
         pairs = pairs.select(*site, *tie_break, "distance_km")
         return top_per_group(pairs, site, order, count, "neighbor_no")
 
+    join = RadiusJoin(near_km, "site", "target", tuple(on))
+    crowded = join.crowded_cells(sites, targets)
+    calm_sites = sites
+    if crowded:
+        _, in_crowds = crowded.split(join.visits(sites))
+        calm_sites = sites.join(in_crowds.drop(CELL), site, "left_anti")
+    is_last = F.expr(f"neighbor_no = {count} AND distance_km < {near_km - _TIE_KM}")
+    nearby = closest(join.pairs(calm_sites, targets, crowded.cleared()))
+    nearby = nearby.withColumn("complete", F.max(is_last).over(Window.partitionBy(*site)))
     near, tree = in_parallel(
         sites.sparkSession,
-        lambda: materialize(closest(_near_pairs(sites, targets, on, near_km))),
-        lambda: _CubeTree(targets, on),
+        lambda: materialize(nearby.where("complete").drop("complete")),
+        lambda: _CubeTree(targets, on, _LEVELS_FOR_CROWDS if crowded else _LEVELS),
     )
-    complete = near.where(f"neighbor_no = {count} AND distance_km < {near_km - _TIE_KM}")
-    complete = complete.select(*site)
-    far = closest(tree.candidates(sites.join(complete, site, "left_anti"), count))
-    found = near.join(complete, site, "left_semi").unionByName(far)
+    lonely = sites.join(near.where("neighbor_no = 1"), site, "left_anti")
+    found = near.unionByName(closest(tree.candidates(lonely, count)))
     return found.withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
 
 
-def _near_pairs(sites: DataFrame, targets: DataFrame, on: Sequence[str], km: float) -> DataFrame:
-    join = RadiusJoin(km, "site", "target", tuple(on))
-    crowded = join.crowded_cells(sites, targets)
-    if crowded:
-        _, in_crowds = crowded.split(join.visits(sites))
-        sites = sites.join(in_crowds.drop(CELL), sites.columns, "left_anti")
-    return join.pairs(sites, targets, crowded.cleared())
-
-
 class _CubeTree:
     """The occupied cubes of each level, with the count and bounding box of their targets."""
 
-    def __init__(self, targets: DataFrame, on: Sequence[str]):
+    def __init__(self, targets: DataFrame, on: Sequence[str], levels: int):
         self.on = list(on)
         position = unit_vector_sql("target_lat", "target_lon")
         self.targets = targets.selectExpr("*", *[f"{position[a]} AS target_{a}" for a in _AXES])
         paths = ", ".join(
             f"{level}, {self._cube(level - 1)}, {self._cube(level)}"
-            for level in range(1, _MAX_LEVELS + 1)
-        )
-        placed = self.targets.selectExpr(
-            "*", f"stack({_MAX_LEVELS}, {paths}) AS (level, parent, cube)"
+            for level in range(1, levels + 1)
         )
+        placed = self.targets.selectExpr("*", f"stack({levels}, {paths}) AS (level, parent, cube)")
         bounds = [F.expr(f"{f}(target_{a}) AS {f}_{a}") for a in _AXES for f in ("min", "max")]
         self.cubes = materialize(
             placed.groupBy("level", "parent", "cube").agg(F.count("*").alias("targets"), *bounds)
@@ -100,7 +98,7 @@ class _CubeTree:
         sizes = self.cubes.groupBy("level").agg(F.count("*"), F.max("targets")).collect()
         self.cube_counts = {level: cubes for level, cubes, _ in sizes}
         too_full = [level for level, _, fullest in sizes if fullest > _LEAF_TARGETS]
-        self.depth = min(max(too_full, default=0) + 1, _MAX_LEVELS)
+        self.depth = min(max(too_full, default=0) + 1, levels)
 
     def candidates(self, sites: DataFrame, count: int) -> DataFrame:
         """Pairs of each site with a few targets that include its ``count`` nearest."""

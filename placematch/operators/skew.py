@@ -8,13 +8,13 @@ keys first and cut them into slices. Slicing decides only where rows meet, never
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.session import task_count
+from placematch.session import small_frame, task_count, union_all
 
 # Rows of one key and side per task: few where the sides multiply, many for a plain lookup.
 PAIRING_SLICE_ROWS = 2_000
@@ -26,6 +26,7 @@ MAX_BROADCAST_ROWS = 500_000
 # negligible share of the work and is joined in one piece.
 _MAX_HOT_KEYS = 100_000
 _COUNTED_ROWS_PER_SLICE = 50
+_SLICES = "_key bigint, _left_slices int, _right_slices int"
 
 
 @dataclass(frozen=True)
@@ -40,36 +41,34 @@ class HotKeys:
 
     @classmethod
     def find(
-        cls, left: DataFrame, right: DataFrame | None, on: Sequence[str], slice_rows: int
+        cls,
+        left: DataFrame,
+        right: DataFrame | None,
+        on: Sequence[str],
+        slice_rows: int,
+        add_keys: Sequence[Callable[[DataFrame], DataFrame]] = (),
     ) -> HotKeys:
         """Estimate how many slices each key needs on either side; ``right`` may stay whole.
 
-        Counting a small random share of the rows is enough to spot keys this heavy.
+        Counting a small random share of the rows is enough to spot keys this heavy. If the sides
+        lack their key columns as yet, ``add_keys`` derives them for just the counted rows.
         """
+        spark = left.sparkSession
         share = min(1.0, _COUNTED_ROWS_PER_SLICE / slice_rows)
-        most_slices = 4 * task_count(left.sparkSession)
-
-        def tally(rows: DataFrame, is_left: bool) -> DataFrame:
-            counted = rows.sample(share, seed=0)
-            return counted.selectExpr(f"xxhash64({', '.join(on)}) AS _key", f"{is_left} AS is_left")
-
-        def slices(side: str) -> str:
-            needed = f"ceil(count_if({side}) / {share * slice_rows}D)"
-            return f"int(least(greatest({needed}, 1), {most_slices}))"
-
-        keys = tally(left, True) if right is None else tally(left, True).union(tally(right, False))
-        heaviest = (
-            keys.groupBy("_key")
-            .agg(
-                F.expr(f"{slices('is_left')} AS _left_slices"),
-                F.expr(f"{slices('NOT is_left')} AS _right_slices"),
-            )
-            .where("_left_slices > 1 OR _right_slices > 1")
-            .orderBy(F.expr("bigint(_left_slices) * _right_slices").desc())
-            .limit(_MAX_HOT_KEYS)
-            .toArrow()
+        sides = [rows.sample(share, seed=0) for rows in (left, right) if rows is not None]
+        sides = [derive(rows) for derive, rows in zip(add_keys, sides)] or sides
+        keys = union_all(
+            rows.selectExpr(f"xxhash64({', '.join(on)}) AS key", f"{side} AS side")
+            for side, rows in enumerate(sides)
         )
-        return cls(tuple(on), left.sparkSession.createDataFrame(heaviest) if heaviest else None)
+
+        def slices(side: int) -> Column:
+            needed = f"ceil(count_if(side = {side}) / {share * slice_rows}D)"
+            return F.expr(f"least(greatest({needed}, 1), {4 * task_count(spark)}) AS slices_{side}")
+
+        hot = keys.groupBy("key").agg(slices(0), slices(1)).where("slices_0 * slices_1 > 1")
+        heaviest = hot.orderBy(F.expr("slices_0 * slices_1").desc()).take(_MAX_HOT_KEYS)
+        return cls(tuple(on), small_frame(spark, heaviest, _SLICES) if heaviest else None)
 
     def cleared(self) -> HotKeys:
         """The same join, for rows from which the hot keys have been taken out."""
@@ -91,6 +90,10 @@ class HotKeys:
         right = self._sliced(right, "right", "left").repartition(tasks, *keys)
         return left.join(right.hint("merge"), keys, how).drop("_left_slice", "_right_slice")
 
+    def merge_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Like ``join``, but never a broadcast: Spark underestimates the size of exploded rows."""
+        return self.join(left, right if self else right.hint("merge"))
+
     def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key"), how)
 
@@ -113,7 +116,7 @@ def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
 
     Both inputs are read twice, so they should be stored or cheap to compute.
     """
-    return HotKeys.find(left, right, on, PAIRING_SLICE_ROWS).join(left, right)
+    return HotKeys.find(left, right, on, PAIRING_SLICE_ROWS).merge_join(left, right)
 
 
 def lookup_join(

@@ -58,8 +58,19 @@ class RadiusJoin:
         """
         if crowded is None:
             crowded = self.crowded_cells(left, right)
-        homes = self.homes(right) if crowded else self.homes(right).hint("shuffle_hash")
-        return self.within_radius(crowded.join(self.visits(left), homes))
+        return self.within_radius(crowded.merge_join(self.visits(left), self.homes(right)))
+
+    def apart_from_crowds(
+        self, left: DataFrame, right: DataFrame, crowded: HotKeys
+    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The pairs of the ordinary cells, then the visits and the homes of the crowded ones.
+
+        This is for callers that need only some pairs and can find those faster in a crowd.
+        """
+        visits, crowd_visits = crowded.split(self.visits(left))
+        homes, crowd_homes = crowded.split(self.homes(right))
+        ordinary = self.within_radius(visits.join(homes.hint("merge"), self.keys))
+        return ordinary, crowd_visits, crowd_homes
 
     def probe(self, batch: DataFrame, table: DataFrame) -> DataFrame:
         """The ``pairs`` of a stored batch and a far larger table.
@@ -73,8 +84,8 @@ class RadiusJoin:
 
     def crowded_cells(self, left: DataFrame, right: DataFrame) -> HotKeys:
         """The cells with too many rows for one task to compare."""
-        visits, homes = self.visits(left), self.homes(right)
-        return HotKeys.find(visits, homes, self.keys, skew.PAIRING_SLICE_ROWS)
+        with_cells = self.visits, self.homes
+        return HotKeys.find(left, right, self.keys, skew.PAIRING_SLICE_ROWS, with_cells)
 
     @property
     def keys(self) -> list[str]:
@@ -104,18 +115,18 @@ class RadiusJoin:
             .selectExpr(*left.columns, f"explode(array_distinct(array({corners}))) AS {CELL}")
         )
 
-    def within_radius(self, candidates: DataFrame) -> DataFrame:
+    def within_radius(self, candidates: DataFrame, keep_cell: bool = False) -> DataFrame:
         """Keep the joined visits and homes that really are close enough."""
         left, right = self.left, self.right
         distance = distance_km(f"{left}_lat", f"{left}_lon", f"{right}_lat", f"{right}_lon")
         # The gap in latitude rules out most candidates before any trigonometry is done.
         widest_gap = f"degrees({self._radius} / {EARTH_RADIUS_KM}D + {_SLACK})"
-        return (
+        pairs = (
             candidates.where(f"abs({left}_lat - {right}_lat) <= {widest_gap}")
             .withColumn("distance_km", distance)
             .where(f"distance_km < {self._radius}")
-            .drop(CELL)
         )
+        return pairs if keep_cell else pairs.drop(CELL)
 
     @property
     def _radius(self) -> str:

@@ -9,7 +9,6 @@ from placematch.embeddings import NameEncoder
 from placematch.embeddings.search import nearest_names
 from placematch.functions.names import squash
 from placematch.functions.scores import WIDE_THRESHOLD_M
-from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
 from placematch.matching.strategies import contact_matches, nearest_namesakes
 from placematch.operators.name_join import similar_names, similar_names_by_minhash
@@ -76,4 +75,4 @@ def same_contact_matches(
     spark: SparkSession, data_dir: str, *, threshold_m: float = WIDE_THRESHOLD_M
 ) -> DataFrame:
     """Match on phone or website, which also recovers places with wrong or missing coordinates."""
-    return contact_matches(NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m))
+    return contact_matches(Snapshots.read(spark, data_dir), threshold_m)

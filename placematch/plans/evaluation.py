@@ -19,9 +19,10 @@ from placematch.functions.scores import (
     score_band,
 )
 from placematch.matching.labels import confusion_counts, labeled_pairs
-from placematch.matching.pairs import FSQ_ID, PAIR_ID, NearbyPlaces, with_name_jaccard
-from placematch.matching.places import Snapshots
+from placematch.matching.pairs import NearbyPlaces, mutual_best
+from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.matching.strategies import strategy_verdicts, with_name_similarities
+from placematch.operators.name_join import similar_and_near
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.plans.features import default_encoder
@@ -132,8 +133,8 @@ def review_sample(
 
 def match_offset_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how far apart the sources put the same place, per feed category and overall."""
-    snapshots = Snapshots.read(spark, data_dir)
-    matches = NearbyPlaces(snapshots).mutual_best().join(snapshots.fsq("category"), FSQ_ID)
+    pairs = NearbyPlaces(Snapshots.read(spark, data_dir)).contenders()
+    matches = mutual_best(pairs, "fsq_category").withColumnRenamed("fsq_category", "category")
     percents = (50, 90, 99)
     quantiles = F.percentile_approx("distance_km", [percent / 100 for percent in percents], 2000)
     columns = [quantiles[at].alias(f"p{percent}_km") for at, percent in enumerate(percents)]
@@ -147,9 +148,10 @@ def category_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     A large share on which ``rules_agree`` is false points to a gap in the category rules.
     """
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir))
+    sides = nearby.sides("label", "squashed_name")
     counts = materialize(
-        with_name_jaccard(nearby.pairs("label", "trigram_codes"))
-        .where(f"name_jaccard >= {SIMILAR_NAME} AND fsq_label != '' AND osm_label != ''")
+        similar_and_near(nearby.join, *sides, nearby.crowded, SIMILAR_NAME)
+        .where("fsq_label != '' AND osm_label != ''")
         .groupBy("fsq_label", F.col("osm_label").alias("osm_amenity"))
         .agg(F.count("*").alias("pairs"))
     )

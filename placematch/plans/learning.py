@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from placematch.embeddings import NameEncoder
 from placematch.functions.geo import kilometres
+from placematch.functions.reuse import settled
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME, WIDE_THRESHOLD_M
-from placematch.matching.pairs import PAIR_ID, NearbyPlaces, with_name_jaccard
-from placematch.matching.places import Snapshots
+from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
+from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.models import (
     agreement_mixture,
     calibration,
@@ -129,9 +130,9 @@ def name_embedding_clusters(
 ) -> DataFrame:
     """Group distinct names by meaning, and store the centres so that new names can be assigned."""
     encoder = encoder or default_encoder(spark, data_dir)
-    names = distinct_names(Snapshots.read(spark, data_dir)).sortWithinPartitions("name")
+    names = distinct_names(Snapshots.read(spark, data_dir))
     embedded = materialize(encoder.encode_distinct(names).select("name", "embedding"))
-    embedded = embedded.where("exists(embedding, value -> value != 0)")
     fitted = name_clusters.fit_centres(embedded, clusters)
     centres = (area or WorkArea.fresh(spark)).replace_table("name_cluster_centres", fitted)
-    return name_clusters.with_cluster(embedded, centres).select("name", "cluster_no")
+    assigned = name_clusters.with_cluster(embedded, centres).select("name", "cluster_no")
+    return settled(assigned, "cluster_no").where("cluster_no IS NOT NULL")

@@ -5,17 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placematch.functions.scores import DEFAULT_THRESHOLD_M, in_steps, is_supported
-from placematch.matching.pairs import (
-    FSQ_ID,
-    OSM_ID,
-    PAIR_ID,
+from placematch.functions.scores import (
+    DEFAULT_THRESHOLD_M,
     SCORE_COLUMNS,
-    NearbyPlaces,
-    mutual_best,
-    rank_order,
+    in_steps,
+    is_supported,
+    rivals_supported,
 )
-from placematch.matching.places import Snapshots, fsq_key, osm_key
+from placematch.matching.pairs import NearbyPlaces, mutual_best, rank_order
+from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots, fsq_key, osm_key
 from placematch.operators.components import connected_components
 from placematch.operators.greedy_matching import greedy_matching, with_components
 from placematch.operators.optimal_matching import optimal_matching
@@ -32,8 +30,8 @@ def mutual_best_matches(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:
     """Accept the pairs in which each place is the other's best and more than distance agrees."""
-    matches = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).mutual_best()
-    return matches.select(*PAIR_ID, "distance_km", "score")
+    nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
+    return mutual_best(nearby.contenders()).select(*PAIR_ID, "distance_km", "score")
 
 
 def one_to_one_matches(
@@ -41,9 +39,8 @@ def one_to_one_matches(
 ) -> DataFrame:
     """Accept supported pairs from the best down, so that a loser takes its next free partner."""
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
-    # Supported pairs score above 1, so no pair below that can be ranked before one.
-    contenders = nearby.scored().where(in_steps(F.col("score")) >= in_steps(F.lit(1.0)))
-    ranked = nearby.ranked(contenders.select(*PAIR_ID, *SCORE_COLUMNS), FSQ_ID, "fsq_rank")
+    pairs = nearby.scored().where(rivals_supported()).select(*PAIR_ID, *SCORE_COLUMNS)
+    ranked = nearby.ranked(pairs, FSQ_ID, "fsq_rank")
     columns = [*PAIR_ID, "score", "fsq_rank"]
     edges = _as_edges(ranked.where(is_supported()).select(*columns))
     return greedy_matching(edges, rank_order()).select(*columns)
@@ -53,8 +50,8 @@ def optimal_assignment(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:
     """Resolve each cluster of supported pairs by the one-to-one choice of highest total score."""
-    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).supported()
-    edges = _as_edges(pairs).selectExpr("left", "right", "score AS weight")
+    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).scored()
+    edges = _as_edges(pairs.where(is_supported())).selectExpr("left", "right", "score AS weight")
     edges = with_components(materialize(edges))
     sizes = edges.groupBy("component").agg(
         F.count_distinct("left").alias("fsq_places"), F.count_distinct("right").alias("osm_places")
@@ -72,8 +69,8 @@ def match_clusters(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:
     """Group the places that chains of supported pairs connect, and give each cluster's size."""
-    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).supported()
-    labels = connected_components(pairs.select(fsq_key(), osm_key()))
+    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).contenders(connected=True)
+    labels = connected_components(pairs.where(is_supported()).select(fsq_key(), osm_key()))
     labels = materialize(labels.toDF("place_key", "cluster_key"))
     is_fsq = F.col("place_key").startswith("fsq/")
     sizes = labels.groupBy("cluster_key").agg(
@@ -91,9 +88,9 @@ def ambiguous_matches(
     margin: float = 0.25,
 ) -> DataFrame:
     """List feed places whose two best supported candidates are too close in score to decide."""
-    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).supported()
-    pairs = materialize(pairs.select(*PAIR_ID, "score"))
-    counts = pairs.groupBy("fsq_id").agg(F.count("*").alias("candidates")).where("candidates > 1")
+    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).contenders(depth=2)
+    pairs = materialize(pairs.where(is_supported()).select(*PAIR_ID, "score", "fsq_supported"))
+    counts = pairs.groupBy("fsq_id").agg(F.sum("fsq_supported").alias("candidates"))
     side_by_side = [
         F.expr(f"max(if(position = {position}, {name}, NULL)) AS {prefix}_{name}")
         for position, prefix in enumerate(("best", "second"), 1)
@@ -109,13 +106,14 @@ def unmatched_places(
 ) -> DataFrame:
     """List the places that are in no mutually best pair, with the reason why."""
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
-    pairs = materialize(nearby.scored().select(*PAIR_ID, *SCORE_COLUMNS))
-    place_key = F.explode(F.array(fsq_key(), osm_key())).alias("place_key")
+    pairs = nearby.contenders().select(*PAIR_ID, *SCORE_COLUMNS, "fsq_pairs", "osm_pairs")
+    pairs = materialize(pairs)
+    ends = F.posexplode(F.array(fsq_key(), osm_key())).alias("side", "place_key")
     prospects = (
-        pairs.select(place_key, "score", is_supported().alias("supported"))
+        pairs.select("*", ends, is_supported().alias("supported"))
         .groupBy("place_key")
         .agg(
-            F.count("*").alias("candidates"),
+            F.expr("sum(if(side = 0, fsq_pairs, osm_pairs)) AS candidates"),
             F.max("score").alias("best_score"),
             F.bool_or("supported").alias("supported"),
         )
@@ -128,7 +126,7 @@ def unmatched_places(
     )
     return (
         nearby.snapshots.both("place_key", "lat")
-        .join(mutual_best(pairs).select(place_key), "place_key", "left_anti")
+        .join(mutual_best(pairs).select(ends), "place_key", "left_anti")
         .join(prospects, "place_key", "left")
         .select("place_key", reason.alias("reason"), "candidates", "best_score")
         .fillna(0, "candidates")

@@ -8,14 +8,8 @@ from pyspark.sql import functions as F
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME
 from placematch.functions.text import has_text
 from placematch.matching.entities import resolve_entities, similar_neighbours, vote_golden_records
-from placematch.matching.merging import (
-    FIELDS,
-    check_each_place_once,
-    merge_places,
-    with_place_features,
-)
-from placematch.matching.pairs import OSM_ID, PAIR_ID, NearbyPlaces
-from placematch.matching.places import Snapshots, distinct_places, other_layout
+from placematch.matching.merging import FIELDS, check_each_place_once, matches_with, merge_places
+from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots, distinct_places, other_layout
 from placematch.session import materialize
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
@@ -42,12 +36,6 @@ def merged_places(
     )
 
 
-def _matches_with(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
-    snapshots = Snapshots.read(spark, data_dir)
-    matches = NearbyPlaces(snapshots).mutual_best().selectExpr(*PAIR_ID, "score AS confidence")
-    return with_place_features(matches, snapshots, *features)
-
-
 def osm_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the tags that a map place lacks and its matched feed place can supply."""
     features = ("name", "address", "phone", "website", "phone_text", "website_text")
@@ -67,7 +55,7 @@ def osm_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         for tag, has, name, text in tags
     ]
     return (
-        _matches_with(spark, data_dir, *features)
+        matches_with(Snapshots.read(spark, data_dir), *features)
         .select(*OSM_ID, F.inline(F.array(*offers)), "fsq_id", "confidence")
         .where("is_wanted")
         .drop("is_wanted")
@@ -78,7 +66,7 @@ def match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the normalised fields on which the two sources disagree about a matched place."""
     fields = {"name": "match_name", "category": "category", "phone": "phone", "website": "website"}
     rows = ", ".join(f"'{field}', fsq_{name}, osm_{name}" for field, name in fields.items())
-    compared = _matches_with(spark, data_dir, *fields.values()).selectExpr(
+    compared = matches_with(Snapshots.read(spark, data_dir), *fields.values()).selectExpr(
         *PAIR_ID, f"stack({len(fields)}, {rows}) AS (field, fsq_value, osm_value)", "confidence"
     )
     return compared.where("fsq_value != osm_value AND fsq_value != '' AND osm_value != ''")
@@ -92,7 +80,7 @@ def duplicates_within_source(
     min_jaccard: float = SIMILAR_NAME,
 ) -> DataFrame:
     """Find places that one source lists twice: near each other and similarly named."""
-    places = Snapshots.read(spark, data_dir).both(*_LINK_FEATURES, "source")
+    places = materialize(Snapshots.read(spark, data_dir).both(*_LINK_FEATURES, "source"))
     return similar_neighbours(places, threshold_m, min_jaccard, within=["source"])
 
 

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placematch.embeddings import NameEncoder
-from placematch.functions import computed_once
 from placematch.functions.geo import kilometres, register_sql_functions
 from placematch.functions.names import edit_similarity
-from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_MEANING, WIDE_THRESHOLD_M
-from placematch.matching.candidates import find_candidates, score_candidates
-from placematch.matching.features import fsq_feature_rows, osm_feature_rows
-from placematch.matching.pairs import (
-    FSQ_ID,
-    OSM_ID,
-    PAIR_ID,
+from placematch.functions.reuse import settled
+from placematch.functions.scores import (
+    DEFAULT_THRESHOLD_M,
     SCORE_COLUMNS,
-    NearbyPlaces,
-    with_name_jaccard,
+    SIMILAR_MEANING,
+    WIDE_THRESHOLD_M,
 )
-from placematch.matching.places import Snapshots
+from placematch.matching.candidates import find_candidates, score_candidates
+from placematch.matching.features import fsq_feature_rows, osm_feature_rows
+from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
+from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.matching.strategies import Weights, best_weighted_partners
 from placematch.operators.nearest import nearest_targets
 from placematch.operators.skew import lookup_join
@@ -104,8 +102,8 @@ def nearby_embedding_similarity(
     named = Snapshots(snapshots.fsq_raw.where("name != ''"), snapshots.osm_raw.where("name != ''"))
     pairs = NearbyPlaces(named, threshold_m).pairs("name")
     pairs = (encoder or default_encoder(spark, data_dir)).with_cosine(pairs, "fsq_name", "osm_name")
-    cosine = computed_once(F.col("name_cosine")).alias("name_cosine")
-    return pairs.select(*PAIR_ID, "distance_km", cosine).where(F.col("name_cosine") >= min_cosine)
+    pairs = settled(pairs.select(*PAIR_ID, "distance_km", "name_cosine"), "name_cosine")
+    return pairs.where(F.col("name_cosine") >= min_cosine)
 
 
 def category_blocked_pairs(

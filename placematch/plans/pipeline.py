@@ -6,7 +6,10 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.sql import DataFrame
+
 from placematch.embeddings import HashedTrigramEncoder, NameEncoder
+from placematch.errors import EmptySourceError
 from placematch.functions.geo import Box, kilometres, register_sql_functions
 from placematch.functions.scores import DEFAULT_THRESHOLD_M
 from placematch.matching.areas import DEFAULT_SEARCH_TERM, map_amenities, search_feed
@@ -83,8 +86,8 @@ def reconcile(
         area.replace_table("candidate_pairs_scored", score_candidates(*inputs, threshold_m))
 
     builders = {
-        "fsq_raw": partial(_load_feed, area, sources, refetch=redo_from == "raw"),
-        "osm_raw": partial(_load_map, area, sources, refetch=redo_from == "raw"),
+        "fsq_raw": partial(_load, area, "fsq_raw", sources, refetch=redo_from == "raw"),
+        "osm_raw": partial(_load, area, "osm_raw", sources, refetch=redo_from == "raw"),
         "fsq_features": partial(features, "fsq"),
         "osm_features": partial(features, "osm"),
         "candidate_pairs": candidates,
@@ -97,45 +100,46 @@ def reconcile(
     return counts
 
 
-def _load_feed(area: WorkArea, sources: Sources, refetch: bool) -> None:
-    if sources.fsq_export and Folder(area.spark, sources.fsq_export).exists():
-        rebuild = partial(raw_files.ingest_fsq_export, area, sources.fsq_export)
-        return _load_own_file(area, "fsq_raw", rebuild, refetch)
-
-    def fetch():
-        return fsq_pages.latest_places(raw_files.ingest_fsq_pages(area, sources.fsq_pages))
-
-    select = sources.box and partial(search_feed, box=sources.box, term=sources.search_term)
-    _load(area, "fsq_raw", sources.fsq_file, sources.fsq_pages and fetch, select, refetch)
-
-
-def _load_map(area: WorkArea, sources: Sources, refetch: bool) -> None:
-    def fetch():
-        entries = raw_files.ingest_osm_responses(area, sources.osm_responses)
-        return osm_responses.latest_places(entries)
-
-    select = sources.box and partial(map_amenities, box=sources.box)
-    _load(area, "osm_raw", sources.osm_file, sources.osm_responses and fetch, select, refetch)
-
-
-def _load(area: WorkArea, table: str, file: str | None, fetch, select, refetch: bool) -> None:
-    """Load the given file if it has rows, else the fetched places; ``select`` narrows either."""
-    has_file = bool(file) and raw_files.inspect_raw_file(area.spark, file)[0] == "present"
-    if has_file and not select:
+def _load(area: WorkArea, table: str, sources: Sources, refetch: bool) -> None:
+    """Load a raw table straight from a given file, or by way of the area's own raw file."""
+    spark, is_feed = area.spark, table == "fsq_raw"
+    export = sources.fsq_export if is_feed else None
+    has_export = export is not None and Folder(spark, export).exists()
+    file = sources.fsq_file if is_feed else sources.osm_file
+    has_file = file is not None and raw_files.inspect_raw_file(spark, file)[0] == "present"
+    if has_file and not has_export and sources.box is None:
         raw_files.load_raw_table(area, table, file)
         return
 
     def rebuild() -> None:
-        if has_file or fetch:
-            places = area.spark.read.parquet(file) if has_file else fetch()[column_names(table)]
-            raw_files.save_places(area, table, select(places) if select else places)
+        if has_export:
+            raw_files.ingest_fsq_export(area, export)
+        else:
+            places = spark.read.parquet(file) if has_file else _fetched(area, table, sources)
+            raw_files.save_places(area, table, _selected(places, table, sources))
 
-    _load_own_file(area, table, rebuild, refetch)
-
-
-def _load_own_file(area: WorkArea, table: str, rebuild, refetch: bool) -> None:
     if refetch:
         rebuild()
     else:
-        raw_files.ensure_raw_file(area.spark, area.path(table), rebuild)
+        raw_files.ensure_raw_file(spark, area.path(table), rebuild)
     raw_files.load_raw_table(area, table, area.path(table))
+
+
+def _fetched(area: WorkArea, table: str, sources: Sources) -> DataFrame:
+    """The newest landed row of every place."""
+    if table == "fsq_raw" and sources.fsq_pages:
+        places = fsq_pages.latest_places(raw_files.ingest_fsq_pages(area, sources.fsq_pages))
+    elif table == "osm_raw" and sources.osm_responses:
+        entries = raw_files.ingest_osm_responses(area, sources.osm_responses)
+        places = osm_responses.latest_places(entries)
+    else:
+        raise EmptySourceError(f"none of the sources has places for {table}")
+    return places.select(*column_names(table))
+
+
+def _selected(places: DataFrame, table: str, sources: Sources) -> DataFrame:
+    if sources.box is None:
+        return places
+    if table == "fsq_raw":
+        return search_feed(places, sources.box, sources.search_term)
+    return map_amenities(places, sources.box)

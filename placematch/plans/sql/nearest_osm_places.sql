@@ -1,6 +1,7 @@
 -- uses: places
 WITH closest AS (
-    SELECT fsq_id, min({'rounded': round(km, 6), 'kind': osm_type, 'id': osm_id, 'km': km}, 3) AS top
+    SELECT fsq_id,
+           min({'rounded': round(km, 6), 'kind': osm_type, 'id': osm_id, 'km': km}, 3) AS top
     FROM (
         SELECT f.fsq_id, o.osm_type, o.osm_id,
                2 * 6371 * asin(sqrt(

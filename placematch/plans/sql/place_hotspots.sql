@@ -15,7 +15,8 @@ labeled AS (
     FROM near LEFT JOIN reach USING (other_key) GROUP BY ALL
 )
 SELECT poi_key,
-       CASE WHEN is_core THEN 'core' WHEN hotspot_key IS NULL THEN 'noise' ELSE 'border' END AS role,
+       CASE WHEN is_core THEN 'core' WHEN hotspot_key IS NULL THEN 'noise'
+            ELSE 'border' END AS role,
        hotspot_key,
        nullif(count(hotspot_key) OVER (PARTITION BY hotspot_key), 0) AS hotspot_places
 FROM labeled

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placematch.matching.merging import merge_places
-from placematch.matching.pairs import PAIR_ID
-from placematch.matching.places import Snapshots
+from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.operators.ranking import first_per_group
 from placematch.session import in_parallel, materialize
 from placematch.sources import fsq_pages

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placematch.functions import computed_once
 from placematch.functions.json_text import number_value, string_value
 from placematch.operators.ranking import first_per_group, top_per_group
 from placematch.operators.skew import lookup_join
@@ -41,7 +40,7 @@ def page_places(pages: DataFrame) -> DataFrame:
     """One row per entry of the opened pages: where it came from and the raw place columns."""
     origin = ["run_id", "fetched_at", "page_id"]
     entries = pages.select(*origin, F.posexplode("document.results").alias("entry_no", "text"))
-    entries = entries.withColumn("entry", computed_once(F.from_json("text", _ENTRY_SCHEMA)))
+    entries = entries.withColumn("entry", F.from_json("text", _ENTRY_SCHEMA))
     entry, empty = F.col("entry"), F.lit("")
     labels = F.transform(
         entry["categories"],

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placematch.functions import computed_once
 from placematch.functions.json_text import json_object
+from placematch.functions.reuse import settled
 from placematch.sources.tables import SCHEMAS
 
 JSON_OPTIONS = {
@@ -39,6 +39,6 @@ def open_bodies(responses: DataFrame, *fields: str) -> DataFrame:
     JSON object.
     """
     answered = F.col("http_status").eqNullSafe(200)
-    document = computed_once(json_object(F.when(answered, F.col("body")), *fields))
+    parsed = responses.withColumn("document", json_object(F.when(answered, F.col("body")), *fields))
     problem = F.when(~answered, "failed").when(F.isnull("document"), "unreadable")
-    return responses.withColumn("document", document).withColumn("problem", problem).drop("body")
+    return settled(parsed.drop("body"), "document").withColumn("problem", problem)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions import computed_once
 from placematch.functions.json_text import integer_value, last_value, number_value, string_value
+from placematch.functions.reuse import settled
 from placematch.operators.ranking import first_per_group
 from placematch.sources.landing import open_bodies
 
@@ -31,8 +31,8 @@ def open_responses(landed: DataFrame) -> DataFrame:
 def _elements(responses: DataFrame) -> DataFrame:
     origin = ["run_id", "fetched_at", "response_id", "http_status"]
     entries = responses.select(*origin, F.posexplode("document.elements").alias("entry_no", "text"))
-    entries = entries.withColumn("element", computed_once(F.from_json("text", _ELEMENT_SCHEMA)))
-    return entries.withColumns(
+    entries = entries.withColumn("element", F.from_json("text", _ELEMENT_SCHEMA))
+    return settled(entries, "element").withColumns(
         {"id": integer_value(F.col("element.id")), "type": string_value(F.col("element.type"))}
     )
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placematch.functions.geo import kilometres
-from placematch.functions.scores import DEFAULT_THRESHOLD_M
-from placematch.matching.pairs import OSM_ID, SCORE_FEATURES, rank_order, with_scores
-from placematch.matching.places import distinct_places, feature, fsq_layout, osm_layout
+from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
+from placematch.matching.pairs import rank_order, with_scores
+from placematch.matching.places import OSM_ID, distinct_places, feature, fsq_layout, osm_layout
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import materialize
 from placematch.sources.fsq_pages import flatten_pages

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placematch.functions.geo import kilometres
-from placematch.functions.scores import DEFAULT_THRESHOLD_M
-from placematch.matching.pairs import FSQ_ID, OSM_ID, PAIR_ID, SCORE_FEATURES, with_scores
-from placematch.matching.places import feature, fsq_layout, osm_layout
+from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
+from placematch.matching.pairs import with_scores
+from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, feature, fsq_layout, osm_layout
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.sources.fsq_pages import flatten_pages
 from placematch.sources.landing import stream_landed

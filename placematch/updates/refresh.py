@@ -1,58 +1,85 @@
-"""Bringing stored pairs and merged places up to date without matching everything again."""
+"""Bringing stored pairs and merged places up to date without matching everything again.
+
+A fetch touches a tiny share of all places, and its effects end a few thresholds away from them.
+The big tables are scanned for that neighbourhood but not shuffled, and only it is matched anew.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions.scores import DEFAULT_THRESHOLD_M
+from placematch.functions.geo import kilometres
+from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_COLUMNS, SCORE_FEATURES
 from placematch.matching.merging import merge_places
-from placematch.matching.pairs import FSQ_ID, OSM_ID, PAIR_ID, SCORE_COLUMNS, NearbyPlaces
-from placematch.matching.places import Snapshots
+from placematch.matching.pairs import NearbyPlaces, with_scores
+from placematch.matching.places import PAIR_ID, Snapshots, fsq_key, osm_key
 from placematch.operators.skew import broadcast_if_small
-from placematch.session import in_parallel, materialize, materialize_all, union_all
+from placematch.operators.spatial_join import RadiusJoin
+from placematch.session import in_parallel, materialize, materialize_all
 from placematch.sources import fsq_pages, osm_responses
+from placematch.sources.tables import column_names
 from placematch.storage import DELETED, KeyedTable, WorkArea
 
 SCORE_TOLERANCE = 1e-6
 
 
+def _points(snapshots: Snapshots, prefix: str) -> DataFrame:
+    """The ``place_key`` and prefixed coordinates of every raw row."""
+    fsq = snapshots.fsq_raw.select(fsq_key("id"), "lat", "lng")
+    osm = snapshots.osm_raw.select(osm_key("type", "id"), "lat", "lon")
+    return fsq.union(osm).toDF("place_key", f"{prefix}_lat", f"{prefix}_lon")
+
+
 @dataclass(frozen=True)
 class Fetches:
-    """The newest sighting of every place in some landed pages and responses."""
+    """What some landed pages and responses say.
 
-    fsq: DataFrame
-    osm: DataFrame
-    fsq_ids: DataFrame
-    osm_ids: DataFrame
+    ``places`` has the newest row of each place that is still open, ``keys`` the key of every
+    place, closed ones included, and ``sightings`` all the rows.
+    """
+
+    places: Snapshots
+    keys: DataFrame
+    sightings: Snapshots
 
     @classmethod
     def of(cls, landed_pages: DataFrame, landed_responses: DataFrame) -> Fetches:
-        fsq, osm = materialize_all(
-            fsq_pages.latest_places(fsq_pages.flatten_pages(landed_pages)),
-            osm_responses.latest_places(osm_responses.flatten_responses(landed_responses)),
+        all_fsq, all_osm = materialize_all(
+            fsq_pages.flatten_pages(landed_pages), osm_responses.flatten_responses(landed_responses)
         )
-        fsq_ids, osm_ids = fsq.select("id"), osm.select("type", "id")
-        return cls(fsq, osm, broadcast_if_small(fsq_ids), broadcast_if_small(osm_ids))
-
-    def split(self, old: Snapshots) -> tuple[Snapshots, Snapshots]:
-        """The places after the fetches: those left as they were, and those fetched and open."""
-        fsq_columns, osm_columns = old.fsq_raw.columns, old.osm_raw.columns
-        untouched = Snapshots(
-            old.fsq_raw.join(self.fsq_ids, "id", "left_anti").select(*fsq_columns),
-            old.osm_raw.join(self.osm_ids, ["type", "id"], "left_anti").select(*osm_columns),
-        )
-        still_open = self.osm.where("NOT closed")
-        return untouched, Snapshots(self.fsq.select(*fsq_columns), still_open.select(*osm_columns))
-
-    def applied_to(self, old: Snapshots) -> Snapshots:
-        """All places after the fetches."""
-        untouched, fetched = self.split(old)
-        return Snapshots(
-            untouched.fsq_raw.union(fetched.fsq_raw), untouched.osm_raw.union(fetched.osm_raw)
+        fsq, osm = materialize_all(
+            fsq_pages.latest_places(all_fsq), osm_responses.latest_places(all_osm)
         )
+        keys = broadcast_if_small(_points(Snapshots(fsq, osm), "new").select("place_key"))
+        still_open = osm.where("NOT closed").select(*column_names("osm_raw"))
+        places = Snapshots(fsq.select(*column_names("fsq_raw")), still_open)
+        return cls(places, keys, Snapshots(all_fsq, all_osm))
+
+    def with_neighbours(self, old: Snapshots, centres: DataFrame, radius_m: float) -> Snapshots:
+        """The fetched places, and at least those other old places that are near a centre."""
+        join = RadiusJoin(kilometres(radius_m), "centre", "old")
+        cells = broadcast_if_small(materialize(join.visits(centres).select(*join.keys).distinct()))
+
+        def nearby(raw: DataFrame, fetched: DataFrame, longitude: str, key: Column) -> DataFrame:
+            placed = raw.withColumns({"old_lat": raw.lat, "old_lon": raw[longitude]})
+            near = join.homes(placed).join(cells, join.keys, "left_semi")
+            untouched = near.withColumn("place_key", key).join(self.keys, "place_key", "left_anti")
+            return fetched.union(untouched.select(*fetched.columns))
+
+        fsq = nearby(old.fsq_raw, self.places.fsq_raw, "lng", fsq_key("id"))
+        osm = nearby(old.osm_raw, self.places.osm_raw, "lon", osm_key("type", "id"))
+        return Snapshots(*materialize_all(fsq, osm))
+
+    def involved_in(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with a fetched place on either side."""
+        marked = pairs.withColumns({"_fsq": fsq_key(), "_osm": osm_key()})
+        for side in ("_fsq", "_osm"):
+            fetched = self.keys.selectExpr(f"place_key AS {side}", f"true AS {side}_fetched")
+            marked = marked.join(fetched, side, "left")
+        return marked.where("_fsq_fetched OR _osm_fetched").select(*pairs.columns)
 
 
 def pair_scores(snapshots: Snapshots, threshold_m: float = DEFAULT_THRESHOLD_M) -> DataFrame:
@@ -67,22 +94,13 @@ def rescore(
 
     Pairs of two untouched places are neither scored nor rewritten.
     """
-    untouched, fetched = fetches.split(old)
-    all_osm = untouched.osm_raw.union(fetched.osm_raw)
-    new = in_parallel(
-        all_osm.sparkSession,
-        lambda: pair_scores(Snapshots(fetched.fsq_raw, all_osm), threshold_m),
-        lambda: pair_scores(Snapshots(untouched.fsq_raw, fetched.osm_raw), threshold_m),
-    )
-    stored = (
-        table.read()
-        .join(fetches.fsq_ids.toDF(*FSQ_ID).withColumn("new_fsq", F.lit(True)), FSQ_ID, "left")
-        .join(fetches.osm_ids.toDF(*OSM_ID).withColumn("new_osm", F.lit(True)), OSM_ID, "left")
-        .where("new_fsq OR new_osm")
-        .select(*PAIR_ID, F.struct(*SCORE_COLUMNS).alias("old"))
-    )
-    compared = union_all(new).join(stored, PAIR_ID, "full")
-    changes = materialize(compared.where(~F.struct(*SCORE_COLUMNS).eqNullSafe(F.col("old"))))
+    local = fetches.with_neighbours(old, _points(fetches.places, "centre"), threshold_m)
+    nearby = NearbyPlaces(local, threshold_m)
+    new = with_scores(fetches.involved_in(nearby.pairs(*SCORE_FEATURES)), nearby.threshold_km)
+    values = F.struct(*SCORE_COLUMNS)
+    stored = fetches.involved_in(table.read()).select(*PAIR_ID, values.alias("old"))
+    compared = new.select(*PAIR_ID, *SCORE_COLUMNS).join(stored, PAIR_ID, "full")
+    changes = materialize(compared.where(~values.eqNullSafe(F.col("old"))))
     table.merge(changes.withColumn(DELETED, F.isnull("score")))
     kind = (
         F.when(F.isnull("old"), "added")
@@ -116,13 +134,33 @@ def merged_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def refresh_merged(
-    area: WorkArea, table: KeyedTable, old: Snapshots, fetches: Fetches
+    area: WorkArea,
+    table: KeyedTable,
+    old: Snapshots,
+    fetches: Fetches,
+    threshold_m: float = DEFAULT_THRESHOLD_M,
 ) -> DataFrame:
     """Store the change feed that the fetches cause, then merge it into the merged ``table``.
 
-    The feed comes first: if the job stops in between, a rerun finds the same changes again.
+    ``fetches`` are all those since the ``old`` snapshots. Wherever a fetched place is or was, it
+    can change first choices within one threshold, and so matches within two; judging those takes
+    the places within four. The feed is stored first, so a job that stops half-way finds the same
+    changes again.
     """
-    changes = merged_changes(table.read(), merge_places(fetches.applied_to(old)))
-    feed = area.replace_table("merged_place_changes", changes)
+    former = _points(old, "centre").join(fetches.keys, "place_key", "left_semi")
+    centres = former.union(_points(fetches.sightings, "centre"))
+    centres = materialize(centres.drop("place_key").distinct())
+    local = fetches.with_neighbours(old, centres, 4 * threshold_m)
+
+    def affected_keys() -> DataFrame:
+        join = RadiusJoin(kilometres(2 * threshold_m), "centre", "place")
+        near = join.pairs(centres, _points(local, "place")).select("place_key")
+        return broadcast_if_small(materialize(near.union(fetches.keys).distinct().toDF("poi_key")))
+
+    affected, merged = in_parallel(
+        area.spark, affected_keys, lambda: merge_places(local, threshold_m)
+    )
+    before, after = (rows.join(affected, "poi_key", "left_semi") for rows in (table.read(), merged))
+    feed = area.replace_table("merged_place_changes", merged_changes(before, after))
     table.merge(feed.withColumn(DELETED, F.col("change_kind") == "delete"))
     return feed

@@ -34,7 +34,8 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
     for table, columns in SCHEMAS.items():
         fields = [column.split() for column in columns.split(",")]
         schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
-        pq.write_table(pa.Table.from_pylist(tables.get(table, []), schema), table_path(folder, table))
+        rows = pa.Table.from_pylist(tables.get(table, []), schema)
+        pq.write_table(rows, table_path(folder, table))
     return str(folder)
 
 
@@ -69,7 +70,7 @@ def fsq(id: str, metres: float = 0, **values) -> dict:
 def osm(id: int, metres: float = 0, tags: dict | str | None = None, **values) -> dict:
     """A map row some metres north of the same point."""
     text = tags if isinstance(tags, str) else json.dumps(tags or {})
-    return {"id": id, "type": "node", "lat": 10 + north(metres), "lon": 20.0, "tags": text, **values}
+    return {**element(id, metres), "tags": text, **values}
 
 
 def entry(id: str | None, metres: float = 0, category: str | None = None, **values) -> dict:
