@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placematch.embeddings.arrays import to_list_array, to_matrix, unit_rows
 from placematch.functions.names import trigrams
+from placematch.functions.reuse import settled
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
 
@@ -72,4 +73,6 @@ class HashedTrigramEncoder(NameEncoder):
             return to_list_array(unit_rows(counts))
 
         buckets = F.transform(trigrams(F.col("name")), lambda run: F.pmod(F.hash(run), DIMENSIONS))
-        return rows.withColumn("embedding", histogram(buckets))
+        # Spark cannot plan a Python function directly over nested lambdas.
+        hashed = settled(rows.withColumn("_buckets", buckets), "_buckets")
+        return hashed.withColumn("embedding", histogram("_buckets")).drop("_buckets")

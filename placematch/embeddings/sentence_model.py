@@ -40,10 +40,10 @@ class SentenceModelEncoder(CostlyEncoder):
         files, window_tokens = self._files, self._window_tokens
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            model, tokenizer = _load(*files.value, window_tokens)
+            model, tokenizer = _load(*files.value)
             for batch in batches:
-                embeddings = _pooled(model, tokenizer, batch["name"].to_pylist())
-                yield batch.append_column("embedding", to_list_array(embeddings))
+                pooled = pooled_states(model, tokenizer, batch["name"].to_pylist(), window_tokens)
+                yield batch.append_column("embedding", to_list_array(pooled))
 
         evenly = names.select("name").repartition(task_count(names.sparkSession), "name")
         return evenly.mapInArrow(encode, "name string, embedding array<float>")
@@ -55,7 +55,7 @@ def _read_file(file: Folder) -> bytes:
     return bytes(file.spark.read.format("binaryFile").load(file.path).first()["content"])
 
 
-def _load(model_file: bytes, tokenizer_file: bytes, window_tokens: int):
+def _load(model_file: bytes, tokenizer_file: bytes):
     import onnxruntime
     from tokenizers import Tokenizer
 
@@ -64,18 +64,19 @@ def _load(model_file: bytes, tokenizer_file: bytes, window_tokens: int):
     options.intra_op_num_threads = options.inter_op_num_threads = 1
     tokenizer = Tokenizer.from_buffer(tokenizer_file)
     tokenizer.no_padding()
-    # Whatever does not fit the first window is handed back as further, overflowing windows.
-    tokenizer.enable_truncation(window_tokens)
+    tokenizer.no_truncation()
     return onnxruntime.InferenceSession(model_file, options), tokenizer
 
 
-def _pooled(model, tokenizer, names: list[str]) -> np.ndarray:
-    windows = [
-        (row, window.ids)
-        for row, first in enumerate(map(tokenizer.encode, names))
-        for window in (first, *first.overflowing)
-        if window.ids
-    ]
+def pooled_states(model, tokenizer, names: list[str], window_tokens: int) -> np.ndarray:
+    """The mean of the model's states over all tokens of each name, scaled to length 1."""
+    windows = []
+    for row, name in enumerate(names):
+        tokens = tokenizer.encode(name, add_special_tokens=False)
+        # Nothing is lost: what does not fit the first window becomes further, overflowing ones.
+        tokens.truncate(window_tokens - tokenizer.num_special_tokens_to_add(False))
+        first = tokenizer.post_process(tokens)
+        windows += [(row, window.ids) for window in (first, *first.overflowing) if window.ids]
     windows.sort(key=lambda window: len(window[1]))
     sums = np.zeros((len(names), DIMENSIONS))
     for start in range(0, len(windows), _WINDOWS_PER_CALL):

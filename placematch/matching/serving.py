@@ -88,10 +88,10 @@ def lookup_pair(
     return top_pairs(hits, fsq_rows, osm_rows, limit=1)
 
 
-def write_feature_collection(features: DataFrame, path: str) -> None:
-    """Write the at most ``MAX_LIMIT`` rows of ``top_pairs`` as one FeatureCollection."""
+def as_feature_collection(features: DataFrame) -> DataFrame:
+    """One row of text: the at most ``MAX_LIMIT`` rows of ``top_pairs`` as a FeatureCollection."""
     in_order = F.sort_array(F.collect_list(F.struct("row_no", "feature")))["feature"]
-    features.agg(feature_collection(in_order)).write.mode("overwrite").text(path)
+    return features.agg(feature_collection(in_order).alias("collection"))
 
 
 def _lookup_keys(fsq_id: Column, osm_id: Column) -> Column:

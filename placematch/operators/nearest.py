@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, unit_vector_sql
 from placematch.functions.scores import in_steps
+from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
-from placematch.operators.skew import MAX_BROADCAST_ROWS
 from placematch.operators.spatial_join import CELL, RadiusJoin
 from placematch.session import in_parallel, materialize, materialize_all, task_count
 
@@ -108,7 +108,7 @@ class _CubeTree:
         )
         for level in range(1, self.depth + 1):
             children = self.cubes.where(f"level = {level}")
-            if self.cube_counts.get(level, 0) <= MAX_BROADCAST_ROWS:
+            if self.cube_counts.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
                 children = F.broadcast(children)
             expanded = frontier.withColumnRenamed("cube", "parent").join(children, "parent")
             frontier = self._prune(expanded, sites.columns, count).select(*frontier.columns)

@@ -85,7 +85,9 @@ class HotKeys:
         if not self:
             return left.join(right, list(self.on), how)
         keys = [*self.on, "_left_slice", "_right_slice"]
-        tasks = task_count(left.sparkSession)
+        # Slices land on tasks by hash, so it takes several tasks per core to even them out.
+        spark = left.sparkSession
+        tasks = max(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
         left = self._sliced(left, "left", "right").repartition(tasks, *keys)
         right = self._sliced(right, "right", "left").repartition(tasks, *keys)
         return left.join(right.hint("merge"), keys, how).drop("_left_slice", "_right_slice")

@@ -12,7 +12,7 @@ from placematch.functions.scores import WIDE_THRESHOLD_M
 from placematch.matching.places import Snapshots
 from placematch.matching.strategies import contact_matches, nearest_namesakes
 from placematch.operators.name_join import similar_names, similar_names_by_minhash
-from placematch.plans.features import default_encoder
+from placematch.plans.inputs import default_encoder
 from placematch.session import materialize_all
 from placematch.sources.tables import read_table
 

@@ -18,14 +18,14 @@ from placematch.functions.scores import (
     is_supported,
     score_band,
 )
-from placematch.matching.labels import confusion_counts, labeled_pairs
+from placematch.matching.labels import confusion_counts
 from placematch.matching.pairs import NearbyPlaces, mutual_best
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.matching.strategies import strategy_verdicts, with_name_similarities
 from placematch.operators.name_join import similar_and_near
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
-from placematch.plans.features import default_encoder
+from placematch.plans.inputs import default_encoder, read_labeled_pairs
 from placematch.session import materialize
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
@@ -34,12 +34,6 @@ _CUTOFFS_PER_POINT = 4
 _SAMPLE_BANDS_PER_POINT = 2
 
 
-def read_labeled_pairs(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
-    """The ``labeled_pairs`` of a data folder."""
-    labels = read_table(spark, data_dir, "match_labels")
-    return labeled_pairs(labels, Snapshots.read(spark, data_dir), *features)
-
-
 def labeled_pair_features(
     spark: SparkSession, data_dir: str, *, area: WorkArea | None = None
 ) -> DataFrame:

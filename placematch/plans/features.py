@@ -5,27 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placematch.embeddings import NameEncoder, SentenceModelEncoder, word_vector_encoder
+from placematch.embeddings import NameEncoder, SentenceModelEncoder
 from placematch.functions.names import heuristics
 from placematch.matching.category_rules import apply_category_rules
 from placematch.matching.features import PUBLISHED_NAMES, store_features, store_source_features
 from placematch.matching.places import Snapshots, other_layout
-from placematch.session import materialize, task_count
+from placematch.plans.inputs import default_encoder, read_distinct_names
+from placematch.session import materialize
 from placematch.sources.tables import check_schema, read_table, table_path
 from placematch.storage import WorkArea
 
 
-def default_encoder(spark: SparkSession, data_dir: str) -> NameEncoder:
-    """The encoder made of the data folder's own word vectors."""
-    return word_vector_encoder(read_table(spark, data_dir, "token_vectors"))
-
-
-def distinct_names(snapshots: Snapshots) -> DataFrame:
-    """Each ``name`` of either source once, null counting as empty, spread over all tasks."""
-    names = snapshots.fsq_raw.select("name").union(snapshots.osm_raw.select("name")).fillna("")
-    return names.distinct().repartition(task_count(names.sparkSession), "name")
-
-
 def fsq_features(
     spark: SparkSession,
     data_dir: str,
@@ -103,13 +93,13 @@ def name_embeddings(
 ) -> DataFrame:
     """Encode every distinct name as a unit vector; a word encoder also counts the known words."""
     encoder = encoder or default_encoder(spark, data_dir)
-    return encoder.encode_distinct(distinct_names(Snapshots.read(spark, data_dir)))
+    return encoder.encode_distinct(read_distinct_names(spark, data_dir))
 
 
 def pretrained_name_embeddings(
     spark: SparkSession, data_dir: str, *, model_dir: str, area: WorkArea | None = None
 ) -> DataFrame:
     """Store the embedding of every distinct name under the ONNX sentence model in ``model_dir``."""
-    names = distinct_names(Snapshots.read(spark, data_dir))
+    names = read_distinct_names(spark, data_dir)
     embeddings = SentenceModelEncoder(spark, model_dir).encode_distinct(names)
     return (area or WorkArea.fresh(spark)).replace_table("name_embeddings", embeddings)

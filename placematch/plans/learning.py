@@ -22,8 +22,7 @@ from placematch.models import (
     name_clusters,
 )
 from placematch.operators.skew import broadcast_if_small
-from placematch.plans.evaluation import read_labeled_pairs
-from placematch.plans.features import default_encoder, distinct_names
+from placematch.plans.inputs import default_encoder, read_distinct_names, read_labeled_pairs
 from placematch.session import materialize
 from placematch.storage import WorkArea
 
@@ -130,7 +129,7 @@ def name_embedding_clusters(
 ) -> DataFrame:
     """Group distinct names by meaning, and store the centres so that new names can be assigned."""
     encoder = encoder or default_encoder(spark, data_dir)
-    names = distinct_names(Snapshots.read(spark, data_dir))
+    names = read_distinct_names(spark, data_dir)
     embedded = materialize(encoder.encode_distinct(names).select("name", "embedding"))
     fitted = name_clusters.fit_centres(embedded, clusters)
     centres = (area or WorkArea.fresh(spark)).replace_table("name_cluster_centres", fitted)

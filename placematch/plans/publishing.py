@@ -40,7 +40,8 @@ def top_pois_geojson(
     fsq, osm = snapshots.fsq_raw, snapshots.osm_raw
     features = fsq_feature_rows(spread(fsq)), osm_feature_rows(spread(osm))
     best = materialize(serving.top_pairs(counted_scores(*features, threshold_m), fsq, osm, limit))
-    serving.write_feature_collection(best, (area or WorkArea.fresh(spark)).path("top_pois"))
+    path = (area or WorkArea.fresh(spark)).path("top_pois")
+    serving.as_feature_collection(best).write.mode("overwrite").text(path)
     return best
 
 

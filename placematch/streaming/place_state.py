@@ -49,8 +49,9 @@ class PlaceStateTracker(StreamJob):
         self._table = area.keyed_table(_STATE, "id", "type")
 
     def writers(self) -> dict[str, DataStreamWriter]:
+        # A repeated batch has to run again to rebuild Spark's state; merging it twice is harmless.
         updates = self._states.writeStream.outputMode("update")
-        return {_STATE: updates.foreachBatch(self._table.merge)}
+        return {_STATE: updates.foreachBatch(lambda states, _: self._table.merge(states))}
 
     def result(self) -> DataFrame:
         if not self._table.exists():
