@@ -46,7 +46,7 @@ def nearest_names(
     ``target_name`` and ``cosine``. Names with one and the same embedding are searched once.
     """
     names = queries.selectExpr("true is_query", "name").union(targets.selectExpr("false", "name"))
-    names = materialize(names.repartition(task_count(names.sparkSession), "name"))
+    names = materialize(names.repartition(task_count(names), "name"))
     total = names.count()
     _, directions, leading = next(tuning for tuning in _TUNINGS if total <= tuning[0])
     code = _code(F.col("embedding"), directions, leading, seed).alias("code")
@@ -92,7 +92,7 @@ def _candidates(vectors: DataFrame, leading: int, min_cosine: float) -> DataFram
         .select("query_vector_id", "target_vector_id")
         .distinct()
         .join(_side(names, "target"), "target_vector_id")
-        .repartition(task_count(vectors.sparkSession), "query_vector_id")
+        .repartition(task_count(vectors), "query_vector_id")
         .join(_side(names, "query").hint("merge"), "query_vector_id")
     )
 

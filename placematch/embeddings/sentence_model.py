@@ -45,7 +45,7 @@ class SentenceModelEncoder(CostlyEncoder):
                 pooled = pooled_states(model, tokenizer, batch["name"].to_pylist(), window_tokens)
                 yield batch.append_column("embedding", to_list_array(pooled))
 
-        evenly = names.select("name").repartition(task_count(names.sparkSession), "name")
+        evenly = names.select("name").repartition(task_count(names), "name")
         return evenly.mapInArrow(encode, "name string, embedding array<float>")
 
 

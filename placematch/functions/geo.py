@@ -52,7 +52,7 @@ def register_sql_functions(spark: SparkSession) -> None:
 
 def is_located(lat: str, lon: str) -> Column:
     """Whether the coordinates lie on the globe: false for NaN, null for null."""
-    return F.expr(f"{lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180")
+    return F.expr(f"abs({lat}) <= 90 AND abs({lon}) <= 180")
 
 
 def nan_to_null(coordinate: str) -> Column:

@@ -13,10 +13,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def settled(rows: DataFrame, column: str) -> DataFrame:
-    """The same rows, with a column that later filters read instead of computing it again.
+def settled(rows: DataFrame, *columns: str) -> DataFrame:
+    """The same rows, with columns that later filters read instead of computing them again.
 
-    The optimiser copies a column's expression into every filter on it, which doubles the cost of
-    parsing or of a set comparison. It does not push filters through a generator.
+    The optimiser copies a column's expression into every filter on it, which multiplies the cost
+    of parsing or of a set comparison. It does not push filters through a generator.
     """
-    return rows.withColumn(column, F.explode(F.array(column)))
+    others = [name for name in rows.columns if name not in columns]
+    generated = rows.selectExpr(*others, f"inline(array(struct({', '.join(columns)})))")
+    return generated.selectExpr(*rows.columns)

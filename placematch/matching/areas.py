@@ -13,8 +13,7 @@ from placematch.matching.places import Snapshots, distinct_places, fsq_layout
 from placematch.operators.box_join import points_in_boxes
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import materialize_all, union_all
-from placematch.sources.tables import spread
+from placematch.session import materialize_all, spread, union_all
 
 DEFAULT_BOX = Box(-74.020325, 40.700292, -73.907, 40.877483)
 DEFAULT_SEARCH_TERM = "food"

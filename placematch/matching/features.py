@@ -13,8 +13,7 @@ from placematch.embeddings import NameEncoder
 from placematch.functions import categories, contacts, names
 from placematch.functions.geo import nan_to_null
 from placematch.matching.places import distinct_places, with_tag_contacts
-from placematch.session import union_all
-from placematch.sources.tables import spread
+from placematch.session import spread, union_all
 from placematch.storage import WorkArea
 
 # The names under which features are published.

@@ -26,8 +26,8 @@ def labeled_pairs(labels: DataFrame, snapshots: Snapshots, *features: str) -> Da
     Few places are labeled, so features are derived only for those.
     """
     labeled = Snapshots(
-        snapshots.fsq_raw.join(labels.selectExpr("fsq_id AS id"), "id", "left_semi"),
-        snapshots.osm_raw.join(labels.selectExpr("osm_id AS id"), "id", "left_semi"),
+        snapshots.fsq_raw.join(labels.selectExpr("fsq_id AS id").distinct(), "id", "left_semi"),
+        snapshots.osm_raw.join(labels.selectExpr("osm_id AS id").distinct(), "id", "left_semi"),
     )
     columns = dict.fromkeys(["lat", "lon", "trigram_codes", *SCORE_FEATURES, *features])
     fsq, osm = prefixed(labeled.fsq(*columns), "fsq"), prefixed(labeled.osm(*columns), "osm")

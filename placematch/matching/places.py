@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from placematch.functions import categories, contacts, names
 from placematch.functions.geo import is_located
 from placematch.functions.json_text import json_object, string_value
-from placematch.sources.tables import read_table, spread
+from placematch.session import spread
+from placematch.sources.tables import read_table
 
 FSQ_ID = ["fsq_id"]
 OSM_ID = ["osm_type", "osm_id"]

@@ -22,6 +22,8 @@ from placematch.session import materialize_all
 _FEW_BRANCHES = 32
 _BRANCH_SEARCH_KM = 0.5
 
+_CONTACT = ("kind", "value")
+
 
 def strategy_verdicts() -> dict[str, Column]:
     """Whether each strategy selects a pair that has ``with_name_similarities`` and match names."""
@@ -99,29 +101,40 @@ def nearest_namesakes(snapshots: Snapshots) -> DataFrame:
     return direct.union(lookup_join(chains, nearest, [*name, "lat", "lon"]).select(*columns))
 
 
+def _by_contact(snapshots: Snapshots) -> list[DataFrame]:
+    """The prefixed places of each source, once per ``kind`` and ``value`` of contact they have."""
+    features = ("lat", "lon", "phone", "website")
+    contacts = "posexplode(array(phone, website)) AS (kind, value)"
+    return [
+        prefixed(places.selectExpr("*", contacts).where("value IS NOT NULL"), source, *_CONTACT)
+        for source, places in (("fsq", snapshots.fsq(*features)), ("osm", snapshots.osm(*features)))
+    ]
+
+
+def _sole_holder_pairs(fsq: DataFrame, osm: DataFrame) -> DataFrame:
+    def sole_holders(held: DataFrame) -> DataFrame:
+        place = F.first(F.struct(*[name for name in held.columns if name not in _CONTACT]))
+        counted = held.groupBy(*_CONTACT).agg(F.count("*").alias("holders"), place.alias("place"))
+        return counted.where("holders = 1").select(*_CONTACT, "place.*")
+
+    pairs = sole_holders(fsq).join(sole_holders(osm), list(_CONTACT))
+    return pairs.withColumn("distance_km", distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon"))
+
+
+def sole_contact_pairs(snapshots: Snapshots) -> DataFrame:
+    """A pair for each phone or website that exactly one place of each source has."""
+    return _sole_holder_pairs(*_by_contact(snapshots))
+
+
 def contact_matches(snapshots: Snapshots, threshold_m: float) -> DataFrame:
     """Pairs that share a phone or website and are near, or are its sole holders in both sources.
 
     The contact is part of the spatial join's key, so a chain's branches meet only their near
     namesakes, and the tenants of a mall only those with whom they share something.
     """
-    contact, features = ("kind", "value"), ("lat", "lon", "phone", "website")
-
-    def by_contact(places: DataFrame, source: str) -> DataFrame:
-        held = places.selectExpr("*", "posexplode(array(phone, website)) AS (kind, value)")
-        return prefixed(held.where("value IS NOT NULL"), source, *contact)
-
-    def sole_holders(held: DataFrame) -> DataFrame:
-        place = F.struct(*[name for name in held.columns if name not in contact])
-        counted = held.groupBy(*contact).agg(F.count("*").alias("n"), F.first(place).alias("place"))
-        return counted.where("n = 1").select(*contact, "place.*")
-
-    fsq, osm = materialize_all(
-        by_contact(snapshots.fsq(*features), "fsq"), by_contact(snapshots.osm(*features), "osm")
-    )
-    near = RadiusJoin(kilometres(threshold_m), "fsq", "osm", contact).pairs(fsq, osm)
-    sole = sole_holders(fsq).join(sole_holders(osm), list(contact))
-    sole = sole.withColumn("distance_km", distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon"))
+    fsq, osm = materialize_all(*_by_contact(snapshots))
+    near = RadiusJoin(kilometres(threshold_m), "fsq", "osm", _CONTACT).pairs(fsq, osm)
+    sole = _sole_holder_pairs(fsq, osm)
     flags = [scores.agrees(kind).alias(f"same_{kind}") for kind in ("phone", "website")]
     near, sole = (
         pairs.select(*PAIR_ID, *flags, F.lit(is_sole).alias("sole"), "distance_km")

@@ -51,6 +51,12 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     return labels
 
 
+def with_components(edges: DataFrame, column: str = "component") -> DataFrame:
+    """Stored ``left``/``right`` edges with the lowest key of their component in ``column``."""
+    labels = connected_components(edges.select("left", "right")).toDF("left", column)
+    return materialize(lookup_join(edges, labels, ["left"], "inner"))
+
+
 def _as_parents(labels: DataFrame) -> DataFrame:
     return labels.toDF("component", "parent")
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.operators.components import connected_components
+from placematch.operators.components import with_components
 from placematch.operators.ranking import Order, first_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
@@ -67,12 +67,6 @@ def greedy_matching(edges: DataFrame, order: Order, task_edges: int = TASK_EDGES
             return accepted
 
 
-def with_components(edges: DataFrame) -> DataFrame:
-    """Stored ``left``/``right`` edges with the lowest key of their connected ``component``."""
-    labels = connected_components(edges.select("left", "right")).toDF("left", "component")
-    return materialize(lookup_join(edges, labels, ["left"], "inner"))
-
-
 def _walk(edges: DataFrame, order: Order) -> DataFrame:
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, taken = None, set()

@@ -121,7 +121,7 @@ def _trigram_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not {threshold}")
     names = left.selectExpr("true AS is_left", "name").union(right.selectExpr("false", "name"))
-    names = names.repartition(task_count(left.sparkSession), "name")
+    names = names.repartition(task_count(left), "name")
     coded = materialize(names.withColumn("codes", trigram_codes(F.col("name"))))
     return coded.where("size(codes) > 0")
 

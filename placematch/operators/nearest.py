@@ -103,7 +103,7 @@ class _CubeTree:
     def candidates(self, sites: DataFrame, count: int) -> DataFrame:
         """Pairs of each site with a few targets that include its ``count`` nearest."""
         position = unit_vector_sql("site_lat", "site_lon")
-        frontier = sites.repartition(task_count(sites.sparkSession), *sites.columns).selectExpr(
+        frontier = sites.repartition(task_count(sites), *sites.columns).selectExpr(
             "*", *[f"{position[a]} AS site_{a}" for a in _AXES], f"{self._cube(0)} AS cube"
         )
         for level in range(1, self.depth + 1):

@@ -1,9 +1,10 @@
 """One-to-one matching of the highest total weight, solved per connected component.
 
-Components are independent, so they are solved side by side with shortest augmenting paths. A
-crowded component has far more edges than nodes, and a task gets only each node's best few. The
-solution's dual prices then tell, in a distributed join, which other edges could still improve it.
-Those are added until there are none, which proves the result optimal for all edges.
+Components are independent, so they are solved side by side with shortest augmenting paths. One
+that is too large for a task starts from just the best edge of each node, under which it falls into
+small pieces that are again solved side by side. The solutions' dual prices tell, in a distributed
+join, which other edges could still improve them. Those are added, joining only the pieces that
+really depend on each other, until there are none, which proves the result optimal for all edges.
 """
 
 from __future__ import annotations
@@ -12,28 +13,27 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import count, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placematch.operators.components import with_components
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize, task_count
 
 TASK_EDGES = 100_000
-EDGES_PER_NODE = 8
 
+_MAX_NEW_EDGES_PER_NODE = 8
 _EDGE = ["component", "left", "right", "weight"]
 _SOLUTION = "component string, node string, partner string, weight double, dual double"
 _NO_GAIN = 1e-9
 
 
-def optimal_matching(
-    edges: DataFrame, task_edges: int = TASK_EDGES, edges_per_node: int = EDGES_PER_NODE
-) -> DataFrame:
+def optimal_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The chosen rows of stored edges with ``component``, ``left``, ``right`` and ``weight``.
 
     Ends are text keys, and no key is used on both sides. Nodes may stay unmatched.
@@ -41,24 +41,24 @@ def optimal_matching(
     edges = edges.select(*_EDGE)
     crowded = edges.groupBy("component").count().where(F.col("count") > task_edges)
     if crowded.isEmpty():
-        solution = _solve(edges)
+        solution = _solve(edges, "component")
     else:
         ordinary = lookup_join(edges, crowded, ["component"], "left_anti")
         crowded_edges = materialize(lookup_join(edges, crowded, ["component"], "left_semi"))
-        solution = _solve(ordinary).union(_solve_by_pricing(crowded_edges, edges_per_node))
+        solution = _solve(ordinary, "component").union(_solve_by_pricing(crowded_edges))
     return solution.where("partner IS NOT NULL").drop("dual").toDF(*_EDGE)
 
 
-def _solve_by_pricing(edges: DataFrame, edges_per_node: int) -> DataFrame:
+def _solve_by_pricing(edges: DataFrame) -> DataFrame:
     offered = edges.limit(0)
     promising = edges.withColumn("gain", F.col("weight"))
-    while True:
+    for attempt in count(1):
         # Hashing breaks ties differently at each node, so equal edges do not pile up on one.
         order = [F.desc("gain"), F.xxhash64("left", "right")]
         ends = promising.withColumn("node", F.explode(F.array("left", "right")))
-        best = top_per_group(ends, ["node"], order, edges_per_node, "rank")
+        best = top_per_group(ends, ["node"], order, min(attempt, _MAX_NEW_EDGES_PER_NODE), "rank")
         offered = materialize(offered.union(best.select(*_EDGE).distinct()))
-        solution = materialize(_solve(offered))
+        solution = materialize(_solve(with_components(offered, "piece"), "piece"))
         priced = edges
         for end in ("left", "right"):
             priced = priced.join(solution.select("node", "dual").toDF(end, f"{end}_dual"), end)
@@ -68,27 +68,30 @@ def _solve_by_pricing(edges: DataFrame, edges_per_node: int) -> DataFrame:
             return solution
 
 
-def _solve(edges: DataFrame) -> DataFrame:
-    """One row per node with its dual price; matched left nodes also name their partner."""
+def _solve(edges: DataFrame, part: str) -> DataFrame:
+    """One row per node with its dual price; matched left nodes also name their partner.
 
-    def solve_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Edges with different values of ``part`` share no node, and are solved one part at a time.
+    """
+
+    def solve_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
         nodes = (
             (component, *node)
-            for component, members in groupby(rows, itemgetter(0))
-            for node in _best_matching(row[1:] for row in members)
+            for (_, component), members in groupby(rows, itemgetter(0, 1))
+            for node in _best_matching(row[2:] for row in members)
         )
         types = [pa.string()] * 3 + [pa.float64()] * 2
         while chunk := list(islice(nodes, 10_000)):
             columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
             yield pa.record_batch(columns, ["component", "node", "partner", "weight", "dual"])
 
-    grouped = edges.select(*_EDGE).repartition(task_count(edges.sparkSession), "component")
-    return grouped.sortWithinPartitions(*_EDGE).mapInArrow(solve_components, _SOLUTION)
+    grouped = edges.select(F.col(part).alias("part"), *_EDGE).repartition(task_count(edges), "part")
+    return grouped.sortWithinPartitions("part", *_EDGE).mapInArrow(solve_parts, _SOLUTION)
 
 
 def _best_matching(edges: Iterable[tuple[str, str, float]]) -> Iterator[tuple]:
-    """Yield (node, partner, weight, dual) for one component."""
+    """Yield (node, partner, weight, dual) for one connected set of edges."""
     options: dict[str, dict[str, float]] = {}
     for left, right, weight in edges:
         # Staying unmatched is modelled as taking oneself, for a weight of zero.

@@ -28,7 +28,7 @@ def top_per_group(
         return candidates.withColumn(rank, position).where(F.col(rank) <= count)
 
     if count > _BUILT_IN_GROUP_LIMIT:
-        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows.sparkSession)))
+        shard = F.pmod(F.xxhash64(*rows.columns), F.lit(task_count(rows)))
         rows = leading(rows.withColumn("_shard", shard), *group, "_shard").drop("_shard")
     return leading(rows, *group)
 
@@ -52,7 +52,7 @@ def number_rows_in_ranges(
     runs on from earlier ranges is then shifted by the rows it has there. At most one group runs
     into each range, which bounds the table of shifts by the number of tasks.
     """
-    ranged = rows.repartitionByRange(task_count(rows.sparkSession), *group, *order)
+    ranged = rows.repartitionByRange(task_count(rows), *group, *order)
     ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
     part = [*group, "_range"]
     earlier = Window.partitionBy(*group).orderBy("_range")

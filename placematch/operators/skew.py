@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.session import small_frame, task_count, union_all
+from placematch.session import is_small, small_frame, task_count, union_all
 
 # Rows of one key and side per task: few where the sides multiply, many for a plain lookup.
 PAIRING_SLICE_ROWS = 2_000
@@ -26,6 +26,8 @@ MAX_BROADCAST_ROWS = 500_000
 # negligible share of the work and is joined in one piece.
 _MAX_HOT_KEYS = 100_000
 _COUNTED_ROWS_PER_SLICE = 50
+_SLICES_PER_TASK = 4
+_TYPICAL_ROW_BYTES = 50
 _SLICES = "_key bigint, _left_slices int, _right_slices int"
 
 
@@ -61,10 +63,11 @@ class HotKeys:
             rows.selectExpr(f"xxhash64({', '.join(on)}) AS key", f"{side} AS side")
             for side, rows in enumerate(sides)
         )
+        most_slices = _SLICES_PER_TASK * task_count(left)
 
         def slices(side: int) -> Column:
             needed = f"ceil(count_if(side = {side}) / {share * slice_rows}D)"
-            return F.expr(f"least(greatest({needed}, 1), {4 * task_count(spark)}) AS slices_{side}")
+            return F.expr(f"least(greatest({needed}, 1), {most_slices}) AS slices_{side}")
 
         hot = keys.groupBy("key").agg(slices(0), slices(1)).where("slices_0 * slices_1 > 1")
         heaviest = hot.orderBy(F.expr("slices_0 * slices_1").desc()).take(_MAX_HOT_KEYS)
@@ -86,15 +89,16 @@ class HotKeys:
             return left.join(right, list(self.on), how)
         keys = [*self.on, "_left_slice", "_right_slice"]
         # Slices land on tasks by hash, so it takes several tasks per core to even them out.
-        spark = left.sparkSession
-        tasks = max(task_count(spark), 4 * spark.sparkContext.defaultParallelism)
-        left = self._sliced(left, "left", "right").repartition(tasks, *keys)
-        right = self._sliced(right, "right", "left").repartition(tasks, *keys)
-        return left.join(right.hint("merge"), keys, how).drop("_left_slice", "_right_slice")
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        tasks = max(task_count(left, right), _SLICES_PER_TASK * cores)
+        sliced = self._sliced(left, "left", "right"), self._sliced(right, "right", "left")
+        return _merge_join(*sliced, keys, how, tasks).drop("_left_slice", "_right_slice")
 
-    def merge_join(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """Like ``join``, but never a broadcast: Spark underestimates the size of exploded rows."""
-        return self.join(left, right if self else right.hint("merge"))
+    def pair_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """An inner ``join`` whose output dwarfs its inputs: never broadcast, and on all cores."""
+        if self:
+            return self.join(left, right)
+        return _merge_join(left, right, list(self.on), "inner", task_count(left, right))
 
     def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key"), how)
@@ -113,12 +117,16 @@ class HotKeys:
         )
 
 
+def _merge_join(left: DataFrame, right: DataFrame, on: list, how: str, tasks: int) -> DataFrame:
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on, how)
+
+
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """Inner equi-join for keys that may repeat heavily on both sides.
 
     Both inputs are read twice, so they should be stored or cheap to compute.
     """
-    return HotKeys.find(left, right, on, PAIRING_SLICE_ROWS).merge_join(left, right)
+    return HotKeys.find(left, right, on, PAIRING_SLICE_ROWS).pair_up(left, right)
 
 
 def lookup_join(
@@ -128,6 +136,8 @@ def lookup_join(
 
     ``rows`` is read twice, so it should be stored or cheap to compute.
     """
+    if is_small(rows, LOOKUP_SLICE_ROWS * _TYPICAL_ROW_BYTES):
+        return rows.join(lookup, list(on), how)
     return HotKeys.find(rows, None, on, LOOKUP_SLICE_ROWS).join(rows, lookup, how)
 
 

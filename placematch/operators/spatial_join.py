@@ -58,7 +58,7 @@ class RadiusJoin:
         """
         if crowded is None:
             crowded = self.crowded_cells(left, right)
-        return self.within_radius(crowded.merge_join(self.visits(left), self.homes(right)))
+        return self.within_radius(crowded.pair_up(self.visits(left), self.homes(right)))
 
     def apart_from_crowds(
         self, left: DataFrame, right: DataFrame, crowded: HotKeys

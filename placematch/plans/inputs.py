@@ -19,7 +19,7 @@ def default_encoder(spark: SparkSession, data_dir: str) -> NameEncoder:
 def read_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``name`` of either source once, null counting as empty, spread over all tasks."""
     fsq, osm = (read_table(spark, data_dir, name).select("name") for name in ("fsq_raw", "osm_raw"))
-    return fsq.union(osm).fillna("").distinct().repartition(task_count(spark), "name")
+    return fsq.union(osm).fillna("").distinct().repartition(task_count(fsq, osm), "name")
 
 
 def read_labeled_pairs(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

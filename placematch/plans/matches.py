@@ -14,8 +14,8 @@ from placematch.functions.scores import (
 )
 from placematch.matching.pairs import NearbyPlaces, mutual_best, rank_order
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots, fsq_key, osm_key
-from placematch.operators.components import connected_components
-from placematch.operators.greedy_matching import greedy_matching, with_components
+from placematch.operators.components import connected_components, with_components
+from placematch.operators.greedy_matching import greedy_matching
 from placematch.operators.optimal_matching import optimal_matching
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join

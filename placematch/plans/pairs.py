@@ -24,8 +24,7 @@ from placematch.operators.nearest import nearest_targets
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.plans.inputs import default_encoder
-from placematch.session import in_parallel, materialize, materialize_all
-from placematch.sources.tables import spread
+from placematch.session import in_parallel, materialize, materialize_all, spread
 from placematch.storage import WorkArea
 
 

@@ -12,8 +12,8 @@ from placematch.functions.json_text import json_map, json_object, last_entries,
 from placematch.functions.text import has_text
 from placematch.matching.places import Snapshots, fsq_key, osm_key
 from placematch.operators.ranking import winner
-from placematch.session import in_parallel, materialize, union_all
-from placematch.sources.tables import check_schema, read_table, spread, table_path
+from placematch.session import in_parallel, materialize, spread, union_all
+from placematch.sources.tables import check_schema, read_table, table_path
 from placematch.storage import WorkArea
 
 # The kinds of value that places are matched on, and the feature that holds each.

@@ -17,8 +17,8 @@ from placematch.matching.merging import merge_places
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
 from placematch.operators.ranking import winner
-from placematch.session import materialize
-from placematch.sources.tables import read_table, spread
+from placematch.session import materialize, spread
+from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
 
 _MAX_ZOOM = 30

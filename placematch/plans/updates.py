@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from placematch.matching.merging import merge_places
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.operators.ranking import first_per_group
-from placematch.session import in_parallel, materialize
+from placematch.session import in_parallel, materialize, spread
 from placematch.sources import fsq_pages
 from placematch.sources.fsq_export import export_places
 from placematch.sources.raw_files import save_places
-from placematch.sources.tables import column_names, read_table, spread
+from placematch.sources.tables import column_names, read_table
 from placematch.storage import WorkArea
 from placematch.updates import refresh
 from placematch.updates.history import version_history

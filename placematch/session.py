@@ -34,6 +34,12 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
+_SPLIT_BYTES = 128 << 20
+
 _folder_lock = threading.Lock()
 
 
@@ -78,10 +84,31 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return in_parallel(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
 
 
-def task_count(spark: SparkSession) -> int:
-    """Number of tasks for a stage whose cost its input size understates."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+def is_small(rows: DataFrame, most_bytes: int = _SPLIT_BYTES) -> bool:
+    """Whether Spark estimates the rows to be few. This tunes plans, but proves nothing."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < most_bytes
+
+
+def task_count(*inputs: DataFrame) -> int:
+    """Number of tasks for a stage whose work far exceeds the size of its inputs.
+
+    Left to itself, adaptive execution would merge such a stage into too few tasks.
+    """
+    spark = inputs[0].sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if all(map(is_small, inputs)):
+        return cores
+    return max(cores, *(int(spark.conf.get(setting) or 0) for setting in _PARTITION_SETTINGS))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Use all cores for rows that are costly to process but too few to fill several splits.
+
+    They are dealt out by their leading id column. Larger inputs are returned as they are.
+    """
+    if not is_small(rows):
+        return rows
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

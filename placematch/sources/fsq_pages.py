@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placematch.functions.json_text import number_value, string_value
+from placematch.functions.reuse import settled
 from placematch.operators.ranking import first_per_group, top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize, union_all
@@ -47,7 +48,7 @@ def page_places(pages: DataFrame) -> DataFrame:
         lambda item: F.coalesce(string_value(F.try_variant_get(item, "$.name", "variant")), empty),
     )
     address = string_value(entry["location"]["formatted_address"])
-    return entries.select(
+    places = entries.select(
         *origin,
         "entry_no",
         string_value(entry["fsq_id"]).alias("id"),
@@ -59,6 +60,7 @@ def page_places(pages: DataFrame) -> DataFrame:
         string_value(entry["website"]).alias("website"),
         string_value(entry["tel"]).alias("phone"),
     )
+    return settled(places, "id", "lat", "lng")
 
 
 def flatten_pages(landed: DataFrame) -> DataFrame:

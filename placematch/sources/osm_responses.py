@@ -47,7 +47,7 @@ def response_places(responses: DataFrame) -> DataFrame:
     """One row per identified element: its origin, the raw place columns and ``closed``."""
     tags = F.col("element.tags")
     elements = _elements(responses).where(_IDENTIFIED)
-    return elements.select(
+    places = elements.select(
         *["run_id", "fetched_at", "response_id", "entry_no", "id", "type"],
         _coordinate("lat"),
         _coordinate("lon"),
@@ -57,6 +57,7 @@ def response_places(responses: DataFrame) -> DataFrame:
         F.coalesce(F.to_json(tags), F.lit("{}")).alias("tags"),
         F.coalesce(F.map_contains_key(tags, CLOSED_TAG), F.lit(False)).alias("closed"),
     )
+    return settled(places, "lat", "lon")
 
 
 def rejected_entries(responses: DataFrame) -> DataFrame:

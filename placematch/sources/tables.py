@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from placematch.errors import BadInputError
-from placematch.storage import Folder
 
 SCHEMAS = {
     "fsq_raw": (
@@ -46,8 +43,6 @@ SCHEMAS = {
     "category_rules": "rule_rank bigint, keyword string, category string",
 }
 
-_SINGLE_SPLIT_BYTES = 128 << 20
-
 
 def column_names(table: str) -> list[str]:
     return [column.split()[0] for column in SCHEMAS[table].split(",")]
@@ -62,18 +57,6 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Use all cores for rows that are costly to process but stored in one small file.
-
-    Such a file is read by a single task, so its rows are dealt out by their leading id column.
-    Any other input has splits enough and is returned as it is.
-    """
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if len(files) == 1 and Folder(spark, unquote(files[0])).size() < _SINGLE_SPLIT_BYTES:
-        return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
-    return rows
-
-
 def check_schema(rows: DataFrame, table: str) -> DataFrame:
     """Return ``rows`` if they have every column of ``table`` with its declared type."""
     found = dict(rows.dtypes)

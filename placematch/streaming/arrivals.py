@@ -11,10 +11,9 @@ from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.matching.pairs import rank_order, with_scores
 from placematch.matching.places import OSM_ID, distinct_places, feature, fsq_layout, osm_layout
 from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import materialize
+from placematch.session import materialize, spread
 from placematch.sources.fsq_pages import flatten_pages
 from placematch.sources.landing import stream_landed
-from placematch.sources.tables import spread
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 

@@ -19,7 +19,7 @@ def version_history(sightings: DataFrame, values: Sequence[str]) -> DataFrame:
     """
     ranged = materialize(
         sightings.select("id", "fetched_at", F.struct(*values).alias("state"))
-        .repartitionByRange(task_count(sightings.sparkSession), "id", "fetched_at")
+        .repartitionByRange(task_count(sightings), "id", "fetched_at")
         .withColumn("part", F.spark_partition_id())
     )
     in_part = Window.partitionBy("id", "part").orderBy("fetched_at")

@@ -8,8 +8,8 @@ from functools import cache
 import pytest
 from pyspark.sql import functions as F
 
-from placematch.operators.components import connected_components
-from placematch.operators.greedy_matching import greedy_matching, with_components
+from placematch.operators.components import connected_components, with_components
+from placematch.operators.greedy_matching import greedy_matching
 from placematch.operators.optimal_matching import optimal_matching
 from placematch.plans import sql
 from placematch.plans.matches import optimal_assignment
