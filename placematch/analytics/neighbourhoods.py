@@ -21,11 +21,18 @@ _POINT = ["lat", "lon"]
 _MAX_SERVICES = 63
 
 
-def _around(sites: DataFrame, others: DataFrame, radius_m: float) -> DataFrame:
-    """Stored ``sites`` under their own column names, each with the nearby ``other_`` rows."""
-    join = RadiusJoin(kilometres(radius_m), "site", "other")
-    pairs = join.pairs(prefixed(sites, "site"), prefixed(others, "other"))
-    return pairs.withColumnsRenamed({f"site_{name}": name for name in sites.columns})
+class _Surroundings:
+    """Radius joins among stored points, which share one search for crowded cells."""
+
+    def __init__(self, points: DataFrame, radius_m: float):
+        self._join = RadiusJoin(kilometres(radius_m), "site", "other")
+        sides = prefixed(points, "site"), prefixed(points, "other")
+        self._crowded = self._join.crowded_cells(*sides)
+
+    def pairs(self, sites: DataFrame, others: DataFrame) -> DataFrame:
+        """``sites`` under their own column names, each with the nearby ``other_`` rows."""
+        pairs = self._join.pairs(prefixed(sites, "site"), prefixed(others, "other"), self._crowded)
+        return pairs.withColumnsRenamed({f"site_{name}": name for name in sites.columns})
 
 
 def count_competitors(places: DataFrame, radius_m: float) -> DataFrame:
@@ -37,7 +44,8 @@ def count_competitors(places: DataFrame, radius_m: float) -> DataFrame:
     is_rival = "other_category = category"
     is_another = "(lat != other_lat OR lon != other_lon OR other_places > 1)"
     counts = (
-        _around(sites.where("category IS NOT NULL"), sites, radius_m)
+        _Surroundings(sites, radius_m)
+        .pairs(sites.where("category IS NOT NULL"), sites)
         .groupBy(*site)
         .agg(
             F.expr("sum(other_places) - 1 AS neighbors"),
@@ -61,7 +69,7 @@ def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float)
         .groupBy(*_POINT)
         .agg(F.count("*").alias("places"), F.bit_or(own_bit).alias("offers"))
     )
-    in_reach = _around(points, points.where("offers != 0"), radius_m)
+    in_reach = _Surroundings(points, radius_m).pairs(points, points.where("offers != 0"))
     served = (
         points.union(in_reach.select(*_POINT, "places", "other_offers"))
         .groupBy(*_POINT, "places")
@@ -88,27 +96,19 @@ def find_hotspots(places: DataFrame, radius_m: float, min_neighbors: int) -> Dat
     places = materialize(places.where("lat IS NOT NULL").select("poi_key", *_POINT))
     summary = F.min("poi_key").alias("point"), F.count("*").alias("places")
     points = materialize(places.groupBy(*_POINT).agg(*summary))
-    cores = materialize(
-        _around(points, points.drop("point"), radius_m)
-        .groupBy("point", *_POINT)
-        .agg(F.sum("other_places").alias("around"))
-        .where(F.col("around") > min_neighbors)
-        .drop("around")
-    )
-    is_core = cores.select("point", F.lit(True).alias("is_core"))
-    points = materialize(points.join(is_core, "point", "left").fillna(False, "is_core"))
-    links = _around(points, cores, radius_m).where("NOT is_core OR point <= other_point")
-    links = materialize(links.select("point", "other_point", "is_core"))
-
-    core_labels = connected_components(links.where("is_core").select("point", "other_point"))
-    core_labels = materialize(core_labels.toDF("point", "hotspot_key"))
-    border_labels = (
-        links.where("NOT is_core")
-        .join(core_labels.toDF("other_point", "hotspot_key"), "other_point")
-        .groupBy("point")
-        .agg(F.min("hotspot_key").alias("hotspot_key"))
+    surroundings = _Surroundings(points, radius_m)
+    points = materialize(
+        surroundings.pairs(points, points)
+        .groupBy(*points.columns)
+        .agg((F.sum("other_places") > min_neighbors).alias("is_core"))
     )
-    members = materialize(points.join(core_labels.union(border_labels), "point"))
+    cores, others = points.where("is_core"), points.where("NOT is_core")
+    links = surroundings.pairs(cores, cores).where("point <= other_point")
+    hotspots = connected_components(links.select("point", "other_point"))
+    cores = materialize(cores.join(hotspots.toDF("point", "hotspot_key"), "point"))
+    borders = surroundings.pairs(others, cores).groupBy(*others.columns)
+    borders = borders.agg(F.min("other_hotspot_key").alias("hotspot_key"))
+    members = materialize(cores.unionByName(borders))
     sizes = members.groupBy("hotspot_key").agg(F.sum("places").alias("hotspot_places"))
     sized = lookup_join(members, sizes, ["hotspot_key"], "inner")
     role = "CASE is_core WHEN true THEN 'core' WHEN false THEN 'border' ELSE 'noise' END AS role"

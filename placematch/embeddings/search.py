@@ -28,8 +28,8 @@ _SKETCH = [f"sketch_{word}" for word in range(8)]
 _SKETCH_BITS = 64 * len(_SKETCH)
 
 # (most names, directions, leading directions). More directions make smaller blocks; the number of
-# leading ones keeps the chance of finding a pair at cosine 0.8 near 90%, and higher above it.
-_TUNINGS = ((200_000, 512, 9), (20_000_000, 1024, 10), (math.inf, 4096, 15))
+# leading ones finds about 85% of the pairs at cosine 0.8, and nearly all from 0.85 up.
+_TUNINGS = ((200_000, 512, 8), (20_000_000, 1024, 9), (math.inf, 4096, 13))
 
 
 def nearest_names(

@@ -86,7 +86,8 @@ def reconcile_areas(requests: DataFrame, snapshots: Snapshots) -> DataFrame:
     mapped = mapped.select("area", "threshold_km", *[f"osm_{name}" for name in columns])
     found, mapped = materialize_all(found, mapped)
 
-    pairs = RadiusJoin("threshold_km", "fsq", "osm", ("area", "threshold_km")).pairs(found, mapped)
+    join = RadiusJoin("threshold_km", "fsq", "osm", ("area", "threshold_km"))
+    pairs = join.pairs(found, mapped, join.crowded_cells(found, mapped).with_copies())
     scored = with_scores(pairs, F.col("threshold_km"))
     tallies = [found.selectExpr("area", "term", "NULL AS score"), scored["area", "term", "score"]]
     per_search = union_all(tallies).groupBy("area", "term")

@@ -16,7 +16,7 @@ from placematch.matching.pairs import with_scores
 from placematch.operators import skew
 from placematch.operators.skew import HotKeys
 from placematch.operators.spatial_join import RadiusJoin
-from placematch.session import in_parallel
+from placematch.session import in_parallel, materialize_all
 
 SCORED_COLUMNS = ["fsq_id", "osm_id", *SCORE_COLUMNS]
 
@@ -30,7 +30,8 @@ def row_points(rows: DataFrame, source: str) -> DataFrame:
 def find_candidates(fsq_rows: DataFrame, osm_rows: DataFrame, threshold_m: float) -> DataFrame:
     """``fsq_id``, ``osm_id`` and ``distance_km`` of all rows closer than the threshold."""
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
-    pairs = join.pairs(row_points(fsq_rows, "fsq"), row_points(osm_rows, "osm"))
+    sides = row_points(fsq_rows, "fsq"), row_points(osm_rows, "osm")
+    pairs = join.pairs(*sides, join.crowded_cells(*sides).with_copies())
     return pairs.select("fsq_id", "osm_id", "distance_km")
 
 
@@ -44,7 +45,7 @@ def score_candidates(
         lambda: HotKeys.find(candidates, fsq, ["fsq_id"], skew.PAIRING_SLICE_ROWS),
         lambda: HotKeys.find(candidates, osm, ["osm_id"], skew.PAIRING_SLICE_ROWS),
     )
-    joined = hot_osm.join(hot_fsq.join(candidates, fsq), osm)
+    joined = hot_osm.with_copies().join(hot_fsq.with_copies().join(candidates, fsq), osm)
     return _scored(joined, threshold_m).select(*SCORED_COLUMNS)
 
 
@@ -54,20 +55,21 @@ def counted_scores(
     """The rows of ``score_candidates`` with a number of ``copies`` in place of repeats.
 
     Repeats grow with the square of the copies of a raw row, so a report that needs only a few
-    rows should not produce them all.
+    rows should not produce them all. Features are looked up before pairing, so that the pairs
+    are never shuffled.
     """
 
-    def counted(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(*rows.columns).agg(F.count("*").cast("double").alias(name))
+    def counted(features: DataFrame, source: str) -> DataFrame:
+        points, evidence = row_points(features, source), _evidence(features, source)
+        points = points.groupBy(*points.columns).agg(F.count("*").alias("at_point"))
+        variants = points.join(evidence.groupBy(*evidence.columns).count(), f"{source}_id")
+        copies = F.expr("double(at_point) * count")
+        return variants.withColumn(f"{source}_copies", copies).drop("at_point", "count")
 
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
-    fsq, osm = row_points(fsq_features, "fsq"), row_points(osm_features, "osm")
-    pairs = (
-        join.pairs(counted(fsq, "n1"), counted(osm, "n2"), join.crowded_cells(fsq, osm))
-        .join(counted(_evidence(fsq_features, "fsq"), "n3"), "fsq_id")
-        .join(counted(_evidence(osm_features, "osm"), "n4"), "osm_id")
-    )
-    return _scored(pairs, threshold_m).selectExpr(*SCORED_COLUMNS, "n1 * n2 * n3 * n4 AS copies")
+    sides = materialize_all(counted(fsq_features, "fsq"), counted(osm_features, "osm"))
+    scored = _scored(join.pairs(*sides), threshold_m)
+    return scored.selectExpr(*SCORED_COLUMNS, "fsq_copies * osm_copies AS copies")
 
 
 def _evidence(features: DataFrame, source: str) -> DataFrame:

@@ -29,7 +29,7 @@ _SHARED = [f"_{name}" for name in SCORE_FEATURES]
 def crowd_contenders(
     join: RadiusJoin, visits: DataFrame, homes: DataFrame, depth: int, connected: bool
 ) -> DataFrame:
-    """The unscored rows of ``NearbyPlaces.contenders`` for the places in crowded cells."""
+    """The unscored rows of ``contending_pairs`` for the places in crowded cells."""
     members = dict(zip(_IDS, materialize_all(_grouped(visits, "fsq"), _grouped(homes, "osm"))))
     leaders = materialize_all(*(_leaders(members[side], side, depth) for side in _IDS))
     met = join.within_radius(balanced_join(*leaders, [CELL, *_SHARED]), keep_cell=True)

@@ -54,6 +54,33 @@ def mutual_best(scored: DataFrame, *keep: str) -> DataFrame:
     return mutual_firsts(pairs, FSQ_ID, OSM_ID, rank_order()).where(scores.is_supported())
 
 
+def contending_pairs(
+    join: RadiusJoin,
+    fsq: DataFrame,
+    osm: DataFrame,
+    crowded: HotKeys,
+    depth: int = 1,
+    connected: bool = False,
+) -> DataFrame:
+    """Enough scored pairs of two prefixed sides to include the best ``depth`` of every place.
+
+    In crowded cells these are far fewer than all pairs, and a row stands in for those left out:
+    summed per place, ``fsq_pairs`` and ``osm_pairs`` count all its pairs and ``fsq_supported``
+    its supported ones. With ``connected``, the supported rows link the same clusters as all
+    supported pairs do.
+    """
+    weights = {
+        "fsq_pairs": F.lit(1).cast("bigint"),
+        "fsq_supported": (scores.agrees("category") | scores.shares_contact()).cast("bigint"),
+        "osm_pairs": F.lit(1).cast("bigint"),
+    }
+    if not crowded:
+        return with_scores(join.pairs(fsq, osm, crowded).withColumns(weights), join.radius_km)
+    ordinary, visits, homes = join.apart_from_crowds(fsq, osm, crowded)
+    in_crowds = crowd_contenders(join, visits, homes, depth, connected)
+    return with_scores(ordinary.withColumns(weights).unionByName(in_crowds), join.radius_km)
+
+
 class NearbyPlaces:
     """The pairs of distinct places that are strictly closer than a threshold.
 
@@ -111,26 +138,11 @@ class NearbyPlaces:
         return with_scores(self.pairs(*SCORE_FEATURES, *features), self.threshold_km)
 
     def contenders(self, depth: int = 1, connected: bool = False) -> DataFrame:
-        """Enough scored pairs to include the best ``depth`` of every place.
-
-        In crowded cells these are far fewer than all pairs, and a row stands in for those left
-        out: summed per place, ``fsq_pairs`` and ``osm_pairs`` count all its pairs and
-        ``fsq_supported`` its supported ones. With ``connected``, the supported rows link the same
-        clusters as all supported pairs do.
-        """
-        weights = {
-            "fsq_pairs": F.lit(1).cast("bigint"),
-            "fsq_supported": (scores.agrees("category") | scores.shares_contact()).cast("bigint"),
-            "osm_pairs": F.lit(1).cast("bigint"),
-        }
-        if not self.crowded:
-            return self.scored().withColumns(weights)
+        """The ``contending_pairs`` of the places."""
         sides = self.sides(*SCORE_FEATURES)
-        if self._stored is None:
+        if self.crowded and self._stored is None:
             sides = materialize_all(*sides)
-        ordinary, visits, homes = self.join.apart_from_crowds(*sides, self.crowded)
-        in_crowds = crowd_contenders(self.join, visits, homes, depth, connected)
-        return with_scores(ordinary.withColumns(weights).unionByName(in_crowds), self.threshold_km)
+        return contending_pairs(self.join, *sides, self.crowded, depth, connected)
 
     def ranked(self, pairs: DataFrame, place: list[str], rank: str) -> DataFrame:
         """Number the scored pairs of each place from 1 in rank order."""

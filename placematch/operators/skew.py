@@ -9,7 +9,7 @@ keys first and cut them into slices. Slicing decides only where rows meet, never
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,15 +28,20 @@ _MAX_HOT_KEYS = 100_000
 _COUNTED_ROWS_PER_SLICE = 50
 _SLICES_PER_TASK = 4
 _TYPICAL_ROW_BYTES = 50
-_SLICES = "_key bigint, _left_slices int, _right_slices int"
+_SLICES = "_key bigint, _left_slices bigint, _right_slices bigint"
 
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a join that are too heavy for one task; false if there are none."""
+    """The keys of a join that are too heavy for one task; false if there are none.
+
+    Rows go to slices by a hash of their content. Exact copies would all go to the same one, so
+    inputs that may have many are joined ``with_copies``, at the price of a local sort.
+    """
 
     on: tuple[str, ...]
     slices: DataFrame | None = None
+    has_copies: bool = False
 
     def __bool__(self) -> bool:
         return self.slices is not None
@@ -73,6 +78,9 @@ class HotKeys:
         heaviest = hot.orderBy(F.expr("slices_0 * slices_1").desc()).take(_MAX_HOT_KEYS)
         return cls(tuple(on), small_frame(spark, heaviest, _SLICES) if heaviest else None)
 
+    def with_copies(self) -> HotKeys:
+        return replace(self, has_copies=True)
+
     def cleared(self) -> HotKeys:
         """The same join, for rows from which the hot keys have been taken out."""
         return HotKeys(self.on)
@@ -104,14 +112,14 @@ class HotKeys:
         return rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key"), how)
 
     def _sliced(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        # Rows are dealt out in turn, which also spreads exact copies. Sorting them first makes a
-        # retried task deal them the same way.
-        turn = "monotonically_increasing_id() + spark_partition_id()"
+        marked, lot = self._look_up(rows, "left"), F.xxhash64(*rows.columns)
+        if self.has_copies:
+            # Rows are dealt out in turn. Sorting makes a retried task deal them the same way.
+            marked = marked.sortWithinPartitions(lot)
+            lot = F.monotonically_increasing_id() + F.spark_partition_id()
         every_slice = f"explode(sequence(0, nvl(_{other}_slices, 1) - 1))"
         return (
-            self._look_up(rows, "left")
-            .sortWithinPartitions(F.xxhash64(*rows.columns))
-            .withColumn(f"_{own}_slice", F.expr(f"int(({turn}) % nvl(_{own}_slices, 1))"))
+            marked.withColumn(f"_{own}_slice", F.pmod(lot, F.expr(f"nvl(_{own}_slices, 1)")))
             .withColumn(f"_{other}_slice", F.expr(every_slice))
             .drop(*self.slices.columns)
         )

@@ -82,8 +82,8 @@ class RadiusJoin:
             return self.pairs(batch, table)
         return self.within_radius(self.homes(table).join(F.broadcast(visits), self.keys))
 
-    def crowded_cells(self, left: DataFrame, right: DataFrame) -> HotKeys:
-        """The cells with too many rows for one task to compare."""
+    def crowded_cells(self, left: DataFrame, right: DataFrame | None) -> HotKeys:
+        """The cells in which one of the given sides has too many rows for one task to compare."""
         with_cells = self.visits, self.homes
         return HotKeys.find(left, right, self.keys, skew.PAIRING_SLICE_ROWS, with_cells)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from placematch.operators.ranking import first_per_group
-from placematch.storage.folders import Folder
+from placematch.storage.folders import Folder, OwnFolder
 from placematch.storage.versions import draft_version, finished_versions, publish
 
 DELETED = "_deleted"
@@ -25,13 +25,15 @@ class KeyedTable:
 
     A merge writes only its changes, so it costs as much as the batch and not as the table, and
     it is visible in full or not at all. Reads lay the change sets over the snapshot. Once
-    ``max_change_sets`` have piled up they are folded into a new snapshot.
+    ``max_change_sets`` have piled up they are folded into a new snapshot. What this object wrote
+    before the previous snapshot is then deleted, so a long-running stream does not fill the disk.
     """
 
     def __init__(self, folder: Folder, key: Sequence[str], max_change_sets: int = 16):
         self.folder = folder
         self.key = list(key)
         self.max_change_sets = max_change_sets
+        self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
         return bool(self._live_versions())
@@ -40,7 +42,7 @@ class KeyedTable:
         """Start the table with rows that hold each key once; they are built only if needed."""
         if not self.exists():
             rows = first_rows()
-            publish(draft_version(self.folder, rows, _SNAPSHOT))
+            self._write(rows, _SNAPSHOT)
             self._schema = rows.schema
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
@@ -56,15 +58,17 @@ class KeyedTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         if not live:
             inserts = changes.where(~F.col(DELETED)).drop(DELETED)
-            publish(draft_version(self.folder, inserts, label + _SNAPSHOT))
+            self._write(inserts, label + _SNAPSHOT)
             return
         changes = changes.select(*self._schema.names, DELETED)
-        publish(draft_version(self.folder, changes, label + _CHANGES))
+        self._write(changes, label + _CHANGES)
         if len(live) >= self.max_change_sets:
-            publish(draft_version(self.folder, self.read(), label + _SNAPSHOT))
+            self._write(self.read(), label + _SNAPSHOT)
+            while self._written[0].path < live[-1].path:
+                self._written.pop(0).remove()
 
     def read(self) -> DataFrame:
-        """The table as it is now; later merges do not alter the returned rows."""
+        """The table as it is now. The rows stay the same, and readable, over the next merges."""
         live = [version.path for version in self._live_versions()]
         if not live:
             raise FileNotFoundError(f"no table has been stored in {self.folder.path}")
@@ -80,6 +84,10 @@ class KeyedTable:
         untouched = snapshot.join(changes.select(*self.key), self.key, "left_anti")
         return newest.where(~F.col(DELETED)).select(*snapshot.columns).unionByName(untouched)
 
+    def _write(self, rows: DataFrame, suffix: str) -> None:
+        self._written.append(draft_version(self.folder, rows, suffix))
+        publish(self._written[-1])
+
     @cached_property
     def _schema(self) -> StructType:
         return self.folder.spark.read.parquet(self._live_versions()[-1].path).schema

@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from placematch.storage.folders import Folder
+from placematch.storage.folders import Folder, OwnFolder
 
 _DONE_MARKER = "_DONE"
 _VERSION_NAME = re.compile(r"v(\d{8})(-.*)?")
@@ -34,11 +34,11 @@ def next_version(table: Folder, suffix: str = "") -> Folder:
     return table / f"v{number:08d}{suffix}"
 
 
-def draft_version(table: Folder, rows: DataFrame, suffix: str = "") -> Folder:
+def draft_version(table: Folder, rows: DataFrame, suffix: str = "") -> OwnFolder:
     """Write ``rows`` to the table's next version folder, which readers do not see yet."""
     version = next_version(table, suffix)
-    rows.write.options(**_PARQUET_OPTIONS).parquet(version.path)
-    return version
+    rows.write.mode("errorifexists").options(**_PARQUET_OPTIONS).parquet(version.path)
+    return OwnFolder(version.spark, version.path)
 
 
 def publish(version: Folder) -> Folder:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from placematch.functions.geo import kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
-from placematch.matching.pairs import rank_order, with_scores
+from placematch.matching.pairs import contending_pairs, rank_order, with_scores
 from placematch.matching.places import OSM_ID, distinct_places, feature, fsq_layout, osm_layout
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import materialize, spread
@@ -24,24 +24,29 @@ _MATCH_SCHEMA = """
     osm_type string, osm_id bigint, distance_km double, score double
 """
 _ENTRY = ["page_id", "entry_no"]
-_FEATURES = ["lat", "lon", *SCORE_FEATURES]
+_FEED_PLACE = ["fsq_id", "lat", "lon", *SCORE_FEATURES]
+_MAP_PLACE = [*OSM_ID, "lat", "lon", *SCORE_FEATURES]
 
 
 def match_entries(entries: DataFrame, targets: DataFrame, threshold_m: float) -> DataFrame:
     """Each flattened feed entry with its number of candidates and its best map place, if any."""
-    places = fsq_layout(entries, *_ENTRY).select(*_ENTRY, "fsq_id", *map(feature, _FEATURES))
-    places = materialize(prefixed(places, "fsq", *_ENTRY))
+    # Every entry competes as a place of its own, whatever id it gives.
+    arrivals = entries.withColumns({"given_id": F.col("id"), "id": F.concat_ws("/", *_ENTRY)})
+    kept = [*_ENTRY, "given_id"]
+    arrivals = materialize(fsq_layout(arrivals, *kept).select(*kept, *map(feature, _FEED_PLACE)))
+    places = prefixed(arrivals.select(*_FEED_PLACE), "fsq")
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
-    standing = F.struct(*rank_order(), "distance_km", "score")
-    best = (
-        with_scores(join.probe(places, targets), join.radius_km)
-        .groupBy(*_ENTRY)
-        .agg(F.count("*").alias("candidates"), F.min(standing).alias("best"))
-    )
-    return places.join(best, _ENTRY, "left").selectExpr(
+    if crowded := join.crowded_cells(places, None):
+        pairs = contending_pairs(join, places, targets, crowded)
+    else:
+        pairs = with_scores(join.probe(places, targets), join.radius_km)
+        pairs = pairs.withColumn("fsq_pairs", F.lit(1))
+    standing = F.min(F.struct(*rank_order(), "distance_km", "score"))
+    best = pairs.groupBy("fsq_id").agg(F.sum("fsq_pairs").alias("pairs"), standing.alias("best"))
+    return arrivals.join(best, "fsq_id", "left").selectExpr(
         *_ENTRY,
-        "fsq_id",
-        "nvl(candidates, 0) AS candidates",
+        "given_id AS fsq_id",
+        "nvl(pairs, 0) AS candidates",
         *[f"best.{name}" for name in (*OSM_ID, "distance_km", "score")],
     )
 
@@ -66,7 +71,7 @@ class ArrivalMatcher(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         if not self.area.has_table(_TARGETS):
-            places = distinct_places(osm_layout(spread(self._osm_raw)), *OSM_ID, *_FEATURES)
+            places = distinct_places(osm_layout(spread(self._osm_raw)), *_MAP_PLACE)
             self.area.replace_table(_TARGETS, prefixed(places, "osm"))
         targets = self.area.table(_TARGETS)
 

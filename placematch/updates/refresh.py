@@ -154,7 +154,7 @@ def refresh_merged(
 
     def affected_keys() -> DataFrame:
         join = RadiusJoin(kilometres(2 * threshold_m), "centre", "place")
-        near = join.pairs(centres, _points(local, "place")).select("place_key")
+        near = join.pairs(centres, _points(local, "place").distinct()).select("place_key")
         return broadcast_if_small(materialize(near.union(fetches.keys).distinct().toDF("poi_key")))
 
     affected, merged = in_parallel(

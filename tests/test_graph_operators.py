@@ -88,7 +88,7 @@ def test_optimal_matching_reaches_the_best_total(spark, small_batches, task_edge
     graphs.append([("la", "ra", 3.0), ("la", "rb", 1.1), ("lb", "ra", 1.1)])
     edges = [edge for graph in graphs for edge in graph]
     labeled = with_components(small_frame(spark, edges, EDGES))
-    chosen = rows_of(optimal_matching(labeled, task_edges, 1), "left", "right", "weight")
+    chosen = rows_of(optimal_matching(labeled, task_edges), "left", "right", "weight")
     ends = [end for edge in chosen for end in edge[:2]]
     assert len(ends) == len(set(ends)) and set(chosen) <= set(edges)
     assert sum(edge[2] for edge in chosen) == pytest.approx(sum(map(best_total, graphs)))

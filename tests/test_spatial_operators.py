@@ -56,7 +56,8 @@ def test_a_pair_exactly_at_the_radius_is_left_out(spark):
 def test_copies_on_one_point_are_spread_over_all_tasks(spark):
     stack = materialize(spark.range(9_000).selectExpr("10.0D AS lat", "20.0D AS lon"))
     sides = prefixed(stack, "a"), prefixed(stack.limit(4_500), "b")
-    pairs = RadiusJoin(0.025, "a", "b").pairs(*sides)
+    join = RadiusJoin(0.025, "a", "b")
+    pairs = join.pairs(*sides, join.crowded_cells(*sides).with_copies())
     loads = [row[1] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 9_000 * 4_500
     assert max(loads) < 0.4 * sum(loads)

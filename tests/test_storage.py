@@ -105,6 +105,16 @@ def test_merges_survive_compaction_and_repeated_batches(spark, area):
         assert rows_of(area.keyed_table("stock", "key").read()) == expected
 
 
+def test_compaction_deletes_only_what_this_run_wrote(spark, area):
+    earlier = area.keyed_table("numbers", "id")
+    earlier.merge(spark.range(1))
+    table = KeyedTable(earlier.folder, ["id"], max_change_sets=1)
+    for number in range(1, 5):
+        table.merge(spark.range(number, number + 1))
+    assert table.read().count() == 5
+    assert [int(name[1:9]) for name in table.folder.names()] == [1, 7, 8, 9]
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, area, failing):
     table = area.keyed_table("numbers", "id")
     table.create_if_absent(lambda: spark.range(2))
