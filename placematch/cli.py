@@ -12,6 +12,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from placematch import plans, streaming
@@ -121,7 +122,10 @@ def _run(area: WorkArea, args: argparse.Namespace) -> None:
 def _setting_value(text: str, default: object) -> object:
     if default is inspect.Parameter.empty or isinstance(default, (str, Box)):
         return text
-    value = json.loads(text)
+    try:
+        value = json.loads(text)
+    except ValueError:
+        raise ValueError(f"expected JSON for a value such as {default!r}, not {text!r}") from None
     return dataclasses.replace(default, **value) if dataclasses.is_dataclass(default) else value
 
 
@@ -138,6 +142,13 @@ def _stream(area: WorkArea, args: argparse.Namespace) -> None:
         job.result().show()
 
 
+def _box(text: str) -> Box:
+    try:
+        return Box.of(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(error) from None
+
+
 def _list_jobs() -> None:
     for name, job in batch_jobs().items():
         print(f"{name}({', '.join(_settings_of(job))})\n    {_summary(job)}")
@@ -168,7 +179,7 @@ def _parser() -> argparse.ArgumentParser:
     whole.add_argument("--fsq-pages", help="landing folder of feed pages")
     whole.add_argument("--osm-file", help="raw map places as Parquet")
     whole.add_argument("--osm-responses", help="landing folder of map responses")
-    whole.add_argument("--bbox", dest="box", type=Box.of, help="min_lon,min_lat,max_lon,max_lat")
+    whole.add_argument("--bbox", dest="box", type=_box, help="min_lon,min_lat,max_lon,max_lat")
     whole.add_argument("--search-term", default=DEFAULT_SEARCH_TERM, help="applies with --bbox")
     whole.add_argument("--distance-threshold", type=float, default=DEFAULT_THRESHOLD_M)
     whole.add_argument("--redo-from", choices=STAGES, default="candidates")
@@ -207,7 +218,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = SparkSession.getActiveSession() or build_session(args.master)
         args.handler(WorkArea(spark, args.area), args)
-    except (PlacematchError, ValueError, FileNotFoundError) as error:
+    except (PlacematchError, AnalysisException, ValueError, FileNotFoundError) as error:
         print(f"placematch: {error}", file=sys.stderr)
         return 1
     return 0

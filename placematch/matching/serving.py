@@ -71,10 +71,10 @@ def top_pairs(
     order += [F.asc_nulls_last(name) for name in ("osm_lat", "osm_lon", "fsq_lat", "fsq_lng")]
     first = (
         served.withColumns({name: nan_to_null(name) for name in _COORDINATES})
-        .withColumn("copies", F.expr(f"explode(array_repeat(1, int(least(copies, {limit}))))"))
+        .withColumn("report", F.expr(f"explode(array_repeat(1, int(least(copies, {limit}))))"))
         .orderBy(*order)
         .limit(limit)
-        .withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
+        .withColumn("row_no", F.row_number().over(Window.partitionBy("report").orderBy(*order)))
     )
     return with_feature(first).select("row_no", *PROPERTIES, "feature")
 

@@ -18,6 +18,13 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> Folder:
+        """The same location, spelt in one way that means the same to every reader."""
+        location = self._file_system.makeQualified(self._location)
+        if self._location.toUri().getScheme() is None:
+            return Folder(self.spark, location.toUri().getPath())
+        return Folder(self.spark, location.toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

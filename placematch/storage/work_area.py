@@ -34,7 +34,8 @@ class WorkArea:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = Folder(spark, root.rstrip("/"))
+        # The catalog would take a relative path as relative to the warehouse.
+        self.root = Folder(spark, root).absolute()
         self.database = f"placematch_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
         self._opened: dict[str, DataFrame] = {}
         generations = self._generations()

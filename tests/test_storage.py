@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -35,6 +36,14 @@ def test_tables_are_replaced_and_visible_to_sql(spark, area):
     assert rows_of(reopened(area).table("numbers")) == [("0",), ("1",), ("2",)]
 
 
+def test_a_relative_root_is_the_same_area(spark, tmp_path):
+    root = tmp_path / "it's 100% mine"
+    relative = WorkArea(spark, os.path.relpath(root))
+    for rows in (2, 3):
+        assert relative.replace_table("numbers", spark.range(rows)).count() == rows
+    assert WorkArea(spark, f"{root}/").database == relative.database
+
+
 def test_a_failed_write_is_never_seen(spark, area, failing):
     with pytest.raises(PySparkException):
         area.replace_table("numbers", failing)
