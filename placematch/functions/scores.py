@@ -31,9 +31,13 @@ def shares_contact() -> Column:
     return agrees("phone") | agrees("website")
 
 
-def closeness(threshold_km: Column | float) -> Column:
-    """1 on the same spot, falling to 0 at the threshold; 0 beyond it or without a distance."""
-    return 1 - F.least(F.col("distance_km") / threshold_km, F.lit(1.0))
+def closeness(threshold_km: float | str) -> Column:
+    """1 on the same spot, falling to 0 at the threshold; 0 beyond it or without a distance.
+
+    The threshold is a number or the name of a column.
+    """
+    threshold = F.col(threshold_km) if isinstance(threshold_km, str) else threshold_km
+    return 1 - F.least(F.col("distance_km") / threshold, F.lit(1.0))
 
 
 def is_supported() -> Column:

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from placematch.functions.geo import Box
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.functions.text import decimal_number
-from placematch.matching.pairs import with_scores
+from placematch.matching.pairs import contending_pairs
 from placematch.matching.places import Snapshots, distinct_places, fsq_layout
 from placematch.operators.box_join import points_in_boxes
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import materialize_all, spread, union_all
+from placematch.session import materialize_all, spread
 
 DEFAULT_BOX = Box(-74.020325, 40.700292, -73.907, 40.877483)
 DEFAULT_SEARCH_TERM = "food"
@@ -81,19 +81,17 @@ def reconcile_areas(requests: DataFrame, snapshots: Snapshots) -> DataFrame:
 
     found = points_in_boxes(searches, fsq, "fsq_lat", "fsq_lon")
     found = found.where(mentions(F.col("term"), "fsq_name", "fsq_categories"))
-    found = found.select("area", "threshold_km", "term", *[f"fsq_{name}" for name in columns])
+    found = found.drop(*_EDGES, "fsq_name", "fsq_categories")
     mapped = points_in_boxes(searches.select("area", *_AREA).distinct(), osm, "osm_lat", "osm_lon")
-    mapped = mapped.select("area", "threshold_km", *[f"osm_{name}" for name in columns])
-    found, mapped = materialize_all(found, mapped)
+    found, mapped = materialize_all(found, mapped.drop(*_EDGES))
 
     join = RadiusJoin("threshold_km", "fsq", "osm", ("area", "threshold_km"))
-    pairs = join.pairs(found, mapped, join.crowded_cells(found, mapped).with_copies())
-    scored = with_scores(pairs, F.col("threshold_km"))
-    tallies = [found.selectExpr("area", "term", "NULL AS score"), scored["area", "term", "score"]]
-    per_search = union_all(tallies).groupBy("area", "term")
-    totals = per_search.agg(
-        F.expr("count_if(score IS NULL) AS fsq_places"),
-        F.count("score").alias("pairs"),
+    pairs = contending_pairs(join, found, mapped, join.crowded_cells(found, mapped))
+    tallies = found.selectExpr("area", "term", "1 AS places", "0L AS pairs", "double(NULL) score")
+    tallies = tallies.union(pairs.selectExpr("area", "term", "0", "fsq_pairs", "score"))
+    totals = tallies.groupBy("area", "term").agg(
+        F.sum("places").alias("fsq_places"),
+        F.sum("pairs").alias("pairs"),
         F.max("score").alias("best_score"),
     )
     outcomes = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from placematch.functions.geo import kilometres
 from placematch.functions.scores import SCORE_COLUMNS
+from placematch.matching.crowds import Crowd
 from placematch.matching.pairs import with_scores
 from placematch.operators import skew
 from placematch.operators.skew import HotKeys
@@ -46,17 +47,17 @@ def score_candidates(
         lambda: HotKeys.find(candidates, osm, ["osm_id"], skew.PAIRING_SLICE_ROWS),
     )
     joined = hot_osm.with_copies().join(hot_fsq.with_copies().join(candidates, fsq), osm)
-    return _scored(joined, threshold_m).select(*SCORED_COLUMNS)
+    return with_scores(joined, kilometres(threshold_m)).select(*SCORED_COLUMNS)
 
 
-def counted_scores(
-    fsq_features: DataFrame, osm_features: DataFrame, threshold_m: float
+def leading_scores(
+    fsq_features: DataFrame, osm_features: DataFrame, threshold_m: float, count: int
 ) -> DataFrame:
-    """The rows of ``score_candidates`` with a number of ``copies`` in place of repeats.
+    """At least the best ``count`` rows of ``score_candidates``, with ``copies`` for repeats.
 
-    Repeats grow with the square of the copies of a raw row, so a report that needs only a few
-    rows should not produce them all. Features are looked up before pairing, so that the pairs
-    are never shuffled.
+    Repeats grow with the square of a raw row's copies, and pairs with the square of a crowd, so a
+    report on a few rows should produce neither. Features are looked up before pairing, so the
+    pairs are never shuffled.
     """
 
     def counted(features: DataFrame, source: str) -> DataFrame:
@@ -67,17 +68,19 @@ def counted_scores(
         return variants.withColumn(f"{source}_copies", copies).drop("at_point", "count")
 
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
-    sides = materialize_all(counted(fsq_features, "fsq"), counted(osm_features, "osm"))
-    scored = _scored(join.pairs(*sides), threshold_m)
+    untyped = counted(osm_features, "osm").withColumn("osm_type", F.lit(""))
+    sides = materialize_all(counted(fsq_features, "fsq"), untyped)
+    if crowded := join.crowded_cells(*sides):
+        pairs, visits, homes = join.apart_from_crowds(*sides, crowded)
+        pairs = pairs.unionByName(Crowd(join, visits, homes, count).leading_pairs())
+    else:
+        pairs = join.pairs(*sides, crowded)
+    scored = with_scores(pairs, join.radius_km)
     return scored.selectExpr(*SCORED_COLUMNS, "fsq_copies * osm_copies AS copies")
 
 
 def _evidence(features: DataFrame, source: str) -> DataFrame:
     names = [f"{source}_{name}" for name in ("id", "category", "phone", "website")]
-    return features.select("id", "category_canon", "phone_norm", "website_norm").toDF(*names)
-
-
-def _scored(pairs: DataFrame, threshold_m: float) -> DataFrame:
-    # In these tables two empty categories count as equal.
-    same_category = F.expr("nvl(fsq_category = osm_category, false)")
-    return with_scores(pairs, kilometres(threshold_m), same_category)
+    # In these tables two empty categories count as equal, so none may look empty.
+    category = F.concat(F.lit(":"), "category_canon")
+    return features.select("id", category, "phone_norm", "website_norm").toDF(*names)

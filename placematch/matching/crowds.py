@@ -9,6 +9,7 @@ that came out best for one of its groups, and its own best partners must be amon
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -19,58 +20,74 @@ from placematch.functions.scores import SCORE_FEATURES
 from placematch.matching.places import FSQ_ID, OSM_ID
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import balanced_join, lookup_join
-from placematch.operators.spatial_join import CELL, RadiusJoin
+from placematch.operators.spatial_join import RadiusJoin
 from placematch.session import materialize_all, union_all
 
+WEIGHTS = ["fsq_pairs", "fsq_supported", "osm_pairs"]
+
 _IDS = {"fsq": FSQ_ID, "osm": OSM_ID}
 _SHARED = [f"_{name}" for name in SCORE_FEATURES]
 
 
-def crowd_contenders(
-    join: RadiusJoin, visits: DataFrame, homes: DataFrame, depth: int, connected: bool
-) -> DataFrame:
-    """The unscored rows of ``contending_pairs`` for the places in crowded cells."""
-    members = dict(zip(_IDS, materialize_all(_grouped(visits, "fsq"), _grouped(homes, "osm"))))
-    leaders = materialize_all(*(_leaders(members[side], side, depth) for side in _IDS))
-    met = join.within_radius(balanced_join(*leaders, [CELL, *_SHARED]), keep_cell=True)
-    columns = {
-        side: [name for name in rows.columns if name != CELL]
-        for side, rows in (("fsq", visits), ("osm", homes))
-    }
-    pair = [*columns["fsq"], *columns["osm"], "distance_km"]
-
-    def inherited(side: str, other: str) -> DataFrame:
+class Crowd:
+    """The feed places that visit crowded cells and the map places that live in them.
+
+    A group is led by its ``depth`` members with the lowest ids, which win its ties.
+    """
+
+    def __init__(self, join: RadiusJoin, visits: DataFrame, homes: DataFrame, depth: int):
+        self._join, self._depth = join, depth
+        sides = {"fsq": visits, "osm": homes}
+        keys = [*join.keys, *_SHARED]
+        self._group = {side: [*keys, f"{side}_lat", f"{side}_lon"] for side in sides}
+        self._own = {side: rows.drop(*join.keys).columns for side, rows in sides.items()}
+        self._pair = [*join.on, *self._own["fsq"], *self._own["osm"], "distance_km"]
+        members = materialize_all(*(_once_per_subset(rows, side) for side, rows in sides.items()))
+        self._members = dict(zip(sides, members))
+        leaders = materialize_all(*map(self._leaders, sides))
+        self._met = join.within_radius(balanced_join(*leaders, keys), keep_cell=True)
+
+    def leading_pairs(self) -> DataFrame:
+        """The pairs of leaders, which include the best ``depth`` of all the crowd's pairs."""
+        return self._met.select(*self._pair).distinct()
+
+    def contenders(self, connected: bool, rings_km: Sequence[float]) -> DataFrame:
+        """The unscored rows of ``contending_pairs``."""
+        # Partners that share anything are counted by inclusion and exclusion over the subsets.
+        every = "if(_features = 0, _partners, 0)"
+        supported = "if(_features = 0, 0, if(_features % 2 = 1, _partners, -_partners))"
+        parts = [
+            self._inherited("fsq", "osm", rings_km).selectExpr(*self._pair, every, supported, "0L"),
+            self._inherited("osm", "fsq", rings_km).selectExpr(*self._pair, "0L", "0L", every),
+        ]
+        if connected:
+            links = self._met.where(F.concat(*_SHARED) != "")
+            parts.append(links.selectExpr(*self._pair, "0L", "0L", "0L"))
+        found = union_all(part.toDF(*self._pair, *WEIGHTS) for part in parts)
+        return found.groupBy(*self._pair).agg(*[F.sum(name).alias(name) for name in WEIGHTS])
+
+    def _leaders(self, side: str) -> DataFrame:
+        members, group = self._members[side].drop("_features"), self._group[side]
+        sizes = members.groupBy(*group).agg(F.count("*").alias(f"_{side}_size"))
+        first = top_per_group(members, group, _IDS[side], self._depth, f"_{side}_rank")
+        return first.join(sizes, group)
+
+    def _inherited(self, side: str, other: str, rings_km: Sequence[float]) -> DataFrame:
         """Each place of one side with its groups' best partners and their ``_partners`` in all."""
-        group, seen = _group(side), met.where(f"_{side}_rank = 1")
-        order = [-scores.in_steps(scores.closeness(join.radius_km)), *_IDS[other]]
-        offers = seen.select(*group, *columns[other], "distance_km")
-        totals = seen.where(f"_{other}_rank = 1").groupBy(*group)
-        best = top_per_group(offers, group, order, depth, "_rank").join(
-            totals.agg(F.sum(f"_{other}_size").alias("_total")), group
+        ring = sum(((F.col("distance_km") >= km).cast("int") for km in rings_km), F.lit(0))
+        seen = self._met.where(f"_{side}_rank = 1").withColumn("_ring", ring)
+        in_ring = [*self._group[side], "_ring"]
+        order = [-scores.in_steps(scores.closeness(self._join.radius_km)), *_IDS[other]]
+        offers = seen.select(*in_ring, *self._own[other], "distance_km")
+        totals = seen.where(f"_{other}_rank = 1").groupBy(*in_ring)
+        best = top_per_group(offers, in_ring, order, self._depth, "_rank").join(
+            totals.agg(F.sum(f"_{other}_size").alias("_total")), in_ring
         )
         best = best.withColumn("_partners", F.expr("if(_rank = 1, _total, 0)"))
-        return lookup_join(members[side], best, group, "inner")
-
-    # Partners that share anything are counted by inclusion and exclusion over the subsets.
-    every = "if(_features = 0, _partners, 0)"
-    supported = "CASE _features WHEN 0 THEN 0 WHEN 2 THEN -_partners ELSE _partners END"
-    parts = [
-        inherited("fsq", "osm").selectExpr(*pair, every, supported, "0L"),
-        inherited("osm", "fsq").selectExpr(*pair, "0L", "0L", every),
-    ]
-    if connected:
-        links = met.where(F.concat(*_SHARED) != "")
-        parts.append(links.selectExpr(*pair, "0L", "0L", "0L"))
-    weights = ["fsq_pairs", "fsq_supported", "osm_pairs"]
-    found = union_all(part.toDF(*pair, *weights) for part in parts)
-    return found.groupBy(*pair).agg(*[F.sum(name).alias(name) for name in weights])
-
+        return lookup_join(self._members[side], best, self._group[side], "inner")
 
-def _group(side: str) -> list[str]:
-    return [CELL, *_SHARED, f"{side}_lat", f"{side}_lon"]
 
-
-def _grouped(places: DataFrame, side: str) -> DataFrame:
+def _once_per_subset(places: DataFrame, side: str) -> DataFrame:
     """Each place once per subset of the features it has; the others are blanked."""
     subsets = [
         subset
@@ -83,11 +100,3 @@ def _grouped(places: DataFrame, side: str) -> DataFrame:
         values += [f"nullif({side}_{f}, '')" if f in subset else "''" for f in SCORE_FEATURES]
     stacked = f"stack({len(subsets)}, {', '.join(values)}) AS (_features, {', '.join(_SHARED)})"
     return places.selectExpr("*", stacked).dropna(subset=_SHARED)
-
-
-def _leaders(members: DataFrame, side: str, depth: int) -> DataFrame:
-    """The members with the lowest ids of each group, which win its ties, and the group's size."""
-    group = _group(side)
-    sizes = members.groupBy(*group).agg(F.count("*").alias(f"_{side}_size"))
-    first = top_per_group(members.drop("_features"), group, _IDS[side], depth, f"_{side}_rank")
-    return first.join(sizes, group)

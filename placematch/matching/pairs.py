@@ -12,7 +12,7 @@ from placematch.functions.geo import kilometres
 from placematch.functions.names import jaccard
 from placematch.functions.reuse import settled
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_COLUMNS, SCORE_FEATURES
-from placematch.matching.crowds import crowd_contenders
+from placematch.matching.crowds import WEIGHTS, Crowd
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.greedy_matching import mutual_firsts
 from placematch.operators.ranking import number_rows, number_rows_in_ranges
@@ -21,15 +21,11 @@ from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import in_parallel, materialize, materialize_all
 
 
-def with_scores(
-    pairs: DataFrame, threshold_km: Column | float, same_category: Column | None = None
-) -> DataFrame:
+def with_scores(pairs: DataFrame, threshold_km: float | str) -> DataFrame:
     """Add the two agreement flags and ``score``, their sum with the pair's closeness."""
-    if same_category is None:
-        same_category = scores.agrees("category")
     flagged = pairs.select(
         "*",
-        same_category.cast("int").alias("category_score"),
+        scores.agrees("category").cast("int").alias("category_score"),
         scores.shares_contact().cast("int").alias("phone_website_score"),
     )
     total = scores.closeness(threshold_km) + F.col("category_score") + F.col("phone_website_score")
@@ -61,23 +57,21 @@ def contending_pairs(
     crowded: HotKeys,
     depth: int = 1,
     connected: bool = False,
+    rings_km: Sequence[float] = (),
 ) -> DataFrame:
     """Enough scored pairs of two prefixed sides to include the best ``depth`` of every place.
 
     In crowded cells these are far fewer than all pairs, and a row stands in for those left out:
     summed per place, ``fsq_pairs`` and ``osm_pairs`` count all its pairs and ``fsq_supported``
-    its supported ones. With ``connected``, the supported rows link the same clusters as all
-    supported pairs do.
+    its supported ones. That also holds for just the rows closer than any one of ``rings_km``.
+    With ``connected``, the supported rows link the same clusters as all supported pairs do.
     """
-    weights = {
-        "fsq_pairs": F.lit(1).cast("bigint"),
-        "fsq_supported": (scores.agrees("category") | scores.shares_contact()).cast("bigint"),
-        "osm_pairs": F.lit(1).cast("bigint"),
-    }
+    one, supported = F.lit(1), scores.agrees("category") | scores.shares_contact()
+    weights = {name: value.cast("bigint") for name, value in zip(WEIGHTS, (one, supported, one))}
     if not crowded:
         return with_scores(join.pairs(fsq, osm, crowded).withColumns(weights), join.radius_km)
     ordinary, visits, homes = join.apart_from_crowds(fsq, osm, crowded)
-    in_crowds = crowd_contenders(join, visits, homes, depth, connected)
+    in_crowds = Crowd(join, visits, homes, depth).contenders(connected, rings_km)
     return with_scores(ordinary.withColumns(weights).unionByName(in_crowds), join.radius_km)
 
 
@@ -137,12 +131,12 @@ class NearbyPlaces:
         """The ``pairs`` with their rule scores."""
         return with_scores(self.pairs(*SCORE_FEATURES, *features), self.threshold_km)
 
-    def contenders(self, depth: int = 1, connected: bool = False) -> DataFrame:
-        """The ``contending_pairs`` of the places."""
+    def contenders(self, **options) -> DataFrame:
+        """The ``contending_pairs`` of the places, with the same options."""
         sides = self.sides(*SCORE_FEATURES)
         if self.crowded and self._stored is None:
             sides = materialize_all(*sides)
-        return contending_pairs(self.join, *sides, self.crowded, depth, connected)
+        return contending_pairs(self.join, *sides, self.crowded, **options)
 
     def ranked(self, pairs: DataFrame, place: list[str], rank: str) -> DataFrame:
         """Number the scored pairs of each place from 1 in rank order."""

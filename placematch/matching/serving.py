@@ -13,7 +13,7 @@ from placematch.matching.candidates import SCORED_COLUMNS, row_points
 from placematch.matching.pairs import rank_order
 from placematch.matching.places import PAIR_ID
 from placematch.operators.ranking import first_per_group
-from placematch.operators.skew import lookup_join
+from placematch.operators.skew import broadcast_if_small, lookup_join
 from placematch.session import materialize
 
 DEFAULT_LIMIT = 100
@@ -23,6 +23,13 @@ _COORDINATES = ["fsq_lat", "fsq_lng", "osm_lat", "osm_lon"]
 PROPERTIES = [*SCORED_COLUMNS, *_COORDINATES, "provenance", "confidence"]
 
 
+def checked_limit(limit: int) -> int:
+    """Refuse a report that is too long to be served as one document."""
+    if not 0 <= limit <= MAX_LIMIT:
+        raise ValueError(f"the limit must lie between 0 and {MAX_LIMIT}, not {limit}")
+    return limit
+
+
 def with_feature(pairs: DataFrame) -> DataFrame:
     """Add the pair's point (``lat``, ``lon``), ``provenance``, ``confidence`` and ``feature``.
 
@@ -55,12 +62,10 @@ def top_pairs(
     ``scored`` may carry a number of ``copies`` per row. Adding coordinates only multiplies rows,
     so the best ``limit`` are taken first and only those are joined.
     """
-    if not 0 <= limit <= MAX_LIMIT:
-        raise ValueError(f"the limit must lie between 0 and {MAX_LIMIT}, not {limit}")
     if "copies" not in scored.columns:
         scored = scored.withColumn("copies", F.lit(1.0))
     order = [-in_steps(F.col("score")), "fsq_id", "osm_id", "category_score", "phone_website_score"]
-    best = materialize(scored.orderBy(*order).limit(limit))
+    best = materialize(scored.orderBy(*order).limit(checked_limit(limit)))
     served = best
     for source, rows in (("fsq", fsq_rows), ("osm", osm_rows)):
         wanted = row_points(rows, source).join(F.broadcast(best), f"{source}_id", "left_semi")
@@ -108,11 +113,14 @@ def best_pair_by_id(scored: DataFrame) -> DataFrame:
 
 
 def find_pairs(requests: DataFrame, index: DataFrame) -> DataFrame:
-    """The best pair for each distinct ``poi_id`` that names a place of either source."""
+    """The best pair for each distinct ``poi_id`` that names a place of either source.
+
+    If the ids are few, the index is scanned for them without being shuffled.
+    """
     poi_id = F.col("poi_id")
     asked = requests.select(poi_id).distinct()
-    asked = asked.select(poi_id, _lookup_keys(poi_id, whole_number(poi_id)))
-    hits = asked.join(index, "lookup_key").drop("lookup_key")
+    asked = materialize(asked.select(poi_id, _lookup_keys(poi_id, whole_number(poi_id))))
+    hits = index.join(broadcast_if_small(asked), "lookup_key").drop("lookup_key")
     return first_per_group(hits, ["poi_id"], rank_order())
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placematch.functions.geo import Box
 from placematch.matching import areas
 from placematch.matching.places import Snapshots
+from placematch.session import materialize
 from placematch.sources.raw_files import save_places
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
@@ -35,8 +36,9 @@ def fsq_search_in_box(
     area: WorkArea | None = None,
 ) -> DataFrame:
     """Write the feed places inside a bounding box that mention a term, unless there are none."""
-    found = areas.search_feed(read_table(spark, data_dir, "fsq_raw"), Box.of(box), term).distinct()
-    return save_places(area or WorkArea.fresh(spark), "fsq_search", found, keep_empty=False)
+    found = areas.search_feed(read_table(spark, data_dir, "fsq_raw"), Box.of(box), term)
+    places = materialize(found.distinct())
+    return save_places(area or WorkArea.fresh(spark), "fsq_search", places, keep_empty=False)
 
 
 def run_area_requests(

@@ -15,7 +15,6 @@ from placematch.functions.scores import (
     SIMILAR_NAME,
     WIDE_THRESHOLD_M,
     in_steps,
-    is_supported,
     score_band,
 )
 from placematch.matching.labels import confusion_counts
@@ -83,16 +82,16 @@ def distance_threshold_sweep(
 
     One join at the widest threshold serves all of them.
     """
-    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), max(thresholds_m)).scored()
-    ends = pairs.withColumn("supported", is_supported())
-    ends = ends.withColumn("is_fsq", F.explode(F.lit([True, False])))
+    nearby = NearbyPlaces(Snapshots.read(spark, data_dir), max(thresholds_m))
+    pairs = nearby.contenders(rings_km=[kilometres(metres) for metres in thresholds_m])
+    ends = pairs.withColumn("is_fsq", F.explode(F.lit([True, False])))
     place = [F.expr("if(is_fsq, fsq_id, osm_type)"), F.expr("if(is_fsq, 0, osm_id)")]
     per_place, per_threshold = [], []
     for at, metres in enumerate(thresholds_m):
         inside = f"distance_km < {kilometres(metres)}D"
         per_place += [
-            F.expr(f"count_if({inside}) AS pairs_{at}"),
-            F.expr(f"count_if({inside} AND supported) AS supported_{at}"),
+            F.expr(f"sum(if({inside}, if(is_fsq, fsq_pairs, osm_pairs), 0)) AS pairs_{at}"),
+            F.expr(f"sum(if({inside}, fsq_supported, 0)) AS supported_{at}"),
         ]
         per_threshold.append(
             F.struct(

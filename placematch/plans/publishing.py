@@ -11,7 +11,7 @@ from placematch.functions.geo import degree_tile, web_tile
 from placematch.functions.geojson import point_feature
 from placematch.functions.scores import DEFAULT_THRESHOLD_M
 from placematch.matching import serving
-from placematch.matching.candidates import counted_scores
+from placematch.matching.candidates import leading_scores
 from placematch.matching.features import fsq_feature_rows, osm_feature_rows
 from placematch.matching.merging import merge_places
 from placematch.matching.pairs import NearbyPlaces
@@ -39,7 +39,8 @@ def top_pois_geojson(
     snapshots = Snapshots.read(spark, data_dir)
     fsq, osm = snapshots.fsq_raw, snapshots.osm_raw
     features = fsq_feature_rows(spread(fsq)), osm_feature_rows(spread(osm))
-    best = materialize(serving.top_pairs(counted_scores(*features, threshold_m), fsq, osm, limit))
+    scored = leading_scores(*features, threshold_m, serving.checked_limit(limit))
+    best = materialize(serving.top_pairs(scored, fsq, osm, limit))
     path = (area or WorkArea.fresh(spark)).path("top_pois")
     serving.as_feature_collection(best).write.mode("overwrite").text(path)
     return best

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from placematch.functions.geo import kilometres
+from placematch.functions.geo import EARTH_RADIUS_KM, kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.matching.pairs import contending_pairs, rank_order, with_scores
 from placematch.matching.places import OSM_ID, distinct_places, feature, fsq_layout, osm_layout
@@ -23,11 +25,29 @@ _MATCH_SCHEMA = """
     page_id bigint, entry_no int, fsq_id string, candidates bigint,
     osm_type string, osm_id bigint, distance_km double, score double
 """
+_BANDS_PER_DEGREE = 20
+_BANDS = 180 * _BANDS_PER_DEGREE
 _ENTRY = ["page_id", "entry_no"]
 _FEED_PLACE = ["fsq_id", "lat", "lon", *SCORE_FEATURES]
 _MAP_PLACE = [*OSM_ID, "lat", "lon", *SCORE_FEATURES]
 
 
+def match_targets(osm_raw: DataFrame) -> DataFrame:
+    """The map places with their score features, clustered by ``band`` of latitude."""
+    places = prefixed(distinct_places(osm_layout(spread(osm_raw)), *_MAP_PLACE), "osm")
+    banded = places.withColumn("band", F.floor(F.col("osm_lat") * _BANDS_PER_DEGREE))
+    return banded.where("band IS NOT NULL").hint("rebalance", "band").sortWithinPartitions("band")
+
+
+def _within_reach(targets: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
+    """The targets in the bands around the places, so that Parquet can skip all the others."""
+    occupied = places.select(F.floor(F.col("fsq_lat") * _BANDS_PER_DEGREE)).dropna().distinct()
+    margin = min(int(math.degrees(radius_km / EARTH_RADIUS_KM) * _BANDS_PER_DEGREE) + 2, _BANDS)
+    bands = {band + step for (band,) in occupied.collect() for step in range(-margin, margin + 1)}
+    listed = ", ".join(map(str, sorted(bands))) or "NULL"
+    return targets.where(f"band IN ({listed})").drop("band")
+
+
 def match_entries(entries: DataFrame, targets: DataFrame, threshold_m: float) -> DataFrame:
     """Each flattened feed entry with its number of candidates and its best map place, if any."""
     # Every entry competes as a place of its own, whatever id it gives.
@@ -36,6 +56,7 @@ def match_entries(entries: DataFrame, targets: DataFrame, threshold_m: float) ->
     arrivals = materialize(fsq_layout(arrivals, *kept).select(*kept, *map(feature, _FEED_PLACE)))
     places = prefixed(arrivals.select(*_FEED_PLACE), "fsq")
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
+    targets = _within_reach(targets, places, join.radius_km)
     if crowded := join.crowded_cells(places, None):
         pairs = contending_pairs(join, places, targets, crowded)
     else:
@@ -54,7 +75,7 @@ def match_entries(entries: DataFrame, targets: DataFrame, threshold_m: float) ->
 class ArrivalMatcher(StreamJob):
     """Appends the best map place of every arriving entry to a match table.
 
-    The map's features are derived and stored on the first start, and only scanned after that.
+    The map's features are derived and stored on the first start.
     """
 
     def __init__(
@@ -71,8 +92,7 @@ class ArrivalMatcher(StreamJob):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         if not self.area.has_table(_TARGETS):
-            places = distinct_places(osm_layout(spread(self._osm_raw)), *_MAP_PLACE)
-            self.area.replace_table(_TARGETS, prefixed(places, "osm"))
+            self.area.replace_table(_TARGETS, match_targets(self._osm_raw))
         targets = self.area.table(_TARGETS)
 
         def match_batch(entries: DataFrame, batch_id: int) -> None:

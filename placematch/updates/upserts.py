@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import nan_to_null
+from placematch.operators.skew import broadcast_if_small
 from placematch.session import in_parallel, materialize
 from placematch.sources import fsq_pages, osm_responses
 from placematch.sources.tables import column_names
@@ -40,7 +41,10 @@ def _snapshot_rows(raw: DataFrame, longitude: str, recency: Sequence[str]) -> Da
 def _newer_than_stored(
     latest: DataFrame, table: KeyedTable, recency: Sequence[str], *carry: str
 ) -> DataFrame:
-    stored = table.read().select(*table.key, F.struct(*recency).alias("_stored"), *carry)
+    """The rows that beat the stored ones. A small batch is looked up without a table shuffle."""
+    latest = materialize(latest)
+    known = table.read().join(broadcast_if_small(latest.select(*table.key)), table.key, "left_semi")
+    stored = known.select(*table.key, F.struct(*recency).alias("_stored"), *carry)
     is_newer = F.isnull("_stored.fetched_at") | (F.struct(*recency) > F.col("_stored"))
     return latest.join(stored, table.key, "left").where(is_newer)
 
