@@ -15,10 +15,10 @@ from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_COLUMNS, SCOR
 from placematch.matching.crowds import WEIGHTS, Crowd
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.greedy_matching import mutual_firsts
-from placematch.operators.ranking import number_rows, number_rows_in_ranges
+from placematch.operators.ranking import number_rows, number_rows_evenly
 from placematch.operators.skew import HotKeys
 from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import in_parallel, materialize, materialize_all
+from placematch.session import in_parallel, materialize_all
 
 
 def with_scores(pairs: DataFrame, threshold_km: float | str) -> DataFrame:
@@ -138,8 +138,10 @@ class NearbyPlaces:
             sides = materialize_all(*sides)
         return contending_pairs(self.join, *sides, self.crowded, **options)
 
-    def ranked(self, pairs: DataFrame, place: list[str], rank: str) -> DataFrame:
-        """Number the scored pairs of each place from 1 in rank order."""
+    def ranked(self, pairs: DataFrame, **places: Sequence[str]) -> DataFrame:
+        """Number the scored pairs of each place from 1 in rank order, as in ``fsq_rank=FSQ_ID``."""
         if self.crowded:
-            return number_rows_in_ranges(materialize(pairs), place, rank_order(), rank)
-        return number_rows(pairs, place, rank_order(), rank)
+            return number_rows_evenly(pairs, rank_order(), **places)
+        for rank, place in places.items():
+            pairs = number_rows(pairs, place, rank_order(), rank)
+        return pairs

@@ -17,6 +17,7 @@ from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, u
 from placematch.functions.scores import in_steps
 from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
+from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
 from placematch.session import in_parallel, materialize, materialize_all, task_count
 
@@ -25,7 +26,8 @@ _SPLITS_PER_AXIS = 16
 _LEAF_TARGETS = 256
 
 # Cubes of the fourth level measure about 200 metres, those of the eighth 3 millimetres.
-_LEVELS, _LEVELS_FOR_CROWDS = 4, 8
+_LEVELS_PER_TREE = 4
+_DEEPEST_LEVEL = 8
 
 # Distances that agree to the millimetre are tied, so every bound leaves room for two.
 _TIE_KM = 2e-6
@@ -72,25 +74,33 @@ def nearest_targets(
     near, tree = in_parallel(
         sites.sparkSession,
         lambda: materialize(nearby.where("complete").drop("complete")),
-        lambda: _CubeTree(targets, on, _LEVELS_FOR_CROWDS if crowded else _LEVELS),
+        lambda: _CubeTree(_with_position(targets, "target"), on),
     )
     lonely = sites.join(near.where("neighbor_no = 1"), site, "left_anti")
-    found = near.unionByName(closest(tree.candidates(lonely, count)))
+    lonely = _with_position(lonely.repartition(task_count(lonely), *site), "site")
+    far = tree.candidates(lonely.selectExpr("*", f"{tree.cube(0)} AS cube"), site, count)
+    distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
+    found = near.unionByName(closest(far.withColumn("distance_km", distance)))
     return found.withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
 
 
+def _with_position(rows: DataFrame, prefix: str) -> DataFrame:
+    position = unit_vector_sql(f"{prefix}_lat", f"{prefix}_lon")
+    return rows.selectExpr("*", *[f"{position[axis]} AS {prefix}_{axis}" for axis in _AXES])
+
+
 class _CubeTree:
-    """The occupied cubes of each level, with the count and bounding box of their targets."""
+    """The occupied cubes of a few levels below ``top``, with their targets' count and bounds.
+
+    Only the cubes that are still too full at the last of these levels are split further, by an
+    inner tree.
+    """
 
-    def __init__(self, targets: DataFrame, on: Sequence[str], levels: int):
+    def __init__(self, targets: DataFrame, on: Sequence[str], top: int = 0):
         self.on = list(on)
-        position = unit_vector_sql("target_lat", "target_lon")
-        self.targets = targets.selectExpr("*", *[f"{position[a]} AS target_{a}" for a in _AXES])
-        paths = ", ".join(
-            f"{level}, {self._cube(level - 1)}, {self._cube(level)}"
-            for level in range(1, levels + 1)
-        )
-        placed = self.targets.selectExpr("*", f"stack({levels}, {paths}) AS (level, parent, cube)")
+        levels = range(top + 1, top + _LEVELS_PER_TREE + 1)
+        paths = ", ".join(f"{n}, {self.cube(n - 1)}, {self.cube(n)}" for n in levels)
+        placed = targets.selectExpr("*", f"stack({len(levels)}, {paths}) AS (level, parent, cube)")
         bounds = [F.expr(f"{f}(target_{a}) AS {f}_{a}") for a in _AXES for f in ("min", "max")]
         self.cubes = materialize(
             placed.groupBy("level", "parent", "cube").agg(F.count("*").alias("targets"), *bounds)
@@ -98,23 +108,29 @@ class _CubeTree:
         sizes = self.cubes.groupBy("level").agg(F.count("*"), F.max("targets")).collect()
         self.cube_counts = {level: cubes for level, cubes, _ in sizes}
         too_full = [level for level, _, fullest in sizes if fullest > _LEAF_TARGETS]
-        self.depth = min(max(too_full, default=0) + 1, levels)
-
-    def candidates(self, sites: DataFrame, count: int) -> DataFrame:
-        """Pairs of each site with a few targets that include its ``count`` nearest."""
-        position = unit_vector_sql("site_lat", "site_lon")
-        frontier = sites.repartition(task_count(sites), *sites.columns).selectExpr(
-            "*", *[f"{position[a]} AS site_{a}" for a in _AXES], f"{self._cube(0)} AS cube"
-        )
-        for level in range(1, self.depth + 1):
+        self.levels = levels[: len(too_full) + 1]
+        self.leaves = targets.selectExpr("*", f"{self.cube(self.levels[-1])} AS cube")
+        self.inner = None
+        if levels[-1] in too_full and levels[-1] < _DEEPEST_LEVEL:
+            full = self.cubes.where(f"level = {levels[-1]} AND targets > {_LEAF_TARGETS}")
+            packed = lookup_join(self.leaves, full, ["cube"], "left_semi").drop("cube")
+            self.inner = _CubeTree(materialize(packed), on, top=levels[-1])
+
+    def candidates(self, entrants: DataFrame, site: list[str], count: int) -> DataFrame:
+        """Pair sites, each in a top ``cube``, with a few targets that include the nearest."""
+        frontier = entrants
+        for level in self.levels:
             children = self.cubes.where(f"level = {level}")
             if self.cube_counts.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
                 children = F.broadcast(children)
-            expanded = frontier.withColumnRenamed("cube", "parent").join(children, "parent")
-            frontier = self._prune(expanded, sites.columns, count).select(*frontier.columns)
-        leaves = self.targets.selectExpr("*", f"{self._cube(self.depth)} AS cube")
-        distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
-        return frontier.join(leaves, [*self.on, "cube"]).withColumn("distance_km", distance)
+            parents = frontier.select(*entrants.columns).withColumnRenamed("cube", "parent")
+            frontier = self._prune(parents.join(children, "parent"), site, count)
+        frontier = frontier.select(*entrants.columns, "targets")
+        if self.inner is None:
+            return frontier.join(self.leaves, [*self.on, "cube"])
+        frontier, is_full = materialize(frontier), F.col("targets") > _LEAF_TARGETS
+        deeper = self.inner.candidates(frontier.where(is_full).drop("targets"), site, count)
+        return frontier.where(~is_full).join(self.leaves, [*self.on, "cube"]).unionByName(deeper)
 
     @staticmethod
     def _prune(cubes: DataFrame, site: list[str], count: int) -> DataFrame:
@@ -137,7 +153,7 @@ class _CubeTree:
             .where(f"bound IS NULL OR begins <= bound + {_TIE_KM / EARTH_RADIUS_KM}")
         )
 
-    def _cube(self, level: int) -> str:
+    def cube(self, level: int) -> str:
         """SQL for the id of a target's cube; level 0 is the one cube around the whole globe."""
         per_unit = _SPLITS_PER_AXIS**level // 2
         indices = [f"floor(target_{a} * {per_unit}L)" for a in _AXES] if level else []

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from placematch.operators import skew
+from placematch.operators.skew import HotKeys
 from placematch.session import materialize, task_count
 
 Order = Sequence[Column | str]
@@ -66,6 +68,22 @@ def number_rows_in_ranges(
     return numbered.select(*rows.columns, F.expr(f"int({rank} + nvl(_shift, 0)) AS {rank}"))
 
 
+def number_rows_evenly(rows: DataFrame, order: Order, **groups: Sequence[str]) -> DataFrame:
+    """Number all rows in one or more groupings, each named by the column that it adds.
+
+    Only the groups that prove huge pay for being numbered in ranges.
+    """
+    stored = rows = materialize(rows)
+    for rank, group in groups.items():
+        if hot := HotKeys.find(stored, None, group, skew.LOOKUP_SLICE_ROWS):
+            small, huge = hot.split(rows if rows is stored else materialize(rows))
+            rows = number_rows(small, group, order, rank)
+            rows = rows.unionByName(number_rows_in_ranges(huge, group, order, rank))
+        else:
+            rows = number_rows(rows, group, order, rank)
+    return rows
+
+
 def stack_values(rows: DataFrame, keep: Sequence[str], fields: Sequence[str]) -> DataFrame:
     """One row of (``keep``, field, value) for each text field that is neither null nor empty."""
     return rows.unpivot(list(keep), list(fields), "field", "value").where("value != ''")

@@ -24,7 +24,7 @@ from placematch.operators.skew import HotKeys
 CELL = "_cell"
 
 # Larger cubes mean fewer visits per left row but more comparisons per visit.
-_CUBE_SIDE_IN_RADII = 6
+_CUBE_SIDE_IN_RADII = 8
 
 # Widens the reach beyond any floating-point error; about six micrometres.
 _SLACK = 1e-12

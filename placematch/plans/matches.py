@@ -40,7 +40,7 @@ def one_to_one_matches(
     """Accept supported pairs from the best down, so that a loser takes its next free partner."""
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
     pairs = nearby.scored().where(rivals_supported()).select(*PAIR_ID, *SCORE_COLUMNS)
-    ranked = nearby.ranked(pairs, FSQ_ID, "fsq_rank")
+    ranked = nearby.ranked(pairs, fsq_rank=FSQ_ID)
     columns = [*PAIR_ID, "score", "fsq_rank"]
     edges = _as_edges(ranked.where(is_supported()).select(*columns))
     return greedy_matching(edges, rank_order()).select(*columns)

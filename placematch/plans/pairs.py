@@ -75,7 +75,7 @@ def place_pair_scores(
     """Score each pair of nearby places once, and rank it among the pairs of both its places."""
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
     pairs = nearby.scored().select(*PAIR_ID, *SCORE_COLUMNS)
-    return nearby.ranked(nearby.ranked(pairs, FSQ_ID, "fsq_rank"), OSM_ID, "osm_rank")
+    return nearby.ranked(pairs, fsq_rank=FSQ_ID, osm_rank=OSM_ID)
 
 
 def nearby_name_similarity(

@@ -40,6 +40,13 @@ def test_numbering_in_ranges_equals_a_window(lopsided):
     assert rows_of(ranking.number_rows_in_ranges(*arguments)) == expected
 
 
+def test_numbering_evenly_in_two_groupings(tiny_slices, lopsided):
+    rows = lopsided.dropna().selectExpr("*", "least(id, 900) AS other")
+    by_key = ranking.number_rows(rows, ["key"], ["id"], "a")
+    expected = rows_of(ranking.number_rows(by_key, ["other"], ["id"], "b"))
+    assert rows_of(ranking.number_rows_evenly(rows, ["id"], a=["key"], b=["other"])) == expected
+
+
 @pytest.mark.parametrize("count", [2, 1200])
 def test_top_per_group(lopsided, count):
     numbered = ranking.number_rows(lopsided, ["key"], ["id"], "rank")

@@ -75,6 +75,7 @@ def test_radius_join_is_an_equi_join_without_python(spark, capsys):
 def test_nearest_targets_equal_brute_force(spark, either_path, count, on):
     sites = scattered(3, 60, 0.3) + scattered(4, 40, 9000)[len(EDGES) :]
     targets = scattered(5, 700, 0.05) + scattered(6, 30, 3000) + [(45, 90)] * 40
+    targets += [(45 + north(step / 300), 90.0001) for step in range(900)]
     found = nearest_targets(frame(spark, sites), frame(spark, targets), count, ["id"], on)
     expected = set()
     for number, site in enumerate(sites):
