@@ -135,10 +135,10 @@ def _stream(area: WorkArea, args: argparse.Namespace) -> None:
     static = [read_static(area.spark, args.data)] if read_static else []
     job = job_class(area, *[getattr(args, folder) for folder in folders], *static)
     if args.every:
-        job.start(processingTime=args.every)
+        job.start(args.state_partitions, processingTime=args.every)
         area.spark.streams.awaitAnyTermination()
     else:
-        job.catch_up()
+        job.catch_up(args.state_partitions)
         job.result().show()
 
 
@@ -201,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, (job_class, folders, read_static) in _STREAMS.items():
         stream = streams.add_parser(name, help=_summary(job_class), parents=[common])
         stream.add_argument("--every", help="keep running with this trigger, such as '1 minute'")
+        stream.add_argument("--state-partitions", type=int, help="fixed by the first start")
         for folder in folders:
             stream.add_argument(f"--{folder}", required=True, help=f"landing folder of {folder}")
         if read_static:

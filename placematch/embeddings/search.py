@@ -22,7 +22,7 @@ from placematch.functions.reuse import settled
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import balanced_join, lookup_join
 from placematch.operators.spatial_join import prefixed
-from placematch.session import materialize, task_count
+from placematch.session import materialize, on_all_cores
 
 _SKETCH = [f"sketch_{word}" for word in range(8)]
 _SKETCH_BITS = 64 * len(_SKETCH)
@@ -46,7 +46,7 @@ def nearest_names(
     ``target_name`` and ``cosine``. Names with one and the same embedding are searched once.
     """
     names = queries.selectExpr("true is_query", "name").union(targets.selectExpr("false", "name"))
-    names = materialize(names.repartition(task_count(names), "name"))
+    names = materialize(on_all_cores(names, "name"))
     total = names.count()
     _, directions, leading = next(tuning for tuning in _TUNINGS if total <= tuning[0])
     code = _code(F.col("embedding"), directions, leading, seed).alias("code")
@@ -86,15 +86,15 @@ def _candidates(vectors: DataFrame, leading: int, min_cosine: float) -> DataFram
     most_flips = _SKETCH_BITS * flip + 2.3 * math.sqrt(_SKETCH_BITS * flip * (1 - flip))
     flips = " + ".join(f"bit_count(query_{word} ^ target_{word})" for word in _SKETCH)
     names = vectors.select("is_query", "vector_id", "name")
-    return (
+    survivors = (
         balanced_join(_side(blocked, "query"), _side(blocked, "target"), ["block"])
         .where(f"{flips} <= {math.ceil(most_flips)}")
         .select("query_vector_id", "target_vector_id")
         .distinct()
         .join(_side(names, "target"), "target_vector_id")
-        .repartition(task_count(vectors), "query_vector_id")
-        .join(_side(names, "query").hint("merge"), "query_vector_id")
     )
+    by_query = on_all_cores(survivors, "query_vector_id")
+    return by_query.join(_side(names, "query").hint("merge"), "query_vector_id")
 
 
 def _code(embedding: Column, directions: int, leading: int, seed: int) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placematch.embeddings.arrays import to_list_array, unit_rows
 from placematch.embeddings.encoders import DIMENSIONS, CostlyEncoder
 from placematch.errors import BadInputError
-from placematch.session import task_count
+from placematch.session import on_all_cores
 from placematch.storage import Folder
 
 MODEL_FILE = "model.onnx"
@@ -45,7 +45,7 @@ class SentenceModelEncoder(CostlyEncoder):
                 pooled = pooled_states(model, tokenizer, batch["name"].to_pylist(), window_tokens)
                 yield batch.append_column("embedding", to_list_array(pooled))
 
-        evenly = names.select("name").repartition(task_count(names), "name")
+        evenly = on_all_cores(names.select("name"), "name")
         return evenly.mapInArrow(encode, "name string, embedding array<float>")
 
 

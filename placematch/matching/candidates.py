@@ -68,6 +68,7 @@ def leading_scores(
         return variants.withColumn(f"{source}_copies", copies).drop("at_point", "count")
 
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
+    # Crowds break ties by type and id, but here the id alone counts.
     untyped = counted(osm_features, "osm").withColumn("osm_type", F.lit(""))
     sides = materialize_all(counted(fsq_features, "fsq"), untyped)
     if crowded := join.crowded_cells(*sides):

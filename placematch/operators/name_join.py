@@ -8,7 +8,7 @@ survivors are compared in full.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ from placematch.functions.names import jaccard, trigram_codes
 from placematch.functions.reuse import settled
 from placematch.operators.skew import HotKeys, balanced_join
 from placematch.operators.spatial_join import RadiusJoin
-from placematch.session import materialize, materialize_all, task_count
+from placematch.session import materialize, materialize_all, on_all_cores
 
 _ROUNDING = 1e-9
 
@@ -28,14 +28,17 @@ _ROUNDING = 1e-9
 _LONG_NAME = 64
 
 
-def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def similar_names(
+    left: DataFrame, right: DataFrame, threshold: float, on: Sequence[str] = ()
+) -> DataFrame:
     """Every ``left_name`` and ``right_name`` whose ``jaccard`` reaches the threshold.
 
-    Each input has a distinct ``name`` per row. With trigrams sorted from rare to common, the
-    first few that two similar names share must lie near the start of both, so the combinations
-    of a name's leading trigrams are signatures that miss no pair.
+    Only names that are equal in the columns ``on`` are compared, and each input is distinct in
+    those and ``name``. With trigrams sorted from rare to common, the first few that two similar
+    names share must lie near the start of both, so the combinations of a name's leading trigrams
+    are signatures that miss no pair.
     """
-    names = _trigram_sets(left, right, threshold)
+    names = _trigram_sets(left, right, threshold, on)
     width = _signature_width(names.count())
     # At most 36**3 rows, whatever the number of names.
     counts = names.select(F.explode("codes").alias("code")).groupBy("code").count().toArrow()
@@ -49,7 +52,7 @@ def similar_names(left: DataFrame, right: DataFrame, threshold: float) -> DataFr
     ranked = _summarised(names, sorted_ranks)
     short = _leading_combinations(ranked.where(f"size <= {_LONG_NAME}"), threshold, width)
     long = _leading_combinations(ranked.where(f"size >= {threshold * _LONG_NAME}"), threshold, 1)
-    return _verified_pairs(short.union(long), threshold)
+    return _verified_pairs(short.union(long), threshold, on)
 
 
 def similar_names_by_minhash(
@@ -98,9 +101,13 @@ def similar_and_near(
     if crowded:
         pairs, *crowd = join.apart_from_crowds(left, right, crowded)
         visits, homes = materialize_all(*crowd)
-        spellings = (rows.select(name).toDF("name") for rows, name in zip((visits, homes), names))
-        alike = similar_names(*(rows.distinct() for rows in spellings), threshold)
-        sought = balanced_join(visits, materialize(alike.drop("jaccard").toDF(*names)), names[:1])
+        spellings = (
+            rows.selectExpr(*join.keys, f"{name} AS name").distinct()
+            for rows, name in zip((visits, homes), names)
+        )
+        alike = similar_names(*spellings, threshold, join.keys).drop("jaccard")
+        alike = materialize(alike.toDF(*join.keys, *names))
+        sought = balanced_join(visits, alike, [*join.keys, names[0]])
         found = balanced_join(materialize(sought), homes, [*join.keys, names[1]])
         pairs = pairs.unionByName(join.within_radius(found))
     else:
@@ -117,11 +124,14 @@ def _scramble(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def _trigram_sets(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
+def _trigram_sets(
+    left: DataFrame, right: DataFrame, threshold: float, on: Sequence[str] = ()
+) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must lie above 0 and at most at 1, not {threshold}")
-    names = left.selectExpr("true AS is_left", "name").union(right.selectExpr("false", "name"))
-    names = names.repartition(task_count(left), "name")
+    names = left.selectExpr("true AS is_left", *on, "name")
+    names = names.union(right.selectExpr("false", *on, "name"))
+    names = on_all_cores(names, *on, "name")
     coded = materialize(names.withColumn("codes", trigram_codes(F.col("name"))))
     return coded.where("size(codes) > 0")
 
@@ -149,7 +159,8 @@ def _summarised(
         return pa.StructArray.from_arrays(fields, ["bits_0", "bits_1", "keys"])
 
     summarised = names.withColumn("summary", summary("codes"))
-    return materialize(summarised.selectExpr("is_left", "name", "size(codes) AS size", "summary.*"))
+    kept = names.drop("codes").columns
+    return materialize(summarised.selectExpr(*kept, "size(codes) AS size", "summary.*"))
 
 
 def _leading_combinations(ranked: DataFrame, threshold: float, width: int) -> DataFrame:
@@ -159,31 +170,32 @@ def _leading_combinations(ranked: DataFrame, threshold: float, width: int) -> Da
     tiny name read as null, a filler that all names share.
     """
     spare = f"int(size - ceil({threshold}D * size - {_ROUNDING}))"
-    previous = "-1"
+    kept, previous = ranked.drop("keys").columns, "-1"
     for nth in range(width):
         positions = f"sequence({previous} + 1, {spare} + {nth})"
         ranked = ranked.selectExpr("*", f"explode({positions}) AS at{nth}")
         previous = f"at{nth}"
     chosen = ", ".join(f"get(keys, at{nth})" for nth in range(width))
     return ranked.selectExpr(
-        *["is_left", "name", "size", "bits_0", "bits_1"],
+        *kept,
         f"size - {previous} + {width - 1} AS room",
         f"xxhash64({chosen}) AS signature",
     )
 
 
-def _verified_pairs(signed: DataFrame, threshold: float) -> DataFrame:
+def _verified_pairs(signed: DataFrame, threshold: float, on: Sequence[str] = ()) -> DataFrame:
     def of_side(prefix: str, which: str) -> DataFrame:
         columns = [f"{c} AS {prefix}_{c}" for c in ("name", "size", "room", "bits_0", "bits_1")]
-        return signed.where(which).selectExpr("signature", *columns)
+        return signed.where(which).selectExpr(*on, "signature", *columns)
 
     least_shared = f"{threshold / (1 + threshold)}D * (left_size + right_size) - {_ROUNDING}"
     unshared = "bit_count(left_bits_0 ^ right_bits_0) + bit_count(left_bits_1 ^ right_bits_1)"
+    sides = of_side("left", "is_left"), of_side("right", "NOT is_left")
     candidates = (
-        balanced_join(of_side("left", "is_left"), of_side("right", "NOT is_left"), ["signature"])
+        balanced_join(*sides, [*on, "signature"])
         .where(f"least(left_room, right_room) >= {least_shared}")
         .where(f"(left_size + right_size - ({unshared})) / 2 >= {least_shared}")
-        .select("left_name", "right_name")
+        .select(*on, "left_name", "right_name")
         .distinct()
     )
     codes = {f"{side}_codes": trigram_codes(F.col(f"{side}_name")) for side in ("left", "right")}

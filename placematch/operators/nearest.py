@@ -19,7 +19,7 @@ from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
-from placematch.session import in_parallel, materialize, materialize_all, task_count
+from placematch.session import in_parallel, materialize, materialize_all, on_all_cores
 
 _AXES = "xyz"
 _SPLITS_PER_AXIS = 16
@@ -77,7 +77,7 @@ def nearest_targets(
         lambda: _CubeTree(_with_position(targets, "target"), on),
     )
     lonely = sites.join(near.where("neighbor_no = 1"), site, "left_anti")
-    lonely = _with_position(lonely.repartition(task_count(lonely), *site), "site")
+    lonely = _with_position(on_all_cores(lonely, *site), "site")
     far = tree.candidates(lonely.selectExpr("*", f"{tree.cube(0)} AS cube"), site, count)
     distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
     found = near.unionByName(closest(far.withColumn("distance_km", distance)))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from placematch.operators.components import with_components
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
-from placematch.session import materialize, task_count
+from placematch.session import materialize, on_all_cores
 
 TASK_EDGES = 100_000
 
@@ -86,7 +86,7 @@ def _solve(edges: DataFrame, part: str) -> DataFrame:
             columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
             yield pa.record_batch(columns, ["component", "node", "partner", "weight", "dual"])
 
-    grouped = edges.select(F.col(part).alias("part"), *_EDGE).repartition(task_count(edges), "part")
+    grouped = on_all_cores(edges.select(F.col(part).alias("part"), *_EDGE), "part")
     return grouped.sortWithinPartitions("part", *_EDGE).mapInArrow(solve_parts, _SOLUTION)
 
 

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.session import is_small, small_frame, task_count, union_all
+from placematch.session import is_small, shuffle_partitions, small_frame, union_all
 
 # Rows of one key and side per task: few where the sides multiply, many for a plain lookup.
 PAIRING_SLICE_ROWS = 2_000
@@ -68,7 +68,7 @@ class HotKeys:
             rows.selectExpr(f"xxhash64({', '.join(on)}) AS key", f"{side} AS side")
             for side, rows in enumerate(sides)
         )
-        most_slices = _SLICES_PER_TASK * task_count(left)
+        most_slices = _SLICES_PER_TASK * shuffle_partitions(spark)
 
         def slices(side: int) -> Column:
             needed = f"ceil(count_if(side = {side}) / {share * slice_rows}D)"
@@ -98,15 +98,19 @@ class HotKeys:
         keys = [*self.on, "_left_slice", "_right_slice"]
         # Slices land on tasks by hash, so it takes several tasks per core to even them out.
         cores = left.sparkSession.sparkContext.defaultParallelism
-        tasks = max(task_count(left, right), _SLICES_PER_TASK * cores)
+        tasks = max(shuffle_partitions(left.sparkSession), _SLICES_PER_TASK * cores)
         sliced = self._sliced(left, "left", "right"), self._sliced(right, "right", "left")
         return _merge_join(*sliced, keys, how, tasks).drop("_left_slice", "_right_slice")
 
     def pair_up(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        """An inner ``join`` whose output dwarfs its inputs: never broadcast, and on all cores."""
+        """An inner ``join`` of exploded rows, whose size Spark would misjudge: never broadcast."""
         if self:
             return self.join(left, right)
-        return _merge_join(left, right, list(self.on), "inner", task_count(left, right))
+        cores = left.sparkSession.sparkContext.defaultParallelism
+        if shuffle_partitions(left.sparkSession) > cores:
+            return left.join(right.hint("merge"), list(self.on))
+        # With just one partition per core there is nothing for adaptive execution to merge.
+        return _merge_join(left, right, list(self.on), "inner", cores)
 
     def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key"), how)
@@ -126,7 +130,10 @@ class HotKeys:
 
 
 def _merge_join(left: DataFrame, right: DataFrame, on: list, how: str, tasks: int) -> DataFrame:
-    return left.repartition(tasks, *on).join(right.repartition(tasks, *on).hint("merge"), on, how)
+    # Spark normalises floating-point keys for a join, and would shuffle them a second time.
+    if not any(kind == "double" for name, kind in left.dtypes if name in on):
+        left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
+    return left.join(right.hint("merge"), on, how)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from placematch.embeddings import NameEncoder, word_vector_encoder
 from placematch.matching.labels import labeled_pairs
 from placematch.matching.places import Snapshots
-from placematch.session import task_count
+from placematch.session import on_all_cores
 from placematch.sources.tables import read_table
 
 
@@ -19,7 +19,7 @@ def default_encoder(spark: SparkSession, data_dir: str) -> NameEncoder:
 def read_distinct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ``name`` of either source once, null counting as empty, spread over all tasks."""
     fsq, osm = (read_table(spark, data_dir, name).select("name") for name in ("fsq_raw", "osm_raw"))
-    return fsq.union(osm).fillna("").distinct().repartition(task_count(fsq, osm), "name")
+    return on_all_cores(fsq.union(osm).fillna("").distinct(), "name")
 
 
 def read_labeled_pairs(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:

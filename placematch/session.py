@@ -23,6 +23,7 @@ T = TypeVar("T")
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these. They keep large and long-running jobs fast and tidy.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -93,16 +94,26 @@ def is_small(rows: DataFrame, most_bytes: int = _SPLIT_BYTES) -> bool:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) < most_bytes
 
 
-def task_count(*inputs: DataFrame) -> int:
-    """Number of tasks for a stage whose work far exceeds the size of its inputs.
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The partitions that a shuffle starts with, or the number of cores if that is higher."""
+    configured = (int(spark.conf.get(setting) or 0) for setting in _PARTITION_SETTINGS)
+    return max(spark.sparkContext.defaultParallelism, *configured)
 
-    Left to itself, adaptive execution would merge such a stage into too few tasks.
+
+def task_count(rows: DataFrame) -> int:
+    """Tasks to spread the rows over: one per core if they are few, else ``shuffle_partitions``."""
+    spark = rows.sparkSession
+    cores, most = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
+    return cores if most == cores or is_small(rows) else most
+
+
+def on_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle by ``keys`` for a stage whose work far exceeds the size of its input.
+
+    Adaptive execution would merge a small input into a single task. It sizes large ones well.
     """
-    spark = inputs[0].sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if all(map(is_small, inputs)):
-        return cores
-    return max(cores, *(int(spark.conf.get(setting) or 0) for setting in _PARTITION_SETTINGS))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if task_count(rows) == cores else rows.repartition(*keys)
 
 
 def spread(rows: DataFrame) -> DataFrame:

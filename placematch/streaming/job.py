@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from placematch.storage import Folder, WorkArea
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """Streaming queries that keep their output and their progress in a work area.
@@ -30,16 +32,26 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the queries with a trigger such as ``processingTime='1 minute'``."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=self.area.path(f"{name}_progress"))
-            for name, writer in self.writers().items()
-        ]
+    def start(self, state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+        """Start the queries with a trigger such as ``processingTime='1 minute'``.
 
-    def catch_up(self) -> None:
+        The first start fixes the number of state partitions for good. It defaults to the
+        session's shuffle partitions; each one costs some file operations in every batch.
+        """
+        writers, usual = self.writers(), self.spark.conf.get(_PARTITIONS)
+        # A query takes a copy of the session's settings as it starts.
+        self.spark.conf.set(_PARTITIONS, state_partitions or usual)
+        try:
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=self._progress(name))
+                for name, writer in writers.items()
+            ]
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
+
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has landed so far, then stop."""
-        queries = self.start(availableNow=True)
+        queries = self.start(state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()
@@ -47,6 +59,9 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _progress(self, name: str) -> str:
+        return self.area.path(f"{name}_progress")
+
     def _append_to(self, name: str, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.format("parquet").option("path", self.area.path(name))
 
