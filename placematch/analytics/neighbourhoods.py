@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from placematch.functions.geo import kilometres
 from placematch.operators.components import connected_components
 from placematch.operators.skew import lookup_join
-from placematch.operators.spatial_join import RadiusJoin, prefixed
+from placematch.operators.spatial_join import RadiusJoin, close_quarters, prefixed
 from placematch.session import materialize
 
 _POINT = ["lat", "lon"]
@@ -59,7 +59,11 @@ def count_competitors(places: DataFrame, radius_m: float) -> DataFrame:
 
 
 def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float) -> DataFrame:
-    """Per cell of a hundredth of a degree and service category: the places with none in reach."""
+    """Per cell of a hundredth of a degree and service category: the places with none in reach.
+
+    Services are bits of a mask. In a dense area nearly every place has them all at close quarters,
+    which needs no pairs. A place searches further only for those that it still lacks.
+    """
     if not 0 < len(services) <= _MAX_SERVICES:
         raise ValueError(f"name between 1 and {_MAX_SERVICES} service categories")
     bits = {category: 1 << position for position, category in enumerate(dict.fromkeys(services))}
@@ -67,11 +71,19 @@ def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float)
     points = materialize(
         places.where("lat IS NOT NULL")
         .groupBy(*_POINT)
-        .agg(F.count("*").alias("places"), F.bit_or(own_bit).alias("offers"))
+        .agg(F.count("*").alias("places"), F.bit_or(own_bit).alias("own"))
+        .withColumn("quarters", close_quarters(*_POINT, kilometres(radius_m)))
+    )
+    at_hand = points.groupBy("quarters").agg(F.bit_or("own").alias("offers"))
+    points = materialize(lookup_join(points, at_hand, ["quarters"]).drop("quarters"))
+    by_service = points.withColumn("service", F.explode(F.lit(list(bits.values()))))
+    found = RadiusJoin(kilometres(radius_m), "site", "other", ("service",)).pairs(
+        prefixed(by_service.where("(offers & service) = 0"), "site", "service"),
+        prefixed(by_service.where("(own & service) != 0"), "other", "service"),
     )
-    in_reach = _Surroundings(points, radius_m).pairs(points, points.where("offers != 0"))
     served = (
-        points.union(in_reach.select(*_POINT, "places", "other_offers"))
+        points.select(*_POINT, "places", "offers")
+        .union(found.select("site_lat", "site_lon", "site_places", "service"))
         .groupBy(*_POINT, "places")
         .agg(F.bit_or("offers").alias("offers"))
     )

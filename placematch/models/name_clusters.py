@@ -69,9 +69,8 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 def _sample(embedded: DataFrame, seed: int) -> np.ndarray:
     drawn = embedded.where("exists(embedding, value -> value != 0)")
     drawn = drawn.select(F.xxhash64(F.lit(seed), "name").alias("lot"), "embedding")
-    # Finding the last lot first keeps the wide rows out of the sort.
-    last = drawn.select("lot").orderBy("lot").limit(_SAMPLE_NAMES).agg(F.max("lot")).first()[0]
-    sample = drawn.where(F.col("lot") <= last).toArrow().sort_by("lot")
+    share = min(_SAMPLE_NAMES / max(drawn.count(), 1), 1)
+    sample = drawn.where(F.col("lot") <= (2 * share - 1) * 2.0**63).toArrow().sort_by("lot")
     return to_matrix(sample["embedding"].combine_chunks(), DIMENSIONS)
 
 

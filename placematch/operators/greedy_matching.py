@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import cycle
 
@@ -14,7 +15,10 @@ from placematch.operators.ranking import Order, first_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
 
-TASK_EDGES = 200_000
+TASK_EDGES = 1_000_000
+
+# What survives one turn is tightly knit, and searching it for components again rarely pays.
+_EXTRA_LEADING_STEPS = 4
 
 
 def mutual_firsts(
@@ -46,7 +50,8 @@ def greedy_matching(edges: DataFrame, order: Order, task_edges: int = TASK_EDGES
         return mutual_firsts(open_edges, ["left"], ["right"], order)
 
     def leading(open_edges: DataFrame) -> DataFrame:
-        head = open_edges.orderBy(*order).limit(task_edges).coalesce(1)
+        ranges = math.ceil(open_edges.count() / task_edges)
+        head = open_edges.repartitionByRange(ranges, *order).where(F.spark_partition_id() == 0)
         return _walk(head.withColumn("component", F.lit("")), order)
 
     def small_components(open_edges: DataFrame) -> DataFrame:
@@ -57,7 +62,7 @@ def greedy_matching(edges: DataFrame, order: Order, task_edges: int = TASK_EDGES
 
     edges = materialize(edges)
     accepted = edges.limit(0)
-    for step in cycle([firsts, leading, small_components]):
+    for step in cycle([firsts, leading, small_components, *[leading] * _EXTRA_LEADING_STEPS]):
         chosen = materialize(step(edges))
         accepted = accepted.unionByName(chosen)
         for end in ("left", "right"):

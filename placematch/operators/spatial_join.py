@@ -11,10 +11,11 @@ coordinates are missing or off the globe join nothing.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, unit_vector_sql
@@ -36,6 +37,14 @@ def prefixed(rows: DataFrame, prefix: str, *unchanged: str) -> DataFrame:
     return rows.toDF(*[name if name in kept else f"{prefix}_{name}" for name in rows.columns])
 
 
+def close_quarters(lat: str, lon: str, radius_km: float) -> Column:
+    """A point's cube in a grid so fine that all points of a cube are within the radius."""
+    chord = 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    side = 0.99 * chord / math.sqrt(3)
+    indices = [f"floor({at} / {side}D) AS {axis}" for axis, at in unit_vector_sql(lat, lon).items()]
+    return F.expr(f"struct({', '.join(indices)})")
+
+
 @dataclass(frozen=True)
 class RadiusJoin:
     """Pairs of a left and a right row that are strictly closer than ``radius_km``.

@@ -6,6 +6,7 @@ import atexit
 import shutil
 import tempfile
 import threading
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial, reduce
@@ -44,6 +45,7 @@ _PARTITION_SETTINGS = (
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
 )
 _SPLIT_BYTES = 128 << 20
+_RUNAWAY_ESTIMATE = 2**256
 
 _folder_lock = threading.Lock()
 
@@ -80,8 +82,14 @@ def _temporary_folder(master: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    folder = shared_folder(rows.sparkSession)
+    if is_small(rows, _RUNAWAY_ESTIMATE):
+        return rows.checkpoint()
+    # A checkpoint inherits its size estimate and every join multiplies them, so in a loop the
+    # number soon has millions of digits. A written table starts again from its true size.
+    path = f"{folder}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:

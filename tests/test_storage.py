@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from placematch.errors import IntegrityError, PlacematchError
-from placematch.session import shared_folder, small_frame
+from placematch.session import is_small, materialize, shared_folder, small_frame
 from placematch.storage import DELETED, KeyedTable, WorkArea
 from tests.support import rows_of
 
@@ -132,6 +132,13 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, area, failing):
     assert rows_of(table.read()) == [(0,), (1,)]
 
 
+def test_size_estimates_do_not_run_away_in_loops(spark):
+    rows = spark.range(3)
+    for _ in range(8):
+        rows = materialize(rows.join(rows, "id").join(rows, "id"))
+    assert is_small(rows, 2**256) and rows_of(rows) == [(0,), (1,), (2,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     chosen = []
     context = SimpleNamespace(
