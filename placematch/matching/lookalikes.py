@@ -1,0 +1,58 @@
+"""Pairs for jobs that compare names, with each group of lookalikes compared only once.
+
+A faulty import can list one place under any number of ids. Such lookalikes are equal in their
+point and in every feature, so the one with the lowest id can stand for them all.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from placematch.matching.pairs import NearbyPlaces
+from placematch.matching.places import FSQ_ID, OSM_ID
+from placematch.operators.skew import lookup_join
+from placematch.session import materialize_all
+
+
+class Lookalikes:
+    """Nearby places with the given features, grouped if any cell is crowded.
+
+    ``pairs`` has the pairs of the groups' leaders, and in ``fsq_places`` and ``osm_places``
+    the number of places that each of the two stands for.
+    """
+
+    def __init__(self, nearby: NearbyPlaces, *features: str):
+        fsq, osm = nearby.sides(*features)
+        self._members = self._groups = None
+        if nearby.crowded:
+            self._members = _with_traits(fsq, FSQ_ID)
+            self._members, self._groups, osm_groups = materialize_all(
+                self._members,
+                _groups(self._members, FSQ_ID),
+                _groups(_with_traits(osm, OSM_ID), OSM_ID),
+            )
+            self.pairs = nearby.join.pairs(
+                self._groups.selectExpr("leader.*", "traits.*", "places AS fsq_places"),
+                osm_groups.selectExpr("leader.*", "traits.*", "places AS osm_places"),
+            )
+        else:
+            pairs = nearby.join.pairs(fsq, osm, nearby.crowded)
+            self.pairs = pairs.selectExpr("*", "1L AS fsq_places", "1L AS osm_places")
+
+    def for_every_feed_place(self, per_leader: DataFrame) -> DataFrame:
+        """Repeat a result with one row per leading ``fsq_id`` for all places of its group."""
+        if self._groups is None:
+            return per_leader
+        results = self._groups.select("traits", "leader.fsq_id").join(per_leader, FSQ_ID)
+        repeated = lookup_join(self._members, results.drop(*FSQ_ID), ["traits"], "inner")
+        return repeated.select(*per_leader.columns)
+
+
+def _with_traits(places: DataFrame, ids: list[str]) -> DataFrame:
+    return places.select(*ids, F.struct(*places.drop(*ids).columns).alias("traits"))
+
+
+def _groups(members: DataFrame, ids: list[str]) -> DataFrame:
+    leader = F.min(F.struct(*ids)).alias("leader")
+    return members.groupBy("traits").agg(leader, F.count("*").alias("places"))

@@ -74,6 +74,7 @@ def top_pairs(
         served = served.drop("count")
     served = served.withColumnRenamed("fsq_lon", "fsq_lng")
     order += [F.asc_nulls_last(name) for name in ("osm_lat", "osm_lon", "fsq_lat", "fsq_lng")]
+    # The window holds the whole report, which the limit before it keeps small.
     first = (
         served.withColumns({name: nan_to_null(name) for name in _COORDINATES})
         .withColumn("report", F.expr(f"explode(array_repeat(1, int(least(copies, {limit}))))"))

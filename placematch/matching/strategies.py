@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from placematch.embeddings import NameEncoder
 from placematch.functions import scores
 from placematch.functions.geo import distance_km, kilometres
-from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
+from placematch.matching.lookalikes import Lookalikes
+from placematch.matching.pairs import NearbyPlaces, with_name_jaccard, with_scores
 from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.nearest import nearest_targets
 from placematch.operators.ranking import first_per_group
@@ -56,7 +57,8 @@ def best_weighted_partners(
     nearby: NearbyPlaces, encoder: NameEncoder, weights: Weights
 ) -> DataFrame:
     """Each feed place's partner of the highest ``weighted_score``, and its number of candidates."""
-    pairs = with_name_similarities(nearby.scored("name", "trigram_codes"), encoder)
+    places = Lookalikes(nearby, *scores.SCORE_FEATURES, "name", "trigram_codes")
+    pairs = with_name_similarities(with_scores(places.pairs, nearby.threshold_km), encoder)
     total = (
         weights.distance * scores.closeness(nearby.threshold_km)
         + weights.category * F.col("category_score")
@@ -65,10 +67,10 @@ def best_weighted_partners(
         + weights.meaning * F.greatest("name_cosine", F.lit(0.0))
     )
     standing = F.struct(-scores.in_steps(F.col("weighted_score"), 4), *OSM_ID, "weighted_score")
-    return (
+    return places.for_every_feed_place(
         pairs.withColumn("weighted_score", total)
         .groupBy("fsq_id")
-        .agg(F.min(standing).alias("best"), F.count("*").alias("candidates"))
+        .agg(F.min(standing).alias("best"), F.sum("osm_places").alias("candidates"))
         .select("fsq_id", "best.osm_type", "best.osm_id", "best.weighted_score", "candidates")
     )
 

@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from placematch.session import small_frame
 
@@ -22,15 +23,17 @@ class AgreementMixture:
     patterns: DataFrame
 
 
-def fit(pairs: DataFrame, flags: Sequence[str], iterations: int = 25) -> AgreementMixture:
+def fit(
+    pairs: DataFrame, flags: Sequence[str], copies: Column, iterations: int = 25
+) -> AgreementMixture:
     """Fit matches and non-matches, with independent flags, by expectation-maximisation.
 
-    Pairs with the same flags are interchangeable, so Spark counts the patterns in a single pass
-    and every iteration works on those few counts.
+    Each row stands for ``copies`` pairs. Pairs with the same flags are interchangeable, so Spark
+    counts the patterns in a single pass and every iteration works on those few counts.
     """
     if len(flags) > _MAX_FLAGS:
         raise ValueError(f"at most {_MAX_FLAGS} flags are supported")
-    counted = pairs.groupBy(*flags).count().collect()
+    counted = pairs.groupBy(*flags).agg(F.sum(copies)).collect()
     agrees = np.array([row[:-1] for row in counted], bool).reshape(-1, len(flags))
     counts = np.array([row[-1] for row in counted], float)
 

@@ -18,6 +18,7 @@ from placematch.functions.scores import (
     score_band,
 )
 from placematch.matching.labels import confusion_counts
+from placematch.matching.lookalikes import Lookalikes
 from placematch.matching.pairs import NearbyPlaces, mutual_best
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.matching.strategies import strategy_verdicts, with_name_similarities
@@ -47,11 +48,16 @@ def strategy_overlap(
 ) -> DataFrame:
     """Count the pairs within 100 metres by which of the five strategies select them."""
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), WIDE_THRESHOLD_M)
-    pairs = nearby.pairs("name", "match_name", "category", "trigram_codes")
+    pairs = Lookalikes(nearby, "name", "match_name", "category", "trigram_codes").pairs
     pairs = with_name_similarities(pairs, encoder or default_encoder(spark, data_dir))
     flags = {f"by_{name}": selects for name, selects in strategy_verdicts().items()}
-    counts = F.count("*").alias("pairs"), F.count_distinct("fsq_id").alias("fsq_places")
-    return pairs.withColumns(flags).groupBy(*flags).agg(*counts)
+    return (
+        pairs.withColumns(flags)
+        .groupBy(*flags, "fsq_id", "fsq_places")
+        .agg(F.expr("sum(fsq_places * osm_places) AS pairs"))
+        .groupBy(*flags)
+        .agg(F.sum("pairs").alias("pairs"), F.sum("fsq_places").alias("fsq_places"))
+    )
 
 
 def strategy_quality(

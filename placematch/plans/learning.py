@@ -11,8 +11,14 @@ from pyspark.sql import functions as F
 from placematch.embeddings import NameEncoder
 from placematch.functions.geo import kilometres
 from placematch.functions.reuse import settled
-from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME, WIDE_THRESHOLD_M
-from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
+from placematch.functions.scores import (
+    DEFAULT_THRESHOLD_M,
+    SCORE_FEATURES,
+    SIMILAR_NAME,
+    WIDE_THRESHOLD_M,
+)
+from placematch.matching.lookalikes import Lookalikes
+from placematch.matching.pairs import NearbyPlaces, with_name_jaccard, with_scores
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.models import (
     agreement_mixture,
@@ -86,8 +92,9 @@ def unsupervised_match_model(
         "same_contact": F.col("phone_website_score") == 1,
         "similar_name": F.col("name_jaccard") >= SIMILAR_NAME,
     }
-    pairs = with_name_jaccard(nearby.scored("trigram_codes")).withColumns(flags)
-    model = agreement_mixture.fit(pairs, list(flags), iterations)
+    pairs = Lookalikes(nearby, *SCORE_FEATURES, "trigram_codes").pairs
+    pairs = with_name_jaccard(with_scores(pairs, nearby.threshold_km)).withColumns(flags)
+    model = agreement_mixture.fit(pairs, list(flags), F.expr("fsq_places * osm_places"), iterations)
     (area or WorkArea.fresh(spark)).replace_table("agreement_model", model.parameters)
     return model.patterns
 

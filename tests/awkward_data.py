@@ -118,6 +118,8 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
     for number, (feed_row, map_row) in enumerate(zip(fsq[100:160], osm[100:160])):
         feed_row["phone"] = f"555 02{number:02}"
         map_row["tags"] = json.dumps(json.loads(map_row["tags"]) | {"phone": feed_row["phone"]})
+    fsq += [pick(fsq[:40]) | {"id": f"again{number}"} for number in range(30)]
+    osm += [pick(osm[:40]) | {"id": 1000 + number} for number in range(30)]
     pages = [landed(page, entry, number) | {"page_no": dice.randrange(5)} for number in range(24)]
     for record in pages[::2] + pages[1::4]:
         record["body"] = record["body"].replace('"next_cursor": null', '"next_cursor": "more"')

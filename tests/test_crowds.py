@@ -44,6 +44,13 @@ def test_a_stack_of_namesakes_is_one_entity(spark, mall):
     assert rows_of(entities) == [("fsq/f00000", 2 * HEIGHT - 1, 2 * HEIGHT - 1)]
 
 
+def test_one_place_under_many_ids_is_compared_once(spark, tmp_path):
+    feed = [fsq(f"f{number}", name="Beans") for number in range(HEIGHT)]
+    mapped = [osm(number, 10, name="Beans") for number in range(HEIGHT)]
+    best = pairs.weighted_pair_scores(spark, write_tables(tmp_path, fsq_raw=feed, osm_raw=mapped))
+    assert rows_of(best.groupBy("osm_id", "candidates").count()) == [(0, HEIGHT, HEIGHT)]
+
+
 def test_nearest_in_a_stack_are_the_lowest_ids(spark, mall):
     nearest = pairs.nearest_osm_places(spark, mall).groupBy("neighbor_no", "osm_id").count()
     assert rows_of(nearest) == [(1, 0, HEIGHT), (2, 1, HEIGHT), (3, 2, HEIGHT)]
