@@ -1,4 +1,4 @@
-"""Neighbourhood counts, gaps in supply and dense districts.
+"""Neighbourhood counts and gaps in supply.
 
 Places are first collapsed to distinct points with a weight. A mall with thousands of places on
 one point is then a single row, not millions of pairs.
@@ -12,39 +12,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import kilometres
-from placematch.operators.components import connected_components
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, close_quarters, prefixed
 from placematch.session import materialize
 
-_POINT = ["lat", "lon"]
+POINT = ["lat", "lon"]
 _MAX_SERVICES = 63
 
 
-class _Surroundings:
+class Surroundings:
     """Radius joins among stored points, which share one search for crowded cells."""
 
     def __init__(self, points: DataFrame, radius_m: float):
         self._join = RadiusJoin(kilometres(radius_m), "site", "other")
         sides = prefixed(points, "site"), prefixed(points, "other")
-        self._crowded = self._join.crowded_cells(*sides)
+        self.crowded = self._join.crowded_cells(*sides)
 
     def pairs(self, sites: DataFrame, others: DataFrame) -> DataFrame:
         """``sites`` under their own column names, each with the nearby ``other_`` rows."""
-        pairs = self._join.pairs(prefixed(sites, "site"), prefixed(others, "other"), self._crowded)
+        pairs = self._join.pairs(prefixed(sites, "site"), prefixed(others, "other"), self.crowded)
         return pairs.withColumnsRenamed({f"site_{name}": name for name in sites.columns})
 
 
 def count_competitors(places: DataFrame, radius_m: float) -> DataFrame:
     """For each located place with a category: its neighbours, its rivals and the nearest rival."""
-    site = [*_POINT, "category"]
+    site = [*POINT, "category"]
     places = materialize(places.where("lat IS NOT NULL").select("poi_key", *site))
     sites = materialize(places.groupBy(*site).agg(F.count("*").alias("places")))
     # Every site meets itself; that accounts for the other places on its point.
     is_rival = "other_category = category"
     is_another = "(lat != other_lat OR lon != other_lon OR other_places > 1)"
     counts = (
-        _Surroundings(sites, radius_m)
+        Surroundings(sites, radius_m)
         .pairs(sites.where("category IS NOT NULL"), sites)
         .groupBy(*site)
         .agg(
@@ -70,9 +69,9 @@ def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float)
     own_bit = sum(F.when(F.col("category") == name, bit).otherwise(0) for name, bit in bits.items())
     points = materialize(
         places.where("lat IS NOT NULL")
-        .groupBy(*_POINT)
+        .groupBy(*POINT)
         .agg(F.count("*").alias("places"), F.bit_or(own_bit).alias("own"))
-        .withColumn("quarters", close_quarters(*_POINT, kilometres(radius_m)))
+        .withColumn("quarters", close_quarters(*POINT, kilometres(radius_m)))
     )
     at_hand = points.groupBy("quarters").agg(F.bit_or("own").alias("offers"))
     points = materialize(lookup_join(points, at_hand, ["quarters"]).drop("quarters"))
@@ -82,9 +81,9 @@ def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float)
         prefixed(by_service.where("(own & service) != 0"), "other", "service"),
     )
     served = (
-        points.select(*_POINT, "places", "offers")
+        points.select(*POINT, "places", "offers")
         .union(found.select("site_lat", "site_lon", "site_places", "service"))
-        .groupBy(*_POINT, "places")
+        .groupBy(*POINT, "places")
         .agg(F.bit_or("offers").alias("offers"))
     )
     gaps = [
@@ -97,32 +96,3 @@ def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float)
     cell = F.expr("int(floor(100 * lat)) AS cell_y"), F.expr("int(floor(100 * lon)) AS cell_x")
     cells = served.groupBy(*cell).agg(F.sum("places").alias("places"), F.array(*gaps).alias("gaps"))
     return cells.select("cell_y", "cell_x", "places", F.inline("gaps"))
-
-
-def find_hotspots(places: DataFrame, radius_m: float, min_neighbors: int) -> DataFrame:
-    """Density clusters (DBSCAN) of located places: each place's ``role`` and hotspot.
-
-    A hotspot is named after its lowest core ``poi_key``; a border place between several takes
-    the lowest name.
-    """
-    places = materialize(places.where("lat IS NOT NULL").select("poi_key", *_POINT))
-    summary = F.min("poi_key").alias("point"), F.count("*").alias("places")
-    points = materialize(places.groupBy(*_POINT).agg(*summary))
-    surroundings = _Surroundings(points, radius_m)
-    points = materialize(
-        surroundings.pairs(points, points)
-        .groupBy(*points.columns)
-        .agg((F.sum("other_places") > min_neighbors).alias("is_core"))
-    )
-    cores, others = points.where("is_core"), points.where("NOT is_core")
-    links = surroundings.pairs(cores, cores).where("point <= other_point")
-    hotspots = connected_components(links.select("point", "other_point"))
-    cores = materialize(cores.join(hotspots.toDF("point", "hotspot_key"), "point"))
-    borders = surroundings.pairs(others, cores).groupBy(*others.columns)
-    borders = borders.agg(F.min("other_hotspot_key").alias("hotspot_key"))
-    members = materialize(cores.unionByName(borders))
-    sizes = members.groupBy("hotspot_key").agg(F.sum("places").alias("hotspot_places"))
-    sized = lookup_join(members, sizes, ["hotspot_key"], "inner")
-    role = "CASE is_core WHEN true THEN 'core' WHEN false THEN 'border' ELSE 'noise' END AS role"
-    labeled = lookup_join(places, sized, _POINT)
-    return labeled.selectExpr("poi_key", role, "hotspot_key", "hotspot_places")

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placematch.analytics.neighbourhoods import count_competitors, count_unserved, find_hotspots
+from placematch.analytics.hotspots import find_hotspots
+from placematch.analytics.neighbourhoods import count_competitors, count_unserved
 from placematch.functions.geo import degree_tile
 from placematch.functions.names import match_name
 from placematch.matching.merging import merge_places

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from placematch.analytics.hotspots import find_hotspots
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
 from placematch.plans import analytics, matches, merged, pairs
-from tests.support import fsq, osm, rows_of, write_tables
+from placematch.session import small_frame
+from tests.support import fsq, north, osm, rows_of, write_tables
 
 HEIGHT = 20_000
 
@@ -51,6 +53,19 @@ def test_one_place_under_many_ids_is_compared_once(spark, tmp_path):
     assert rows_of(best.groupBy("osm_id", "candidates").count()) == [(0, HEIGHT, HEIGHT)]
 
 
+def test_hotspots_that_touch_only_at_their_rims(spark, either_path):
+    """Dense lumps in a row, with gaps just under and just over the radius in turn."""
+    starts = [0, 69.9, 140, 209.9, 280, 349.9]
+    rows = [
+        (f"{lump}-{abs(step - 10):02}-{step:02}", 10 + north(start + step), 20.0)
+        for lump, start in enumerate(starts)
+        for step in range(21)
+    ]
+    found = find_hotspots(small_frame(spark, rows, "poi_key string, lat double, lon double"), 50, 4)
+    expected = [("core", f"{lump}-00-10", 42) for lump in (0, 2, 4)]
+    assert rows_of(found.drop("poi_key").distinct()) == expected
+
+
 def test_nearest_in_a_stack_are_the_lowest_ids(spark, mall):
     nearest = pairs.nearest_osm_places(spark, mall).groupBy("neighbor_no", "osm_id").count()
     assert rows_of(nearest) == [(1, 0, HEIGHT), (2, 1, HEIGHT), (3, 2, HEIGHT)]
