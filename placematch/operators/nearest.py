@@ -29,7 +29,7 @@ _LEAF_TARGETS = 256
 _LEVELS_PER_TREE = 4
 _DEEPEST_LEVEL = 8
 
-# Distances that agree to the millimetre are tied, so every bound leaves room for two.
+# Distances that agree to the millimetre may be tied, so every bound leaves room for two.
 _TIE_KM = 2e-6
 
 
@@ -40,12 +40,14 @@ def nearest_targets(
     tie_break: Sequence[str],
     on: Sequence[str] = (),
     near_km: float = 0.2,
+    tied_decimals: int = 6,
 ) -> DataFrame:
     """The ``count`` nearest targets of each distinct site, among those equal in ``on``.
 
     Both inputs have ``lat`` and ``lon``, and the ``tie_break`` columns identify a target. Returns
     ``on``, the site's ``lat`` and ``lon``, ``tie_break``, ``distance_km`` and ``neighbor_no``.
     ``near_km`` is the radius tried first; it affects the speed but never the result.
+    Distances that agree in ``tied_decimals``, six or more, are tied.
     """
     located = is_located("lat", "lon")
     sites = sites.where(located).selectExpr(*on, "lat AS site_lat", "lon AS site_lon").distinct()
@@ -58,7 +60,7 @@ def nearest_targets(
     site = sites.columns
 
     def closest(pairs: DataFrame) -> DataFrame:
-        order = [in_steps(F.col("distance_km")), *tie_break]
+        order = [in_steps(F.col("distance_km"), tied_decimals), *tie_break]
         pairs = pairs.select(*site, *tie_break, "distance_km")
         return top_per_group(pairs, site, order, count, "neighbor_no")
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 
 from placematch.analytics.hotspots import find_hotspots
+from placematch.analytics.neighbourhoods import count_competitors
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
 from placematch.plans import analytics, matches, merged, pairs
 from placematch.session import small_frame
-from tests.support import fsq, north, osm, rows_of, write_tables
+from tests.support import fsq, haversine_km, north, osm, rows_of, write_tables
 
 HEIGHT = 20_000
 
@@ -41,6 +42,21 @@ def test_competitors_in_a_stack(spark, mall):
     assert rows_of(counts.groupBy(*counts.columns).count()) == [expected]
 
 
+def test_competitors_in_lumps_that_the_radius_runs_through(spark, either_path):
+    spots = [start + step * 1.3 for start in (0, 100.4, 243.5, 900) for step in range(20)]
+    spots += [3 + step / 307 for step in range(400)]
+    kinds = ["cafe", "bar", None]
+    rows = [(f"{n:03}", 10 + north(at), 20.0, kinds[n % 3]) for n, at in enumerate(spots + [0] * 3)]
+    expected = []
+    for key, *point, kind in (row for row in rows if row[3]):
+        others = [(haversine_km(*point, *row[1:3]), row[3]) for row in rows if row[0] != key]
+        near = [(km, other_kind) for km, other_kind in others if km < 0.25]
+        rivals = [km for km, other_kind in near if other_kind == kind]
+        expected.append((key, kind, len(near), len(rivals), pytest.approx(min(rivals))))
+    places = small_frame(spark, rows, "poi_key string, lat double, lon double, category string")
+    assert rows_of(count_competitors(places, 250)) == expected
+
+
 def test_a_stack_of_namesakes_is_one_entity(spark, mall):
     entities = merged.multi_source_entities(spark, mall).groupBy("entity_key", "members").count()
     assert rows_of(entities) == [("fsq/f00000", 2 * HEIGHT - 1, 2 * HEIGHT - 1)]
