@@ -24,7 +24,7 @@ CHUNK_EDGES = 250_000
 
 
 def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> DataFrame:
-    """Label every node of a two-column table of text keys with the lowest node it is linked to.
+    """Label every node of a two-column table of keys with the lowest node it is linked to.
 
     Returns ``node`` and ``component``. No task holds more than about ``chunk_edges`` edges in
     memory, however large a component or a node's degree is.
@@ -78,15 +78,17 @@ def _contract(edges: DataFrame, chunk_edges: int) -> DataFrame:
             chunk.append(batch)
             size += batch.num_rows
             if size >= chunk_edges:
-                yield _stars(pa.Table.from_batches(chunk))
+                yield as_stars(pa.Table.from_batches(chunk))
                 chunk, size = [], 0
         if size:
-            yield _stars(pa.Table.from_batches(chunk))
+            yield as_stars(pa.Table.from_batches(chunk))
 
-    return edges.mapInArrow(contract_chunks, "node string, component string")
+    key = edges.schema["a"].dataType.simpleString()
+    return edges.mapInArrow(contract_chunks, f"node {key}, component {key}")
 
 
-def _stars(edges: pa.Table) -> pa.RecordBatch:
+def as_stars(edges: pa.Table) -> pa.RecordBatch:
+    """Replace the edges ``a``-``b`` by one from each node to the lowest node it is linked to."""
     ends = pa.chunked_array(edges["a"].chunks + edges["b"].chunks)
     nodes = pc.unique(ends).sort()
     a, b = np.split(pc.index_in(ends, nodes).to_numpy(), 2)

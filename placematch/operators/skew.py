@@ -156,6 +156,10 @@ def lookup_join(
     return HotKeys.find(rows, None, on, LOOKUP_SLICE_ROWS).join(rows, lookup, how)
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark narrow rows for broadcast if a count proves them few; otherwise leave them be."""
-    return F.broadcast(rows) if rows.count() <= MAX_BROADCAST_ROWS else rows
+def broadcast_if_small(rows: DataFrame, entries: Column | None = None) -> DataFrame:
+    """Mark narrow rows for broadcast if a count proves them few; otherwise leave them be.
+
+    A row that holds a list counts as its number of ``entries``.
+    """
+    size = rows.count() if entries is None else rows.agg(F.sum(entries)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_ROWS else rows
