@@ -1,7 +1,7 @@
 """Two independent descriptions of a document: what its text says, and what kind of page it is.
 
-* The content view has shares of character classes, how much the wording repeats, and which of a
-  list of telling terms occur.
+* The content view has shares of character classes, how much the wording repeats, and how often
+  the word stems of some learnt lexicons occur.
 * The page view never looks at a word. It has the declared language, source and size, the layout
   of the lines, and how well the page compresses.
 
@@ -40,8 +40,12 @@ _CHARACTER_CLASSES = (
     WHITE_SPACE,
 )
 
-# The G statistic that about one term in a million reaches by chance.
-_SIGNIFICANT = 24
+# A stem is the first few bytes of a word.
+_STEM_SIZES = (4, 5, 6, 7, 8)
+# The G statistic that about one stem in a hundred thousand reaches by chance.
+_SIGNIFICANT = 18
+
+Lexicon = tuple[bytes, ...]
 
 
 def with_metadata(docs: DataFrame) -> tuple[DataFrame, Restore]:
@@ -51,51 +55,56 @@ def with_metadata(docs: DataFrame) -> tuple[DataFrame, Restore]:
     return set_aside(docs, doc_id="bigint", text="string", **metadata)
 
 
-def telling_terms(labelled: DataFrame, most: int) -> list[bytes]:
-    """The terms of ``text`` whose presence depends most, and significantly, on ``label``."""
+def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
+    """The stems of ``text`` that point most, and significantly, to rows that are ``flagged``."""
 
     def count(block: pa.RecordBatch) -> dict:
-        words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
-        terms = words.strings().dictionary_encode()
-        pairs = np.sort(terms.indices.to_numpy() * np.int64(block.num_rows) + words.rows)
-        term, row = np.divmod(pairs[runs(pairs)[0]], block.num_rows)
-        positive = np.bincount(term, block["label"].to_numpy()[row])
-        return {"term": terms.dictionary, "n": np.bincount(term), "positive": positive}
+        rows, stems = _stems(Words(block["text"], NOT_ALPHANUMERIC, lower=True))
+        stems = stems.dictionary_encode()
+        pairs = np.sort(stems.indices.to_numpy() * np.int64(block.num_rows) + rows)
+        stem, row = np.divmod(pairs[runs(pairs)[0]], block.num_rows)
+        hits = np.bincount(stem, block["flagged"].to_numpy(zero_copy_only=False)[row])
+        return {"stem": stems.dictionary, "n": np.bincount(stem), "hits": hits}
 
     def log_likelihood(hits: str, n: str) -> str:
         parts = (hits, f"{n} - ({hits})")
         return " + ".join(f"nvl(({part}) * ln(try_divide({part}, {n})), 0)" for part in parts)
 
-    total, positives = labelled.selectExpr("count(*)", "nvl(sum(label), 0)").first()
-    apart = log_likelihood("positive", "n"), log_likelihood(f"{positives}D - positive", f"{total} - n")
-    evidence = f"2 * ({' + '.join(apart)} - ({log_likelihood(f'{positives}D', str(total))}))"
+    total, flagged = labelled.selectExpr("count(*)", "count_if(flagged)").first()
+    with_stem = log_likelihood("hits", "n")
+    without_stem = log_likelihood(f"{flagged} - hits", f"{total} - n")
+    together = log_likelihood(f"{flagged}", f"{total}")
     ranked = (
-        map_blocks(labelled, count, "term binary, n bigint, positive double")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("positive").alias("positive"))
-        .selectExpr("term", f"{evidence} AS evidence")
+        map_blocks(labelled, count, "stem bigint, n bigint, hits double")
+        .groupBy("stem")
+        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
+        .where(f"hits * {total} > n * {flagged}")
+        .selectExpr("stem", f"2 * ({with_stem} + {without_stem} - ({together})) AS evidence")
         .where(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), "term")
+        .orderBy(F.desc("evidence"), F.desc("stem"))
     )
-    return [bytes(row.term) for row in ranked.take(most)]
+    chosen: list[bytes] = []
+    for row in ranked.take(most * len(_STEM_SIZES) ** 2):
+        stem = row.stem.to_bytes(8, "little", signed=True).rstrip(b"\0")
+        if not any(stem.startswith(better) or better.startswith(stem) for better in chosen):
+            chosen.append(stem)
+    return tuple(chosen[:most])
 
 
-def describe(block: pa.RecordBatch, terms: tuple[bytes, ...]) -> dict[str, np.ndarray]:
+def describe(block: pa.RecordBatch, lexicons: tuple[Lexicon, ...]) -> dict[str, np.ndarray]:
     """Both views of a block of documents, each as a matrix with a row per document."""
     texts = utf8(block["text"])
-    views = {"content": _content_view(block, texts, terms), "page": _page_view(block, texts)}
+    views = {"content": _content_view(block, texts, lexicons), "page": _page_view(block, texts)}
     return {name: np.column_stack(parts).astype(np.float32) for name, parts in views.items()}
 
 
-def _content_view(block: pa.RecordBatch, texts: list[bytes], terms: tuple) -> list[np.ndarray]:
+def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) -> list[np.ndarray]:
     words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
     names, triples, per_word = words.names(), words.windows(3), 1 / np.maximum(words.counts, 1)
     letters = np.bincount(words.rows, words.ends - words.starts, len(texts))
     repeated_words, commonest = _repeats(words.rows, names, len(texts))
     repeated_triples, _ = _repeats(words.rows[triples], window_names(names, 3)[triples], len(texts))
-    term = pc.index_in(words.strings(), pa.array(terms, pa.binary())).fill_null(-1).to_numpy()
-    occurs = np.zeros((len(texts), len(terms)))
-    occurs[words.rows[term >= 0], term[term >= 0]] = 1
+    stems = _stems(words)
     return [
         np.array([_character_shares(text) for text in texts]),
         np.log1p(words.counts),
@@ -103,10 +112,31 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], terms: tuple) -> li
         repeated_words * per_word,
         commonest * per_word,
         repeated_triples * per_word,
-        occurs,
+        *(_lexicon_use(*stems, lexicon, per_word) for lexicon in lexicons),
     ]
 
 
+def _stems(words: Words) -> tuple[np.ndarray, pa.Array]:
+    """The text and the number of every stem of every word."""
+    sizes, rows, stems = words.ends - words.starts, [], []
+    for shorter, size in zip((0, *_STEM_SIZES), _STEM_SIZES):
+        longer = np.flatnonzero(sizes > shorter)
+        rows.append(words.rows[longer])
+        stems.append(words.prefixes(size)[longer])
+    return np.concatenate(rows), pa.array(np.concatenate(stems).view(np.int64))
+
+
+def _lexicon_use(rows: np.ndarray, stems: pa.Array, lexicon: Lexicon, per_word: np.ndarray):
+    """Presence and density of each stem of a lexicon, and of all of them together."""
+    known = np.array(lexicon, "S8").view("<i8")
+    entry = pc.index_in(stems, pa.array(known)).fill_null(-1).to_numpy()
+    counts = np.zeros((len(per_word), len(lexicon)))
+    np.add.at(counts, (rows[entry >= 0], entry[entry >= 0]), 1)
+    present, percent = counts > 0, 100 * counts * per_word[:, None]
+    totals = present.sum(axis=1), percent.sum(axis=1)
+    return np.column_stack([present, np.log1p(percent), *np.log1p(totals)])
+
+
 def _character_shares(text: bytes) -> list[float]:
     rest = text.translate(None, string.ascii_lowercase.encode())
     counts = (len(rest) - len(rest.translate(None, members)) for members in _CHARACTER_CLASSES)

@@ -34,7 +34,8 @@ def set_aside(rows: DataFrame, **used: str) -> tuple[DataFrame, Restore]:
 
     def restore(result: DataFrame) -> DataFrame:
         present = result.columns
-        replaced = {alias for alias, name in original.items() if name.lower() in present}
+        taken = set(present) - set(original)
+        replaced = {alias for alias, name in original.items() if name.lower() in taken}
         kept = [name for name in names if name in present and name not in replaced]
         ordered = kept + [name for name in present if name not in names]
         return result.select(*ordered).toDF(*(original.get(name, name) for name in ordered))

@@ -62,6 +62,7 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 @dataclass
 class TextBlock:
     number: int
+    tag: str
     text: str
     link_chars: int
 
@@ -106,8 +107,9 @@ class _Reader:
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(TextBlock(len(self.blocks), text, min(self._link_chars, len(text))))
-            self.stack[-1].children.append(self.blocks[-1])
+            parent, link_chars = self.stack[-1], min(self._link_chars, len(text))
+            self.blocks.append(TextBlock(len(self.blocks), parent.tag, text, link_chars))
+            parent.children.append(self.blocks[-1])
         self._parts, self._link_chars, self._muted = [], 0, []
 
     def open(self, tag: str, attributes: str) -> None:

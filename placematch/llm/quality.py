@@ -20,14 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import as_matrix, from_matrix
-from placematch.llm.document_views import MEASURES, VIEWS, describe, telling_terms, with_metadata
+from placematch.llm.document_views import (
+    MEASURES,
+    VIEWS,
+    Lexicon,
+    describe,
+    telling_stems,
+    with_metadata,
+)
 from placematch.llm.frames import extend_blocks, map_blocks
 from placematch.session import materialize
 
 # The label columns, each with the value that a document must have to be kept.
 WANTED = {"quality": 1, "toxic": 0}
 
-_TERMS_PER_LABEL = 32
+_STEMS_PER_LABEL = 32
 _KNOT_QUANTILES = (0.1, 0.5, 0.9, 0.97)
 _HELD_OUT = "pmod(xxhash64(doc_id, 'calibration'), 4) = 0"
 _PENALTY = 0.3
@@ -72,7 +79,7 @@ class QualityModel:
     pseudo-labels that each (label, view) received."""
 
     wanted: dict[str, int]
-    terms: tuple[bytes, ...]
+    lexicons: tuple[Lexicon, ...]
     models: dict[str, LabelModel]
     exchanged: tuple[dict[tuple[str, str], int], ...] = ()
 
@@ -96,18 +103,17 @@ def co_train(
     rows = rows.drop(*(name for name in rows.columns if name.startswith("_")))
     columns = {label: f"label_{number}" for number, label in enumerate(wanted)}
     sample = F.broadcast(materialize(_labelled_sample(labels, columns, max_labelled)))
-    fitting = materialize(rows.select("doc_id", "text").join(sample.where("NOT held_out"), "doc_id"))
-    found = (
-        telling_terms(
-            fitting.selectExpr("text", f"{column} AS label").where("label IS NOT NULL"),
-            _TERMS_PER_LABEL,
-        )
-        for column in columns.values()
+    # Copies of one flagged text would make every word in it look telling.
+    texts = rows.select("doc_id", "text").join(sample.where("NOT held_out"), "doc_id")
+    texts = materialize(texts.drop("doc_id").distinct())
+    flagged = (
+        texts.selectExpr("text", f"{columns[label]} != {value} AS flagged").dropna(subset="flagged")
+        for label, value in wanted.items()
     )
-    terms = tuple(sorted(set().union(*found)))
+    lexicons = tuple(telling_stems(labelled, _STEMS_PER_LABEL) for labelled in flagged)
 
     def store_views(block: pa.RecordBatch) -> dict:
-        views = {view: from_matrix(values) for view, values in describe(block, terms).items()}
+        views = {view: from_matrix(values) for view, values in describe(block, lexicons).items()}
         return {"doc_id": block["doc_id"], **views}
 
     schema = "doc_id bigint, content array<float>, page array<float>"
@@ -124,7 +130,7 @@ def co_train(
     for _ in range(rounds if models else 0):
         models, received = _exchange(pool, examples, models, confidence, weight)
         exchanged.append(received)
-    return QualityModel(dict(wanted), terms, models, tuple(exchanged))
+    return QualityModel(dict(wanted), lexicons, models, tuple(exchanged))
 
 
 def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -142,7 +148,7 @@ def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     scores = [name for of_label in names.values() for name in of_label]
 
     def judge(block: pa.RecordBatch) -> dict:
-        described, keep = describe(block, model.terms), np.ones(block.num_rows, bool)
+        described, keep = describe(block, model.lexicons), np.ones(block.num_rows, bool)
         columns = dict.fromkeys(scores, pa.nulls(block.num_rows, pa.float64()))
         for label, learnt in model.models.items():
             evidence = learnt.evidence(described)

@@ -54,16 +54,19 @@ class Words:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
         return pa.Array.from_buffers(pa.binary(), len(self), buffers)
 
+    def prefixes(self, size: int) -> np.ndarray:
+        """The first bytes of each word, at most eight, as a little-endian number."""
+        return self._bytes_at(self.starts, np.minimum(self.ends - self.starts, size))
+
     def names(self) -> np.ndarray:
         """A 64-bit hash of each whole word, the same in every task."""
-        chunks = np.ndarray(len(self.raw) - _CHUNK + 1, "<u8", self.raw, strides=(1,))
         sizes = self.ends - self.starts
-        names = mix(chunks[self.starts] & _CHUNK_MASKS[np.minimum(sizes, _CHUNK)])
+        names = mix(self._bytes_at(self.starts, sizes))
         long = np.flatnonzero(sizes > _CHUNK)
         owner, number = expand_ranges(np.ones_like(long), -(-sizes[long] // _CHUNK))
         word, skipped = long[owner], number * _CHUNK
-        mask = _CHUNK_MASKS[np.minimum(sizes[word] - skipped, _CHUNK)]
-        np.add.at(names, word, mix((chunks[self.starts[word] + skipped] & mask) ^ mix(number)))
+        chunks = self._bytes_at(self.starts[word] + skipped, sizes[word] - skipped)
+        np.add.at(names, word, mix(chunks ^ mix(number)))
         return mix(names + sizes.view(np.uint64))
 
     def windows(self, width: int) -> np.ndarray:
@@ -98,6 +101,10 @@ class Words:
             "removed_spans": self.spans(removed),
         }
 
+    def _bytes_at(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        chunks = np.ndarray(len(self.raw) - _CHUNK + 1, "<u8", self.raw, strides=(1,))
+        return chunks[starts] & _CHUNK_MASKS[np.minimum(sizes, _CHUNK)]
+
     def _stretches(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, first word and end of each maximal stretch of chosen words."""
         first, size = runs(chosen, self.rows)

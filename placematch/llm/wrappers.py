@@ -95,7 +95,8 @@ def decode(stored: bytes) -> Node:
 def page_expression(html: str | None, keep_text: bool) -> Node:
     """The expression of one page."""
     root, blocks = read_page(html)
-    article = _digest(max((block.text for block in blocks), key=len, default=""))
+    titles = (block.text for block in blocks if block.tag == "h1")
+    article = _digest("".join(titles) + max((block.text for block in blocks), key=len, default=""))
 
     def convert(part: Element | TextBlock) -> Node:
         if isinstance(part, Element):
