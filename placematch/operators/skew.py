@@ -8,6 +8,7 @@ keys first and cut them into slices. Slicing decides only where rows meet, never
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -29,6 +30,7 @@ _COUNTED_ROWS_PER_SLICE = 50
 _SLICES_PER_TASK = 4
 _TYPICAL_ROW_BYTES = 50
 _SLICES = "_key bigint, _left_slices bigint, _right_slices bigint"
+_UNHASHABLE = re.compile(r"\bmap<|\bvariant\b")
 
 
 @dataclass(frozen=True)
@@ -116,7 +118,8 @@ class HotKeys:
         return rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key"), how)
 
     def _sliced(self, rows: DataFrame, own: str, other: str) -> DataFrame:
-        marked, lot = self._look_up(rows, "left"), F.xxhash64(*rows.columns)
+        hashable = [name for name, kind in rows.dtypes if not _UNHASHABLE.search(kind)]
+        marked, lot = self._look_up(rows, "left"), F.xxhash64(*hashable)
         if self.has_copies:
             # Rows are dealt out in turn. Sorting makes a retried task deal them the same way.
             marked = marked.sortWithinPartitions(lot)
