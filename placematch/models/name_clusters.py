@@ -1,11 +1,14 @@
 """K-means clusters of name embeddings, for use as semantic blocks.
 
-Starting centres are fitted to a small sample. Lloyd passes over all names then refine them until
-hardly any name changes its cluster, which takes two or three passes from so good a start.
+Every step reads all names. Seeding is k-means|| (Bahmani et al., 2012): a few passes nominate
+names that lie far from the nominees so far, one more weighs each nominee by the names nearest to
+it, and the weighted nominees are reduced to the starting centres. Lloyd passes then refine those
+until hardly any name changes its cluster.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,39 +20,46 @@ from placematch.embeddings import DIMENSIONS
 from placematch.embeddings.arrays import to_matrix
 from placematch.session import small_frame
 
+log = logging.getLogger(__name__)
+
 MAX_CLUSTERS = 1_000
 
-_SAMPLE_NAMES = 12_000
-_SAMPLE_PASSES = 30
-_MAX_PASSES = 50
+_SEEDING_PASSES = 3
+_NOMINEES_PER_CLUSTER = 3
+_TRIALS_PER_CENTRE = 6
+_REDUCTION_PASSES = 20
 _SETTLED_SHARE = 0.02
 
 # Sums are taken in whole multiples of this step, so their order cannot change the result.
 _STEP = 2.0**-24
 
 
-def fit_centres(embedded: DataFrame, clusters: int, seed: int = 0) -> DataFrame:
+def fit_centres(
+    embedded: DataFrame, clusters: int, seed: int = 0, max_passes: int = 50
+) -> DataFrame:
     """Up to ``clusters`` centres for stored rows of distinct ``name`` and ``embedding``.
 
-    Embeddings of all zeros are ignored. The same names give the same centres in any order.
+    Each centre is the mean of all its names in the last pass. Embeddings of all zeros are
+    ignored. The same names give the same centres in any order.
     """
     if not 1 <= clusters <= MAX_CLUSTERS:
         raise ValueError(f"ask for between 1 and {MAX_CLUSTERS} clusters, not {clusters}")
-    centres = _starting_centres(_sample(embedded, seed), clusters, seed)
+    centres = np.empty((0, DIMENSIONS))
+    for turn in range(_SEEDING_PASSES):
+        nominees = _nominate(embedded, centres, _NOMINEES_PER_CLUSTER * clusters, f"{seed}, {turn}")
+        centres = np.vstack([centres, nominees])
     if len(centres):
-        means, _ = _lloyd_pass(embedded, centres, centres)
-        for _ in range(_MAX_PASSES):
-            next_means, moved_share = _lloyd_pass(embedded, means, centres)
-            if moved_share <= _SETTLED_SHARE:
-                break
-            centres, means = means, next_means
+        means, sizes, _ = _lloyd_pass(embedded, centres, centres[:1])
+        centres = _settled(embedded, _reduced(means, sizes, clusters, seed), max_passes)
     schema = "cluster_no int, centre array<double>"
     return small_frame(embedded.sparkSession, enumerate(centres.tolist()), schema)
 
 
 def with_cluster(embedded: DataFrame, centres: DataFrame) -> DataFrame:
     """Add the nearest centre's ``cluster_no`` to old or new names; null if all zeros."""
-    known = sorted(centres.limit(MAX_CLUSTERS).collect())
+    known = sorted(centres.take(MAX_CLUSTERS + 1))
+    if len(known) > MAX_CLUSTERS:
+        raise ValueError(f"there may be at most {MAX_CLUSTERS} centres")
     matrix = np.array([row.centre for row in known]).reshape(-1, DIMENSIONS)
 
     @F.arrow_udf("int")
@@ -66,27 +76,54 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return ((centres**2).sum(axis=1) - 2 * (points @ centres.T)).argmin(axis=1)
 
 
-def _sample(embedded: DataFrame, seed: int) -> np.ndarray:
-    drawn = embedded.where("exists(embedding, value -> value != 0)")
-    drawn = drawn.select(F.xxhash64(F.lit(seed), "name").alias("lot"), "embedding")
-    share = min(_SAMPLE_NAMES / max(drawn.count(), 1), 1)
-    sample = drawn.where(F.col("lot") <= (2 * share - 1) * 2.0**63).toArrow().sort_by("lot")
-    return to_matrix(sample["embedding"].combine_chunks(), DIMENSIONS)
+def _nominate(embedded: DataFrame, nominees: np.ndarray, count: int, salt: str) -> np.ndarray:
+    """Draw from all names, in proportion to their squared distance from the nominees so far.
 
+    Each name finishes a race after an exponential time at that rate, and the first ones win.
+    """
 
-def _starting_centres(points: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """K-means++ seeding and Lloyd passes on the sample."""
+    def race(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = to_matrix(batch["embedding"], DIMENSIONS).astype(np.float64)
+            nearest = nominees[_nearest(points, nominees)] if len(nominees) else 0
+            rate = np.square(points - nearest).sum(axis=1) * points.any(axis=1)
+            runners = np.flatnonzero(rate)
+            time = batch["draw"].to_numpy()[runners] / rate[runners]
+            first = np.argsort(time)[:count]
+            winners = batch["embedding"].take(runners[first])
+            yield pa.record_batch({"time": time[first], "point": winners})
+
+    draw = f"-ln((pmod(xxhash64({salt}, name), {2**52}) + 1) / {2**52}D) AS draw"
+    names = embedded.selectExpr(draw, "cast(embedding AS array<float>)")
+    winners = names.mapInArrow(race, "time double, point array<float>").orderBy("time").take(count)
+    return np.array([winner.point for winner in winners]).reshape(-1, DIMENSIONS)
+
+
+def _reduced(points: np.ndarray, weights: np.ndarray, clusters: int, seed: int) -> np.ndarray:
+    """Weighted, greedy k-means++ and Lloyd passes over the nominees."""
     random, chosen = np.random.default_rng(seed), []
     remoteness = np.full(len(points), 4.0)
-    while len(chosen) < clusters and remoteness.sum() > 0:
-        chosen.append(random.choice(len(points), p=remoteness / remoteness.sum()))
-        gaps = 2 - 2 * (points @ points[chosen[-1]])
-        remoteness = np.minimum(remoteness, np.where(gaps > 1e-5, gaps, 0))
+    while len(chosen) < clusters and (odds := weights * remoteness).any():
+        trials = random.choice(len(points), _TRIALS_PER_CENTRE, p=odds / odds.sum())
+        outcomes = np.minimum(remoteness, np.square(points - points[trials, None]).sum(axis=2))
+        best = (outcomes @ weights).argmin()
+        chosen.append(trials[best])
+        remoteness = outcomes[best]
     centres = points[chosen]
-    for _ in range(_SAMPLE_PASSES if chosen else 0):
-        members = np.eye(len(centres), dtype=points.dtype)[_nearest(points, centres)].T
+    for _ in range(_REDUCTION_PASSES):
+        members = np.eye(len(centres))[_nearest(points, centres)].T * weights
         centres = _means(members @ points, members.sum(axis=1), centres)
-    return centres.astype(np.float64)
+    return centres
+
+
+def _settled(embedded: DataFrame, centres: np.ndarray, max_passes: int) -> np.ndarray:
+    means, _, moved_share = _lloyd_pass(embedded, centres, centres[:1])
+    for _ in range(1, max_passes):
+        centres, (means, _, moved_share) = means, _lloyd_pass(embedded, means, centres)
+        if moved_share <= _SETTLED_SHARE:
+            return means
+    log.warning("name clusters have not settled: %.0f%% of names still move", 100 * moved_share)
+    return means
 
 
 def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndarray:
@@ -95,8 +132,8 @@ def _means(sums: np.ndarray, sizes: np.ndarray, if_empty: np.ndarray) -> np.ndar
 
 def _lloyd_pass(
     embedded: DataFrame, centres: np.ndarray, earlier: np.ndarray
-) -> tuple[np.ndarray, float]:
-    """The clusters' means, and the share of names that ``earlier`` centres put elsewhere."""
+) -> tuple[np.ndarray, np.ndarray, float]:
+    """The clusters' means and sizes, and the share of names that ``earlier`` put elsewhere."""
     # A row of totals per cluster: the sum of its embeddings, its size and its newcomers.
     shape = len(centres), DIMENSIONS + 2
 
@@ -108,11 +145,12 @@ def _lloyd_pass(
             nearest = _nearest(points, centres)
             moved = nearest != _nearest(points, earlier)
             rows = np.column_stack([np.rint(points / _STEP), np.ones(len(points)), moved])
-            totals += (np.eye(len(centres))[nearest].T @ rows).astype(np.int64)
+            for cluster in np.unique(nearest):
+                totals[cluster] += rows[nearest == cluster].sum(axis=0).astype(np.int64)
         yield pa.record_batch({"slot": np.arange(totals.size), "total": totals.ravel()})
 
     partials = embedded.select("embedding").mapInArrow(partial_totals, "slot bigint, total bigint")
     summed = partials.groupBy("slot").agg(F.sum("total").alias("total")).toArrow().sort_by("slot")
     totals = summed["total"].to_numpy().reshape(shape)
     sums, sizes, newcomers = totals[:, :DIMENSIONS] * _STEP, totals[:, -2], totals[:, -1]
-    return _means(sums, sizes, centres), newcomers.sum() / sizes.sum()
+    return _means(sums, sizes, centres), sizes, newcomers.sum() / sizes.sum()
