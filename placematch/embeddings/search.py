@@ -1,14 +1,17 @@
 """Approximate nearest names by embedding, without shuffling a single vector.
 
 Each embedding is projected on fixed random directions. Vectors at a small angle lean most
-strongly towards the same few directions, so the pairs among a vector's leading directions serve
+strongly towards the same few directions, so small sets of a vector's leading directions serve
 as join keys. The signs of the projections form a 512-bit sketch that rejects most chance meetings
 inside the join. Only the surviving pairs of names are encoded again, for their true cosine.
+Whether two names meet depends on those two alone, not on how many others there are.
 """
 
 from __future__ import annotations
 
+import json
 import math
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -26,10 +29,32 @@ from placematch.session import materialize, on_all_cores
 
 _SKETCH = [f"sketch_{word}" for word in range(8)]
 _SKETCH_BITS = 64 * len(_SKETCH)
+_SIMULATED_PAIRS = 2_000
 
-# (most names, directions, leading directions). More directions make smaller blocks; the number of
-# leading ones finds about 85% of the pairs at cosine 0.8, and nearly all from 0.85 up.
-_TUNINGS = ((200_000, 512, 8), (20_000_000, 1024, 9), (math.inf, 4096, 13))
+
+@dataclass(frozen=True)
+class Blocking:
+    """Two names meet if they share ``width`` of their leading random ``directions``.
+
+    More of either makes chance meetings rarer, at the price of more keys per name. ``recall`` is
+    the chance that a pair right at the least cosine meets; closer pairs nearly always do.
+    """
+
+    directions: int = 1024
+    width: int = 3
+    recall: float = 0.8
+
+    def leading(self, min_cosine: float) -> int:
+        """How many directions of each vector must count as leading, found on simulated pairs."""
+        if self.directions < _SKETCH_BITS or self.width < 1 or not 0 < self.recall < 1:
+            raise ValueError(f"need {_SKETCH_BITS} directions or more and a recall below 1: {self}")
+        random = np.random.default_rng(0)
+        one, noise = random.standard_normal((2, _SIMULATED_PAIRS, self.directions))
+        other = min_cosine * one + math.sqrt(1 - min_cosine**2) * noise
+        ranks = (np.argsort(np.argsort(-np.abs(along))) for along in (one, other))
+        shared_from = np.where(one * other > 0, np.maximum(*ranks) + 1, self.directions - 1)
+        needed = np.sort(shared_from)[:, self.width - 1]
+        return int(np.quantile(needed, self.recall, method="higher"))
 
 
 def nearest_names(
@@ -38,6 +63,7 @@ def nearest_names(
     encoder: NameEncoder,
     count: int,
     min_cosine: float,
+    blocking: Blocking = Blocking(),
     seed: int = 0,
 ) -> DataFrame:
     """Up to ``count`` target names per query name whose true cosine reaches ``min_cosine``.
@@ -47,15 +73,14 @@ def nearest_names(
     """
     names = queries.selectExpr("true is_query", "name").union(targets.selectExpr("false", "name"))
     names = materialize(on_all_cores(names, "name"))
-    total = names.count()
-    _, directions, leading = next(tuning for tuning in _TUNINGS if total <= tuning[0])
-    code = _code(F.col("embedding"), directions, leading, seed).alias("code")
+    leading = blocking.leading(min_cosine)
+    code = _code(F.col("embedding"), blocking.directions, leading, seed).alias("code")
     coded = encoder.with_embedding(names).select("is_query", "name", code)
     coded = materialize(coded.select("is_query", "name", "code.*")).where("vector_id IS NOT NULL")
     vectors = coded.groupBy("is_query", "vector_id", *_SKETCH, "leading")
     vectors = materialize(vectors.agg(F.min("name").alias("name")))
 
-    candidates = _candidates(vectors, leading, min_cosine)
+    candidates = _candidates(vectors, leading, blocking.width, min_cosine)
     compared = encoder.with_cosine(candidates, "query_name", "target_name")
     compared = compared.selectExpr("query_vector_id", "target_vector_id", "name_cosine AS cosine")
     close = settled(compared, "cosine").where(F.col("cosine") >= min_cosine)
@@ -64,7 +89,7 @@ def nearest_names(
     spellings = _side(coded, "target")
     spellings = top_per_group(spellings, ["target_vector_id"], ["target_name"], count, "_rank")
     order = [F.desc("cosine"), "target_name"]
-    named = close.join(spellings, "target_vector_id")
+    named = lookup_join(materialize(close), spellings, ["target_vector_id"], "inner")
     best = top_per_group(named, ["query_vector_id"], order, count, "neighbor_no")
     answered = lookup_join(_side(coded, "query"), best, ["query_vector_id"], "inner")
     return answered.select("query_name", "neighbor_no", "target_name", "cosine")
@@ -75,12 +100,15 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
     return prefixed(of_side, side, "block")
 
 
-def _candidates(vectors: DataFrame, leading: int, min_cosine: float) -> DataFrame:
-    blocks = ", ".join(
-        f"shiftleft(leading[{first}], 16) + leading[{second}]"
-        for first, second in combinations(range(leading), 2)
+def _candidates(vectors: DataFrame, leading: int, width: int, min_cosine: float) -> DataFrame:
+    choices = F.lit(json.dumps(list(combinations(range(leading), width))))
+    block = F.xxhash64(*(F.expr(f"leading[chosen[{at}]]") for at in range(width)))
+    blocked = (
+        on_all_cores(vectors.drop("name"), "vector_id")
+        .withColumn("chosen", F.explode(F.from_json(choices, "array<array<int>>")))
+        .withColumn("block", block)
+        .drop("leading", "chosen")
     )
-    blocked = vectors.selectExpr("*", f"explode(array({blocks})) AS block").drop("name", "leading")
     # Each bit differs with probability angle / pi. The margin loses 1% of the borderline pairs.
     flip = math.acos(min_cosine) / math.pi
     most_flips = _SKETCH_BITS * flip + 2.3 * math.sqrt(_SKETCH_BITS * flip * (1 - flip))
@@ -91,10 +119,10 @@ def _candidates(vectors: DataFrame, leading: int, min_cosine: float) -> DataFram
         .where(f"{flips} <= {math.ceil(most_flips)}")
         .select("query_vector_id", "target_vector_id")
         .distinct()
-        .join(_side(names, "target"), "target_vector_id")
     )
-    by_query = on_all_cores(survivors, "query_vector_id")
-    return by_query.join(_side(names, "query").hint("merge"), "query_vector_id")
+    for side in ("target", "query"):
+        survivors = lookup_join(materialize(survivors), _side(names, side), [f"{side}_vector_id"])
+    return on_all_cores(survivors, "query_vector_id", "target_vector_id")
 
 
 def _code(embedding: Column, directions: int, leading: int, seed: int) -> Column:

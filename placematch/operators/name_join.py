@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,10 @@ from placematch.session import materialize, materialize_all, on_all_cores
 
 _ROUNDING = 1e-9
 
+# Below this threshold the parts of a name are too small to tell it from others.
+_PARTITION_THRESHOLD = 0.75
+_DIFFERENCES_PER_GROUP = 4
+
 # Above this many trigrams a name has too many combinations, and is signed by single trigrams.
 _LONG_NAME = 64
 
@@ -34,12 +39,37 @@ def similar_names(
     """Every ``left_name`` and ``right_name`` whose ``jaccard`` reaches the threshold.
 
     Only names that are equal in the columns ``on`` are compared, and each input is distinct in
-    those and ``name``. With trigrams sorted from rare to common, the first few that two similar
-    names share must lie near the start of both, so the combinations of a name's leading trigrams
-    are signatures that miss no pair.
+    those and ``name``. The threshold decides which of two exact methods is the faster.
+    """
+    is_high = threshold >= _PARTITION_THRESHOLD
+    join = similar_names_by_partition if is_high else similar_names_by_prefix
+    return join(left, right, threshold, on)
+
+
+def similar_names_by_partition(
+    left: DataFrame, right: DataFrame, threshold: float, on: Sequence[str] = ()
+) -> DataFrame:
+    """``similar_names`` by partition signatures (Arasu et al., 2006).
+
+    If two sets differ in at most ``h`` trigrams and all trigrams are dealt into ``h + 2`` parts,
+    the sets agree on two whole parts. Such a signature covers much of a name, so it stays rare
+    however many names there are. ``h`` follows from the shorter name's size class.
+    """
+    names = _trigram_sets(left, right, threshold, on)
+    signed = _summarised(names, partial(_partition_signatures, threshold))
+    signed = signed.selectExpr("*", "size AS room", "explode(keys) AS signature")
+    return _verified_pairs(signed, threshold, on)
+
+
+def similar_names_by_prefix(
+    left: DataFrame, right: DataFrame, threshold: float, on: Sequence[str] = (), width: int = 2
+) -> DataFrame:
+    """``similar_names`` by combinations of ``width`` leading trigrams; wider ones are rarer.
+
+    With trigrams sorted from rare to common, the first few that two similar names share must lie
+    near the start of both.
     """
     names = _trigram_sets(left, right, threshold, on)
-    width = _signature_width(names.count())
     # At most 36**3 rows, whatever the number of names.
     counts = names.select(F.explode("codes").alias("code")).groupBy("code").count().toArrow()
     by_rarity = counts.sort_by([("count", "ascending")])["code"].combine_chunks()
@@ -56,17 +86,22 @@ def similar_names(
 
 
 def similar_names_by_minhash(
-    left: DataFrame, right: DataFrame, threshold: float, miss_rate: float = 0.03, seed: int = 0
+    left: DataFrame,
+    right: DataFrame,
+    threshold: float,
+    miss_rate: float = 0.03,
+    width: int = 6,
+    seed: int = 0,
 ) -> DataFrame:
     """Like ``similar_names``, but a pair right at the threshold is missed with ``miss_rate``.
 
-    Signatures are bands of MinHash values. They stay selective at low thresholds, where the
-    leading trigrams of a name no longer are. More similar pairs are missed far less often.
+    Signatures are bands of ``width`` MinHash values, which stay selective at low thresholds.
+    Wider bands meet less by chance, but more of them are needed for the same miss rate. More
+    similar pairs are missed far less often.
     """
     if not 0 < miss_rate < 1:
         raise ValueError(f"the miss rate must lie between 0 and 1, not {miss_rate}")
     names = _trigram_sets(left, right, threshold)
-    width = _signature_width(names.count()) + 3
     band_misses = max(1 - threshold**width, _ROUNDING)
     bands = math.ceil(math.log(miss_rate) / math.log(band_misses))
     keys = np.random.default_rng(seed).integers(2**64, size=(bands, width), dtype=np.uint64)
@@ -136,9 +171,33 @@ def _trigram_sets(
     return coded.where("size(codes) > 0")
 
 
-def _signature_width(names: int) -> int:
-    """Trigrams per signature: chance meetings grow with the square of the number of names."""
-    return 2 if names < 1_000_000 else 3 if names < 30_000_000 else 4
+def _size_class(sizes: np.ndarray, threshold: float) -> np.ndarray:
+    """The most trigrams in which a set differs from a similar, larger one; rounded up if many."""
+    most = np.floor(sizes * (1 - threshold) / threshold + _ROUNDING).astype(np.int64)
+    step = 1 << np.maximum(np.frexp(most)[1] - 3, 0)
+    return -(-most // step) * step
+
+
+def _partition_signatures(threshold: float, codes: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """For each set, the signatures of its own size class and of those of smaller partners."""
+    sizes, hashes = np.diff(offsets), _scramble(codes.to_numpy().astype(np.uint64))
+    smallest = _size_class(np.ceil(threshold * sizes - _ROUNDING), threshold)
+    own, owners, signatures = _size_class(sizes, threshold), [], []
+    for most in np.unique(_size_class(np.arange(sizes.max(initial=0) + 1), threshold)).tolist():
+        signs = (smallest <= most) & (most <= own)
+        # Long names are first cut into groups, one of which has only a few of the differences.
+        groups = most // (_DIFFERENCES_PER_GROUP + 1) + 1
+        parts = most // groups + 2
+        salts = _scramble(np.arange(groups * parts, dtype=np.uint64) + (most + 1 << 32))
+        sums, members = np.tile(salts, (signs.sum(), 1)), hashes[np.repeat(signs, sizes)]
+        rows = np.repeat(np.arange(len(sums)), sizes[signs])
+        np.add.at(sums, (rows, (members >> 32) % len(salts)), members)
+        sums, (first, second) = _scramble(sums).reshape(-1, parts), np.triu_indices(parts, 1)
+        signatures.append((sums[:, first] + sums[:, second]).ravel().view(np.int64))
+        owners.append(np.repeat(np.flatnonzero(signs), groups * len(first)))
+    order = np.argsort(owners := np.concatenate(owners), kind="stable")
+    starts = np.searchsorted(owners[order], np.arange(len(offsets))).astype(np.int32)
+    return pa.ListArray.from_arrays(starts, np.concatenate(signatures)[order])
 
 
 def _summarised(

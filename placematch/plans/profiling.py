@@ -172,7 +172,7 @@ def frequent_keys_approx(spark: SparkSession, data_dir: str, *, share: float = 0
 def blocking_key_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many comparisons each blocking key would cause, from counts alone.
 
-    A number beyond 64 bits is reported as the largest that fits.
+    A number beyond 64 bits stops the job, whether or not the session is in ANSI mode.
     """
     features = {**_KEY_FEATURES, "category": "category"}
     lists = {kind: f"array({name})" for kind, name in features.items()} | {"trigram": "trigrams"}
@@ -191,7 +191,8 @@ def blocking_key_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     placeholders = spark.range(len(lists), numPartitions=1).selectExpr("int(id)", "NULL", "NULL")
 
     def as_bigint(number: str) -> Column:
-        return F.expr(f"bigint(if({number} > {2**63 - 1}, {2**63 - 1}, {number}))")
+        overflow = f"raise_error(concat({number}, ' comparisons do not fit into 64 bits'))"
+        return F.expr(f"bigint(if({number} > {2**63 - 1}, {overflow}, {number}))")
 
     return (
         blocks.union(placeholders)

@@ -4,6 +4,7 @@ from collections import defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from placematch.embeddings import (
@@ -13,6 +14,8 @@ from placematch.embeddings import (
     sentence_model,
     word_vector_encoder,
 )
+from placematch.embeddings.arrays import to_list_array
+from placematch.embeddings.search import Blocking
 from placematch.errors import BadInputError
 from placematch.models import name_clusters
 from placematch.plans import blocking, features, learning, sql
@@ -89,13 +92,15 @@ def test_name_embeddings_equal_their_statement(spark, sample_dir, true_vectors):
     np.testing.assert_allclose(found["embedding"], expected, atol=1e-6)
 
 
-def test_nearest_names_recall(spark, sample_dir, true_vectors):
+@pytest.mark.parametrize("setting", [Blocking(), Blocking(512, 2), Blocking(4096, 2)])
+def test_nearest_names_recall(spark, sample_dir, true_vectors, setting):
     feed, mapped = (
         run_sql(sample_dir, f"SELECT DISTINCT name FROM {table}")["name"].drop_null().to_pylist()
         for table in ("fsq_raw", "osm_raw")
     )
     targets, answers = np.array([true_vectors[name] for name in mapped]), defaultdict(list)
-    for row in sorted(blocking.nearest_names_by_embedding(spark, sample_dir).collect()):
+    found = blocking.nearest_names_by_embedding(spark, sample_dir, blocking=setting)
+    for row in sorted(found.collect()):
         true_cosine = true_vectors[row.fsq_name] @ true_vectors[row.osm_name]
         assert row.cosine >= 0.8 and row.cosine == pytest.approx(true_cosine, abs=1e-6)
         answers[row.fsq_name].append(row.cosine)
@@ -128,3 +133,18 @@ def test_fewer_embeddings_than_clusters(spark, vectors):
     assigned = name_clusters.with_cluster(rows, name_clusters.fit_centres(rows, 40)).collect()
     clusters = {row.cluster_no for row in assigned} - {None}
     assert len(clusters) == len({tuple(values) for values in vectors if any(values)})
+
+
+def test_every_name_shapes_the_centres(spark, caplog):
+    """Two huge groups and one lone name, which a sample would miss."""
+    points = np.zeros((30_001, DIMENSIONS), np.float32)
+    groups = np.append(np.arange(30_000) % 2, 2)
+    points[np.arange(len(points)), groups] = 1
+    points[:, 3] = np.random.default_rng(0).normal(0, 0.003, len(points))
+    names = np.arange(len(points)).astype(str)
+    table = pa.table({"name": names, "embedding": to_list_array(points)})
+    rows = spark.createDataFrame(table).checkpoint()
+    centres = [centre for _, centre in name_clusters.fit_centres(rows, 3, max_passes=1).collect()]
+    means = [points[groups == group].mean(axis=0, dtype=float) for group in range(3)]
+    np.testing.assert_allclose(sorted(centres, reverse=True), means, atol=1e-7)
+    assert "not settled" in caplog.text

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import product
 
 import pytest
@@ -28,23 +29,28 @@ def similarity(left: str, right: str) -> float:
     return len(a & b) / max(len(a | b), 1)
 
 
-@pytest.mark.parametrize("threshold, width", [(0.8, 2), (0.8, 4), (0.5, 2), (0.7, 3), (1.0, 2)])
-def test_exact_join_misses_nothing(spark, monkeypatch, threshold, width):
-    monkeypatch.setattr(name_join, "_signature_width", lambda names: width)
+@pytest.mark.parametrize(
+    "threshold, width",
+    [(0.8, 2), (0.8, 4), (0.5, 2), (0.7, 3), (1.0, 2), (0.5, None), (0.8, None), (1.0, None)],
+)
+def test_exact_joins_miss_nothing(spark, threshold, width):
+    by_prefix = partial(name_join.similar_names_by_prefix, width=width)
+    join = by_prefix if width else name_join.similar_names_by_partition
     left, right = variants(1), variants(2)
     frames = (small_frame(spark, zip(names), "name string") for names in (left, right))
     scored = ((a, b, similarity(a, b)) for a, b in product(left, right))
     expected = [pair for pair in scored if pair[2] >= threshold]
-    assert rows_of(name_join.similar_names(*frames, threshold)) == expected
+    assert rows_of(join(*frames, threshold)) == expected
 
 
-def test_minhash_finds_nearly_all_true_pairs_and_no_others(spark, sample_dir):
+@pytest.mark.parametrize("band_width", [4, 6, 8])
+def test_minhash_finds_nearly_all_true_pairs_and_no_others(spark, sample_dir, band_width):
     query = f"""
         SELECT fsq_name, osm_name, jaccard FROM ({sql.statement("name_overlaps")})
         WHERE jaccard >= 0.7 AND fsq_name <> osm_name
     """
     true_pairs = set(zip(*run_sql(sample_dir, query).to_pydict().values()))
-    found = rows_of(similar_names_approx(spark, sample_dir))
+    found = rows_of(similar_names_approx(spark, sample_dir, band_width=band_width))
     assert len(found) == len(set(found)) and set(found) <= true_pairs
     assert len(found) >= 0.96 * len(true_pairs)
-    assert rows_of(similar_names_approx(spark, sample_dir)) == found
+    assert rows_of(similar_names_approx(spark, sample_dir, band_width=band_width)) == found
