@@ -33,6 +33,29 @@ def json_object(text: Column, *fields: str) -> Column:
     return _parse_whole(text, f"struct<{', '.join([*fields, f'{_END} boolean'])}>")
 
 
+def json_entries(text: Column, key: str, entries: Column) -> Column:
+    """The JSON text of each entry of the list ``key``, given those ``entries`` read as strings.
+
+    Reading them so removes a string's quotes, after which one that holds JSON looks like an
+    object. It needs escaped quotes for that; texts with any are read once more, with a space
+    after every quote, which marks the entries that are strings.
+    """
+    marked = json_object(F.replace(text, F.lit('"'), F.lit('" ')), f"` {key}` array<string>")
+
+    def quoted_if_string(entry: Column, marked_entry: Column) -> Column:
+        quoted = F.regexp_replace(F.to_json(F.array(entry)), r"\A\[|\]\z", "")
+        return F.when(marked_entry.startswith(" "), quoted).otherwise(entry)
+
+    may_deceive = text.rlike(r'\\(?:"|u0022)(?:\s|\\[nrt])*(?::|\\u00)')
+    restored = F.zip_with(entries, marked[f" {key}"], quoted_if_string)
+    return F.when(may_deceive, restored).otherwise(entries)
+
+
+def json_entry(entry: Column, schema: str) -> Column:
+    """The declared fields of one of ``json_entries``; all null unless it is an object."""
+    return F.from_json(entry, schema, _STRICT)
+
+
 def json_map(text: Column) -> Column:
     """A map from keys to variants; null unless the text is one complete JSON object."""
     return _parse_whole(text, "map<string, variant>")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placematch.functions.json_text import number_value, string_value
+from placematch.functions.json_text import json_entry, number_value, string_value
 from placematch.functions.reuse import settled
 from placematch.operators.ranking import first_per_group, top_per_group
 from placematch.operators.skew import lookup_join
@@ -14,8 +14,6 @@ from placematch.sources.landing import open_bodies
 
 DEFAULT_RESULT_LIMIT = 50
 
-# Entries stay text at first and are parsed one by one, so that a malformed one harms no other.
-_PAGE_FIELDS = ("results array<string>", "context struct<next_cursor string>")
 _ENTRY_SCHEMA = """
     fsq_id variant, name variant, website variant, tel variant,
     geocodes struct<main struct<latitude variant, longitude variant>>,
@@ -29,7 +27,7 @@ RECENCY = ["fetched_at", "page_id", "entry_no"]
 
 def open_pages(landed: DataFrame) -> DataFrame:
     """Landed pages with their parsed ``document``, or the ``problem`` that prevents it."""
-    return open_bodies(landed, *_PAGE_FIELDS)
+    return open_bodies(landed, "results", "context struct<next_cursor string>")
 
 
 def rejected_pages(pages: DataFrame) -> DataFrame:
@@ -41,7 +39,7 @@ def page_places(pages: DataFrame) -> DataFrame:
     """One row per entry of the opened pages: where it came from and the raw place columns."""
     origin = ["run_id", "fetched_at", "page_id"]
     entries = pages.select(*origin, F.posexplode("document.results").alias("entry_no", "text"))
-    entries = entries.withColumn("entry", F.from_json("text", _ENTRY_SCHEMA))
+    entries = entries.withColumn("entry", json_entry(F.col("text"), _ENTRY_SCHEMA))
     entry, empty = F.col("entry"), F.lit("")
     labels = F.transform(
         entry["categories"],

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placematch.functions.json_text import json_object
+from placematch.functions.json_text import json_entries, json_object
 from placematch.functions.reuse import settled
 from placematch.sources.tables import SCHEMAS
 
@@ -32,13 +32,18 @@ def stream_landed(
     return reader.options(**JSON_OPTIONS).json(folder)
 
 
-def open_bodies(responses: DataFrame, *fields: str) -> DataFrame:
+def open_bodies(responses: DataFrame, entries: str, *fields: str) -> DataFrame:
     """Replace ``body`` by the parsed ``document`` and a ``problem``; exactly one is null.
 
-    The problem is 'failed' without status 200, and 'unreadable' if the body is not one complete
-    JSON object.
+    The document has the given fields and the list ``entries``, whose entries stay JSON text so
+    that a malformed one harms no other. The problem is 'failed' without status 200, and
+    'unreadable' if the body is not one complete JSON object.
     """
     answered = F.col("http_status").eqNullSafe(200)
-    parsed = responses.withColumn("document", json_object(F.when(answered, F.col("body")), *fields))
-    problem = F.when(~answered, "failed").when(F.isnull("document"), "unreadable")
-    return settled(parsed.drop("body"), "document").withColumn("problem", problem)
+    body, document = F.col("body"), F.col("document")
+    parsed = json_object(F.when(answered, body), f"{entries} array<string>", *fields)
+    typed = document.withField(entries, json_entries(body, entries, document[entries]))
+    opened = settled(responses.withColumn("document", parsed), "document")
+    opened = settled(opened.withColumn("document", typed).drop("body"), "document")
+    problem = F.when(~answered, "failed").when(document.isNull(), "unreadable")
+    return opened.withColumn("problem", problem)

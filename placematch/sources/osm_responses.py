@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions.json_text import integer_value, last_value, number_value, string_value
+from placematch.functions.json_text import (
+    integer_value,
+    json_entry,
+    last_value,
+    number_value,
+    string_value,
+)
 from placematch.functions.reuse import settled
 from placematch.operators.ranking import first_per_group
 from placematch.sources.landing import open_bodies
@@ -25,13 +31,13 @@ RECENCY = ["fetched_at", "response_id", "entry_no"]
 
 def open_responses(landed: DataFrame) -> DataFrame:
     """Landed responses with their parsed ``document``, or the ``problem`` that prevents it."""
-    return open_bodies(landed, "elements array<string>")
+    return open_bodies(landed, "elements")
 
 
 def _elements(responses: DataFrame) -> DataFrame:
     origin = ["run_id", "fetched_at", "response_id", "http_status"]
     entries = responses.select(*origin, F.posexplode("document.elements").alias("entry_no", "text"))
-    entries = entries.withColumn("element", F.from_json("text", _ELEMENT_SCHEMA))
+    entries = entries.withColumn("element", json_entry(F.col("text"), _ELEMENT_SCHEMA))
     return settled(entries, "element").withColumns(
         {"id": integer_value(F.col("element.id")), "type": string_value(F.col("element.type"))}
     )

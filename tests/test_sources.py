@@ -99,6 +99,25 @@ def test_export_cells_survive_and_missing_columns_are_refused(area, tmp_path):
         raw_files.ingest_fsq_export(area, write_csv(tmp_path / "partial.csv", [cells]))
 
 
+@pytest.mark.parametrize("row_end", ["\r\n", "\n"])
+def test_one_export_file_keeps_its_line_breaks_and_is_mapped_in_parallel(area, tmp_path, row_end):
+    lines = [",".join(column_names("fsq_export")), *(f'{n},"x\r\ny\nz",,,,,,7' for n in range(99))]
+    (tmp_path / "export.csv").write_bytes(row_end.join([*lines, ""]).encode())
+    places = raw_files.ingest_fsq_export(area, str(tmp_path / "export.csv"))
+    assert rows_of(places, "name", "phone") == [("x\r\ny\nz", "7")] * 99
+    assert len(places.inputFiles()) >= area.spark.sparkContext.defaultParallelism
+
+
+def test_a_string_that_holds_json_is_no_place(area, tmp_path):
+    ghosts = [json.dumps(entry("ghost")), "{'fsq_id': 'ghost'}", [entry("ghost")]]
+    escaped = r'{"results": ["\u007b\u0022fsq_id\u0022 \u003a\u0022ghost\u0022}"]}'
+    pages = page(1, 0, *ghosts, entry("real", name='a "b": c')), page(2, 0, body=escaped)
+    places = raw_files.ingest_fsq_pages(area, land(tmp_path / "pages", *pages))
+    assert rows_of(places, "id", "name") == [("real", 'a "b": c'), *[(None, None)] * 4]
+    landed = land(tmp_path / "map", response(1, 0, json.dumps(element(1)), element(2)))
+    assert rows_of(raw_files.ingest_osm_responses(area, landed), "entry_no", "id") == [(1, 2)]
+
+
 def test_runs_stop_at_their_first_reason(spark, area, tmp_path):
     two = entry("a"), entry("b")
     pages = [
