@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -49,6 +49,15 @@ class Sources:
     box: Box | None = None
     search_term: str = DEFAULT_SEARCH_TERM
 
+    def origin(self, table: str) -> str | None:
+        """The settings that decide a raw table's rows; None if they name no place to read."""
+        is_feed = table == "fsq_raw"
+        feed = self.fsq_export, self.fsq_file, self.fsq_pages
+        mapped = self.osm_file, self.osm_responses
+        locations = feed if is_feed else mapped
+        selection = self.box and (*map(float, astuple(self.box)), is_feed and self.search_term)
+        return repr((locations, selection)) if any(locations) else None
+
 
 def reconcile(
     area: WorkArea,
@@ -62,11 +71,17 @@ def reconcile(
 
     Finished tables of the stages before ``redo_from`` are reused. The later ones are withdrawn
     before any work starts, so a run that stops half-way leaves nothing stale beside its results.
+    A raw table is also loaded anew if ``sources`` name other files or another box than before.
     """
     kilometres(threshold_m)
     if not {redo_from, stop_after} <= set(STAGES):
         raise ValueError(f"the stages are {', '.join(STAGES)}")
     spark, order = area.spark, list(STAGES)
+    origins = {table: sources.origin(table) for table in STAGES["raw"]}
+    changed = {name for name, new in origins.items() if new and area.has_other_origin(name, new)}
+    for table in changed:
+        log.warning("the sources of %s have changed, so it is loaded again", table)
+        area.drop_table(table)
     unfinished = [stage for stage in order if not all(map(area.has_table, STAGES[stage]))]
     first_stale = min([order.index(redo_from), *(order.index(stage) + 1 for stage in unfinished)])
     for stage in reversed(order[first_stale:]):
@@ -74,6 +89,11 @@ def reconcile(
             area.drop_table(table)
     register_sql_functions(spark)
 
+    def raw(table: str) -> None:
+        _load(area, table, sources, refetch=redo_from == "raw" or table in changed)
+        if origins[table]:
+            area.record_origin(table, origins[table])
+
     def features(source: str) -> None:
         store_features(area, source, area.table(f"{source}_raw"), encoder or HashedTrigramEncoder())
 
@@ -86,8 +106,8 @@ def reconcile(
         area.replace_table("candidate_pairs_scored", score_candidates(*inputs, threshold_m))
 
     builders = {
-        "fsq_raw": partial(_load, area, "fsq_raw", sources, refetch=redo_from == "raw"),
-        "osm_raw": partial(_load, area, "osm_raw", sources, refetch=redo_from == "raw"),
+        "fsq_raw": partial(raw, "fsq_raw"),
+        "osm_raw": partial(raw, "osm_raw"),
         "fsq_features": partial(features, "fsq"),
         "osm_features": partial(features, "osm"),
         "candidate_pairs": candidates,

@@ -9,6 +9,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placematch.session import in_parallel, shared_folder
@@ -20,6 +21,7 @@ log = logging.getLogger(__name__)
 
 _GENERATION_NAME = re.compile(r"generation-(\d{4})")
 _DROPPED = "-dropped"
+_VERSIONS_KEPT = 2
 _PLAIN_NAME = re.compile(r"[a-z][a-z0-9_]*")
 
 
@@ -36,8 +38,9 @@ class WorkArea:
         self.spark = spark
         # The catalog would take a relative path as relative to the warehouse.
         self.root = Folder(spark, root).absolute()
-        self.database = f"placematch_{hashlib.sha256(self.root.path.encode()).hexdigest()[:16]}"
+        self.database = f"placematch_{_digest(self.root.path)}"
         self._opened: dict[str, DataFrame] = {}
+        self._written: dict[str, list[OwnFolder]] = {}
         generations = self._generations()
         self._folder = self.root / generations[-1] if generations else self._start_generation()
         location = _sql_text((self.root / "database").path)
@@ -87,12 +90,40 @@ class WorkArea:
         """Store ``rows`` as the table ``name`` and return the stored table.
 
         ``check`` sees the written rows before anyone else does. If it raises, or the write
-        fails, the previous version stays in force.
+        fails, the previous version stays in force. That version also outlasts its replacement,
+        for readers that still have it open; older ones are deleted if this object wrote them.
         """
         version = draft_version(self._table_folder(name), rows)
         if check is not None:
             check(self.spark.read.schema(rows.schema).parquet(version.path))
-        return self._register(name, publish(version), rows.schema)
+        stored = self._register(name, publish(version), rows.schema)
+        written = self._written.setdefault(name, [])
+        written.append(version)
+        while len(written) > _VERSIONS_KEPT:
+            written.pop(0).remove()
+        return stored
+
+    def append_batch(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the feed ``name`` as its next batch, all or nothing, and return them."""
+        version = publish(draft_version(self._folder / "feeds" / _plain(name), rows))
+        return self.spark.read.schema(rows.schema).parquet(version.path)
+
+    def feed(self, name: str) -> DataFrame:
+        """All rows of a feed, each with its ``batch_no``; later batches have higher numbers."""
+        batches = [batch.path for batch in finished_versions(self._folder / "feeds" / _plain(name))]
+        if not batches:
+            raise FileNotFoundError(f"work area {self.root.path} has no feed {name}")
+        number = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1).cast("int")
+        return self.spark.read.parquet(*batches).withColumn("batch_no", number)
+
+    def record_origin(self, name: str, origin: str) -> None:
+        """Remember what the table ``name`` was made from."""
+        publish(next_version(self._folder / "origins" / _plain(name), f"-{_digest(origin)}"))
+
+    def has_other_origin(self, name: str, origin: str) -> bool:
+        """Whether the table is known to have last been made from something else."""
+        last = next(finished_versions(self._folder / "origins" / _plain(name)), None)
+        return last is not None and not last.path.endswith(_digest(origin))
 
     def drop_table(self, name: str) -> None:
         """Withdraw a table if it exists. Its files stay, but no session will read them again."""
@@ -104,8 +135,8 @@ class WorkArea:
         """Drop all tables and file outputs, and return the names of the dropped tables.
 
         The area moves on to an empty generation folder. The old one is deleted if this process
-        created it. One left by an earlier run is never read again, and is logged for the
-        storage's retention rules to collect.
+        created it. One left by an earlier run is never read again, and joins the
+        ``retired_folders``.
         """
         tables = self.spark.catalog.listTables(self.database)
         listed = {table.name for table in tables if not table.isTemporary}
@@ -120,6 +151,10 @@ class WorkArea:
         log.info("purged %s, dropping tables %s", self.root.path, dropped)
         return dropped
 
+    def retired_folders(self) -> list[str]:
+        """What purges have left on disk for the owner, or a retention rule, to delete."""
+        return [(self.root / name).path for name in self._generations()[:-1]]
+
     def _generations(self) -> list[str]:
         return [name for name in self.root.names() if _GENERATION_NAME.fullmatch(name)]
 
@@ -147,6 +182,10 @@ class WorkArea:
         return self._opened[version.path]
 
 
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()[:16]
+
+
 def _plain(name: str) -> str:
     if not _PLAIN_NAME.fullmatch(name):
         raise ValueError(f"{name!r} is not a name of lower-case letters, digits and underscores")

@@ -140,12 +140,12 @@ def refresh_merged(
     fetches: Fetches,
     threshold_m: float = DEFAULT_THRESHOLD_M,
 ) -> DataFrame:
-    """Store the change feed that the fetches cause, then merge it into the merged ``table``.
+    """Append the changes that the fetches cause to the change feed, then merge them into ``table``.
 
     ``fetches`` are all those since the ``old`` snapshots. Wherever a fetched place is or was, it
     can change first choices within one threshold, and so matches within two; judging those takes
     the places within four. The feed is stored first, so a job that stops half-way finds the same
-    changes again.
+    changes again. Earlier batches stay, however often the job is repeated.
     """
     former = _points(old, "centre").join(fetches.keys, "place_key", "left_semi")
     centres = former.union(_points(fetches.sightings, "centre"))
@@ -161,6 +161,6 @@ def refresh_merged(
         area.spark, affected_keys, lambda: merge_places(local, threshold_m)
     )
     before, after = (rows.join(affected, "poi_key", "left_semi") for rows in (table.read(), merged))
-    feed = area.replace_table("merged_place_changes", merged_changes(before, after))
+    feed = area.append_batch("merged_place_changes", merged_changes(before, after))
     table.merge(feed.withColumn(DELETED, F.col("change_kind") == "delete"))
     return feed

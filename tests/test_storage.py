@@ -91,6 +91,15 @@ def test_purge_retires_but_does_not_delete_an_earlier_runs_files(spark, area):
     assert later.purge() == ["numbers"]
     assert reopened(later).table_names() == [] and not Path(later.path("raw")).exists()
     assert Path(area.path("raw")).exists()
+    assert [area.path("raw").startswith(folder) for folder in later.retired_folders()] == [True]
+
+
+def test_replacing_frees_the_older_versions_of_this_run(spark, area):
+    area.replace_table("numbers", spark.range(1))
+    later = reopened(area)
+    for rows in range(2, 6):
+        later.replace_table("numbers", spark.range(rows))
+    assert sorted(int(v.name[1:]) for v in Path(area.root.path).rglob("v0*")) == [1, 4, 5]
 
 
 @pytest.mark.parametrize("name", ["../outside", "a.b", "", "/"])

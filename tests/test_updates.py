@@ -92,3 +92,4 @@ def test_refreshes_follow_a_wandering_place(spark, area, tmp_path):
         stored = area.keyed_table("merged_places", "poi_key").read().toArrow()
         assert_same_table(stored, run_sql(data, sql.statement("merged_after_fetches")))
     assert updates.refresh_merged_places(spark, data, area=area).isEmpty()
+    assert set(rows_of(area.feed("merged_place_changes"), "batch_no")) == {(1,), (2,), (3,)}
