@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from itertools import cycle
 
@@ -11,15 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.operators.components import with_components
-from placematch.operators.ranking import Order, first_per_group
+from placematch.operators.ranking import Order, first_per_group, number_rows_in_ranges
 from placematch.operators.skew import lookup_join
-from placematch.session import materialize
+from placematch.session import materialize, union_all
 
 TASK_EDGES = 1_000_000
 
-# What survives one turn is tightly knit, and searching it for components again rarely pays.
-_EXTRA_LEADING_STEPS = 4
-
 
 def mutual_firsts(
     edges: DataFrame, left: Sequence[str], right: Sequence[str], order: Order
@@ -41,35 +37,33 @@ def greedy_matching(edges: DataFrame, order: Order, task_edges: int = TASK_EDGES
     """The edges that a single walk through all of them in ``order`` would accept.
 
     Ends are text keys in the columns ``left`` and ``right``, and no key is used on both sides.
-    Three steps take turns until no edge is left, each deciding only what the walk would decide:
-    mutual firsts settle most edges anywhere, the leading edges guarantee progress on long chains,
-    and components that fit a task are walked in parallel.
+    Connected components are walked side by side. Of one that is too large for a task, the first
+    ``task_edges`` edges are walked, in turns with its mutual firsts; both decide only what the
+    single walk would.
     """
 
+    def walk_components(open_edges: DataFrame) -> DataFrame:
+        large = open_edges.groupBy("component").count().where(F.col("count") > task_edges)
+        if not large.isEmpty():
+            small, crowded = (
+                lookup_join(open_edges, large, ["component"], how) for how in ("anti", "semi")
+            )
+            numbered = number_rows_in_ranges(crowded, ["component"], order, "_position")
+            leading = numbered.where(F.col("_position") <= task_edges).drop("_position")
+            open_edges = small.unionByName(leading)
+        return _walk(open_edges.repartition("component"), order)
+
     def firsts(open_edges: DataFrame) -> DataFrame:
-        return mutual_firsts(open_edges, ["left"], ["right"], order)
-
-    def leading(open_edges: DataFrame) -> DataFrame:
-        ranges = math.ceil(open_edges.count() / task_edges)
-        head = open_edges.repartitionByRange(ranges, *order).where(F.spark_partition_id() == 0)
-        return _walk(head.withColumn("component", F.lit("")), order)
-
-    def small_components(open_edges: DataFrame) -> DataFrame:
-        labeled = with_components(open_edges)
-        small = labeled.groupBy("component").count().where(F.col("count") <= task_edges)
-        walkable = lookup_join(labeled, small, ["component"], "left_semi")
-        return _walk(walkable.repartition("component"), order)
-
-    edges = materialize(edges)
-    accepted = edges.limit(0)
-    for step in cycle([firsts, leading, small_components, *[leading] * _EXTRA_LEADING_STEPS]):
-        chosen = materialize(step(edges))
-        accepted = accepted.unionByName(chosen)
+        return mutual_firsts(open_edges.drop("component"), ["left"], ["right"], order)
+
+    edges = with_components(materialize(edges))
+    accepted = []
+    for step in cycle([walk_components, firsts]):
+        accepted.append(materialize(step(edges)))
         for end in ("left", "right"):
-            edges = edges.join(chosen.select(end), end, "left_anti")
-        edges = materialize(edges)
+            edges = materialize(lookup_join(edges, accepted[-1].select(end), [end], "anti"))
         if edges.isEmpty():
-            return accepted
+            return union_all(accepted)
 
 
 def _walk(edges: DataFrame, order: Order) -> DataFrame:

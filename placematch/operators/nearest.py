@@ -19,7 +19,7 @@ from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
-from placematch.session import in_parallel, materialize, materialize_all, on_all_cores
+from placematch.session import materialize, materialize_all, on_all_cores
 
 _AXES = "xyz"
 _SPLITS_PER_AXIS = 16
@@ -73,16 +73,14 @@ def nearest_targets(
     is_last = F.expr(f"neighbor_no = {count} AND distance_km < {near_km - _TIE_KM}")
     nearby = closest(join.pairs(calm_sites, targets, crowded.cleared()))
     nearby = nearby.withColumn("complete", F.max(is_last).over(Window.partitionBy(*site)))
-    near, tree = in_parallel(
-        sites.sparkSession,
-        lambda: materialize(nearby.where("complete").drop("complete")),
-        lambda: _CubeTree(_with_position(targets, "target"), on),
-    )
-    lonely = sites.join(near.where("neighbor_no = 1"), site, "left_anti")
-    lonely = _with_position(on_all_cores(lonely, *site), "site")
-    far = tree.candidates(lonely.selectExpr("*", f"{tree.cube(0)} AS cube"), site, count)
-    distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
-    found = near.unionByName(closest(far.withColumn("distance_km", distance)))
+    found = materialize(nearby.where("complete").drop("complete"))
+    lonely = sites.join(found.where("neighbor_no = 1"), site, "left_anti")
+    lonely = materialize(_with_position(on_all_cores(lonely, *site), "site"))
+    if not lonely.isEmpty():
+        tree = _CubeTree(_with_position(targets, "target"), on)
+        far = tree.candidates(lonely.selectExpr("*", f"{tree.cube(0)} AS cube"), site, count)
+        distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
+        found = found.unionByName(closest(far.withColumn("distance_km", distance)))
     return found.withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
 
 
@@ -127,12 +125,13 @@ class _CubeTree:
                 children = F.broadcast(children)
             parents = frontier.select(*entrants.columns).withColumnRenamed("cube", "parent")
             frontier = self._prune(parents.join(children, "parent"), site, count)
-        frontier = frontier.select(*entrants.columns, "targets")
+        frontier = materialize(frontier.select(*entrants.columns, "targets"))
+        cube = [*self.on, "cube"]
         if self.inner is None:
-            return frontier.join(self.leaves, [*self.on, "cube"])
-        frontier, is_full = materialize(frontier), F.col("targets") > _LEAF_TARGETS
+            return lookup_join(frontier, self.leaves, cube, "inner")
+        is_full = F.col("targets") > _LEAF_TARGETS
         deeper = self.inner.candidates(frontier.where(is_full).drop("targets"), site, count)
-        return frontier.where(~is_full).join(self.leaves, [*self.on, "cube"]).unionByName(deeper)
+        return lookup_join(frontier.where(~is_full), self.leaves, cube, "inner").unionByName(deeper)
 
     @staticmethod
     def _prune(cubes: DataFrame, site: list[str], count: int) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.operators.components import with_components
-from placematch.operators.ranking import top_per_group
+from placematch.operators.ranking import first_per_group, top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize, on_all_cores
 
@@ -33,6 +33,21 @@ _SOLUTION = "component string, node string, partner string, weight double, dual
 _NO_GAIN = 1e-9
 
 
+def uncontested_matching(edges: DataFrame) -> DataFrame:
+    """The best matchings of the components in which one side's nodes all want different partners.
+
+    Nothing can beat giving each of them its first choice. That settles single edges, stars and
+    most malls without a search, and needs only the best edge of every node among ``edges``.
+    """
+    from_each_end = "stack(2, 0, left, right, 1, right, left) AS (side, node, wanted)"
+    choices = edges.selectExpr(*_EDGE, from_each_end)
+    choices = materialize(first_per_group(choices, ["node"], [F.desc("weight"), "wanted"]))
+    demand = choices.groupBy("component", "side", "wanted").count()
+    sides = demand.groupBy("component", "side").agg(F.max("count").alias("suitors"))
+    content = sides.where("suitors = 1").groupBy("component").agg(F.min("side").alias("side"))
+    return lookup_join(choices, content, ["component", "side"], "semi").select(*_EDGE)
+
+
 def optimal_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The chosen rows of stored edges with ``component``, ``left``, ``right`` and ``weight``.
 
@@ -61,7 +76,8 @@ def _solve_by_pricing(edges: DataFrame) -> DataFrame:
         solution = materialize(_solve(with_components(offered, "piece"), "piece"))
         priced = edges
         for end in ("left", "right"):
-            priced = priced.join(solution.select("node", "dual").toDF(end, f"{end}_dual"), end)
+            duals = solution.select("node", "dual").toDF(end, f"{end}_dual")
+            priced = lookup_join(priced, duals, [end], "inner")
         priced = priced.select(*_EDGE, F.expr("weight - left_dual - right_dual AS gain"))
         promising = materialize(priced.where(F.col("gain") > _NO_GAIN))
         if promising.isEmpty():

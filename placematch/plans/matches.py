@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 from placematch.functions.scores import (
     DEFAULT_THRESHOLD_M,
     SCORE_COLUMNS,
+    SCORE_FEATURES,
     in_steps,
     is_supported,
     rivals_supported,
 )
-from placematch.matching.pairs import NearbyPlaces, mutual_best, rank_order
+from placematch.matching.pairs import NearbyPlaces, mutual_best, rank_order, with_scores
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots, fsq_key, osm_key
-from placematch.operators.components import connected_components, with_components
+from placematch.operators.components import connected_components
 from placematch.operators.greedy_matching import greedy_matching
-from placematch.operators.optimal_matching import optimal_matching
+from placematch.operators.optimal_matching import optimal_matching, uncontested_matching
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
@@ -26,6 +27,20 @@ def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"left": fsq_key(), "right": osm_key()})
 
 
+def _weighted_edges(scored: DataFrame) -> DataFrame:
+    return _as_edges(scored.where(is_supported())).selectExpr("left", "right", "score AS weight")
+
+
+def _scored(nearby: NearbyPlaces, fsq: DataFrame, osm: DataFrame) -> DataFrame:
+    return with_scores(nearby.join.pairs(fsq, osm, nearby.crowded), nearby.threshold_km)
+
+
+def _cluster_sizes(labels: DataFrame, place: str, cluster: str) -> DataFrame:
+    is_fsq = F.col(place).startswith("fsq/")
+    sizes = F.count_if(is_fsq).alias("fsq_places"), F.count_if(~is_fsq).alias("osm_places")
+    return labels.groupBy(cluster).agg(*sizes)
+
+
 def mutual_best_matches(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:
@@ -38,27 +53,38 @@ def one_to_one_matches(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:
     """Accept supported pairs from the best down, so that a loser takes its next free partner."""
-    nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
-    pairs = nearby.scored().where(rivals_supported()).select(*PAIR_ID, *SCORE_COLUMNS)
-    ranked = nearby.ranked(pairs, fsq_rank=FSQ_ID)
+    nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m, store=())
     columns = [*PAIR_ID, "score", "fsq_rank"]
-    edges = _as_edges(ranked.where(is_supported()).select(*columns))
-    return greedy_matching(edges, rank_order()).select(*columns)
+    firsts = mutual_best(nearby.contenders()).withColumn("fsq_rank", F.lit(1))
+    firsts = materialize(firsts.select(*columns))
+    # Only the feed places that did not get their first choice need all their pairs.
+    fsq, osm = nearby.sides(*SCORE_FEATURES)
+    pairs = _scored(nearby, fsq.join(firsts, FSQ_ID, "left_anti"), osm).where(rivals_supported())
+    ranked = nearby.ranked(pairs.select(*PAIR_ID, *SCORE_COLUMNS), fsq_rank=FSQ_ID)
+    edges = ranked.where(is_supported()).select(*columns).join(firsts, OSM_ID, "left_anti")
+    return firsts.union(greedy_matching(_as_edges(edges), rank_order()).select(*columns))
 
 
 def optimal_assignment(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:
     """Resolve each cluster of supported pairs by the one-to-one choice of highest total score."""
-    pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).scored()
-    edges = _as_edges(pairs.where(is_supported())).selectExpr("left", "right", "score AS weight")
-    edges = with_components(materialize(edges))
-    sizes = edges.groupBy("component").agg(
-        F.count_distinct("left").alias("fsq_places"), F.count_distinct("right").alias("osm_places")
-    )
+    nearby = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m)
+    contenders = materialize(_weighted_edges(nearby.contenders(connected=True)))
+    labels = materialize(connected_components(contenders.select("left", "right")))
+    sizes, labels = _cluster_sizes(labels, "node", "component"), labels.toDF("left", "component")
+    easy = materialize(uncontested_matching(lookup_join(contenders, labels, ["left"])))
+    solved = easy.select("component").distinct()
+    contested = materialize(lookup_join(labels, solved, ["component"], "anti"))
+    edges = contenders
+    if nearby.crowded:
+        fsq, osm = nearby.sides(*SCORE_FEATURES)
+        fsq = fsq.join(contested, fsq_key() == F.col("left"), "left_semi")
+        edges = materialize(_weighted_edges(_scored(nearby, fsq, osm)))
+    searched = optimal_matching(materialize(lookup_join(edges, contested, ["left"], "inner")))
     # Both keys lose their source prefix, 'fsq/' or 'osm/'.
     listed = F.expr("concat(substring(left, 5), '>', substring(right, 5))")
-    chosen = optimal_matching(edges).groupBy("component")
+    chosen = easy.unionByName(searched).groupBy("component")
     chosen = chosen.agg(
         F.sum("weight").alias("total_score"), F.sort_array(F.collect_list(listed)).alias("assigned")
     )
@@ -72,10 +98,7 @@ def match_clusters(
     pairs = NearbyPlaces(Snapshots.read(spark, data_dir), threshold_m).contenders(connected=True)
     labels = connected_components(pairs.where(is_supported()).select(fsq_key(), osm_key()))
     labels = materialize(labels.toDF("place_key", "cluster_key"))
-    is_fsq = F.col("place_key").startswith("fsq/")
-    sizes = labels.groupBy("cluster_key").agg(
-        F.count_if(is_fsq).alias("fsq_places"), F.count_if(~is_fsq).alias("osm_places")
-    )
+    sizes = _cluster_sizes(labels, "place_key", "cluster_key")
     sized = lookup_join(labels, sizes, ["cluster_key"], "inner")
     return sized.select("place_key", "cluster_key", "fsq_places", "osm_places")
 
