@@ -11,17 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placematch.analytics.radius_counts import count_within
 from placematch.functions.geo import kilometres
-from placematch.operators import skew
-from placematch.operators.nearest import nearest_targets
-from placematch.operators.skew import HotKeys, balanced_join, lookup_join
+from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, close_quarters, prefixed
-from placematch.session import materialize, union_all
+from placematch.session import materialize
 
 POINT = ["lat", "lon"]
-_SITE = [*POINT, "category"]
-_LUMPS_PER_RADIUS = 16
-_HUGE_LUMP_SLICES = 8
+_EVERY_CATEGORY = ""
 _MAX_SERVICES = 63
 
 
@@ -41,68 +38,21 @@ class Surroundings:
 
 def count_competitors(places: DataFrame, radius_m: float) -> DataFrame:
     """For each located place with a category: its neighbours, its rivals and the nearest rival."""
-    places = materialize(places.where("lat IS NOT NULL").select("poi_key", *_SITE))
-    sites = materialize(places.groupBy(*_SITE).agg(F.count("*").alias("places")))
-    askers = sites.where("category IS NOT NULL")
-    surroundings = Surroundings(sites, radius_m)
-    if surroundings.crowded and _has_huge_lump(sites, radius_m):
-        met = _met_in_lumps(askers, sites, radius_m).unionByName(
-            _nearest_rivals(askers, radius_m), allowMissingColumns=True
-        )
-    else:
-        met = surroundings.pairs(askers, sites)
-    # Every site meets itself; that accounts for the other places on its point.
-    is_rival = "other_category = category"
-    is_another = "(lat != other_lat OR lon != other_lon OR places > 1)"
-    counts = met.groupBy(*_SITE).agg(
-        F.expr("sum(other_places) - 1 AS neighbors"),
-        F.expr(f"sum(if({is_rival}, other_places, 0)) - 1 AS competitors"),
-        F.expr(f"min(if({is_rival} AND {is_another}, distance_km, NULL)) AS nearest_km"),
-    )
-    return lookup_join(places, counts, _SITE, "inner").selectExpr(
-        "poi_key", "category", "neighbors", "competitors", "nearest_km AS nearest_competitor_km"
+    places = materialize(places.where("lat IS NOT NULL").select("poi_key", *POINT, "category"))
+    groups = F.explode(F.array_compact(F.array(F.lit(_EVERY_CATEGORY), "category")))
+    sites = places.withColumn("group", groups).groupBy("group", *POINT)
+    sites = materialize(sites.agg(F.count("*").alias("places")))
+    counts = materialize(count_within(sites, kilometres(radius_m)))
+    everyone = counts.where(F.col("group") == _EVERY_CATEGORY)
+    counts = counts.join(everyone.selectExpr(*POINT, "within - 1 AS neighbors"), POINT).selectExpr(
+        *POINT,
+        "group AS category",
+        "neighbors",
+        "within - 1 AS competitors",
+        "nearest_km AS nearest_competitor_km",
     )
-
-
-def _has_huge_lump(sites: DataFrame, radius_m: float) -> bool:
-    """Lumps take extra shuffles, which an ordinary city centre does not repay."""
-    quarters = close_quarters(*POINT, kilometres(radius_m) / _LUMPS_PER_RADIUS)
-    huge = _HUGE_LUMP_SLICES * skew.PAIRING_SLICE_ROWS
-    return bool(HotKeys.find(sites.withColumn("quarters", quarters), None, ["quarters"], huge))
-
-
-def _met_in_lumps(askers: DataFrame, sites: DataFrame, radius_m: float) -> DataFrame:
-    """The places within each asker's radius, without distances.
-
-    Sites at close quarters form a lump that counts as a whole, unless the radius runs through it.
-    """
-    radius_km, lump = kilometres(radius_m), ["other_quarters", "other_category"]
-    lump_km = radius_km / _LUMPS_PER_RADIUS
-    sites = sites.fillna("", "category").withColumn("quarters", close_quarters(*POINT, lump_km))
-    lumps = sites.groupBy("quarters", "category").agg(
-        F.min(F.struct(*POINT)).alias("leader"),
-        F.sum("places").alias("places"),
-        F.when(F.count("*") > 1, lump_km).otherwise(0.0).alias("size_km"),
-    )
-    lumps = materialize(lumps.select("*", "leader.*").drop("leader"))
-    join = RadiusJoin(radius_km + lump_km, "site", "other")
-    askers, lumps = prefixed(askers, "site"), prefixed(lumps, "other")
-    is_inside = F.expr("distance_km + other_size_km") < radius_km
-    whole = join.pairs(askers, lumps).where(is_inside)
-    cut = join.pairs(askers, lumps.where("other_size_km > 0")).where(~is_inside)
-    cut = materialize(cut.select(*askers.columns, *lump))
-    one_by_one = join.within_radius(balanced_join(cut, prefixed(sites, "other"), lump))
-    columns = [*(f"site_{name} AS {name}" for name in _SITE), "other_category", "other_places"]
-    parts = whole, one_by_one.where(F.col("distance_km") < radius_km)
-    return union_all(part.selectExpr(*columns) for part in parts)
-
-
-def _nearest_rivals(askers: DataFrame, radius_m: float) -> DataFrame:
-    """Each asker with itself and its nearest site of the same category within the radius."""
-    rivals = askers.selectExpr("*", *[f"{name} AS other_{name}" for name in _SITE])
-    identity = [f"other_{name}" for name in _SITE]
-    nearest = nearest_targets(askers, rivals, 2, identity, ["category"], tied_decimals=12)
-    return nearest.where(F.col("distance_km") < kilometres(radius_m)).join(askers, _SITE)
+    counted = lookup_join(places, counts, [*POINT, "category"], "inner")
+    return counted.select("poi_key", *counts.drop(*POINT).columns)
 
 
 def count_unserved(places: DataFrame, services: Sequence[str], radius_m: float) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from placematch.analytics.hotspots import find_hotspots
 from placematch.analytics.neighbourhoods import count_competitors
+from placematch.analytics.radius_counts import count_within, encounters
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
+from placematch.operators import optimal_matching
 from placematch.plans import analytics, matches, merged, pairs
 from placematch.session import small_frame
 from tests.support import fsq, haversine_km, north, osm, rows_of, write_tables
@@ -36,6 +39,30 @@ def test_every_tenant_finds_its_own_partner(spark, mall):
     assert found == [(f"f{n:05}", n, 3.0) for n in range(HEIGHT - 1)]
 
 
+def test_one_to_one_matches_of_a_mall(spark, mall):
+    found = rows_of(matches.one_to_one_matches(spark, mall), "fsq_id", "osm_id", "fsq_rank")
+    assert found == [(f"f{n:05}", n, 1) for n in range(HEIGHT - 1)]
+
+
+def test_optimal_assignment_of_a_mall_needs_no_search(spark, mall, monkeypatch):
+    monkeypatch.setattr(optimal_matching, "_best_matching", None)
+    assigned = [f"f{n:05}>node/{n}" for n in range(HEIGHT - 1)]
+    expected = ("fsq/f00000", HEIGHT, HEIGHT - 1, 3.0 * (HEIGHT - 1), assigned)
+    assert rows_of(matches.optimal_assignment(spark, mall)) == [expected]
+
+
+def test_an_evenly_dense_area_is_counted_by_lumps(spark):
+    points = np.random.default_rng(0).uniform(0, north(500), (10_000, 2)) + (10, 20)
+    rows = [("", lat, lon, 1) for lat, lon in points.tolist()]
+    sites = small_frame(spark, rows, "group string, lat double, lon double, places bigint")
+    counted = rows_of(count_within(sites, 0.25), "lat", "lon", "within", "nearest_km")
+    for lat, lon, within, nearest_km in counted[::200]:
+        distances = sorted(haversine_km(lat, lon, *other) for other in points.tolist())
+        assert within == sum(km < 0.25 for km in distances)
+        assert nearest_km == pytest.approx(distances[1])
+    assert encounters(sites, 0.25).count() < 0.2 * sum(row[2] for row in counted)
+
+
 def test_competitors_in_a_stack(spark, mall):
     counts = analytics.competitor_counts(spark, mall).drop("poi_key")
     expected = ("cafe", HEIGHT - 1, HEIGHT - 1, 0.0, HEIGHT)
