@@ -2,50 +2,48 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from placematch.functions.geo import EARTH_RADIUS_KM, kilometres
+from placematch.functions.geo import kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.matching.pairs import contending_pairs, rank_order, with_scores
 from placematch.matching.places import OSM_ID, distinct_places, feature, fsq_layout, osm_layout
-from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import materialize, spread
+from placematch.operators.spatial_join import CELL, RadiusJoin, prefixed
+from placematch.session import materialize, spread, task_count
 from placematch.sources.fsq_pages import flatten_pages
 from placematch.sources.landing import stream_landed
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 
-_TARGETS = "osm_match_targets"
+_TARGETS = "osm_targets_by_tile"
 _MATCHES = "arrival_matches"
 _MATCH_SCHEMA = """
     page_id bigint, entry_no int, fsq_id string, candidates bigint,
     osm_type string, osm_id bigint, distance_km double, score double
 """
-_BANDS_PER_DEGREE = 20
-_BANDS = 180 * _BANDS_PER_DEGREE
+# Tiles are the cells of this join: cubes of 160 km, of which some 30,000 touch the globe.
+_TILES = RadiusJoin(20.0, "fsq", "osm")
 _ENTRY = ["page_id", "entry_no"]
 _FEED_PLACE = ["fsq_id", "lat", "lon", *SCORE_FEATURES]
 _MAP_PLACE = [*OSM_ID, "lat", "lon", *SCORE_FEATURES]
 
 
 def match_targets(osm_raw: DataFrame) -> DataFrame:
-    """The map places with their score features, clustered by ``band`` of latitude."""
+    """The located map places with their score features, clustered by ``tile``."""
     places = prefixed(distinct_places(osm_layout(spread(osm_raw)), *_MAP_PLACE), "osm")
-    banded = places.withColumn("band", F.floor(F.col("osm_lat") * _BANDS_PER_DEGREE))
-    return banded.where("band IS NOT NULL").hint("rebalance", "band").sortWithinPartitions("band")
+    tiled = materialize(_TILES.homes(places).withColumnRenamed(CELL, "tile"))
+    in_ranges = tiled.repartitionByRange(task_count(tiled), "tile", "osm_id")
+    return in_ranges.sortWithinPartitions("tile")
 
 
 def _within_reach(targets: DataFrame, places: DataFrame, radius_km: float) -> DataFrame:
-    """The targets in the bands around the places, so that Parquet can skip all the others."""
-    occupied = places.select(F.floor(F.col("fsq_lat") * _BANDS_PER_DEGREE)).dropna().distinct()
-    margin = min(int(math.degrees(radius_km / EARTH_RADIUS_KM) * _BANDS_PER_DEGREE) + 2, _BANDS)
-    bands = {band + step for (band,) in occupied.collect() for step in range(-margin, margin + 1)}
-    listed = ", ".join(map(str, sorted(bands))) or "NULL"
-    return targets.where(f"band IN ({listed})").drop("band")
+    """The targets in the tiles around the places, so that Parquet can skip all the others."""
+    if radius_km <= _TILES.radius_km:
+        tiles = _TILES.visits(places).select(CELL).distinct().collect()
+        targets = targets.where(f"tile IN ({', '.join(f'{tile}L' for (tile,) in tiles) or 'NULL'})")
+    return targets.drop("tile")
 
 
 def match_entries(entries: DataFrame, targets: DataFrame, threshold_m: float) -> DataFrame:
@@ -57,7 +55,7 @@ def match_entries(entries: DataFrame, targets: DataFrame, threshold_m: float) ->
     places = prefixed(arrivals.select(*_FEED_PLACE), "fsq")
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm")
     targets = _within_reach(targets, places, join.radius_km)
-    if crowded := join.crowded_cells(places, None):
+    if crowded := join.crowded_cells(places, targets):
         pairs = contending_pairs(join, places, targets, crowded)
     else:
         pairs = with_scores(join.probe(places, targets), join.radius_km)

@@ -19,6 +19,8 @@ from placematch.sources.osm_responses import flatten_responses
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 
+DEFAULT_LANES = 8
+
 _PAIRS = "run_pairs"
 
 
@@ -27,10 +29,14 @@ def pair_within_runs(
     osm_entries: DataFrame,
     threshold_m: float = DEFAULT_THRESHOLD_M,
     forget_after: timedelta | None = None,
+    lanes: int = DEFAULT_LANES,
 ) -> DataFrame:
     """Scored pairs of nearby flattened entries that share a ``run_id``.
 
     The join is keyed by run and grid cell, so even a huge run spreads over all state partitions.
+    A stream cannot know its crowded cells beforehand, so every cell is split into ``lanes``: a
+    feed entry takes one of them, and a map entry is kept in all. Keep their number on restarts.
+
     By default entries are kept for ever, and a pair appears however late its second half comes.
     ``forget_after`` bounds the state: entries fetched further apart than that are not paired,
     and those that land later than that may be ignored.
@@ -49,7 +55,10 @@ def pair_within_runs(
     osm = osm_layout(osm_entries, "response_id", *keep)
     join = RadiusJoin(kilometres(threshold_m), "fsq", "osm", ("run_id",))
     visits = join.visits(side(fsq, "fsq", "page_id", FSQ_ID))
-    candidates = visits.join(join.homes(side(osm, "osm", "response_id", OSM_ID)), join.keys)
+    visits = visits.withColumn("lane", F.expr(f"pmod(hash(page_id, fsq_entry_no), {lanes})"))
+    homes = join.homes(side(osm, "osm", "response_id", OSM_ID))
+    homes = homes.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    candidates = visits.join(homes, [*join.keys, "lane"])
     if forget_after is not None:
         fsq_time, gap = F.col("fsq_time"), F.lit(forget_after)
         candidates = candidates.where(F.col("osm_time").between(fsq_time - gap, fsq_time + gap))
@@ -69,6 +78,7 @@ class RunPairer(StreamJob):
         responses_folder: str,
         threshold_m: float = DEFAULT_THRESHOLD_M,
         forget_after: timedelta | None = None,
+        lanes: int = DEFAULT_LANES,
     ):
         super().__init__(area)
         self._pairs = pair_within_runs(
@@ -76,6 +86,7 @@ class RunPairer(StreamJob):
             flatten_responses(stream_landed(self.spark, responses_folder, "osm_responses")),
             threshold_m,
             forget_after,
+            lanes,
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:

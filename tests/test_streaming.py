@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
 
 from placematch import cli, streaming
 from placematch.matching.places import Snapshots
+from placematch.operators.spatial_join import RadiusJoin
 from placematch.sources.tables import read_table
 from tests.support import (
     element,
@@ -101,6 +103,23 @@ def test_either_side_of_a_pair_may_come_first(area, tmp_path, forget_after):
     assert deliver([page(2, 1, entry("a"), run_id=2)], late) == expected
 
 
+def test_a_stack_in_one_run_is_paired_by_several_tasks(area, tmp_path):
+    pages = land(tmp_path / "pages", page(1, 0, *(entry(f"f{n}") for n in range(50))))
+    responses = land(tmp_path / "map", response(1, 0, *map(element, range(30))))
+    job = streaming.RunPairer(area, pages, responses)
+    assert caught_up(job, "fsq_entry_no", "osm_id") == list(product(range(50), range(30)))
+    assert job.result().selectExpr("input_file_name()").distinct().count() >= 3
+
+
+def test_a_stack_on_the_map_takes_the_path_for_crowds(spark, area, inbox, tmp_path, monkeypatch):
+    mapped = [osm(n, 5, amenity="cafe" if n == 77 else None) for n in range(20_000)]
+    snapshot = read_table(spark, write_tables(tmp_path / "data", osm_raw=mapped), "osm_raw")
+    land(inbox, page(1, 0, entry("a", 0, "Cafe"), entry("b")))
+    monkeypatch.delattr(RadiusJoin, "probe")
+    job = streaming.ArrivalMatcher(area, str(inbox), snapshot)
+    assert caught_up(job, "fsq_id", "candidates", "osm_id") == [("a", 20_000, 77), ("b", 20_000, 0)]
+
+
 def test_lookups_count_once_in_their_own_hour(spark, area, inbox, tmp_path):
     data = write_tables(tmp_path / "data", fsq_raw=[fsq("a")], osm_raw=[osm(1), osm(2, 12.5)])
 
