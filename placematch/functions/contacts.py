@@ -17,3 +17,13 @@ def website_key(website: Column) -> Column:
     """The cleaned website without scheme, 'www.' and closing slashes; null if nothing is left."""
     address = F.regexp_replace(clean(website), r"\A(?:https?://)?(?:www\.)?", "")
     return non_empty(F.rtrim(address, F.lit("/")))
+
+
+def is_plausible_phone(key: Column) -> Column:
+    """Whether a ``phone_key`` is long and varied enough to be more than a placeholder."""
+    return (F.length(key) >= 7) & (F.size(F.array_distinct(F.split(key, ""))) >= 3)
+
+
+def is_plausible_website(key: Column) -> Column:
+    """Whether a ``website_key`` starts with a host name, unlike 'none' or 'n/a'."""
+    return key.rlike(r"\A[^ /]+\.\p{L}{2,}(?:[/:?#]|\z)")

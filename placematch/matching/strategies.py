@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from placematch.embeddings import NameEncoder
 from placematch.functions import scores
+from placematch.functions.contacts import is_plausible_phone, is_plausible_website
 from placematch.functions.geo import distance_km, kilometres
 from placematch.matching.lookalikes import Lookalikes
 from placematch.matching.pairs import NearbyPlaces, with_name_jaccard, with_scores
@@ -103,9 +104,9 @@ def nearest_namesakes(snapshots: Snapshots) -> DataFrame:
     return direct.union(lookup_join(chains, nearest, [*name, "lat", "lon"]).select(*columns))
 
 
-def _by_contact(snapshots: Snapshots) -> list[DataFrame]:
+def _by_contact(snapshots: Snapshots, *more: str) -> list[DataFrame]:
     """The prefixed places of each source, once per ``kind`` and ``value`` of contact they have."""
-    features = ("lat", "lon", "phone", "website")
+    features = ("lat", "lon", "phone", "website", *more)
     contacts = "posexplode(array(phone, website)) AS (kind, value)"
     return [
         prefixed(places.selectExpr("*", contacts).where("value IS NOT NULL"), source, *_CONTACT)
@@ -123,9 +124,13 @@ def _sole_holder_pairs(fsq: DataFrame, osm: DataFrame) -> DataFrame:
     return pairs.withColumn("distance_km", distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon"))
 
 
-def sole_contact_pairs(snapshots: Snapshots) -> DataFrame:
-    """A pair for each phone or website that exactly one place of each source has."""
-    return _sole_holder_pairs(*_by_contact(snapshots))
+def sole_contact_pairs(snapshots: Snapshots, *features: str) -> DataFrame:
+    """A pair for each plausible phone or website that exactly one place of each source has."""
+    is_plausible = F.when(F.col("kind") == 0, is_plausible_phone(F.col("value"))).otherwise(
+        is_plausible_website(F.col("value"))
+    )
+    holders = (side.where(is_plausible) for side in _by_contact(snapshots, *features))
+    return _sole_holder_pairs(*holders)
 
 
 def contact_matches(snapshots: Snapshots, threshold_m: float) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import distance_km, kilometres
+from placematch.functions.scores import SIMILAR_NAME
 from placematch.functions.text import whole_number
-from placematch.matching.pairs import NearbyPlaces
+from placematch.matching.pairs import NearbyPlaces, mutual_best, with_name_jaccard
 from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
 from placematch.matching.serving import best_pair_by_id, find_pairs
 from placematch.matching.strategies import sole_contact_pairs
@@ -22,15 +23,18 @@ def coordinate_repairs(
     """Propose coordinates for feed places that are unlocated or far from their twin on the map.
 
     A twin is the one map place with the same phone or website, if no other feed place has it
-    either. A place with two different twins gets no proposal. ``fault`` tells what is wrong.
+    either and it is no mere placeholder. A place with two different twins gets no proposal, nor
+    does one whose twin lies at (0, 0). ``fault`` tells what is wrong. Plausible coordinates are
+    'far_off' only if the names agree too, and ``matched_nearby`` warns that the place already has
+    a match where it stands, so the twin may be the misplaced one.
     """
     snapshots, tolerance_km = Snapshots.read(spark, data_dir), kilometres(tolerance_m)
-    twin = F.struct(*OSM_ID, "osm_lat", "osm_lon", "distance_km")
+    twin = F.struct(*OSM_ID, "osm_lat", "osm_lon", "distance_km", "name_jaccard")
     misplaced = (
-        sole_contact_pairs(snapshots)
+        with_name_jaccard(sole_contact_pairs(snapshots, "trigram_codes"))
         .groupBy("fsq_id")
         .agg(F.min(twin).alias("twin"), F.max(twin).alias("other"))
-        .where("twin = other AND twin.osm_lat IS NOT NULL")
+        .where("twin = other AND (twin.osm_lat != 0 OR twin.osm_lon != 0)")
         .select("fsq_id", "twin.*")
         .where(F.isnull("distance_km") | (F.col("distance_km") >= tolerance_km))
     )
@@ -40,15 +44,22 @@ def coordinate_repairs(
         .when(distance_km("x", "y", "osm_lat", "osm_lon") < tolerance_km, "swapped")
         .when(F.isnull("distance_km"), "out_of_range")
         .when(F.expr("y = 0 AND x = 0"), "zero_point")
-        .otherwise("far_off")
+        .when(F.col("name_jaccard") >= SIMILAR_NAME, "far_off")
     )
-    return misplaced.join(given.distinct(), "fsq_id").select(
-        "fsq_id",
-        fault.alias("fault"),
-        *OSM_ID,
-        F.col("osm_lat").alias("suggested_lat"),
-        F.col("osm_lon").alias("suggested_lon"),
-        "distance_km",
+    matches = mutual_best(NearbyPlaces(snapshots).contenders()).select("fsq_id", "score")
+    return (
+        misplaced.join(given.distinct(), "fsq_id")
+        .join(matches, "fsq_id", "left")
+        .select(
+            "fsq_id",
+            fault.alias("fault"),
+            *OSM_ID,
+            F.col("osm_lat").alias("suggested_lat"),
+            F.col("osm_lon").alias("suggested_lon"),
+            "distance_km",
+            F.isnotnull("score").alias("matched_nearby"),
+        )
+        .where("fault IS NOT NULL")
     )
 
 
@@ -87,7 +98,8 @@ def disputed_labels(
     """List the verdicts that deserve a second look before anything is trained on them.
 
     A pair is 'contradicted' if it has verdicts both ways, a 'doubtful_rejection' if score and
-    name both speak strongly for it, and a 'doubtful_match' if nothing at all does.
+    name both speak strongly for it, and a 'doubtful_match' if nothing at all does although both
+    places have names to compare. If one has none, that is only an 'unverifiable_match'.
     """
     tallies = read_table(spark, data_dir, "match_labels").groupBy(*PAIR_ID)
     tallies = tallies.agg(
@@ -95,11 +107,13 @@ def disputed_labels(
         F.count_if(~F.col("is_match")).alias("votes_against"),
     )
     is_convincing = (F.col("score") >= sure_score) & (F.col("name_jaccard") >= sure_jaccard)
+    lacks_support = F.expr("is_match AND score = 0 AND name_jaccard = 0")
     doubt = (
         F.when(F.expr("votes_for > 0 AND votes_against > 0"), "contradicted")
         .when(~F.col("is_match") & is_convincing, "doubtful_rejection")
-        .when(F.expr("is_match AND score = 0 AND name_jaccard = 0"), "doubtful_match")
+        .when(lacks_support & F.expr("fsq_is_named AND osm_is_named"), "doubtful_match")
+        .when(lacks_support, "unverifiable_match")
     )
     evidence = ["is_match", "votes_for", "votes_against", "score", "name_jaccard"]
-    pairs = read_labeled_pairs(spark, data_dir).join(tallies, PAIR_ID)
+    pairs = read_labeled_pairs(spark, data_dir, "is_named").join(tallies, PAIR_ID)
     return pairs.select(*PAIR_ID, doubt.alias("doubt"), *evidence).where("doubt IS NOT NULL")
