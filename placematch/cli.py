@@ -37,6 +37,9 @@ _STREAMS = {
     "lookups": (streaming.LookupMonitor, ["requests"], Snapshots.read),
 }
 
+# The parameters through which jobs accept a stored result, with the table that holds it.
+_STORED = {"merged": "merged_places", "scored": "candidate_pairs_scored", "index": "lookup_index"}
+
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The jobs of ``placematch.plans`` by name."""
@@ -58,7 +61,7 @@ def _summary(documented) -> str:
 
 def _settings_of(job: Callable) -> dict[str, object]:
     parameters = list(inspect.signature(job).parameters.values())[2:]
-    return {p.name: p.default for p in parameters if p.name not in ("area", "encoder")}
+    return {p.name: p.default for p in parameters if p.name not in ("area", "encoder", *_STORED)}
 
 
 def _encoder(spark: SparkSession, args: argparse.Namespace) -> NameEncoder | None:
@@ -95,8 +98,8 @@ def _lookup(area: WorkArea, args: argparse.Namespace) -> None:
 
 
 def _purge(area: WorkArea, args: argparse.Namespace) -> None:
-    """Drop all tables and outputs of a work area."""
-    print(json.dumps(area.purge()))
+    """Drop all tables and outputs of a work area, and list the folders that can now be deleted."""
+    print(json.dumps({"dropped": area.purge(), "left_on_disk": area.retired_folders()}))
 
 
 def _run(area: WorkArea, args: argparse.Namespace) -> None:
@@ -111,7 +114,11 @@ def _run(area: WorkArea, args: argparse.Namespace) -> None:
         if default is inspect.Parameter.empty and name not in options:
             raise ValueError(f"{args.job} needs --set {name}=...")
     offered = {"area": area, "encoder": _encoder(area.spark, args)}
-    options |= {name: offered[name] for name in offered.keys() & inspect.signature(job).parameters}
+    parameters = inspect.signature(job).parameters
+    options |= {name: offered[name] for name in offered.keys() & parameters}
+    if args.stored:
+        for name in _STORED.keys() & parameters:
+            options[name] = _stored_table(area, _STORED[name])
     result = job(area.spark, args.data, **options)
     if args.save_as:
         result = area.write_parquet(args.save_as, result)
@@ -119,6 +126,12 @@ def _run(area: WorkArea, args: argparse.Namespace) -> None:
     result.show(args.show)
 
 
+def _stored_table(area: WorkArea, name: str) -> DataFrame:
+    """The table as refreshes keep it, if they do, or else as it was last replaced."""
+    refreshed = area.keyed_table(name, "poi_key")
+    return refreshed.read() if refreshed.exists() else area.table(name)
+
+
 def _setting_value(text: str, default: object) -> object:
     if default is inspect.Parameter.empty or isinstance(default, (str, Box)):
         return text
@@ -194,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder with the input tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
+    run.add_argument("--stored", action="store_true", help="use the area's stored matches")
     run.add_argument("--save-as", help="also write the result to this file output of the area")
     run.add_argument("--show", type=int, default=20, help="number of result rows to print")
 

@@ -1,4 +1,7 @@
-"""Jobs that analyse the merged places: coverage, chains, competition and districts."""
+"""Jobs that analyse the merged places: coverage, chains, competition and districts.
+
+Each takes the stored table of ``merged_places`` as ``merged``, and matches afresh only without it.
+"""
 
 from __future__ import annotations
 
@@ -11,20 +14,17 @@ from placematch.analytics.hotspots import find_hotspots
 from placematch.analytics.neighbourhoods import count_competitors, count_unserved
 from placematch.functions.geo import degree_tile
 from placematch.functions.names import match_name
-from placematch.matching.merging import merge_places
-from placematch.matching.places import Snapshots
 from placematch.operators.ranking import stack_values, top_per_group, winner
+from placematch.plans.inputs import read_merged
 
 
-def _merged(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:
-    return merge_places(Snapshots.read(spark, data_dir), fields=fields)
-
-
-def coverage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+def coverage_dashboard(
+    spark: SparkSession, data_dir: str, *, merged: DataFrame | None = None
+) -> DataFrame:
     """Count the places that both sources or only one know, by tile and category, with totals."""
     tile = F.coalesce(degree_tile("lat", "lon"), F.lit("none")).alias("tile")
     details = (
-        _merged(spark, data_dir, "category")
+        read_merged(spark, data_dir, merged, "category")
         .groupBy(tile, F.expr("nvl(category, '') AS category"))
         .agg(
             F.count("confidence").alias("matched"),
@@ -40,9 +40,11 @@ def coverage_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def chain_footprint(spark: SparkSession, data_dir: str, *, min_places: int = 5) -> DataFrame:
+def chain_footprint(
+    spark: SparkSession, data_dir: str, *, min_places: int = 5, merged: DataFrame | None = None
+) -> DataFrame:
     """Find the chains among the merged places, with their size, spread and coverage by source."""
-    branches = _merged(spark, data_dir, "name", "category", "website").select(
+    branches = read_merged(spark, data_dir, merged, "name", "category", "website").select(
         match_name(F.col("name")).alias("chain_name"),
         F.expr("nvl2(fsq_id, nvl2(osm_id, 'both', 'fsq'), 'osm') AS known_to"),
         degree_tile("lat", "lon").alias("tile"),
@@ -65,9 +67,11 @@ def chain_footprint(spark: SparkSession, data_dir: str, *, min_places: int = 5)
     return chains.where((F.col("chain_name") != "") & (F.col("places") >= min_places))
 
 
-def competitor_counts(spark: SparkSession, data_dir: str, *, radius_m: float = 250.0) -> DataFrame:
+def competitor_counts(
+    spark: SparkSession, data_dir: str, *, radius_m: float = 250.0, merged: DataFrame | None = None
+) -> DataFrame:
     """Count the rivals and other places around every merged place."""
-    return count_competitors(_merged(spark, data_dir, "category"), radius_m)
+    return count_competitors(read_merged(spark, data_dir, merged, "category"), radius_m)
 
 
 def underserved_sites(
@@ -77,9 +81,10 @@ def underserved_sites(
     services: Sequence[str] = ("cafe", "pharmacy", "bank"),
     radius_m: float = 250.0,
     sites: int = 50,
+    merged: DataFrame | None = None,
 ) -> DataFrame:
     """Rank, for each service, the areas with the most places that have none of it nearby."""
-    cells = count_unserved(_merged(spark, data_dir, "category"), services, radius_m)
+    cells = count_unserved(read_merged(spark, data_dir, merged, "category"), services, radius_m)
     order = [F.desc("unserved"), "cell_y", "cell_x"]
     ranked = top_per_group(cells.where("unserved > 0"), ["category"], order, sites, "site_no")
     return ranked.select("category", "site_no", "cell_y", "cell_x", "places", "unserved")
@@ -92,7 +97,9 @@ def place_hotspots(
     categories: Sequence[str] = ("restaurant", "cafe", "bar"),
     radius_m: float = 50.0,
     min_neighbors: int = 4,
+    merged: DataFrame | None = None,
 ) -> DataFrame:
     """Find dining and nightlife districts as dense clusters of merged places."""
-    venues = _merged(spark, data_dir, "category").where(F.col("category").isin(*categories))
+    places = read_merged(spark, data_dir, merged, "category")
+    venues = places.where(F.col("category").isin(*categories))
     return find_hotspots(venues, radius_m, min_neighbors)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placematch.embeddings import NameEncoder, word_vector_encoder
 from placematch.matching.labels import labeled_pairs
+from placematch.matching.merging import FIELDS, merge_places
 from placematch.matching.places import Snapshots
 from placematch.session import on_all_cores
 from placematch.sources.tables import read_table
@@ -26,3 +27,12 @@ def read_labeled_pairs(spark: SparkSession, data_dir: str, *features: str) -> Da
     """The checked pairs with their final verdicts, scores and the features of both places."""
     labels = read_table(spark, data_dir, "match_labels")
     return labeled_pairs(labels, Snapshots.read(spark, data_dir), *features)
+
+
+def read_merged(
+    spark: SparkSession, data_dir: str, stored: DataFrame | None, *fields: str
+) -> DataFrame:
+    """The merged places with the given fields: from a ``stored`` table, or else matched afresh."""
+    if stored is None:
+        return merge_places(Snapshots.read(spark, data_dir), fields=fields)
+    return stored.drop(*(name for name in FIELDS if name not in fields))

@@ -1,4 +1,7 @@
-"""Jobs that publish pairs and merged places for maps and applications."""
+"""Jobs that publish pairs and merged places for maps and applications.
+
+Each can be given the stored table that it publishes, and matches afresh only without it.
+"""
 
 from __future__ import annotations
 
@@ -13,10 +16,11 @@ from placematch.functions.scores import DEFAULT_THRESHOLD_M
 from placematch.matching import serving
 from placematch.matching.candidates import leading_scores
 from placematch.matching.features import fsq_feature_rows, osm_feature_rows
-from placematch.matching.merging import merge_places
+from placematch.matching.merging import FIELDS
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
 from placematch.operators.ranking import winner
+from placematch.plans.inputs import read_merged
 from placematch.session import materialize, spread
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
@@ -33,34 +37,51 @@ def top_pois_geojson(
     *,
     limit: int = serving.DEFAULT_LIMIT,
     threshold_m: float = DEFAULT_THRESHOLD_M,
+    scored: DataFrame | None = None,
     area: WorkArea | None = None,
 ) -> DataFrame:
     """Write the best-scoring candidate pairs as one GeoJSON FeatureCollection, and return them."""
     snapshots = Snapshots.read(spark, data_dir)
     fsq, osm = snapshots.fsq_raw, snapshots.osm_raw
-    features = fsq_feature_rows(spread(fsq)), osm_feature_rows(spread(osm))
-    scored = leading_scores(*features, threshold_m, serving.checked_limit(limit))
+    if scored is None:
+        features = fsq_feature_rows(spread(fsq)), osm_feature_rows(spread(osm))
+        scored = leading_scores(*features, threshold_m, serving.checked_limit(limit))
     best = materialize(serving.top_pairs(scored, fsq, osm, limit))
     path = (area or WorkArea.fresh(spark)).path("top_pois")
     serving.as_feature_collection(best).write.mode("overwrite").text(path)
     return best
 
 
-def lookup_pois(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each lookup by either source's id with its best pair as GeoJSON, or as not found."""
-    index = serving.best_pair_by_id(NearbyPlaces(Snapshots.read(spark, data_dir)).contenders())
+def lookup_pois(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    index: DataFrame | None = None,
+    area: WorkArea | None = None,
+) -> DataFrame:
+    """Answer each lookup by either source's id with its best pair as GeoJSON, or as not found.
+
+    An ``index`` that has to be built is stored in the ``area``, if any, as 'lookup_index'.
+    """
+    if index is None:
+        index = serving.best_pair_by_id(NearbyPlaces(Snapshots.read(spark, data_dir)).contenders())
+        index = area.replace_table("lookup_index", index) if area else index
     requests = read_table(spark, data_dir, "lookup_requests").select("lookup_id", "poi_id")
     return serving.answer_lookups(requests, index).drop("poi_id")
 
 
 def merged_geojson_layer(
-    spark: SparkSession, data_dir: str, *, area: WorkArea | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    merged: DataFrame | None = None,
+    area: WorkArea | None = None,
 ) -> DataFrame:
     """Write the merged places as line-delimited GeoJSON, a folder per tile; return the manifest.
 
     The manifest is taken from the written files, so it describes what a consumer will find.
     """
-    merged = merge_places(Snapshots.read(spark, data_dir))
+    merged = read_merged(spark, data_dir, merged, *FIELDS)
     properties = [name for name in merged.columns if name not in ("lat", "lon")]
     lines = merged.select(
         point_feature("lat", "lon", properties).alias("feature"),
@@ -86,6 +107,7 @@ def map_tile_pyramid(
     data_dir: str,
     *,
     zooms: Sequence[int] = (4, 8, 12, 16),
+    merged: DataFrame | None = None,
     area: WorkArea | None = None,
 ) -> DataFrame:
     """Write the counts and top category of every occupied web map tile, split by zoom.
@@ -98,7 +120,7 @@ def map_tile_pyramid(
     x, y = web_tile("lat", "lon", deepest)
     totals = F.sum("places").alias("places"), F.sum("matched").alias("matched")
     tiles = (
-        merge_places(Snapshots.read(spark, data_dir), fields=["category"])
+        read_merged(spark, data_dir, merged, "category")
         .where("lat IS NOT NULL")
         .groupBy(x.alias("x"), y.alias("y"), "category")
         .agg(F.count("*").alias("places"), F.count("confidence").alias("matched"))

@@ -76,6 +76,18 @@ def test_box_and_term_narrow_the_sources_but_not_an_export(area, files, tmp_path
     assert scores(area) == [("bulk", 1, 1.8)]
 
 
+def test_changed_sources_are_loaded_again(spark, area, files):
+    def counts(**changes) -> dict[str, int]:
+        later = WorkArea(spark, area.root.path)
+        return reconcile(later, dataclasses.replace(files, **changes), stop_after="raw")
+
+    assert counts(box=Box(19, 9, 21, 10.001), search_term="") == {"fsq_raw": 1, "osm_raw": 1}
+    assert counts(box=Box(19, 9, 21, 11), search_term="") == {"fsq_raw": 2, "osm_raw": 2}
+    loaded = area.table("osm_raw").inputFiles()
+    assert counts(box=Box(19.0, 9, 21, 11), search_term="sea") == {"fsq_raw": 1, "osm_raw": 2}
+    assert area.table("osm_raw").inputFiles() == loaded
+
+
 def test_a_source_without_places_stops_the_run(area, files, tmp_path):
     pages = land(tmp_path / "pages", page(1, 0, entry("a"), http_status=500))
     with pytest.raises(EmptySourceError):
@@ -96,7 +108,9 @@ def test_command_line_from_raw_files_to_geojson(spark, files, tmp_path, capsys):
     assert run("lookup", "2")["properties"]["fsq_id"] == "cafe"
     assert run("lookup", "cafe")["properties"]["osm_id"] == 1
     assert run("lookup", "unknown") == run("top", "--limit", "1001") == 1
-    assert len(run("purge")) == 6 and run("top") == 1
+    purged = run("purge")
+    assert len(purged["dropped"]) == 6 and run("top") == 1
+    assert purged["left_on_disk"] == [str(tmp_path / "area" / "generation-0001")]
 
 
 def test_command_line_runs_a_job_with_settings(spark, area, data_dir, capsys):
@@ -105,3 +119,12 @@ def test_command_line_runs_a_job_with_settings(spark, area, data_dir, capsys):
     assert rows_of(spark.read.parquet(area.path("result")), "fsq_id", "osm_id") == [("cafe", 1)]
     assert cli.main([*arguments, "--set", "radius=6"]) == 1
     assert cli.main(["jobs"]) == 0 and "merged_places(threshold_m)" in capsys.readouterr().out
+
+
+def test_command_line_serves_from_a_stored_table(area, data_dir):
+    def run(job: str, *more: str) -> int:
+        return cli.main(["run", job, "--area", area.root.path, *more])
+
+    assert run("chain_footprint", "--data", data_dir, "--stored") == 1
+    assert run("merged_places", "--data", data_dir) == 0
+    assert run("chain_footprint", "--data", f"{data_dir}/missing", "--stored") == 0
