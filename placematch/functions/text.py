@@ -26,6 +26,11 @@ def has_text(text: Column) -> Column:
     return F.coalesce(text.rlike(_NON_SPACE), F.lit(False))
 
 
+def words(text: Column) -> Column:
+    """The words between white space, as an array."""
+    return F.regexp_extract_all(text, F.lit(f"{_NON_SPACE}+"), 0)
+
+
 def word_count(text: Column) -> Column:
     """Number of words between white space; 0 for null."""
     return F.coalesce(F.regexp_count(text, F.lit(f"{_NON_SPACE}+")), F.lit(0))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from placematch.functions.geo import kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME
 from placematch.matching.merging import FIELDS
+from placematch.matching.places import Snapshots, distinct_places, other_layout
 from placematch.operators.components import connected_components
 from placematch.operators.name_join import similar_and_near
 from placematch.operators.ranking import stack_values, winner
@@ -17,6 +18,15 @@ from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import materialize
 
+LINK_FEATURES = ("place_key", "lat", "lon", "squashed_name")
+
+
+def linkable_records(snapshots: Snapshots, other_places: DataFrame, *features: str) -> DataFrame:
+    """The places of all sources, stored with ``LINK_FEATURES`` and any further features."""
+    columns = [*LINK_FEATURES, *features]
+    others = distinct_places(other_layout(other_places), *columns)
+    return materialize(snapshots.both(*columns).union(others))
+
 
 def similar_neighbours(
     places: DataFrame,

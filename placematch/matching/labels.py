@@ -12,12 +12,15 @@ from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.ranking import first_per_group
 from placematch.operators.spatial_join import prefixed
 
+# Of two verdicts, the one that is greater in these columns is the newer.
+RECENCY = ["labeled_at", "label_id"]
+
 
 def final_verdicts(labels: DataFrame) -> DataFrame:
-    """The last definite ``is_match`` of every labeled pair."""
-    newest = [F.desc("labeled_at"), F.desc("label_id")]
+    """The last definite ``is_match`` of every labeled pair, with its ``RECENCY``."""
+    newest = [F.desc(name) for name in RECENCY]
     definite = labels.where("is_match IS NOT NULL")
-    return first_per_group(definite, PAIR_ID, newest).select(*PAIR_ID, "is_match")
+    return first_per_group(definite, PAIR_ID, newest).select(*PAIR_ID, "is_match", *RECENCY)
 
 
 def labeled_pairs(labels: DataFrame, snapshots: Snapshots, *features: str) -> DataFrame:

@@ -32,9 +32,15 @@ def merge_places(
     ``confidence`` is the pair's score. Asking for fewer ``fields`` saves reading the others.
     """
     nearby = NearbyPlaces(snapshots, threshold_m, store=fields)
+    return merge_matches(nearby, mutual_best(nearby.contenders()), fields)
+
+
+def merge_matches(
+    nearby: NearbyPlaces, matches: DataFrame, fields: Sequence[str], *keep: str
+) -> DataFrame:
+    """``merge_places`` for given one-to-one ``matches``, with further columns of theirs to keep."""
     fsq, osm = nearby.sides(*fields)
-    matches = mutual_best(nearby.contenders())
-    partners = matches.select(*OSM_ID, fsq_key().alias("poi_key"), "score")
+    partners = matches.select(*OSM_ID, fsq_key().alias("poi_key"), "score", *keep)
     # An unmatched map place gets its own key, so that no null key gathers them in one task.
     osm = osm.join(partners, OSM_ID, "left").withColumn("poi_key", F.coalesce("poi_key", osm_key()))
     return (
@@ -48,6 +54,7 @@ def merge_places(
             "nvl(fsq_lon, osm_lon) AS lon",
             "nvl2(fsq_lat, 'fsq', nvl2(osm_lat, 'osm', NULL)) AS provenance",
             "score AS confidence",
+            *keep,
         )
     )
 

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from placematch.analytics.quadrants import quadrant_boxes
 from placematch.functions.geo import Box
 from placematch.matching import areas
 from placematch.matching.places import Snapshots
 from placematch.session import materialize
+from placematch.sources.fsq_pages import DEFAULT_RESULT_LIMIT
 from placematch.sources.raw_files import save_places
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
@@ -51,3 +55,19 @@ def run_area_requests(
     requests = read_table(spark, data_dir, "area_requests")
     statuses = areas.reconcile_areas(requests, Snapshots.read(spark, data_dir))
     return (area or WorkArea.fresh(spark)).replace_table("request_status", statuses).drop("reason")
+
+
+def plan_fetch_boxes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    limit: int = DEFAULT_RESULT_LIMIT,
+    area: WorkArea | None = None,
+) -> DataFrame:
+    """Store the request boxes for a full refetch of the feed, each within its result limit."""
+    places = Snapshots.read(spark, data_dir).fsq("lat", "lon").where("lat IS NOT NULL")
+    # Every edge is a multiple of 2^-22, so it has at most that many decimals.
+    edges = (F.format_string("%.22f", edge.name) for edge in fields(Box))
+    bbox = F.concat_ws(",", *(F.regexp_replace(edge, r"\.?0+$", "") for edge in edges))
+    plan = quadrant_boxes(places, limit).withColumn("bbox", bbox)
+    return (area or WorkArea.fresh(spark)).replace_table("fetch_plan", plan).drop("bbox")

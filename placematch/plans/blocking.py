@@ -1,4 +1,4 @@
-"""Jobs that find candidates without a fixed radius: by spelling, meaning, name or contact."""
+"""Jobs that find candidates without a fixed radius: by spelling, meaning, contact or address."""
 
 from __future__ import annotations
 
@@ -6,15 +6,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placematch.embeddings import NameEncoder
-from placematch.embeddings.search import nearest_names
+from placematch.embeddings.search import Blocking, nearest_names
+from placematch.functions import addresses
+from placematch.functions.geo import distance_km
 from placematch.functions.names import squash
+from placematch.functions.reuse import settled
 from placematch.functions.scores import WIDE_THRESHOLD_M
-from placematch.matching.places import Snapshots
+from placematch.matching.pairs import with_name_jaccard
+from placematch.matching.places import FSQ_ID, OSM_ID, Snapshots, feature, osm_layout
 from placematch.matching.strategies import contact_matches, nearest_namesakes
 from placematch.operators.name_join import similar_names, similar_names_by_minhash
+from placematch.operators.skew import balanced_join
+from placematch.operators.spatial_join import prefixed
 from placematch.plans.inputs import default_encoder
-from placematch.session import materialize_all
+from placematch.session import materialize_all, spread
 from placematch.sources.tables import read_table
+from placematch.storage import WorkArea
 
 
 def _distinct(spark: SparkSession, data_dir: str, name: Column) -> list[DataFrame]:
@@ -43,11 +50,16 @@ def similar_names_exact(spark: SparkSession, data_dir: str, *, jaccard: float =
 
 
 def similar_names_approx(
-    spark: SparkSession, data_dir: str, *, jaccard: float = 0.7, miss_rate: float = 0.03
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    jaccard: float = 0.7,
+    miss_rate: float = 0.03,
+    band_width: int = 6,
 ) -> DataFrame:
     """Find loosely similar but different squashed names across the sources, missing a few."""
     names = _distinct(spark, data_dir, squash(F.col("name")))
-    pairs = similar_names_by_minhash(*names, jaccard, miss_rate)
+    pairs = similar_names_by_minhash(*names, jaccard, miss_rate, band_width)
     return pairs.toDF("fsq_name", "osm_name", "jaccard").where("fsq_name != osm_name")
 
 
@@ -57,12 +69,13 @@ def nearest_names_by_embedding(
     *,
     neighbors: int = 3,
     min_cosine: float = 0.8,
+    blocking: Blocking = Blocking(),
     encoder: NameEncoder | None = None,
 ) -> DataFrame:
     """Find the map names closest in meaning to every feed name, missing a few."""
     encoder = encoder or default_encoder(spark, data_dir)
     names = _distinct(spark, data_dir, F.col("name"))
-    found = nearest_names(*names, encoder, neighbors, min_cosine)
+    found = nearest_names(*names, encoder, neighbors, min_cosine, blocking)
     return found.toDF("fsq_name", "neighbor_no", "osm_name", "cosine")
 
 
@@ -76,3 +89,32 @@ def same_contact_matches(
 ) -> DataFrame:
     """Match on phone or website, which also recovers places with wrong or missing coordinates."""
     return contact_matches(Snapshots.read(spark, data_dir), threshold_m)
+
+
+def link_by_address(
+    spark: SparkSession, data_dir: str, *, area: WorkArea | None = None
+) -> DataFrame:
+    """Store every place's standardised street address, and pair the sources' places at each.
+
+    A map place's address tags take precedence over its address text. No coordinates are needed.
+    """
+    snapshots, parts = Snapshots.read(spark, data_dir), addresses.ADDRESS_PARTS
+    in_text = addresses.parts_of_text(F.col("address"))
+    in_tags = addresses.parts_of_tags(F.col("tags"))
+    fsq = snapshots.fsq_rows.withColumn("parts", in_text)
+    osm = osm_layout(spread(snapshots.osm_raw), "tags").withColumn("parts", F.nvl(in_tags, in_text))
+    described = [*FSQ_ID, *OSM_ID, "source", "name", "lat", "lon"]
+    places = fsq.unionByName(osm, allowMissingColumns=True).select(
+        *described, addresses.standard_address(F.col("parts")).alias("standard")
+    )
+    places = settled(places, "standard").dropna(subset="standard").select(*described, "standard.*")
+    stored = (area or WorkArea.fresh(spark)).replace_table("place_addresses", places.distinct())
+
+    def side(source: str, ids: list[str]) -> DataFrame:
+        rows = stored.where(F.col("source") == source)
+        rows = rows.select(*ids, *parts, "lat", "lon", feature("trigram_codes"))
+        return prefixed(rows, source, *parts)
+
+    pairs = with_name_jaccard(balanced_join(side("fsq", FSQ_ID), side("osm", OSM_ID), parts))
+    distance = distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon").alias("distance_km")
+    return pairs.select(*FSQ_ID, *OSM_ID, *parts, "name_jaccard", distance)

@@ -7,15 +7,20 @@ from pyspark.sql import functions as F
 
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME
 from placematch.functions.text import has_text
-from placematch.matching.entities import resolve_entities, similar_neighbours, vote_golden_records
+from placematch.matching.entities import (
+    LINK_FEATURES,
+    linkable_records,
+    resolve_entities,
+    similar_neighbours,
+    vote_golden_records,
+)
 from placematch.matching.merging import FIELDS, check_each_place_once, matches_with, merge_places
-from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots, distinct_places, other_layout
+from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
+from placematch.matching.reviews import reviewed_places
 from placematch.session import materialize
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
 
-_LINK_FEATURES = ("place_key", "lat", "lon", "squashed_name")
-
 
 def merged_places(
     spark: SparkSession,
@@ -36,6 +41,21 @@ def merged_places(
     )
 
 
+def apply_review_verdicts(
+    spark: SparkSession, data_dir: str, *, area: WorkArea | None = None
+) -> DataFrame:
+    """Store the merged places with confirmed pairs enforced, rejected ones undone and rematched.
+
+    Newer verdicts win a contested place; the confirmed pairs that lose one are stored as well.
+    """
+    area, snapshots = area or WorkArea.fresh(spark), Snapshots.read(spark, data_dir)
+    places, displaced = reviewed_places(snapshots, read_table(spark, data_dir, "match_labels"))
+    area.replace_table("displaced_verdicts", displaced)
+    return area.replace_table(
+        "reviewed_places", places, check=lambda written: check_each_place_once(written, snapshots)
+    )
+
+
 def osm_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the tags that a map place lacks and its matched feed place can supply."""
     features = ("name", "address", "phone", "website", "phone_text", "website_text")
@@ -80,14 +100,13 @@ def duplicates_within_source(
     min_jaccard: float = SIMILAR_NAME,
 ) -> DataFrame:
     """Find places that one source lists twice: near each other and similarly named."""
-    places = materialize(Snapshots.read(spark, data_dir).both(*_LINK_FEATURES, "source"))
+    places = materialize(Snapshots.read(spark, data_dir).both(*LINK_FEATURES, "source"))
     return similar_neighbours(places, threshold_m, min_jaccard, within=["source"])
 
 
 def _all_records(spark: SparkSession, data_dir: str, *features: str) -> DataFrame:
-    columns = [*_LINK_FEATURES, *features]
-    others = distinct_places(other_layout(read_table(spark, data_dir, "other_places")), *columns)
-    return materialize(Snapshots.read(spark, data_dir).both(*columns).union(others))
+    others = read_table(spark, data_dir, "other_places")
+    return linkable_records(Snapshots.read(spark, data_dir), others, *features)
 
 
 def multi_source_entities(

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placematch.matching.entities import linkable_records, resolve_entities
 from placematch.matching.merging import merge_places
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.operators.ranking import first_per_group
@@ -14,7 +17,7 @@ from placematch.sources.fsq_export import export_places
 from placematch.sources.raw_files import save_places
 from placematch.sources.tables import column_names, read_table
 from placematch.storage import WorkArea
-from placematch.updates import refresh
+from placematch.updates import refresh, releases
 from placematch.updates.history import version_history
 from placematch.updates.upserts import FeedTable, MapTable, arrival_batches
 
@@ -138,3 +141,30 @@ def refresh_merged_places(
         lambda: table.create_if_absent(lambda: merge_places(snapshots)),
     )
     return refresh.refresh_merged(area, table, snapshots, fetches)
+
+
+def stable_entity_ids(
+    spark: SparkSession, data_dir: str, *, release: int = 2, area: WorkArea | None = None
+) -> DataFrame:
+    """Carry entity ids over to the next release, and record merges, splits and retirements.
+
+    Release 1 is made from the snapshots unless it is stored already. The given ``release`` has the
+    landed fetches applied, and takes its ids from the stored release before it.
+    """
+    area, others = area or WorkArea.fresh(spark), read_table(spark, data_dir, "other_places")
+
+    def entities(snapshots: Snapshots) -> DataFrame:
+        resolved = resolve_entities(linkable_records(snapshots, others))
+        return resolved.select("place_key", "entity_key", "members")
+
+    def store_first() -> None:
+        if not area.has_table("entity_ids_1"):
+            first = releases.first_release(entities(Snapshots.read(spark, data_dir)))
+            area.replace_table("entity_ids_1", first)
+
+    upserts = upsert_fsq_places, upsert_osm_places
+    steps = (partial(upsert, spark, data_dir, batches=1, area=area) for upsert in upserts)
+    *current, _ = in_parallel(spark, *steps, store_first)
+    previous = area.table(f"entity_ids_{release - 1}")
+    ids = releases.next_release(previous, materialize(entities(Snapshots(*current))), release)
+    return releases.id_records(area.replace_table(f"entity_ids_{release}", ids))

@@ -16,6 +16,8 @@ WORDS = "alder birch cedar maple cafe coffee bank grill café кафе the 7".sp
 ODD_NAMES = [None, "", " \t", "LLC", "ab", "Кафе 7", "Alder\tBirch Inc.", "a b " * 90, 'Q "x"\n🌟']
 CATEGORIES = [None, "", "nan", ", Cafe", " Coffee Shop\xa0, Food", "ATM", "Bar", "Seafood", "Gym"]
 AMENITIES = [None, "", "cafe", "bank", "pub", "restaurant", "pharmacy", "parking", "gym"]
+FEED_ADDRESSES = [None, "", " ", "Rear\n1 Elm St, Ash 123", "2 Oak St"]
+MAP_ADDRESSES = [None, "", "1  ELM street,Ash"]
 PHONES = [None, "", "n/a", "555-0100", "(555) 0100", "555 0101", "٥٥٥ ٠١٠٢", "+1 555 0103 x2"]
 WEBSITES = [None, "", "///", "https://", " HTTP://WWW.A.example// ", "a.example", "b.example/x?y"]
 BAD_TAGS = [None, "", "null", '{"phone": "555', '[{"phone": "1"}]', '{"phone": 5550100}', "{} x"]
@@ -51,13 +53,13 @@ def write_awkward_tables(folder: Path, seed: int = 0) -> str:
         lat, lng = point()
         texts = {"categories": CATEGORIES, "website": WEBSITES, "phone": PHONES}
         row = {"id": str(number) if number < 5 else f"f{number}", "lat": lat, "lng": lng}
-        row |= {"name": name(), "formatted_address": pick([None, "", " ", "1 Elm St", "2 Oak St"])}
+        row |= {"name": name(), "formatted_address": pick(FEED_ADDRESSES)}
         return row | {column: pick(values) for column, values in texts.items()}
 
     def osm_row(number: int) -> dict:
         lat, lon = point()
         row = {"id": number // 2, "type": ("node", "way")[number % 2], "lat": lat, "lon": lon}
-        row |= {"name": name(), "amenity": pick(AMENITIES), "address": pick([None, "", "1 Elm St"])}
+        row |= {"name": name(), "amenity": pick(AMENITIES), "address": pick(MAP_ADDRESSES)}
         tags = {"name": row["name"], "amenity": row["amenity"], "addr:full": row["address"]}
         tags |= {"phone": pick(PHONES), "website": pick(WEBSITES)}
         return row | {"tags": json.dumps(tags)}
