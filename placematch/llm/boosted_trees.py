@@ -63,7 +63,7 @@ def fit_trees(
 
 
 def _grow(slopes: DataFrame, features: Sequence[str], depth: int) -> tuple[dict, dict]:
-    """The conditions and values of a tree's nodes; the children of ``n`` are ``2n`` and ``2n+1``."""
+    """The conditions and values of a tree's nodes; node ``n`` has children ``2n`` and ``2n+1``."""
     splits, values = {}, {1: 0.0}
     for level in range(depth):
         if max(values) < 2**level:

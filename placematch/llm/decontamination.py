@@ -250,7 +250,8 @@ def _longest_in_shard(broadcast: Broadcast, block: pa.RecordBatch) -> dict:
     best = np.zeros((4, len(items.ids)), np.int64)
     for size, at, low, high in shard.matches(items, all_up_to=1):
         first, _ = runs(items.item[at])
-        best[:, items.item[at[first]]] = np.full_like(first, size), at[first], low[first], high[first]
+        at, low, high = at[first], low[first], high[first]
+        best[:, items.item[at]] = np.full_like(at, size), at, low, high
     length, at, low, high = best
     item, slots = expand_ranges(low, high)
     found = shard.word_at(slots)

@@ -157,7 +157,8 @@ def _page_view(block: pa.RecordBatch, texts: list[bytes]) -> list[np.ndarray]:
         return block[name].to_pylist() if name in block.column_names else [None] * len(texts)
 
     def indicators(name: str, slots: int) -> np.ndarray:
-        chosen = [xxhash.xxh64_intdigest((value or "").encode()) % slots for value in declared(name)]
+        values = ((value or "").encode() for value in declared(name))
+        chosen = [xxhash.xxh64_intdigest(value) % slots for value in values]
         return np.eye(slots)[chosen]
 
     compress = zstandard.ZstdCompressor(level=1).compress

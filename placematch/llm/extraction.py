@@ -116,7 +116,8 @@ def _merge_by_host(
 
 
 def _as_batch(wrappers: dict[str, Node]) -> pa.RecordBatch:
-    return pa.record_batch({"host": list(wrappers), "wrapper": list(map(encode, wrappers.values()))})
+    stored = list(map(encode, wrappers.values()))
+    return pa.record_batch({"host": list(wrappers), "wrapper": stored})
 
 
 def _adopt_statistics(node: Node, wrapper: Node) -> None:
@@ -168,7 +169,8 @@ def _article_region(page: Node, to_title: list[Node]) -> Node:
     for node in reversed(to_title):
         if node.tag == "article":
             return node
-    declared = max((node for node in page.walk() if node.tag == "article"), key=_prose, default=None)
+    articles = (node for node in page.walk() if node.tag == "article")
+    declared = max(articles, key=_prose, default=None)
     if declared and _prose(declared) >= _BESIDE_TITLE * total:
         return declared
     for node in reversed(to_title):

@@ -70,7 +70,8 @@ def _pack_levels(items: DataFrame, capacity: int, nearly_full: float) -> list[Da
     for level in count():
         shards = max(-(-waiting // SHARD_ITEMS), 1)
         dealt = items.withColumn("shard", F.expr(f"pmod(xxhash64(item, {level}), {shards})"))
-        packed = dealt.groupBy("shard").applyInArrow(lambda one: _pack_shard(one, capacity), _PLACES)
+        by_shard = dealt.groupBy("shard")
+        packed = by_shard.applyInArrow(lambda shard: _pack_shard(shard, capacity), _PLACES)
         levels.append(materialize(packed))
         if shards == 1:
             return levels

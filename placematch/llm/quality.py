@@ -119,7 +119,7 @@ def co_train(
     schema = "doc_id bigint, content array<float>, page array<float>"
     described = materialize(map_blocks(rows, store_views, schema))
     one_per_id = described.join(sample, "doc_id").groupBy(*sample.columns)
-    table = one_per_id.agg(F.min(F.struct(*VIEWS)).alias("views")).select(*sample.columns, "views.*")
+    table = one_per_id.agg(F.min(F.struct(*VIEWS)).alias("both")).select(*sample.columns, "both.*")
     table = table.toArrow().sort_by("doc_id")
     examples = {label: Examples(table, column) for label, column in columns.items()}
     examples = {label: known for label, known in examples.items() if known.has_both_classes()}

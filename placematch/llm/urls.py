@@ -142,7 +142,8 @@ def _rules_by_host(rows: DataFrame, rules: DataFrame) -> DataFrame:
     )
     strength = f"-length(suffix || prefix) AS shortness, verdict != '{BLOCK}' AS lenience"
     rule = F.expr(f"struct({strength}, suffix || prefix AS rule, prefix, verdict)")
-    return materialize(fitting.groupBy("host").agg(F.sort_array(F.collect_list(rule)).alias("rules")))
+    strongest_first = F.sort_array(F.collect_list(rule))
+    return materialize(fitting.groupBy("host").agg(strongest_first.alias("rules")))
 
 
 def _with_lexical_features(rows: DataFrame) -> DataFrame:

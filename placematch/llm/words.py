@@ -92,7 +92,8 @@ class Words:
         resume = np.minimum(np.append(self.starts, len(self.raw))[end], limit[rows])
         for at, size in zip(*runs(rows)):
             row, own = rows[at], slice(at, at + size)
-            kept = zip([self.text_starts[row], *resume[own]], [*self.starts[first[own]], limit[row]])
+            stops = [*self.starts[first[own]], limit[row]]
+            kept = zip([self.text_starts[row], *resume[own]], stops)
             texts[row] = b"".join(self.raw[a:b] for a, b in kept).rstrip(self.separators)
         return {
             "text": pa.array(texts, pa.binary()).view(pa.string()),

@@ -49,7 +49,8 @@ def tangled_corpus(seed: int = 0) -> list[Document]:
     """Copies, overlapping quotations, runs, periodic text, and odd ids and texts."""
     rng = random.Random(seed)
     sources = [prose(rng, 150, vocabulary).split() for vocabulary in (2, 3, 10, 5_000, 5_000)]
-    sources += [["la"] * 150, ["tick", "tock"] * 75, [f"überlangeswort{n % 70}" for n in range(150)]]
+    sources += [["la"] * 150, ["tick", "tock"] * 75]
+    sources.append([f"überlangeswort{n % 70}" for n in range(150)])
 
     def quotation() -> list[str]:
         start = rng.randrange(100)

@@ -12,11 +12,13 @@ from placematch.session import materialize, small_frame
 from placematch.sources.tables import table_path
 from tests.llm.support import assert_clashing_columns_kept, prose, records, with_clashing_columns
 
+DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+
 
 def data_folder(spark, folder, docs: list, labels: list = (), benchmark: list = ()) -> str:
     described = [(doc_id, text, "en", None, text and len(text) or None) for doc_id, text in docs]
     tables = {
-        "documents": (described, "doc_id long, text string, lang string, source string, n_chars long"),
+        "documents": (described, DOCUMENTS),
         "labels": (labels, "doc_id long, quality int, toxic int"),
         "benchmark": (benchmark, "item_id long, text string"),
     }

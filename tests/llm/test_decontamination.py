@@ -53,7 +53,8 @@ def all_matches(text: str | None):
         lengths: dict[tuple, int] = {}
         for start in reversed(range(len(words))):
             for item_start in (at for at, word in enumerate(item) if word == words[start]):
-                length = lengths[start, item_start] = lengths.get((start + 1, item_start + 1), 0) + 1
+                length = lengths.get((start + 1, item_start + 1), 0) + 1
+                lengths[start, item_start] = length
                 name = None if item_id is None else str(item_id)
                 yield length, start, name, item_start, length >= min(10, len(item))
 
@@ -100,7 +101,7 @@ def test_very_long_quotation(spark):
     quoted = prose(random.Random(1), 5_000)
     docs = documents(spark, [(1, f"{'x ' * 200_000}{quoted} y")])
     [row] = records(find_contamination(docs, benchmark(spark, [(7, f"a b {quoted}")])))
-    assert row["longest_match"] == {"length": 5_000, "start": 200_000, "item_id": "7", "item_start": 2}
+    assert row["longest_match"] == dict(length=5_000, start=200_000, item_id="7", item_start=2)
     assert row["hit_spans"] == [{"start": 200_000, "end": 205_000}]
 
 

@@ -23,7 +23,8 @@ from tests.llm.support import (
 )
 
 PAGES = "page_id bigint, url string, html string"
-SOUP = "<p> </p> <div> </div> <h1> </h1> <li> <a> <nav> <article> <!-- <script> &#x < > \" = a b".split()
+SOUP = "<p> </p> <div> </div> <h1> </h1> <li> <a> <nav> <article> <!-- <script> &#x".split()
+SOUP += '<>"=ab'
 
 
 def wrapper_of(*pages: str):
@@ -37,7 +38,8 @@ def opaque_page(rng: random.Random, paragraphs: int, comments: int) -> tuple[str
     """A page whose markup does not say which part is the article, and that article."""
     title, *body = [prose(rng, 5)] + [prose(rng, 40) for _ in range(paragraphs)]
     menu = "".join(f"<li><a href='/{n}'>{prose(rng, 1)}</a>" for n in range(rng.randint(2, 6)))
-    remarks = (f"<div class=r><h6>{prose(rng, 1)}</h6>{prose(rng, 30)}</div>" for _ in range(comments))
+    remark = "<div class=r><h6>{}</h6>{}</div>"
+    remarks = (remark.format(prose(rng, 1), prose(rng, 30)) for _ in range(comments))
     page = (
         f"<div class=a><ul>{menu}</ul></div><div class=b>{prose(rng, 8)}</div>"
         f"<div class=c><h1>{title}</h1><div class=d>Tell your friends about us.</div>"
@@ -84,7 +86,7 @@ def test_single_pages(page, expected):
 
 
 @pytest.mark.parametrize("fits_broadcast", [True, False])
-def test_wrapper_finds_the_article_where_markup_does_not(spark, request, monkeypatch, fits_broadcast):
+def test_wrapper_finds_the_article_in_opaque_markup(spark, request, monkeypatch, fits_broadcast):
     if not fits_broadcast:
         request.getfixturevalue("tiny_slices")
         monkeypatch.setattr(extraction, "BROADCAST_BYTES", 0)
@@ -98,14 +100,15 @@ def test_wrapper_finds_the_article_where_markup_does_not(spark, request, monkeyp
     cases += [("http://copies.example/", copy, "Same again")] * 5 + [(None, copy, "Same again")]
     cases += [("http://site.example/", None, ""), ("http://site.example/", "", "")]
     cases += [("http://long.example/", "<p>".join(long_text), "\n".join(long_text))]
-    pages = small_frame(spark, [(n, *case[:2]) for n, case in enumerate(cases)], PAGES).repartition(4)
+    rows = [(n, *case[:2]) for n, case in enumerate(cases)]
+    pages = small_frame(spark, rows, PAGES).repartition(4)
     result = records(extract_articles(with_clashing_columns(pages, "text", "host")))
     assert sorted((row["page_id"], row["text"]) for row in result) == [
         (n, case[2]) for n, case in enumerate(cases)
     ]
     assert_clashing_columns_kept(result)
-    pages_by_host = [(host, decode(stored).pages) for host, stored in infer_wrappers(pages).collect()]
-    assert sorted(pages_by_host) == [("copies.example", 5), ("long.example", 1), ("site.example", 63)]
+    aligned = [(host, decode(stored).pages) for host, stored in infer_wrappers(pages).collect()]
+    assert sorted(aligned) == [("copies.example", 5), ("long.example", 1), ("site.example", 63)]
 
 
 @settings(deadline=None, max_examples=300)

@@ -72,7 +72,7 @@ class PlainModel:
     ("training", "order", "broadcast"),
     [(TRAINING, 4, 10**6), (TRAINING, 6, 25), (TRAINING, 0, 0), ([], 2, 10**6)],
 )
-def test_scores_equal_a_sequential_coder(spark, monkeypatch, tiny_blocks, training, order, broadcast):
+def test_scores_equal_a_plain_coder(spark, monkeypatch, tiny_blocks, training, order, broadcast):
     monkeypatch.setattr(language_model, "BROADCAST_ENTRIES", broadcast)
     docs = with_clashing_columns(documents(spark, TRAINING + UNSEEN), "score", "n")
     result = records(score_documents(docs, train(documents(spark, training), order)))

@@ -35,7 +35,8 @@ def lowest_reachable(values: set[int], distance: int) -> dict[int, int]:
         waiting = [] if start in lowest else [start]
         while waiting:
             value = waiting.pop()
-            near = [v for v in values - lowest.keys() if ((v ^ value) % 2**64).bit_count() <= distance]
+            unseen = values - lowest.keys()
+            near = [other for other in unseen if ((other ^ value) % 2**64).bit_count() <= distance]
             lowest.update(dict.fromkeys(near, start))
             waiting += near
     return lowest

@@ -69,7 +69,7 @@ def test_longest_rule_wins(spark):
 def test_held_out_accuracy(spark):
     schema = "url string, verdict string"
     training = labelled_urls(0, 1_500) + [(None, "block"), ("x", None), ("", "unsure")]
-    model = train_url_model(small_frame(spark, training, schema), trees=5)
+    model = train_url_model(small_frame(spark, training, schema))
     scored = records(score_urls(small_frame(spark, labelled_urls(1, 500), schema), model))
     assert sum((r["block_score"] > 0.5) == (r["verdict"] == "block") for r in scored) >= 490
 
