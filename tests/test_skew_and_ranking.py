@@ -25,7 +25,7 @@ def test_lookup_join_equals_a_plain_join(spark, tiny_slices, lopsided, how):
 def test_sliced_joins_carry_columns_that_cannot_be_hashed(spark, tiny_slices):
     rows = spark.range(500).selectExpr("id", "0 AS key", "parse_json('1') AS document")
     lookup = spark.range(1).selectExpr("0 AS key", "map('a', 1) AS counts")
-    assert lookup_join(rows, lookup, ["key"]).where("counts['a'] = 1").count() == 500
+    assert skew.lookup_join(rows, lookup, ["key"]).where("counts['a'] = 1").count() == 500
 
 
 def test_a_hot_key_is_spread_over_tasks(spark, tiny_slices, lopsided):
