@@ -64,7 +64,7 @@ class LanguageModel:
     trie: DataFrame
 
 
-def train(docs: DataFrame, order: int = 4) -> LanguageModel:
+def train(docs: DataFrame, order: int = 5) -> LanguageModel:
     """Count all of every ``text``. Without documents, all bytes are equally likely."""
     if not 0 <= order <= 6:
         raise ValueError("order must lie between 0 and 6")
