@@ -8,6 +8,7 @@ sequences; ``placematch.llm`` has the details.
 
 from __future__ import annotations
 
+import argparse
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 
 from placematch.llm.decontamination import drop_contaminated
 from placematch.llm.document_views import with_metadata
-from placematch.llm.packing import pack
+from placematch.llm.packing import assemble_sequences, pack
 from placematch.llm.quality import co_train, drop_rejected
 from placematch.llm.recompression import remove_repeated_windows
 from placematch.llm.simhash import drop_near_duplicates
 from placematch.llm.tables import read
 from placematch.llm.tokens import tokenized_pieces
-from placematch.session import shared_folder
+from placematch.session import build_session, shared_folder
 
 SEQUENCE_TOKENS = 1024
 
@@ -78,3 +79,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         result.write.parquet(f"{folder}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    args = parser.parse_args()
+    assemble_sequences(run(build_session(), args.data)).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -44,7 +44,9 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     by_host = pages.select(host_of("url").alias("host"), F.expr("binary(string(html))"))
     of_page = partial(_merge_by_host, lambda html: page_expression(_decoded(html), keep_text=False))
     wrappers = by_host.where("host != ''").mapInArrow(of_page, _WRAPPERS)
-    for keys in (["host", F.expr(f"pmod(xxhash64(wrapper), {_MERGE_LANES})")], ["host"]):
+    # A task that is run again must send its wrappers the same way, whatever order its pages have.
+    wrappers = wrappers.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+    for keys in (["host", "lane"], ["host"]):
         together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
         wrappers = together.mapInArrow(partial(_merge_by_host, decode), _WRAPPERS)
     return wrappers
