@@ -1,9 +1,9 @@
 """Packs pieces of documents into as few training sequences as it can, without cutting any.
 
 Pieces are dealt into shards of bounded size, and each shard is packed by best-fit decreasing.
-Nearly full bins are final. The others become the items of the next level, whose shards each merge
-the leftovers of several below, and so on up the tree until one shard remains or nothing more
-fits together. Only ids and lengths travel through the levels.
+Nearly full bins are final. The others become the items of the next level, whose fewer shards merge
+the leftovers of those below, and so on up the tree until one shard remains or nothing more fits
+together. Only ids and lengths travel through the levels.
 """
 
 from __future__ import annotations

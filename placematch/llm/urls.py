@@ -5,6 +5,7 @@ Everything here is DataFrame and SQL functions; no Python runs on the executors.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placematch.llm.boosted_trees import BoostedTrees, fit_trees
 from placematch.llm.frames import set_aside
-from placematch.operators.skew import broadcast_if_small
+from placematch.operators.skew import broadcast_if_small, lookup_join
 from placematch.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -80,7 +81,7 @@ def apply_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     rows = rows.withColumns({"host": host_of("url"), "path": path_of("url")})
     winner = F.expr("get(filter(rules, rule -> startswith(path, rule.prefix)), 0)")
     return restore(
-        rows.join(broadcast_if_small(_rules_by_host(rows, rules), F.size("rules")), "host", "left")
+        _lookup_in(_rules_by_host(rows, rules), "host", F.size("rules"))(rows)
         .withColumns({"rule": winner["rule"], "verdict": winner["verdict"]})
         .drop("rules")
     )
@@ -129,6 +130,14 @@ def _lower(text: Column) -> Column:
     return F.translate(text, _CAPITALS, _CAPITALS.lower())
 
 
+def _lookup_in(table: DataFrame, key: str, entries: Column | None = None) -> Callable:
+    """A left join to ``table``: broadcast if it proves small, and else with hot keys sliced."""
+    marked = broadcast_if_small(table, entries)
+    if marked is table:
+        return lambda rows: lookup_join(rows, table, [key])
+    return lambda rows: rows.join(marked, key, "left")
+
+
 def _rules_by_host(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """For each distinct ``host``, the ``rules`` of all its suffixes, the strongest first."""
     rules = rules.dropna(subset=["host", "verdict"]).select(
@@ -162,8 +171,8 @@ def _with_lexical_features(rows: DataFrame) -> DataFrame:
 
 
 def _with_rates(rows: DataFrame, rates: DataFrame, usual_rate: int) -> DataFrame:
-    rates = broadcast_if_small(rates)
+    with_rate = _lookup_in(rates, "part")
     for name in _PARTS:
-        joined = rows.withColumnRenamed(name, "part").join(rates, "part", "left")
+        joined = with_rate(rows.withColumnRenamed(name, "part"))
         rows = joined.withColumn(name, F.coalesce("rate", F.lit(usual_rate))).drop("part", "rate")
     return rows

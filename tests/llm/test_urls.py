@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 from placematch.llm import queries
 from placematch.llm.boosted_trees import fit_trees
 from placematch.llm.urls import apply_rules, filter_urls, score_urls, train_url_model
+from placematch.operators import skew
 from placematch.session import small_frame
 from tests.llm.support import assert_clashing_columns_kept, records, with_clashing_columns
 
@@ -57,12 +60,14 @@ def labelled_urls(seed: int, size: int) -> list[tuple[str, str]]:
     return [example() for _ in range(size)]
 
 
-def test_longest_rule_wins(spark):
-    urls = small_frame(spark, [case[:1] for case in CASES * 2], "url string")
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_longest_rule_wins(spark, tiny_slices, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    urls = small_frame(spark, [case[:1] for case in CASES * 9], "url string")
     urls = with_clashing_columns(urls, "host", "rules")
     result = records(apply_rules(urls, rules(spark, [*queries.URL_RULES, *ODD_RULES])))
     found = [(r["url"], r["host"], r["path"], r["rule"], r["verdict"]) for r in result]
-    assert Counter(found) == Counter(CASES * 2)
+    assert Counter(found) == Counter(CASES * 9)
     assert_clashing_columns_kept(result)
 
 
