@@ -1,4 +1,8 @@
-"""The latest state and the freshness of every map element."""
+"""The latest state and the freshness of every map element.
+
+Nothing is too late to count, so the history of sightings never expires. It is therefore kept in a
+stored table, and the stream itself holds no state.
+"""
 
 from __future__ import annotations
 
@@ -6,36 +10,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from placematch.operators.skew import broadcast_if_small
+from placematch.session import materialize, union_all
 from placematch.sources import osm_responses
 from placematch.sources.landing import stream_landed
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 
-_STATE = "osm_place_state"
-
+_STATES = "osm_element_states"
+_ELEMENT = ["id", "type"]
 
-def place_states(places: DataFrame) -> DataFrame:
-    """Aggregate flattened elements to one row each. No watermark is set: nothing is too late.
 
-    Streams cannot count distinct values, so every row enters twice: as itself, and as a bare
-    sighting of which deduplication lets only the first per element and time through.
-    """
+def reports(places: DataFrame) -> DataFrame:
+    """Each flattened element as the state that it alone would give."""
     values = F.struct("lat", "lon", "name", "amenity", "closed")
-    rows = places.select(
-        *["id", "type", "fetched_at"],
-        F.struct(*osm_responses.RECENCY, values.alias("state")).alias("report"),
-    )
-    sightings = places.select("id", "type", "fetched_at").dropDuplicates()
-    return (
-        rows.unionByName(sightings, allowMissingColumns=True)
-        .groupBy("id", "type")
-        .agg(
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.count_if(F.isnull("report")).alias("sightings"),
-            F.max("report").alias("latest"),
-        )
-        .select("id", "type", "first_seen", "last_seen", "sightings", "latest.state.*")
+    return places.select(
+        *_ELEMENT,
+        F.expr("fetched_at AS first_seen"),
+        F.expr("fetched_at AS last_seen"),
+        F.expr("1L AS sightings"),
+        F.struct(*osm_responses.RECENCY, values.alias("state")).alias("latest"),
     )
 
 
@@ -45,15 +39,30 @@ class PlaceStateTracker(StreamJob):
     def __init__(self, area: WorkArea, responses_folder: str):
         super().__init__(area)
         landed = stream_landed(self.spark, responses_folder, "osm_responses")
-        self._states = place_states(osm_responses.flatten_responses(landed))
-        self._table = area.keyed_table(_STATE, "id", "type")
+        self._reports = reports(osm_responses.flatten_responses(landed))
+        self._states = area.keyed_table(_STATES, *_ELEMENT)
+        self._sightings = area.keyed_table("osm_sightings", *_ELEMENT, "fetched_at")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        # A repeated batch has to run again to rebuild Spark's state; merging it twice is harmless.
-        updates = self._states.writeStream.outputMode("update")
-        return {_STATE: updates.foreachBatch(lambda states, _: self._table.merge(states))}
+        return {_STATES: self._reports.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
-        if not self._table.exists():
-            return self.spark.createDataFrame([], self._states.schema)
-        return self._table.read()
+        none = self.spark.createDataFrame([], self._reports.schema)
+        states = self._states.read() if self._states.exists() else none
+        return states.select(*_ELEMENT, "first_seen", "last_seen", "sightings", "latest.state.*")
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Sightings are counted from their table, so repeating a batch changes nothing."""
+        batch = materialize(batch)
+        self._sightings.merge(batch.select(*_ELEMENT, "latest.fetched_at").distinct(), batch_id)
+        touched = broadcast_if_small(batch.select(*_ELEMENT).distinct())
+        sightings, *earlier = (
+            table.read().join(touched, _ELEMENT, "left_semi")
+            for table in (self._sightings, self._states)
+            if table.exists()
+        )
+        extremes = {"first_seen": F.min, "last_seen": F.max, "latest": F.max}
+        states = union_all([batch, *earlier]).groupBy(*_ELEMENT)
+        states = states.agg(*(pick(name).alias(name) for name, pick in extremes.items()))
+        counts = sightings.groupBy(*_ELEMENT).agg(F.count("*").alias("sightings"))
+        self._states.merge(states.join(counts, _ELEMENT), batch_id)
