@@ -3,7 +3,8 @@
 A corpus has about as many passages as words, so one Spark row for each would shuffle several
 times the text. Tasks instead send one packet per bucket of names, and each bucket is settled by
 one sort. A task first settles the names that repeat inside its own block and passes on a single
-occurrence of each, so a passage that a third of all documents share makes no bucket heavy.
+occurrence of each, so a passage that a third of all documents share makes no bucket heavy. The
+findings travel back the same way, in buckets of documents.
 """
 
 from __future__ import annotations
@@ -13,10 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
-from placematch.llm.arrays import mix, runs
+from placematch.llm.arrays import mix, offsets_of, runs
 
 BUCKET_RECORDS = 1_000_000
 # Most packets made from one block. More buckets than this are reached in several hops, so that
@@ -25,7 +25,6 @@ FAN_OUT = 2048
 
 PACKETS = "route bigint, lane bigint, packet binary"
 
-_FOUND = "doc_id bigint, names array<bigint>"
 _RECORD = np.dtype([("bucket", "<u4"), ("name", "<u8"), ("doc_id", "<i8"), ("settled", "?")])
 
 
@@ -62,11 +61,15 @@ class NameExchange:
 
     def receive(self, packets: DataFrame, column: str) -> DataFrame:
         """``doc_id`` and, in ``column``, the shortened names that the document repeats."""
+        findings = self._delivered(packets).applyInArrow(lambda some: self._settle(some), PACKETS)
+        schema = f"doc_id bigint, {column} array<bigint>"
+        return self._delivered(findings).applyInArrow(lambda some: _listed(some, column), schema)
+
+    def _delivered(self, packets: DataFrame) -> GroupedData:
+        """The packets grouped by their bucket."""
         for stride in self._hops()[1:]:
             packets = _forward(packets, stride)
-        found = packets.groupBy("route").applyInArrow(lambda bucket: self._settle(bucket), _FOUND)
-        by_document = found.repartition("doc_id").groupBy("doc_id")
-        return by_document.agg(F.flatten(F.collect_list("names")).alias(column))
+        return packets.groupBy("route")
 
     def _hops(self) -> list[int]:
         """How many buckets share a packet at each hop."""
@@ -88,13 +91,18 @@ class NameExchange:
     def _settle(self, packets: pa.Table) -> pa.Table:
         records = _unpack(packets)
         order, _, repeated = self._compare(records["name"].copy(), records["doc_id"])
-        found = order[repeated | records["settled"][order]]
-        found = found[np.argsort(records["doc_id"][found], kind="stable")]
-        found = found[runs(records["doc_id"][found], records["name"][found])[0]]
-        doc_ids, names = records["doc_id"][found], records["name"][found].view(np.int64)
-        first, _ = runs(doc_ids)
-        lists = pa.ListArray.from_arrays(np.append(first, len(found)).astype(np.int32), names)
-        return pa.table({"doc_id": doc_ids[first], "names": lists})
+        found = records[order[repeated | records["settled"][order]]]
+        found["bucket"], found["settled"] = mix(found["doc_id"]) % self.buckets, True
+        return pa.table(_pack(found, self._hops()[0]))
+
+
+def _listed(packets: pa.Table, column: str) -> pa.Table:
+    found = _unpack(packets)
+    found = found[np.lexsort([found["name"], found["doc_id"]])]
+    found = found[runs(found["doc_id"], found["name"])[0]]
+    first, size = runs(found["doc_id"])
+    lists = pa.ListArray.from_arrays(offsets_of(size), found["name"].astype(np.int64))
+    return pa.table({"doc_id": found["doc_id"][first], column: lists})
 
 
 def _forward(packets: DataFrame, stride: int) -> DataFrame:
@@ -105,9 +113,9 @@ def _forward(packets: DataFrame, stride: int) -> DataFrame:
 def _pack(records: np.ndarray, stride: int) -> dict:
     """One packet per ``stride`` buckets, on one of ``stride`` lanes that split the next hop."""
     routes = records["bucket"].astype(np.int64) // stride
-    order = np.argsort(routes)
+    order = np.argsort(routes << 32 | records["doc_id"].astype(np.uint32))
     first, size = runs(routes[order])
-    # Like bytes of all records are stored together, so the constant ones cost nothing.
+    # Like bytes of all records are stored together, so all but the names cost next to nothing.
     planes = records.view(np.uint8).reshape(-1, _RECORD.itemsize).take(order, axis=0).T
     compress = zstandard.ZstdCompressor(level=1).compress
     packets = [compress(planes[:, at : at + count].tobytes()) for at, count in zip(first, size)]

@@ -34,6 +34,7 @@ from placematch.llm.words import CUT_COLUMNS, Words
 
 _LEVEL_BITS = 6
 _LOWEST_RANK = (1 << _LEVEL_BITS) - 1
+_LEAST_WINDOWS_SERVED = 3
 _OUTSIDE = 1 << 29
 # These only size the buckets of the two shuffles.
 _BYTES_PER_ANCHOR = 12
@@ -134,15 +135,16 @@ def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
     """The anchor of the window at each word, which depends on nothing outside that window.
 
     Candidates are the shortest stretches of symbols that cover half a window, since shorter ones
-    recur by chance. Higher levels win, then lower names, so neighbouring windows mostly agree. A
-    window that decides no such stretch, as inside a long run, is its own anchor.
+    recur by chance, and that several windows can share. Higher levels win, then lower names, so
+    neighbouring windows mostly agree. A window that decides no such stretch, as inside a long
+    run, is its own anchor.
     """
     anchors = _ranked(window_names(names, window), 0)
     for level, symbols in zip(range(1, _LOWEST_RANK), levels(names)):
         last = np.searchsorted(symbols.end, symbols.start + max(window // 2, 1))
         last = last[last < len(last)]
         earliest, latest = symbols.context_end[last] - window, symbols.context_start[: len(last)]
-        first = np.flatnonzero(earliest <= latest)
+        first = np.flatnonzero(latest - earliest + 1 >= _LEAST_WINDOWS_SERVED)
         if not len(first) or not len(anchors):
             break
         totals = np.cumsum(symbols.name)

@@ -103,5 +103,5 @@ def test_recompression_ends_in_one_symbol():
 
 def test_only_a_share_of_the_positions_is_shuffled():
     names = Words(pa.array([prose(random.Random(0), 20_000)])).names()
-    assert len(np.unique(window_anchors(names, 13))) < 0.6 * len(names)
+    assert len(np.unique(window_anchors(names, 13))) < 0.4 * len(names)
     assert len(np.unique(minimisers(names, 50)[0])) < 0.09 * len(names)
