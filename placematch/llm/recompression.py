@@ -81,8 +81,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         starts = starts[is_listed(words.rows[starts], names, block["repeated"])]
         return words.cut(covered_by(starts, starts + window, len(words)))
 
+    # Sorting makes a task that is run again form the same blocks, and so send the same packets.
+    anchors = map_blocks(identified.sortWithinPartitions("doc_id"), send_anchors, PACKETS)
+    shared = reveal.receive(anchors, "shared")
     # Both joins take all rows and columns, so that the second reuses the shuffle of the first.
-    shared = reveal.receive(map_blocks(identified, send_anchors, PACKETS), "shared")
     windows = map_blocks(rows.join(shared.hint("merge"), "doc_id", "left"), send_windows, PACKETS)
     judged = rows.join(verify.receive(windows, "repeated").hint("merge"), "doc_id", "left")
     return restore(extend_blocks(judged, cut, CUT_COLUMNS, drop=["repeated"]))
