@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import count, groupby, islice
 from operator import itemgetter
@@ -19,6 +19,7 @@ from operator import itemgetter
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from placematch.operators.components import with_components
 from placematch.operators.ranking import first_per_group, top_per_group
@@ -29,7 +30,15 @@ TASK_EDGES = 100_000
 
 _MAX_NEW_EDGES_PER_NODE = 8
 _EDGE = ["component", "left", "right", "weight"]
-_SOLUTION = "component string, node string, partner string, weight double, dual double"
+_SIZES = ["left_size", "right_size"]
+_SOLUTION = {
+    "component": pa.string(),
+    "node": pa.string(),
+    "partner": pa.string(),
+    "weight": pa.float64(),
+    "times": pa.int64(),
+    "dual": pa.float64(),
+}
 _NO_GAIN = 1e-9
 
 
@@ -51,9 +60,12 @@ def uncontested_matching(edges: DataFrame) -> DataFrame:
 def optimal_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     """The chosen rows of stored edges with ``component``, ``left``, ``right`` and ``weight``.
 
-    Ends are text keys, and no key is used on both sides. Nodes may stay unmatched.
+    Ends are text keys, and no key is used on both sides. Nodes may stay unmatched. With
+    ``left_size`` and ``right_size`` a node stands for that many equal ones, and the result's
+    ``times`` says how many of them an edge matches.
     """
-    edges = edges.select(*_EDGE)
+    sizes = (name if name in edges.columns else F.lit(1).alias(name) for name in _SIZES)
+    edges = edges.select(*_EDGE, *sizes)
     crowded = edges.groupBy("component").count().where(F.col("count") > task_edges)
     if crowded.isEmpty():
         solution = _solve(edges, "component")
@@ -61,7 +73,7 @@ def optimal_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFram
         ordinary = lookup_join(edges, crowded, ["component"], "left_anti")
         crowded_edges = materialize(lookup_join(edges, crowded, ["component"], "left_semi"))
         solution = _solve(ordinary, "component").union(_solve_by_pricing(crowded_edges))
-    return solution.where("partner IS NOT NULL").drop("dual").toDF(*_EDGE)
+    return solution.where("partner IS NOT NULL").drop("dual").toDF(*_EDGE, "times")
 
 
 def _solve_by_pricing(edges: DataFrame) -> DataFrame:
@@ -72,20 +84,20 @@ def _solve_by_pricing(edges: DataFrame) -> DataFrame:
         order = [F.desc("gain"), F.xxhash64("left", "right")]
         ends = promising.withColumn("node", F.explode(F.array("left", "right")))
         best = top_per_group(ends, ["node"], order, min(attempt, _MAX_NEW_EDGES_PER_NODE), "rank")
-        offered = materialize(offered.union(best.select(*_EDGE).distinct()))
+        offered = materialize(offered.union(best.select(*edges.columns).distinct()))
         solution = materialize(_solve(with_components(offered, "piece"), "piece"))
         priced = edges
         for end in ("left", "right"):
-            duals = solution.select("node", "dual").toDF(end, f"{end}_dual")
+            duals = solution.select("node", "dual").dropna().toDF(end, f"{end}_dual")
             priced = lookup_join(priced, duals, [end], "inner")
-        priced = priced.select(*_EDGE, F.expr("weight - left_dual - right_dual AS gain"))
+        priced = priced.select(*edges.columns, F.expr("weight - left_dual - right_dual AS gain"))
         promising = materialize(priced.where(F.col("gain") > _NO_GAIN))
         if promising.isEmpty():
             return solution
 
 
 def _solve(edges: DataFrame, part: str) -> DataFrame:
-    """One row per node with its dual price; matched left nodes also name their partner.
+    """One row per node with its dual price, and one per chosen edge.
 
     Edges with different values of ``part`` share no node, and are solved one part at a time.
     """
@@ -97,47 +109,83 @@ def _solve(edges: DataFrame, part: str) -> DataFrame:
             for (_, component), members in groupby(rows, itemgetter(0, 1))
             for node in _best_matching(row[2:] for row in members)
         )
-        types = [pa.string()] * 3 + [pa.float64()] * 2
         while chunk := list(islice(nodes, 10_000)):
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*chunk), types)]
-            yield pa.record_batch(columns, ["component", "node", "partner", "weight", "dual"])
+            yield pa.record_batch(list(zip(*chunk)), pa.schema(_SOLUTION))
 
-    grouped = on_all_cores(edges.select(F.col(part).alias("part"), *_EDGE), "part")
-    return grouped.sortWithinPartitions("part", *_EDGE).mapInArrow(solve_parts, _SOLUTION)
+    grouped = on_all_cores(edges.select(F.col(part).alias("part"), *_EDGE, *_SIZES), "part")
+    schema = from_arrow_schema(pa.schema(_SOLUTION))
+    return grouped.sortWithinPartitions("part", *_EDGE).mapInArrow(solve_parts, schema)
 
 
-def _best_matching(edges: Iterable[tuple[str, str, float]]) -> Iterator[tuple]:
-    """Yield (node, partner, weight, dual) for one connected set of edges."""
-    options: dict[str, dict[str, float]] = {}
-    for left, right, weight in edges:
+def _best_matching(edges: Iterable[tuple]) -> Iterator[tuple]:
+    """Yield (node, partner, weight, times, dual) for one connected set of edges."""
+    market, waiting = _Market(), {}
+    for left, right, weight, left_size, right_size in edges:
         # Staying unmatched is modelled as taking oneself, for a weight of zero.
-        options.setdefault(left, {left: 0.0})[right] = weight
-    price, holder, held = defaultdict(float), {}, {}
-
-    for newcomer in options:
-        queue, offers, settled = [], {}, {}
-        left, loss_so_far = newcomer, 0.0
+        market.options.setdefault(left, {left: 0.0})[right] = weight
+        market.room |= {left: math.inf, right: right_size}
+        waiting[left] = left_size
+    for newcomer, unplaced in waiting.items():
+        while unplaced:
+            unplaced -= market.admit(newcomer, unplaced)
+
+    for left, options in market.options.items():
+        profit = max(weight - market.price[right] for right, weight in options.items())
+        yield left, None, None, None, profit
+    for right in market.room.keys() - market.options.keys():
+        yield right, None, None, None, market.price[right]
+        for left, times in market.holders[right].items():
+            yield left, right, market.options[left][right], times, None
+
+
+class _Market:
+    """Right nodes with prices at which every placed left node holds its most profitable option."""
+
+    def __init__(self):
+        self.options: dict[str, dict[str, float]] = {}
+        self.room, self.price, self.holders = {}, defaultdict(float), defaultdict(Counter)
+
+    def admit(self, newcomer: str, most: int) -> int:
+        """Place as many of a left node as the cheapest chain of moves allows, and count them."""
+        moves = self._cheapest_chain(newcomer)
+        last_taken = moves[0][2]
+        movable = (self.holders[old][left] for left, old, _ in moves[:-1])
+        placed = min(most, self.room[last_taken], *movable)
+        self.room[last_taken] -= placed
+        for left, old, new in moves:
+            self.holders[new][left] += placed
+            if old is not None:
+                self.holders[old] -= Counter({left: placed})
+        return placed
+
+    def _cheapest_chain(self, newcomer: str) -> list[tuple]:
+        """The moves (left node, from, to) that make room, last first. Raises prices to match."""
+        queue, offers, settled, leaves = [], {}, {}, {newcomer: None}
+        displaced = {newcomer: 0.0}
         while True:
-            for right, weight in options[left].items():
-                loss = loss_so_far + price[right] - weight
-                if right not in settled and loss < offers.get(right, (math.inf,))[0]:
-                    offers[right] = loss, left
-                    heapq.heappush(queue, (loss, right in holder, right))
+            for left, loss_so_far in displaced.items():
+                for right, weight in self.options[left].items():
+                    loss = loss_so_far + self.price[right] - weight
+                    if right not in settled and loss < offers.get(right, (math.inf,))[0]:
+                        offers[right] = loss, left
+                        heapq.heappush(queue, (loss, not self.room[right], right))
             while queue[0][2] in settled:
                 heapq.heappop(queue)
-            loss, is_held, right = heapq.heappop(queue)
+            loss, is_full, right = heapq.heappop(queue)
             settled[right] = loss
-            if not is_held:
+            if not is_full:
                 break
-            left = holder[right]
-            loss_so_far = loss + options[left][right] - price[right]
+            displaced = {
+                left: loss + self.options[left][right] - self.price[right]
+                for left in self.holders[right]
+                if left not in leaves
+            }
+            leaves |= dict.fromkeys(displaced, right)
         for passed, loss_there in settled.items():
-            price[passed] += loss - loss_there
+            self.price[passed] += loss - loss_there
+        moves = []
         while right is not None:
-            left = holder[right] = offers[right][1]
-            right, held[left] = held.get(left), right
-
-    for left, right in held.items():
-        weight = options[left][right]
-        yield left, None if right == left else right, weight, weight - price[right]
-    yield from ((right, None, None, dual) for right, dual in price.items() if right not in options)
+            left = offers[right][1]
+            moves.append((left, leaves[left], right))
+            right = leaves[left]
+        return moves

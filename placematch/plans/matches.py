@@ -13,6 +13,7 @@ from placematch.functions.scores import (
     is_supported,
     rivals_supported,
 )
+from placematch.matching.interchangeable import Interchangeable, one_by_one
 from placematch.matching.pairs import NearbyPlaces, mutual_best, rank_order, with_scores
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots, fsq_key, osm_key
 from placematch.operators.components import connected_components
@@ -20,19 +21,16 @@ from placematch.operators.greedy_matching import greedy_matching
 from placematch.operators.optimal_matching import optimal_matching, uncontested_matching
 from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
-from placematch.session import materialize
+from placematch.session import materialize, materialize_all
 
 
 def _as_edges(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"left": fsq_key(), "right": osm_key()})
 
 
-def _weighted_edges(scored: DataFrame) -> DataFrame:
-    return _as_edges(scored.where(is_supported())).selectExpr("left", "right", "score AS weight")
-
-
-def _scored(nearby: NearbyPlaces, fsq: DataFrame, osm: DataFrame) -> DataFrame:
-    return with_scores(nearby.join.pairs(fsq, osm, nearby.crowded), nearby.threshold_km)
+def _weighted_edges(scored: DataFrame, *more: str) -> DataFrame:
+    edges = _as_edges(scored.where(is_supported()))
+    return edges.selectExpr("left", "right", "score AS weight", *more)
 
 
 def _cluster_sizes(labels: DataFrame, place: str, cluster: str) -> DataFrame:
@@ -59,7 +57,8 @@ def one_to_one_matches(
     firsts = materialize(firsts.select(*columns))
     # Only the feed places that did not get their first choice need all their pairs.
     fsq, osm = nearby.sides(*SCORE_FEATURES)
-    pairs = _scored(nearby, fsq.join(firsts, FSQ_ID, "left_anti"), osm).where(rivals_supported())
+    pairs = nearby.join.pairs(fsq.join(firsts, FSQ_ID, "left_anti"), osm, nearby.crowded)
+    pairs = with_scores(pairs, nearby.threshold_km).where(rivals_supported())
     ranked = nearby.ranked(pairs.select(*PAIR_ID, *SCORE_COLUMNS), fsq_rank=FSQ_ID)
     edges = ranked.where(is_supported()).select(*columns).join(firsts, OSM_ID, "left_anti")
     return firsts.union(greedy_matching(_as_edges(edges), rank_order()).select(*columns))
@@ -76,12 +75,11 @@ def optimal_assignment(
     easy = materialize(uncontested_matching(lookup_join(contenders, labels, ["left"])))
     solved = easy.select("component").distinct()
     contested = materialize(lookup_join(labels, solved, ["component"], "anti"))
-    edges = contenders
-    if nearby.crowded:
-        fsq, osm = nearby.sides(*SCORE_FEATURES)
-        fsq = fsq.join(contested, fsq_key() == F.col("left"), "left_semi")
-        edges = materialize(_weighted_edges(_scored(nearby, fsq, osm)))
-    searched = optimal_matching(materialize(lookup_join(edges, contested, ["left"], "inner")))
+    if nearby.crowded and not contested.isEmpty():
+        searched = _assigned_by_groups(nearby, contested)
+    else:
+        edges = materialize(lookup_join(contenders, contested, ["left"], "inner"))
+        searched = optimal_matching(edges).drop("times")
     # Both keys lose their source prefix, 'fsq/' or 'osm/'.
     listed = F.expr("concat(substring(left, 5), '>', substring(right, 5))")
     chosen = easy.unionByName(searched).groupBy("component")
@@ -91,6 +89,21 @@ def optimal_assignment(
     return sizes.join(chosen, "component").withColumnRenamed("component", "cluster_key")
 
 
+def _assigned_by_groups(nearby: NearbyPlaces, labels: DataFrame) -> DataFrame:
+    """The best assignment of the labelled places, pairing only groups of interchangeable ones."""
+    fsq, osm = materialize_all(
+        *(
+            places.join(labels, key == F.col("left"), "left_semi")
+            for places, key in zip(nearby.sides(*SCORE_FEATURES), (fsq_key(), osm_key()))
+        )
+    )
+    feed, mapped = Interchangeable(fsq, "fsq", osm), Interchangeable(osm, "osm", fsq)
+    scored = with_scores(nearby.join.pairs(feed.leaders, mapped.leaders), nearby.threshold_km)
+    edges = materialize(_weighted_edges(scored, "fsq_places left_size", "osm_places right_size"))
+    chosen = optimal_matching(materialize(lookup_join(edges, labels, ["left"])))
+    return mapped.deal_out(feed.deal_out(one_by_one(chosen), "left"), "right")
+
+
 def match_clusters(
     spark: SparkSession, data_dir: str, *, threshold_m: float = DEFAULT_THRESHOLD_M
 ) -> DataFrame:

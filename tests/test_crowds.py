@@ -51,6 +51,18 @@ def test_optimal_assignment_of_a_mall_needs_no_search(spark, mall, monkeypatch):
     assert rows_of(matches.optimal_assignment(spark, mall)) == [expected]
 
 
+def test_tenants_that_nothing_tells_apart_are_assigned_in_groups(spark, tmp_path):
+    kinds = ["cafe", "bar", "bar", "bank"]
+    feed = [fsq(f"f{n}", categories=kinds[n % 4], phone=str(n)) for n in range(HEIGHT)]
+    mapped = [osm(n, 5 * (n % 8 < 4), amenity=kinds[n % 2]) for n in range(HEIGHT)]
+    data = write_tables(tmp_path, fsq_raw=feed, osm_raw=mapped)
+    cafes, bars = rows_of(matches.optimal_assignment(spark, data))
+    assert cafes[:4] == ("fsq/f0", HEIGHT / 4, HEIGHT / 2, 2.0 * HEIGHT / 4)
+    assert bars[:4] == ("fsq/f1", HEIGHT / 2, HEIGHT / 2, pytest.approx(1.9 * HEIGHT / 2))
+    ends = [end for pair in cafes[4] + bars[4] for end in pair.split(">")]
+    assert len(set(ends)) == len(ends) == 1.5 * HEIGHT
+
+
 def test_an_evenly_dense_area_is_counted_by_lumps(spark):
     points = np.random.default_rng(0).uniform(0, north(500), (10_000, 2)) + (10, 20)
     rows = [("", lat, lon, 1) for lat, lon in points.tolist()]

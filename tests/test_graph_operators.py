@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from functools import cache
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -94,6 +96,27 @@ def test_optimal_matching_reaches_the_best_total(spark, small_batches, task_edge
     assert sum(edge[2] for edge in chosen) == pytest.approx(sum(map(best_total, graphs)))
 
 
+@pytest.mark.parametrize("task_edges", [5, 100_000])
+def test_a_node_with_a_size_counts_as_that_many(spark, task_edges):
+    graphs = [random_edges(seed, f"g{seed}-", 4, 0.7) for seed in range(20)]
+    size = cache(lambda node: random.Random(node).randint(1, 3))
+
+    def spelt_out(graph: list[tuple]) -> list[tuple]:
+        return [
+            (f"{left}.{i}", f"{right}.{j}", weight)
+            for left, right, weight in graph
+            for i, j in product(range(size(left)), range(size(right)))
+        ]
+
+    edges = [(*edge, size(edge[0]), size(edge[1])) for graph in graphs for edge in graph]
+    labeled = with_components(small_frame(spark, edges, f"{EDGES}, left_size int, right_size int"))
+    chosen = optimal_matching(labeled, task_edges).collect()
+    used = Counter(end for row in chosen for end in (row.left, row.right) * row.times)
+    assert all(times <= size(node) for node, times in used.items())
+    expected = sum(best_total(spelt_out(graph)) for graph in graphs)
+    assert sum(row.weight * row.times for row in chosen) == pytest.approx(expected)
+
+
 def test_optimal_assignment_of_real_clusters(spark, sample_dir):
     query = f"""
         SELECT cluster_key, fsq_places, osm_places, list(fsq_id) AS lefts,
