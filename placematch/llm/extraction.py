@@ -37,6 +37,9 @@ _WRAPPERS = "host string, wrapper binary"
 # Least share of a page's prose in an article found by its title, and in one found by its bulk.
 _BESIDE_TITLE = 0.25
 _BULK = 0.6
+# Longest line that can be the name or date on a comment.
+_SIGNATURE_CHARS = 60
+_ARTICLE_STRUCTURE = frozenset("h1 h2 h3 figure pre table".split())
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
@@ -86,6 +89,7 @@ def article_text(html: str | None, wrapper: Node | None = None) -> str:
     if wrapper:
         _adopt_statistics(page, wrapper)
     _prune_furniture(page, _prose(page))
+    _prune_comments(page)
     path = _path_to_title(page)
     region = _article_region(page, path)
     slots = [*_content_slots(region, region), *(path[-1].walk() if path else ())]
@@ -125,6 +129,7 @@ def _as_batch(wrappers: dict[str, Node]) -> pa.RecordBatch:
 def _adopt_statistics(node: Node, wrapper: Node) -> None:
     """Describe each part of a page by what its whole site puts there."""
     node.pages, node.chars, node.link_chars = wrapper.pages, wrapper.chars, wrapper.link_chars
+    node.repeated |= wrapper.repeated
     if node.digest == wrapper.digest:
         node.witnesses = wrapper.witnesses
     for own, known in align(node.children, wrapper.children):
@@ -154,6 +159,34 @@ def _prune_furniture(node: Node, page_prose: float, in_article: bool = False) ->
     node.children = kept
 
 
+def _prune_comments(page: Node) -> None:
+    """Drop unmarked comments: signed records that repeat, once title and paragraphs are past."""
+    seen: set[str] = set()
+
+    def visit(node: Node) -> bool:
+        if "p" in seen and _is_signed_record(node):
+            return False
+        if node.tag == "h1" or (node.tag == "p" and seen and _prose(node) > _SIGNATURE_CHARS):
+            seen.add(node.tag)
+        node.children = list(filter(visit, node.children))
+        return True
+
+    visit(page)
+
+
+def _is_signed_record(node: Node) -> bool:
+    """Whether a repeated element always starts with a short line that is no section heading."""
+    if not node.repeated or node.tag not in ("div", "article"):
+        return False
+    slots = [inner.blocks for inner in node.walk() if inner.blocks]
+    if len(slots) == 1 and any(child.repeated for child in node.children):
+        # A signature that is marked up like the text after it shares that text's slot.
+        slots = [slots[0][0::2], slots[0][1::2]] if len(slots[0]) % 2 == 0 else []
+    is_structured = any(inner.tag in _ARTICLE_STRUCTURE for inner in node.walk())
+    is_signed = len(slots) > 1 and all(len(line.text) <= _SIGNATURE_CHARS for line in slots[0])
+    return is_signed and not is_structured
+
+
 def _holds_article(node: Node, title: Node, page_prose: float, share: float = 0.5) -> bool:
     return _prose(node) - _prose(title) > share * (page_prose - _prose(title))
 

@@ -23,6 +23,7 @@ from tests.llm.support import (
 )
 
 PAGES = "page_id bigint, url string, html string"
+LINE = prose(random.Random(0), 30)
 SOUP = "<p> </p> <div> </div> <h1> </h1> <li> <a> <nav> <article> <!-- <script> &#x".split()
 SOUP += '<>"=ab'
 
@@ -78,8 +79,11 @@ def test_mismatches_become_slots_optionals_and_iterators():
             "a remark that goes on for a good while</article></section></article><footer>z",
             "T\nlong body\nRelated work",
         ),
+        (f"<h1>T</h1><p>{LINE}" + "<div><p>Ann, 3 May<p>Well said!</div>" * 2, f"T\n{LINE}"),
+        (f"<h1>T</h1><p>{LINE}" + "<div><h2>A</h2><p>b</div>" * 2, f"T\n{LINE}\nA\nb\nA\nb"),
         ("<div>" * 5_000 + f"deep &#{'9' * 5_000};", "deep \ufffd"),
     ],
+    ids=lambda text: repr(text)[:20],
 )
 def test_single_pages(page, expected):
     assert article_text(page) == article_text(page, wrapper_of(page, page, page)) == expected
