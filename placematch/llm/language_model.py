@@ -19,11 +19,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import as_lists, offsets_of
@@ -98,10 +97,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     rows, restore = set_aside(docs, text="string")
     short_words = model.words.where(F.octet_length("word") <= _BROADCAST_WORD_BYTES)
-    frequent = gram_scores(_most_frequent(model.grams), model).toPandas()
-    known = docs.sparkSession.sparkContext.broadcast(
-        (_most_frequent(short_words).toArrow(), frequent.set_index("gram")["score"])
-    )
+    # A gram that training has seen needs no escape, so its own context alone decides its score.
+    in_context = F.sum("n").over(Window.partitionBy(F.shiftright("gram", 8)))
+    seen = model.grams.withColumn("score", F.log10((F.col("n") - 0.5) / in_context))
+    frequent = short_words.where(_is_frequent(short_words)), seen.where(_is_frequent(model.grams))
+    known = docs.sparkSession.sparkContext.broadcast([table.toArrow() for table in frequent])
     step = partial(_score_frequent, known, model.order)
     scored = extend_blocks(rows, step, _PARTIAL_SCORES, drop=["text"])
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
@@ -127,7 +127,11 @@ def gram_scores(grams: DataFrame, model: LanguageModel) -> DataFrame:
     path = grams.selectExpr("gram", f"explode(array({contexts})) AS context")
     change = "coalesce(gains[gram & 255], escape, 0)"
     score = F.expr(f"sum({change}) - log10({_ALPHABET}) AS score")
-    return lookup_join(path, model.trie, ["context"]).groupBy("gram").agg(score)
+    # Every gram passes through the contexts of one byte or none, of which there are at most 257.
+    is_short = F.col("context") < 2 * _ALPHABET
+    short = path.where(is_short).join(F.broadcast(model.trie.where(is_short)), "context", "left")
+    long = lookup_join(path.where(~is_short), model.trie, ["context"], "inner")
+    return short.unionByName(long).groupBy("gram").agg(score)
 
 
 def _last_bytes(number: str, size: int | str) -> str:
@@ -162,13 +166,13 @@ def _trie(grams: DataFrame, order: int) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame) -> DataFrame:
-    """Up to ``BROADCAST_ENTRIES`` of the rows with the highest ``n``, found without sorting."""
+def _is_frequent(counts: DataFrame) -> Column:
+    """Selects up to ``BROADCAST_ENTRIES`` of the rows with the highest ``n``, without sorting."""
     grade = F.expr("floor(8 * log2(n))")
     sizes = sorted(counts.groupBy(grade).count().collect(), reverse=True)
     totals = np.cumsum([size for _, size in sizes])
     too_rare = (low for (low, _), total in zip(sizes, totals) if total > BROADCAST_ENTRIES)
-    return counts.where(grade > next(too_rare, -1))
+    return grade > next(too_rare, -1)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, pa.Array]:
@@ -197,7 +201,7 @@ def _score_frequent(known: Broadcast, order: int, block: pa.RecordBatch) -> dict
     rare_words = np.flatnonzero(counts == 0)
     rare_words = rare_words[np.argsort(rows[rare_words], kind="stable")]
     offsets, grams = _grams(words, order)
-    slots = scores.index.get_indexer(grams)
+    slots = pc.index_in(pa.array(grams), scores["gram"]).fill_null(-1).to_numpy()
     rare_grams = np.flatnonzero(slots < 0)
     rare_rows = np.searchsorted(offsets, rare_grams, "right") - 1
     return {
@@ -205,7 +209,7 @@ def _score_frequent(known: Broadcast, order: int, block: pa.RecordBatch) -> dict
         "n_bytes": np.diff(offsets),
         "n_known": np.bincount(rows[counts > 0], minlength=size),
         "log_counts": np.bincount(rows, np.log10(counts + _SMOOTHING) * (counts > 0)),
-        "score": np.add.reduceat(np.append(scores.to_numpy(), 0)[slots], offsets[:-1]),
+        "score": np.add.reduceat(np.append(scores["score"].to_numpy(), 0)[slots], offsets[:-1]),
         "rare_words": as_lists(rows[rare_words], tokens.take(rare_words), size),
         "rare_grams": as_lists(rare_rows, grams[rare_grams], size),
     }
