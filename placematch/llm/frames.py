@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +15,7 @@ from placematch.llm.arrays import offsets_of, runs
 
 # Bytes of text that a task works on at a time. A block exceeds it by at most its last text.
 BLOCK_BYTES = 3 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch", BLOCK_BYTES
 
 Step = Callable[[pa.RecordBatch], dict]
 Restore = Callable[[DataFrame], DataFrame]
@@ -49,12 +50,24 @@ def as_documents(docs: DataFrame) -> tuple[DataFrame, Restore]:
     return set_aside(docs, doc_id="bigint", text="string")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send a block at a time, unless the session has chosen a limit of its own.
+
+    Its default batches of 64 MB are held several times over, all outside the executor's heap.
+    """
+    setting, size = _BATCH_LIMIT
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, size)
+
+
 def in_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches into blocks of about ``BLOCK_BYTES`` of ``text``."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, size in zip(*runs(offsets_of(sizes)[:-1] // BLOCK_BYTES)):
             yield batch.slice(start, size)
+        # Workers are reused, and would otherwise keep the most memory that any task has needed.
+        pa.default_memory_pool().release_unused()
 
 
 def map_blocks(docs: DataFrame, step: Step, schema: str | StructType) -> DataFrame:
@@ -67,6 +80,7 @@ def map_blocks(docs: DataFrame, step: Step, schema: str | StructType) -> DataFra
             columns = step(block)
             yield pa.record_batch({name: columns[name] for name in layout.names}).cast(layout)
 
+    limit_batches(docs.sparkSession)
     return docs.mapInArrow(each_block, struct.toNullable())
 
 

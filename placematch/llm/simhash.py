@@ -53,7 +53,8 @@ def near_duplicate_groups(
 
     rows = materialize(extend_blocks(rows, add_fingerprints, "fingerprint bigint", drop=["text"]))
     distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    links = linked_fingerprints(distinct.select("fingerprint"), max_distance)
+    # Two Python steps in one stage would double the workers, which then stay with the executor.
+    links = materialize(linked_fingerprints(distinct.select("fingerprint"), max_distance))
     labels = connected_components(links).toDF("fingerprint", "component_key")
     members = materialize(
         distinct.join(labels, "fingerprint", "left").withColumn(

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from placematch.llm.arrays import as_lists, expand_ranges, offsets_of
-from placematch.llm.frames import as_documents, in_blocks
+from placematch.llm.frames import as_documents, in_blocks, limit_batches
 from placematch.llm.words import utf8
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -60,6 +60,7 @@ def tokenized_pieces(
             added = [piece.astype(np.int32), end - length, length, token_ids]
             yield pa.record_batch([*carried, *added], names)
 
+    limit_batches(docs.sparkSession)
     return restore(rows.mapInArrow(tokenize, schema))
 
 
