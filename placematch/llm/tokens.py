@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from placematch.llm.arrays import as_lists, expand_ranges, offsets_of
+from placematch.llm.arrays import expand_ranges, offsets_of
 from placematch.llm.frames import as_documents, in_blocks, limit_batches
 from placematch.llm.words import utf8
 
@@ -22,7 +23,10 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CACHE_BYTES = 32 << 20
 
 _PIECES = "piece int, start bigint, length bigint, token_ids binary"
-_WORDS_PER_CALL = 2_000
+_WORDS_PER_CALL = 100
+_STOPS = b".,"
+# Such words can be written in a row without changing each other's tokens.
+_JOINABLE = r"(?s)^ .*[\pL\pN\pP\pS]$"
 _TOKEN = np.dtype("<u4")
 
 
@@ -67,15 +71,17 @@ def tokenized_pieces(
 class CachingEncoder:
     """Gives the tokenizer's own ids, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never merges across a space next to a visible character, so texts can
-    be cut before such spaces. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer always starts anew at a space next to a visible character, and at a
+    stop after a letter, so texts can be cut there. Any other kind is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_before_spaces(json.loads(definition))
+        self._by_word = _splits_into_words(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._forget()
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -86,6 +92,8 @@ class CachingEncoder:
             codes = np.frombuffer(raw, np.uint8)
             visible = (codes > ord(" ")) & (codes <= ord("~"))
             is_cut[1:-2] = (codes[1:-1] == ord(" ")) & (visible[:-2] | visible[2:])
+            stops = np.flatnonzero(np.any([codes[1:] == stop for stop in _STOPS], axis=0)) + 1
+            is_cut[stops] = (codes[stops - 1] >= ord("a")) & (codes[stops - 1] <= ord("z"))
         is_cut[text_starts] = True
         cuts = np.flatnonzero(is_cut)
         words = _slices(raw, cuts).dictionary_encode()
@@ -101,32 +109,45 @@ class CachingEncoder:
         slots = np.full(len(words), -1)
         slots[among_words[cached]] = cached
         missing = np.flatnonzero(slots < 0)
-        slots[missing] = len(self._words) + np.arange(len(missing))
-        new = words.take(missing)
-        calls = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        is_joinable = pc.match_substring_regex(words.take(missing).view(pa.string()), _JOINABLE)
+        for joinable, tokenize in ((True, self._tokenize_joined), (False, self._tokenize_apart)):
+            new = missing[is_joinable.to_numpy(zero_copy_only=False) == joinable]
+            slots[new] = len(self._words) + np.arange(len(new))
+            self._words = pa.concat_arrays([self._words, words.take(new)])
+            self._ids = pa.concat_arrays([self._ids, tokenize(words.take(new))])
         return self._ids.take(slots)
 
-    def _tokenize(self, words: pa.Array) -> pa.ListArray:
-        parts = [word.decode(errors="replace") for word in words.to_pylist()]
-        encoding = self._tokenizer.encode(parts, is_pretokenized=True, add_special_tokens=False)
-        return as_lists(np.array(encoding.word_ids), np.array(encoding.ids, np.uint32), len(parts))
+    def _tokenize_joined(self, words: pa.Array) -> pa.ListArray:
+        """Tokenize many words as one text, and tell their ids apart by the tokens' lengths."""
+        if self._by_word:
+            calls = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+            texts = pc.binary_join(pa.ListArray.from_arrays(calls, words), b"")
+            ids = self._tokenize_apart(texts).flatten()
+            token_starts = offsets_of(self._token_bytes[ids.to_numpy()])
+            word_starts = offsets_of(pc.binary_length(words).to_numpy())
+            if token_starts[-1] == word_starts[-1]:
+                return pa.ListArray.from_arrays(np.searchsorted(token_starts, word_starts), ids)
+        return self._tokenize_apart(words)
+
+    def _tokenize_apart(self, texts: pa.Array) -> pa.ListArray:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [encode([text.decode(errors="replace")])[0].ids for text in texts.to_pylist()]
+        return pa.array(ids, self._ids.type)
 
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
-def _splits_before_spaces(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
-    spans_spaces = any(
-        token["lstrip"] or token["rstrip"] or " " in token["content"]
+    spans_cuts = any(
+        token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(b" " + _STOPS)
         for token in definition.get("added_tokens", [])
     )
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or spans_spaces)
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or spans_cuts)
     )
 
 

@@ -29,7 +29,7 @@ from tests.llm.support import (
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 DEFINITION = (FOLDER / DEFAULT_TOKENIZER).read_text(encoding="utf-8")
 TOKENIZER, ENCODER = Tokenizer.from_str(DEFINITION), CachingEncoder(DEFINITION)
-FRAGMENTS = [*"   \n\t\x1c\x85\u00a0\u3000aé7.'語", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*"   \n\t\x1c\x85\u00a0\u3000aé7.,'語€", "'s", "the", "<|endoftext|>"]
 
 
 def plain_pieces(rows, size: int) -> Counter:
@@ -38,7 +38,8 @@ def plain_pieces(rows, size: int) -> Counter:
         ids = TOKENIZER.encode(text or "", add_special_tokens=False).ids + [2]
         cuts = sorted({0, *range(len(ids), 0, -size)})
         for piece, (start, end) in enumerate(zip(cuts, cuts[1:])):
-            pieces[doc_id, piece, start, end - start, np.array(ids[start:end], "<u4").tobytes()] += 1
+            token_ids = np.array(ids[start:end], "<u4").tobytes()
+            pieces[doc_id, piece, start, end - start, token_ids] += 1
     return pieces
 
 
@@ -87,7 +88,7 @@ def test_sequences_give_back_every_document(spark, tiny_blocks):
     result = records(packed)
     count_valid_sequences(result, 64)
     assert_clashing_columns_kept(result)
-    sequences = {row["sequence_id"]: row["token_ids"] for row in records(assemble_sequences(packed))}
+    sequences = {r["sequence_id"]: r["token_ids"] for r in records(assemble_sequences(packed))}
     read_back = Counter(
         (r["doc_id"], r["piece"], r["start"], r["length"])
         + (sequences[r["sequence_id"]][4 * r["offset"] :][: 4 * r["length"]],)
