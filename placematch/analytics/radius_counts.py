@@ -9,6 +9,7 @@ that may hold the nearest other site. With ``n`` sites inside a radius, those gr
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,12 @@ def count_within(sites: DataFrame, radius_km: float) -> DataFrame:
 def encounters(sites: DataFrame, radius_km: float) -> DataFrame:
     """Each site with the whole lumps (``member`` is null) and single sites inside its radius."""
     join = RadiusJoin(radius_km, "site", "site", ("group",))
+    points = sites.selectExpr("group", "lat AS site_lat", "lon AS site_lon")
+    if not (crowded := join.crowded_cells(points, None)):
+        # Without a crowded cell, comparing all near sites costs less than making lumps.
+        others = sites.selectExpr("group", "lat other_lat", "lon other_lon", "places AS total")
+        pairs = replace(join, right="other").pairs(points, others, crowded)
+        return pairs.selectExpr("*", "struct(other_lat lat, other_lon lon, total places) AS member")
     chord = 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
     lumps = materialize(_lumps(sites, join))
     askers = _with_nearest_bound(lumps)
@@ -53,8 +60,7 @@ def encounters(sites: DataFrame, radius_km: float) -> DataFrame:
     ends = _length("greatest(site_{a} - min_{a}, max_{a} - site_{a})")
     is_whole = f"{ends} < {chord - _SLACK}D AND {begins} > nearest_bound + {_SLACK}"
     return (
-        join.crowded_cells(askers, None)
-        .pair_up(join.visits(askers), lumps)
+        crowded.pair_up(join.visits(askers), lumps)
         .where(f"{begins} <= {chord + _SLACK}D")
         .withColumn("member", F.expr(f"explode_outer(if({is_whole}, NULL, members))"))
         .where(f"member IS NULL OR {_length('member.{a} - site_{a}')} <= {chord + _SLACK}D")

@@ -17,9 +17,9 @@ from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, u
 from placematch.functions.scores import in_steps
 from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
-from placematch.operators.skew import lookup_join
+from placematch.operators.skew import HotKeys, lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
-from placematch.session import materialize, materialize_all, on_all_cores
+from placematch.session import in_parallel, materialize, materialize_all, on_all_cores
 
 _AXES = "xyz"
 _SPLITS_PER_AXIS = 16
@@ -74,11 +74,13 @@ def nearest_targets(
     nearby = closest(join.pairs(calm_sites, targets, crowded.cleared()))
     nearby = nearby.withColumn("complete", F.max(is_last).over(Window.partitionBy(*site)))
     found = materialize(nearby.where("complete").drop("complete"))
-    lonely = sites.join(found.where("neighbor_no = 1"), site, "left_anti")
-    lonely = materialize(_with_position(on_all_cores(lonely, *site), "site"))
-    if not lonely.isEmpty():
+    served = found.where("neighbor_no = 1")
+    all_sites, served_sites = in_parallel(sites.sparkSession, sites.count, served.count)
+    if left_over := all_sites - served_sites:
         tree = _CubeTree(_with_position(targets, "target"), on)
-        far = tree.candidates(lonely.selectExpr("*", f"{tree.cube(0)} AS cube"), site, count)
+        lonely = _with_position(on_all_cores(sites.join(served, site, "left_anti"), *site), "site")
+        entrants = lonely.selectExpr("*", f"{tree.cube(0)} AS cube")
+        far = tree.candidates(entrants, site, count, left_over > skew.LOOKUP_SLICE_ROWS)
         distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
         found = found.unionByName(closest(far.withColumn("distance_km", distance)))
     return found.withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
@@ -116,8 +118,11 @@ class _CubeTree:
             packed = lookup_join(self.leaves, full, ["cube"], "left_semi").drop("cube")
             self.inner = _CubeTree(materialize(packed), on, top=levels[-1])
 
-    def candidates(self, entrants: DataFrame, site: list[str], count: int) -> DataFrame:
-        """Pair sites, each in a top ``cube``, with a few targets that include the nearest."""
+    def candidates(self, entrants: DataFrame, site: list[str], count: int, many: bool) -> DataFrame:
+        """Pair sites, each in a top ``cube``, with a few targets that include the nearest.
+
+        Only if the sites are ``many`` can enough of them end in one cube to need slicing.
+        """
         frontier = entrants
         for level in self.levels:
             children = self.cubes.where(f"level = {level}")
@@ -125,13 +130,15 @@ class _CubeTree:
                 children = F.broadcast(children)
             parents = frontier.select(*entrants.columns).withColumnRenamed("cube", "parent")
             frontier = self._prune(parents.join(children, "parent"), site, count)
-        frontier = materialize(frontier.select(*entrants.columns, "targets"))
-        cube = [*self.on, "cube"]
+        frontier, cube = frontier.select(*entrants.columns, "targets"), (*self.on, "cube")
+        if many or self.inner:
+            frontier = materialize(frontier)
+        hot = HotKeys.find(frontier, None, cube, skew.LOOKUP_SLICE_ROWS) if many else HotKeys(cube)
         if self.inner is None:
-            return lookup_join(frontier, self.leaves, cube, "inner")
+            return hot.join(frontier, self.leaves)
         is_full = F.col("targets") > _LEAF_TARGETS
-        deeper = self.inner.candidates(frontier.where(is_full).drop("targets"), site, count)
-        return lookup_join(frontier.where(~is_full), self.leaves, cube, "inner").unionByName(deeper)
+        deeper = self.inner.candidates(frontier.where(is_full).drop("targets"), site, count, many)
+        return hot.join(frontier.where(~is_full), self.leaves).unionByName(deeper)
 
     @staticmethod
     def _prune(cubes: DataFrame, site: list[str], count: int) -> DataFrame:
