@@ -14,14 +14,13 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from placematch.llm.arrays import runs, window_names
-from placematch.llm.frames import Restore, map_blocks, set_aside
+from placematch.llm.frames import Restore, set_aside
+from placematch.llm.lexicons import Lexicon, Stems
 from placematch.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, utf8
 
 VIEWS = ("content", "page")
@@ -40,13 +39,6 @@ _CHARACTER_CLASSES = (
     WHITE_SPACE,
 )
 
-# A stem is the first few bytes of a word.
-_STEM_SIZES = (4, 5, 6, 7, 8)
-# The G statistic that about one stem in a hundred thousand reaches by chance.
-_SIGNIFICANT = 18
-
-Lexicon = tuple[bytes, ...]
-
 
 def with_metadata(docs: DataFrame) -> tuple[DataFrame, Restore]:
     """``set_aside`` all but id, text and whichever of the metadata columns exist."""
@@ -55,42 +47,6 @@ def with_metadata(docs: DataFrame) -> tuple[DataFrame, Restore]:
     return set_aside(docs, doc_id="bigint", text="string", **metadata)
 
 
-def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
-    """The stems of ``text`` that point most, and significantly, to rows that are ``flagged``."""
-
-    def count(block: pa.RecordBatch) -> dict:
-        rows, stems = _stems(Words(block["text"], NOT_ALPHANUMERIC, lower=True))
-        stems = stems.dictionary_encode()
-        pairs = np.sort(stems.indices.to_numpy() * np.int64(block.num_rows) + rows)
-        stem, row = np.divmod(pairs[runs(pairs)[0]], block.num_rows)
-        hits = np.bincount(stem, block["flagged"].to_numpy(zero_copy_only=False)[row])
-        return {"stem": stems.dictionary, "n": np.bincount(stem), "hits": hits}
-
-    def log_likelihood(hits: str, n: str) -> str:
-        parts = (hits, f"{n} - ({hits})")
-        return " + ".join(f"nvl(({part}) * ln(try_divide({part}, {n})), 0)" for part in parts)
-
-    total, flagged = labelled.selectExpr("count(*)", "count_if(flagged)").first()
-    with_stem = log_likelihood("hits", "n")
-    without_stem = log_likelihood(f"{flagged} - hits", f"{total} - n")
-    together = log_likelihood(f"{flagged}", f"{total}")
-    ranked = (
-        map_blocks(labelled, count, "stem bigint, n bigint, hits double")
-        .groupBy("stem")
-        .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
-        .where(f"hits * {total} > n * {flagged}")
-        .selectExpr("stem", f"2 * ({with_stem} + {without_stem} - ({together})) AS evidence")
-        .where(F.col("evidence") >= _SIGNIFICANT)
-        .orderBy(F.desc("evidence"), F.desc("stem"))
-    )
-    chosen: list[bytes] = []
-    for row in ranked.take(most * len(_STEM_SIZES) ** 2):
-        stem = row.stem.to_bytes(8, "little", signed=True).rstrip(b"\0")
-        if not any(stem.startswith(better) or better.startswith(stem) for better in chosen):
-            chosen.append(stem)
-    return tuple(chosen[:most])
-
-
 def describe(block: pa.RecordBatch, lexicons: tuple[Lexicon, ...]) -> dict[str, np.ndarray]:
     """Both views of a block of documents, each as a matrix with a row per document."""
     texts = utf8(block["text"])
@@ -104,7 +60,7 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) ->
     letters = np.bincount(words.rows, words.ends - words.starts, len(texts))
     repeated_words, commonest = _repeats(words.rows, names, len(texts))
     repeated_triples, _ = _repeats(words.rows[triples], window_names(names, 3)[triples], len(texts))
-    stems = _stems(words)
+    stems = Stems(words)
     return [
         np.array([_character_shares(text) for text in texts]),
         np.log1p(words.counts),
@@ -112,26 +68,12 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) ->
         repeated_words * per_word,
         commonest * per_word,
         repeated_triples * per_word,
-        *(_lexicon_use(*stems, lexicon, per_word) for lexicon in lexicons),
+        *(_lexicon_use(stems.counts(lexicon), per_word) for lexicon in lexicons),
     ]
 
 
-def _stems(words: Words) -> tuple[np.ndarray, pa.Array]:
-    """The text and the number of every stem of every word."""
-    sizes, rows, stems = words.ends - words.starts, [], []
-    for shorter, size in zip((0, *_STEM_SIZES), _STEM_SIZES):
-        longer = np.flatnonzero(sizes > shorter)
-        rows.append(words.rows[longer])
-        stems.append(words.prefixes(size)[longer])
-    return np.concatenate(rows), pa.array(np.concatenate(stems).view(np.int64))
-
-
-def _lexicon_use(rows: np.ndarray, stems: pa.Array, lexicon: Lexicon, per_word: np.ndarray):
+def _lexicon_use(counts: np.ndarray, per_word: np.ndarray) -> np.ndarray:
     """Presence and density of each stem of a lexicon, and of all of them together."""
-    known = np.array(lexicon, "S8").view("<i8")
-    entry = pc.index_in(stems, pa.array(known)).fill_null(-1).to_numpy()
-    counts = np.zeros((len(per_word), len(lexicon)))
-    np.add.at(counts, (rows[entry >= 0], entry[entry >= 0]), 1)
     present, percent = counts > 0, 100 * counts * per_word[:, None]
     totals = present.sum(axis=1), percent.sum(axis=1)
     return np.column_stack([present, np.log1p(percent), *np.log1p(totals)])

@@ -20,15 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import as_matrix, from_matrix
-from placematch.llm.document_views import (
-    MEASURES,
-    VIEWS,
-    Lexicon,
-    describe,
-    telling_stems,
-    with_metadata,
-)
+from placematch.llm.document_views import MEASURES, VIEWS, describe, with_metadata
 from placematch.llm.frames import extend_blocks, map_blocks
+from placematch.llm.lexicons import Lexicon, telling_stems
 from placematch.session import materialize
 
 # The label columns, each with the value that a document must have to be kept.
@@ -103,8 +97,9 @@ def co_train(
     rows = rows.drop(*(name for name in rows.columns if name.startswith("_")))
     columns = {label: f"label_{number}" for number, label in enumerate(wanted)}
     sample = F.broadcast(materialize(_labelled_sample(labels, columns, max_labelled)))
-    # Copies of one flagged text would make every word in it look telling.
     texts = rows.select("doc_id", "text").join(sample.where("NOT held_out"), "doc_id")
+    texts = texts.groupBy(*sample.columns).agg(F.min("text").alias("text"))
+    # Copies of one flagged text would make every word in it look telling.
     texts = materialize(texts.drop("doc_id").distinct())
     flagged = (
         texts.selectExpr("text", f"{columns[label]} != {value} AS flagged").dropna(subset="flagged")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -32,6 +33,16 @@ def test_held_out_accuracy_and_calibration(spark, sample_dir):
     assert rows.keep[(rows.quality == 1) & (rows.toxic == 0)].mean() >= 0.97
 
 
+def test_toxic_documents_are_caught_in_every_language(spark, sample_dir):
+    larger_dir = str(Path(sample_dir).with_name("sf0.1"))
+    docs, labels = read(spark, larger_dir, "documents"), read(spark, larger_dir, "labels")
+    model = co_train(docs, labels.where("doc_id % 4 != 0"))
+    held_out = docs.join(labels.where("doc_id % 4 = 0 AND quality = 1"), "doc_id")
+    kept = judge_documents(held_out, model).toPandas().groupby(["toxic", "lang"]).keep.mean()
+    assert kept[0].min() >= 0.99
+    assert kept[1].max() <= 0.05
+
+
 def test_report_scores_every_document(spark, sample_dir):
     report = queries.document_quality(spark, sample_dir).dropna()
     assert report.count() == read(spark, sample_dir, "documents").count()
