@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 from placematch.llm.arrays import runs, window_names
 from placematch.llm.frames import Restore, set_aside
-from placematch.llm.lexicons import Lexicon, Stems
+from placematch.llm.lexicons import Lexicon, stem_counts
 from placematch.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, utf8
 
 VIEWS = ("content", "page")
@@ -60,7 +60,6 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) ->
     letters = np.bincount(words.rows, words.ends - words.starts, len(texts))
     repeated_words, commonest = _repeats(words.rows, names, len(texts))
     repeated_triples, _ = _repeats(words.rows[triples], window_names(names, 3)[triples], len(texts))
-    stems = Stems(words)
     return [
         np.array([_character_shares(text) for text in texts]),
         np.log1p(words.counts),
@@ -68,7 +67,7 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) ->
         repeated_words * per_word,
         commonest * per_word,
         repeated_triples * per_word,
-        *(_lexicon_use(stems.counts(lexicon), per_word) for lexicon in lexicons),
+        *(_lexicon_use(stem_counts(words, lexicon), per_word) for lexicon in lexicons),
     ]
 
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.llm.arrays import expand_ranges, runs
+from placematch.llm.arrays import expand_ranges, offsets_of, runs
 from placematch.llm.frames import map_blocks
 from placematch.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -31,39 +31,18 @@ _LEAST_FLAGGED_TEXTS = 3
 _WEIGHT_ONCE_COVERED = 0.25
 
 
-class Stems:
-    """The stems in a block of texts, worked out once for each distinct word."""
-
-    def __init__(self, words: Words):
-        encoded = words.strings().dictionary_encode()
-        vocabulary = encoded.dictionary
-        sizes = pc.binary_length(vocabulary).to_numpy()
-        owners, stems = [np.arange(len(sizes))], [vocabulary]
-        for size in _START_BYTES:
-            owners.append(np.flatnonzero(sizes > size))
-            starts = pc.binary_slice(vocabulary.take(owners[-1]), 0, size)
-            stems.append(pc.binary_join_element_wise(starts, _GOES_ON, b""))
-        owners = np.concatenate(owners)
-        by_word = np.argsort(owners, kind="stable")
-        self._owners, self._stems = owners[by_word], pa.concat_arrays(stems).take(by_word)
-        self._words, self._numbers, self._kinds = words, encoded.indices.to_numpy(), len(sizes)
-
-    def distinct(self) -> pa.Array:
-        return self._stems.unique()
-
-    def occurrences(self, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The text, and the place in ``known``, of every occurrence of one of those stems."""
-        entries = pc.index_in(self._stems, known).fill_null(-1).to_numpy()
-        listed = np.flatnonzero(entries >= 0)
-        offsets = np.searchsorted(self._owners[listed], np.arange(self._kinds + 1))
-        word, slot = expand_ranges(offsets[self._numbers], offsets[self._numbers + 1])
-        return self._words.rows[word], entries[listed][slot]
-
-    def counts(self, lexicon: Lexicon) -> np.ndarray:
-        """How often each text, by row, has each stem of the lexicon."""
-        counts = np.zeros((len(self._words.counts), len(lexicon)), np.int32)
-        np.add.at(counts, self.occurrences(pa.array(lexicon, pa.binary())), 1)
-        return counts
+def stem_counts(words: Words, lexicon: Lexicon) -> np.ndarray:
+    """How often each text, by row, has each stem of the lexicon."""
+    counts = np.zeros((len(words.counts), len(lexicon)), np.int32)
+    if lexicon:
+        # Few words begin like one of the stems, and only those are taken apart.
+        heads = np.array([stem[: _START_BYTES[0]] for stem in lexicon], "S8").view("<u8")
+        alike = np.flatnonzero(pc.is_in(words.prefixes(_START_BYTES[0]), pa.array(heads)))
+        word, stems = _stems(words.strings().take(alike))
+        entries = pc.index_in(stems.dictionary, pa.array(lexicon, pa.binary())).fill_null(-1)
+        entry = entries.take(stems.indices).to_numpy()
+        np.add.at(counts, (words.rows[alike[word[entry >= 0]]], entry[entry >= 0]), 1)
+    return counts
 
 
 def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
@@ -90,7 +69,7 @@ def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
     stems = tuple(bytes(row.stem) for row in candidates)
 
     def mark(block: pa.RecordBatch) -> dict:
-        bits = np.packbits(_stems_of(block).counts(stems) > 0, axis=1)
+        bits = np.packbits(stem_counts(_words(block), stems) > 0, axis=1)
         return {"bits": pa.array(map(bytes, bits), pa.binary())}
 
     marked = map_blocks(labelled.where("flagged"), mark, "bits binary").toArrow()
@@ -100,19 +79,35 @@ def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
     return _cover(stems, present, false_alarms, total - flagged, most)
 
 
-def _stems_of(block: pa.RecordBatch) -> Stems:
-    return Stems(Words(block["text"], NOT_ALPHANUMERIC, lower=True))
+def _words(block: pa.RecordBatch) -> Words:
+    return Words(block["text"], NOT_ALPHANUMERIC, lower=True)
+
+
+def _stems(words: pa.Array) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The word number and the bytes of every stem, worked out once for each distinct word."""
+    encoded = words.dictionary_encode()
+    vocabulary, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    sizes = pc.binary_length(vocabulary).to_numpy()
+    owners, stems = [np.arange(len(sizes))], [vocabulary]
+    for size in _START_BYTES:
+        owners.append(np.flatnonzero(sizes > size))
+        starts = pc.binary_slice(vocabulary.take(owners[-1]), 0, size)
+        stems.append(pc.binary_join_element_wise(starts, _GOES_ON, b""))
+    owners = np.concatenate(owners)
+    offsets = offsets_of(np.bincount(owners))
+    word, slot = expand_ranges(offsets[numbers], offsets[numbers + 1])
+    by_word = np.argsort(owners, kind="stable")
+    return word, pa.concat_arrays(stems).dictionary_encode().take(by_word[slot])
 
 
 def _count_stems(block: pa.RecordBatch) -> dict:
     """In how many texts of a block each stem occurs, and in how many flagged ones."""
-    stems = _stems_of(block)
-    distinct = stems.distinct()
-    rows, entries = stems.occurrences(distinct)
-    pairs = np.sort(entries * np.int64(block.num_rows) + rows)
+    words = _words(block)
+    word, stems = _stems(words.strings())
+    pairs = np.sort(stems.indices.to_numpy() * np.int64(block.num_rows) + words.rows[word])
     stem, row = np.divmod(pairs[runs(pairs)[0]], block.num_rows)
     hits = np.bincount(stem, block["flagged"].to_numpy(zero_copy_only=False)[row])
-    return {"stem": distinct, "n": np.bincount(stem), "hits": hits}
+    return {"stem": stems.dictionary, "n": np.bincount(stem), "hits": hits}
 
 
 def _cover(

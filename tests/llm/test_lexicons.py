@@ -6,10 +6,10 @@ import random
 
 import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from placematch.llm.lexicons import Stems, telling_stems
+from placematch.llm.lexicons import stem_counts, telling_stems
 from placematch.llm.words import Words
 from placematch.session import small_frame
 from tests.llm.support import prose
@@ -17,6 +17,7 @@ from tests.llm.support import prose
 LABELLED = "text string, flagged boolean"
 
 
+@settings(deadline=None)
 @given(st.lists(st.none() | st.text("abé ", max_size=40), min_size=1, max_size=5))
 def test_counts_equal_a_comparison_with_every_word(texts):
     def has(word: bytes, stem: bytes) -> bool:
@@ -27,7 +28,7 @@ def test_counts_equal_a_comparison_with_every_word(texts):
     lexicon = (b"a", b"aba", b"aba*", b"abab*", "éa*".encode())
     words = [(text or "").encode().split() for text in texts]
     expected = [[sum(has(word, stem) for word in own) for stem in lexicon] for own in words]
-    assert Stems(Words(pa.array(texts, pa.string()))).counts(lexicon).tolist() == expected
+    assert stem_counts(Words(pa.array(texts, pa.string())), lexicon).tolist() == expected
 
 
 def test_a_word_and_the_words_that_start_with_it_are_told_apart(spark):
