@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placematch.functions.geo import nan_to_null
+from placematch.functions.geo import kilometres, nan_to_null
 from placematch.functions.geojson import feature_collection, point_feature
 from placematch.functions.scores import SCORE_COLUMNS, in_steps
 from placematch.functions.text import whole_number
 from placematch.matching.candidates import SCORED_COLUMNS, row_points
 from placematch.matching.pairs import rank_order
-from placematch.matching.places import PAIR_ID
+from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.operators.ranking import first_per_group
 from placematch.operators.skew import broadcast_if_small, lookup_join
-from placematch.session import materialize
+from placematch.operators.spatial_join import CELL, RadiusJoin
+from placematch.session import materialize, materialize_all
 
 DEFAULT_LIMIT = 100
 MAX_LIMIT = 1000
@@ -113,6 +114,27 @@ def best_pair_by_id(scored: DataFrame) -> DataFrame:
     return first_per_group(keyed, ["lookup_key"], rank_order())
 
 
+def around_requests(snapshots: Snapshots, requests: DataFrame, threshold_m: float) -> Snapshots:
+    """The raw rows in the grid cells where a requested ``poi_id`` can meet a partner.
+
+    They include every pair of every requested place, so no others need features or scores.
+    """
+    join, poi_id = RadiusJoin(kilometres(threshold_m), "fsq", "osm"), F.col("poi_id")
+    fsq = snapshots.fsq_raw.selectExpr("*", "lat AS fsq_lat", "lng AS fsq_lon")
+    osm = snapshots.osm_raw.selectExpr("*", "lat AS osm_lat", "lon AS osm_lon")
+    asked = requests.select(poi_id).distinct()
+    visited = join.visits(fsq.join(asked, F.col("id") == poi_id, "semi"))
+    lived_in = join.homes(osm.join(asked, F.col("id") == whole_number(poi_id), "semi"))
+    cells = materialize(visited.select(CELL).union(lived_in.select(CELL)).distinct())
+    few = broadcast_if_small(cells)
+    near = (
+        lookup_join(rows, cells, [CELL], "semi") if few is cells else rows.join(few, CELL, "semi")
+        for rows in (join.visits(fsq), join.homes(osm))
+    )
+    raw = snapshots.fsq_raw, snapshots.osm_raw
+    return Snapshots(*materialize_all(*(rows.select(own.columns) for rows, own in zip(near, raw))))
+
+
 def find_pairs(requests: DataFrame, index: DataFrame) -> DataFrame:
     """The best pair for each distinct ``poi_id`` that names a place of either source.
 

@@ -61,12 +61,16 @@ def lookup_pois(
 ) -> DataFrame:
     """Answer each lookup by either source's id with its best pair as GeoJSON, or as not found.
 
-    An ``index`` that has to be built is stored in the ``area``, if any, as 'lookup_index'.
+    Without an ``index``, only the surroundings of the requested places are matched. Given an
+    ``area``, all places are, and their index is stored there as 'lookup_index' for later calls.
     """
+    requests = read_table(spark, data_dir, "lookup_requests").select("lookup_id", "poi_id")
     if index is None:
-        index = serving.best_pair_by_id(NearbyPlaces(Snapshots.read(spark, data_dir)).contenders())
+        snapshots = Snapshots.read(spark, data_dir)
+        if area is None:
+            snapshots = serving.around_requests(snapshots, requests, DEFAULT_THRESHOLD_M)
+        index = serving.best_pair_by_id(NearbyPlaces(snapshots, DEFAULT_THRESHOLD_M).contenders())
         index = area.replace_table("lookup_index", index) if area else index
-    requests = read_table(spark, data_dir, "lookup_requests").select("lookup_id", "poi_id")
     return serving.answer_lookups(requests, index).drop("poi_id")
 
 

@@ -12,6 +12,7 @@ from placematch.errors import BadInputError, EmptySourceError, IntegrityError
 from placematch.matching.features import osm_feature_rows, store_source_features
 from placematch.matching.merging import check_each_place_once
 from placematch.matching.places import Snapshots, fsq_layout
+from placematch.matching.serving import around_requests
 from placematch.matching.strategies import Weights
 from placematch.plans import areas, features, merged, pairs, profiling, publishing
 from placematch.sources.tables import read_table, table_path
@@ -64,6 +65,20 @@ def test_lookups_answer_with_a_feature(spark, data_dir):
     assert set(unknown[1:]) == {False, None}
 
 
+def test_lookups_match_only_around_the_requested_places(spark, tmp_path, either_path):
+    asked = [*(f"f{town}" for town in range(10)), *(f" +{town}" for town in range(10, 20)), None]
+    data = write_tables(
+        tmp_path,
+        fsq_raw=[fsq(f"f{town}", lng=float(town)) for town in range(40)],
+        osm_raw=[osm(town, 20, lon=float(town)) for town in range(40)],
+        lookup_requests=[{"lookup_id": n, "poi_id": poi_id} for n, poi_id in enumerate(asked)],
+    )
+    requests = read_table(spark, data, "lookup_requests")
+    near = around_requests(Snapshots.read(spark, data), requests, threshold_m=25)
+    assert set(rows_of(near.fsq_raw, "id")) == {(f"f{town}",) for town in range(20)}
+    assert set(rows_of(near.osm_raw, "id")) == {(town,) for town in range(20)}
+
+
 def test_a_second_layer_replaces_the_first(spark, data_dir, area, tmp_path):
     publishing.merged_geojson_layer(spark, data_dir, area=area)
     layer = Path(area.path("merged_layer"))
