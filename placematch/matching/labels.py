@@ -9,6 +9,7 @@ from placematch.functions.geo import distance_km, kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.matching.pairs import with_name_jaccard, with_scores
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
+from placematch.operators import skew
 from placematch.operators.ranking import first_per_group
 from placematch.operators.spatial_join import prefixed
 
@@ -26,7 +27,8 @@ def final_verdicts(labels: DataFrame) -> DataFrame:
 def labeled_pairs(labels: DataFrame, snapshots: Snapshots, *features: str) -> DataFrame:
     """The final verdicts on existing places, however far apart, with scores and features.
 
-    Few places are labeled, so features are derived only for those.
+    Few places are labeled, so features are derived only for those. The pairs of a place with very
+    many labels are spread over several tasks.
     """
     labeled = Snapshots(
         snapshots.fsq_raw.join(labels.selectExpr("fsq_id AS id").distinct(), "id", "left_semi"),
@@ -34,7 +36,9 @@ def labeled_pairs(labels: DataFrame, snapshots: Snapshots, *features: str) -> Da
     )
     columns = dict.fromkeys(["lat", "lon", "trigram_codes", *SCORE_FEATURES, *features])
     fsq, osm = prefixed(labeled.fsq(*columns), "fsq"), prefixed(labeled.osm(*columns), "osm")
-    pairs = final_verdicts(labels).join(fsq, FSQ_ID).join(osm, OSM_ID)
+    pairs = final_verdicts(labels)
+    for places, ids in ((fsq, FSQ_ID), (osm, OSM_ID)):
+        pairs = skew.HotKeys.find(labels, None, ids, skew.LOOKUP_SLICE_ROWS).join(pairs, places)
     pairs = pairs.withColumn("distance_km", distance_km("fsq_lat", "fsq_lon", "osm_lat", "osm_lon"))
     return with_name_jaccard(with_scores(pairs, kilometres(DEFAULT_THRESHOLD_M)))
 
