@@ -6,7 +6,7 @@ labels those of *all* the other documents that it is confident about, and its pa
 them; tasks send back only sums of gradients and curvatures. Held-out labels calibrate each view,
 so that a view that knows nothing is never confident, and weigh the two in the final score.
 
-The texts are never shuffled, and only the bounded labelled sample leaves the executors.
+Only the bounded labelled sample is ever shuffled as text, or leaves the executors as features.
 """
 
 from __future__ import annotations
