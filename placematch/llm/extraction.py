@@ -4,15 +4,16 @@ A wrapper (see ``wrappers``) knows for every slot of a site how much text it usu
 much of that is links, and whether it ever changes. That tells the article from its surroundings
 even on a page where the article is short and the comments are long.
 
-Every task aligns the pages that it happens to read, and the partial wrappers are merged in two
-steps, so no host is ever gathered in one place. The pages themselves are shuffled only if the
-wrappers are too large to broadcast.
+A wrapper is learnt and stored in parts, one for each named element. Every task aligns the pages that
+it happens to read, and each part is merged on its own in two steps, so neither a host's pages nor a
+large wrapper is ever gathered in one place. The pages themselves are shuffled only if the wrappers
+are too large to broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import lru_cache, partial
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -22,17 +23,27 @@ from placematch.llm.frames import extend_blocks, set_aside
 from placematch.llm.html_tokens import HEADINGS
 from placematch.llm.urls import host_of
 from placematch.llm.words import utf8
-from placematch.llm.wrappers import TEXT, Node, align, decode, encode, generalise, page_expression
-from placematch.operators.skew import lookup_join
+from placematch.llm.wrappers import (
+    TEXT,
+    Node,
+    align,
+    cut_into_parts,
+    decode,
+    encode,
+    generalise,
+    page_expression,
+)
+from placematch.operators.skew import broadcast_if_small, lookup_join
 from placematch.session import materialize
 
 BROADCAST_BYTES = 32 << 20
-# A wrapper stops growing at this many nodes. What it lacks is judged by each page alone.
-WRAPPER_NODES = 5_000
+# A page is sent all of a wrapper up to this size, and of a larger one the parts that it has itself.
+# Its text is the same either way.
+WHOLE_WRAPPER_BYTES = 32 << 10
 
 _NODES_PER_TASK = 200_000
 _MERGE_LANES = 64
-_WRAPPERS = "host string, wrapper binary"
+_WRAPPERS = "host string, part bigint, wrapper binary"
 
 # Least share of a page's prose in an article found by its title, and in one found by its bulk.
 _BESIDE_TITLE = 0.25
@@ -43,15 +54,14 @@ _ARTICLE_STRUCTURE = frozenset("h1 h2 h3 figure pre table".split())
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """One ``wrapper`` per ``host`` of the ``url``, aligned from the ``html`` of all its pages."""
+    """The ``wrapper`` of each ``part`` of each ``host``, aligned from the ``html`` of all pages."""
     by_host = pages.select(host_of("url").alias("host"), F.expr("binary(string(html))"))
-    of_page = partial(_merge_by_host, lambda html: page_expression(_decoded(html), keep_text=False))
-    wrappers = by_host.where("host != ''").mapInArrow(of_page, _WRAPPERS)
+    wrappers = by_host.where("host != ''").mapInArrow(_merge_pages, _WRAPPERS)
     # A task that is run again must send its wrappers the same way, whatever order its pages have.
     wrappers = wrappers.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
-    for keys in (["host", "lane"], ["host"]):
-        together = wrappers.repartition(*keys).sortWithinPartitions("host", "wrapper")
-        wrappers = together.mapInArrow(partial(_merge_by_host, decode), _WRAPPERS)
+    for keys in (["host", "part", "lane"], ["host", "part"]):
+        together = wrappers.repartition(*keys).sortWithinPartitions("host", "part", "wrapper")
+        wrappers = together.mapInArrow(_merge_stored, _WRAPPERS)
     return wrappers
 
 
@@ -68,19 +78,22 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     rows, restore = set_aside(pages, url="string", html="string")
     wrappers = materialize(infer_wrappers(rows)) if wrappers is None else wrappers
     rows = rows.withColumn("host", host_of("url")).withColumnRenamed("html", "text")
-    size = wrappers.selectExpr("nvl(sum(octet_length(host) + length(wrapper)), 0)").first()[0]
-    if size <= BROADCAST_BYTES:
-        rows = rows.join(F.broadcast(wrappers), "host", "left")
-    else:
-        rows = lookup_join(rows, wrappers, ["host"])
 
     def extract(block: pa.RecordBatch) -> dict:
-        wrapper_of = lru_cache(maxsize=64)(decode)
-        stored = zip(utf8(block["text"]), block["wrapper"].to_pylist())
-        texts = [article_text(_decoded(html), own and wrapper_of(own)) for html, own in stored]
+        wrapper_of, texts = lru_cache(maxsize=4096)(decode), []
+        for html, stored in zip(utf8(block["text"]), block["parts"]):
+            page, known = page_expression(_decoded(html), keep_text=True), _by_address(stored)
+            uncut = [(node, node.children) for node in page.walk()]
+            for address, part in cut_into_parts(page).items():
+                if address in known:
+                    _adopt_statistics(part, wrapper_of(known[address]))
+            for node, children in uncut:
+                node.children = children
+            texts.append(_article_of(page))
         return {"text": pa.array(texts, pa.string())}
 
-    return restore(extend_blocks(rows, extract, "text string", drop=["host", "wrapper"]))
+    rows = _with_parts(rows, wrappers)
+    return restore(extend_blocks(rows, extract, "text string", drop=["host", "parts"]))
 
 
 def article_text(html: str | None, wrapper: Node | None = None) -> str:
@@ -88,6 +101,10 @@ def article_text(html: str | None, wrapper: Node | None = None) -> str:
     page = page_expression(html, keep_text=True)
     if wrapper:
         _adopt_statistics(page, wrapper)
+    return _article_of(page)
+
+
+def _article_of(page: Node) -> str:
     _prune_furniture(page, _prose(page))
     _prune_comments(page)
     path = _path_to_title(page)
@@ -101,29 +118,79 @@ def _decoded(html: bytes | None) -> str:
     return (html or b"").decode("utf-8-sig", errors="replace")
 
 
-def _merge_by_host(
-    expression_of: Callable[[bytes], Node], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Merge the rows of each host; exactly one row results if they are adjacent."""
-    wrappers, sizes, held, previous = {}, {}, 0, None
-    for batch in batches:
-        for host, value in zip(batch[0].to_pylist(), batch[1]):
-            if held > _NODES_PER_TASK and host != previous:
-                yield _as_batch(wrappers)
-                wrappers, sizes, held = {}, {}, 0
-            expression, previous = expression_of(value.as_py()), host
-            if host in wrappers:
-                added = generalise(wrappers[host], expression, may_grow=sizes[host] < WRAPPER_NODES)
-            else:
-                wrappers[host], added = expression, sum(1 for _ in expression.walk())
-            sizes[host], held = sizes.get(host, 0) + added, held + added
+def _parts_of(html: bytes | None) -> dict[int, Node]:
+    return cut_into_parts(page_expression(_decoded(html), keep_text=False))
+
+
+def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _merge(
+        ((host, address), part)
+        for batch in batches
+        for host, html in zip(batch[0].to_pylist(), batch[1])
+        for address, part in _parts_of(html.as_py()).items()
+    )
+
+
+def _merge_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return _merge(((row["host"], row["part"]), decode(row["wrapper"])) for row in rows)
+
+
+def _merge(parts: Iterable[tuple[tuple[str, int], Node]]) -> Iterator[pa.RecordBatch]:
+    """Merge the parts of each host and address; exactly one row results if they are adjacent."""
+    wrappers, held, previous = {}, 0, None
+    for key, part in parts:
+        if held > _NODES_PER_TASK and key != previous:
+            yield _as_batch(wrappers)
+            wrappers, held = {}, 0
+        if key in wrappers:
+            added = generalise(wrappers[key], part)
+        else:
+            wrappers[key], added = part, sum(1 for _ in part.walk())
+        held, previous = held + added, key
     if wrappers:
         yield _as_batch(wrappers)
 
 
-def _as_batch(wrappers: dict[str, Node]) -> pa.RecordBatch:
+def _as_batch(wrappers: dict[tuple[str, int], Node]) -> pa.RecordBatch:
+    hosts, addresses = zip(*wrappers)
     stored = list(map(encode, wrappers.values()))
-    return pa.record_batch({"host": list(wrappers), "wrapper": stored})
+    return pa.record_batch({"host": hosts, "part": addresses, "wrapper": stored})
+
+
+def _with_parts(rows: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """Add ``parts``, which holds at least those parts of its host's wrapper that a page has."""
+    sizes = wrappers.groupBy("host").agg(F.sum(F.length("wrapper")).alias("size"))
+    large = sizes.where(F.col("size") > WHOLE_WRAPPER_BYTES).select("host")
+    if large.isEmpty():
+        return _join_parts(rows, wrappers, ["host"])
+
+    def list_parts(block: pa.RecordBatch) -> dict:
+        addresses = [sorted(_parts_of(html)) for html in utf8(block["text"])]
+        return {"addresses": pa.array(addresses, pa.list_(pa.int64()))}
+
+    large = broadcast_if_small(materialize(large))
+    listed = extend_blocks(rows.join(large, "host", "semi"), list_parts, "addresses array<bigint>")
+    listed = listed.withColumn("layout", F.xxhash64("addresses"))
+    layouts = listed.select("host", "layout", "addresses").distinct()
+    needed = materialize(layouts.select("host", "layout", F.explode("addresses").alias("part")))
+    needed = lookup_join(needed, wrappers, ["host", "part"], "inner")
+    by_layout = _join_parts(listed.drop("addresses"), needed, ["host", "layout"]).drop("layout")
+    rows, wrappers = (frame.join(large, "host", "anti") for frame in (rows, wrappers))
+    return _join_parts(rows, wrappers, ["host"]).unionByName(by_layout)
+
+
+def _join_parts(rows: DataFrame, wrappers: DataFrame, on: list[str]) -> DataFrame:
+    size = wrappers.selectExpr("nvl(sum(octet_length(host) + length(wrapper)), 0)").first()[0]
+    parts = wrappers.groupBy(*on).agg(F.collect_list(F.struct("part", "wrapper")).alias("parts"))
+    if size <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(parts), on, "left")
+    return lookup_join(rows, parts, on)
+
+
+def _by_address(stored: pa.ListScalar) -> dict[int, bytes]:
+    columns = stored.values.flatten() if stored.is_valid else ()
+    return dict(zip(*(column.to_pylist() for column in columns)))
 
 
 def _adopt_statistics(node: Node, wrapper: Node) -> None:

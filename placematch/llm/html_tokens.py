@@ -21,6 +21,8 @@ _CONTAINERS = frozenset(
 _BREAKS = frozenset("body br head hr html".split())
 _EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
 _BLOCKS = HEADINGS | _FURNITURE_BLOCKS | _CONTAINERS
+# The id of these is a link target that differs from page to page, and no part of the layout.
+_LINK_TARGETS = HEADINGS | frozenset("article blockquote dd dt figure li pre".split())
 
 # Open elements that a start tag ends, besides a paragraph.
 _ENDS_OPEN = {
@@ -69,7 +71,7 @@ class TextBlock:
 
 @dataclass
 class Element:
-    """A block element. ``label`` is its tag and first class or id, less any digits."""
+    """A block element. ``label`` is its tag and first class or layout id, less any digits."""
 
     tag: str
     label: str
@@ -155,5 +157,6 @@ def _element(tag: str, attributes: str) -> Element:
     is_named_so = tag not in HEADINGS and any(map(_FURNITURE_WORDS.intersection, words))
     is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
     kind = values["role"] if values.get("role") in ("main", "article") else tag
-    label = f"{kind}.{'-'.join(words[0])[:40]}" if words else kind
+    is_named = words and (kind not in _LINK_TARGETS or values.get("class", "").strip())
+    label = f"{kind}.{'-'.join(words[0])[:40]}" if is_named else kind
     return Element(tag, label, is_furniture or is_named_so or is_hidden)

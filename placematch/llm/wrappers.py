@@ -10,15 +10,19 @@ from __future__ import annotations
 
 import json
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 
+import xxhash
+
 from placematch.llm.html_tokens import Element, TextBlock, read_page
 
 TEXT = "#text"
 # Text is the site's own once pages with this many different articles agree on it.
 WITNESSES = 3
+ROOT_PART = 0
 
 _LONGEST_GROUP = 4
 _STORED = "label is_furniture optional repeated pages chars link_chars digest witnesses".split()
@@ -109,11 +113,33 @@ def page_expression(html: str | None, keep_text: bool) -> Node:
     return convert(root)
 
 
-def generalise(node: Node, other: Node, same_page: bool = False, may_grow: bool = True) -> int:
-    """Widen ``node`` until it also matches ``other``, which it consumes; count the nodes added.
+def cut_into_parts(page: Node) -> dict[int, Node]:
+    """Cut an expression apart, in place, at every element that has a name such as a class.
 
-    Unless it ``may_grow``, parts that only ``other`` has are not taken over.
+    A part's address is a hash of the names that lead to it, so it can be aligned with its like on
+    other pages without the rest. It leaves a nameless stub behind: however many names a site has,
+    they add parts instead of making one larger.
     """
+    parts = {ROOT_PART: page}
+
+    def cut(node: Node, address: int, seen: Counter) -> Node:
+        if "." not in node.label:
+            node.children = [cut(child, address, seen) for child in node.children]
+            if node.is_group:
+                node.label = _group(node.children).label
+            return node
+        seen[node.key] += 1
+        own = xxhash.xxh64_intdigest(f"{node.key} {seen[node.key]}".encode(), address) >> 1
+        parts[own], inside = node, Counter()
+        node.children = [cut(child, own, inside) for child in node.children]
+        return Node(f"{node.tag}.", node.is_furniture)
+
+    cut(page, ROOT_PART, Counter())
+    return parts
+
+
+def generalise(node: Node, other: Node, same_page: bool = False) -> int:
+    """Widen ``node`` until it also matches ``other``, which it consumes; count the nodes added."""
     node.optional |= other.optional
     node.repeated |= other.repeated
     node.pages += 0 if same_page else other.pages
@@ -129,12 +155,10 @@ def generalise(node: Node, other: Node, same_page: bool = False, may_grow: bool
     children, added = [], 0
     for own, theirs in align(node.children, other.children):
         if own and theirs:
-            added += generalise(own, theirs, same_page, may_grow)
-        elif own or may_grow:
+            added += generalise(own, theirs, same_page)
+        else:
             added += sum(1 for _ in theirs.walk()) if theirs else 0
             (own or theirs).optional = True
-        else:
-            continue
         children.append(own or theirs)
     node.children = children
     return added

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from placematch.llm import extraction, queries
 from placematch.llm.extraction import article_text, extract_articles, infer_wrappers
-from placematch.llm.wrappers import decode, encode, generalise, page_expression
+from placematch.llm.wrappers import ROOT_PART, decode, encode, generalise, page_expression
 from placematch.session import small_frame
 from tests.llm.support import (
     assert_clashing_columns_kept,
@@ -111,10 +111,40 @@ def test_wrapper_finds_the_article_in_opaque_markup(spark, request, monkeypatch,
         (n, case[2]) for n, case in enumerate(cases)
     ]
     assert_clashing_columns_kept(result)
-    aligned = [(host, decode(stored).pages) for host, stored in infer_wrappers(pages).collect()]
+    roots = infer_wrappers(pages).where(f"part = {ROOT_PART}").collect()
+    aligned = [(host, decode(stored).pages) for host, _, stored in roots]
     assert sorted(aligned) == [("copies.example", 5), ("long.example", 1), ("site.example", 63)]
 
 
+@pytest.mark.parametrize("tasks", [1, 4])
+def test_a_template_after_thousands_of_nodes_is_learnt_as_on_its_own(spark, tasks):
+    rng = random.Random(0)
+
+    def one_off_page() -> str:
+        names = ("".join(rng.choices("bcdfghjklm", k=12)) for _ in range(40))
+        return "".join(f"<div class={name}>{name}</div>" for name in names)
+
+    def as_pages(markup: list[str]):
+        rows = [(n - len(markup), "http://site.example/", page) for n, page in enumerate(markup)]
+        ranges = small_frame(spark, rows, PAGES).repartitionByRange(tasks, "page_id")
+        return ranges.sortWithinPartitions("page_id")
+
+    def texts(pages) -> list[str]:
+        return [row.text for row in sorted(extract_articles(pages).collect())]
+
+    late, expected = map(list, zip(*(opaque_page(rng, 3, n % 3) for n in range(12))))
+    late[-1] = f"<div class=z>Only this page has this.</div>{late[-1]}"
+    crowded = as_pages([one_off_page() for _ in range(300)] + late)
+    assert texts(crowded)[-len(late) :] == texts(as_pages(late)) == expected
+    sizes = [len(list(decode(row.wrapper).walk())) for row in infer_wrappers(crowded).collect()]
+    assert sum(sizes) > 24_000 and max(sizes) < 100
+
+
+def test_link_targets_do_not_grow_a_wrapper():
+    pages = [f"<div id=body><h2 id={slug}>{slug}</h2></div>" for slug in ("tea", "jam", "rye")]
+    assert wrapper_of(*pages).pattern() == "<div.body><h2>#text</h2></div>"
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(st.sampled_from(SOUP), max_size=40).map("".join), min_size=1, max_size=4))
 def test_any_markup_gives_trimmed_blocks(pages):
