@@ -6,6 +6,7 @@ Inline tags are part of the text, so bold words or links do not make two pages d
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -44,8 +45,10 @@ _FURNITURE_WORDS = frozenset(
     " toolbar widget".split()
 )
 
-# Deeper elements still separate text blocks, but are not nested.
+# A container is flattened if it lies this deep and has more than _INNER_LEVELS below it, unless it
+# marks furniture, a title or an article. That keeps the tree shallow enough to recurse over.
 MAX_DEPTH = 60
+_INNER_LEVELS = 20
 
 _MARKUP = re.compile(
     rf"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -92,12 +95,41 @@ def read_page(html: str | None) -> tuple[Element, list[TextBlock]]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.add_text(html[position:])
     reader.end_block()
+    if reader.deep:
+        _flatten(reader.stack[0], reader.deep)
     return reader.stack[0], reader.blocks
 
 
+def _flatten(root: Element, deep: list[Element]) -> None:
+    """Shorten long chains of ``deep`` elements, given in page order, keeping what they mark."""
+    heights, landmarks, marks = {}, {}, {}
+    for element in reversed(deep):
+        own, kind = id(element), element.label.partition(".")[0]
+        inner = [id(child) for child in element.children if isinstance(child, Element)]
+        heights[own] = max((heights[child] + 1 for child in inner), default=0)
+        landmarks[own] = frozenset({kind} & {"h1", "main"}).union(*map(landmarks.get, inner))
+        # Furniture around a landmark may be kept, so it cannot stand for the furniture inside it.
+        role = kind if kind in ("article", "h1", "main") else None
+        marks[own] = role, landmarks[own] if element.is_furniture else None
+
+    def shorten(parent: Element, in_force: set) -> None:
+        waiting, parent.children = parent.children[::-1], []
+        while waiting:
+            child = waiting.pop()
+            in_chain = heights.get(id(child), 0) > _INNER_LEVELS
+            if in_chain and marks[id(child)] in in_force:
+                waiting.extend(reversed(child.children))
+                continue
+            parent.children.append(child)
+            if isinstance(child, Element):
+                shorten(child, in_force | {marks[id(child)]} if in_chain else in_force)
+
+    shorten(root, {(None, None)})
+
+
 class _Reader:
     def __init__(self):
-        self.stack, self.blocks = [Element("", "")], []
+        self.stack, self.blocks, self.deep, self._open = [Element("", "")], [], [], Counter()
         self._parts, self._link_chars, self._in_link, self._muted = [], 0, False, []
 
     def add_text(self, text: str) -> None:
@@ -121,9 +153,11 @@ class _Reader:
             self.end_block()
             while self.stack[-1].tag == "p" or self.stack[-1].tag in _ENDS_OPEN.get(tag, ()):
                 self._pop()
-            if len(self.stack) < MAX_DEPTH:
-                self.stack.append(_element(tag, attributes))
-                self.stack[-2].children.append(self.stack[-1])
+            self.stack.append(_element(tag, attributes))
+            self.stack[-2].children.append(self.stack[-1])
+            self._open[tag] += 1
+            if len(self.stack) > MAX_DEPTH:
+                self.deep.append(self.stack[-1])
         elif tag not in _EMPTY and not attributes.endswith(('"/', "'/", " /")):
             self._in_link |= tag == "a"
             if self._muted or _element(tag, attributes).is_furniture:
@@ -132,7 +166,7 @@ class _Reader:
     def close(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
             self.end_block()
-            if any(element.tag == tag for element in self.stack):
+            if self._open[tag]:
                 while self._pop().tag != tag:
                     pass
             return
@@ -143,6 +177,7 @@ class _Reader:
 
     def _pop(self) -> Element:
         self._in_link = False
+        self._open[self.stack[-1].tag] -= 1
         return self.stack.pop()
 
 

@@ -89,6 +89,17 @@ def test_single_pages(page, expected):
     assert article_text(page) == article_text(page, wrapper_of(page, page, page)) == expected
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<div class=has-sidebar>"])
+@pytest.mark.parametrize(("around", "inside"), [(60, 0), (5_000, 0), (70, 500)])
+def test_marks_count_at_any_depth(opening, around, inside):
+    unclosed = "<div>" * inside
+    page = opening * around + (
+        f"<nav>{unclosed}menu</nav><article><h1>T</h1>{unclosed}<p>{LINE}"
+        f"<div class=ad><div>buy</div>now</div><p>end</article><footer>{unclosed}small print"
+    )
+    assert article_text(page) == article_text(page, wrapper_of(page)) == f"T\n{LINE}\nend"
+
+
 @pytest.mark.parametrize("fits_broadcast", [True, False])
 def test_wrapper_finds_the_article_in_opaque_markup(spark, request, monkeypatch, fits_broadcast):
     if not fits_broadcast:
