@@ -12,6 +12,7 @@ are too large to broadcast.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.llm.frames import extend_blocks, set_aside
-from placematch.llm.html_tokens import HEADINGS
+from placematch.llm.html_tokens import HEADINGS, TextBlock
 from placematch.llm.urls import host_of
 from placematch.llm.words import utf8
 from placematch.llm.wrappers import (
@@ -52,6 +53,19 @@ _BULK = 0.6
 _SIGNATURE_CHARS = 60
 _ARTICLE_STRUCTURE = frozenset("h1 h2 h3 figure pre table".split())
 
+_MONTH = (
+    "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
+    "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
+)
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+_DATE = (
+    rf"(?i:\b(?:{_DAY}\.? {_MONTH}|{_MONTH}\.? {_DAY}|\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}"
+    r"|(?:\d+|an?) (?:minute|hour|day|week|month|year)s? ago)\b)"
+)
+_AUTHOR = re.compile(rf"^@\w+$|^[Pp]osted (?:by|on) |\b(?:says|wrote):$|\w ?[,|·] {_DATE}")
+# Sections are headed like this too ("3 May", "By Train"), so it counts only outside headings.
+_DATE_OR_BYLINE = re.compile(rf"{_DATE}|^[Bb]y [A-Z@]")
+
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``part`` of each ``host``, aligned from the ``html`` of all pages."""
@@ -227,21 +241,27 @@ def _prune_furniture(node: Node, page_prose: float, in_article: bool = False) ->
 
 
 def _prune_comments(page: Node) -> None:
-    """Drop unmarked comments: signed records that repeat, once title and paragraphs are past."""
+    """Drop unmarked comments: signed records that repeat, once title and paragraphs are past.
+
+    Steps and questions have the same shape, so inside the declared article a record is a comment
+    only if it names an author or a date.
+    """
     seen: set[str] = set()
+    declared = "article" if any(node.tag == "article" for node in page.walk()) else "main"
 
-    def visit(node: Node) -> bool:
-        if "p" in seen and _is_signed_record(node):
+    def visit(node: Node, in_article: bool) -> bool:
+        if "p" in seen and _is_signed_record(node, in_article):
             return False
         if node.tag == "h1" or (node.tag == "p" and seen and _prose(node) > _SIGNATURE_CHARS):
             seen.add(node.tag)
-        node.children = list(filter(visit, node.children))
+        in_article |= node.tag == declared
+        node.children = [child for child in node.children if visit(child, in_article)]
         return True
 
-    visit(page)
+    visit(page, False)
 
 
-def _is_signed_record(node: Node) -> bool:
+def _is_signed_record(node: Node, in_article: bool) -> bool:
     """Whether a repeated element always starts with a short line that is no section heading."""
     if not node.repeated or node.tag not in ("div", "article"):
         return False
@@ -251,9 +271,18 @@ def _is_signed_record(node: Node) -> bool:
         slots = [slots[0][0::2], slots[0][1::2]] if len(slots[0]) % 2 == 0 else []
     is_structured = any(inner.tag in _ARTICLE_STRUCTURE for inner in node.walk())
     is_signed = len(slots) > 1 and all(len(line.text) <= _SIGNATURE_CHARS for line in slots[0])
+    if is_signed and in_article:
+        is_signed = any(all(map(_names_author_or_date, lines)) for lines in slots[:-1])
     return is_signed and not is_structured
 
 
+def _names_author_or_date(line: TextBlock) -> bool:
+    if len(line.text) > _SIGNATURE_CHARS or line.text.endswith("?"):
+        return False
+    patterns = [_AUTHOR] if line.tag in HEADINGS else [_AUTHOR, _DATE_OR_BYLINE]
+    return any(pattern.search(line.text) for pattern in patterns)
+
+
 def _holds_article(node: Node, title: Node, page_prose: float, share: float = 0.5) -> bool:
     return _prose(node) - _prose(title) > share * (page_prose - _prose(title))
 

@@ -89,6 +89,25 @@ def test_single_pages(page, expected):
     assert article_text(page) == article_text(page, wrapper_of(page, page, page)) == expected
 
 
+@pytest.mark.parametrize("declared", ["article", "main", "div role=article"])
+@pytest.mark.parametrize(
+    ("tag", "opening", "is_comment"),
+    [
+        ("h4", "Step 1", False),
+        ("h4", "3 May", False),
+        ("p", "Is it open on 3 May?", False),
+        ("p", "Add 2 marrows", False),
+        ("p", "Ann, 3 May", True),
+        ("p", "2 days ago", True),
+        ("h5", "Ann says:", True),
+    ],
+)
+def test_sections_of_the_article_are_told_from_comments(declared, tag, opening, is_comment):
+    page = f"<{declared}><h1>T</h1><p>{LINE}" + f"<div><{tag}>{opening}</{tag}><p>text</div>" * 2
+    expected = f"T\n{LINE}" + ("" if is_comment else f"\n{opening}\ntext" * 2)
+    assert article_text(page) == article_text(page, wrapper_of(page, page)) == expected
+
+
 @pytest.mark.parametrize("opening", ["<div>", "<div class=has-sidebar>"])
 @pytest.mark.parametrize(("around", "inside"), [(60, 0), (5_000, 0), (70, 500)])
 def test_marks_count_at_any_depth(opening, around, inside):
