@@ -28,6 +28,9 @@ MEASURES = {"content": 10, "page": 6}
 
 _METADATA = {"lang": "string", "source": "string", "n_chars": "bigint"}
 _HASHED_SLOTS = {"lang": 16, "source": 32}
+# The leading stems of a lexicon are counted one by one, and all others in slots chosen by hash.
+_LEADING_STEMS = 32
+_SHARED_STEM_SLOTS = 16
 
 # Characters whose shares are measured: capitals, digits, sentence marks, other marks, spaces.
 _SENTENCE_MARKS = ".,"
@@ -67,12 +70,15 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) ->
         repeated_words * per_word,
         commonest * per_word,
         repeated_triples * per_word,
-        *(_lexicon_use(stem_counts(words, lexicon), per_word) for lexicon in lexicons),
+        *(_lexicon_use(words, lexicon, per_word) for lexicon in lexicons),
     ]
 
 
-def _lexicon_use(counts: np.ndarray, per_word: np.ndarray) -> np.ndarray:
-    """Presence and density of each stem of a lexicon, and of all of them together."""
+def _lexicon_use(words: Words, lexicon: Lexicon, per_word: np.ndarray) -> np.ndarray:
+    """Presence and density of each slot of a lexicon's stems, and of all of them together."""
+    slots, others = np.arange(len(lexicon)), map(xxhash.xxh64_intdigest, lexicon[_LEADING_STEMS:])
+    slots[_LEADING_STEMS:] = [_LEADING_STEMS + name % _SHARED_STEM_SLOTS for name in others]
+    counts = stem_counts(words, lexicon, slots)
     present, percent = counts > 0, 100 * counts * per_word[:, None]
     totals = present.sum(axis=1), percent.sum(axis=1)
     return np.column_stack([present, np.log1p(percent), *np.log1p(totals)])

@@ -5,7 +5,7 @@ are kept apart because either may be harmless while the other is not.
 
 Stems are chosen by weighted covering (Lavrac et al., 2004): a flagged text counts for less with
 each chosen stem that it has. So neither the largest language nor a big group of near copies can
-take up the whole lexicon.
+take up the head of the lexicon. Covering goes on until no significant stem is left.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.llm.arrays import expand_ranges, offsets_of, runs
+from placematch.llm.arrays import as_lists, expand_ranges, from_lists, offsets_of, runs
 from placematch.llm.frames import map_blocks
 from placematch.llm.words import NOT_ALPHANUMERIC, Words
 
@@ -24,31 +24,26 @@ Lexicon = tuple[bytes, ...]
 
 _GOES_ON = b"*"
 _START_BYTES = range(3, 13)
-_CANDIDATES_PER_STEM = 32
 # The G statistic that about one stem in a hundred thousand reaches by chance.
 _SIGNIFICANT = 18
 _LEAST_FLAGGED_TEXTS = 3
 _WEIGHT_ONCE_COVERED = 0.25
 
 
-def stem_counts(words: Words, lexicon: Lexicon) -> np.ndarray:
-    """How often each text, by row, has each stem of the lexicon."""
-    counts = np.zeros((len(words.counts), len(lexicon)), np.int32)
+def stem_counts(words: Words, lexicon: Lexicon, columns: np.ndarray | None = None) -> np.ndarray:
+    """How often each text, by row, has each stem. Stems given the same one of ``columns`` add up."""
+    columns = np.arange(len(lexicon)) if columns is None else columns
+    counts = np.zeros((len(words.counts), columns.max(initial=-1) + 1), np.int32)
     if lexicon:
-        # Few words begin like one of the stems, and only those are taken apart.
-        heads = np.array([stem[: _START_BYTES[0]] for stem in lexicon], "S8").view("<u8")
-        alike = np.flatnonzero(pc.is_in(words.prefixes(_START_BYTES[0]), pa.array(heads)))
-        word, stems = _stems(words.strings().take(alike))
-        entries = pc.index_in(stems.dictionary, pa.array(lexicon, pa.binary())).fill_null(-1)
-        entry = entries.take(stems.indices).to_numpy()
-        np.add.at(counts, (words.rows[alike[word[entry >= 0]]], entry[entry >= 0]), 1)
+        row, entry = _occurrences(words, lexicon)
+        np.add.at(counts, (row, columns[entry]), 1)
     return counts
 
 
-def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
-    """Up to ``most`` stems of ``text`` that point significantly to rows that are ``flagged``.
+def telling_stems(labelled: DataFrame) -> Lexicon:
+    """All stems of ``text`` that point significantly to ``flagged`` rows, the most telling first.
 
-    The rows must be a bounded sample: of each flagged one, a bit per candidate stem is collected.
+    The rows must be a bounded sample: of each flagged one, its candidate stems are collected.
     """
     total, flagged = labelled.selectExpr("count(*)", "count_if(flagged)").first()
     if not 0 < flagged < total:
@@ -62,21 +57,34 @@ def telling_stems(labelled: DataFrame, most: int) -> Lexicon:
         .withColumn("expected", F.col("n") * (flagged / total))
         .where(f"hits >= {_LEAST_FLAGGED_TEXTS} AND hits > expected")
         .orderBy(deviance.desc(), is_start, F.octet_length("stem"), "stem")
-        .take(most * _CANDIDATES_PER_STEM)
+        .toArrow()
     )
-    if not candidates:
+    if not candidates.num_rows:
         return ()
-    stems = tuple(bytes(row.stem) for row in candidates)
+    stems = tuple(candidates["stem"].to_pylist())
 
     def mark(block: pa.RecordBatch) -> dict:
-        bits = np.packbits(stem_counts(_words(block), stems) > 0, axis=1)
-        return {"bits": pa.array(map(bytes, bits), pa.binary())}
+        row, entry = _occurrences(_words(block), stems)
+        pairs = np.sort(row * np.int64(len(stems)) + entry)
+        return {"entries": as_lists(*np.divmod(pairs[runs(pairs)[0]], len(stems)), block.num_rows)}
 
-    marked = map_blocks(labelled.where("flagged"), mark, "bits binary").toArrow()
-    bits = np.frombuffer(b"".join(sorted(marked["bits"].to_pylist())), np.uint8)
-    present = np.unpackbits(bits.reshape(flagged, -1), axis=1, count=len(stems)).view(bool)
-    false_alarms = np.array([row.n - row.hits for row in candidates])
-    return _cover(stems, present, false_alarms, total - flagged, most)
+    marked = map_blocks(labelled.where("flagged"), mark, "entries array<int>").toArrow()
+    present = marked["entries"].combine_chunks()
+    # A fixed order makes sums of weights, and so the ties between stems, the same in every run.
+    order = sorted(range(flagged), key=lambda text: present[text].values.to_numpy().tobytes())
+    false_alarms = candidates["n"].to_numpy() - candidates["hits"].to_numpy()
+    return _cover(stems, present.take(order), false_alarms, total - flagged)
+
+
+def _occurrences(words: Words, lexicon: Lexicon) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the lexicon's entry for every use of one of its stems."""
+    # Few words begin like one of the stems, and only those are taken apart.
+    heads = np.array([stem[: _START_BYTES[0]] for stem in lexicon], "S8").view("<u8")
+    alike = np.flatnonzero(pc.is_in(words.prefixes(_START_BYTES[0]), pa.array(heads)))
+    word, stems = _stems(words.strings().take(alike))
+    entries = pc.index_in(stems.dictionary, pa.array(lexicon, pa.binary())).fill_null(-1)
+    entry = entries.take(stems.indices).to_numpy()
+    return words.rows[alike[word[entry >= 0]]], entry[entry >= 0]
 
 
 def _words(block: pa.RecordBatch) -> Words:
@@ -111,26 +119,42 @@ def _count_stems(block: pa.RecordBatch) -> dict:
 
 
 def _cover(
-    stems: Lexicon, present: np.ndarray, false_alarms: np.ndarray, unflagged: int, most: int
+    stems: Lexicon, present: pa.ListArray, false_alarms: np.ndarray, unflagged: int
 ) -> Lexicon:
-    """Choose stems one by one. ``present`` tells which of them each flagged text has.
+    """Choose stems one by one. ``present`` lists which of them each flagged text has.
 
     A stem must be significant, but may be so either among all texts or among those left to cover.
     """
-    weights, hits = np.ones(len(present)), present.sum(axis=0, dtype=float)
+    texts, entries = map(np.asarray, from_lists(present))
+    offsets, overlaps = present.offsets.to_numpy(), _overlaps(stems)
+    weights, hits = np.ones(len(present)), np.bincount(entries, minlength=len(stems)).astype(float)
     chosen, (significant, redundant) = [], np.zeros((2, len(stems)), bool)
-    while len(chosen) < most:
+    while True:
         evidence = _evidence(hits, false_alarms, weights.sum(), unflagged)
         significant |= evidence >= _SIGNIFICANT
         eligible = np.flatnonzero(significant & ~redundant)
         if not len(eligible):
-            break
+            return tuple(chosen)
         best = eligible[evidence[eligible].argmax()]
         chosen.append(stems[best])
-        redundant |= [_includes(stem, chosen[-1]) or _includes(chosen[-1], stem) for stem in stems]
-        lost = weights * present[:, best] * (1 - _WEIGHT_ONCE_COVERED)
-        weights, hits = weights - lost, hits - np.einsum("t,ts->s", lost, present)
-    return tuple(chosen)
+        redundant[overlaps[best]] = True
+        covered = texts[entries == best]
+        lost = weights[covered] * (1 - _WEIGHT_ONCE_COVERED)
+        text, slot = expand_ranges(offsets[covered], offsets[covered + 1])
+        weights[covered] -= lost
+        hits -= np.bincount(entries[slot], lost[text], len(stems))
+
+
+def _overlaps(stems: Lexicon) -> list[list[int]]:
+    """For each stem, the numbers of those that it includes or that include it."""
+    numbers = {stem: number for number, stem in enumerate(stems)}
+    overlaps = [[number] for number in range(len(stems))]
+    for stem, number in numbers.items():
+        for start in (stem[:size] + _GOES_ON for size in _START_BYTES):
+            if start in numbers and _includes(start, stem):
+                overlaps[number].append(numbers[start])
+                overlaps[numbers[start]].append(number)
+    return overlaps
 
 
 def _includes(stem: bytes, other: bytes) -> bool:

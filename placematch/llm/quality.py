@@ -28,7 +28,6 @@ from placematch.session import materialize
 # The label columns, each with the value that a document must have to be kept.
 WANTED = {"quality": 1, "toxic": 0}
 
-_STEMS_PER_LABEL = 32
 _KNOT_QUANTILES = (0.1, 0.5, 0.9, 0.97)
 _HELD_OUT = "pmod(xxhash64(doc_id, 'calibration'), 4) = 0"
 _PENALTY = 0.3
@@ -105,7 +104,7 @@ def co_train(
         texts.selectExpr("text", f"{columns[label]} != {value} AS flagged").dropna(subset="flagged")
         for label, value in wanted.items()
     )
-    lexicons = tuple(telling_stems(labelled, _STEMS_PER_LABEL) for labelled in flagged)
+    lexicons = tuple(map(telling_stems, flagged))
 
     def store_views(block: pa.RecordBatch) -> dict:
         views = {view: from_matrix(values) for view, values in describe(block, lexicons).items()}

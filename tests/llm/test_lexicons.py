@@ -34,7 +34,7 @@ def test_counts_equal_a_comparison_with_every_word(texts):
 def test_a_word_and_the_words_that_start_with_it_are_told_apart(spark):
     rows = [(f"you dunderhead{n}", True) for n in range(30)] + [("you dolt", True)] * 30
     rows += [(f"you dunderhead dolt{n}", False) for n in range(200)]
-    assert set(telling_stems(small_frame(spark, rows, LABELLED), 8)) == {b"dunderhead*", b"dolt"}
+    assert set(telling_stems(small_frame(spark, rows, LABELLED))) == {b"dunderhead*", b"dolt"}
 
 
 def test_near_copies_do_not_crowd_out_rarer_stems(spark):
@@ -43,11 +43,17 @@ def test_near_copies_do_not_crowd_out_rarer_stems(spark):
     rows = [(f"{copied} {n}", True) for n in range(300)]
     rows += [(f"{prose(rng, 20)} nincompoop", True) for _ in range(12)]
     rows += [(prose(rng, 20), False) for _ in range(600)]
-    assert b"nincompoop" in telling_stems(small_frame(spark, rows, LABELLED), 8)
+    assert b"nincompoop" in telling_stems(small_frame(spark, rows, LABELLED))[:8]
+
+
+def test_every_significant_stem_is_kept(spark):
+    insults = [f"{n:03x}" for n in range(1_100)]
+    rows = [(insult, True) for insult in insults] * 12 + [("fine", False)] * 20_000
+    assert set(telling_stems(small_frame(spark, rows, LABELLED))) == set(map(str.encode, insults))
 
 
 @pytest.mark.parametrize(
     "rows", [[], [("dolt", True)] * 9, [("fine", False)], [(None, True), ("", False)] * 9]
 )
 def test_nothing_to_tell_apart_gives_no_stems(spark, rows):
-    assert telling_stems(small_frame(spark, rows, LABELLED), 8) == ()
+    assert telling_stems(small_frame(spark, rows, LABELLED)) == ()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,16 @@ def test_page_view_teaches_the_content_view_a_new_kind_of_junk(spark):
     assert belief_in_numbered(rounds=2) < 0.1
 
 
+def test_each_of_many_unrelated_insults_is_caught(spark):
+    rng = random.Random(0)
+    words = rng.sample(list(map("".join, product("bcdfghjklm", repeat=3))), 120)
+    texts = [f"{prose(rng, 30)} {words[n % 120]}" for n in range(4_920)]
+    labels = small_frame(spark, [(n, None, n % 2) for n in range(4_800)], LABELS)
+    docs = documents(spark, list(enumerate(texts)))
+    kept = drop_rejected(docs.where("doc_id >= 4800"), co_train(docs, labels))
+    assert {row.doc_id for row in kept.collect()} == set(range(4_800, 4_920, 2))
+
+
 def test_odd_rows_and_a_bounded_sample(spark):
     rng = random.Random(1)
     texts = [prose(rng, 50) + " you nincompoop" * (n % 3 == 0) for n in range(400)]
