@@ -1,10 +1,8 @@
-"""Finds out which hashed passages occur in several documents, through a compact shuffle.
+"""Finds out which hashed passages occur in several documents.
 
-A corpus has about as many passages as words, so one Spark row for each would shuffle several
-times the text. Tasks instead send one packet per bucket of names, and each bucket is settled by
-one sort. A task first settles the names that repeat inside its own block and passes on a single
-occurrence of each, so a passage that a third of all documents share makes no bucket heavy. The
-findings travel back the same way, in buckets of documents.
+A task first settles the names that repeat inside its own block and passes on a single occurrence
+of each to be compared, so a passage that a third of all documents share makes no key heavy. Names
+travel as typed rows, which Spark groups by name and then by document.
 """
 
 from __future__ import annotations
@@ -12,20 +10,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from placematch.llm.arrays import mix, offsets_of, runs
+from placematch.llm.arrays import mix, runs
 
 BUCKET_RECORDS = 1_000_000
-# Most packets made from one block. More buckets than this are reached in several hops, so that
-# packets stay large however large the corpus is.
-FAN_OUT = 2048
 
-PACKETS = "route bigint, lane bigint, packet binary"
-
-_RECORD = np.dtype([("bucket", "<u4"), ("name", "<u8"), ("doc_id", "<i8"), ("settled", "?")])
+OCCURRENCES = "settled boolean, doc_id bigint, name bigint, bucket int"
 
 
 @dataclass(frozen=True)
@@ -46,37 +38,32 @@ class NameExchange:
         return self.expected_names // BUCKET_RECORDS + 1
 
     def shortened(self, names: np.ndarray) -> np.ndarray:
-        return names & np.uint64((1 << self.bits) - 1)
+        return names << np.uint64(64 - self.bits)
 
     def send(self, names: np.ndarray, routes: np.ndarray, doc_ids: np.ndarray) -> dict:
-        """``PACKETS`` for a block. ``routes`` are further hashes of the same passages."""
+        """``OCCURRENCES`` for a block. ``routes`` are further hashes of the same passages."""
         order, first, repeated = self._compare(names, doc_ids)
         leaders, settled = order[first], order[repeated]
-        records = np.empty(len(leaders) + len(settled), _RECORD)
-        records["bucket"] = np.append(routes[leaders], mix(doc_ids[settled])) % self.buckets
-        records["name"] = self.shortened(names[np.append(leaders, settled)])
-        records["doc_id"] = np.append(np.minimum.reduceat(doc_ids[order], first), doc_ids[settled])
-        records["settled"] = np.arange(len(records)) >= len(leaders)
-        return _pack(records, self._hops()[0])
-
-    def receive(self, packets: DataFrame, column: str) -> DataFrame:
+        owners = np.append(np.minimum.reduceat(doc_ids[order], first), doc_ids[settled])
+        # Settled names need not meet their like, and are spread by their document instead.
+        buckets = np.append(routes[leaders] % self.buckets, mix(doc_ids[settled]))
+        columns = {
+            "settled": np.arange(len(owners)) >= len(leaders),
+            "doc_id": owners,
+            "name": self.shortened(names[np.append(leaders, settled)]).view(np.int64),
+            "bucket": buckets.astype(np.int32),
+        }
+        # Rows of one document compress better side by side.
+        by_document = np.argsort(owners)
+        return {name: values[by_document] for name, values in columns.items()}
+
+    def receive(self, occurrences: DataFrame, column: str) -> DataFrame:
         """``doc_id`` and, in ``column``, the shortened names that the document repeats."""
-        findings = self._delivered(packets).applyInArrow(lambda some: self._settle(some), PACKETS)
-        schema = f"doc_id bigint, {column} array<bigint>"
-        return self._delivered(findings).applyInArrow(lambda some: _listed(some, column), schema)
-
-    def _delivered(self, packets: DataFrame) -> GroupedData:
-        """The packets grouped by their bucket."""
-        for stride in self._hops()[1:]:
-            packets = _forward(packets, stride)
-        return packets.groupBy("route")
-
-    def _hops(self) -> list[int]:
-        """How many buckets share a packet at each hop."""
-        strides = [1]
-        while strides[0] * FAN_OUT < self.buckets:
-            strides.insert(0, strides[0] * FAN_OUT)
-        return strides
+        alike = Window.partitionBy("name", "bucket")
+        later = F.col("doc_id") if self.smaller_only else F.max("doc_id").over(alike)
+        repeats = F.col("settled") | (F.min("doc_id").over(alike) < later)
+        found = occurrences.withColumn("repeats", repeats).where("repeats")
+        return found.groupBy("doc_id").agg(F.collect_set("name").alias(column))
 
     def _compare(self, names: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
         """The sort order and, in it, where each name starts and which occurrences repeat."""
@@ -87,50 +74,3 @@ class NameExchange:
         if self.smaller_only:
             return order, first, doc_ids > np.repeat(lowest, size)
         return order, first, np.repeat(np.maximum.reduceat(doc_ids, first) > lowest, size)
-
-    def _settle(self, packets: pa.Table) -> pa.Table:
-        records = _unpack(packets)
-        order, _, repeated = self._compare(records["name"].copy(), records["doc_id"])
-        found = records[order[repeated | records["settled"][order]]]
-        found["bucket"], found["settled"] = mix(found["doc_id"]) % self.buckets, True
-        return pa.table(_pack(found, self._hops()[0]))
-
-
-def _listed(packets: pa.Table, column: str) -> pa.Table:
-    found = _unpack(packets)
-    found = found[np.lexsort([found["name"], found["doc_id"]])]
-    found = found[runs(found["doc_id"], found["name"])[0]]
-    first, size = runs(found["doc_id"])
-    lists = pa.ListArray.from_arrays(offsets_of(size), found["name"].astype(np.int64))
-    return pa.table({"doc_id": found["doc_id"][first], column: lists})
-
-
-def _forward(packets: DataFrame, stride: int) -> DataFrame:
-    lanes = packets.groupBy("route", "lane")
-    return lanes.applyInArrow(lambda lane: pa.table(_pack(_unpack(lane), stride)), PACKETS)
-
-
-def _pack(records: np.ndarray, stride: int) -> dict:
-    """One packet per ``stride`` buckets, on one of ``stride`` lanes that split the next hop."""
-    routes = records["bucket"].astype(np.int64) // stride
-    order = np.argsort(routes << 32 | records["doc_id"].astype(np.uint32))
-    first, size = runs(routes[order])
-    # Like bytes of all records are stored together, so all but the names cost next to nothing.
-    planes = records.view(np.uint8).reshape(-1, _RECORD.itemsize).take(order, axis=0).T
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packets = [compress(planes[:, at : at + count].tobytes()) for at, count in zip(first, size)]
-    contents = np.add.reduceat((records["name"] + mix(records["doc_id"]))[order], first)
-    return {
-        "route": routes[order[first]],
-        "lane": (mix(contents) % stride).astype(np.int64),
-        "packet": pa.array(packets, pa.binary()),
-    }
-
-
-def _unpack(packets: pa.Table) -> np.ndarray:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [
-        np.frombuffer(decompress(packet), np.uint8).reshape(_RECORD.itemsize, -1)
-        for packet in packets["packet"].to_pylist()
-    ]
-    return np.hstack(planes).T.copy().view(_RECORD).ravel()

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from placematch.llm.arrays import covered_by, is_listed, mix, pair_names, runs, window_names
 from placematch.llm.frames import as_documents, extend_blocks, map_blocks
-from placematch.llm.name_exchange import PACKETS, NameExchange
+from placematch.llm.name_exchange import OCCURRENCES, NameExchange
 from placematch.llm.words import CUT_COLUMNS, Words
 
 _LEVEL_BITS = 6
@@ -81,11 +81,12 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         starts = starts[is_listed(words.rows[starts], names, block["repeated"])]
         return words.cut(covered_by(starts, starts + window, len(words)))
 
-    # Sorting makes a task that is run again form the same blocks, and so send the same packets.
-    anchors = map_blocks(identified.sortWithinPartitions("doc_id"), send_anchors, PACKETS)
+    # Sorting makes a task that is run again form the same blocks, and so send the same rows.
+    anchors = map_blocks(identified.sortWithinPartitions("doc_id"), send_anchors, OCCURRENCES)
     shared = reveal.receive(anchors, "shared")
     # Both joins take all rows and columns, so that the second reuses the shuffle of the first.
-    windows = map_blocks(rows.join(shared.hint("merge"), "doc_id", "left"), send_windows, PACKETS)
+    revealed = rows.join(shared.hint("merge"), "doc_id", "left")
+    windows = map_blocks(revealed, send_windows, OCCURRENCES)
     judged = rows.join(verify.receive(windows, "repeated").hint("merge"), "doc_id", "left")
     return restore(extend_blocks(judged, cut, CUT_COLUMNS, drop=["repeated"]))
 

@@ -55,7 +55,6 @@ def test_removes_exactly_the_windows_of_earlier_documents(spark, tiny_blocks, re
 @pytest.mark.parametrize("remove", METHODS)
 def test_paths_for_huge_and_skewed_corpora_agree(spark, monkeypatch, tiny_slices, remove):
     monkeypatch.setattr(name_exchange, "BUCKET_RECORDS", 2_000)
-    monkeypatch.setattr(name_exchange, "FAN_OUT", 4)
     monkeypatch.setattr(sparse_suffixes, "CROWDED_HEAD", 6)
     rows = tangled_corpus()
     assert_equals_brute_force(records(remove(documents(spark, rows), 20)), rows, 20)
@@ -76,6 +75,20 @@ def test_tables_without_windows(spark, remove, rows):
     assert_equals_brute_force(records(remove(documents(spark, rows))), rows, 13)
 
 
+@pytest.mark.parametrize(("smaller_only", "expected"), [(True, [2, 3, 4]), (False, [1, 2, 3, 4])])
+def test_names_travel_as_typed_rows(spark, smaller_only, expected):
+    exchange = name_exchange.NameExchange(10**7, smaller_only, bits=64)
+    blocks = np.array([[[7, 7, 8], [2, 3, 5]], [[7, 7, 9], [1, 4, 6]]])
+    sent = pa.concat_tables(
+        pa.table(exchange.send(names.astype(np.uint64), mix(names), doc_ids))
+        for names, doc_ids in blocks
+    )
+    compared = [(row["name"], row["doc_id"]) for row in sent.to_pylist() if not row["settled"]]
+    assert sorted(compared) == [(7, 1), (7, 2), (8, 5), (9, 6)]
+    found = exchange.receive(spark.createDataFrame(sent), "names").collect()
+    assert dict(found) == dict.fromkeys(expected, [7])
+
+
 def test_report_equals_its_statement(spark, sample_dir):
     report = queries.repeated_windows(spark, sample_dir).toArrow()
     assert_same_table(report, run_sql(sample_dir, sql.REPEATED_WINDOWS))
