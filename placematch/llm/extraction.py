@@ -4,10 +4,10 @@ A wrapper (see ``wrappers``) knows for every slot of a site how much text it usu
 much of that is links, and whether it ever changes. That tells the article from its surroundings
 even on a page where the article is short and the comments are long.
 
-A wrapper is learnt and stored in parts, one for each named element. Every task aligns the pages that
-it happens to read, and each part is merged on its own in two steps, so neither a host's pages nor a
-large wrapper is ever gathered in one place. The pages themselves are shuffled only if the wrappers
-are too large to broadcast.
+A wrapper is learnt and stored in parts, one for each named element. Every task aligns the pages
+that it happens to read, and each part is merged on its own in two steps, so neither a host's pages
+nor a large wrapper is ever merged in one place. The pages themselves are shuffled only if the
+wrappers are too large to broadcast.
 """
 
 from __future__ import annotations

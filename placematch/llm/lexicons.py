@@ -31,7 +31,7 @@ _WEIGHT_ONCE_COVERED = 0.25
 
 
 def stem_counts(words: Words, lexicon: Lexicon, columns: np.ndarray | None = None) -> np.ndarray:
-    """How often each text, by row, has each stem. Stems given the same one of ``columns`` add up."""
+    """How often each text, by row, has each stem. Stems that share one of ``columns`` add up."""
     columns = np.arange(len(lexicon)) if columns is None else columns
     counts = np.zeros((len(words.counts), columns.max(initial=-1) + 1), np.int32)
     if lexicon:
