@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 from placematch.llm import language_model
 from placematch.llm.decontamination import find_contamination
 from placematch.llm.extraction import extract_articles
+from placematch.llm.lines import remove_common_lines
 from placematch.llm.neighbours import nearest_neighbours
 from placematch.llm.packing import pack
 from placematch.llm.quality import co_train, judge_documents
 from placematch.llm.recompression import remove_repeated_windows
+from placematch.llm.resampling import Features, fit_importance, rank_documents
 from placematch.llm.simhash import near_duplicate_groups
 from placematch.llm.sparse_suffixes import remove_repeated_passages
 from placematch.llm.tables import read
 from placematch.llm.tokens import tokenized_pieces
 from placematch.llm.urls import ALLOW, BLOCK, filter_urls
+from placematch.llm.vector_codes import encode_vectors, train_codebooks, with_label_errors
 
 # Verdict, host and path of the rules by which pages are filtered.
 URL_RULES = (
@@ -109,5 +112,28 @@ def repeated_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
 
 
+def importance_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and a draw of a tenth by that."""
+    docs, features = _texts(spark, data_dir), Features(max_words=1, buckets=10_000)
+    importance = fit_importance(docs, read(spark, data_dir, "benchmark"), features)
+    return rank_documents(docs, importance, percent=10, min_words=20, seed=2024).drop("n_words")
+
+
+def common_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of each document without the longer lines that three documents have."""
+    cleaned = remove_common_lines(_texts(spark, data_dir), min_documents=3, min_chars=20)
+    digest = "sha2(nvl(text, ''), 256) AS kept_sha256"
+    return cleaned.selectExpr("doc_id", "n_lines", "n_dropped", digest)
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as eight codebook indexes, and the error of that by vector and by label."""
+    embeddings = read(spark, data_dir, "embeddings", "vec_id", "embedding", "label")
+    codebooks = train_codebooks(embeddings, parts=8, entries=16, rounds=6, scale=4096)
+    coded = with_label_errors(encode_vectors(embeddings, codebooks))
+    digest = f"'{codebooks.sha256()}' AS codebooks_sha256"
+    return coded.selectExpr("vec_id", "lower(hex(code)) AS code", "error", "label_error", digest)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "documents", "doc_id", "text")
