@@ -1,45 +1,28 @@
 """One-to-one matching of the highest total weight, solved per connected component.
 
-Components are independent, so they are solved side by side with shortest augmenting paths. One
-that is too large for a task starts from just the best edge of each node, under which it falls into
-small pieces that are again solved side by side. The solutions' dual prices tell, in a distributed
-join, which other edges could still improve them. Those are added, joining only the pieces that
-really depend on each other, until there are none, which proves the result optimal for all edges.
+Components are independent, so they are solved side by side, each as one ``Market``. Those that
+are too large for a task are put up for ``auction``.
 """
 
 from __future__ import annotations
 
-import heapq
-import math
-from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
-from itertools import count, groupby, islice
-from operator import itemgetter
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from placematch.operators.components import with_components
-from placematch.operators.ranking import first_per_group, top_per_group
+from placematch.operators.auction import auction
+from placematch.operators.groups import map_groups
+from placematch.operators.market import NOTHING, Market
+from placematch.operators.ranking import first_per_group
 from placematch.operators.skew import lookup_join
-from placematch.session import materialize, on_all_cores
+from placematch.session import materialize
 
 TASK_EDGES = 100_000
 
-_MAX_NEW_EDGES_PER_NODE = 8
 _EDGE = ["component", "left", "right", "weight"]
 _SIZES = ["left_size", "right_size"]
-_SOLUTION = {
-    "component": pa.string(),
-    "node": pa.string(),
-    "partner": pa.string(),
-    "weight": pa.float64(),
-    "times": pa.int64(),
-    "dual": pa.float64(),
-}
-_NO_GAIN = 1e-9
+_CHOSEN = "component string, left string, right string, weight double, times bigint"
 
 
 def uncontested_matching(edges: DataFrame) -> DataFrame:
@@ -57,135 +40,36 @@ def uncontested_matching(edges: DataFrame) -> DataFrame:
     return lookup_join(choices, content, ["component", "side"], "semi").select(*_EDGE)
 
 
-def optimal_matching(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def optimal_matching(
+    edges: DataFrame, task_edges: int = TASK_EDGES, spots: DataFrame | None = None
+) -> DataFrame:
     """The chosen rows of stored edges with ``component``, ``left``, ``right`` and ``weight``.
 
     Ends are text keys, and no key is used on both sides. Nodes may stay unmatched. With
     ``left_size`` and ``right_size`` a node stands for that many equal ones, and the result's
-    ``times`` says how many of them an edge matches.
+    ``times`` says how many of them an edge matches. ``spots`` speeds up the ``auction``.
     """
     sizes = (name if name in edges.columns else F.lit(1).alias(name) for name in _SIZES)
     edges = edges.select(*_EDGE, *sizes)
-    crowded = edges.groupBy("component").count().where(F.col("count") > task_edges)
-    if crowded.isEmpty():
-        solution = _solve(edges, "component")
-    else:
-        ordinary = lookup_join(edges, crowded, ["component"], "left_anti")
-        crowded_edges = materialize(lookup_join(edges, crowded, ["component"], "left_semi"))
-        solution = _solve(ordinary, "component").union(_solve_by_pricing(crowded_edges))
-    return solution.where("partner IS NOT NULL").drop("dual").toDF(*_EDGE, "times")
-
-
-def _solve_by_pricing(edges: DataFrame) -> DataFrame:
-    offered = edges.limit(0)
-    promising = edges.withColumn("gain", F.col("weight"))
-    for attempt in count(1):
-        # Hashing breaks ties differently at each node, so equal edges do not pile up on one.
-        order = [F.desc("gain"), F.xxhash64("left", "right")]
-        ends = promising.withColumn("node", F.explode(F.array("left", "right")))
-        best = top_per_group(ends, ["node"], order, min(attempt, _MAX_NEW_EDGES_PER_NODE), "rank")
-        offered = materialize(offered.union(best.select(*edges.columns).distinct()))
-        solution = materialize(_solve(with_components(offered, "piece"), "piece"))
-        priced = edges
-        for end in ("left", "right"):
-            duals = solution.select("node", "dual").dropna().toDF(end, f"{end}_dual")
-            priced = lookup_join(priced, duals, [end], "inner")
-        priced = priced.select(*edges.columns, F.expr("weight - left_dual - right_dual AS gain"))
-        promising = materialize(priced.where(F.col("gain") > _NO_GAIN))
-        if promising.isEmpty():
-            return solution
-
-
-def _solve(edges: DataFrame, part: str) -> DataFrame:
-    """One row per node with its dual price, and one per chosen edge.
-
-    Edges with different values of ``part`` share no node, and are solved one part at a time.
-    """
-
-    def solve_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        nodes = (
-            (component, *node)
-            for (_, component), members in groupby(rows, itemgetter(0, 1))
-            for node in _best_matching(row[2:] for row in members)
-        )
-        while chunk := list(islice(nodes, 10_000)):
-            yield pa.record_batch(list(zip(*chunk)), pa.schema(_SOLUTION))
-
-    grouped = on_all_cores(edges.select(F.col(part).alias("part"), *_EDGE, *_SIZES), "part")
-    schema = from_arrow_schema(pa.schema(_SOLUTION))
-    return grouped.sortWithinPartitions("part", *_EDGE).mapInArrow(solve_parts, schema)
-
-
-def _best_matching(edges: Iterable[tuple]) -> Iterator[tuple]:
-    """Yield (node, partner, weight, times, dual) for one connected set of edges."""
-    market, waiting = _Market(), {}
-    for left, right, weight, left_size, right_size in edges:
-        # Staying unmatched is modelled as taking oneself, for a weight of zero.
-        market.options.setdefault(left, {left: 0.0})[right] = weight
-        market.room |= {left: math.inf, right: right_size}
-        waiting[left] = left_size
-    for newcomer, unplaced in waiting.items():
-        while unplaced:
-            unplaced -= market.admit(newcomer, unplaced)
-
-    for left, options in market.options.items():
-        profit = max(weight - market.price[right] for right, weight in options.items())
-        yield left, None, None, None, profit
-    for right in market.room.keys() - market.options.keys():
-        yield right, None, None, None, market.price[right]
-        for left, times in market.holders[right].items():
-            yield left, right, market.options[left][right], times, None
-
-
-class _Market:
-    """Right nodes with prices at which every placed left node holds its most profitable option."""
-
-    def __init__(self):
-        self.options: dict[str, dict[str, float]] = {}
-        self.room, self.price, self.holders = {}, defaultdict(float), defaultdict(Counter)
-
-    def admit(self, newcomer: str, most: int) -> int:
-        """Place as many of a left node as the cheapest chain of moves allows, and count them."""
-        moves = self._cheapest_chain(newcomer)
-        last_taken = moves[0][2]
-        movable = (self.holders[old][left] for left, old, _ in moves[:-1])
-        placed = min(most, self.room[last_taken], *movable)
-        self.room[last_taken] -= placed
-        for left, old, new in moves:
-            self.holders[new][left] += placed
-            if old is not None:
-                self.holders[old] -= Counter({left: placed})
-        return placed
-
-    def _cheapest_chain(self, newcomer: str) -> list[tuple]:
-        """The moves (left node, from, to) that make room, last first. Raises prices to match."""
-        queue, offers, settled, leaves = [], {}, {}, {newcomer: None}
-        displaced = {newcomer: 0.0}
-        while True:
-            for left, loss_so_far in displaced.items():
-                for right, weight in self.options[left].items():
-                    loss = loss_so_far + self.price[right] - weight
-                    if right not in settled and loss < offers.get(right, (math.inf,))[0]:
-                        offers[right] = loss, left
-                        heapq.heappush(queue, (loss, not self.room[right], right))
-            while queue[0][2] in settled:
-                heapq.heappop(queue)
-            loss, is_full, right = heapq.heappop(queue)
-            settled[right] = loss
-            if not is_full:
-                break
-            displaced = {
-                left: loss + self.options[left][right] - self.price[right]
-                for left in self.holders[right]
-                if left not in leaves
-            }
-            leaves |= dict.fromkeys(displaced, right)
-        for passed, loss_there in settled.items():
-            self.price[passed] += loss - loss_there
-        moves = []
-        while right is not None:
-            left = offers[right][1]
-            moves.append((left, leaves[left], right))
-            right = leaves[left]
-        return moves
+    large = edges.groupBy("component").count().where(F.col("count") > task_edges)
+    if large.isEmpty():
+        return _solve_in_tasks(edges)
+    small, crowded = (lookup_join(edges, large, ["component"], how) for how in ("anti", "semi"))
+    return _solve_in_tasks(small).unionByName(auction(crowded, spots))
+
+
+def _solve_in_tasks(edges: DataFrame) -> DataFrame:
+    return map_groups(edges, "component", ["left", "right"], _best_matching, _CHOSEN)
+
+
+def _best_matching(edges: Iterable) -> Iterator[tuple]:
+    """The chosen ones among the edges of one component."""
+    market, waiting = Market(), {}
+    for edge in edges:
+        market.put_up(edge.right, edge.right_size)
+        market.options.setdefault(edge.left, {NOTHING: 0.0})[edge.right] = edge.weight
+        waiting[edge.left] = edge.left_size
+    for left, size in waiting.items():
+        market.admit(left, size)
+    for left, right, times in market.deals():
+        yield edge.component, left, right, market.options[left][right], times

@@ -45,27 +45,36 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, rank: str)
     return rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
 
 
-def number_rows_in_ranges(
-    rows: DataFrame, group: Sequence[str], order: Order, rank: str
+def totals_before(
+    rows: DataFrame, group: Sequence[str], order: Order, amount: Column, total: str
 ) -> DataFrame:
-    """Number all rows of each group from 1, for groups of any size.
+    """Add ``total``, the sum of ``amount`` over the group's earlier rows, for groups of any size.
 
-    Rows are cut into even ranges of (group, order) and numbered within their range. A group that
-    runs on from earlier ranges is then shifted by the rows it has there. At most one group runs
-    into each range, which bounds the table of shifts by the number of tasks.
+    Rows are cut into even ranges of (group, order) and summed within their range. A group that
+    runs on from earlier ranges is then shifted by its sum there. At most one group runs into each
+    range, which bounds the table of shifts by the number of tasks.
     """
     ranged = rows.repartitionByRange(task_count(rows), *group, *order)
-    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(ranged.withColumns({"_range": F.spark_partition_id(), "_amount": amount}))
     part = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range")
-    shifts = (
-        ranged.groupBy(*part)
-        .agg(F.count("*").alias("_rows"))
-        .select(*part, (F.sum("_rows").over(earlier) - F.col("_rows")).alias("_shift"))
-        .where("_shift > 0")
-    )
-    numbered = number_rows(ranged, part, order, rank).join(F.broadcast(shifts), part, "left")
-    return numbered.select(*rows.columns, F.expr(f"int({rank} + nvl(_shift, 0)) AS {rank}"))
+
+    def before(partition: Sequence[str], by: Order) -> Column:
+        so_far = Window.partitionBy(*partition).orderBy(*by)
+        so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum("_amount").over(so_far) - F.col("_amount")
+
+    sums = ranged.groupBy(*part).agg(F.sum("_amount").alias("_amount"))
+    shifts = sums.select(*part, before(group, ["_range"]).alias("_shift")).where("_shift != 0")
+    summed = ranged.withColumn(total, before(part, order)).join(F.broadcast(shifts), part, "left")
+    return summed.select(*rows.columns, F.expr(f"{total} + nvl(_shift, 0) AS {total}"))
+
+
+def number_rows_in_ranges(
+    rows: DataFrame, group: Sequence[str], order: Order, rank: str
+) -> DataFrame:
+    """Number all rows of each group from 1, for groups of any size."""
+    counted = totals_before(rows, group, order, F.lit(1), rank)
+    return counted.withColumn(rank, F.expr(f"int({rank} + 1)"))
 
 
 def number_rows_evenly(rows: DataFrame, order: Order, **groups: Sequence[str]) -> DataFrame:
