@@ -40,6 +40,11 @@ def closeness(threshold_km: float | str) -> Column:
     return 1 - F.least(F.col("distance_km") / threshold, F.lit(1.0))
 
 
+def rule_score(threshold_km: float | str) -> Column:
+    """A pair's closeness, plus 1 for the same category, plus 1 for the same phone or website."""
+    return closeness(threshold_km) + agrees("category").cast("int") + shares_contact().cast("int")
+
+
 def is_supported() -> Column:
     """Whether a scored pair has more in its favour than being near."""
     return F.expr("category_score = 1 OR phone_website_score = 1")
@@ -55,7 +60,7 @@ def in_steps(value: Column, decimals: int = 6) -> Column:
     return F.floor(value * 10.0**decimals + 0.5)
 
 
-def score_band(bands_per_point: int) -> Column:
+def score_band(bands_per_point: int, score: Column | None = None) -> Column:
     """Number of the equal-width band that holds ``score``; a perfect score joins the last."""
-    last = bands_per_point * MAX_SCORE - 1
-    return F.expr(f"int(least(floor({bands_per_point} * score), {last}))")
+    band = F.floor(bands_per_point * (F.col("score") if score is None else score))
+    return F.least(band, F.lit(bands_per_point * MAX_SCORE - 1)).cast("int")

@@ -10,23 +10,21 @@ that came out best for one of its groups, and its own best partners must be amon
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions import scores
-from placematch.functions.scores import SCORE_FEATURES
+from placematch.matching.cohorts import SUBSET, Cohorts
 from placematch.matching.places import FSQ_ID, OSM_ID
 from placematch.operators.ranking import top_per_group
-from placematch.operators.skew import balanced_join, lookup_join
+from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin
 from placematch.session import materialize_all, union_all
 
 WEIGHTS = ["fsq_pairs", "fsq_supported", "osm_pairs"]
 
 _IDS = {"fsq": FSQ_ID, "osm": OSM_ID}
-_SHARED = [f"_{name}" for name in SCORE_FEATURES]
 
 
 class Crowd:
@@ -38,14 +36,14 @@ class Crowd:
     def __init__(self, join: RadiusJoin, visits: DataFrame, homes: DataFrame, depth: int):
         self._join, self._depth = join, depth
         sides = {"fsq": visits, "osm": homes}
-        keys = [*join.keys, *_SHARED]
-        self._group = {side: [*keys, f"{side}_lat", f"{side}_lon"] for side in sides}
+        cohorts = Cohorts(join)
+        self._group = {side: cohorts.identity(side) for side in sides}
         self._own = {side: rows.drop(*join.keys).columns for side, rows in sides.items()}
         self._pair = [*join.on, *self._own["fsq"], *self._own["osm"], "distance_km"]
-        members = materialize_all(*(_once_per_subset(rows, side) for side, rows in sides.items()))
+        members = materialize_all(*(cohorts.members(rows, side) for side, rows in sides.items()))
         self._members = dict(zip(sides, members))
         leaders = materialize_all(*map(self._leaders, sides))
-        self._met = join.within_radius(balanced_join(*leaders, keys), keep_cell=True)
+        self._met = cohorts.meet(*leaders)
 
     def leading_pairs(self) -> DataFrame:
         """The pairs of leaders, which include the best ``depth`` of all the crowd's pairs."""
@@ -54,20 +52,20 @@ class Crowd:
     def contenders(self, connected: bool, rings_km: Sequence[float]) -> DataFrame:
         """The unscored rows of ``contending_pairs``."""
         # Partners that share anything are counted by inclusion and exclusion over the subsets.
-        every = "if(_features = 0, _partners, 0)"
-        supported = "if(_features = 0, 0, if(_features % 2 = 1, _partners, -_partners))"
+        every = f"if({SUBSET} = 0, _partners, 0)"
+        supported = f"if({SUBSET} = 0, 0, if(bit_count({SUBSET}) % 2 = 1, _partners, -_partners))"
         parts = [
             self._inherited("fsq", "osm", rings_km).selectExpr(*self._pair, every, supported, "0L"),
             self._inherited("osm", "fsq", rings_km).selectExpr(*self._pair, "0L", "0L", every),
         ]
         if connected:
-            links = self._met.where(F.concat(*_SHARED) != "")
+            links = self._met.where(F.col(SUBSET) != 0)
             parts.append(links.selectExpr(*self._pair, "0L", "0L", "0L"))
         found = union_all(part.toDF(*self._pair, *WEIGHTS) for part in parts)
         return found.groupBy(*self._pair).agg(*[F.sum(name).alias(name) for name in WEIGHTS])
 
     def _leaders(self, side: str) -> DataFrame:
-        members, group = self._members[side].drop("_features"), self._group[side]
+        members, group = self._members[side], self._group[side]
         sizes = members.groupBy(*group).agg(F.count("*").alias(f"_{side}_size"))
         first = top_per_group(members, group, _IDS[side], self._depth, f"_{side}_rank")
         return first.join(sizes, group)
@@ -85,18 +83,3 @@ class Crowd:
         )
         best = best.withColumn("_partners", F.expr("if(_rank = 1, _total, 0)"))
         return lookup_join(self._members[side], best, self._group[side], "inner")
-
-
-def _once_per_subset(places: DataFrame, side: str) -> DataFrame:
-    """Each place once per subset of the features it has; the others are blanked."""
-    subsets = [
-        subset
-        for size in range(len(SCORE_FEATURES) + 1)
-        for subset in combinations(SCORE_FEATURES, size)
-    ]
-    values = []
-    for subset in subsets:
-        values.append(str(len(subset)))
-        values += [f"nullif({side}_{f}, '')" if f in subset else "''" for f in SCORE_FEATURES]
-    stacked = f"stack({len(subsets)}, {', '.join(values)}) AS (_features, {', '.join(_SHARED)})"
-    return places.selectExpr("*", stacked).dropna(subset=_SHARED)

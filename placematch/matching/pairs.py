@@ -28,8 +28,7 @@ def with_scores(pairs: DataFrame, threshold_km: float | str) -> DataFrame:
         scores.agrees("category").cast("int").alias("category_score"),
         scores.shares_contact().cast("int").alias("phone_website_score"),
     )
-    total = scores.closeness(threshold_km) + F.col("category_score") + F.col("phone_website_score")
-    return flagged.withColumn("score", total)
+    return flagged.withColumn("score", scores.rule_score(threshold_km))
 
 
 def with_name_jaccard(pairs: DataFrame) -> DataFrame:
@@ -127,6 +126,13 @@ class NearbyPlaces:
         """
         return self.join.pairs(*self.sides(*features), self.crowded)
 
+    def apart_from_crowds(self, *features: str) -> list[DataFrame]:
+        """The ``pairs`` of the ordinary cells, then the stored visits and homes of any others."""
+        if not self.crowded:
+            return [self.pairs(*features)]
+        ordinary, *crowd = self.join.apart_from_crowds(*self.sides(*features), self.crowded)
+        return [ordinary, *materialize_all(*crowd)]
+
     def scored(self, *features: str) -> DataFrame:
         """The ``pairs`` with their rule scores."""
         return with_scores(self.pairs(*SCORE_FEATURES, *features), self.threshold_km)

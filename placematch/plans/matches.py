@@ -14,6 +14,7 @@ from placematch.functions.scores import (
     rivals_supported,
 )
 from placematch.matching.interchangeable import Interchangeable, one_by_one
+from placematch.matching.next_choices import next_choices
 from placematch.matching.pairs import NearbyPlaces, mutual_best, rank_order, with_scores
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots, fsq_key, osm_key
 from placematch.operators.components import connected_components
@@ -55,9 +56,12 @@ def one_to_one_matches(
     columns = [*PAIR_ID, "score", "fsq_rank"]
     firsts = mutual_best(nearby.contenders()).withColumn("fsq_rank", F.lit(1))
     firsts = materialize(firsts.select(*columns))
-    # Only the feed places that did not get their first choice need all their pairs.
+    # Only the feed places that did not get their first choice need further pairs.
     fsq, osm = nearby.sides(*SCORE_FEATURES)
-    pairs = nearby.join.pairs(fsq.join(firsts, FSQ_ID, "left_anti"), osm, nearby.crowded)
+    fsq = fsq.join(firsts, FSQ_ID, "left_anti")
+    if nearby.crowded:
+        return firsts.union(next_choices(nearby, fsq, osm, taken=firsts).select(*columns))
+    pairs = nearby.join.pairs(fsq, osm, nearby.crowded)
     pairs = with_scores(pairs, nearby.threshold_km).where(rivals_supported())
     ranked = nearby.ranked(pairs.select(*PAIR_ID, *SCORE_COLUMNS), fsq_rank=FSQ_ID)
     edges = ranked.where(is_supported()).select(*columns).join(firsts, OSM_ID, "left_anti")
@@ -79,7 +83,7 @@ def optimal_assignment(
         searched = _assigned_by_groups(nearby, contested)
     else:
         edges = materialize(lookup_join(contenders, contested, ["left"], "inner"))
-        searched = optimal_matching(edges).drop("times")
+        searched = optimal_matching(edges, spots=_spots(nearby)).drop("times")
     # Both keys lose their source prefix, 'fsq/' or 'osm/'.
     listed = F.expr("concat(substring(left, 5), '>', substring(right, 5))")
     chosen = easy.unionByName(searched).groupBy("component")
@@ -89,6 +93,12 @@ def optimal_assignment(
     return sizes.join(chosen, "component").withColumnRenamed("component", "cluster_key")
 
 
+def _spots(nearby: NearbyPlaces) -> DataFrame:
+    """An order of the places, along strips of about 100 metres, that keeps neighbours together."""
+    places = nearby.snapshots.both("place_key", "lat", "lon")
+    return places.selectExpr("place_key AS key", "struct(floor(lat * 1000) AS strip, lon) AS spot")
+
+
 def _assigned_by_groups(nearby: NearbyPlaces, labels: DataFrame) -> DataFrame:
     """The best assignment of the labelled places, pairing only groups of interchangeable ones."""
     fsq, osm = materialize_all(
@@ -100,7 +110,8 @@ def _assigned_by_groups(nearby: NearbyPlaces, labels: DataFrame) -> DataFrame:
     feed, mapped = Interchangeable(fsq, "fsq", osm), Interchangeable(osm, "osm", fsq)
     scored = with_scores(nearby.join.pairs(feed.leaders, mapped.leaders), nearby.threshold_km)
     edges = materialize(_weighted_edges(scored, "fsq_places left_size", "osm_places right_size"))
-    chosen = optimal_matching(materialize(lookup_join(edges, labels, ["left"])))
+    edges = materialize(lookup_join(edges, labels, ["left"]))
+    chosen = optimal_matching(edges, spots=_spots(nearby))
     return mapped.deal_out(feed.deal_out(one_by_one(chosen), "left"), "right")
 
 
