@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.embeddings.arrays import to_list_array, to_matrix, unit_rows
@@ -17,6 +17,7 @@ from placematch.operators.skew import lookup_join
 from placematch.session import materialize
 
 DIMENSIONS = 384
+PIVOT_VALUES = "array<struct<pivot: int, value: double>>"
 
 
 class NameEncoder(ABC):
@@ -46,6 +47,17 @@ class NameEncoder(ABC):
             pairs = embedded.withColumnRenamed("embedding", vector).drop("name")
         return pairs.withColumn("name_cosine", dot("_left", "_right")).drop("_left", "_right")
 
+    def pivot_weights(self, name: Column) -> Column:
+        """The embedding as positive multiples of a few numbered unit vectors, the pivots.
+
+        Exact joins on the cosine skip most pairs by them. Null means that there is no such sum.
+        """
+        return F.lit(None).cast(PIVOT_VALUES)
+
+    def pivot_cosines(self, name: Column, least: float) -> Column:
+        """All pivots whose cosine with the name's embedding is at ``least`` that, with it."""
+        return F.lit(None).cast(PIVOT_VALUES)
+
 
 class CostlyEncoder(NameEncoder):
     """An encoder for which a shuffle is cheaper than encoding the same name twice."""

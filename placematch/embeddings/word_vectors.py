@@ -5,11 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.embeddings.arrays import to_list_array, to_matrix, unit_rows
-from placematch.embeddings.encoders import DIMENSIONS, CostlyEncoder, NameEncoder
+from placematch.embeddings.encoders import DIMENSIONS, PIVOT_VALUES, CostlyEncoder, NameEncoder
 from placematch.functions.names import WORD_CHARACTERS, words
 from placematch.operators.skew import lookup_join
 from placematch.session import materialize
@@ -77,8 +77,7 @@ class BroadcastWordEncoder(NameEncoder):
         def cosine(left: pa.Array, right: pa.Array) -> pa.Array:
             # Pairs arrive grouped by area, so a batch repeats each name many times.
             names = pa.concat_arrays([left, right]).dictionary_encode()
-            name_words = pc.split_pattern_regex(names.dictionary, f"[^{WORD_CHARACTERS}]+")
-            matrix = _embeddings(name_words, *vocabulary.value)
+            matrix = _embeddings(_split(names.dictionary), *vocabulary.value)
             lefts, rights = np.split(names.indices.to_numpy(), 2)
             cosines = np.empty(len(left))
             for start in range(0, len(left), _BLOCK_NAMES):
@@ -89,6 +88,52 @@ class BroadcastWordEncoder(NameEncoder):
         lowered = (F.lower(F.coalesce(name, F.lit(""))) for name in (left_name, right_name))
         return pairs.withColumn("name_cosine", cosine(*lowered))
 
+    def pivot_weights(self, name: Column) -> Column:
+        """The pivots are the directions of the word vectors, so a name's are its own words."""
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf(PIVOT_VALUES)
+        def weights(lowered: pa.Array) -> pa.Array:
+            tokens, vectors = vocabulary.value
+            name_words = _split(lowered)
+            owners, known = _known_words(name_words, tokens)
+            # A sum is as long as its terms reach along it.
+            reach = np.vecdot(vectors[known], _embeddings(name_words, tokens, vectors)[owners])
+            sum_lengths = np.bincount(owners, reach)[owners]
+            lengths = np.linalg.norm(vectors[known], axis=1)
+            counts = (lengths > 0) & (sum_lengths > 0)
+            values = lengths[counts] / sum_lengths[counts]
+            return _pivot_lists(len(lowered), owners[counts], known[counts], values)
+
+        return weights(F.lower(F.coalesce(name, F.lit(""))))
+
+    def pivot_cosines(self, name: Column, least: float) -> Column:
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf(PIVOT_VALUES)
+        def cosines(lowered: pa.Array) -> pa.Array:
+            tokens, vectors = vocabulary.value
+            lengths = np.maximum(np.sqrt(np.vecdot(vectors, vectors)), np.finfo(np.float32).tiny)
+            lists = []
+            for start in range(0, max(len(lowered), 1), _BLOCK_NAMES):
+                block = _embeddings(_split(lowered[start : start + _BLOCK_NAMES]), tokens, vectors)
+                products = block @ vectors.T / lengths
+                owners, pivots = np.nonzero(products >= least)
+                lists.append(_pivot_lists(len(block), owners, pivots, products[owners, pivots]))
+            return pa.concat_arrays(lists)
+
+        return cosines(F.lower(F.coalesce(name, F.lit(""))))
+
+
+def _split(lowered: pa.Array) -> pa.Array:
+    return pc.split_pattern_regex(lowered, f"[^{WORD_CHARACTERS}]+")
+
+
+def _pivot_lists(rows: int, owners: np.ndarray, pivots: np.ndarray, values: np.ndarray) -> pa.Array:
+    fields = [pivots.astype(np.int32), values.astype(np.float64)]
+    offsets = np.searchsorted(owners, np.arange(rows + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["pivot", "value"]))
+
 
 def _known_words(name_words: pa.Array, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and token number of each known word, sorted so that word order cannot sway a sum."""
