@@ -1,9 +1,7 @@
-"""Ways of matching besides the rule score: by name, by contact, and by weighted evidence."""
+"""Ways of matching besides the rule score: by name and by contact."""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +9,7 @@ from placematch.embeddings import NameEncoder
 from placematch.functions import scores
 from placematch.functions.contacts import is_plausible_phone, is_plausible_website
 from placematch.functions.geo import distance_km, kilometres
-from placematch.matching.lookalikes import Lookalikes
-from placematch.matching.pairs import NearbyPlaces, with_name_jaccard, with_scores
+from placematch.matching.pairs import with_name_jaccard
 from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.nearest import nearest_targets
 from placematch.operators.ranking import first_per_group
@@ -43,39 +40,6 @@ def with_name_similarities(pairs: DataFrame, encoder: NameEncoder) -> DataFrame:
     return encoder.with_cosine(with_name_jaccard(pairs), "fsq_name", "osm_name")
 
 
-@dataclass(frozen=True)
-class Weights:
-    """How much each kind of evidence, itself between 0 and 1, adds to a weighted score."""
-
-    distance: float = 1.0
-    category: float = 0.5
-    contact: float = 1.5
-    spelling: float = 2.0
-    meaning: float = 1.0
-
-
-def best_weighted_partners(
-    nearby: NearbyPlaces, encoder: NameEncoder, weights: Weights
-) -> DataFrame:
-    """Each feed place's partner of the highest ``weighted_score``, and its number of candidates."""
-    places = Lookalikes(nearby, *scores.SCORE_FEATURES, "name", "trigram_codes")
-    pairs = with_name_similarities(with_scores(places.pairs, nearby.threshold_km), encoder)
-    total = (
-        weights.distance * scores.closeness(nearby.threshold_km)
-        + weights.category * F.col("category_score")
-        + weights.contact * F.col("phone_website_score")
-        + weights.spelling * F.col("name_jaccard")
-        + weights.meaning * F.greatest("name_cosine", F.lit(0.0))
-    )
-    standing = F.struct(-scores.in_steps(F.col("weighted_score"), 4), *OSM_ID, "weighted_score")
-    return places.for_every_feed_place(
-        pairs.withColumn("weighted_score", total)
-        .groupBy("fsq_id")
-        .agg(F.min(standing).alias("best"), F.sum("osm_places").alias("candidates"))
-        .select("fsq_id", "best.osm_type", "best.osm_id", "best.weighted_score", "candidates")
-    )
-
-
 def nearest_namesakes(snapshots: Snapshots) -> DataFrame:
     """For each feed place whose match name the map knows, the nearest map place of that name.
 

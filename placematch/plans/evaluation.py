@@ -10,20 +10,14 @@ from pyspark.sql import functions as F
 from placematch.embeddings import NameEncoder
 from placematch.functions.categories import canonical_category
 from placematch.functions.geo import kilometres
-from placematch.functions.scores import (
-    MAX_SCORE,
-    SIMILAR_NAME,
-    WIDE_THRESHOLD_M,
-    in_steps,
-    score_band,
-)
+from placematch.functions.scores import MAX_SCORE, SIMILAR_NAME, WIDE_THRESHOLD_M, in_steps
+from placematch.matching.agreement import NameTests, count_partners
 from placematch.matching.labels import confusion_counts
-from placematch.matching.lookalikes import Lookalikes
 from placematch.matching.pairs import NearbyPlaces, mutual_best
 from placematch.matching.places import PAIR_ID, Snapshots
-from placematch.matching.strategies import strategy_verdicts, with_name_similarities
+from placematch.matching.sampling import sample_by_band
+from placematch.matching.strategies import strategy_verdicts
 from placematch.operators.name_join import similar_and_near
-from placematch.operators.ranking import top_per_group
 from placematch.operators.skew import lookup_join
 from placematch.plans.inputs import default_encoder, read_labeled_pairs
 from placematch.session import materialize
@@ -48,16 +42,10 @@ def strategy_overlap(
 ) -> DataFrame:
     """Count the pairs within 100 metres by which of the five strategies select them."""
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), WIDE_THRESHOLD_M)
-    pairs = Lookalikes(nearby, "name", "match_name", "category", "trigram_codes").pairs
-    pairs = with_name_similarities(pairs, encoder or default_encoder(spark, data_dir))
     flags = {f"by_{name}": selects for name, selects in strategy_verdicts().items()}
-    return (
-        pairs.withColumns(flags)
-        .groupBy(*flags, "fsq_id", "fsq_places")
-        .agg(F.expr("sum(fsq_places * osm_places) AS pairs"))
-        .groupBy(*flags)
-        .agg(F.sum("pairs").alias("pairs"), F.sum("fsq_places").alias("fsq_places"))
-    )
+    names = NameTests(encoder or default_encoder(spark, data_dir))
+    counts = count_partners(nearby, flags, ["category", "match_name"], names).groupBy(*flags)
+    return counts.agg(F.sum("pairs").alias("pairs"), F.count("*").alias("fsq_places"))
 
 
 def strategy_quality(
@@ -118,16 +106,11 @@ def review_sample(
 ) -> DataFrame:
     """Draw unchecked pairs evenly from every half-point band of score, for people to check.
 
-    Pairs are drawn in the order of a seeded hash of their ids, so input order plays no part.
+    Each pair of a band is equally likely, and a seed gives the same rows in any input order.
     """
     checked = read_table(spark, data_dir, "match_labels").where("is_match IS NOT NULL")
-    pairs = NearbyPlaces(Snapshots.read(spark, data_dir)).scored().select(*PAIR_ID, "score")
-    unchecked = pairs.join(checked.select(*PAIR_ID).distinct(), PAIR_ID, "left_anti")
-    banded = materialize(unchecked.withColumn("band", score_band(_SAMPLE_BANDS_PER_POINT)))
-    lot = [F.xxhash64(F.lit(seed), *PAIR_ID), *PAIR_ID]
-    sizes = banded.groupBy("band").agg(F.count("*").alias("band_pairs"))
-    drawn = top_per_group(banded, ["band"], lot, size, "draw_no").join(F.broadcast(sizes), "band")
-    return drawn.select("band", "draw_no", "band_pairs", *PAIR_ID, "score")
+    nearby = NearbyPlaces(Snapshots.read(spark, data_dir), store=())
+    return sample_by_band(nearby, checked, _SAMPLE_BANDS_PER_POINT, size, seed)
 
 
 def match_offset_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,8 +16,10 @@ from placematch.functions.scores import (
     SCORE_FEATURES,
     SIMILAR_NAME,
     WIDE_THRESHOLD_M,
+    agrees,
+    shares_contact,
 )
-from placematch.matching.lookalikes import Lookalikes
+from placematch.matching.agreement import NameTests, count_partners
 from placematch.matching.pairs import NearbyPlaces, with_name_jaccard, with_scores
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.models import (
@@ -88,13 +90,12 @@ def unsupervised_match_model(
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir))
     flags = {
         "is_close": F.col("distance_km") < _VERY_CLOSE_KM,
-        "same_category": F.col("category_score") == 1,
-        "same_contact": F.col("phone_website_score") == 1,
+        "same_category": agrees("category"),
+        "same_contact": shares_contact(),
         "similar_name": F.col("name_jaccard") >= SIMILAR_NAME,
     }
-    pairs = Lookalikes(nearby, *SCORE_FEATURES, "trigram_codes").pairs
-    pairs = with_name_jaccard(with_scores(pairs, nearby.threshold_km)).withColumns(flags)
-    model = agreement_mixture.fit(pairs, list(flags), F.expr("fsq_places * osm_places"), iterations)
+    counts = count_partners(nearby, flags, SCORE_FEATURES, NameTests())
+    model = agreement_mixture.fit(counts, list(flags), F.col("pairs"), iterations)
     (area or WorkArea.fresh(spark)).replace_table("agreement_model", model.parameters)
     return model.patterns
 

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from placematch.embeddings import NameEncoder
 from placematch.functions.geo import kilometres, register_sql_functions
 from placematch.functions.names import edit_similarity
-from placematch.functions.reuse import settled
 from placematch.functions.scores import (
     DEFAULT_THRESHOLD_M,
     SCORE_COLUMNS,
     SIMILAR_MEANING,
     WIDE_THRESHOLD_M,
 )
+from placematch.matching.best_partners import Weights, best_weighted_partners
 from placematch.matching.candidates import find_candidates, score_candidates
 from placematch.matching.features import fsq_feature_rows, osm_feature_rows
+from placematch.matching.meanings import pairs_of_like_meaning
 from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
-from placematch.matching.strategies import Weights, best_weighted_partners
 from placematch.operators.nearest import nearest_targets
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
@@ -99,10 +99,8 @@ def nearby_embedding_similarity(
     """Find nearby pairs whose names mean the same, across synonyms, word order and scripts."""
     snapshots = Snapshots.read(spark, data_dir)
     named = Snapshots(snapshots.fsq_raw.where("name != ''"), snapshots.osm_raw.where("name != ''"))
-    pairs = NearbyPlaces(named, threshold_m).pairs("name")
-    pairs = (encoder or default_encoder(spark, data_dir)).with_cosine(pairs, "fsq_name", "osm_name")
-    pairs = settled(pairs.select(*PAIR_ID, "distance_km", "name_cosine"), "name_cosine")
-    return pairs.where(F.col("name_cosine") >= min_cosine)
+    encoder = encoder or default_encoder(spark, data_dir)
+    return pairs_of_like_meaning(NearbyPlaces(named, threshold_m), encoder, min_cosine)
 
 
 def category_blocked_pairs(

@@ -11,7 +11,7 @@ from placematch.analytics.radius_counts import count_within, encounters
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
 from placematch.operators import optimal_matching
-from placematch.plans import analytics, matches, merged, pairs
+from placematch.plans import analytics, evaluation, learning, matches, merged, pairs
 from placematch.session import small_frame
 from tests.support import fsq, haversine_km, north, osm, rows_of, write_tables
 
@@ -44,6 +44,36 @@ def test_one_to_one_matches_of_a_mall(spark, mall):
     assert found == [(f"f{n:05}", n, 1) for n in range(HEIGHT - 1)]
 
 
+def test_tenants_that_nothing_tells_apart_take_their_partners_in_turn(spark, tmp_path):
+    feed = [fsq(f"f{n:05}", categories="Cafe") for n in range(HEIGHT)]
+    mapped = [osm(n - 7, 10 * (n >= HEIGHT / 2), amenity="cafe") for n in range(HEIGHT - 1)]
+    found = matches.one_to_one_matches(spark, write_tables(tmp_path, fsq_raw=feed, osm_raw=mapped))
+    expected = [(f"f{n:05}", n - 7, n + 1) for n in range(HEIGHT - 1)]
+    assert rows_of(found, "fsq_id", "osm_id", "fsq_rank") == expected
+
+
+def test_best_weighted_partners_in_a_mall(spark, mall):
+    found = rows_of(pairs.weighted_pair_scores(spark, mall).drop("osm_type"))
+    expected = [(f"f{n:05}", n, 5.0, HEIGHT - 1) for n in range(HEIGHT - 1)]
+    assert found == [*expected, (f"f{HEIGHT - 1}", 0, 3.5, HEIGHT - 1)]
+
+
+def test_the_pairs_of_a_mall_are_counted_from_its_cohorts(spark, mall):
+    overlap = rows_of(evaluation.strategy_overlap(spark, mall))
+    assert overlap == [(True, True, True, True, False, HEIGHT * (HEIGHT - 1), HEIGHT)]
+    patterns = rows_of(learning.unsupervised_match_model(spark, mall), "same_contact", "pairs")
+    assert patterns == [(False, (HEIGHT - 1) ** 2), (True, HEIGHT - 1)]
+
+
+def test_pairs_are_drawn_from_a_mall(spark, mall):
+    drawn = evaluation.review_sample(spark, mall).groupBy("band", "band_pairs", "score").count()
+    assert rows_of(drawn) == [(4, (HEIGHT - 1) ** 2, 2.0, 50), (5, HEIGHT - 1, 3.0, 50)]
+
+
+def test_names_without_meaning_in_a_mall_are_compared_once(spark, mall):
+    assert pairs.nearby_embedding_similarity(spark, mall).isEmpty()
+
+
 def test_optimal_assignment_of_a_mall_needs_no_search(spark, mall, monkeypatch):
     monkeypatch.setattr(optimal_matching, "_best_matching", None)
     assigned = [f"f{n:05}>node/{n}" for n in range(HEIGHT - 1)]

@@ -13,7 +13,7 @@ from placematch.matching.features import osm_feature_rows, store_source_features
 from placematch.matching.merging import check_each_place_once
 from placematch.matching.places import Snapshots, fsq_layout
 from placematch.matching.serving import around_requests
-from placematch.matching.strategies import Weights
+from placematch.matching.best_partners import Weights
 from placematch.plans import areas, features, merged, pairs, profiling, publishing
 from placematch.sources.tables import read_table, table_path
 from tests.support import fsq, osm, rows_of, write_tables
