@@ -16,9 +16,12 @@ from placematch.operators.ranking import first_per_group
 from placematch.operators.skew import broadcast_if_small, lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
 from placematch.session import materialize, materialize_all
+from placematch.storage import WorkArea
+from placematch.storage.indexes import narrowed
 
 DEFAULT_LIMIT = 100
 MAX_LIMIT = 1000
+LOOKUP_INDEX = "lookup_index"
 
 _COORDINATES = ["fsq_lat", "fsq_lng", "osm_lat", "osm_lon"]
 PROPERTIES = [*SCORED_COLUMNS, *_COORDINATES, "provenance", "confidence"]
@@ -114,6 +117,11 @@ def best_pair_by_id(scored: DataFrame) -> DataFrame:
     return first_per_group(keyed, ["lookup_key"], rank_order())
 
 
+def store_index(area: WorkArea, index: DataFrame) -> DataFrame:
+    """Keep a lookup index in a work area, laid out so that a few ids read little of it."""
+    return area.replace_table(LOOKUP_INDEX, index, indexed_by="lookup_key")
+
+
 def around_requests(snapshots: Snapshots, requests: DataFrame, threshold_m: float) -> Snapshots:
     """The raw rows in the grid cells where a requested ``poi_id`` can meet a partner.
 
@@ -138,13 +146,14 @@ def around_requests(snapshots: Snapshots, requests: DataFrame, threshold_m: floa
 def find_pairs(requests: DataFrame, index: DataFrame) -> DataFrame:
     """The best pair for each distinct ``poi_id`` that names a place of either source.
 
-    If the ids are few, the index is scanned for them without being shuffled.
+    A few ids read only their own row groups of a stored index. For many it is scanned, and it is
+    shuffled only if they are too many to broadcast.
     """
     poi_id = F.col("poi_id")
     asked = requests.select(poi_id).distinct()
     asked = materialize(asked.select(poi_id, _lookup_keys(poi_id, whole_number(poi_id))))
-    hits = index.join(broadcast_if_small(asked), "lookup_key").drop("lookup_key")
-    return first_per_group(hits, ["poi_id"], rank_order())
+    hits = narrowed(index, asked, "lookup_key").join(broadcast_if_small(asked), "lookup_key")
+    return first_per_group(hits.drop("lookup_key"), ["poi_id"], rank_order())
 
 
 def answer_lookups(requests: DataFrame, index: DataFrame) -> DataFrame:

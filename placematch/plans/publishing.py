@@ -70,7 +70,7 @@ def lookup_pois(
         if area is None:
             snapshots = serving.around_requests(snapshots, requests, DEFAULT_THRESHOLD_M)
         index = serving.best_pair_by_id(NearbyPlaces(snapshots, DEFAULT_THRESHOLD_M).contenders())
-        index = area.replace_table("lookup_index", index) if area else index
+        index = serving.store_index(area, index) if area else index
     return serving.answer_lookups(requests, index).drop("poi_id")
 
 

@@ -27,12 +27,21 @@ class KeyedTable:
     it is visible in full or not at all. Reads lay the change sets over the snapshot. Once
     ``max_change_sets`` have piled up they are folded into a new snapshot. What this object wrote
     before the previous snapshot is then deleted, so a long-running stream does not fill the disk.
+
+    In a table that is ``indexed_by`` a key column, a filter on that column skips most row groups.
     """
 
-    def __init__(self, folder: Folder, key: Sequence[str], max_change_sets: int = 16):
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        max_change_sets: int = 16,
+        indexed_by: str | None = None,
+    ):
         self.folder = folder
         self.key = list(key)
         self.max_change_sets = max_change_sets
+        self.indexed_by = indexed_by
         self._written: list[OwnFolder] = []
 
     def exists(self) -> bool:
@@ -85,7 +94,7 @@ class KeyedTable:
         return newest.where(~F.col(DELETED)).select(*snapshot.columns).unionByName(untouched)
 
     def _write(self, rows: DataFrame, suffix: str) -> None:
-        self._written.append(draft_version(self.folder, rows, suffix))
+        self._written.append(draft_version(self.folder, rows, suffix, self.indexed_by))
         publish(self._written[-1])
 
     @cached_property

@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from placematch.storage.folders import Folder, OwnFolder
+from placematch.storage.indexes import in_key_order
 
 _DONE_MARKER = "_DONE"
 _VERSION_NAME = re.compile(r"v(\d{8})(-.*)?")
@@ -34,10 +35,13 @@ def next_version(table: Folder, suffix: str = "") -> Folder:
     return table / f"v{number:08d}{suffix}"
 
 
-def draft_version(table: Folder, rows: DataFrame, suffix: str = "") -> OwnFolder:
+def draft_version(
+    table: Folder, rows: DataFrame, suffix: str = "", indexed_by: str | None = None
+) -> OwnFolder:
     """Write ``rows`` to the table's next version folder, which readers do not see yet."""
+    writer = rows.write if indexed_by is None else in_key_order(rows, indexed_by)
     version = next_version(table, suffix)
-    rows.write.mode("errorifexists").options(**_PARQUET_OPTIONS).parquet(version.path)
+    writer.mode("errorifexists").options(**_PARQUET_OPTIONS).parquet(version.path)
     return OwnFolder(version.spark, version.path)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from placematch.session import in_parallel, shared_folder
 from placematch.storage.folders import Folder, OwnFolder
+from placematch.storage.history import History
 from placematch.storage.keyed_table import KeyedTable
 from placematch.storage.versions import draft_version, finished_versions, next_version, publish
 
@@ -60,9 +61,13 @@ class WorkArea:
         rows.write.mode("overwrite").partitionBy(*partition_by).parquet(self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+    def keyed_table(self, name: str, *key: str, indexed_by: str | None = None) -> KeyedTable:
         """The table ``name`` that is kept current by merges on ``key``."""
-        return KeyedTable(self._folder / "keyed" / _plain(name), key)
+        return KeyedTable(self._folder / "keyed" / _plain(name), key, indexed_by=indexed_by)
+
+    def history(self, name: str, part: str) -> History:
+        """The history ``name`` of a stream, with a folder for each value of ``part``."""
+        return History(self._folder / "histories" / _plain(name), part)
 
     def table_names(self) -> list[str]:
         return [name for name in (self._folder / "tables").names() if self.has_table(name)]
@@ -85,15 +90,20 @@ class WorkArea:
         return self._opened[version.path]
 
     def replace_table(
-        self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        check: Callable[[DataFrame], None] | None = None,
+        indexed_by: str | None = None,
     ) -> DataFrame:
         """Store ``rows`` as the table ``name`` and return the stored table.
 
         ``check`` sees the written rows before anyone else does. If it raises, or the write
         fails, the previous version stays in force. That version also outlasts its replacement,
         for readers that still have it open; older ones are deleted if this object wrote them.
+        A table that is ``indexed_by`` a column is laid out for finding a few values of it.
         """
-        version = draft_version(self._table_folder(name), rows)
+        version = draft_version(self._table_folder(name), rows, indexed_by=indexed_by)
         if check is not None:
             check(self.spark.read.schema(rows.schema).parquet(version.path))
         stored = self._register(name, publish(version), rows.schema)
@@ -103,14 +113,23 @@ class WorkArea:
             written.pop(0).remove()
         return stored
 
-    def append_batch(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the feed ``name`` as its next batch, all or nothing, and return them."""
-        version = publish(draft_version(self._folder / "feeds" / _plain(name), rows))
+    def append_batch(self, name: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add ``rows`` to the feed ``name`` as its next batch, all or nothing, and return them.
+
+        A stream passes its ``batch_id``: the batch it repeats after a restart is then skipped.
+        """
+        label = "" if batch_id is None else f"-batch{batch_id}"
+        version = next(finished_versions(self._feed_folder(name)), None)
+        if not (label and version and version.path.endswith(label)):
+            version = publish(draft_version(self._feed_folder(name), rows, label))
         return self.spark.read.schema(rows.schema).parquet(version.path)
 
+    def has_feed(self, name: str) -> bool:
+        return any(finished_versions(self._feed_folder(name)))
+
     def feed(self, name: str) -> DataFrame:
         """All rows of a feed, each with its ``batch_no``; later batches have higher numbers."""
-        batches = [batch.path for batch in finished_versions(self._folder / "feeds" / _plain(name))]
+        batches = [batch.path for batch in finished_versions(self._feed_folder(name))]
         if not batches:
             raise FileNotFoundError(f"work area {self.root.path} has no feed {name}")
         number = F.regexp_extract("_metadata.file_path", r"/v(\d+)/[^/]+$", 1).cast("int")
@@ -165,6 +184,9 @@ class WorkArea:
     def _table_folder(self, name: str) -> Folder:
         return self._folder / "tables" / _plain(name)
 
+    def _feed_folder(self, name: str) -> Folder:
+        return self._folder / "feeds" / _plain(name)
+
     def _current_version(self, name: str) -> Folder | None:
         newest = next(finished_versions(self._table_folder(name)), None)
         return None if newest is None or newest.path.endswith(_DROPPED) else newest

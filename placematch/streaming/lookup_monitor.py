@@ -8,13 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from placematch.matching.pairs import NearbyPlaces
 from placematch.matching.places import Snapshots
-from placematch.matching.serving import best_pair_by_id, find_pairs
+from placematch.matching.serving import LOOKUP_INDEX, best_pair_by_id, find_pairs, store_index
 from placematch.session import materialize, small_frame
 from placematch.sources.landing import stream_landed
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 
-_INDEX = "lookup_index"
 _HOURS = "lookup_hours"
 _TOTALS_SCHEMA = "hour_start timestamp_ntz, lookups bigint, hits bigint, confidence_sum double"
 
@@ -48,10 +47,10 @@ class LookupMonitor(StreamJob):
         self._hours = area.keyed_table(_HOURS, "hour_start")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        if not self.area.has_table(_INDEX):
+        if not self.area.has_table(LOOKUP_INDEX):
             pairs = NearbyPlaces(self._snapshots).contenders()
-            self.area.replace_table(_INDEX, best_pair_by_id(pairs))
-        index = self.area.table(_INDEX)
+            store_index(self.area, best_pair_by_id(pairs))
+        index = self.area.table(LOOKUP_INDEX)
 
         def add_batch(requests: DataFrame, batch_id: int) -> None:
             added = hourly_totals(requests, index)
