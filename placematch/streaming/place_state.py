@@ -1,7 +1,8 @@
 """The latest state and the freshness of every map element.
 
-Nothing is too late to count, so the history of sightings never expires. It is therefore kept in a
-stored table, and the stream itself holds no state.
+Nothing is too late to count, so the history of sightings never expires. It is stored by hour, and
+a batch reads only the hours of its own sightings, to learn which of them are new. It then looks up
+the elements that it touches in the state table, which is indexed by id. The stream holds no state.
 """
 
 from __future__ import annotations
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from placematch.operators.skew import broadcast_if_small
-from placematch.session import materialize, union_all
+from placematch.session import in_parallel, materialize, union_all
 from placematch.sources import osm_responses
 from placematch.sources.landing import stream_landed
 from placematch.storage import WorkArea
+from placematch.storage.indexes import narrowed
 from placematch.streaming.job import StreamJob
 
 _STATES = "osm_element_states"
 _ELEMENT = ["id", "type"]
+_HOUR = "24 * unix_date(date(fetched_at)) + hour(fetched_at)"
 
 
 def reports(places: DataFrame) -> DataFrame:
@@ -40,8 +43,8 @@ class PlaceStateTracker(StreamJob):
         super().__init__(area)
         landed = stream_landed(self.spark, responses_folder, "osm_responses")
         self._reports = reports(osm_responses.flatten_responses(landed))
-        self._states = area.keyed_table(_STATES, *_ELEMENT)
-        self._sightings = area.keyed_table("osm_sightings", *_ELEMENT, "fetched_at")
+        self._states = area.keyed_table(_STATES, *_ELEMENT, indexed_by="id")
+        self._sightings = area.history("osm_sightings", part=_HOUR)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         return {_STATES: self._reports.writeStream.foreachBatch(self._add_batch)}
@@ -52,17 +55,23 @@ class PlaceStateTracker(StreamJob):
         return states.select(*_ELEMENT, "first_seen", "last_seen", "sightings", "latest.state.*")
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Sightings are counted from their table, so repeating a batch changes nothing."""
+        """Only earlier batches count as history, so repeating a batch changes nothing."""
         batch = materialize(batch)
-        self._sightings.merge(batch.select(*_ELEMENT, "latest.fetched_at").distinct(), batch_id)
-        touched = broadcast_if_small(batch.select(*_ELEMENT).distinct())
-        sightings, *earlier = (
-            table.read().join(touched, _ELEMENT, "left_semi")
-            for table in (self._sightings, self._states)
-            if table.exists()
+        sightings = materialize(batch.select(*_ELEMENT, "latest.fetched_at").distinct())
+        new = sightings.subtract(self._sightings.before(sightings, batch_id))
+        counted = new.selectExpr(
+            *_ELEMENT, "NULL first_seen", "NULL last_seen", "1L sightings", "NULL latest"
+        )
+        parts = [batch.withColumn("sightings", F.lit(0)), counted]
+        if self._states.exists():
+            touched = materialize(sightings.select(*_ELEMENT).distinct())
+            stored = narrowed(self._states.read(), touched, "id")
+            parts.append(stored.join(broadcast_if_small(touched), _ELEMENT, "left_semi"))
+        folds = {"first_seen": F.min, "last_seen": F.max, "sightings": F.sum, "latest": F.max}
+        states = union_all(parts).groupBy(*_ELEMENT)
+        states = states.agg(*(fold(name).alias(name) for name, fold in folds.items()))
+        in_parallel(
+            self.spark,
+            lambda: self._states.merge(states, batch_id),
+            lambda: self._sightings.add(sightings, batch_id),
         )
-        extremes = {"first_seen": F.min, "last_seen": F.max, "latest": F.max}
-        states = union_all([batch, *earlier]).groupBy(*_ELEMENT)
-        states = states.agg(*(pick(name).alias(name) for name, pick in extremes.items()))
-        counts = sightings.groupBy(*_ELEMENT).agg(F.count("*").alias("sightings"))
-        self._states.merge(states.join(counts, _ELEMENT), batch_id)

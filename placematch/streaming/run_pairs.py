@@ -1,4 +1,9 @@
-"""Pairs of the two sources' places per fetch run, from two streams that land in any order."""
+"""Pairs of the two sources' places per fetch run, from two streams that land in any order.
+
+A pair must appear however late its second half comes, so a stream join could never forget an
+entry. The entries are kept in a stored history instead, a folder per run. A batch reads only the
+runs that it has entries of, and the stream itself holds no state.
+"""
 
 from __future__ import annotations
 
@@ -11,65 +16,57 @@ from pyspark.sql.streaming import DataStreamWriter
 from placematch.functions.geo import kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.matching.pairs import with_scores
-from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, feature, fsq_layout, osm_layout
+from placematch.matching.places import FSQ_ID, OSM_ID, feature, fsq_layout, osm_layout
 from placematch.operators.spatial_join import RadiusJoin, prefixed
+from placematch.session import in_parallel, materialize, small_frame
 from placematch.sources.fsq_pages import flatten_pages
 from placematch.sources.landing import stream_landed
 from placematch.sources.osm_responses import flatten_responses
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 
-DEFAULT_LANES = 8
-
 _PAIRS = "run_pairs"
+_PAIR_SCHEMA = """
+    run_id bigint, page_id bigint, fsq_entry_no int, response_id bigint, osm_entry_no int,
+    fsq_id string, osm_type string, osm_id bigint, distance_km double, score double
+"""
+_SHARED = ["run_id", "entry_no", "fetched_at", "lat", "lon", *SCORE_FEATURES]
+_OWN = {"fsq": ["page_id", *FSQ_ID], "osm": ["response_id", *OSM_ID]}
 
 
-def pair_within_runs(
-    fsq_entries: DataFrame,
-    osm_entries: DataFrame,
-    threshold_m: float = DEFAULT_THRESHOLD_M,
-    forget_after: timedelta | None = None,
-    lanes: int = DEFAULT_LANES,
-) -> DataFrame:
-    """Scored pairs of nearby flattened entries that share a ``run_id``.
+def run_entries(fsq_entries: DataFrame, osm_entries: DataFrame) -> DataFrame:
+    """The flattened entries of both sources that can be in a pair, with their score features."""
+    keep = "run_id", "entry_no", "fetched_at"
+    layouts = {
+        "fsq": fsq_layout(fsq_entries.where("id IS NOT NULL"), "page_id", *keep),
+        "osm": osm_layout(osm_entries, "response_id", *keep),
+    }
+    fsq, osm = (
+        rows.select("source", *_OWN[source], *map(feature, _SHARED))
+        for source, rows in layouts.items()
+    )
+    return fsq.unionByName(osm, allowMissingColumns=True).dropna(subset=["run_id", "lat"])
 
-    The join is keyed by run and grid cell, so even a huge run spreads over all state partitions.
-    A stream cannot know its crowded cells beforehand, so every cell is split into ``lanes``: a
-    feed entry takes one of them, and a map entry is kept in all. Keep their number on restarts.
 
-    By default entries are kept for ever, and a pair appears however late its second half comes.
-    ``forget_after`` bounds the state: entries fetched further apart than that are not paired,
-    and those that land later than that may be ignored.
-    """
+def new_pairs(arrived: DataFrame, earlier: DataFrame, threshold_m: float) -> DataFrame:
+    """The scored pairs within runs of stored ``run_entries`` of which at least one has arrived."""
 
-    def side(layout: DataFrame, source: str, origin: str, ids: list[str]) -> DataFrame:
-        columns = map(feature, ["run_id", origin, "entry_no", *ids, "lat", "lon", *SCORE_FEATURES])
-        entries = layout.select(*columns, F.col("fetched_at").cast("timestamp").alias("time"))
-        entries = prefixed(entries, source, "run_id", origin)
-        if forget_after is None:
-            return entries.drop(f"{source}_time")
-        return entries.withWatermark(f"{source}_time", f"{forget_after.total_seconds()} seconds")
+    def side(entries: DataFrame, source: str) -> DataFrame:
+        own = entries.where(F.col("source") == source).select(*_OWN[source], *_SHARED)
+        return prefixed(own, source, "run_id", *_OWN[source])
 
-    keep = "run_id", "entry_no", "fetched_at"
-    fsq = fsq_layout(fsq_entries.where("id IS NOT NULL"), "page_id", *keep)
-    osm = osm_layout(osm_entries, "response_id", *keep)
-    join = RadiusJoin(kilometres(threshold_m), "fsq", "osm", ("run_id",))
-    visits = join.visits(side(fsq, "fsq", "page_id", FSQ_ID))
-    visits = visits.withColumn("lane", F.expr(f"pmod(hash(page_id, fsq_entry_no), {lanes})"))
-    homes = join.homes(side(osm, "osm", "response_id", OSM_ID))
-    homes = homes.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
-    candidates = visits.join(homes, [*join.keys, "lane"])
-    if forget_after is not None:
-        fsq_time, gap = F.col("fsq_time"), F.lit(forget_after)
-        candidates = candidates.where(F.col("osm_time").between(fsq_time - gap, fsq_time + gap))
-    return with_scores(join.within_radius(candidates), join.radius_km).select(
-        *["run_id", "page_id", "fsq_entry_no", "response_id", "osm_entry_no"],
-        *[*PAIR_ID, "distance_km", "score"],
-    )
+    join, known = RadiusJoin(kilometres(threshold_m), *_OWN, ("run_id",)), arrived.union(earlier)
+    crowded = join.crowded_cells(side(known, "fsq"), side(known, "osm"))
+    of_new_feed = join.pairs(side(arrived, "fsq"), side(known, "osm"), crowded)
+    of_old_feed = join.pairs(side(earlier, "fsq"), side(arrived, "osm"), crowded)
+    return with_scores(of_new_feed.unionByName(of_old_feed), join.radius_km)
 
 
 class RunPairer(StreamJob):
-    """Appends the pairs of ``pair_within_runs`` to a table as both halves become known."""
+    """Appends the nearby pairs of each fetch run to a table as both halves become known.
+
+    With ``forget_after``, entries that were fetched further apart than that are not paired.
+    """
 
     def __init__(
         self,
@@ -78,19 +75,34 @@ class RunPairer(StreamJob):
         responses_folder: str,
         threshold_m: float = DEFAULT_THRESHOLD_M,
         forget_after: timedelta | None = None,
-        lanes: int = DEFAULT_LANES,
     ):
         super().__init__(area)
-        self._pairs = pair_within_runs(
+        self._threshold_m, self._forget_after = threshold_m, forget_after
+        self._history = area.history("run_entries", part="run_id")
+        self._entries = run_entries(
             flatten_pages(stream_landed(self.spark, pages_folder, "fsq_pages")),
             flatten_responses(stream_landed(self.spark, responses_folder, "osm_responses")),
-            threshold_m,
-            forget_after,
-            lanes,
         )
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        return {_PAIRS: self._append_to(_PAIRS, self._pairs)}
+        return {_PAIRS: self._entries.writeStream.foreachBatch(self._add_batch)}
 
     def result(self) -> DataFrame:
-        return self._appended(_PAIRS, self._pairs.schema)
+        return self.area.feed(_PAIRS).drop("batch_no") if self.area.has_feed(_PAIRS) else self._none
+
+    @property
+    def _none(self) -> DataFrame:
+        return small_frame(self.spark, [], _PAIR_SCHEMA)
+
+    def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch.distinct())
+        earlier = materialize(self._history.before(batch, batch_id))
+        pairs = new_pairs(batch, earlier, self._threshold_m)
+        if self._forget_after is not None:
+            gap = F.abs(F.col("fsq_fetched_at") - F.col("osm_fetched_at"))
+            pairs = pairs.where(gap <= self._forget_after)
+        in_parallel(
+            self.spark,
+            lambda: self.area.append_batch(_PAIRS, pairs.select(self._none.columns), batch_id),
+            lambda: self._history.add(batch, batch_id),
+        )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 from itertools import product
 from pathlib import Path
 
@@ -103,11 +103,46 @@ def test_either_side_of_a_pair_may_come_first(area, tmp_path, forget_after):
     assert deliver([page(2, 1, entry("a"), run_id=2)], late) == expected
 
 
+def spoil(area, history: str, part: int) -> None:
+    """Make the files of one part of a history unreadable, so that any read of them fails."""
+    files = list(Path(area.root.path).rglob(f"{history}/*={part}/*.parquet"))
+    assert files
+    for file in files:
+        file.write_text("made-up damage")
+
+
+def test_a_batch_of_pairs_reads_only_its_own_runs_and_counts_once(area, tmp_path):
+    def deliver(feed_pages: list, responses: list) -> list[tuple]:
+        folders = land(tmp_path / "pages", *feed_pages), land(tmp_path / "map", *responses)
+        return caught_up(streaming.RunPairer(area, *folders), "page_id", "response_id")
+
+    pages = [page(run, 0, entry("a"), run_id=run) for run in (1, 2, 3)]
+    assert deliver(pages, [response(1, 0, element(7), run_id=2)]) == [(2, 1)]
+    forget_last_commit(area)
+    assert deliver([], []) == [(2, 1)]
+    for run in (1, 3):
+        spoil(area, "run_entries", run)
+    late = [page(4, 9_000, entry("b"), run_id=2)], [response(2, -9_000, element(8), run_id=2)]
+    assert deliver(*late) == [(2, 1), (2, 2), (4, 1), (4, 2)]
+    assert not list(Path(area.root.path).rglob("state"))
+
+
+def test_a_batch_of_sightings_reads_only_its_own_hours(area, inbox):
+    def sightings(*responses: dict) -> list[tuple]:
+        return caught_up(streaming.PlaceStateTracker(area, land(inbox, *responses)), "sightings")
+
+    assert sightings(*(response(at, at, element(1)) for at in range(3))) == [(3,)]
+    first_hour = (hour(0) - datetime(1970, 1, 1)) // timedelta(hours=1)
+    for at in (0, 2):
+        spoil(area, "osm_sightings", first_hour + at)
+    assert sightings(response(3, 1, element(1)), response(4, 1.5, element(1))) == [(4,)]
+
+
 def test_a_stack_in_one_run_is_paired_by_several_tasks(area, tmp_path):
-    pages = land(tmp_path / "pages", page(1, 0, *(entry(f"f{n}") for n in range(50))))
+    pages = land(tmp_path / "pages", page(1, 0, *(entry(f"f{n}") for n in range(12_000))))
     responses = land(tmp_path / "map", response(1, 0, *map(element, range(30))))
     job = streaming.RunPairer(area, pages, responses)
-    assert caught_up(job, "fsq_entry_no", "osm_id") == list(product(range(50), range(30)))
+    assert caught_up(job, "fsq_entry_no", "osm_id") == list(product(range(12_000), range(30)))
     assert job.result().selectExpr("input_file_name()").distinct().count() >= 3
 
 
