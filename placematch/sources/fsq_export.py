@@ -4,21 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from placematch.errors import BadInputError
 from placematch.functions.text import decimal_number, non_empty
-from placematch.session import task_count
+from placematch.sources.csv_records import read_csv_columns
 from placematch.sources.tables import column_names
 
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 _QUOTED = r"""(?:'[^'\\]*+(?:\\.[^'\\]*+)*+'|"[^"\\]*+(?:\\.[^"\\]*+)*+")"""
 
 
@@ -30,28 +20,8 @@ _LABEL_LIST = rf"(?s)\A\s*+(?:{_list_of(_QUOTED)}|{_list_of(_list_of(_QUOTED))})
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The needed columns of one CSV file or a folder of them, all declared as text.
-
-    Columns are found by their header, in any order and among any others. A file whose header
-    differs from the first one's fails the read instead of shifting its cells.
-
-    Cells may hold line breaks, so only one task can cut a file into rows. The rows are dealt out
-    straight afterwards, and everything else runs on the whole cluster.
-    """
-    options = CSV_OPTIONS | _row_ending(spark, path)
-    header = spark.read.options(**options).csv(path).columns
-    needed = column_names("fsq_export")
-    if missing := [name for name in needed if name not in header]:
-        raise BadInputError(f"the export at {path} lacks the columns {', '.join(missing)}")
-    schema = StructType([StructField(name, StringType()) for name in header])
-    cells = spark.read.schema(schema).options(**options, enforceSchema="false").csv(path)
-    return cells.select(*needed).repartition(task_count(cells))
-
-
-def _row_ending(spark: SparkSession, path: str) -> dict[str, str]:
-    """Declare CRLF if the header ends with it. A guessed CRLF would be changed inside cells too."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return {"lineSep": "\r\n"} if header and header.value.endswith("\r") else {}
+    """The needed columns of an export, which is one CSV file or a folder of them."""
+    return read_csv_columns(spark, path, column_names("fsq_export"))
 
 
 def flatten_labels(labels: Column) -> Column:
