@@ -1,8 +1,6 @@
 """Extracts the article of each web page with a wrapper inferred from all pages of its host.
 
-A wrapper (see ``wrappers``) knows for every slot of a site how much text it usually holds, how
-much of that is links, and whether it ever changes. That tells the article from its surroundings
-even on a page where the article is short and the comments are long.
+``wrappers`` describes what a wrapper is, and ``articles`` how a page is read with it.
 
 A wrapper is learnt and stored in parts, one for each named element. Every task aligns the pages
 that it happens to read, and each part is merged on its own in two steps, so neither a host's pages
@@ -12,7 +10,6 @@ wrappers are too large to broadcast.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -20,19 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placematch.llm.articles import article_by_parts
 from placematch.llm.frames import extend_blocks, set_aside
-from placematch.llm.html_tokens import HEADINGS, TextBlock
 from placematch.llm.urls import host_of
 from placematch.llm.words import utf8
 from placematch.llm.wrappers import (
-    TEXT,
     Node,
-    align,
     cut_into_parts,
     decode,
     encode,
     generalise,
     page_expression,
+    size_of,
 )
 from placematch.operators.skew import broadcast_if_small, lookup_join
 from placematch.session import materialize
@@ -46,26 +42,6 @@ _NODES_PER_TASK = 200_000
 _MERGE_LANES = 64
 _WRAPPERS = "host string, part bigint, wrapper binary"
 
-# Least share of a page's prose in an article found by its title, and in one found by its bulk.
-_BESIDE_TITLE = 0.25
-_BULK = 0.6
-# Longest line that can be the name or date on a comment.
-_SIGNATURE_CHARS = 60
-_ARTICLE_STRUCTURE = frozenset("h1 h2 h3 figure pre table".split())
-
-_MONTH = (
-    "(?:jan(?:uary)?|feb(?:ruary)?|mar(?:ch)?|apr(?:il)?|may|june?|july?|aug(?:ust)?"
-    "|sep(?:t|tember)?|oct(?:ober)?|nov(?:ember)?|dec(?:ember)?)"
-)
-_DAY = r"\d\d?(?:st|nd|rd|th)?"
-_DATE = (
-    rf"(?i:\b(?:{_DAY}\.? {_MONTH}|{_MONTH}\.? {_DAY}|\d{{4}}-\d\d-\d\d|\d\d?[./]\d\d?[./]\d{{4}}"
-    r"|(?:\d+|an?) (?:minute|hour|day|week|month|year)s? ago)\b)"
-)
-_AUTHOR = re.compile(rf"^@\w+$|^[Pp]osted (?:by|on) |\b(?:says|wrote):$|\w ?[,|·] {_DATE}")
-# Sections are headed like this too ("3 May", "By Train"), so it counts only outside headings.
-_DATE_OR_BYLINE = re.compile(rf"{_DATE}|^[Bb]y [A-Z@]")
-
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
     """The ``wrapper`` of each ``part`` of each ``host``, aligned from the ``html`` of all pages."""
@@ -74,7 +50,7 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     # A task that is run again must send its wrappers the same way, whatever order its pages have.
     wrappers = wrappers.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
     for keys in (["host", "part", "lane"], ["host", "part"]):
-        together = wrappers.repartition(*keys).sortWithinPartitions("host", "part", "wrapper")
+        together = wrappers.repartition(*keys).sortWithinPartitions("host", "part")
         wrappers = together.mapInArrow(_merge_stored, _WRAPPERS)
     return wrappers
 
@@ -87,7 +63,9 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     blocks are joined by line feeds. The text is empty for null html or a page without an article.
 
     ``wrappers`` are inferred from the pages unless stored ones are given. A page whose ``url`` is
-    null, or has no host with a wrapper, is judged on its own. Repeated rows are each returned.
+    null, or has no host with a wrapper, is judged on its own. Repeated rows are each returned,
+    and of two equally good regions of a page the first is taken. No text depends on the order or
+    the partitioning of the pages.
     """
     rows, restore = set_aside(pages, url="string", html="string")
     wrappers = materialize(infer_wrappers(rows)) if wrappers is None else wrappers
@@ -96,44 +74,22 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     def extract(block: pa.RecordBatch) -> dict:
         wrapper_of, texts = lru_cache(maxsize=4096)(decode), []
         for html, stored in zip(utf8(block["text"]), block["parts"]):
-            page, known = page_expression(_decoded(html), keep_text=True), _by_address(stored)
-            uncut = [(node, node.children) for node in page.walk()]
-            for address, part in cut_into_parts(page).items():
-                if address in known:
-                    _adopt_statistics(part, wrapper_of(known[address]))
-            for node, children in uncut:
-                node.children = children
-            texts.append(_article_of(page))
+            known = _by_address(stored)
+            texts.append(
+                article_by_parts(_decoded(html), lambda at: known.get(at) and wrapper_of(known[at]))
+            )
         return {"text": pa.array(texts, pa.string())}
 
     rows = _with_parts(rows, wrappers)
     return restore(extend_blocks(rows, extract, "text string", drop=["host", "parts"]))
 
 
-def article_text(html: str | None, wrapper: Node | None = None) -> str:
-    """The article of one page, located with its site's wrapper if there is one."""
-    page = page_expression(html, keep_text=True)
-    if wrapper:
-        _adopt_statistics(page, wrapper)
-    return _article_of(page)
-
-
-def _article_of(page: Node) -> str:
-    _prune_furniture(page, _prose(page))
-    _prune_comments(page)
-    path = _path_to_title(page)
-    region = _article_region(page, path)
-    slots = [*_content_slots(region, region), *(path[-1].walk() if path else ())]
-    blocks = {block.number: block.text for slot in slots for block in slot.blocks}
-    return "\n".join(text for _, text in sorted(blocks.items()))
-
-
 def _decoded(html: bytes | None) -> str:
     return (html or b"").decode("utf-8-sig", errors="replace")
 
 
 def _parts_of(html: bytes | None) -> dict[int, Node]:
-    return cut_into_parts(page_expression(_decoded(html), keep_text=False))
+    return cut_into_parts(page_expression(_decoded(html)))
 
 
 def _merge_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,7 +116,7 @@ def _merge(parts: Iterable[tuple[tuple[str, int], Node]]) -> Iterator[pa.RecordB
         if key in wrappers:
             added = generalise(wrappers[key], part)
         else:
-            wrappers[key], added = part, sum(1 for _ in part.walk())
+            wrappers[key], added = part, size_of(part)
         held, previous = held + added, key
     if wrappers:
         yield _as_batch(wrappers)
@@ -205,130 +161,3 @@ def _join_parts(rows: DataFrame, wrappers: DataFrame, on: list[str]) -> DataFram
 def _by_address(stored: pa.ListScalar) -> dict[int, bytes]:
     columns = stored.values.flatten() if stored.is_valid else ()
     return dict(zip(*(column.to_pylist() for column in columns)))
-
-
-def _adopt_statistics(node: Node, wrapper: Node) -> None:
-    """Describe each part of a page by what its whole site puts there."""
-    node.pages, node.chars, node.link_chars = wrapper.pages, wrapper.chars, wrapper.link_chars
-    node.repeated |= wrapper.repeated
-    if node.digest == wrapper.digest:
-        node.witnesses = wrapper.witnesses
-    for own, known in align(node.children, wrapper.children):
-        if own and known:
-            _adopt_statistics(own, known)
-
-
-def _prose(node: Node) -> float:
-    """Characters per page under a node that are neither links nor the same on every page."""
-    slots = (slot for slot in node.walk() if slot.chars and not slot.is_constant)
-    return sum((slot.chars - slot.link_chars) / slot.pages for slot in slots)
-
-
-def _prune_furniture(node: Node, page_prose: float, in_article: bool = False) -> None:
-    """Drop what is marked as furniture, unless the article or its title lies inside it."""
-    kept = []
-    for child in node.children:
-        if child.is_furniture:
-            landmarks = {inner.tag: inner for inner in child.walk() if inner.tag in ("h1", "main")}
-            if not landmarks:
-                continue
-            if "main" not in landmarks and not _holds_article(child, landmarks["h1"], page_prose):
-                kept.extend([landmarks["h1"]] if in_article else [])
-                continue
-        _prune_furniture(child, page_prose, in_article or child.tag in ("article", "main"))
-        kept.append(child)
-    node.children = kept
-
-
-def _prune_comments(page: Node) -> None:
-    """Drop unmarked comments: signed records that repeat, once title and paragraphs are past.
-
-    Steps and questions have the same shape, so inside the declared article a record is a comment
-    only if it names an author or a date.
-    """
-    seen: set[str] = set()
-    declared = "article" if any(node.tag == "article" for node in page.walk()) else "main"
-
-    def visit(node: Node, in_article: bool) -> bool:
-        if "p" in seen and _is_signed_record(node, in_article):
-            return False
-        if node.tag == "h1" or (node.tag == "p" and seen and _prose(node) > _SIGNATURE_CHARS):
-            seen.add(node.tag)
-        in_article |= node.tag == declared
-        node.children = [child for child in node.children if visit(child, in_article)]
-        return True
-
-    visit(page, False)
-
-
-def _is_signed_record(node: Node, in_article: bool) -> bool:
-    """Whether a repeated element always starts with a short line that is no section heading."""
-    if not node.repeated or node.tag not in ("div", "article"):
-        return False
-    slots = [inner.blocks for inner in node.walk() if inner.blocks]
-    if len(slots) == 1 and any(child.repeated for child in node.children):
-        # A signature that is marked up like the text after it shares that text's slot.
-        slots = [slots[0][0::2], slots[0][1::2]] if len(slots[0]) % 2 == 0 else []
-    is_structured = any(inner.tag in _ARTICLE_STRUCTURE for inner in node.walk())
-    is_signed = len(slots) > 1 and all(len(line.text) <= _SIGNATURE_CHARS for line in slots[0])
-    if is_signed and in_article:
-        is_signed = any(all(map(_names_author_or_date, lines)) for lines in slots[:-1])
-    return is_signed and not is_structured
-
-
-def _names_author_or_date(line: TextBlock) -> bool:
-    if len(line.text) > _SIGNATURE_CHARS or line.text.endswith("?"):
-        return False
-    patterns = [_AUTHOR] if line.tag in HEADINGS else [_AUTHOR, _DATE_OR_BYLINE]
-    return any(pattern.search(line.text) for pattern in patterns)
-
-
-def _holds_article(node: Node, title: Node, page_prose: float, share: float = 0.5) -> bool:
-    return _prose(node) - _prose(title) > share * (page_prose - _prose(title))
-
-
-def _path_to_title(node: Node) -> list[Node]:
-    """The nodes down to the first ``h1`` that changes from page to page, if there is one."""
-    if node.tag == "h1" and _prose(node):
-        return [node]
-    return next(([node, *path] for path in map(_path_to_title, node.children) if path), [])
-
-
-def _article_region(page: Node, to_title: list[Node]) -> Node:
-    """The declared article; else the least that holds title and prose; else the bulk of prose."""
-    total = _prose(page)
-    for node in reversed(to_title):
-        if node.tag == "article":
-            return node
-    articles = (node for node in page.walk() if node.tag == "article")
-    declared = max(articles, key=_prose, default=None)
-    if declared and _prose(declared) >= _BESIDE_TITLE * total:
-        return declared
-    for node in reversed(to_title):
-        if _holds_article(node, to_title[-1], total, _BESIDE_TITLE):
-            return node
-    region = next((node for node in page.walk() if node.tag == "main"), page)
-    while region.children and not any(map(_is_running_text, region.children)):
-        heaviest = max(region.children, key=_prose)
-        if _prose(heaviest) <= _BULK * _prose(region):
-            break
-        region = heaviest
-    return region
-
-
-def _is_running_text(node: Node) -> bool:
-    if node.is_group:
-        return any(map(_is_running_text, node.children))
-    return (node.tag in (TEXT, "p") or node.tag in HEADINGS) and _prose(node) > 0
-
-
-def _content_slots(node: Node, region: Node) -> Iterator[Node]:
-    """The slots under a node, less lists of links and text that most of the site's pages repeat."""
-    for child in node.children:
-        if child.label != TEXT:
-            yield from _content_slots(child, region)
-        elif node.tag in HEADINGS:
-            yield child
-        elif not (child.is_constant and 2 * child.pages > region.pages and _prose(region)):
-            if node.tag == "p" or 2 * child.link_chars <= child.chars:
-                yield child

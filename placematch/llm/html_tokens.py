@@ -7,21 +7,33 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
+from placematch.llm.furniture import (
+    BLOCK_MARKS,
+    INLINE_MARKS,
+    LIKELY,
+    PERHAPS,
+    SURELY,
+    UNMARKED,
+    mark_of_name,
+)
+
+TEXT = "#text"
+
 # HTML elements by their role here.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+TABLE_PARTS = frozenset("caption tbody td tfoot th thead tr".split())
 _NEVER_TEXT = "script|style|title|textarea|noscript|iframe|noembed|noframes"
-_FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav template".split())
-_FURNITURE_INLINE = frozenset("audio button canvas label object select svg video".split())
 _CONTAINERS = frozenset(
-    "address article blockquote caption center dd details div dl dt fieldset figcaption figure"
-    " hgroup li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
+    "address article blockquote center dd details div dl dt fieldset figcaption figure hgroup li"
+    " main ol p pre section summary table ul".split()
 )
 _BREAKS = frozenset("body br head hr html".split())
 _EMPTY = frozenset("area base col embed img input link meta param source track wbr".split())
-_BLOCKS = HEADINGS | _FURNITURE_BLOCKS | _CONTAINERS
+_BLOCKS = HEADINGS.union(TABLE_PARTS, _CONTAINERS, BLOCK_MARKS)
 # The id of these is a link target that differs from page to page, and no part of the layout.
 _LINK_TARGETS = HEADINGS | frozenset("article blockquote dd dt figure li pre".split())
 
@@ -36,15 +48,6 @@ _ENDS_OPEN = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# Words in a class, id or role by which sites mark what is not their article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment"
-    " comments complementary consent contentinfo cookie cookies dialog footer gdpr header masthead"
-    " menu modal nav navbar navigation newsletter notice notices pager pagination popup promo"
-    " related replies reply search share sharing sidebar social sponsor sponsored subscribe"
-    " toolbar widget".split()
-)
-
 # A container is flattened if it lies this deep and has more than _INNER_LEVELS below it, unless it
 # marks furniture, a title or an article. That keeps the tree shallow enough to recurse over.
 MAX_DEPTH = 60
@@ -64,22 +67,55 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
-@dataclass
+@dataclass(slots=True)
 class TextBlock:
+    """Text in a ``tag``, with its characters outside links; none if those hold no word.
+
+    A wrapper may correct how much ``prose`` it counts for, and name the number of pages that it is
+    ``constant_on``.
+    """
+
     number: int
     tag: str
     text: str
-    link_chars: int
+    prose_chars: int
+    prose: float
+    constant_on: int = 0
+    label: str = TEXT
 
 
-@dataclass
+@dataclass(slots=True)
 class Element:
-    """A block element. ``label`` is its tag and first class or layout id, less any digits."""
+    """A block element. Its ``kind`` is its tag, unless a role says otherwise.
+
+    ``label`` is its kind, its first class or layout id less any digits, and its furniture ``mark``.
+    A wrapper may tell how many ``pages`` have it and whether it is ``repeated`` on any.
+    """
 
     tag: str
+    kind: str
     label: str
-    is_furniture: bool = False
+    mark: int = UNMARKED
     children: list[Element | TextBlock] = field(default_factory=list)
+    pages: int = 1
+    repeated: bool = False
+    prose: float = 0.0
+    kinds: set[str] | None = None
+
+    def elements(self) -> list[Element]:
+        return [child for child in self.children if isinstance(child, Element)]
+
+    def walk(self) -> Iterator[Element]:
+        """This element and all inside it, in page order."""
+        waiting = [self]
+        while waiting:
+            element = waiting.pop()
+            waiting += reversed(element.elements())
+            yield element
+
+    def blocks(self) -> Iterator[TextBlock]:
+        for child in self.children:
+            yield from child.blocks() if isinstance(child, Element) else [child]
 
 
 def read_page(html: str | None) -> tuple[Element, list[TextBlock]]:
@@ -104,13 +140,13 @@ def _flatten(root: Element, deep: list[Element]) -> None:
     """Shorten long chains of ``deep`` elements, given in page order, keeping what they mark."""
     heights, landmarks, marks = {}, {}, {}
     for element in reversed(deep):
-        own, kind = id(element), element.label.partition(".")[0]
+        own, kind = id(element), element.kind
         inner = [id(child) for child in element.children if isinstance(child, Element)]
         heights[own] = max((heights[child] + 1 for child in inner), default=0)
-        landmarks[own] = frozenset({kind} & {"h1", "main"}).union(*map(landmarks.get, inner))
-        # Furniture around a landmark may be kept, so it cannot stand for the furniture inside it.
         role = kind if kind in ("article", "h1", "main") else None
-        marks[own] = role, landmarks[own] if element.is_furniture else None
+        landmarks[own] = frozenset([role]).union(*map(landmarks.get, inner))
+        # Furniture around a landmark may be kept, so it cannot stand for the furniture inside it.
+        marks[own] = role, (element.mark, landmarks[own]) if element.mark else None
 
     def shorten(parent: Element, in_force: set) -> None:
         waiting, parent.children = parent.children[::-1], []
@@ -129,39 +165,50 @@ def _flatten(root: Element, deep: list[Element]) -> None:
 
 class _Reader:
     def __init__(self):
-        self.stack, self.blocks, self.deep, self._open = [Element("", "")], [], [], Counter()
-        self._parts, self._link_chars, self._in_link, self._muted = [], 0, False, []
+        self.stack, self.blocks, self.deep, self._open = [Element("", "", "")], [], [], Counter()
+        self._parts, self._unlinked, self._in_link = [], [], False
+        # The inline furniture whose text is being skipped, and how often its tag is open.
+        self._muting_tag, self._muted = "", 0
 
     def add_text(self, text: str) -> None:
         if not self._muted:
             # A reference of thousands of digits would exceed what int() accepts.
             text = unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
             self._parts.append(text)
-            self._link_chars += len(text.strip()) if self._in_link else 0
+            if not self._in_link:
+                self._unlinked.append(text)
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            parent, link_chars = self.stack[-1], min(self._link_chars, len(text))
-            self.blocks.append(TextBlock(len(self.blocks), parent.tag, text, link_chars))
+            parent, chars = self.stack[-1], len(text)
+            if len(self._unlinked) < len(self._parts):
+                unlinked = " ".join("".join(self._unlinked).split())
+                chars = len(unlinked) if any(map(str.isalnum, unlinked)) else 0
+            self.blocks.append(TextBlock(len(self.blocks), parent.tag, text, chars, chars))
             parent.children.append(self.blocks[-1])
-        self._parts, self._link_chars, self._muted = [], 0, []
+        self._parts, self._unlinked, self._muted, self._open["code"] = [], [], 0, 0
 
     def open(self, tag: str, attributes: str) -> None:
+        # Highlighters name the parts of a listing "comment", "header" and so on.
+        in_listing = bool(self._open["pre"] or self._open["code"])
         if tag in _BREAKS:
             self.end_block()
         elif tag in _BLOCKS:
             self.end_block()
             while self.stack[-1].tag == "p" or self.stack[-1].tag in _ENDS_OPEN.get(tag, ()):
                 self._pop()
-            self.stack.append(_element(tag, attributes))
+            self.stack.append(_element(tag, attributes, in_listing))
             self.stack[-2].children.append(self.stack[-1])
             self._open[tag] += 1
             if len(self.stack) > MAX_DEPTH:
                 self.deep.append(self.stack[-1])
-        elif tag not in _EMPTY and not attributes.endswith(('"/', "'/", " /")):
+        elif tag not in _EMPTY and not f" {attributes}".endswith(('"/', "'/", " /")):
             self._in_link |= tag == "a"
-            if self._muted or _element(tag, attributes).is_furniture:
-                self._muted.append(tag)
+            self._open["code"] |= tag == "code"
+            if self._muted:
+                self._muted += tag == self._muting_tag
+            elif _element(tag, attributes, in_listing).mark >= LIKELY:
+                self._muting_tag, self._muted = tag, 1
 
     def close(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _BREAKS:
@@ -171,9 +218,9 @@ class _Reader:
                     pass
             return
         self._in_link &= tag != "a"
-        if tag in self._muted[-MAX_DEPTH:]:
-            while self._muted.pop() != tag:
-                pass
+        self._open["code"] &= tag != "code"
+        if self._muted and tag == self._muting_tag:
+            self._muted -= 1
 
     def _pop(self) -> Element:
         self._in_link = False
@@ -181,17 +228,20 @@ class _Reader:
         return self.stack.pop()
 
 
-def _element(tag: str, attributes: str) -> Element:
-    is_furniture = tag in _FURNITURE_BLOCKS or tag in _FURNITURE_INLINE
+def _element(tag: str, attributes: str, in_listing: bool) -> Element:
+    mark = BLOCK_MARKS.get(tag) or INLINE_MARKS.get(tag, UNMARKED)
     if not attributes:
-        return Element(tag, tag, is_furniture)
+        return Element(tag, tag, tag, mark)
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".split()
     words = [[word.lower() for word in _NAME_PART.findall(name)] for name in names]
     # The id of a heading usually repeats its text, which may well be "Related work".
-    is_named_so = tag not in HEADINGS and any(map(_FURNITURE_WORDS.intersection, words))
-    is_hidden = "hidden" in values or _INVISIBLE.search(values.get("style", "")) is not None
+    said = UNMARKED if tag in HEADINGS or in_listing else max(map(mark_of_name, words), default=0)
+    if said == LIKELY and tag in TABLE_PARTS:
+        said = PERHAPS
+    if "hidden" in values or _INVISIBLE.search(values.get("style", "")):
+        said = SURELY
     kind = values["role"] if values.get("role") in ("main", "article") else tag
     is_named = words and (kind not in _LINK_TARGETS or values.get("class", "").strip())
-    label = f"{kind}.{'-'.join(words[0])[:40]}" if is_named else kind
-    return Element(tag, label, is_furniture or is_named_so or is_hidden)
+    label = f"{kind}.{'-'.join(words[0])}" if is_named else kind
+    return Element(tag, kind, label + "!" * said, max(mark, said))

@@ -1,227 +1,226 @@
 """Union-free regular expressions over page structure, inferred by alignment (Crescenzi, 2001).
 
 An expression is a sequence of elements, text slots and groups, each of which may be optional or
-repeated; there are no alternatives. A page is an expression too, once its adjacent repeats are
-folded. Aligning two expressions makes whatever only one of them has optional, and turns text that
-differs into a variable slot. Doing so for all pages of a site yields its *wrapper*.
+repeated; there are no alternatives. The token streams of a site's pages are aligned with it one
+after the other, and every mismatch widens it. The result is the site's *wrapper*.
+
+* Text that differs becomes a variable slot.
+* What only one of the two has becomes optional.
+* What comes back, or comes in another order, becomes a repeated group with all that lies between.
+  A free mix of blocks thus ends as one group such as ``(p? h2? ul?)+``.
+
+A label therefore stands only once among its siblings (Bex et al., 2006). So there is just one way
+to align a page, the wrapper stops growing once it has seen each kind of block, and it is the same
+in whatever order and grouping the pages are merged.
 """
 
 from __future__ import annotations
 
 import json
 import zlib
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass, field
-from difflib import SequenceMatcher
+from dataclasses import dataclass, field, replace
+from itertools import pairwise
 
 import xxhash
 
-from placematch.llm.html_tokens import Element, TextBlock, read_page
+from placematch.llm.html_tokens import TEXT, Element, TextBlock, read_page
 
-TEXT = "#text"
 # Text is the site's own once pages with this many different articles agree on it.
 WITNESSES = 3
 ROOT_PART = 0
 
-_LONGEST_GROUP = 4
-_STORED = "label is_furniture optional repeated pages chars link_chars digest witnesses".split()
+_START, _END = "^", "$"
 
 
-@dataclass
+@dataclass(slots=True)
 class Node:
-    """An element, a text slot or a group, with what the pages that have it put there.
+    """An element or a text slot, with what the ``pages`` that have it put there.
 
-    ``digest`` identifies a slot's text while that is always the same, and ``witnesses`` the
-    articles it was seen with. ``blocks`` holds the text, but only in a single page's expression.
+    ``steps`` has each two labels that follow each other among an element's ``children``.
+    ``common`` has the length, by digest, of each text that a slot holds on all its pages, and
+    ``witnesses`` a few of the articles that those were seen with.
     """
 
     label: str
-    is_furniture: bool = False
-    optional: bool = False
     repeated: bool = False
     pages: int = 1
-    chars: int = 0
-    link_chars: int = 0
-    digest: int | None = None
+    prose_chars: int = 0
+    common: dict[int, int] = field(default_factory=dict)
     witnesses: list[int] = field(default_factory=list)
-    children: list[Node] = field(default_factory=list)
-    blocks: list[TextBlock] = field(default_factory=list)
-
-    @property
-    def key(self) -> str:
-        return f"{self.label}!" if self.is_furniture else self.label
-
-    @property
-    def tag(self) -> str:
-        return self.label.partition(".")[0]
+    steps: set[tuple[str, str]] = field(default_factory=set)
+    children: dict[str, Node] = field(default_factory=dict)
 
     @property
-    def is_group(self) -> bool:
-        return self.label.startswith("(")
+    def constants(self) -> dict[int, int]:
+        """The texts of a slot that belong to the site rather than to any one page."""
+        return self.common if len(self.witnesses) >= WITNESSES else {}
 
     @property
-    def is_constant(self) -> bool:
-        return self.digest is not None and len(self.witnesses) >= WITNESSES
+    def usual_prose(self) -> float:
+        """Characters per page in a slot that are neither links nor constant."""
+        return self.prose_chars / self.pages - sum(self.constants.values())
 
     def walk(self) -> Iterator[Node]:
-        waiting = [self]
-        while waiting:
-            node = waiting.pop()
-            waiting.extend(reversed(node.children))
-            yield node
+        yield self
+        for child in self.children.values():
+            yield from child.walk()
 
     def pattern(self) -> str:
-        """The expression in the usual notation, for people to read."""
-        inner = "".join(child.pattern() for child in self.children)
+        """The expression in the usual notation."""
         if self.label == TEXT:
-            inner = "#constant" if self.is_constant else TEXT
-        elif self.label and not self.is_group:
-            inner = f"<{self.label}>{inner}</{self.tag}>"
-        quantifier = ["", "?", "+", "*"][self.optional + 2 * self.repeated]
-        return f"({inner}){quantifier}" if quantifier else inner
+            return "#constant" if self.constants and not self.usual_prose else TEXT
+        inner = "".join(map(self._group_pattern, _groups(self.steps)))
+        return f"<{self.label}>{inner}</{self.label.partition('.')[0]}>" if self.label else inner
+
+    def _group_pattern(self, group: set[str]) -> str:
+        others = {step for step in self.steps if group.isdisjoint(step)}
+        is_optional, record = _END in _reached(_START, others), _as_record(group, self.steps)
+        members = [
+            (self.children[label].pattern(), (label, label) in self.steps)
+            for label in record or sorted(group)
+        ]
+        if len(members) == 1:
+            return _quantified(*members[0], is_optional)
+        body = "".join(_quantified(*member, record is None) for member in members)
+        return _quantified(body, True, is_optional)
+
+
+def page_expression(html: str | None) -> Node:
+    """The expression of one page, in which siblings with the same label are aligned."""
+    root, blocks = read_page(html)
+    titles = (block.text for block in blocks if block.tag == "h1")
+    article = digest("".join(titles) + max((block.text for block in blocks), key=len, default=""))
+
+    def align(node: Node, element: Element) -> Node:
+        seen = set()
+        node.steps.update(pairwise([_START, *(part.label for part in element.children), _END]))
+        for part in element.children:
+            if (own := node.children.get(part.label)) is None:
+                own = node.children[part.label] = Node(part.label)
+            own.repeated |= part.label in seen
+            seen.add(part.label)
+            if isinstance(part, TextBlock):
+                own.prose_chars += part.prose_chars
+                own.common[digest(part.text)], own.witnesses = part.prose_chars, [article]
+            else:
+                align(own, part)
+        return node
+
+    return align(Node(root.label), root)
+
+
+def generalise(node: Node, other: Node) -> int:
+    """Widen ``node`` until it also matches ``other``, which it consumes; count what was added."""
+    node.repeated |= other.repeated
+    node.pages += other.pages
+    node.steps |= other.steps
+    if node.label == TEXT:
+        node.prose_chars += other.prose_chars
+        shared = node.common.keys() & other.common.keys()
+        node.common = {text: min(node.common[text], other.common[text]) for text in shared}
+        node.witnesses = sorted({*node.witnesses, *other.witnesses})[: WITNESSES * bool(shared)]
+    added = 0
+    for label, theirs in other.children.items():
+        if label in node.children:
+            added += generalise(node.children[label], theirs)
+        else:
+            node.children[label], added = theirs, added + size_of(theirs)
+    return added
+
+
+def size_of(node: Node) -> int:
+    """The nodes of an expression, and the texts that they remember."""
+    return sum(1 + len(inner.common) for inner in node.walk())
+
+
+def cut_into_parts(expression: Node) -> dict[int, Node]:
+    """An expression cut apart at every element that has a name, such as a class.
+
+    A part can be aligned with its like on other pages without the rest. It leaves a nameless stub
+    behind: however many names a site has, they add parts instead of making one larger.
+    """
+    parts = {}
+
+    def cut(node: Node, address: int) -> Node:
+        if not node.children:
+            return node
+        children, stubs = {}, {}
+        for label, child in node.children.items():
+            own = address_of(label, address)
+            if is_named(label):
+                stub = stubs[label] = label.partition(".")[0] + "."
+                parts[own], children[stub] = cut(child, own), Node(stub)
+            else:
+                children[label] = cut(child, own)
+        steps = {(stubs.get(a, a), stubs.get(b, b)) for a, b in node.steps}
+        return replace(node, steps=steps, children=children)
+
+    parts[ROOT_PART] = cut(expression, ROOT_PART)
+    return parts
+
+
+def is_named(label: str) -> bool:
+    return "." in label
+
+
+def address_of(label: str, parent_address: int) -> int:
+    """A hash of all labels on the way to an element."""
+    return xxhash.xxh64_intdigest(label.encode(), parent_address) >> 1
+
+
+def digest(text: str) -> int:
+    return xxhash.xxh64_intdigest(text.encode())
 
 
 def encode(node: Node) -> bytes:
+    """The stored form, which is the same for equal expressions."""
+
     def as_list(node: Node) -> list:
-        return [*(getattr(node, name) for name in _STORED), list(map(as_list, node.children))]
+        texts = node.prose_chars, sorted(node.common.items()), node.witnesses
+        children = [as_list(node.children[label]) for label in sorted(node.children)]
+        return [node.label, node.repeated, node.pages, *texts, sorted(node.steps), children]
 
     return zlib.compress(json.dumps(as_list(node)).encode())
 
 
 def decode(stored: bytes) -> Node:
     def as_node(values: list) -> Node:
-        return Node(*values[:-1], children=list(map(as_node, values[-1])))
+        *plain, common, witnesses, steps, children = values
+        children = {child.label: child for child in map(as_node, children)}
+        return Node(*plain, dict(common), witnesses, set(map(tuple, steps)), children)
 
     return as_node(json.loads(zlib.decompress(stored)))
 
 
-def page_expression(html: str | None, keep_text: bool) -> Node:
-    """The expression of one page."""
-    root, blocks = read_page(html)
-    titles = (block.text for block in blocks if block.tag == "h1")
-    article = _digest("".join(titles) + max((block.text for block in blocks), key=len, default=""))
-
-    def convert(part: Element | TextBlock) -> Node:
-        if isinstance(part, Element):
-            children = _fold_repeats(list(map(convert, part.children)))
-            return Node(part.label, part.is_furniture, children=children)
-        slot = Node(TEXT, chars=len(part.text), link_chars=part.link_chars, witnesses=[article])
-        slot.digest, slot.blocks = _digest(part.text), [part] if keep_text else []
-        return slot
-
-    return convert(root)
-
+def _reached(start: str, steps: set[tuple[str, str]]) -> set[str]:
+    reached = {start}
+    while further := {after for before, after in steps if before in reached} - reached:
+        reached |= further
+    return reached
 
-def cut_into_parts(page: Node) -> dict[int, Node]:
-    """Cut an expression apart, in place, at every element that has a name such as a class.
 
-    A part's address is a hash of the names that lead to it, so it can be aligned with its like on
-    other pages without the rest. It leaves a nameless stub behind: however many names a site has,
-    they add parts instead of making one larger.
-    """
-    parts = {ROOT_PART: page}
+def _groups(steps: set[tuple[str, str]]) -> list[set[str]]:
+    """The sets of labels that can each come after the others, in the order in which they occur."""
+    groups = defaultdict(set)
+    for label in sorted({after for _, after in steps} - {_END}):
+        groups[frozenset(_reached(label, steps))].add(label)
+    return [groups[ahead] for ahead in sorted(groups, key=len, reverse=True)]
 
-    def cut(node: Node, address: int, seen: Counter) -> Node:
-        if "." not in node.label:
-            node.children = [cut(child, address, seen) for child in node.children]
-            if node.is_group:
-                node.label = _group(node.children).label
-            return node
-        seen[node.key] += 1
-        own = xxhash.xxh64_intdigest(f"{node.key} {seen[node.key]}".encode(), address) >> 1
-        parts[own], inside = node, Counter()
-        node.children = [cut(child, own, inside) for child in node.children]
-        return Node(f"{node.tag}.", node.is_furniture)
 
-    cut(page, ROOT_PART, Counter())
-    return parts
+def _as_record(group: set[str], steps: set[tuple[str, str]]) -> list[str] | None:
+    """The labels of a group in order, if every repeat has all of them in that order."""
+    inside = {(a, b) for a, b in steps if a != b and a in group and b in group}
+    record = list({b for a, b in steps if a not in group and b in group})
+    if len(record) > 1 or len(inside) > len(group):
+        return None
+    while len(record) < len(group):
+        record.append(dict(inside)[record[-1]])
+    exits = {a for a, b in steps if a in group and b not in group}
+    return record if exits == {record[-1]} else None
 
 
-def generalise(node: Node, other: Node, same_page: bool = False) -> int:
-    """Widen ``node`` until it also matches ``other``, which it consumes; count the nodes added."""
-    node.optional |= other.optional
-    node.repeated |= other.repeated
-    node.pages += 0 if same_page else other.pages
-    if node.label == TEXT:
-        node.chars += other.chars
-        node.link_chars += other.link_chars
-        node.blocks += other.blocks
-        if node.digest is None or node.digest != other.digest:
-            node.digest, node.witnesses = None, []
-        else:
-            node.witnesses = sorted({*node.witnesses, *other.witnesses})[:WITNESSES]
-        return 0
-    children, added = [], 0
-    for own, theirs in align(node.children, other.children):
-        if own and theirs:
-            added += generalise(own, theirs, same_page)
-        else:
-            added += sum(1 for _ in theirs.walk()) if theirs else 0
-            (own or theirs).optional = True
-        children.append(own or theirs)
-    node.children = children
-    return added
-
-
-def align(left: list[Node], right: list[Node]) -> Iterator[tuple[Node | None, Node | None]]:
-    """Pair up two sequences in order; a node that the other side lacks is paired with None."""
-    if _keys(left) == _keys(right):
-        yield from zip(left, right)
-        return
-    left, right = _with_groups_of(right, left), _with_groups_of(left, right)
-    for kind, a, a_end, b, b_end in SequenceMatcher(None, _keys(left), _keys(right)).get_opcodes():
-        if kind == "equal":
-            yield from zip(left[a:a_end], right[b:b_end])
-        else:
-            yield from ((node, None) for node in left[a:a_end])
-            yield from ((None, node) for node in right[b:b_end])
-
-
-def _keys(nodes: list[Node]) -> list[str]:
-    return [node.key for node in nodes]
-
-
-def _group(body: list[Node]) -> Node:
-    label = f"({_digest(' '.join(_keys(body))):x})"
-    return Node(label, pages=max(node.pages for node in body), children=body)
-
-
-def _with_groups_of(model: list[Node], nodes: list[Node]) -> list[Node]:
-    """Read what ``model`` repeats as a group in ``nodes`` too, where it stands there just once."""
-    bodies = {tuple(_keys(node.children)) for node in model if node.is_group}
-    keys, regrouped, at = tuple(_keys(nodes)), [], 0
-    while at < len(nodes):
-        sizes = (size for size in range(2, _LONGEST_GROUP + 1) if keys[at : at + size] in bodies)
-        size = next(sizes, 1)
-        regrouped.append(_group(nodes[at : at + size]) if size > 1 else nodes[at])
-        at += size
-    return regrouped
-
-
-def _fold_repeats(nodes: list[Node]) -> list[Node]:
-    """Replace adjacent repeats of up to ``_LONGEST_GROUP`` nodes by one repeated node."""
-    for size in range(1, _LONGEST_GROUP + 1):
-        if len(nodes) < 2 * size:
-            break
-        keys, folded, at = _keys(nodes), [], 0
-        while at < len(nodes):
-            end = at + size
-            while end < len(nodes) and keys[end : end + size] == keys[at : at + size]:
-                end += size
-            if end == at + size:
-                folded.append(nodes[at])
-                at += 1
-                continue
-            bodies = (nodes[start : start + size] for start in range(at, end, size))
-            first, *others = (_group(body) if size > 1 else body[0] for body in bodies)
-            for other in others:
-                generalise(first, other, same_page=True)
-            first.repeated, at = True, end
-            folded.append(first)
-        nodes = folded
-    return nodes
-
-
-def _digest(text: str) -> int:
-    return zlib.crc32(text.encode())
+def _quantified(pattern: str, is_repeated: bool, is_optional: bool) -> str:
+    quantifier = ["", "?", "+", "*"][is_optional + 2 * is_repeated]
+    return f"({pattern}){quantifier}" if quantifier else pattern

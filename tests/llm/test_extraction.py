@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from placematch.llm import extraction, queries
-from placematch.llm.extraction import article_text, extract_articles, infer_wrappers
+from placematch.llm.articles import article_text
+from placematch.llm.extraction import extract_articles, infer_wrappers
 from placematch.llm.wrappers import ROOT_PART, decode, encode, generalise, page_expression
 from placematch.session import small_frame
 from tests.llm.support import (
@@ -29,7 +30,7 @@ SOUP += '<>"=ab'
 
 
 def wrapper_of(*pages: str):
-    wrapper, *others = (page_expression(page, keep_text=False) for page in pages)
+    wrapper, *others = map(page_expression, pages)
     for other in others:
         generalise(wrapper, other)
     return decode(encode(wrapper))
@@ -50,6 +51,114 @@ def opaque_page(rng: random.Random, paragraphs: int, comments: int) -> tuple[str
     return page, "\n".join([title, *body])
 
 
+def free_form_page(rng: random.Random, blocks: int = 30) -> tuple[str, str]:
+    """An article with its kinds of block in any order, and its text."""
+    shapes = "<p>{}</p>", "<h2>{}</h2>", "<blockquote>{}</blockquote>", "<ul><li>{}</ul>"
+    shapes += ("<ul><li><a href=/>{}</a></ul>",)
+    title, *body = (prose(rng, 8) for _ in range(blocks + 1))
+    markup = "".join(rng.choice(shapes).format(text) for text in body)
+    return f"<nav>menu</nav><article><h1>{title}</h1>{markup}</article>", "\n".join([title, *body])
+
+
+def test_a_record_of_any_length_is_folded():
+    tags = "h2 p pre blockquote address figure".split()
+    record = "".join(f"<{tag}>{{}}</{tag}>" for tag in tags)
+    assert wrapper_of(record * 3).pattern() == f"({record.replace('{}', '#text')})+"
+
+
+def test_a_free_mix_of_blocks_converges_to_one_group():
+    rng = random.Random(0)
+    pages = [free_form_page(rng)[0] for _ in range(2_000)]
+    assert wrapper_of(*pages).pattern() == wrapper_of(*pages[:200]).pattern()
+    assert wrapper_of(*pages).pattern() == (
+        "<nav>#constant</nav><article><h1>#text</h1>((<blockquote>#text</blockquote>)*"
+        "(<h2>#text</h2>)*(<p>#text</p>)*(<ul><li>#text</li></ul>)*)+</article>"
+    )
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["p", "h2", "pre", "ul"]), max_size=7), min_size=1))
+def test_a_wrapper_matches_all_its_pages_whatever_their_order(pages):
+    pages = ["".join(f"<{tag}></{tag}>" for tag in tags) for tags in pages]
+    assert all(re.fullmatch(wrapper_of(*pages).pattern(), page) for page in pages)
+    assert encode(wrapper_of(*pages)) == encode(wrapper_of(*reversed(pages)))
+
+
+def test_wrappers_and_texts_do_not_depend_on_partitioning(spark):
+    rng = random.Random(0)
+    site = [free_form_page(rng, 12) for _ in range(200)]
+    site += [opaque_page(rng, 3, n % 3) for n in range(30)]
+    rows = [(n, "http://site.example/", page) for n, (page, _) in enumerate(site)]
+    parted = [small_frame(spark, rows, PAGES).repartition(tasks) for tasks in (1, 4, 211)]
+    first, *others = (sorted(infer_wrappers(pages).collect()) for pages in parted)
+    assert others == [first, first]
+    texts = [row.text for row in sorted(extract_articles(parted[1]).collect())]
+    assert texts == [text for _, text in site]
+
+
+@pytest.mark.parametrize(
+    "around",
+    [
+        '<div class="site has-sidebar"><article><h2>T</h2>{}</article><aside>s</aside></div>',
+        '<div class="content-sidebar-wrap"><article><h2>T</h2>{}</article></div>',
+        '<div class="theme-menu-dark"><article><header><h2>T</h2>by</header>{}</article></div>',
+        "<form><nav>menu</nav><article><h2>T</h2>{}</article></form>",
+        "<form><nav>menu</nav><h2>T</h2>{}</form>",
+        '<h1>T</h1><article class="post tag-social-media">{}</article>',
+        '<h1>T</h1><article class="social-media-story">{}</article>',
+        "<h1>T</h1>{0}<div class=sidebar><article><h3>Teaser</h3>{0}{0}</article></div>",
+        "<h1>T</h1>{0}<div class=sticky-sidebar-column>{0}{0}</div>",
+        "<article><h2>T</h2>{0}</article><article><h2>U</h2>{0}</article>",
+    ],
+)
+def test_the_article_is_found_whatever_lies_around_it(around):
+    page = around.format(f"<p>{LINE}</p>")
+    assert article_text(page) == article_text(page, wrapper_of(page)) == f"T\n{LINE}"
+
+
+@pytest.mark.parametrize(
+    ("inside", "expected"),
+    [
+        ('<section id="binary-search"><p>Halve it.</section>', "Halve it."),
+        ('<table><tr class="header"><th>Year<tr><td>1999</table>', "Year\n1999"),
+        ('<p>The <span class="search-highlight">red</span> fox', "The red fox"),
+        ('<pre>x = 1 <span class="hljs-comment"># one</span></pre>', "x = 1 # one"),
+        ('<p><code><i class="token comment"># two</i></code><i class=comment>no</i>', "# two"),
+        ("<ul><li><a>Plain flour</a> 2 cups<li><a>Salt</a></ul>", "Plain flour 2 cups\nSalt"),
+        ("<p>a <svg>" + "<path/><g>" * 500 + "<svg>b</svg>c</svg> kept tail", "a kept tail"),
+        ("<p>a <svg/> kept tail", "a kept tail"),
+        ("<div class=acme-ad-slot>Buy now</div><p>end", "end"),
+        ("<div class=share-buttons>Tell us</div><ol class=comment-list><li>First!</ol>end", "end"),
+        ("<div class=fancy-share-thing>On <a>Chirp</a> <a>Pinboard</a></div><p>end", "end"),
+    ],
+    ids=lambda text: repr(text)[:30],
+)
+def test_the_article_loses_only_its_furniture(inside, expected):
+    pages = [f"<article><h1>{title}</h1><p>{title} {LINE}</p>{inside}" for title in "TUV"]
+    for wrapper in (None, wrapper_of(*pages[:2])):
+        assert article_text(pages[0], wrapper) == f"T\nT {LINE}\n{expected}"
+
+
+@pytest.mark.parametrize("container, more", [("article", ""), ("div class=post", "<li>{}")])
+def test_an_entry_that_all_articles_share_stays(container, more):
+    pages = [
+        f"<{container}><h1>{dish}</h1><p>{dish} {LINE}<ul>{more.format(dish)}<li>salt</ul>"
+        for dish in ("Soup", "Stew", "Bread", "Pie")
+    ]
+    assert article_text(pages[0], wrapper_of(*pages)).endswith("\nsalt")
+
+
+def test_steps_outside_a_declared_article_are_no_comments():
+    steps = "".join(f"<div><p>Step {n}<p>Stir.</div>" for n in (1, 2))
+    page = f"<div class=post><h1>T</h1><p>{LINE}</p>{steps}</div>"
+    assert article_text(page) == f"T\n{LINE}\nStep 1\nStir.\nStep 2\nStir."
+
+
+def test_long_class_names_stay_apart():
+    page = "".join(f"<div class={'x' * 100}{end}>{end}</div>" for end in "ab")
+    assert len(wrapper_of(page).children) == 2
+
+
 def test_mismatches_become_slots_optionals_and_iterators():
     pages = [
         "<h1>One</h1><h2>x</h2><dl><dt>a<dd>b</dl>",
