@@ -12,11 +12,15 @@ neighbouring windows, so about one suffix in thirteen is retained and still no r
 Every block of texts is sorted and compared on its own first, so copies of a passage are shuffled
 only once per block. Under a head that is still too common for one task, every window becomes a
 suffix of its own, headed by all its words.
+
+Short hashes only choose the suffixes. A match needs the same 128-bit digest of the head's words,
+and is extended by comparing the words themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +36,6 @@ from placematch.llm.arrays import (
     from_lists,
     is_listed,
     mix,
-    pair_names,
     runs,
     window_names,
 )
@@ -45,8 +48,8 @@ from placematch.session import materialize
 CROWDED_HEAD = 20_000
 
 # A suffix at word ``position`` is the minimiser of the windows from ``first`` up to ``end``.
-# ``right`` and ``left`` are the words beyond its head and before it, nearest first, as 32-bit
-# symbols. ``variant`` tells apart texts with one id. A row without ``position`` is a finding.
+# ``right`` and ``left`` are the words of those windows beyond its head and before it. ``variant``
+# tells apart texts with one id. A row without ``position`` is a finding.
 _WINDOWS = "doc_id bigint, variant bigint, first bigint, end bigint"
 _SUFFIXES = f"{_WINDOWS}, position bigint, head binary, right binary, left binary"
 
@@ -66,7 +69,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     def retain(block: pa.RecordBatch) -> dict:
         block = block.select(["doc_id", "text", "shared", "crowded"])
         kinds = _retained_suffixes(block.filter(block["shared"].is_valid()), min_words)
-        batch = pa.concat_batches([part for kind in kinds for part in _settle_locally(kind)])
+        settled = [part for kind in kinds for part in _settle_locally(kind, min_words)]
+        batch = pa.concat_batches(settled)
         return dict(zip(batch.column_names, batch.columns))
 
     def cut(block: pa.RecordBatch) -> dict:
@@ -78,7 +82,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     heads = _shared_heads(rows.select("doc_id", "text").where("doc_id IS NOT NULL"), min_words)
     suffixes = map_blocks(rows.join(heads.hint("merge"), "doc_id", "left"), retain, _SUFFIXES)
     suffix_array = suffixes.repartition("head").sortWithinPartitions("head", "right")
-    found = suffix_array.mapInArrow(_compare_sorted, _WINDOWS).repartition("doc_id")
+    compare = partial(_compare_sorted, window=min_words)
+    found = suffix_array.mapInArrow(compare, _WINDOWS).repartition("doc_id")
     windows = F.collect_set(F.struct("variant", "first", "end")).alias("repeated")
     judged = rows.join(found.groupBy("doc_id").agg(windows).hint("merge"), "doc_id", "left")
     return restore(extend_blocks(judged, cut, CUT_COLUMNS, drop=["repeated"]))
@@ -136,76 +141,78 @@ def _shared_heads(docs: DataFrame, window: int) -> DataFrame:
 def _retained_suffixes(block: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The minimisers with shared heads, and then a suffix per window under crowded ones."""
     words = Words(block["text"])
-    names, starts, reach = words.names(), words.windows(window), _reach(window)
+    names, starts = words.names(), words.windows(window)
     positions, heads = minimisers(names, window)
     doc_ids, variants = block["doc_id"].to_numpy(), _variants(block)
 
-    def suffixes(first, size, position, head, right, left) -> pa.RecordBatch:
-        rows = words.rows[first]
+    def suffixes(first, size, position, head_words: int) -> pa.RecordBatch:
+        rows, beyond = words.rows[first], position + head_words
         before = words.offsets[rows]
         numbers = [doc_ids[rows], variants[rows], first - before, first + size - before]
-        columns = [*numbers, position - before, *map(_as_binary, (head, right, left))]
+        head = map(xxhash.xxh3_128_digest, words.phrases(position, beyond))
+        right = words.phrases(beyond, first + size - 1 + window)
+        left = words.phrases(first, position)
+        texts = [pa.array(list(values), pa.binary()) for values in (head, right, left)]
+        columns = [*numbers, position - before, *texts]
         return pa.record_batch(columns, [column.split()[0] for column in _SUFFIXES.split(",")])
 
     sparse = starts[is_listed(words.rows[starts], heads[starts], block["shared"])]
     at, size = runs(positions[sparse])
-    first, position = sparse[at], positions[sparse[at]]
-    symbols, steps = np.pad(names.astype(np.uint32), (0, window)), np.arange(reach)
-    right = symbols[position[:, None] + window - reach + steps]
-    left = symbols[position[:, None] - 1 - steps]
-    # Words that none of the suffix's windows reach are blanked, and then compress well.
-    right[steps >= (first + size - 1 + reach - position)[:, None]] = 0
-    left[steps >= (position - first)[:, None]] = 0
-    yield suffixes(first, size, position, heads[first, None], right, left)
+    yield suffixes(sparse[at], size, positions[sparse[at]], window - _reach(window))
 
     dense = starts[is_listed(words.rows[starts], heads[starts], block["crowded"])]
     if len(dense):
-        whole = np.stack([window_names(seeded, window)[dense] for seeded in (names, mix(names))], 1)
-        _, distinct = np.unique(whole[:, 0] + mix(words.rows[dense]), return_index=True)
-        nothing = np.empty((len(distinct), 0), np.uint32)
-        yield suffixes(dense[distinct], 1, dense[distinct], whole[distinct], nothing, nothing)
+        in_text = window_names(names, window)[dense] + mix(words.rows[dense])
+        distinct = dense[np.unique(in_text, return_index=True)[1]]
+        yield suffixes(distinct, 1, distinct, window)
 
 
-def _settle_locally(suffixes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _settle_locally(suffixes: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     """The findings within one block, and the suffixes that still have an undecided window."""
     suffixes = suffixes.sort_by([("head", "ascending"), ("right", "ascending")])
-    found, decided = _compare_neighbours(suffixes)
+    found, decided = _compare_neighbours(suffixes, window)
     yield suffixes.filter(~decided)
-    spread = _as_binary(mix(found["doc_id"].to_numpy())[:, None])
+    spread = found["doc_id"].cast(pa.string()).cast(pa.binary())
     position, no_words = (pa.nulls(found.num_rows, kind) for kind in (pa.int64(), pa.binary()))
     yield pa.record_batch([*found.columns, position, spread, no_words, no_words], suffixes.schema)
 
 
-def _compare_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sorted(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "head"):
         yield batch.filter(batch["position"].is_null()).select(range(4))
-        widths = pc.binary_length(batch["right"])
-        for width in widths.drop_null().unique():
-            yield _compare_neighbours(batch.filter(pc.equal(widths, width)))[0]
+        is_all_head = _is_all_head(batch)
+        for kind in is_all_head.drop_null().unique():
+            yield _compare_neighbours(batch.filter(pc.equal(is_all_head, kind)), window)[0]
+
+
+def _is_all_head(suffixes: pa.RecordBatch) -> pa.Array:
+    return pc.and_(pc.equal(suffixes["right"], b""), pc.equal(suffixes["left"], b""))
 
 
-def _compare_neighbours(suffixes: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+def _compare_neighbours(suffixes: pa.RecordBatch, window: int) -> tuple[pa.RecordBatch, np.ndarray]:
     """The ``_WINDOWS`` of sorted suffixes that a smaller id has, and whose windows all are."""
     doc_ids, variants, first, end, position = (c.to_numpy() for c in suffixes.columns[:5])
-    head, right, left = (_as_symbols(suffixes[name]) for name in ("head", "right", "left"))
-    reach = right.shape[1]
+    reach = _reach(window) if _is_all_head(suffixes).false_count else 0
+    head = suffixes["head"].dictionary_encode().indices.to_numpy()
+    right = _as_symbols(suffixes["right"], reach)
+    left = _as_symbols(pc.binary_reverse(suffixes["left"]), reach)
     # Words beyond the head that each suffix has in common with the one before it.
     common = np.full(len(doc_ids), -1)
     agreeing = np.logical_and.accumulate(right[1:] == right[:-1], axis=1).sum(axis=1)
-    common[1:] = np.where((head[1:] == head[:-1]).all(axis=1), agreeing, -1)
+    common[1:] = np.where(head[1:] == head[:-1], agreeing, -1)
 
     repeated = np.zeros((len(doc_ids), reach + 1), bool)
-    leftwards = np.zeros(len(doc_ids), np.uint64)
+    leftwards = np.zeros(len(doc_ids), np.int64)
     for back in range(reach + 1):
         owners = np.flatnonzero((first <= position - back) & (position - back < end))
         interval = np.cumsum(common < reach - back)
-        match = pair_names(mix(interval[owners]), leftwards[owners])
+        match = interval[owners] << 32 | leftwards[owners]
         order = np.argsort(match)
         owners, (at, size) = owners[order], runs(match[order])
         lowest = np.repeat(np.minimum.reduceat(doc_ids[owners], at), size)
         repeated[owners, reach - back] = doc_ids[owners] > lowest
         if back < reach:
-            leftwards = pair_names(leftwards, left[:, back])
+            leftwards = np.unique(leftwards << 32 | left[:, back], return_inverse=True)[1]
 
     owner, column = np.nonzero(repeated)
     at, size = runs(owner, column - np.arange(len(column)))
@@ -230,12 +237,9 @@ def _variants(block: pa.RecordBatch) -> np.ndarray:
     return np.fromiter(hashes, np.uint64).view(np.int64)
 
 
-def _as_binary(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1] * matrix.itemsize
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
-    return pa.Array.from_buffers(pa.binary(), len(matrix), buffers)
-
-
-def _as_symbols(values: pa.Array) -> np.ndarray:
-    symbols = np.frombuffer(b"".join(values.to_pylist()), np.uint32)
-    return symbols.reshape(len(values), len(symbols) // max(len(values), 1))
+def _as_symbols(phrases: pa.Array, width: int) -> np.ndarray:
+    """A row of numbers per phrase, in which only equal words are equal; 0 fills it up."""
+    words, symbols = Words(phrases), np.zeros((len(phrases), width), np.int32)
+    places = np.arange(len(words)) - words.offsets[words.rows]
+    symbols[words.rows, places] = words.strings().dictionary_encode().indices.to_numpy() + 1
+    return symbols

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -44,6 +46,7 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.text_starts)
         self.counts = np.diff(self.offsets)
         self.rows = np.repeat(np.arange(len(parts)), self.counts)
+        self._spaced_words = None
 
     def __len__(self) -> int:
         return len(self.starts)
@@ -54,6 +57,11 @@ class Words:
         buffers = [None, pa.py_buffer(offsets), pa.py_buffer(letters)]
         return pa.Array.from_buffers(pa.binary(), len(self), buffers)
 
+    def phrases(self, first: np.ndarray, end: np.ndarray) -> Iterator[bytes]:
+        """The words of each half-open range of numbers, each followed by a space."""
+        spaced, offsets = self._spaced
+        return (spaced[a:b] for a, b in zip(offsets[first].tolist(), offsets[end].tolist()))
+
     def prefixes(self, size: int) -> np.ndarray:
         """The first bytes of each word, at most eight, as a little-endian number."""
         return self._bytes_at(self.starts, np.minimum(self.ends - self.starts, size))
@@ -102,6 +110,16 @@ class Words:
             "removed_spans": self.spans(removed),
         }
 
+    @property
+    def _spaced(self) -> tuple[bytes, np.ndarray]:
+        if self._spaced_words is None:
+            to_spaces = bytes.maketrans(self.separators, b" " * len(self.separators))
+            letters = np.frombuffer(self.raw.translate(to_spaces), np.uint8)
+            kept = letters != ord(" ")
+            kept[self.ends] = True
+            self._spaced_words = letters[kept].tobytes(), offsets_of(self.ends - self.starts + 1)
+        return self._spaced_words
+
     def _bytes_at(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         chunks = np.ndarray(len(self.raw) - _CHUNK + 1, "<u8", self.raw, strides=(1,))
         return chunks[starts] & _CHUNK_MASKS[np.minimum(sizes, _CHUNK)]

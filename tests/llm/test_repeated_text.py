@@ -89,6 +89,17 @@ def test_names_travel_as_typed_rows(spark, smaller_only, expected):
     assert dict(found) == dict.fromkeys(expected, [7])
 
 
+@pytest.mark.parametrize("place", [0, 49])
+def test_words_whose_short_hashes_collide_are_told_apart(spark, place):
+    twins, rng, rows = ["k70734", "k189228"], random.Random(0), []
+    assert len(set(Words(pa.array(twins)).names().astype(np.uint32))) == 1
+    for _ in range(20):
+        words = prose(rng, 49).split()
+        rows += [" ".join([*words[:place], twin, *words[place:]]) for twin in twins]
+    result = records(remove_repeated_passages(documents(spark, enumerate(rows)), 50))
+    assert len(result) == 40 and not any(row["n_removed"] for row in result)
+
+
 def test_report_equals_its_statement(spark, sample_dir):
     report = queries.repeated_windows(spark, sample_dir).toArrow()
     assert_same_table(report, run_sql(sample_dir, sql.REPEATED_WINDOWS))
