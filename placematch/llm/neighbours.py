@@ -5,8 +5,10 @@ inside its slots follows the chance that a neighbour is in each adjacent bucket,
 visits buckets in that order until the chances add up to the wanted recall. The candidates of all
 tables are merged and ranked by their exact distance.
 
-The index is sharded by id, not by bucket, so a vector that a third of all rows share is spread
-like any other, and no vector is copied per table. Queries meet the shards in bounded blocks.
+One more table with much wider slots routes the search. Its buckets, the regions, are laid out in
+order and cut into shards of equal size, so no vector is copied per table, and a region that holds
+a third of all rows simply spans more shards. A query probes the regions like any other table and
+is sent only to their shards, where it works out its fine probes. Queries arrive in bounded blocks.
 """
 
 from __future__ import annotations
@@ -24,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from placematch.llm.arrays import as_lists, as_matrix, expand_ranges, from_matrix, runs
-from placematch.session import materialize
+from placematch.operators.ranking import totals_before
+from placematch.operators.skew import lookup_join
+from placematch.session import materialize, on_all_cores
 
 # Vector components that one task holds of the index, and of the queries.
 SHARD_VALUES = 1 << 20
 
-_SLOT_WIDTH_IN_RADII = 3.0
+_ROUTING_RECALL = 0.997
 _RADIUS_QUANTILE = 0.9
 _VECTORS_AT_ONCE = 128
 _PAIRS = "query_id bigint, vec_id bigint, score double"
@@ -40,13 +44,24 @@ _NORMAL_CDF = np.array([math.erfc(-value / math.sqrt(2)) / 2 for value in _DEVIA
 
 @dataclass(frozen=True)
 class StableHashes:
-    """Hash tables for neighbours up to about ``radius`` away."""
+    """Hash tables for neighbours up to about ``radius`` away, with slots of ``width`` radii."""
 
     radius: float
     tables: int = 32
     projections: int = 14
     probes_per_table: int = 64
     seed: int = 0
+    width: float = 3.0
+
+    @property
+    def router(self) -> StableHashes:
+        """The single, coarse table whose buckets are the regions."""
+        return StableHashes(self.radius, 1, 10, 128, self.seed + 1, width=12.0)
+
+    def bucket_and_slots(self, vectors: np.ndarray) -> pa.ListArray:
+        """Each vector's bucket in the first table, followed by the slots that make it up."""
+        buckets, slots, _, _ = self._locate(vectors)
+        return from_matrix(np.hstack([buckets[:, :1], slots[:, 0]]))
 
     def buckets(self, vectors: np.ndarray) -> pa.ListArray:
         """Each vector's bucket in every table."""
@@ -65,20 +80,21 @@ class StableHashes:
         needed = gains.cumsum(axis=1) - gains < -math.log1p(-recall)
         return as_lists(np.nonzero(needed)[0], buckets[needed], len(vectors))
 
-    def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Buckets, positions inside the slots, and what one slot further adds to a bucket."""
+    def _locate(self, vectors: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Buckets, slots, positions inside those, and what one slot further adds to a bucket."""
         random, shape = np.random.default_rng(self.seed), (self.tables, self.projections)
         strides = random.integers(1, 2**62, shape)
         salts, shifts = random.integers(2**62, size=self.tables), random.random(shape)
         directions = random.standard_normal((vectors.shape[1], self.tables * self.projections))
-        scaled = (vectors @ directions).reshape(-1, *shape) / (_SLOT_WIDTH_IN_RADII * self.radius)
+        scaled = (vectors @ directions).reshape(-1, *shape) / (self.width * self.radius)
         slots, inside = np.divmod(np.nan_to_num(scaled + shifts).clip(-(2**52), 2**52), 1)
-        return (slots.astype(np.int64) * strides).sum(axis=2) + salts, inside, strides
+        slots = slots.astype(np.int64)
+        return (slots * strides).sum(axis=2) + salts, slots, inside, strides
 
     def _likeliest_buckets(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per vector and table, the best perturbations and their chances, in descending order."""
-        home, inside, strides = self._locate(vectors)
-        edges = (np.arange(-1, 3) - inside[..., None]) * _SLOT_WIDTH_IN_RADII
+        home, _, inside, strides = self._locate(vectors)
+        edges = (np.arange(-1, 3) - inside[..., None]) * self.width
         moves = np.diff(np.interp(edges, _DEVIATIONS, _NORMAL_CDF))
         buckets, chances = home[..., None], np.ones((*home.shape, 1))
         for projection in range(self.projections):
@@ -113,9 +129,8 @@ def nearest_neighbours(
         raise ValueError("k must be positive and recall lie between 0 and 1")
     vectors, queries = materialize(_usable(vectors)), materialize(_usable(queries))
     hashes = hashes or StableHashes(_fitted_radius(vectors, queries, k, fit_queries))
-    index = _with_buckets(vectors, hashes.buckets)
-    probing = _with_buckets(queries, partial(hashes.probes, recall=recall))
-    found = materialize(_search(index, _blocks(vectors), probing, _blocks(queries), k))
+    search = partial(_search_shard, k, partial(_probed_rows, hashes, recall))
+    found = materialize(_search(*_routed(vectors, queries, hashes.router), search, k))
     served = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id")
     short = materialize(queries.join(served, "vec_id", "left_anti"))
     if short.isEmpty():
@@ -144,9 +159,30 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(rows: DataFrame) -> int:
-    """Into how many parts the rows are cut. Short vectors still have their buckets to hold."""
-    return rows.selectExpr("nvl(sum(greatest(dimensions, 64)), 0)").first()[0] // SHARD_VALUES + 1
+def _routed(vectors: DataFrame, queries: DataFrame, router: StableHashes) -> list[DataFrame]:
+    """Each vector with its ``shard``, and each query with those of the regions that it probes."""
+    region = ["dimensions", "region"]
+    located = _with_buckets(vectors, router.bucket_and_slots)
+    located = materialize(located.withColumn("region", F.get("buckets", 0)))
+    slots = F.expr(f"min(slice(buckets, 2, {router.projections})) AS slots")
+    sizes = materialize(located.groupBy(*region).agg(slots, F.count("*").alias("size")))
+    # In the order of their slots, regions that touch mostly come to lie in the same shard.
+    regions = totals_before(sizes, ["dimensions"], ["slots"], F.col("size"), "start").drop("slots")
+    regions = materialize(regions)
+
+    own = f"(start + pmod(xxhash64(vec_id), size)) div {_rows_at_once()} AS shard"
+    stored = lookup_join(located.drop("buckets"), regions, region).selectExpr(*vectors.columns, own)
+    probes = _with_buckets(queries, partial(router.probes, recall=_ROUTING_RECALL))
+    probes = materialize(probes.selectExpr("vec_id", "dimensions", "explode(buckets) AS region"))
+    spanned = f"sequence(start div {_rows_at_once()}, (start + size - 1) div {_rows_at_once()})"
+    routes = lookup_join(probes, regions, region, "inner")
+    routes = routes.selectExpr("vec_id", "dimensions", f"explode({spanned}) AS shard").distinct()
+    return [stored, materialize(queries.join(routes, ["vec_id", "dimensions"]))]
+
+
+def _rows_at_once() -> str:
+    """SQL for the rows of a shard or block. Short vectors still have their buckets to hold."""
+    return f"ceil({SHARD_VALUES} / greatest(dimensions, 64))"
 
 
 def _fitted_radius(vectors: DataFrame, queries: DataFrame, k: int, sample: int) -> float:
@@ -170,20 +206,24 @@ def _with_buckets(rows: DataFrame, buckets_of: Callable[[np.ndarray], pa.ListArr
 
 
 def _scan(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    return _search(vectors, _blocks(vectors), queries, _blocks(queries), k)
-
-
-def _search(index: DataFrame, shards: int, queries: DataFrame, blocks: int, k: int) -> DataFrame:
-    """Let every block of queries search every shard, and merge the shards' best."""
-
-    def tiles(rows: DataFrame, own: str, parts: int, other: str, copies: int):
-        dealt = rows.withColumn(own, F.expr(f"pmod(xxhash64(vec_id), {parts})"))
-        copied = dealt.withColumn(other, F.expr(f"explode(sequence(0L, {copies - 1}))"))
-        return copied.groupBy("dimensions", "shard", "block")
-
-    stored = tiles(index, "shard", shards, "block", blocks)
-    asking = tiles(queries, "block", blocks, "shard", shards)
-    pairs = stored.cogroup(asking).applyInArrow(partial(_search_shard, k), _PAIRS)
+    shards = vectors.selectExpr(f"nvl(ceil(sum(1 / {_rows_at_once()})), 1)").first()[0]
+    stored = vectors.withColumn("shard", F.expr(f"pmod(xxhash64(vec_id), {shards})"))
+    asking = queries.withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}))"))
+    return _search(stored, asking, partial(_search_shard, k, _all_rows), k)
+
+
+def _search(stored: DataFrame, asking: DataFrame, search: Callable, k: int) -> DataFrame:
+    """Let the queries of each shard search it, a block at a time, and merge the shards' best."""
+    shard = ["dimensions", "shard"]
+    tile = [*shard, "block"]
+    demand = asking.groupBy(*shard).agg(F.expr(f"ceil(count(*) / {_rows_at_once()}) AS blocks"))
+    demand = materialize(demand)
+    stored = stored.join(demand, shard).selectExpr("*", "explode(sequence(0, blocks - 1)) block")
+    asking = lookup_join(asking, demand, shard).selectExpr("*", "pmod(hash(vec_id), blocks) block")
+    # Both sides may come from one table, and a cogroup needs their columns to differ.
+    asking = asking.selectExpr(*(f"{name} AS {name}" for name in asking.columns))
+    stored, asking = (on_all_cores(rows, *tile).groupBy(*tile) for rows in (stored, asking))
+    pairs = stored.cogroup(asking).applyInArrow(search, _PAIRS)
     nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (
         pairs.groupBy("query_id", "vec_id")
@@ -193,13 +233,13 @@ def _search(index: DataFrame, shards: int, queries: DataFrame, blocks: int, k: i
     )
 
 
-def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
+def _search_shard(k: int, candidates: Callable, shard: pa.Table, queries: pa.Table) -> pa.Table:
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-    if shard.num_rows:
+    if shard.num_rows and queries.num_rows:
         shard = shard.sort_by("vec_id")
         ids, vectors = shard["vec_id"].to_numpy(), _doubles(shard["embedding"])
-        asked = zip(queries["vec_id"].to_numpy(), _doubles(queries["embedding"]))
-        for (query_id, query), rows in zip(asked, _candidates(shard, queries)):
+        query_ids, asked = queries["vec_id"].to_numpy(), _doubles(queries["embedding"])
+        for query_id, query, rows in zip(query_ids, asked, candidates(vectors, asked)):
             rows = rows[ids[rows] != query_id]
             offsets = vectors[rows]
             offsets -= query
@@ -210,19 +250,27 @@ def _search_shard(k: int, shard: pa.Table, queries: pa.Table) -> pa.Table:
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
 
-def _candidates(shard: pa.Table, queries: pa.Table) -> Iterator[np.ndarray]:
-    """Per query, the rows in any bucket that it probes; all rows, if it has no probes."""
-    if "buckets" not in queries.column_names:
-        yield from [np.arange(shard.num_rows)] * queries.num_rows
-        return
-    buckets = as_matrix(shard["buckets"])
+def _all_rows(vectors: np.ndarray, queries: np.ndarray) -> list[np.ndarray]:
+    return [np.arange(len(vectors))] * len(queries)
+
+
+def _probed_rows(
+    hashes: StableHashes, recall: float, vectors: np.ndarray, queries: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Per query, the rows in any bucket that it probes."""
+    buckets = np.vstack([as_matrix(hashes.buckets(some)) for some in _a_few_at_a_time(vectors)])
     order = np.argsort(buckets, axis=None)
     keys, owners = buckets.ravel()[order], order // buckets.shape[1]
-    for probes in queries["buckets"]:
-        ranges = (np.searchsorted(keys, probes.values, side) for side in ("left", "right"))
-        met = np.zeros(shard.num_rows, bool)
-        met[owners[expand_ranges(*ranges)[1]]] = True
-        yield np.flatnonzero(met)
+    for some in _a_few_at_a_time(queries):
+        for probes in hashes.probes(some, recall):
+            ranges = (np.searchsorted(keys, probes.values, side) for side in ("left", "right"))
+            met = np.zeros(len(vectors), bool)
+            met[owners[expand_ranges(*ranges)[1]]] = True
+            yield np.flatnonzero(met)
+
+
+def _a_few_at_a_time(vectors: np.ndarray) -> list[np.ndarray]:
+    return np.split(vectors, range(_VECTORS_AT_ONCE, len(vectors), _VECTORS_AT_ONCE))
 
 
 def _smallest(values: np.ndarray, k: int) -> np.ndarray:

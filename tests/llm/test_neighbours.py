@@ -44,6 +44,17 @@ def test_recall_and_exact_distances_across_shards(spark, monkeypatch, spread):
     assert hits / len(found) >= 0.93
 
 
+def test_queries_go_only_to_the_shards_of_their_cluster_and_copies_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHARD_VALUES", 64 * 100)
+    points = np.vstack([clustered(4_000, 0.03), np.ones((2_000, 32))])
+    rows = neighbours._usable(embeddings(spark, enumerate(points.tolist())))
+    asked = rows.where("vec_id < 100")
+    stored, asking = neighbours._routed(rows, asked, StableHashes(radius=0.25).router)
+    sizes = [size for _, size in stored.groupBy("shard").count().collect()]
+    assert len(sizes) == 60 and sum(sizes) == 6_000 and max(sizes) < 150
+    assert asking.count() < 100 * 60 / 10
+
+
 def test_probes_start_at_home_and_skip_far_clusters():
     points, hashes = clustered(2_000, 0.2), StableHashes(radius=1.6)
     buckets = np.array(hashes.buckets(points).to_pylist())
