@@ -39,7 +39,7 @@ FEW_RIVALS = 32
 FEW_COMPARISONS = 2_000_000
 
 # The least Jaccard or cosine of each tier. A tier without a cosine looks at spelling only.
-_TIERS = ((0.75, None), (0.5, 0.7), (0.3, 0.5))
+_TIERS = ((0.75, None), (0.5, 0.7), (0.3, 0.5), (0.15, 0.35))
 _DECIMALS = 4
 _COSINE_ROUNDING = 1e-5
 

@@ -30,7 +30,7 @@ from placematch.operators.groups import map_groups
 from placematch.operators.market import NOTHING, Market
 from placematch.operators.ranking import top_per_group, totals_before
 from placematch.operators.skew import lookup_join
-from placematch.session import materialize, on_all_cores, small_frame
+from placematch.session import materialize, on_all_cores, scratch_table, small_frame
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +38,8 @@ ROOM_OFFERS = 250_000
 
 # Offers on a shortlist, for each unit that the bidder can spread over different items.
 _SHORTLIST = 32
+# With this many times the offers that shortlists and a room take, most are weeded out unsorted.
+_DENSE = 8
 
 # Bid steps as shares of the highest weight, and how fast they shrink.
 _FIRST_STEP, _LAST_STEP, _SHRINKAGE = 1 / 8, 1e-10, 4
@@ -65,14 +67,16 @@ def auction(
     """
     edges = edges.where("weight > 0")
     nodes = _nodes(edges, spots, room_offers)
-    summary = nodes.agg(F.count("*"), F.max("highest"), F.max("side_load")).first()
-    n_nodes, highest, largest_load = (value or 0 for value in summary)
+    figures = "count(*)", "max(highest)", "max(side_load)", "sum(degree)", "sum(load)"
+    summary = (figure or 0 for figure in nodes.selectExpr(*figures).first())
+    n_nodes, highest, largest_load, offered, shortlisted = summary
     sale = _Sale(
         edges=_numbered_edges(edges, nodes),
         nodes=nodes,
         deals=small_frame(edges.sparkSession, [], _DEALS),
         room_offers=room_offers,
         can_overflow=largest_load > room_offers,
+        is_dense=offered > _DENSE * max(shortlisted, room_offers),
         few_nodes=n_nodes <= skew.MAX_BROADCAST_ROWS,
     )
     step, last_step = highest * _FIRST_STEP, highest * _LAST_STEP
@@ -122,7 +126,7 @@ def _numbered_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
         edges = lookup_join(edges, numbers, [end], "inner").drop(end)
     lanes = (f"pmod(hash(bidder, item), {role}_lanes) {role}_lane" for role in ("bidder", "item"))
     numbered = edges.selectExpr("bidder", "item", "weight", *lanes)
-    return materialize(on_all_cores(numbered, "bidder", "item"))
+    return scratch_table(on_all_cores(numbered, "bidder", "item"))
 
 
 @dataclass(frozen=True)
@@ -134,6 +138,7 @@ class _Sale:
     deals: DataFrame
     room_offers: int
     can_overflow: bool
+    is_dense: bool
     few_nodes: bool
 
     def offers(self, step: float, whim: float, number: int) -> DataFrame:
@@ -145,10 +150,11 @@ class _Sale:
         valued = self._join(self.edges, items.select("item", "price")).withColumn(
             "appeal", F.expr(f"weight - price + {whim}D * (hash(item, bidder) / {2**32} + 0.5)")
         )
+        valued = self._with_floors(valued) if self.is_dense else valued.selectExpr("*", "0D floor")
         lane, order = ["bidder", "bidder_lane"], [F.desc("appeal"), "item"]
-        shortlists = top_per_group(valued.where("appeal > 0"), lane, order, _SHORTLIST, "rank")
+        shortlists = top_per_group(valued.where("appeal >= floor"), lane, order, _SHORTLIST, "rank")
         # No offer that missed a shortlist is worth more than the appeal of its last one.
-        unlisted = f"if(rank = {_SHORTLIST}, appeal, 0) AS unlisted"
+        unlisted = f"if(rank = {_SHORTLIST}, appeal, floor) AS unlisted"
         edge = ["bidder", "item", "weight"]
         known = shortlists.selectExpr(*edge, "0L AS times", unlisted)
         known = self._join(known.union(self.deals.selectExpr(*edge, "times", "0D")), items)
@@ -185,6 +191,13 @@ class _Sale:
         named = self.deals.join(bidders, "bidder").join(items, "item")
         return named.groupBy("component", *ends, "weight").agg(F.sum("times").alias("times"))
 
+    def _with_floors(self, valued: DataFrame) -> DataFrame:
+        """Add an appeal that a shortlist's worth of offers reach: the best of as many piles."""
+        piles = valued.groupBy("bidder", "bidder_lane", F.pmod(F.xxhash64("item"), _SHORTLIST))
+        tops = piles.agg(F.max("appeal").alias("top")).groupBy("bidder")
+        floor = f"if(count(*) < {_SHORTLIST}, 0, greatest(min(top), 0)) AS floor"
+        return self._join(valued, tops.agg(F.expr(floor)))
+
     def _repriced(self, prices: DataFrame, otherwise: str) -> DataFrame:
         price = F.expr(f"nvl(new_price, {otherwise})")
         joined = self._join(self.nodes, prices, "left")

@@ -82,12 +82,15 @@ def _temporary_folder(master: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they survive the loss of executors."""
-    folder = shared_folder(rows.sparkSession)
-    if is_small(rows, _RUNAWAY_ESTIMATE):
-        return rows.checkpoint()
+    shared_folder(rows.sparkSession)
     # A checkpoint inherits its size estimate and every join multiplies them, so in a loop the
     # number soon has millions of digits. A written table starts again from its true size.
-    path = f"{folder}/table-{uuid.uuid4().hex}"
+    return rows.checkpoint() if is_small(rows, _RUNAWAY_ESTIMATE) else scratch_table(rows)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as Parquet, which takes longer to write but is much faster to scan."""
+    path = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

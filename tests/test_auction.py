@@ -58,7 +58,9 @@ def test_one_coupled_piece_is_bid_for_in_several_rooms(spark, room_sizes):
     assert max(map(len, room_sizes)) == 3
 
 
-def test_a_room_turns_away_what_it_cannot_hold_without_losing_the_best(spark, room_sizes):
+@pytest.mark.parametrize("dense", [0, 8])
+def test_offers_are_weeded_out_and_turned_away_without_loss(spark, room_sizes, monkeypatch, dense):
+    monkeypatch.setattr(auctions, "_DENSE", dense)
     weights = np.random.default_rng(0).uniform(1, 3, (150, 3)).tolist()
     edges = [(f"l{i}", f"r{j}", w) for i, row in enumerate(weights) for j, w in enumerate(row)]
     assert sold(spark, edges, room_offers=100) == pytest.approx(best_total(edges), abs=1e-8)
