@@ -11,6 +11,7 @@ from placematch.functions.geo import kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME
 from placematch.matching.merging import FIELDS
 from placematch.matching.places import Snapshots, distinct_places, other_layout
+from placematch.operators.bridges import find_bridges
 from placematch.operators.components import connected_components
 from placematch.operators.name_join import similar_and_near
 from placematch.operators.ranking import stack_values, winner
@@ -20,6 +21,9 @@ from placematch.session import materialize
 
 LINK_FEATURES = ("place_key", "lat", "lon", "squashed_name")
 
+_SPOT = ["lat", "lon", "squashed_name"]
+_IS_LINKABLE = "lat IS NOT NULL AND length(squashed_name) >= 3"
+
 
 def linkable_records(snapshots: Snapshots, other_places: DataFrame, *features: str) -> DataFrame:
     """The places of all sources, stored with ``LINK_FEATURES`` and any further features."""
@@ -57,11 +61,8 @@ def resolve_entities(
     the same name on the same point are linked to the first of them, and only that one is compared
     with its neighbours, so a stack of any height costs linear work.
     """
-    spot = ["lat", "lon", "squashed_name"]
-    linkable = places.where("lat IS NOT NULL AND length(squashed_name) >= 3")
-    summary = F.min("place_key").alias("first"), F.count("*").alias("height")
-    spots = materialize(linkable.groupBy(*spot).agg(*summary))
-    stacked = lookup_join(linkable, spots.where("height > 1"), spot, "inner")
+    spots = _spots(places)
+    stacked = lookup_join(places.where(_IS_LINKABLE), spots.where("height > 1"), _SPOT, "inner")
     firsts = spots.withColumnRenamed("first", "place_key")
     links = similar_neighbours(firsts, threshold_m, min_jaccard)
     edges = links.select("key_a", "key_b").union(stacked.select("first", "place_key"))
@@ -74,6 +75,35 @@ def resolve_entities(
     )
 
 
+def fragile_links(
+    places: DataFrame, threshold_m: float = DEFAULT_THRESHOLD_M, min_jaccard: float = SIMILAR_NAME
+) -> DataFrame:
+    """The ``similar_neighbours`` whose link alone holds an entity of three or more together.
+
+    ``places_a`` and ``places_b`` count the records on either side. Those with the same name on the
+    same point are one node of the search. Whatever is linked to one of them is linked to all, so
+    none of their links is fragile.
+    """
+    firsts = _spots(places).withColumnRenamed("first", "place_key")
+    links = similar_neighbours(firsts, threshold_m, min_jaccard)
+    links = materialize(links.withColumnsRenamed({"key_a": "left", "key_b": "right"}))
+    for end in ("left", "right"):
+        heights = firsts.select("place_key", "height").toDF(end, f"{end}_weight")
+        links = materialize(lookup_join(links, heights, [end]))
+    fragile = find_bridges(links).where("left_side + right_side >= 3")
+    single = links.where("left_weight = 1 AND right_weight = 1")
+    return fragile.join(single, ["left", "right"]).selectExpr(
+        *["left AS key_a", "right AS key_b", "component AS entity_key"],
+        *["distance_km", "name_jaccard", "left_side AS places_a", "right_side AS places_b"],
+    )
+
+
+def _spots(places: DataFrame) -> DataFrame:
+    """For each name on each point, the ``first`` key of its records and their number."""
+    summary = F.min("place_key").alias("first"), F.count("*").alias("height")
+    return materialize(places.where(_IS_LINKABLE).groupBy(*_SPOT).agg(*summary))
+
+
 def vote_golden_records(members: DataFrame) -> DataFrame:
     """One record per entity from the stored output of ``resolve_entities``.
 

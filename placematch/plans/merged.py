@@ -9,6 +9,7 @@ from placematch.functions.scores import DEFAULT_THRESHOLD_M, SIMILAR_NAME
 from placematch.functions.text import has_text
 from placematch.matching.entities import (
     LINK_FEATURES,
+    fragile_links,
     linkable_records,
     resolve_entities,
     similar_neighbours,
@@ -123,6 +124,17 @@ def multi_source_entities(
     return (area or WorkArea.fresh(spark)).replace_table("place_entities", entities)
 
 
+def fragile_entity_links(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold_m: float = DEFAULT_THRESHOLD_M,
+    min_jaccard: float = SIMILAR_NAME,
+) -> DataFrame:
+    """Audit entities for over-merging: find each single link without which one would split."""
+    return fragile_links(_all_records(spark, data_dir), threshold_m, min_jaccard)
+
+
 def golden_records(
     spark: SparkSession,
     data_dir: str,
