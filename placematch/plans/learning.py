@@ -19,8 +19,10 @@ from placematch.functions.scores import (
     agrees,
     shares_contact,
 )
+from placematch.matching import blocking_rules
 from placematch.matching.agreement import NameTests, count_partners
-from placematch.matching.pairs import NearbyPlaces, with_name_jaccard, with_scores
+from placematch.matching.labels import final_verdicts
+from placematch.matching.pairs import NearbyPlaces, with_name_jaccard
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.models import (
     agreement_mixture,
@@ -31,11 +33,16 @@ from placematch.models import (
 )
 from placematch.operators.skew import broadcast_if_small
 from placematch.plans.inputs import default_encoder, read_distinct_names, read_labeled_pairs
-from placematch.session import materialize
+from placematch.session import in_parallel, materialize, small_frame
+from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
 
 log = logging.getLogger(__name__)
 
+_BLOCKING_STEPS = """
+    step_no int, rule_name string, comparisons bigint, new_matches bigint, candidates bigint,
+    match_recall double
+"""
 # One labeled example in this many is held out to measure a model.
 _HOLD_OUT = 5
 _VERY_CLOSE_KM = 0.01
@@ -100,6 +107,37 @@ def unsupervised_match_model(
     return model.patterns
 
 
+def learn_blocking_rules(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    budget_per_place: float = 5.0,
+    area: WorkArea | None = None,
+) -> DataFrame:
+    """Learn which blocking rules reach most confirmed matches within a budget of comparisons.
+
+    The rules and their pairs are stored. ``candidates`` and ``match_recall`` are cumulative.
+    """
+    area = area or WorkArea.fresh(spark)
+    places = blocking_rules.testable_places(Snapshots.read(spark, data_dir))
+    matches = final_verdicts(read_table(spark, data_dir, "match_labels")).where("is_match")
+    costs, patterns, *sizes = in_parallel(
+        spark,
+        lambda: blocking_rules.count_comparisons(places),
+        lambda: blocking_rules.count_patterns(matches, places),
+        *(side.count for side in places),
+    )
+    chosen = blocking_rules.choose_rules(costs, patterns, budget_per_place * sum(sizes))
+    pairs = blocking_rules.selected_pairs(places, [choice.rule for choice in chosen])
+    added = dict(area.replace_table("blocked_pairs", pairs).groupBy("step_no").count().collect())
+    steps, candidates, found = [], 0, 0
+    for step_no, choice in enumerate(chosen, 1):
+        candidates, found = candidates + added[step_no], found + choice.new_matches
+        figures = choice.comparisons, choice.new_matches, candidates, found / sum(patterns.values())
+        steps.append((step_no, choice.rule.name, *figures))
+    return area.replace_table("blocking_rules", small_frame(spark, steps, _BLOCKING_STEPS))
+
+
 def predict_missing_category(
     spark: SparkSession, data_dir: str, *, area: WorkArea | None = None
 ) -> DataFrame:
