@@ -41,6 +41,7 @@ def nearest_targets(
     on: Sequence[str] = (),
     near_km: float = 0.2,
     tied_decimals: int = 6,
+    lower_in: str | None = None,
 ) -> DataFrame:
     """The ``count`` nearest targets of each distinct site, among those equal in ``on``.
 
@@ -48,20 +49,27 @@ def nearest_targets(
     ``on``, the site's ``lat`` and ``lon``, ``tie_break``, ``distance_km`` and ``neighbor_no``.
     ``near_km`` is the radius tried first; it affects the speed but never the result.
     Distances that agree in ``tied_decimals``, six or more, are tied.
+
+    ``lower_in`` names a ``tie_break`` column that the sites have too. Each site then gets its one
+    nearest target among those that are lower in that column.
     """
+    if lower_in and count > 1:
+        raise ValueError("only the one nearest of the lower targets can be found")
+    limit = [f"{lower_in} AS site_limit"] if lower_in else []
+    is_eligible = f"{lower_in} < site_limit" if lower_in else "true"
     located = is_located("lat", "lon")
-    sites = sites.where(located).selectExpr(*on, "lat AS site_lat", "lon AS site_lon").distinct()
+    sites = sites.where(located).selectExpr(*on, "lat AS site_lat", "lon AS site_lon", *limit)
     targets = targets.where(located).selectExpr(
         *on, "lat AS target_lat", "lon AS target_lon", *tie_break
     )
     # Of targets stacked on one point, only the first few can be anyone's neighbours.
     targets = top_per_group(targets, [*on, "target_lat", "target_lon"], tie_break, count, "_rank")
-    sites, targets = materialize_all(sites, targets.drop("_rank"))
+    sites, targets = materialize_all(sites.distinct(), targets.drop("_rank"))
     site = sites.columns
 
     def closest(pairs: DataFrame) -> DataFrame:
         order = [in_steps(F.col("distance_km"), tied_decimals), *tie_break]
-        pairs = pairs.select(*site, *tie_break, "distance_km")
+        pairs = pairs.where(is_eligible).select(*site, *tie_break, "distance_km")
         return top_per_group(pairs, site, order, count, "neighbor_no")
 
     join = RadiusJoin(near_km, "site", "target", tuple(on))
@@ -77,7 +85,7 @@ def nearest_targets(
     served = found.where("neighbor_no = 1")
     all_sites, served_sites = in_parallel(sites.sparkSession, sites.count, served.count)
     if left_over := all_sites - served_sites:
-        tree = _CubeTree(_with_position(targets, "target"), on)
+        tree = _CubeTree(_with_position(targets, "target"), on, lower_in)
         lonely = _with_position(on_all_cores(sites.join(served, site, "left_anti"), *site), "site")
         entrants = lonely.selectExpr("*", f"{tree.cube(0)} AS cube")
         far = tree.candidates(entrants, site, count, left_over > skew.LOOKUP_SLICE_ROWS)
@@ -95,15 +103,17 @@ class _CubeTree:
     """The occupied cubes of a few levels below ``top``, with their targets' count and bounds.
 
     Only the cubes that are still too full at the last of these levels are split further, by an
-    inner tree.
+    inner tree. With ``lower_in``, a cube is open only to the sites above its lowest target.
     """
 
-    def __init__(self, targets: DataFrame, on: Sequence[str], top: int = 0):
+    def __init__(self, targets: DataFrame, on: Sequence[str], lower_in: str | None, top: int = 0):
         self.on = list(on)
+        self.is_open = "lowest < site_limit" if lower_in else "true"
         levels = range(top + 1, top + _LEVELS_PER_TREE + 1)
         paths = ", ".join(f"{n}, {self.cube(n - 1)}, {self.cube(n)}" for n in levels)
         placed = targets.selectExpr("*", f"stack({len(levels)}, {paths}) AS (level, parent, cube)")
         bounds = [F.expr(f"{f}(target_{a}) AS {f}_{a}") for a in _AXES for f in ("min", "max")]
+        bounds += [F.min(lower_in).alias("lowest")] if lower_in else []
         self.cubes = materialize(
             placed.groupBy("level", "parent", "cube").agg(F.count("*").alias("targets"), *bounds)
         )
@@ -116,7 +126,7 @@ class _CubeTree:
         if levels[-1] in too_full and levels[-1] < _DEEPEST_LEVEL:
             full = self.cubes.where(f"level = {levels[-1]} AND targets > {_LEAF_TARGETS}")
             packed = lookup_join(self.leaves, full, ["cube"], "left_semi").drop("cube")
-            self.inner = _CubeTree(materialize(packed), on, top=levels[-1])
+            self.inner = _CubeTree(materialize(packed), on, lower_in, top=levels[-1])
 
     def candidates(self, entrants: DataFrame, site: list[str], count: int, many: bool) -> DataFrame:
         """Pair sites, each in a top ``cube``, with a few targets that include the nearest.
@@ -129,7 +139,8 @@ class _CubeTree:
             if self.cube_counts.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
                 children = F.broadcast(children)
             parents = frontier.select(*entrants.columns).withColumnRenamed("cube", "parent")
-            frontier = self._prune(parents.join(children, "parent"), site, count)
+            entered = parents.join(children, "parent").where(self.is_open)
+            frontier = self._prune(entered, site, count)
         frontier, cube = frontier.select(*entrants.columns, "targets"), (*self.on, "cube")
         if many or self.inner:
             frontier = materialize(frontier)

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placematch.analytics.colocations import find_colocations
 from placematch.analytics.hotspots import find_hotspots
 from placematch.analytics.neighbourhoods import count_competitors, count_unserved
+from placematch.functions.categories import CATEGORY_KEYWORDS
 from placematch.functions.geo import degree_tile
 from placematch.functions.names import match_name
 from placematch.operators.ranking import stack_values, top_per_group, winner
@@ -103,3 +105,17 @@ def place_hotspots(
     places = read_merged(spark, data_dir, merged, "category")
     venues = places.where(F.col("category").isin(*categories))
     return find_hotspots(venues, radius_m, min_neighbors)
+
+
+def category_colocations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    categories: Sequence[str] = tuple(CATEGORY_KEYWORDS),
+    radius_m: float = 50.0,
+    min_participation: float = 0.1,
+    merged: DataFrame | None = None,
+) -> DataFrame:
+    """Mine the sets of categories whose places are often all found near each other."""
+    places = read_merged(spark, data_dir, merged, "category")
+    return find_colocations(places, categories, radius_m, min_participation)

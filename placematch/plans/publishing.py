@@ -15,6 +15,7 @@ from placematch.functions.geojson import point_feature
 from placematch.functions.scores import DEFAULT_THRESHOLD_M
 from placematch.matching import serving
 from placematch.matching.candidates import leading_scores
+from placematch.matching.decluttering import min_zoom, with_isolation
 from placematch.matching.features import fsq_feature_rows, osm_feature_rows
 from placematch.matching.merging import FIELDS
 from placematch.matching.pairs import NearbyPlaces
@@ -136,3 +137,23 @@ def map_tile_pyramid(
         .agg(*totals, winner("category", "places").alias("top_category"))
     )
     return (area or WorkArea.fresh(spark)).write_parquet("map_tiles", tiles, "zoom")
+
+
+def declutter_map_layer(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    spacing_km: float = 5000.0,
+    max_zoom: int = 20,
+    merged: DataFrame | None = None,
+    area: WorkArea | None = None,
+) -> DataFrame:
+    """Store for each merged place the zoom from which its marker covers no more trusted one.
+
+    Markers are ``spacing_km`` apart at zoom 0, and half as far at each further one. A place that
+    is still too close at ``max_zoom`` gets none.
+    """
+    places = with_isolation(read_merged(spark, data_dir, merged, *FIELDS))
+    layer = places.withColumn("min_zoom", min_zoom(spacing_km, max_zoom))
+    stored = (area or WorkArea.fresh(spark)).replace_table("decluttered_places", layer)
+    return stored.select("poi_key", "isolation_km", "min_zoom")

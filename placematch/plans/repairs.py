@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placematch.functions.geo import distance_km, kilometres
 from placematch.functions.scores import SIMILAR_NAME
 from placematch.functions.text import whole_number
+from placematch.matching.geocoding import addressed_places, build_gazetteer, geocode
 from placematch.matching.pairs import NearbyPlaces, mutual_best, with_name_jaccard
 from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
 from placematch.matching.serving import best_pair_by_id, find_pairs
@@ -15,6 +16,7 @@ from placematch.matching.strategies import sole_contact_pairs
 from placematch.plans.inputs import read_labeled_pairs
 from placematch.session import materialize
 from placematch.sources.tables import read_table
+from placematch.storage import WorkArea
 
 
 def coordinate_repairs(
@@ -63,6 +65,20 @@ def coordinate_repairs(
     )
 
 
+def geocode_by_address(
+    spark: SparkSession, data_dir: str, *, max_gap_m: float = 1000.0, area: WorkArea | None = None
+) -> DataFrame:
+    """Store a gazetteer of all sources' address points, and position unlocated places by it.
+
+    ``method`` says how: 'exact', 'interpolated' or 'nearest', or else why not: 'no_address' or
+    'unknown_street'.
+    """
+    others = read_table(spark, data_dir, "other_places")
+    places = materialize(addressed_places(Snapshots.read(spark, data_dir), others))
+    gazetteer = (area or WorkArea.fresh(spark)).replace_table("gazetteer", build_gazetteer(places))
+    return geocode(places.where("lat IS NULL"), gazetteer, kilometres(max_gap_m))
+
+
 def unanswered_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ids that lookups ask for in vain, how often, and why they find nothing.
 
