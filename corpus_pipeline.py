@@ -28,19 +28,28 @@ SEQUENCE_TOKENS = 1024
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the co-trained classifiers find poor or toxic."""
+    """Drop the documents that the co-trained classifiers find poor or toxic.
+
+    Texts of any length are judged whole, and a null one as empty. Equal rows share their verdict.
+    Other columns pass through, whatever their names.
+    """
     return drop_rejected(docs, co_train(docs, read(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group."""
+    """Keep the document with the smallest id of each SimHash group.
+
+    Texts of any length are hashed whole. Null and empty ones form one group, and of repeated rows
+    one stays. Other columns pass through, whatever their names.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the 13-word windows that an earlier document has, and bring ``n_chars`` up to date.
 
-    A document that loses all its words goes; one that had none stays as it is.
+    A document that loses all its words goes; one that had none stays as it is. Texts of any length
+    count whole, and rows with the same id do not cut each other. Other columns pass through.
     """
     rows, restore = with_metadata(docs)
     cut = remove_repeated_windows(rows, window=13).where("n_removed = 0 OR n_removed < n_words")
@@ -50,12 +59,20 @@ def remove_repeated_substrings(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share ten consecutive words with a benchmark item."""
+    """Drop the documents that share ten consecutive words with a benchmark item.
+
+    Texts of any length are searched whole. Null and empty ones stay, and repeated rows stay or go
+    together. Other columns pass through, whatever their names.
+    """
     return drop_contaminated(docs, read(spark, sf_dir, "benchmark"), window=10)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids and its place in a sequence."""
+    """One row per piece of a document, with its token ids and its place in a sequence.
+
+    A long text gives several pieces, and a null or empty one just the end token. A repeated row is
+    packed each time. Offsets leave no gaps. Columns other than id and text are ignored.
+    """
     pieces = tokenized_pieces(docs.select("doc_id", "text"), max_tokens=SEQUENCE_TOKENS)
     packed = pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")), SEQUENCE_TOKENS)
     return packed.select(*packed.drop("token_ids").columns, "token_ids")
