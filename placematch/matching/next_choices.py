@@ -71,9 +71,9 @@ def next_choices(
 
 
 def _queued(cohorts: Cohorts, places: DataFrame, side: str) -> DataFrame:
-    """Each ``node`` once per cohort, whose columns, as JSON, name the queue."""
+    """Each ``node`` once per cohort, with a 128-bit digest of the cohort as its queue."""
     identity = cohorts.identity(side)
-    queue = F.to_json(F.struct(*identity)).alias(_QUEUE[side])
+    queue = F.sha2(F.to_json(F.struct(*identity)), 256).substr(1, 32).alias(_QUEUE[side])
     return cohorts.members(places, side).select(F.expr(f"{_NODE[side]} node"), queue, *identity)
 
 
