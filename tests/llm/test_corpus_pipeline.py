@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -10,7 +11,13 @@ import corpus_pipeline
 from placematch.llm.tables import read
 from placematch.session import materialize, small_frame
 from placematch.sources.tables import table_path
-from tests.llm.support import assert_clashing_columns_kept, prose, records, with_clashing_columns
+from tests.llm.support import (
+    CLASHING,
+    assert_clashing_columns_kept,
+    prose,
+    records,
+    with_clashing_columns,
+)
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -30,6 +37,7 @@ def data_folder(spark, folder, docs: list, labels: list = (), benchmark: list =
 def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(0)
     clean = {n: prose(rng, rng.randint(100, 400)) for n in range(100)}
+    clean[8] = prose(rng, 30_000)
     junk = {n: prose(rng, 150).upper().replace(" ", "!! ") for n in range(100, 140)}
     toxic = {n: f"{prose(rng, 100)} nincompoop {prose(rng, 100)}" for n in range(140, 180)}
     question, own = prose(rng, 30), prose(rng, 200)
@@ -58,6 +66,12 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert texts[202] == own
     pieces = records(corpus_pipeline.pack_sequences(spark, docs, folder))
     assert {row["doc_id"] for row in pieces} == texts.keys()
+    assert not set(CLASHING) & pieces[0].keys()
+    filled = Counter()
+    for piece in sorted(pieces, key=lambda row: row["offset"]):
+        assert piece["offset"] == filled[piece["sequence_id"]]
+        filled[piece["sequence_id"]] += piece["length"]
+    assert max(filled.values()) == corpus_pipeline.SEQUENCE_TOKENS
 
 
 @pytest.mark.parametrize(

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+from dataclasses import replace
 from itertools import product
 from pathlib import Path
 
+import numpy as np
 import pytest
 
-from placematch.llm import queries
+from placematch.llm import quality, queries
+from placematch.llm.document_views import VIEWS, describe
 from placematch.llm.quality import co_train, drop_rejected, judge_documents
 from placematch.llm.tables import read
 from placematch.session import small_frame
@@ -105,3 +108,46 @@ def test_odd_rows_and_a_bounded_sample(spark):
 def test_without_labels_or_metadata_everything_stays(spark, rows):
     docs = documents(spark, rows)
     assert drop_rejected(docs, co_train(docs, small_frame(spark, [], LABELS))).count() == len(rows)
+
+
+@pytest.fixture(scope="module")
+def small_corpus(spark):
+    """Documents, the labels of a third of them, and the model that has learnt only from those."""
+    rng = random.Random(0)
+    shapes = [(str.upper, "farm"), (str, "library")]
+    rows = [(n, shapes[n % 2][0](prose(rng, 40)), "en", shapes[n % 2][1], None) for n in range(600)]
+    docs = small_frame(spark, rows, DOCUMENTS).repartition(3)
+    labels = small_frame(spark, [(n, n % 2, None) for n in range(200)], LABELS)
+    return docs, labels, co_train(docs, labels, rounds=0)
+
+
+def test_an_exchange_equals_going_through_the_documents_one_by_one(small_corpus):
+    docs, labels, before = small_corpus
+    after = co_train(docs, labels, rounds=1, confidence=0.9)
+    (block,) = docs.toArrow().combine_chunks().to_batches()
+    ids, views = block["doc_id"].to_pylist(), describe(block, before.lexicons)
+    fitted = {row.doc_id for row in labels.where(f"NOT {quality._HELD_OUT}").collect()}
+    for view, partner in zip(VIEWS, reversed(VIEWS)):
+        student, teacher = (before.models["quality"].views[name] for name in (view, partner))
+        rows = list(zip(ids, student.design(views[view]), teacher.log_odds(views[partner])))
+        true = [(x, n % 2, 1) for n, x, _ in rows if n in fitted]
+        told = [(x, odds > 0, 0.25) for n, x, odds in rows if n >= 200 and abs(odds) >= np.log(9)]
+        weights = student.weights
+        for _ in range(2):
+            slope, curvature = -0.3 * weights, 0.3 * np.eye(len(weights))
+            for x, label, share in true + told:
+                margin = x @ weights
+                slope = slope + share * (label - 1 / (1 + np.exp(-margin))) * x
+                curvature += share * np.tanh(margin / 2) / (2 * margin) * np.outer(x, x)
+            weights = weights + np.linalg.solve(curvature, slope)
+        assert after.exchanged[0]["quality", view] == len(told) > 0
+        assert after.models["quality"].views[view].weights == pytest.approx(weights, abs=1e-6)
+
+
+@pytest.mark.parametrize("wanted", [0, 1])
+def test_a_document_with_even_odds_is_kept(small_corpus, wanted):
+    docs, _, model = small_corpus
+    undecided = replace(model.models["quality"], blend=np.zeros(3))
+    model = replace(model, wanted={"quality": wanted}, models={"quality": undecided})
+    judged = judge_documents(docs, model).select("keep", "quality_score").distinct()
+    assert judged.collect() == [(True, 0.5)]

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
+from itertools import pairwise
+from urllib.parse import urlsplit
 
+import numpy as np
 import pytest
 
 from placematch.llm import queries
+from placematch.llm import urls as url_filter
 from placematch.llm.boosted_trees import fit_trees
 from placematch.llm.urls import apply_rules, filter_urls, score_urls, train_url_model
 from placematch.operators import skew
@@ -90,6 +95,52 @@ def test_boosting_learns_what_one_tree_cannot(spark):
     assert mistakes(1) > 0 == mistakes(12)
 
 
+def test_features_are_those_counted_by_hand(spark):
+    def plain_features(url: str) -> list[int]:
+        _, host, path, query, _ = urlsplit(url)
+        shares = [count / len(url) for count in Counter(url).values()]
+        segments, parameters = sum(map(bool, path.split("/"))), sum(map(bool, query.split("&")))
+        values = [6 * math.log2(1 + len(text)) for text in (url, host)]
+        values += [3 * math.log2(1 + n) for n in (host.count("."), host.count("-"), segments)]
+        values.append(40 * sum(map(str.isdigit, url)) / len(url))
+        values.append(-8 * sum(share * math.log2(share) for share in shares))
+        return [*map(int, values), *(int(3 * math.log2(1 + n)) for n in (parameters, len(query)))]
+
+    rows = [*labelled_urls(0, 200), ("http://a-b-c.example//x/y.html?a=1&&b#c?d", "allow")]
+    found = url_filter._with_lexical_features(small_frame(spark, rows, "url string, label string"))
+    for url, *features in found.select("url", *url_filter._LEXICAL_FEATURES).collect():
+        assert features == plain_features(url)
+
+
+def test_boosting_equals_trying_every_split_on_the_rows(spark):
+    dice = np.random.default_rng(0)
+    x = dice.integers(8, size=(500, 3))
+    y = (x[:, 0] * x[:, 1] > 9) ^ (dice.random(500) < 0.1)
+
+    def tree(rows: np.ndarray, belief: np.ndarray, depth: int) -> np.ndarray:
+        def value(part: np.ndarray) -> float:
+            return (y - belief)[part].sum() / ((belief * (1 - belief))[part].sum() + 1)
+
+        def worth(*parts: np.ndarray) -> float:
+            return sum(value(part) * (y - belief)[part].sum() for part in parts)
+
+        limits = [(column, low) for column in x.T for low, _ in pairwise(np.unique(column[rows]))]
+        splits = [(rows & (column <= low), rows & (column > low)) for column, low in limits]
+        best = max(splits, key=lambda sides: worth(*sides), default=[rows])
+        if depth and worth(*best) - worth(rows) > 1:
+            return sum(tree(side, belief, depth - 1) for side in best)
+        return value(rows) * rows
+
+    odds = np.full(len(y), math.log((y.sum() + 1) / ((~y).sum() + 1)))
+    for _ in range(3):
+        odds += 0.5 * tree(np.ones(len(y), bool), 1 / (1 + np.exp(-odds)), 2)
+    rows = zip(*x.T.tolist(), y.tolist())
+    examples = small_frame(spark, rows, "a int, b int, c int, label boolean")
+    model = fit_trees(examples, ["a", "b", "c"], trees=3, depth=2, learning_rate=0.5)
+    found = [row[0] for row in examples.select(model.probability()).collect()]
+    assert found == pytest.approx(1 / (1 + np.exp(-odds)))
+
+
 def test_without_rules_or_rows_nothing_is_blocked(spark):
     urls = small_frame(spark, [case[:1] for case in CASES], "url string")
     result = records(filter_urls(with_clashing_columns(urls, "entropy", "label"), rules(spark, [])))
