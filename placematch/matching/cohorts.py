@@ -1,7 +1,8 @@
 """Cohorts: the places on one point that have the same values of some subset of features.
 
 All pairs between two cohorts are equally far apart and share at least that subset. So in crowded
-cells, whole cohorts meet in place of their members.
+cells, whole cohorts meet in place of their members. Places on different points are in
+different cohorts, however close they are.
 """
 
 from __future__ import annotations

@@ -7,6 +7,7 @@ from itertools import combinations, product
 
 import pytest
 
+from placematch.matching.places import PAIR_ID
 from placematch.plans import sql
 from placematch.plans.learning import learn_blocking_rules
 from tests.awkward_data import write_awkward_tables
@@ -30,7 +31,7 @@ def plain_steps(data_dir: str, budget_per_place: float) -> tuple[list, dict]:
     """The report, and the step that first selects each pair."""
     places = run_sql(data_dir, sql.statement("places")).to_pylist()
     labeled = run_sql(data_dir, sql.statement("labeled_pair_features")).to_pylist()
-    matches = {(row["fsq_id"], row["osm_type"], row["osm_id"]) for row in labeled if row["is_match"]}
+    matches = {tuple(row[name] for name in PAIR_ID) for row in labeled if row["is_match"]}
     selected = {}
     for a, b in product(*([p for p in places if p["source"] == side] for side in ("fsq", "osm"))):
         passed = passed_tests(a, b)

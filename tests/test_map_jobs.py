@@ -36,7 +36,8 @@ def test_every_way_to_position_an_address(spark, area, tmp_path):
 
 def test_markers_give_way_to_more_trusted_ones_however_far(spark, area):
     rows = [("best", 0.0, 179.9, 3.0), ("across", 0.0, -179.9, 2.0), ("pole", 90.0, 0.0, None)]
-    rows += [(f"stack{n:05}", north(3), 179.9, 1.0) for n in range(20_000)] + [("lost", *[None] * 3)]
+    rows += [(f"stack{n:05}", north(3), 179.9, 1.0) for n in range(20_000)]
+    rows.append(("lost", None, None, None))
     merged = small_frame(spark, rows, "poi_key string, lat double, lon double, confidence double")
     found = rows_of(declutter_map_layer(spark, "", merged=merged, area=area))
     assert found[:5] == [
