@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import mix, runs
@@ -40,37 +40,46 @@ class NameExchange:
     def shortened(self, names: np.ndarray) -> np.ndarray:
         return names << np.uint64(64 - self.bits)
 
-    def send(self, names: np.ndarray, routes: np.ndarray, doc_ids: np.ndarray) -> dict:
-        """``OCCURRENCES`` for a block. ``routes`` are further hashes of the same passages."""
-        order, first, repeated = self._compare(names, doc_ids)
-        leaders, settled = order[first], order[repeated]
-        owners = np.append(np.minimum.reduceat(doc_ids[order], first), doc_ids[settled])
+    def send(self, names: np.ndarray, routes: np.ndarray, doc_ids: np.ndarray, **notes) -> dict:
+        """``OCCURRENCES`` for a block, and their ``notes`` as further columns.
+
+        ``routes`` are further hashes of the same passages.
+        """
+        leaders, settled = self._compare(names, doc_ids)
+        sent = np.append(leaders, settled)
         # Settled names need not meet their like, and are spread by their document instead.
         buckets = np.append(routes[leaders] % self.buckets, mix(doc_ids[settled]))
         columns = {
-            "settled": np.arange(len(owners)) >= len(leaders),
-            "doc_id": owners,
-            "name": self.shortened(names[np.append(leaders, settled)]).view(np.int64),
+            "settled": np.arange(len(sent)) >= len(leaders),
+            "doc_id": doc_ids[sent],
+            "name": self.shortened(names[sent]).view(np.int64),
             "bucket": buckets.astype(np.int32),
+            **{name: values[sent] for name, values in notes.items()},
         }
         # Rows of one document compress better side by side.
-        by_document = np.argsort(owners)
+        by_document = np.argsort(columns["doc_id"])
         return {name: values[by_document] for name, values in columns.items()}
 
-    def receive(self, occurrences: DataFrame, column: str) -> DataFrame:
-        """``doc_id`` and, in ``column``, the shortened names that the document repeats."""
+    def receive(
+        self, occurrences: DataFrame, column: str, finding: Column | str = "name"
+    ) -> DataFrame:
+        """``doc_id`` and, in ``column``, the ``finding`` for each name that the document repeats.
+
+        The lists grow with the corpus, so the result is marked never to be broadcast.
+        """
         alike = Window.partitionBy("name", "bucket")
         later = F.col("doc_id") if self.smaller_only else F.max("doc_id").over(alike)
         repeats = F.col("settled") | (F.min("doc_id").over(alike) < later)
         found = occurrences.withColumn("repeats", repeats).where("repeats")
-        return found.groupBy("doc_id").agg(F.collect_set("name").alias(column))
+        return found.groupBy("doc_id").agg(F.collect_set(finding).alias(column)).hint("merge")
 
-    def _compare(self, names: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The sort order and, in it, where each name starts and which occurrences repeat."""
+    def _compare(self, names: np.ndarray, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One occurrence of each name in its smallest document, and the occurrences that repeat."""
         order = np.argsort(names)
         first, size = runs(names[order])
         doc_ids = doc_ids[order]
-        lowest = np.minimum.reduceat(doc_ids, first)
-        if self.smaller_only:
-            return order, first, doc_ids > np.repeat(lowest, size)
-        return order, first, np.repeat(np.maximum.reduceat(doc_ids, first) > lowest, size)
+        repeated = doc_ids > np.repeat(np.minimum.reduceat(doc_ids, first), size)
+        in_smallest = np.flatnonzero(~repeated)
+        if not self.smaller_only:
+            repeated = np.repeat(np.logical_or.reduceat(repeated, first), size)
+        return order[in_smallest[np.searchsorted(in_smallest, first)]], order[repeated]

@@ -3,54 +3,73 @@
 Recompression (Jez, 2015) alternates two steps: name every run of one symbol, then split the
 alphabet into a left and a right half and name every left symbol followed by a right one. Equal
 passages end up with equal symbols, except near their ends, where the surrounding text has a say.
-Here a symbol's name and half are hashes of its parts. Names are therefore global without a
-dictionary, and all levels are built in one Spark stage.
+Here a symbol's name and half are hashes of its parts, so names are global without a dictionary.
 
-Each symbol also knows which words decided its making, so it is certain to recur wherever those
-words do. Every window picks as its *anchor* a stretch of the highest symbols decided inside it:
+Three Spark rounds exchange symbols, from high levels to low. Each works on what is still open:
 
-1. Reveal. Anchors, a few for every ten words, are shuffled to find those in several documents.
-2. Verify. Only the windows of shared anchors are compared whole, by 64 bits within their bucket.
-3. Cut. Windows that an earlier document has are removed.
+1. Settle. High symbols stand for dozens of words, and equal names mean equal words. A stretch of
+   them that an earlier document has thus proves all windows inside it repeated, with one row.
+2. Reveal. What remains is new text, short repeats and the ends of long ones. Every open window
+   picks as its *anchor* a stretch of the highest symbols that its own words decide. Equal windows
+   have equal anchors, so only windows whose anchor is in several documents can repeat.
+3. Verify. These few are compared by their lowest symbols, the words.
 
-Equal windows have equal anchors, so no repeat is missed. The texts are shuffled once.
+The first document to have a window never has it settled, so it takes part in every round and no
+repeat is missed. The texts are shuffled once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.llm.arrays import covered_by, is_listed, mix, pair_names, runs, window_names
+from placematch.llm.arrays import (
+    covered_by,
+    expand_ranges,
+    from_lists,
+    is_listed,
+    mix,
+    pair_names,
+    runs,
+    window_names,
+)
 from placematch.llm.frames import as_documents, extend_blocks, map_blocks
 from placematch.llm.name_exchange import OCCURRENCES, NameExchange
-from placematch.llm.words import CUT_COLUMNS, Words
+from placematch.llm.words import CUT_COLUMNS, Words, utf8
+
+# Each level leaves three quarters of the symbols, so one of this level has about 18 words.
+HIGH_LEVEL = 10
 
 _LEVEL_BITS = 6
 _LOWEST_RANK = (1 << _LEVEL_BITS) - 1
 _LEAST_WINDOWS_SERVED = 3
 _OUTSIDE = 1 << 29
-# These only size the buckets of the two shuffles.
+# These only size the buckets of the three shuffles.
+_BYTES_PER_STRETCH = 100
 _BYTES_PER_ANCHOR = 12
 _BYTES_PER_WINDOW = 6
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 13, high_level: int = HIGH_LEVEL
+) -> DataFrame:
     """Remove every word inside ``window`` consecutive words that a smaller ``doc_id`` has too.
 
     Words are separated by ASCII white space and compared as they are. Windows are judged on the
     input, and repeats within one document stay. Returns each row with the remaining ``text``,
     ``n_words``, ``n_removed`` and ``removed_spans``; untouched texts, null included, are
     unchanged. Rows with the same id do not cut each other, and a row without an id takes no part.
+    ``high_level`` decides only in which round a repeat is found.
     """
-    if window < 1:
-        raise ValueError("window must be at least one word")
+    if window < 1 or high_level < 1:
+        raise ValueError("window and high_level must be at least one")
     rows, restore = as_documents(docs)
     identified = rows.select("doc_id", "text").where("doc_id IS NOT NULL")
     size = identified.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -58,17 +77,19 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     verify = NameExchange(size // _BYTES_PER_WINDOW, smaller_only=True, bits=64)
 
     def send_anchors(block: pa.RecordBatch) -> dict:
+        block = block.select(["doc_id", "text", "long"]).filter(block["doc_id"].is_valid())
         words = Words(block["text"])
-        starts = words.windows(window)
+        starts = _open_windows(words, block["long"], window)
         anchors, owners = window_anchors(words.names(), window)[starts], words.rows[starts]
         first, _ = runs(anchors, owners)
         doc_ids = block["doc_id"].to_numpy()[owners[first]]
         return reveal.send(anchors[first], mix(anchors[first]), doc_ids)
 
     def send_windows(block: pa.RecordBatch) -> dict:
-        block = block.select(["doc_id", "text", "shared"]).filter(block["shared"].is_valid())
+        block = block.select(["doc_id", "text", "long", "shared"])
+        block = block.filter(block["shared"].is_valid())
         words = Words(block["text"])
-        names, starts = words.names(), words.windows(window)
+        names, starts = words.names(), _open_windows(words, block["long"], window)
         anchors = reveal.shortened(window_anchors(names, window)[starts])
         starts = starts[is_listed(words.rows[starts], anchors, block["shared"])]
         hashes = (window_names(seeded, window)[starts] for seeded in (names, mix(names)))
@@ -78,47 +99,98 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
         words = Words(block["text"])
         starts = words.windows(window)
         names = window_names(words.names(), window)[starts]
-        starts = starts[is_listed(words.rows[starts], names, block["repeated"])]
+        is_verified = is_listed(words.rows[starts], names, block["repeated"])
+        starts = starts[is_verified | _is_settled(words, block["long"])[starts]]
         return words.cut(covered_by(starts, starts + window, len(words)))
 
+    # Every round takes all rows and columns, so that they share one shuffle of the texts.
+    settled = rows.join(long_repeats(identified, window, high_level, size), "doc_id", "left")
+    shared = reveal.receive(map_blocks(settled, send_anchors, OCCURRENCES), "shared")
+    windows = map_blocks(settled.join(shared, "doc_id", "left"), send_windows, OCCURRENCES)
+    judged = settled.join(verify.receive(windows, "repeated"), "doc_id", "left")
+    return restore(extend_blocks(judged, cut, CUT_COLUMNS, drop=["long", "repeated"]))
+
+
+def long_repeats(texts: DataFrame, window: int, level: int, text_bytes: int) -> DataFrame:
+    """Per ``doc_id``, in ``long``, the windows that shared symbols of a level prove repeated.
+
+    They are listed as ranges of their first words. Rows that share an id may differ in their
+    text, so each range also has the hash of its own.
+    """
+    exchange = NameExchange(text_bytes // _BYTES_PER_STRETCH, smaller_only=True, bits=64)
+
+    def send_stretches(block: pa.RecordBatch) -> dict:
+        words = Words(block["text"])
+        names = words.names()
+        symbols = next(islice(levels(names, words.rows), level - 1, None))
+        name, start, end = stretches(symbols, words.offsets[1:], window)
+        owners, totals = words.rows[start], np.append(np.uint64(0), np.cumsum(names))
+        return exchange.send(
+            name,
+            mix(totals[end] - totals[start]),
+            block["doc_id"].to_numpy()[owners],
+            text_hash=_text_hashes(words)[owners],
+            start=start - words.offsets[owners],
+            end=end - window + 1 - words.offsets[owners],
+        )
+
     # Sorting makes a task that is run again form the same blocks, and so send the same rows.
-    anchors = map_blocks(identified.sortWithinPartitions("doc_id"), send_anchors, OCCURRENCES)
-    shared = reveal.receive(anchors, "shared")
-    # Both joins take all rows and columns, so that the second reuses the shuffle of the first.
-    revealed = rows.join(shared.hint("merge"), "doc_id", "left")
-    windows = map_blocks(revealed, send_windows, OCCURRENCES)
-    judged = rows.join(verify.receive(windows, "repeated").hint("merge"), "doc_id", "left")
-    return restore(extend_blocks(judged, cut, CUT_COLUMNS, drop=["repeated"]))
+    schema = f"{OCCURRENCES}, text_hash bigint, start int, end int"
+    sent = map_blocks(texts.sortWithinPartitions("doc_id"), send_stretches, schema)
+    return exchange.receive(sent, "long", F.struct("text_hash", "start", "end"))
+
+
+def _is_settled(words: Words, long: pa.ListArray) -> np.ndarray:
+    """Whether ``long_repeats`` lists the window at each word."""
+    rows, ranges = from_lists(long)
+    text_hash, start, end = (field.to_numpy() for field in ranges.flatten())
+    own, offsets = text_hash == _text_hashes(words)[rows], words.offsets[rows]
+    return covered_by((offsets + start)[own], (offsets + end)[own], len(words))
+
+
+def _open_windows(words: Words, long: pa.ListArray, window: int) -> np.ndarray:
+    starts = words.windows(window)
+    return starts[~_is_settled(words, long)[starts]]
+
+
+def _text_hashes(words: Words) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(words.texts)), np.uint64).view(np.int64)
 
 
 class Symbols(NamedTuple):
-    """One level of the parse. Each symbol stands for the words from ``start`` to ``end``, and is
-    made wherever the words from ``context_start`` to ``context_end`` occur."""
+    """One level of the parse. Each symbol stands for the words from ``start`` to ``end`` of one
+    ``text``, and is made wherever the words from ``context_start`` to ``context_end`` occur."""
 
     name: np.ndarray
     start: np.ndarray
     end: np.ndarray
     context_start: np.ndarray
     context_end: np.ndarray
+    text: np.ndarray
 
     def merged(self, name, first, last, looks_left, looks_right) -> Symbols:
         """Symbols ``first`` to ``last`` as one, perhaps decided by a neighbour on either side."""
         context_start = np.insert(self.context_start, 0, -_OUTSIDE)[first + 1 - looks_left]
         context_end = np.append(self.context_end, np.int32(_OUTSIDE))[last + looks_right]
-        return Symbols(name, self.start[first], self.end[last], context_start, context_end)
+        start, end = self.start[first], self.end[last]
+        return Symbols(name, start, end, context_start, context_end, self.text[first])
+
 
+def levels(names: np.ndarray, texts: np.ndarray | None = None) -> Iterator[Symbols]:
+    """The symbols of a sequence of word names after each round of naming runs and pairs.
 
-def levels(names: np.ndarray) -> Iterator[Symbols]:
-    """The symbols of a sequence of word names after each round of naming runs and pairs."""
+    ``texts`` tells in which text each word lies, if in several; no symbol spans two.
+    """
     position = np.arange(len(names), dtype=np.int32)
-    symbols = Symbols(names, position, position + 1, position, position + 1)
+    texts = np.zeros(len(names), np.int8) if texts is None else texts
+    symbols = Symbols(names, position, position + 1, position, position + 1, texts)
     for level in count():
         symbols = _name_pairs(_name_runs(symbols), level)
         yield symbols
 
 
 def _name_runs(symbols: Symbols) -> Symbols:
-    first, size = runs(symbols.name)
+    first, size = runs(symbols.name, symbols.text)
     name, long = symbols.name[first], np.flatnonzero(size > 1)
     name[long] = pair_names(name[long], mix(size[long]))
     return symbols.merged(name, first, first + size - 1, True, True)
@@ -126,7 +198,7 @@ def _name_runs(symbols: Symbols) -> Symbols:
 
 def _name_pairs(symbols: Symbols, level: int) -> Symbols:
     is_left = (symbols.name >> level % 64 & 1).astype(bool)
-    pairs_up = is_left & ~np.append(is_left[1:], True)
+    pairs_up = is_left & ~np.append(is_left[1:] | (np.diff(symbols.text) != 0), True)
     first = np.flatnonzero(~np.roll(pairs_up, 1))
     last = first + pairs_up[first]
     name, paired = symbols.name[first], np.flatnonzero(last > first)
@@ -134,6 +206,19 @@ def _name_pairs(symbols: Symbols, level: int) -> Symbols:
     return symbols.merged(name, first, last, ~is_left[first], is_left[last])
 
 
+def stretches(symbols: Symbols, text_ends: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """Name, first word and end of each symbol together with those that its windows reach into.
+
+    Every window lies in one of these stretches. Those too short for a window are left out.
+    """
+    reach = np.minimum(symbols.end + np.int64(window - 1), text_ends[symbols.text])
+    first = np.flatnonzero(reach - symbols.start >= window)
+    last = np.searchsorted(symbols.end, reach[first])
+    stretch, symbol = expand_ranges(first, last + 1)
+    placed = pair_names(symbols.name[symbol], mix(symbol - first[stretch]))
+    return np.add.reduceat(placed, runs(stretch)[0]), symbols.start[first], symbols.end[last]
+
+
 def window_anchors(names: np.ndarray, window: int) -> np.ndarray:
     """The anchor of the window at each word, which depends on nothing outside that window.
 

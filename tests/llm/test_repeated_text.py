@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 
 from placematch.llm import name_exchange, queries, sparse_suffixes, sql
 from placematch.llm.arrays import mix
-from placematch.llm.recompression import levels, remove_repeated_windows, window_anchors
+from placematch.llm.recompression import (
+    HIGH_LEVEL,
+    levels,
+    long_repeats,
+    remove_repeated_windows,
+    stretches,
+    window_anchors,
+)
 from placematch.llm.sparse_suffixes import minimisers, remove_repeated_passages
 from placematch.llm.words import Words
 from tests.llm.support import (
@@ -120,6 +127,39 @@ def test_anchor_and_minimiser_depend_only_on_the_window(window, before, after):
     assert minimisers(embedded, size)[0][at] - at == minimisers(alone, size)[0][0]
 
 
+@pytest.mark.parametrize("level", [1, 40])
+def test_the_level_of_the_first_round_changes_no_result(spark, level):
+    rows = tangled_corpus()
+    result = records(remove_repeated_windows(documents(spark, rows), 13, level))
+    assert_equals_brute_force(result, rows, 13)
+
+
+def test_high_symbols_settle_copies_and_the_inside_of_a_quotation(spark):
+    rng = random.Random(0)
+    source, other = prose(rng, 5_000), prose(rng, 5_000)
+    rows = [(1, source), (2, source), (3, f"{prose(rng, 7)} {source} {prose(rng, 300)}")]
+    found = dict(long_repeats(documents(spark, rows), 13, HIGH_LEVEL, 0).collect())
+    settled = {n: {at for _, *ends in own for at in range(*ends)} for n, own in found.items()}
+    assert set(found) == {2, 3} and max(map(len, found.values())) < 400
+    assert settled[2] == set(range(4_988))
+    assert set(range(200, 4_800)) < settled[3] <= set(range(7, 4_995))
+
+    rows.append((2, other))
+    assert_equals_brute_force(records(remove_repeated_windows(documents(spark, rows))), rows, 13)
+
+
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from("abc"), max_size=60), min_size=1), st.integers(1, 9))
+def test_stretches_hold_every_window_and_equal_names_mean_equal_words(texts, window):
+    words, spelt = Words(pa.array(map(" ".join, texts), pa.string())), {}
+    for _, symbols in zip(range(6), levels(words.names(), words.rows)):
+        names, starts, ends = stretches(symbols, words.offsets[1:], window)
+        inside = {at for start, end in zip(starts, ends) for at in range(start, end - window + 1)}
+        assert inside == set(words.windows(window))
+        for name, phrase in zip(names, words.phrases(starts, ends)):
+            assert spelt.setdefault(name, phrase) == phrase
+
+
 def test_recompression_ends_in_one_symbol():
     parse = levels(mix(np.array([1, 1, 1, 2, 3] * 50 + [4])))
     assert any(len(symbols.name) == 1 for _, symbols in zip(range(60), parse))
