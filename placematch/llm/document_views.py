@@ -1,7 +1,7 @@
 """Two independent descriptions of a document: what its text says, and what kind of page it is.
 
 * The content view has shares of character classes, how much the wording repeats, and how often
-  the word stems of some learnt lexicons occur.
+  the learnt ``Cues`` of each label occur.
 * The page view never looks at a word. It has the declared language, source and size, the layout
   of the lines, and how well the page compresses.
 
@@ -11,14 +11,17 @@ Each view starts with ``MEASURES[view]`` continuous values, followed by indicato
 from __future__ import annotations
 
 import string
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from placematch.llm.arrays import runs, window_names
+from placematch.llm.character_grams import gram_use
 from placematch.llm.frames import Restore, set_aside
 from placematch.llm.lexicons import Lexicon, stem_counts
 from placematch.llm.words import NOT_ALPHANUMERIC, WHITE_SPACE, Words, utf8
@@ -43,6 +46,13 @@ _CHARACTER_CLASSES = (
 )
 
 
+class Cues(NamedTuple):
+    """What gives away the texts with a label's unwanted value: word stems and character n-grams."""
+
+    lexicon: Lexicon
+    grams: np.ndarray
+
+
 def with_metadata(docs: DataFrame) -> tuple[DataFrame, Restore]:
     """``set_aside`` all but id, text and whichever of the metadata columns exist."""
     present = {name.lower() for name in docs.columns}
@@ -50,14 +60,20 @@ def with_metadata(docs: DataFrame) -> tuple[DataFrame, Restore]:
     return set_aside(docs, doc_id="bigint", text="string", **metadata)
 
 
-def describe(block: pa.RecordBatch, lexicons: tuple[Lexicon, ...]) -> dict[str, np.ndarray]:
+def row_key(rows: DataFrame) -> Column:
+    """A value, never null, that rows share if their id and all that is described are equal."""
+    metadata = F.to_json(F.struct("doc_id", *(name for name in _METADATA if name in rows.columns)))
+    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(metadata, "text").alias("page"))
+
+
+def describe(block: pa.RecordBatch, cues: tuple[Cues, ...]) -> dict[str, np.ndarray]:
     """Both views of a block of documents, each as a matrix with a row per document."""
     texts = utf8(block["text"])
-    views = {"content": _content_view(block, texts, lexicons), "page": _page_view(block, texts)}
+    views = {"content": _content_view(block, texts, cues), "page": _page_view(block, texts)}
     return {name: np.column_stack(parts).astype(np.float32) for name, parts in views.items()}
 
 
-def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) -> list[np.ndarray]:
+def _content_view(block: pa.RecordBatch, texts: list[bytes], cues: tuple) -> list[np.ndarray]:
     words = Words(block["text"], NOT_ALPHANUMERIC, lower=True)
     names, triples, per_word = words.names(), words.windows(3), 1 / np.maximum(words.counts, 1)
     letters = np.bincount(words.rows, words.ends - words.starts, len(texts))
@@ -70,7 +86,8 @@ def _content_view(block: pa.RecordBatch, texts: list[bytes], lexicons: tuple) ->
         repeated_words * per_word,
         commonest * per_word,
         repeated_triples * per_word,
-        *(_lexicon_use(words, lexicon, per_word) for lexicon in lexicons),
+        *(_lexicon_use(words, of_label.lexicon, per_word) for of_label in cues),
+        gram_use(texts, [of_label.grams for of_label in cues]),
     ]
 
 

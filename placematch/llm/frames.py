@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placematch.llm.arrays import offsets_of, runs
+from placematch.operators.skew import broadcast_if_small, lookup_join
 
 # Bytes of text that a task works on at a time. A block exceeds it by at most its last text.
 BLOCK_BYTES = 3 << 20
@@ -50,6 +51,14 @@ def as_documents(docs: DataFrame) -> tuple[DataFrame, Restore]:
     return set_aside(docs, doc_id="bigint", text="string")
 
 
+def join_listed(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Join documents to stored, distinct ``keys``. If a count proves those few, no text moves."""
+    few = broadcast_if_small(keys)
+    if few is keys:
+        return lookup_join(docs, keys, keys.columns, how)
+    return docs.join(few, keys.columns, how)
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark send a block at a time, unless the session has chosen a limit of its own.
 

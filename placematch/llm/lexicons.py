@@ -25,8 +25,8 @@ Lexicon = tuple[bytes, ...]
 _GOES_ON = b"*"
 _START_BYTES = range(3, 13)
 # The G statistic that about one stem in a hundred thousand reaches by chance.
-_SIGNIFICANT = 18
-_LEAST_FLAGGED_TEXTS = 3
+SIGNIFICANT = 18
+LEAST_FLAGGED_TEXTS = 3
 _WEIGHT_ONCE_COVERED = 0.25
 
 
@@ -43,7 +43,7 @@ def stem_counts(words: Words, lexicon: Lexicon, columns: np.ndarray | None = Non
 def telling_stems(labelled: DataFrame) -> Lexicon:
     """All stems of ``text`` that point significantly to ``flagged`` rows, the most telling first.
 
-    The rows must be a bounded sample: of each flagged one, its candidate stems are collected.
+    The rows must be bounded in bytes: of each flagged one, its candidate stems are collected.
     """
     total, flagged = labelled.selectExpr("count(*)", "count_if(flagged)").first()
     if not 0 < flagged < total:
@@ -55,7 +55,7 @@ def telling_stems(labelled: DataFrame) -> Lexicon:
         .groupBy("stem")
         .agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
         .withColumn("expected", F.col("n") * (flagged / total))
-        .where(f"hits >= {_LEAST_FLAGGED_TEXTS} AND hits > expected")
+        .where(f"hits >= {LEAST_FLAGGED_TEXTS} AND hits > expected")
         .orderBy(deviance.desc(), is_start, F.octet_length("stem"), "stem")
         .toArrow()
     )
@@ -130,8 +130,8 @@ def _cover(
     weights, hits = np.ones(len(present)), np.bincount(entries, minlength=len(stems)).astype(float)
     chosen, (significant, redundant) = [], np.zeros((2, len(stems)), bool)
     while True:
-        evidence = _evidence(hits, false_alarms, weights.sum(), unflagged)
-        significant |= evidence >= _SIGNIFICANT
+        evidence = g_statistic(hits, false_alarms, weights.sum(), unflagged)
+        significant |= evidence >= SIGNIFICANT
         eligible = np.flatnonzero(significant & ~redundant)
         if not len(eligible):
             return tuple(chosen)
@@ -164,7 +164,7 @@ def _includes(stem: bytes, other: bytes) -> bool:
     return other.startswith(stem[:-1]) and len(other) >= len(stem)
 
 
-def _evidence(hits, false_alarms, flagged: float, unflagged: int) -> np.ndarray:
+def g_statistic(hits, false_alarms, flagged: float, unflagged: int) -> np.ndarray:
     """The G statistic of each stem; zero where it points to unflagged texts."""
 
     def log_likelihood(*counts):

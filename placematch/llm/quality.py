@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import as_matrix, from_matrix
-from placematch.llm.document_views import MEASURES, VIEWS, describe, with_metadata
-from placematch.llm.frames import extend_blocks, map_blocks
-from placematch.llm.lexicons import Lexicon, telling_stems
-from placematch.session import materialize
+from placematch.llm.character_grams import telling_grams
+from placematch.llm.document_views import MEASURES, VIEWS, Cues, describe, row_key, with_metadata
+from placematch.llm.frames import extend_blocks, join_listed, map_blocks
+from placematch.llm.lexicons import telling_stems
+from placematch.session import in_parallel, materialize, small_frame
 
 # The label columns, each with the value that a document must have to be kept.
 WANTED = {"quality": 1, "toxic": 0}
 
+_STORED = (
+    "doc_id bigint, key struct<id: bigint, page: bigint>, content array<float>, page array<float>"
+)
 _KNOT_QUANTILES = (0.1, 0.5, 0.9, 0.97)
 _HELD_OUT = "pmod(xxhash64(doc_id, 'calibration'), 4) = 0"
 _PENALTY = 0.3
@@ -72,25 +77,82 @@ class QualityModel:
     pseudo-labels that each (label, view) received."""
 
     wanted: dict[str, int]
-    lexicons: tuple[Lexicon, ...]
+    cues: tuple[Cues, ...]
     models: dict[str, LabelModel]
     exchanged: tuple[dict[tuple[str, str], int], ...] = ()
 
+    @property
+    def score_columns(self) -> list[str]:
+        return [name for label in self.wanted for name in _score_columns(label)]
 
-def co_train(
+    @property
+    def verdict_schema(self) -> str:
+        return ", ".join(["keep boolean", *(f"{name} double" for name in self.score_columns)])
+
+    def verdicts(self, described: Mapping[str, np.ndarray]) -> dict:
+        """The columns of ``verdict_schema`` for the views of some documents."""
+        keep = np.ones(len(described["page"]), bool)
+        scores = dict.fromkeys(self.score_columns, pa.nulls(len(keep), pa.float64()))
+        for label, learnt in self.models.items():
+            evidence = learnt.evidence(described)
+            odds = evidence @ learnt.blend
+            keep &= odds >= 0 if self.wanted[label] else odds <= 0
+            scores.update(zip(_score_columns(label), map(_sigmoid, (odds, *evidence.T[1:]))))
+        return {"keep": keep, **scores}
+
+
+@dataclass(frozen=True)
+class LearntCorpus:
+    """A model with the stored views of the documents that it has learnt from.
+
+    These documents are judged by those views, which spares describing their texts again.
+    """
+
+    docs: DataFrame
+    described: DataFrame
+    model: QualityModel
+
+    def verdicts(self) -> DataFrame:
+        """Every row's ``doc_id`` and the columns that ``judge_documents`` adds."""
+        return self._judged("doc_id")
+
+    def kept(self) -> DataFrame:
+        """The rows that ``drop_rejected`` keeps."""
+        rows, restore = with_metadata(self.docs)
+        rejected = materialize(self._judged("key").where("NOT keep").select("key").distinct())
+        keyed = rows.withColumn("key", row_key(rows))
+        return restore(join_listed(keyed, rejected, "left_anti").drop("key"))
+
+    def _judged(self, identity: str) -> DataFrame:
+        model = self.model
+
+        @F.arrow_udf(model.verdict_schema)
+        def judge(content: pa.Array, page: pa.Array) -> pa.Array:
+            verdicts = model.verdicts({"content": as_matrix(content), "page": as_matrix(page)})
+            return pa.record_batch(verdicts).to_struct_array()
+
+        judged = self.described.select(identity, judge(*VIEWS).alias("verdict"))
+        return judged.select(identity, "verdict.*")
+
+
+def learn_corpus(
     docs: DataFrame,
     labels: DataFrame,
     wanted: Mapping[str, int] = WANTED,
     rounds: int = 2,
     confidence: float = 0.98,
     max_labelled: int = 20_000,
-) -> QualityModel:
+    max_labelled_bytes: int = 64 << 20,
+) -> LearntCorpus:
     """Learn the 0/1 columns of ``labels`` that ``wanted`` names, matched by ``doc_id``.
 
     At most ``max_labelled`` labelled documents, chosen by hash, are used as such; all other rows
-    are the unlabelled pool. A view passes on a pseudo-label if its calibrated probability reaches
-    ``confidence``. Null labels are ignored, and repeated ones vote (a tie is no label). A label
-    that lacks examples of either class is not learnt, and then rejects nothing.
+    are the unlabelled pool. Stems and n-grams are learnt from as many of the labelled texts, each
+    whole, as fit into ``max_labelled_bytes``. These two bound all that is collected.
+
+    A view passes on a pseudo-label if its calibrated probability reaches ``confidence``. Null
+    labels are ignored, and repeated ones vote (a tie is no label). A label that lacks examples of
+    either class is not learnt, and then rejects nothing.
     """
     rows = with_metadata(docs)[0]
     rows = rows.drop(*(name for name in rows.columns if name.startswith("_")))
@@ -99,19 +161,14 @@ def co_train(
     texts = rows.select("doc_id", "text").join(sample.where("NOT held_out"), "doc_id")
     texts = texts.groupBy(*sample.columns).agg(F.min("text").alias("text"))
     # Copies of one flagged text would make every word in it look telling.
-    texts = materialize(texts.drop("doc_id").distinct())
-    flagged = (
-        texts.selectExpr("text", f"{columns[label]} != {value} AS flagged").dropna(subset="flagged")
-        for label, value in wanted.items()
-    )
-    lexicons = tuple(map(telling_stems, flagged))
+    texts = _within_bytes(materialize(texts.drop("doc_id").distinct()), max_labelled_bytes)
+    cues = _learn_cues(texts, [f"{columns[label]} != {value}" for label, value in wanted.items()])
 
     def store_views(block: pa.RecordBatch) -> dict:
-        views = {view: from_matrix(values) for view, values in describe(block, lexicons).items()}
-        return {"doc_id": block["doc_id"], **views}
+        views = {view: from_matrix(values) for view, values in describe(block, cues).items()}
+        return {"doc_id": block["doc_id"], "key": block["key"], **views}
 
-    schema = "doc_id bigint, content array<float>, page array<float>"
-    described = materialize(map_blocks(rows, store_views, schema))
+    described = materialize(map_blocks(rows.withColumn("key", row_key(rows)), store_views, _STORED))
     one_per_id = described.join(sample, "doc_id").groupBy(*sample.columns)
     table = one_per_id.agg(F.min(F.struct(*VIEWS)).alias("both")).select(*sample.columns, "both.*")
     table = table.toArrow().sort_by("doc_id")
@@ -124,7 +181,12 @@ def co_train(
     for _ in range(rounds if models else 0):
         models, received = _exchange(pool, examples, models, confidence, weight)
         exchanged.append(received)
-    return QualityModel(dict(wanted), lexicons, models, tuple(exchanged))
+    return LearntCorpus(docs, described, QualityModel(dict(wanted), cues, models, tuple(exchanged)))
+
+
+def co_train(docs: DataFrame, labels: DataFrame, *settings, **named_settings) -> QualityModel:
+    """Just the model of ``learn_corpus``, to judge other documents with."""
+    return learn_corpus(docs, labels, *settings, **named_settings).model
 
 
 def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -135,24 +197,11 @@ def judge_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     and ``n_chars`` are used where present, and any of them may be null.
     """
     rows, restore = with_metadata(docs)
-    names = {
-        label: [f"{label}_score", *(f"{label}_{view}_score" for view in VIEWS)]
-        for label in model.wanted
-    }
-    scores = [name for of_label in names.values() for name in of_label]
 
     def judge(block: pa.RecordBatch) -> dict:
-        described, keep = describe(block, model.lexicons), np.ones(block.num_rows, bool)
-        columns = dict.fromkeys(scores, pa.nulls(block.num_rows, pa.float64()))
-        for label, learnt in model.models.items():
-            evidence = learnt.evidence(described)
-            odds = evidence @ learnt.blend
-            keep &= odds >= 0 if model.wanted[label] else odds <= 0
-            columns.update(zip(names[label], map(_sigmoid, (odds, *evidence.T[1:]))))
-        return {"keep": keep, **columns}
+        return model.verdicts(describe(block, model.cues))
 
-    added = ", ".join(["keep boolean", *(f"{name} double" for name in scores)])
-    return restore(extend_blocks(rows, judge, added))
+    return restore(extend_blocks(rows, judge, model.verdict_schema))
 
 
 def drop_rejected(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -161,6 +210,37 @@ def drop_rejected(docs: DataFrame, model: QualityModel) -> DataFrame:
     return restore(judge_documents(rows, model).where("keep").select(*rows.columns))
 
 
+def _score_columns(label: str) -> list[str]:
+    return [f"{label}_score", *(f"{label}_{view}_score" for view in VIEWS)]
+
+
+def _within_bytes(texts: DataFrame, most: int) -> DataFrame:
+    """Go through a bounded number of rows in an order by hash, and take each that still fits."""
+    lots = texts.withColumn("lot", F.xxhash64(*texts.columns))
+    sizes = lots.groupBy("lot").agg(F.expr("sum(nvl(octet_length(text), 0))")).collect()
+    left_out = []
+    for lot, size in sorted(sizes):
+        if size > most:
+            left_out.append((lot,))
+        else:
+            most -= size
+    if not left_out:
+        return texts
+    left_out = F.broadcast(small_frame(texts.sparkSession, left_out, "lot bigint"))
+    return lots.join(left_out, "lot", "left_anti").drop("lot")
+
+
+def _learn_cues(texts: DataFrame, flags: list[str]) -> tuple[Cues, ...]:
+    flagged = (texts.selectExpr("text", f"{flag} AS flagged") for flag in flags)
+    steps = (
+        partial(learn, rows.dropna(subset="flagged"))
+        for rows in flagged
+        for learn in (telling_stems, telling_grams)
+    )
+    learnt = in_parallel(texts.sparkSession, *steps)
+    return tuple(map(Cues, learnt[0::2], learnt[1::2]))
+
+
 def _labelled_sample(labels: DataFrame, columns: dict[str, str], most: int) -> DataFrame:
     def vote(label: str):
         share = F.avg((F.col(label).cast("double") > 0).cast("int"))

@@ -14,7 +14,7 @@ from placematch.llm.extraction import extract_articles
 from placematch.llm.lines import remove_common_lines
 from placematch.llm.neighbours import nearest_neighbours
 from placematch.llm.packing import pack
-from placematch.llm.quality import co_train, judge_documents
+from placematch.llm.quality import learn_corpus
 from placematch.llm.recompression import remove_repeated_windows
 from placematch.llm.resampling import Features, fit_importance, rank_documents
 from placematch.llm.simhash import near_duplicate_groups
@@ -86,8 +86,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality or toxic, and whether to keep it."""
     docs = read(spark, data_dir, "documents", "doc_id", "text", "lang", "source", "n_chars")
-    judged = judge_documents(docs, co_train(docs, read(spark, data_dir, "labels")))
-    return judged.drop("text", "lang", "source", "n_chars")
+    return learn_corpus(docs, read(spark, data_dir, "labels")).verdicts()
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ import pytest
 
 from placematch.llm import quality, queries
 from placematch.llm.document_views import VIEWS, describe
-from placematch.llm.quality import co_train, drop_rejected, judge_documents
+from placematch.llm.quality import co_train, drop_rejected, judge_documents, learn_corpus
 from placematch.llm.tables import read
 from placematch.session import small_frame
 from tests.llm.support import (
@@ -22,6 +22,7 @@ from tests.llm.support import (
     records,
     with_clashing_columns,
 )
+from tests.support import assert_same_table
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -84,6 +85,44 @@ def test_each_of_many_unrelated_insults_is_caught(spark):
     assert {row.doc_id for row in kept.collect()} == set(range(4_800, 4_920, 2))
 
 
+def test_insults_are_caught_in_text_without_spaces(spark):
+    rng = random.Random(0)
+
+    def characters(size: int) -> str:
+        return "".join(chr(0x4E00 + rng.randrange(800)) for _ in range(size))
+
+    insults = [characters(2), characters(3), characters(4), "nincompoop"]
+    middles = (characters(3) if n % 5 else rng.choice(insults) for n in range(1_400))
+    texts = [characters(rng.randrange(20, 90)) + middle + characters(40) for middle in middles]
+    labels = small_frame(spark, [(n, None, int(n % 5 == 0)) for n in range(900)], LABELS)
+    verdicts = learn_corpus(documents(spark, list(enumerate(texts))), labels).verdicts()
+    rejected = {row.doc_id for row in verdicts.where("doc_id >= 900 AND NOT keep").collect()}
+    toxic = set(range(900, 1_400, 5))
+    assert len(rejected & toxic) >= 97 and len(rejected - toxic) <= 4
+
+
+def test_stored_views_give_the_verdicts_of_the_texts(spark, request):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, 30) + " you dolt" * (n % 2), "en", "web", 9) for n in range(200)]
+    rows += [(doc_id, *row[1:]) for doc_id in (None, 300, 300) for row in rows[:2]]
+    rows += [(None, None, None, None, None)]
+    docs = with_clashing_columns(small_frame(spark, rows, DOCUMENTS), "key", "keep")
+    learnt = learn_corpus(docs, small_frame(spark, [(n, None, n % 2) for n in range(150)], LABELS))
+    verdicts, kept = learnt.verdicts(), records(learnt.kept())
+    expected = judge_documents(docs, learnt.model).select(verdicts.columns)
+    assert_same_table(verdicts.toArrow(), expected.toArrow())
+    assert [row["text"] for row in kept if row["doc_id"] == 300] == [rows[0][1]] * 2
+    assert sorted(kept, key=str) == sorted(records(drop_rejected(docs, learnt.model)), key=str)
+    request.getfixturevalue("tiny_slices")
+    assert sorted(kept, key=str) == sorted(records(learnt.kept()), key=str)
+
+
+def test_the_labelled_texts_stay_whole_and_within_their_bytes(spark):
+    texts = [(f"{n:0100}",) for n in range(50)] + [("x" * 5_000,), (None,)]
+    chosen = quality._within_bytes(small_frame(spark, texts, "text string"), 1_050).collect()
+    assert sorted(len(row.text or "") for row in chosen) == [0] + [100] * 10
+
+
 def test_odd_rows_and_a_bounded_sample(spark):
     rng = random.Random(1)
     texts = [prose(rng, 50) + " you nincompoop" * (n % 3 == 0) for n in range(400)]
@@ -107,7 +146,8 @@ def test_odd_rows_and_a_bounded_sample(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "text"), (2, None)]])
 def test_without_labels_or_metadata_everything_stays(spark, rows):
     docs = documents(spark, rows)
-    assert drop_rejected(docs, co_train(docs, small_frame(spark, [], LABELS))).count() == len(rows)
+    learnt = learn_corpus(docs, small_frame(spark, [], LABELS))
+    assert drop_rejected(docs, learnt.model).count() == learnt.kept().count() == len(rows)
 
 
 @pytest.fixture(scope="module")
@@ -125,7 +165,7 @@ def test_an_exchange_equals_going_through_the_documents_one_by_one(small_corpus)
     docs, labels, before = small_corpus
     after = co_train(docs, labels, rounds=1, confidence=0.9)
     (block,) = docs.toArrow().combine_chunks().to_batches()
-    ids, views = block["doc_id"].to_pylist(), describe(block, before.lexicons)
+    ids, views = block["doc_id"].to_pylist(), describe(block, before.cues)
     fitted = {row.doc_id for row in labels.where(f"NOT {quality._HELD_OUT}").collect()}
     for view, partner in zip(VIEWS, reversed(VIEWS)):
         student, teacher = (before.models["quality"].views[name] for name in (view, partner))
