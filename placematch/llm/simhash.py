@@ -21,11 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import expand_ranges, offsets_of, runs
-from placematch.llm.frames import as_documents, extend_blocks, whole_groups
+from placematch.llm.frames import as_documents, extend_blocks, join_listed, whole_groups
 from placematch.llm.words import utf8
 from placematch.operators.components import as_stars, connected_components
 from placematch.operators.skew import broadcast_if_small, lookup_join
-from placematch.session import materialize
+from placematch.session import materialize, materialize_all
 
 SHINGLE_SEED = 42
 CROWDED_BUCKET = 4_000
@@ -69,16 +69,27 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
 ) -> DataFrame:
-    """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id."""
+    """Keep exactly one row of each of the ``near_duplicate_groups``: that with the smallest id.
+
+    The other rows are taken out by a digest of id and text. Only where a kept row is itself
+    repeated are texts grouped.
+    """
     rows, restore = as_documents(docs)
     identity = F.concat_ws(":", F.expr("nvl(string(doc_id), '')"), "text")
     rows = rows.withColumn("identity", F.unhex(F.md5(identity)))
     groups = near_duplicate_groups(
         rows.select("doc_id", "text", "identity"), shingle_words, max_distance
     )
-    firsts = groups.where("doc_id <=> component_id").groupBy("component_key")
-    kept = firsts.agg(F.min("identity").alias("identity"))
-    survivors = rows.dropDuplicates(["identity"]).join(kept, "identity", "left_semi")
+    is_first = F.expr("doc_id <=> component_id AS is_first")
+    counted = materialize(groups.groupBy("identity", "component_key", is_first).count())
+    firsts = counted.where("is_first").groupBy("component_key")
+    kept = materialize(firsts.agg(F.expr("min(struct(identity, count)) row")).select("row.*"))
+    others = counted.join(kept.where("count = 1"), "identity", "left_anti").select("identity")
+    others, repeated = materialize_all(others, kept.where("count > 1").select("identity"))
+    survivors = join_listed(rows, others, "left_anti")
+    if not repeated.isEmpty():
+        one_each = join_listed(rows, repeated, "left_semi").dropDuplicates(["identity"])
+        survivors = survivors.unionByName(one_each)
     return restore(survivors.drop("identity"))
 
 
