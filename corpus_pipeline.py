@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from placematch.llm.decontamination import drop_contaminated
 from placematch.llm.document_views import with_metadata
 from placematch.llm.packing import assemble_sequences, pack
-from placematch.llm.quality import co_train, drop_rejected
+from placematch.llm.quality import learn_corpus
 from placematch.llm.recompression import remove_repeated_windows
 from placematch.llm.simhash import drop_near_duplicates
 from placematch.llm.tables import read
@@ -33,7 +33,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Texts of any length are judged whole, and a null one as empty. Equal rows share their verdict.
     Other columns pass through, whatever their names.
     """
-    return drop_rejected(docs, co_train(docs, read(spark, sf_dir, "labels")))
+    return learn_corpus(docs, read(spark, sf_dir, "labels")).kept()
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
