@@ -34,8 +34,9 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     for seed in count():
         stars = materialize(_contract(edges, chunk_edges))
         lowest = stars.groupBy("node").agg(F.min("component").alias("component"))
-        bridges = stars.toDF("node", "a").join(lowest.toDF("node", "b"), "node").where("a != b")
-        edges = materialize(bridges.select("a", "b").distinct())
+        # A hub is in a star of every chunk.
+        bridges = lookup_join(stars.toDF("node", "a"), lowest.toDF("node", "b"), ["node"], "inner")
+        edges = materialize(bridges.where("a != b").select("a", "b").distinct())
         remaining = edges.count()
         if remaining <= chunk_edges:
             break
