@@ -15,7 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placematch.session import is_small, shuffle_partitions, small_frame, union_all
+from placematch.session import is_small, materialize, shuffle_partitions, small_frame, union_all
 
 # Rows of one key and side per task: few where the sides multiply, many for a plain lookup.
 PAIRING_SLICE_ROWS = 2_000
@@ -159,6 +159,19 @@ def lookup_join(
     return HotKeys.find(rows, None, on, LOOKUP_SLICE_ROWS).join(rows, lookup, how)
 
 
+def lookup_once(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup_join`` for costly ``rows`` and a stored, narrow ``lookup``.
+
+    The rows are computed once. They are stored only if the lookup is too large to broadcast.
+    """
+    few = broadcast_if_small(lookup)
+    if few is lookup:
+        return lookup_join(materialize(rows), lookup, on, how)
+    return rows.join(few, list(on), how)
+
+
 def broadcast_if_small(rows: DataFrame, entries: Column | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if a count proves them few; otherwise leave them be.
 

@@ -16,10 +16,10 @@ from placematch.matching.pairs import with_name_jaccard
 from placematch.matching.places import FSQ_ID, OSM_ID, Snapshots, feature, osm_layout
 from placematch.matching.strategies import contact_matches, nearest_namesakes
 from placematch.operators.name_join import similar_names, similar_names_by_minhash
-from placematch.operators.skew import balanced_join, lookup_join
+from placematch.operators.skew import balanced_join, lookup_once
 from placematch.operators.spatial_join import prefixed
 from placematch.plans.inputs import default_encoder
-from placematch.session import materialize, materialize_all, spread
+from placematch.session import materialize_all, spread
 from placematch.sources.tables import read_table
 from placematch.storage import WorkArea
 
@@ -43,7 +43,7 @@ def similar_names_exact(spark: SparkSession, data_dir: str, *, jaccard: float =
     pairs = similar_names(fsq, osm, jaccard).toDF("fsq_name", "osm_name", "jaccard")
     for side, counts in (("fsq", fsq), ("osm", osm)):
         counts = counts.toDF(f"{side}_name", f"{side}_places")
-        pairs = lookup_join(materialize(pairs), counts, [f"{side}_name"], "inner")
+        pairs = lookup_once(pairs, counts, [f"{side}_name"], "inner")
     return pairs.select("fsq_name", "osm_name", "jaccard", "fsq_places", "osm_places")
 
 

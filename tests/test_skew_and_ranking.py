@@ -22,6 +22,12 @@ def test_lookup_join_equals_a_plain_join(spark, tiny_slices, lopsided, how):
     assert rows_of(skew.lookup_join(lopsided, lookup, ["key"], how)) == expected
 
 
+def test_lookup_once_equals_a_plain_join(spark, either_path, lopsided):
+    lookup = spark.range(200).selectExpr("id AS key", "-id AS value")
+    expected = rows_of(lopsided.join(lookup, "key", "left"))
+    assert rows_of(skew.lookup_once(lopsided, lookup, ["key"])) == expected
+
+
 def test_sliced_joins_carry_columns_that_cannot_be_hashed(spark, tiny_slices):
     rows = spark.range(500).selectExpr("id", "0 AS key", "parse_json('1') AS document")
     lookup = spark.range(1).selectExpr("0 AS key", "map('a', 1) AS counts")
