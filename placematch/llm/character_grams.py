@@ -35,6 +35,8 @@ MULTIPLIER = 0x9E3779B97F4A7C15
 _LEAST_RATIO = 8
 _STEPS_PER_NAT = 16
 _GRAMS_AT_ONCE = 1 << 16
+# A megabyte of text already fills half the buckets, so fewer and larger tasks send fewer rows.
+_TASK_BYTES = 16 << 20
 
 
 def telling_grams(labelled: DataFrame) -> np.ndarray:
@@ -42,10 +44,12 @@ def telling_grams(labelled: DataFrame) -> np.ndarray:
 
     Tasks count into tables of a fixed size, and at most one row per bucket is collected.
     """
-    texts = np.zeros((2, FOLDS), np.int64)
-    cells = labelled.selectExpr("int(flagged)", f"nvl(crc32(text), 0) % {FOLDS} AS fold")
-    for is_flagged, fold, count in cells.groupBy(cells.columns).count().collect():
+    texts, tasks = np.zeros((2, FOLDS), np.int64), 1.0
+    cells = labelled.groupBy(F.expr("int(flagged)"), F.expr(f"nvl(crc32(text), 0) % {FOLDS}"))
+    sizes = cells.agg(F.count("*"), F.expr("sum(nvl(octet_length(text), 0))"))
+    for is_flagged, fold, count, size in sizes.collect():
         texts[is_flagged, fold] = count
+        tasks += size / _TASK_BYTES
     weights = np.zeros((FOLDS, BUCKETS), np.uint8)
     if not texts.sum(axis=1).all():
         return weights
@@ -70,7 +74,8 @@ def telling_grams(labelled: DataFrame) -> np.ndarray:
 
     limit_batches(labelled.sparkSession)
     found = (
-        labelled.mapInArrow(count_in_task, ", ".join(f"{n} bigint" for n in ["bucket", *counts]))
+        labelled.coalesce(int(tasks))
+        .mapInArrow(count_in_task, ", ".join(f"{name} bigint" for name in ["bucket", *counts]))
         .groupBy("bucket")
         .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumns(ratios)
