@@ -9,7 +9,7 @@ import xxhash
 from placematch.llm import queries, simhash
 from placematch.llm.simhash import drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 from placematch.operators.components import connected_components
-from placematch.session import small_frame
+from placematch.session import materialize, small_frame
 from tests.llm.support import (
     assert_clashing_columns_kept,
     documents,
@@ -81,7 +81,14 @@ def test_search_loses_no_link(spark, monkeypatch, distance, crowded):
     assert {v: labels.get(v, v) for v in values} == lowest_reachable(values, distance)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_dropping_few_rows_neither_sorts_nor_shuffles_the_texts(spark):
+    rows = [(1, "a b c d"), (2, "a b c d"), (3, "quite another text")]
+    kept = drop_near_duplicates(materialize(documents(spark, rows)))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 3]
+    assert "Exchange hash" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exactly_one_row_of_each_group_stays(spark, either_path):
     a, b, c, d = (prose(random.Random(seed), 200) for seed in range(4))
     rows = [(5, a), (3, a.upper()), (3, a.upper()), (None, a), (7, b), (7, c), (None, d), (None, d)]
     kept = records(drop_near_duplicates(documents(spark, [*rows, (9, None), (10, "")])))
