@@ -126,13 +126,13 @@ class LearntCorpus:
     def _judged(self, identity: str) -> DataFrame:
         model = self.model
 
-        @F.arrow_udf(model.verdict_schema)
-        def judge(content: pa.Array, page: pa.Array) -> pa.Array:
-            verdicts = model.verdicts({"content": as_matrix(content), "page": as_matrix(page)})
-            return pa.record_batch(verdicts).to_struct_array()
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                verdicts = model.verdicts({view: as_matrix(batch[view]) for view in VIEWS})
+                yield pa.record_batch({identity: batch[identity], **verdicts})
 
-        judged = self.described.select(identity, judge(*VIEWS).alias("verdict"))
-        return judged.select(identity, "verdict.*")
+        stored = self.described.select(identity, *VIEWS)
+        return stored.mapInArrow(judge, f"{identity} {stored.dtypes[0][1]}, {model.verdict_schema}")
 
 
 def learn_corpus(
