@@ -47,6 +47,10 @@ class NameEncoder(ABC):
             pairs = embedded.withColumnRenamed("embedding", vector).drop("name")
         return pairs.withColumn("name_cosine", dot("_left", "_right")).drop("_left", "_right")
 
+    def narrowed_to(self, names: DataFrame) -> NameEncoder:
+        """An encoder that gives these rows' ``name`` the same embedding, and may be cheaper."""
+        return self
+
     def pivot_weights(self, name: Column) -> Column:
         """The embedding as positive multiples of a few numbered unit vectors, the pivots.
 

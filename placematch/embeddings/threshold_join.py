@@ -6,7 +6,8 @@ up to the threshold: a right name that reaches the threshold must then clear at
 
 Right names are listed under the pivots that they are at all close to, by how close. A left name
 sets its bars high where those lists are long, so the many names that share only a common word
-with it are never looked at.
+with it are never looked at. The left names that no bars can narrow down, which are all of them
+if the encoder has no pivots, are left to the matrix products of ``tiles``.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from placematch.embeddings.encoders import NameEncoder
+from placematch.embeddings.tiles import tiled_matches
 from placematch.functions.reuse import settled
 from placematch.operators.skew import balanced_join, lookup_join
 from placematch.session import materialize, materialize_all, on_all_cores
@@ -26,9 +28,6 @@ _LOWEST_BAR = 0.15
 _RUNG = 0.05
 _ROUNDING = 1e-4
 
-# Every right name is also listed here, for the left names that no bars can narrow down.
-_CATCH_ALL = ["-1 AS pivot", "0L AS rung"]
-
 
 def similar_meanings(
     left: DataFrame,
@@ -40,8 +39,9 @@ def similar_meanings(
     """Every ``left_name`` and ``right_name`` whose ``name_cosine`` reaches the threshold.
 
     Only names that are equal in the columns ``on`` are compared, and each input is distinct in
-    those and ``name``. With an encoder that has no pivots, all such names are compared.
+    those and ``name``.
     """
+    encoder = encoder.narrowed_to(left.select("name").union(right.select("name")))
     candidates = pivot_candidates(left, right, encoder, threshold, on)
     compared = settled(encoder.with_cosine(candidates, "left_name", "right_name"), "name_cosine")
     reached = compared.where(F.col("name_cosine") >= threshold).groupBy(*candidates.columns)
@@ -64,7 +64,6 @@ def pivot_candidates(
     listed = right.selectExpr(*on, "name", "inline(pivots)")
     lengths = listed.groupBy(*on, "pivot").count()
     listed = listed.selectExpr(*on, "name", "pivot", f"{_rung('value')} AS rung")
-    listed = listed.union(right.selectExpr(*on, "name", *_CATCH_ALL))
 
     total_weight = "aggregate(pivots.value, 0D, (total, weight) -> total + weight)"
     spare = F.expr(f"nvl({threshold - _ROUNDING}D - {_LOWEST_BAR}D * {total_weight}, 0)")
@@ -75,14 +74,16 @@ def pivot_candidates(
     bars = terms.withColumn("bar", _LOWEST_BAR + F.col("spare") * share / F.col("value"))
     rungs = f"explode(sequence({_rung('bar')}, {_rung(str(1 + _ROUNDING))})) AS rung"
     sought = bars.where(F.col("bar") <= 1 + _ROUNDING).selectExpr(*on, "name", "pivot", rungs)
-    sought = sought.union(left.where(spare <= 0).selectExpr(*on, "name", *_CATCH_ALL))
 
     met = balanced_join(
         materialize(sought.withColumnRenamed("name", "left_name")),
         listed.withColumnRenamed("name", "right_name"),
         [*on, "pivot", "rung"],
-    )
-    return met.select(*on, "left_name", "right_name")
+    ).select(*on, "left_name", "right_name")
+    unbounded = left.where(spare <= 0)
+    if unbounded.isEmpty():
+        return met
+    return met.union(tiled_matches(unbounded, right, encoder, threshold - _ROUNDING, on))
 
 
 def with_meaning(rows: DataFrame, encoder: NameEncoder, name: str, meaning: str) -> DataFrame:

@@ -30,7 +30,7 @@ def word_vector_encoder(
     """
     if token_vectors.count() <= max_broadcast_words:
         return BroadcastWordEncoder(token_vectors)
-    return JoinedWordEncoder(token_vectors)
+    return JoinedWordEncoder(token_vectors, max_broadcast_words)
 
 
 def collect_vocabulary(token_vectors: DataFrame) -> tuple[pa.Array, np.ndarray]:
@@ -162,9 +162,16 @@ def _embeddings(name_words: pa.Array, tokens: pa.Array, vectors: np.ndarray) ->
 class JoinedWordEncoder(CostlyEncoder):
     """Joins words to a vocabulary that is too large to broadcast."""
 
-    def __init__(self, token_vectors: DataFrame):
+    def __init__(self, token_vectors: DataFrame, max_broadcast_words: int = MAX_BROADCAST_WORDS):
         all_finite = "forall(vec, value -> abs(value) < float('inf'))"
         self._vectors = token_vectors.where(f"size(vec) = {DIMENSIONS} AND {all_finite}")
+        self._max_broadcast_words = max_broadcast_words
+
+    def narrowed_to(self, names: DataFrame) -> NameEncoder:
+        """Keep only the words of the names. If they are few enough, they can serve as pivots."""
+        used = names.select(F.explode(words(F.col("name"))).alias("token")).distinct()
+        vectors = materialize(self._vectors.join(used, "token", "semi"))
+        return word_vector_encoder(vectors, self._max_broadcast_words)
 
     def encode_distinct(self, names: DataFrame) -> DataFrame:
         """``name``, its number of ``known_words`` and its ``embedding``."""

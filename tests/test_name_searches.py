@@ -8,8 +8,13 @@ import random
 import numpy as np
 import pytest
 
-from placematch.embeddings import DIMENSIONS, HashedTrigramEncoder
+from placematch.embeddings import DIMENSIONS, HashedTrigramEncoder, tiles
 from placematch.embeddings.threshold_join import pivot_candidates, similar_meanings
+from placematch.embeddings.word_vectors import (
+    BroadcastWordEncoder,
+    JoinedWordEncoder,
+    word_vector_encoder,
+)
 from placematch.matching import best_partners
 from placematch.matching.best_partners import Weights
 from placematch.operators import skew
@@ -82,6 +87,39 @@ def test_the_cosine_join_skips_most_comparisons(spark, stack):
     assert candidates.count() < 0.02 * HEIGHT**2
 
 
+def test_without_pivots_only_matching_pairs_leave_the_tiles(spark, stack, monkeypatch):
+    monkeypatch.setattr(tiles, "STRIP_NAMES", 50)
+    encoder, (left, right) = HashedTrigramEncoder(), names_of(spark, stack)
+    # Cell 2 has no right names, and some names on both sides have no cell.
+    left = left.selectExpr("nullif(length(name) % 4, 3) AS cell", "name")
+    right = right.selectExpr("nullif(length(name) % 4, 3) % 2 AS cell", "name")
+    a, b = (encoder.with_embedding(names).toArrow().to_pydict() for names in (left, right))
+    similar = np.argwhere(np.array(a["embedding"]) @ np.array(b["embedding"]).T >= 0.4321)
+    expected = [
+        (a["cell"][i], a["name"][i], b["name"][j])
+        for i, j in similar
+        if a["cell"][i] is not None and a["cell"][i] == b["cell"][j]
+    ]
+    found = tiles.tiled_matches(left, right, encoder, 0.4321, ["cell"]).collect()
+    assert expected and sorted(map(tuple, found)) == sorted(expected)
+
+    dealt = tiles.in_tiles(left, right, encoder).groupBy("left_strip", "right_strip").count()
+    sizes = [row["count"] for row in dealt.collect()]
+    assert len(sizes) > 50 and max(sizes) < 3 * 50
+    assert tiles.tiled_matches(left, right.limit(0), encoder, 0.5).isEmpty()
+
+
+def test_a_vocabulary_too_large_to_broadcast_still_yields_pivots(spark, stack):
+    vectors, sides = read_table(spark, stack, "token_vectors"), names_of(spark, stack)
+    encoder = word_vector_encoder(vectors, max_broadcast_words=2_000)
+    assert isinstance(encoder, JoinedWordEncoder)
+    assert isinstance(encoder.narrowed_to(sides[0].union(sides[1])), BroadcastWordEncoder)
+    assert isinstance(word_vector_encoder(vectors, 10).narrowed_to(sides[0]), JoinedWordEncoder)
+    expected = similar_meanings(*sides, default_encoder(spark, stack), 0.7).toArrow()
+    for joined in (encoder, word_vector_encoder(vectors, 10)):
+        assert_same_table(similar_meanings(*sides, joined, 0.7).toArrow(), expected)
+
+
 @pytest.mark.parametrize("job", [pairs.nearby_embedding_similarity, evaluation.strategy_overlap])
 def test_job_equals_its_statement_in_a_stack(spark, stack, job):
     assert_same_table(job(spark, stack).toArrow(), run_sql(stack, sql.statement(job.__name__)))
