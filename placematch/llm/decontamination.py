@@ -3,7 +3,8 @@
 Each task takes a few megabytes of documents at a time as a shard, builds its word-level suffix
 array, and binary-searches every suffix of every benchmark item in it, one word deeper at a time.
 The corpus is read once and never shuffled, so copies and common passages cannot skew anything.
-The benchmark is broadcast in blocks of bounded size; each further block costs one more pass.
+The benchmark is broadcast in blocks of bounded size. Each further block costs one more pass, of
+which only the findings are stored. If those are too many to broadcast, the texts are shuffled once.
 
 Words are runs of letters, digits and non-ASCII characters, with A to Z lower-cased. They are
 compared exactly, not by hash.
@@ -25,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.llm.arrays import as_lists, covered_by, expand_ranges, from_lists, runs
-from placematch.llm.frames import as_documents, extend_blocks, map_blocks
+from placematch.llm.frames import Step, as_documents, extend_blocks, map_blocks
 from placematch.llm.words import NOT_ALPHANUMERIC, SPANS, Words
+from placematch.operators.skew import broadcast_if_small, lookup_join
 from placematch.session import materialize, union_all
 
 BENCHMARK_BLOCK_BYTES = 8 << 20
@@ -41,6 +43,8 @@ _LONGER_MATCH = """
          WHEN new_match.length < longest_match.length THEN longest_match
          ELSE least(new_match, longest_match) END
 """
+# How many narrow rows the findings of a text amount to.
+_FINDINGS_SIZE = "1 + size(hit_spans) + octet_length(array_join(item_ids, ',')) div 8"
 _END_OF_ITEM = -1
 _NEVER = np.iinfo(np.int64).max
 
@@ -59,17 +63,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     if window < 1:
         raise ValueError("window must be at least one word")
     rows, restore = as_documents(docs)
+    searches = (partial(_search_shard, items, window) for items in _benchmark_blocks(benchmark))
+    last_search = next(searches)
+    keyed = rows.withColumn("text_key", F.unhex(F.sha2("text", 256)))
     merged = {"item_ids": "new_items", "longest_match": "new_match"}
-    for number, items in enumerate(_benchmark_blocks(benchmark)):
-        search = partial(_search_shard, items, window)
-        rows = (
-            extend_blocks(materialize(rows) if number else rows, search, _FINDINGS)
-            .withColumns({name: F.expr(value) for name, value in merged.items()})
-            .drop("new_items", "new_match")
-        )
-        merged = {"item_ids": "concat(item_ids, new_items)", "longest_match": _LONGER_MATCH}
+    if earlier := [materialize(_hits(keyed, search)) for search in searches]:
+        rows = _with_findings(keyed, union_all(earlier)).drop("text_key")
+        all_items = "concat(nvl(item_ids, array()), new_items)"
+        merged = {"item_ids": all_items, "longest_match": _LONGER_MATCH}
+    found = extend_blocks(rows, last_search, _FINDINGS)
+    found = found.withColumns({name: F.expr(value) for name, value in merged.items()})
     listed = F.sort_array(F.array_distinct(F.array_compact("item_ids")))
-    return restore(rows.withColumn("item_ids", listed))
+    return restore(found.withColumn("item_ids", listed).drop("new_items", "new_match"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -130,6 +135,26 @@ def _benchmark_blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
         yield benchmark.sparkSession.sparkContext.broadcast(tuple(Items.of(chosen.toArrow())))
 
 
+def _hits(keyed: DataFrame, search: Step) -> DataFrame:
+    """What one block of the benchmark hits, once for each different text."""
+    found = extend_blocks(keyed.select("text_key", "text"), search, _FINDINGS, drop=["text"])
+    return found.where("n_hit > 0").drop("n_words", "n_hit").distinct()
+
+
+def _with_findings(keyed: DataFrame, hits: DataFrame) -> DataFrame:
+    """Add the ``hit_spans``, ``item_ids`` and ``longest_match`` of some blocks' ``_hits``."""
+    united = (
+        "array_distinct(flatten(collect_list(hit_spans))) AS hit_spans",
+        "flatten(collect_list(new_items)) AS item_ids",
+        "min_by(new_match, struct(-new_match.length, new_match)) AS longest_match",
+    )
+    findings = materialize(hits.groupBy("text_key").agg(*map(F.expr, united)))
+    few = broadcast_if_small(findings, F.expr(_FINDINGS_SIZE))
+    if few is findings:
+        return lookup_join(keyed, findings, ["text_key"])
+    return keyed.join(few, "text_key", "left")
+
+
 class Shard:
     """The suffix array of a block of documents.
 

@@ -67,6 +67,10 @@ def plain_findings(doc_id, text) -> tuple:
     return doc_id, len(terms(text)), len(hit), items, longest
 
 
+def identity(row: dict) -> str:
+    return repr((row["doc_id"], row["text"]))
+
+
 @pytest.fixture(params=["one block", "several blocks"])
 def any_blocks(request, monkeypatch, tiny_blocks) -> None:
     if request.param == "several blocks":
@@ -85,6 +89,24 @@ def test_findings_equal_brute_force(spark, any_blocks):
     assert_clashing_columns_kept(result)
 
 
+def test_only_findings_are_stored_between_blocks(spark, monkeypatch, either_path):
+    stored, materialize = [], decontamination.materialize
+
+    def recording(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    docs, items = documents(spark, DOCS + DOCS[:1] * 40), benchmark(spark, ITEMS)
+    at_once = records(find_contamination(docs, items))
+    monkeypatch.setattr(decontamination, "materialize", recording)
+    monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 700)
+    in_passes = records(find_contamination(docs, items))
+    assert sorted(in_passes, key=identity) == sorted(at_once, key=identity)
+    texts_hit = len({row["text"] for row in at_once if row["n_hit"]})
+    assert len(stored) > 2
+    assert all("text" not in rows.columns and rows.count() <= texts_hit for rows in stored)
+
+
 def test_longest_match_of_each_item(spark, any_blocks):
     ranked = sorted(
         (-length, item_start, doc_id, start, name)
