@@ -8,24 +8,18 @@ that may hold the nearest other site. With ``n`` sites inside a radius, those gr
 
 from __future__ import annotations
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, unit_vector_sql
+from placematch.functions.geo import distance_km, unit_vector_sql
+from placematch.operators.lumps import AXES, SLACK, chord, curve_sql, length_sql
 from placematch.operators.spatial_join import RadiusJoin
 from placematch.session import materialize, task_count
 
 LUMP_SITES = 32
 
-_AXES = "xyz"
-_CURVE_BITS = 20
-_CURVE_STEPS_PER_RADIUS = 4096
-# On the unit sphere, well beyond any floating-point error; about six micrometres.
-_SLACK = 1e-12
-
 
 def count_within(sites: DataFrame, radius_km: float) -> DataFrame:
     """For stored, distinct sites with ``group``, ``lat``, ``lon`` and a number of ``places``:
@@ -53,42 +47,22 @@ def encounters(sites: DataFrame, radius_km: float) -> DataFrame:
         others = sites.selectExpr("group", "lat other_lat", "lon other_lon", "places AS total")
         pairs = replace(join, right="other").pairs(points, others, crowded)
         return pairs.selectExpr("*", "struct(other_lat lat, other_lon lon, total places) AS member")
-    chord = 2 * math.sin(min(radius_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
+    edge = chord(radius_km)
     lumps = materialize(_lumps(sites, join))
     askers = _with_nearest_bound(lumps)
-    begins = _length("greatest(min_{a} - site_{a}, site_{a} - max_{a}, 0)")
-    ends = _length("greatest(site_{a} - min_{a}, max_{a} - site_{a})")
-    is_whole = f"{ends} < {chord - _SLACK}D AND {begins} > nearest_bound + {_SLACK}"
+    begins = length_sql("greatest(min_{a} - site_{a}, site_{a} - max_{a}, 0)")
+    ends = length_sql("greatest(site_{a} - min_{a}, max_{a} - site_{a})")
+    is_whole = f"{ends} < {edge - SLACK}D AND {begins} > nearest_bound + {SLACK}"
     return (
         crowded.pair_up(join.visits(askers), lumps)
-        .where(f"{begins} <= {chord + _SLACK}D")
+        .where(f"{begins} <= {edge + SLACK}D")
         .withColumn("member", F.expr(f"explode_outer(if({is_whole}, NULL, members))"))
-        .where(f"member IS NULL OR {_length('member.{a} - site_{a}')} <= {chord + _SLACK}D")
+        .where(f"member IS NULL OR {length_sql('member.{a} - site_{a}')} <= {edge + SLACK}D")
         .withColumn("distance_km", distance_km("site_lat", "site_lon", "member.lat", "member.lon"))
         .where(f"member IS NULL OR distance_km < {radius_km}D")
     )
 
 
-def _length(gap: str) -> str:
-    return f"sqrt({' + '.join(f'pow({gap.format(a=axis)}, 2)' for axis in _AXES)})"
-
-
-def _place_on_curve(radius_km: float) -> str:
-    """SQL for a site's place on a Hilbert curve, which turns or mirrors the grid at every bit."""
-    steps = _CURVE_STEPS_PER_RADIUS * EARTH_RADIUS_KM / radius_km
-    east, north = "radians(lon) * cos(radians(floor(lat) + 0.5))", "radians(lat)"
-    x, y = "getbit(at.x, bit)", "getbit(at.y, bit)"
-    return f"""reduce(
-        sequence({_CURVE_BITS - 1}, 0),
-        struct(floor({east} * {steps}D) AS x, floor({north} * {steps}D) AS y, 0L AS place),
-        (at, bit) -> struct(
-            if({y} = 1, at.x, at.y ^ -{x}) AS x,
-            if({y} = 1, at.y, at.x ^ -{x}) AS y,
-            4 * at.place + ((3 * {x}) ^ {y}) AS place
-        )
-    ).place"""
-
-
 def _lumps(sites: DataFrame, join: RadiusJoin) -> DataFrame:
     """Per lump: its group and cell, ``members``, their ``total`` of places, and their bounds."""
     position = ", ".join(f"{at} AS {axis}" for axis, at in unit_vector_sql("lat", "lon").items())
@@ -96,7 +70,7 @@ def _lumps(sites: DataFrame, join: RadiusJoin) -> DataFrame:
         "group",
         "lat AS site_lat",
         "lon AS site_lon",
-        f"{_place_on_curve(join.radius_km)} AS on_curve",
+        f"{curve_sql('lat', 'lon', join.radius_km)} AS on_curve",
         f"struct(lat, lon, places, {position}) AS member",
     )
     order = [*join.keys, "on_curve"]
@@ -104,7 +78,7 @@ def _lumps(sites: DataFrame, join: RadiusJoin) -> DataFrame:
     numbered = in_order.sortWithinPartitions(*order).withColumn(
         "lump", F.expr(f"monotonically_increasing_id() div {LUMP_SITES}")
     )
-    bounds = [F.expr(f"{end}(member.{a}) AS {end}_{a}") for a in _AXES for end in ("min", "max")]
+    bounds = [F.expr(f"{end}(member.{a}) AS {end}_{a}") for a in AXES for end in ("min", "max")]
     return (
         materialize(numbered.select(*join.keys, "lump", "member"))
         .groupBy(*join.keys, "lump")
@@ -119,6 +93,6 @@ def _with_nearest_bound(lumps: DataFrame) -> DataFrame:
     )
     return sites.selectExpr(
         "group",
-        *(f"site.{name} AS site_{name}" for name in ("lat", "lon", *_AXES)),
-        f"{_length('fellow.{a} - site.{a}')} AS nearest_bound",
+        *(f"site.{name} AS site_{name}" for name in ("lat", "lon", *AXES)),
+        f"{length_sql('fellow.{a} - site.{a}')} AS nearest_bound",
     )

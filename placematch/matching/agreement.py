@@ -49,12 +49,13 @@ def count_partners(
     nearby: NearbyPlaces,
     outcomes: dict[str, Column],
     features: Sequence[str],
+    rings_km: Sequence[float],
     names: NameTests | None = None,
 ) -> DataFrame:
     """Each ``fsq_id`` with every combination of ``outcomes`` among its ``pairs``, and their count.
 
-    An outcome may depend on ``distance_km``, on which of the ``features`` the two places agree
-    in, and on the tests of their ``names``.
+    An outcome may depend on which of the ``features`` the two places agree in, on the tests of
+    their ``names``, and on ``distance_km`` as long as it changes only at one of ``rings_km``.
     """
     columns = [*features, *(["name", "trigram_codes"] if names else [])]
     pairs, *crowd = nearby.apart_from_crowds(*columns)
@@ -65,24 +66,27 @@ def count_partners(
     terms = pairs.withColumns(outcomes).selectExpr("fsq_id", *outcomes, "1L AS pairs")
     if crowd:
         cohorts = Cohorts(nearby.join, tuple(features))
-        terms = terms.unionByName(_crowd_terms(cohorts, outcomes, *_layers(crowd, names)))
+        terms = terms.unionByName(_crowd_terms(cohorts, outcomes, rings_km, _layers(crowd, names)))
     counts = terms.groupBy("fsq_id", *outcomes).agg(F.sum("pairs").alias("pairs"))
     return counts.where("pairs != 0")
 
 
 def _crowd_terms(
-    cohorts: Cohorts, outcomes: dict[str, Column], fsq: DataFrame, osm: DataFrame, links: DataFrame
+    cohorts: Cohorts,
+    outcomes: dict[str, Column],
+    rings_km: Sequence[float],
+    layers: Sequence[DataFrame],
 ) -> DataFrame:
     """Signed numbers of ``pairs`` that add up to the counts of the places in crowded cells."""
+    fsq, osm, links = layers
     seekers, partners = ([*cohorts.identity(side), f"{side}_guise"] for side in _SIDES)
     members = cohorts.members(fsq, "fsq").select("fsq_id", *seekers)
-    met = cohorts.meet(
-        *materialize_all(
-            members.select(*seekers).distinct(),
-            cohorts.members(osm, "osm").groupBy(*partners).count(),
-            links,
-        )
+    *sides, links = materialize_all(
+        members.select(*seekers).distinct(),
+        cohorts.members(osm, "osm").groupBy(*partners).count(),
+        links,
     )
+    met = cohorts.meet_lumps(*sides, ["count"], rings_km, links)
     terms = cohorts.exactly(met.withColumn("pairs", F.expr("sign * count")), "pairs")
     # The subset now is that of the term. The shared values still tell whose cohort it is.
     seekers.remove(SUBSET)

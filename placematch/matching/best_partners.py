@@ -4,7 +4,7 @@ In a crowded cell, the feed places of one cohort and name share a search among t
 the same subset of features. It looks at partners in tiers of falling name similarity, each found
 by exact similarity joins. After a tier, all that it has not seen score less than
 
-    the closeness of its nearest partner + what its subset earns + that tier's similarities.
+    the closeness of its nearest lump + what its subset earns + that tier's similarities.
 
 A search stops as soon as this bound falls below what each of its places has found already, in
 whichever search. Only those that outlast all tiers are compared with all their partners.
@@ -40,6 +40,7 @@ FEW_COMPARISONS = 2_000_000
 
 # The least Jaccard or cosine of each tier. A tier without a cosine looks at spelling only.
 _TIERS = ((0.75, None), (0.5, 0.7), (0.3, 0.5), (0.15, 0.35))
+_TOTALS = ("places", "names")
 _DECIMALS = 4
 _COSINE_ROUNDING = 1e-5
 
@@ -129,7 +130,7 @@ class _CrowdSearch:
             self._members.select(*cohorts.identity("fsq")).distinct(),
             self._namesakes.groupBy(*cohorts.identity("osm")).agg(*summary),
         )
-        searches = self._searches(cohorts.meet(seekers, points))
+        searches = self._searches(cohorts.meet_lumps(seekers, points.drop("first"), _TOTALS))
         everyone = searches.where(F.col(SUBSET) == 0).select(*self._search, "candidates")
         counts = self._per_place(everyone).selectExpr("fsq_id", "NULL best", "candidates pairs")
 
@@ -158,7 +159,7 @@ class _CrowdSearch:
     def _searches(self, met: DataFrame) -> DataFrame:
         """Each search, looking like the best pair that it could find, and how many it has."""
         cohort = self._cohorts.identity("fsq")
-        reach = "min(distance_km) distance_km", "sum(names) rivals", "sum(places) candidates"
+        reach = "min(nearest_km) distance_km", "sum(names) rivals", "sum(places) candidates"
         reach = met.groupBy(*cohort).agg(*map(F.expr, reach))
         searches = lookup_join(self._members, reach, cohort, "inner").drop("fsq_id").distinct()
         codes = trigram_codes(F.col("fsq_name"))

@@ -2,7 +2,7 @@
 
 All pairs between two cohorts are equally far apart and share at least that subset. So in crowded
 cells, whole cohorts meet in place of their members. Places on different points are in
-different cohorts, however close they are.
+different cohorts, but where only their number matters, close ones are met as one lump.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.scores import SCORE_FEATURES
+from placematch.operators.lumps import Lumps
 from placematch.operators.skew import balanced_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
 from placematch.session import materialize
@@ -51,9 +52,20 @@ class Cohorts:
 
     def meet(self, left: DataFrame, right: DataFrame, links: DataFrame | None = None) -> DataFrame:
         """The near pairs of stored rows with equal ``keys``, restricted as by ``linked_pairs``."""
-        if links is None:
-            return self.join.within_radius(balanced_join(left, right, self.keys), keep_cell=True)
-        return self.join.within_radius(linked_pairs(left, links, right), keep_cell=True)
+        return self.join.within_radius(self._joined(left, right, links), keep_cell=True)
+
+    def meet_lumps(
+        self,
+        left: DataFrame,
+        right: DataFrame,
+        counts: Sequence[str],
+        rings_km: Sequence[float] = (),
+        links: DataFrame | None = None,
+    ) -> DataFrame:
+        """``meet``, where right rows that differ only in point and ``counts`` form ``Lumps``."""
+        lumps, side = Lumps(self.join, tuple(counts)), self.join.right
+        trees = lumps.of(right, right.drop(f"{side}_lat", f"{side}_lon", *counts).columns)
+        return lumps.opened(self._joined(left, trees, links), rings_km)
 
     def as_pairs(self, met: DataFrame) -> DataFrame:
         """Give rows the features of two places that agree in just the row's subset."""
@@ -74,6 +86,11 @@ class Cohorts:
         signed = F.expr(f"if(bit_count({SUBSET} ^ _part) % 2 = 0, {count}, -{count})")
         return parts.withColumns({count: signed, SUBSET: F.col("_part")}).drop("_part")
 
+    def _joined(self, left: DataFrame, right: DataFrame, links: DataFrame | None) -> DataFrame:
+        if links is None:
+            return balanced_join(left, right, self.keys)
+        return linked_pairs(left, links, right)
+
     @property
     def _values(self) -> list[str]:
         return [f"_{name}" for name in self.features]

@@ -34,7 +34,8 @@ def sample_by_band(
     excluded = materialize(excluded.select(*PAIR_ID).distinct())
     located = materialize(lookup_join(excluded, fsq, FSQ_ID, "inner"))
     located = nearby.join.within_radius(lookup_join(located, osm, OSM_ID, "inner"))
-    counts = count_partners(nearby, {"band": band}, SCORE_FEATURES)
+    band_edges = [nearby.threshold_km * step / bands_per_point for step in range(bands_per_point)]
+    counts = count_partners(nearby, {"band": band}, SCORE_FEATURES, band_edges)
     counts = counts.union(located.select("fsq_id", band, F.lit(-1))).groupBy("fsq_id", "band")
     counts = materialize(counts.agg(F.sum("pairs").alias("pairs")).where("pairs > 0"))
 

@@ -23,11 +23,13 @@ _BRANCH_SEARCH_KM = 0.5
 
 _CONTACT = ("kind", "value")
 
+SPATIAL_KM = kilometres(scores.DEFAULT_THRESHOLD_M)
+
 
 def strategy_verdicts() -> dict[str, Column]:
     """Whether each strategy selects a pair that has ``with_name_similarities`` and match names."""
     return {
-        "spatial": F.col("distance_km") < kilometres(scores.DEFAULT_THRESHOLD_M),
+        "spatial": F.col("distance_km") < SPATIAL_KM,
         "category": scores.agrees("category"),
         "string": scores.agrees("match_name"),
         "ngram": F.col("name_jaccard") >= scores.SIMILAR_NAME,

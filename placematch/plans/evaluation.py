@@ -16,7 +16,7 @@ from placematch.matching.labels import confusion_counts
 from placematch.matching.pairs import NearbyPlaces, mutual_best
 from placematch.matching.places import PAIR_ID, Snapshots
 from placematch.matching.sampling import sample_by_band
-from placematch.matching.strategies import strategy_verdicts
+from placematch.matching.strategies import SPATIAL_KM, strategy_verdicts
 from placematch.operators.name_join import similar_and_near
 from placematch.operators.skew import lookup_join
 from placematch.plans.inputs import default_encoder, read_labeled_pairs
@@ -44,8 +44,9 @@ def strategy_overlap(
     nearby = NearbyPlaces(Snapshots.read(spark, data_dir), WIDE_THRESHOLD_M)
     flags = {f"by_{name}": selects for name, selects in strategy_verdicts().items()}
     names = NameTests(encoder or default_encoder(spark, data_dir))
-    counts = count_partners(nearby, flags, ["category", "match_name"], names).groupBy(*flags)
-    return counts.agg(F.sum("pairs").alias("pairs"), F.count("*").alias("fsq_places"))
+    counts = count_partners(nearby, flags, ["category", "match_name"], [SPATIAL_KM], names)
+    patterns = counts.groupBy(*flags)
+    return patterns.agg(F.sum("pairs").alias("pairs"), F.count("*").alias("fsq_places"))
 
 
 def strategy_quality(

@@ -101,7 +101,7 @@ def unsupervised_match_model(
         "same_contact": shares_contact(),
         "similar_name": F.col("name_jaccard") >= SIMILAR_NAME,
     }
-    counts = count_partners(nearby, flags, SCORE_FEATURES, NameTests())
+    counts = count_partners(nearby, flags, SCORE_FEATURES, [_VERY_CLOSE_KM], NameTests())
     model = agreement_mixture.fit(counts, list(flags), F.col("pairs"), iterations)
     (area or WorkArea.fresh(spark)).replace_table("agreement_model", model.parameters)
     return model.patterns
