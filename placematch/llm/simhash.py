@@ -24,7 +24,7 @@ from placematch.llm.arrays import expand_ranges, offsets_of, runs
 from placematch.llm.frames import as_documents, extend_blocks, join_listed, whole_groups
 from placematch.llm.words import utf8
 from placematch.operators.components import as_stars, connected_components
-from placematch.operators.skew import broadcast_if_small, lookup_join
+from placematch.operators.skew import broadcast_if_small, lookup_once
 from placematch.session import materialize, materialize_all
 
 SHINGLE_SEED = 42
@@ -52,7 +52,8 @@ def near_duplicate_groups(
         return {"fingerprint": np.fromiter(values, np.uint64).view(np.int64)}
 
     rows = materialize(extend_blocks(rows, add_fingerprints, "fingerprint bigint", drop=["text"]))
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    copies = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")
+    distinct = materialize(rows.groupBy("fingerprint").agg(*copies))
     # Two Python steps in one stage would double the workers, which then stay with the executor.
     links = materialize(linked_fingerprints(distinct.select("fingerprint"), max_distance))
     labels = connected_components(links).toDF("fingerprint", "component_key")
@@ -61,9 +62,14 @@ def near_duplicate_groups(
             "component_key", F.coalesce("component_key", "fingerprint")
         )
     )
-    groups = members.groupBy("component_key").agg(F.min("first_id").alias("component_id"))
-    grouped = lookup_join(members.drop("first_id"), groups, ["component_key"])
-    return restore(lookup_join(rows, grouped, ["fingerprint"]))
+    # Most rows are a group of their own, and need nothing looked up.
+    summary = F.min("first_id").alias("component_id"), F.sum("copies").alias("size")
+    groups = members.groupBy("component_key").agg(*summary).where("size > 1").drop("size")
+    members = members.select("fingerprint", "component_key")
+    grouped = materialize(lookup_once(members, materialize(groups), ["component_key"], "inner"))
+    own = {"component_key": "fingerprint", "component_id": "doc_id"}
+    labelled = lookup_once(rows, grouped, ["fingerprint"])
+    return restore(labelled.withColumns({name: F.coalesce(name, own[name]) for name in own}))
 
 
 def drop_near_duplicates(
