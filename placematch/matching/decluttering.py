@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from placematch.functions.scores import in_steps
 from placematch.operators.nearest import nearest_targets
-from placematch.operators.skew import lookup_join
 from placematch.session import materialize
 
 _POINT = ["lat", "lon"]
+_RANK = ["doubt", "poi_key"]
 _EXACT_DECIMALS = 12
 
 
@@ -20,16 +20,20 @@ def with_isolation(places: DataFrame) -> DataFrame:
     Places rank by confidence, those without one last, and then by key. The first has no isolation.
     Only the first place on each point is searched for; all behind it have isolation 0.
     """
-    doubt = F.coalesce(-in_steps(F.col("confidence")), F.lit(2**63 - 1)).alias("doubt")
-    located = materialize(places.dropna(subset=_POINT))
-    firsts = located.groupBy(*_POINT).agg(F.min(F.struct(doubt, "poi_key")).alias("standing"))
-    firsts = materialize(firsts)
+    doubt = F.coalesce(-in_steps(F.col("confidence")), F.lit(2**63 - 1))
+    located = materialize(places.dropna(subset=_POINT).withColumn("doubt", doubt))
+    ranked = located.repartitionByRange(*_RANK).sortWithinPartitions(*_RANK)
+    # One number that rises with the rank is far cheaper to carry through the search than the key.
+    located = materialize(ranked.withColumn("standing", F.monotonically_increasing_id()))
+    points = located.select(*_POINT, "standing")
+    firsts = materialize(points.groupBy(*_POINT).agg(F.min("standing").alias("standing")))
     nearest = nearest_targets(
         firsts, firsts, 1, ["standing"], tied_decimals=_EXACT_DECIMALS, lower_in="standing"
     )
-    per_point = firsts.join(nearest.select(*_POINT, "distance_km"), _POINT, "left")
-    isolation = F.expr("if(standing.poi_key = poi_key, distance_km, 0) AS isolation_km")
-    return lookup_join(located, per_point, _POINT).select(*places.columns, isolation)
+    searched = firsts.join(nearest.select(*_POINT, "distance_km"), _POINT, "left")
+    searched = searched.selectExpr("standing", "distance_km", "true AS is_first")
+    isolation = F.expr("if(is_first, distance_km, 0) AS isolation_km")
+    return located.join(searched, "standing", "left").select(*places.columns, isolation)
 
 
 def min_zoom(spacing_km: float, max_zoom: int) -> Column:

@@ -2,7 +2,8 @@
 
 Most sites find their neighbours in one radius join. Widening that radius for the others would
 pair a point in mid-ocean with whole cities, so they descend a tree of ever smaller cubes instead.
-At each level a site keeps only the cubes that can still hold one of its neighbours. Sites next to
+At each level a site keeps only the cubes that can still hold one of its neighbours. A cube lists its
+children in one row, so a site discards most of them before anything is shuffled. Sites next to
 a crowded cell take the tree as well, which spares them a comparison with the whole crowd.
 """
 
@@ -22,15 +23,16 @@ from placematch.operators.spatial_join import CELL, RadiusJoin
 from placematch.session import in_parallel, materialize, materialize_all, on_all_cores
 
 _AXES = "xyz"
-_SPLITS_PER_AXIS = 16
-_LEAF_TARGETS = 256
+_SPLITS_PER_AXIS = 4
+_LEAF_TARGETS = 128
 
-# Cubes of the fourth level measure about 200 metres, those of the eighth 3 millimetres.
-_LEVELS_PER_TREE = 4
-_DEEPEST_LEVEL = 8
+# Cubes of the eighth level measure about 200 metres, those of the sixteenth 3 millimetres.
+_LEVELS_PER_TREE = 8
+_DEEPEST_LEVEL = 16
 
 # Distances that agree to the millimetre may be tied, so every bound leaves room for two.
 _TIE_KM = 2e-6
+_TIE_CHORD = _TIE_KM / EARTH_RADIUS_KM
 
 
 def nearest_targets(
@@ -108,23 +110,28 @@ class _CubeTree:
 
     def __init__(self, targets: DataFrame, on: Sequence[str], lower_in: str | None, top: int = 0):
         self.on = list(on)
-        self.is_open = "lowest < site_limit" if lower_in else "true"
+        self.opened = "filter(children, c -> c.lowest < site_limit)" if lower_in else "children"
         levels = range(top + 1, top + _LEVELS_PER_TREE + 1)
         paths = ", ".join(f"{n}, {self.cube(n - 1)}, {self.cube(n)}" for n in levels)
-        placed = targets.selectExpr("*", f"stack({len(levels)}, {paths}) AS (level, parent, cube)")
+        # With neighbours in one task, their cubes are summed up before the shuffle.
+        placed = targets.repartition(F.expr(self.cube(levels[-3]))).selectExpr(
+            "*", f"stack({len(levels)}, {paths}) AS (level, parent, cube)"
+        )
         bounds = [F.expr(f"{f}(target_{a}) AS {f}_{a}") for a in _AXES for f in ("min", "max")]
         bounds += [F.min(lower_in).alias("lowest")] if lower_in else []
-        self.cubes = materialize(
-            placed.groupBy("level", "parent", "cube").agg(F.count("*").alias("targets"), *bounds)
-        )
-        sizes = self.cubes.groupBy("level").agg(F.count("*"), F.max("targets")).collect()
+        cubes = placed.groupBy("level", "parent", "cube").agg(F.expr("count(*) targets"), *bounds)
+        children = F.collect_list(F.struct(*cubes.columns[2:])).alias("children")
+        self.cubes = materialize(cubes.groupBy("level", "parent").agg(children))
+        summary = F.expr("sum(size(children))"), F.expr("max(array_max(children.targets))")
+        sizes = self.cubes.groupBy("level").agg(*summary).collect()
         self.cube_counts = {level: cubes for level, cubes, _ in sizes}
         too_full = [level for level, _, fullest in sizes if fullest > _LEAF_TARGETS]
         self.levels = levels[: len(too_full) + 1]
         self.leaves = targets.selectExpr("*", f"{self.cube(self.levels[-1])} AS cube")
         self.inner = None
         if levels[-1] in too_full and levels[-1] < _DEEPEST_LEVEL:
-            full = self.cubes.where(f"level = {levels[-1]} AND targets > {_LEAF_TARGETS}")
+            last = self.cubes.where(f"level = {levels[-1]}").select(F.inline("children"))
+            full = last.where(f"targets > {_LEAF_TARGETS}")
             packed = lookup_join(self.leaves, full, ["cube"], "left_semi").drop("cube")
             self.inner = _CubeTree(materialize(packed), on, lower_in, top=levels[-1])
 
@@ -139,7 +146,7 @@ class _CubeTree:
             if self.cube_counts.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
                 children = F.broadcast(children)
             parents = frontier.select(*entrants.columns).withColumnRenamed("cube", "parent")
-            entered = parents.join(children, "parent").where(self.is_open)
+            entered = self._enter(parents.join(children, "parent"), count)
             frontier = self._prune(entered, site, count)
         frontier, cube = frontier.select(*entrants.columns, "targets"), (*self.on, "cube")
         if many or self.inner:
@@ -151,25 +158,31 @@ class _CubeTree:
         deeper = self.inner.candidates(frontier.where(is_full).drop("targets"), site, count, many)
         return hot.join(frontier.where(~is_full), self.leaves).unionByName(deeper)
 
-    @staticmethod
-    def _prune(cubes: DataFrame, site: list[str], count: int) -> DataFrame:
-        """Drop the cubes that begin farther away than ``count`` targets are sure to be."""
+    def _enter(self, parents: DataFrame, count: int) -> DataFrame:
+        """Each site with those ``children`` of its parent cube that no sibling rules out."""
 
         def length(gap: str) -> str:
             return f"sqrt({' + '.join(f'pow({gap.format(a=a)}, 2)' for a in _AXES)})"
 
-        measured = cubes.selectExpr(
-            "*",
-            length("greatest(min_{a} - site_{a}, site_{a} - max_{a}, 0)") + " AS begins",
-            length("greatest(site_{a} - min_{a}, max_{a} - site_{a})") + " AS ends",
-        )
+        begins = length("greatest(c.min_{a} - site_{a}, site_{a} - c.max_{a}, 0)")
+        ends = length("greatest(site_{a} - c.min_{a}, c.max_{a} - site_{a})")
+        child = f"struct(c.cube AS cube, c.targets AS targets, {begins} AS begins, {ends} AS ends)"
+        measured = parents.withColumn("children", F.expr(f"transform({self.opened}, c -> {child})"))
+        sure = f"transform(children, c -> array_repeat(c.ends, int(least(c.targets, {count}))))"
+        bound = f"nvl(get(sort_array(flatten({sure})), {count - 1}), double('inf')) + {_TIE_CHORD}"
+        kept = f"transform(array({bound}), bound -> filter(children, c -> c.begins <= bound))[0]"
+        return measured.selectExpr(*parents.drop("children").columns, f"inline({kept})")
+
+    @staticmethod
+    def _prune(cubes: DataFrame, site: list[str], count: int) -> DataFrame:
+        """Drop the cubes that begin farther away than ``count`` targets are sure to be."""
         of_site = Window.partitionBy(*site)
         enough = F.sum("targets").over(of_site.orderBy("ends")) >= count
         bound = F.min(F.when(F.col("enough"), F.col("ends"))).over(of_site)
         return (
-            measured.withColumn("enough", enough if count > 1 else F.lit(True))
+            cubes.withColumn("enough", enough if count > 1 else F.lit(True))
             .withColumn("bound", bound)
-            .where(f"bound IS NULL OR begins <= bound + {_TIE_KM / EARTH_RADIUS_KM}")
+            .where(f"bound IS NULL OR begins <= bound + {_TIE_CHORD}")
         )
 
     def cube(self, level: int) -> str:

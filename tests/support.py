@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -145,3 +146,38 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for got, wanted in zip(_comparable(actual), _comparable(expected)):
         assert all(map(_same, got, wanted)), f"got {got}, expected {wanted}"
     assert actual.num_rows == expected.num_rows
+
+
+def shuffled(frame: DataFrame, metric: str = "shuffleRecordsWritten") -> list[int]:
+    """Run the frame, and return a metric of each shuffle since its last stored input."""
+    frame.collect()
+    values, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif name == "Exchange":
+            values.append(node.metrics().apply(metric).value())
+        nodes += [children.apply(at) for at in range(children.size())]
+    return values
+
+
+def first_arguments(monkeypatch, owner, name: str) -> list:
+    """A list that receives the first argument of every call of a function, which still runs."""
+    seen, function = [], getattr(owner, name)
+
+    def recording(first, *others, **named):
+        seen.append(first)
+        return function(first, *others, **named)
+
+    monkeypatch.setattr(owner, name, recording)
+    return seen
+
+
+def worldwide(seed: int, count: int) -> list[tuple[float, float]]:
+    """Points all over the globe."""
+    dice = random.Random(seed)
+    return [(dice.uniform(-80, 80), dice.uniform(-180, 180)) for _ in range(count)]
