@@ -2,28 +2,31 @@
 
 Each embedding is projected on fixed random directions. Vectors at a small angle lean most
 strongly towards the same few directions, so small sets of a vector's leading directions serve
-as join keys. The signs of the projections form a 512-bit sketch that rejects most chance meetings
-inside the join. Only the surviving pairs of names are encoded again, for their true cosine.
-Whether two names meet depends on those two alone, not on how many others there are.
+as join keys. Spark groups the vectors by a key's first direction, and the keys are spelled out only
+inside the task. The signs of the projections form a 512-bit sketch that rejects most chance
+meetings there, and the pairs that enough others clearly beat. Only the surviving pairs of names
+are encoded again, for their true cosine.
 """
 
 from __future__ import annotations
 
-import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placematch.embeddings.arrays import to_list_array, to_matrix, unit_rows
 from placematch.embeddings.encoders import DIMENSIONS, NameEncoder
 from placematch.functions.reuse import settled
+from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
-from placematch.operators.skew import balanced_join, lookup_join
+from placematch.operators.skew import HotKeys, lookup_join
 from placematch.operators.spatial_join import prefixed
 from placematch.session import materialize, on_all_cores
 
@@ -31,6 +34,13 @@ _SKETCH = [f"sketch_{word}" for word in range(8)]
 _SKETCH_BITS = 64 * len(_SKETCH)
 _SIMULATED_PAIRS = 2_000
 
+# Standard deviations allowed for the noise of a sketch. They lose 1% of the borderline pairs.
+_DEVIATIONS = 2.3
+
+# What a task holds at a time: queries whose keys are spelled out, and meetings that are compared.
+_BLOCK_QUERIES = 1_024
+_BLOCK_MEETINGS = 1 << 14
+
 
 @dataclass(frozen=True)
 class Blocking:
@@ -80,7 +90,7 @@ def nearest_names(
     vectors = coded.groupBy("is_query", "vector_id", *_SKETCH, "leading")
     vectors = materialize(vectors.agg(F.min("name").alias("name")))
 
-    candidates = _candidates(vectors, leading, blocking.width, min_cosine)
+    candidates = _candidates(vectors, leading, blocking.width, count, min_cosine)
     compared = encoder.with_cosine(candidates, "query_name", "target_name")
     compared = compared.selectExpr("query_vector_id", "target_vector_id", "name_cosine AS cosine")
     close = settled(compared, "cosine").where(F.col("cosine") >= min_cosine)
@@ -97,34 +107,106 @@ def nearest_names(
 
 def _side(rows: DataFrame, side: str) -> DataFrame:
     of_side = rows.where(F.col("is_query") == (side == "query")).drop("is_query")
-    return prefixed(of_side, side, "block")
+    return prefixed(of_side, side)
 
 
-def _candidates(vectors: DataFrame, leading: int, width: int, min_cosine: float) -> DataFrame:
-    choices = F.lit(json.dumps(list(combinations(range(leading), width))))
-    block = F.xxhash64(*(F.expr(f"leading[chosen[{at}]]") for at in range(width)))
-    blocked = (
-        on_all_cores(vectors.drop("name"), "vector_id")
-        .withColumn("chosen", F.explode(F.from_json(choices, "array<array<int>>")))
-        .withColumn("block", block)
-        .drop("leading", "chosen")
-    )
-    # Each bit differs with probability angle / pi. The margin loses 1% of the borderline pairs.
-    flip = math.acos(min_cosine) / math.pi
-    most_flips = _SKETCH_BITS * flip + 2.3 * math.sqrt(_SKETCH_BITS * flip * (1 - flip))
-    flips = " + ".join(f"bit_count(query_{word} ^ target_{word})" for word in _SKETCH)
-    names = vectors.select("is_query", "vector_id", "name")
+def _candidates(
+    vectors: DataFrame, leading: int, width: int, count: int, min_cosine: float
+) -> DataFrame:
+    # Each bit differs with probability angle / pi.
+    most_flips = _with_noise(_SKETCH_BITS * math.acos(min_cosine) / math.pi)
+    rival_flips = [_with_noise(flips) for flips in range(most_flips + 1)]
+
+    def meet(group: pa.Table) -> pa.Table:
+        return _close_sketches(group, width, count, np.array(rival_flips))
+
+    first = F.explode(F.slice("leading", 1, leading - width + 1))
+    routed = vectors.drop("name").withColumn("direction", first)
+    sides = routed.where("is_query"), routed.where("NOT is_query")
+    groups = HotKeys.find(*sides, ["direction"], skew.LOOKUP_SLICE_ROWS).grouped(*sides)
+    met = groups.applyInArrow(meet, "query_vector_id bigint, target_vector_id bigint, flips int")
+    in_order = Window.partitionBy("query_vector_id").orderBy("flips")
+    last_needed = F.coalesce(F.nth_value("flips", count).over(in_order), "flips")
     survivors = (
-        balanced_join(_side(blocked, "query"), _side(blocked, "target"), ["block"])
-        .where(f"{flips} <= {math.ceil(most_flips)}")
+        met.withColumn("allowed", F.lit(np.array(rival_flips))[last_needed])
+        .where("flips <= allowed")
         .select("query_vector_id", "target_vector_id")
-        .distinct()
     )
+    names = vectors.select("is_query", "vector_id", "name")
     for side in ("target", "query"):
         survivors = lookup_join(materialize(survivors), _side(names, side), [f"{side}_vector_id"])
     return on_all_cores(survivors, "query_vector_id", "target_vector_id")
 
 
+def _with_noise(flips: float) -> int:
+    """The most bits in which two sketches plausibly differ if ``flips`` are expected."""
+    variance = max(flips * (1 - flips / _SKETCH_BITS), 1)
+    return math.ceil(flips + _DEVIATIONS * math.sqrt(variance))
+
+
+class _Sketches:
+    """One side of the vectors that share a leading ``direction``."""
+
+    def __init__(self, group: pa.Table, side: int):
+        rows = group.filter(pc.equal(group["_side"], side))
+        self.direction = group["direction"][0].as_py()
+        self.ids = rows["vector_id"].to_numpy()
+        self.bits = np.column_stack([rows[word].to_numpy() for word in _SKETCH]).view(np.uint64)
+        self.leading = to_matrix(rows["leading"].combine_chunks(), len(group["leading"][0]))
+
+    def keys(self, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted keys of the rows that begin with the shared direction, and the row of each."""
+        leading = self.leading[rows].astype(np.int64)
+        choices = np.array(list(combinations(range(leading.shape[1]), width)))
+        owners, chosen = np.nonzero((leading == self.direction)[:, choices[:, 0]])
+        keys = np.zeros(len(owners), np.int64)
+        for places in choices.T[1:]:
+            keys = keys * 1_000_003 + leading[owners, places[chosen]]
+        order = np.argsort(keys)
+        return keys[order], rows[owners[order]]
+
+
+def _meetings(keys: np.ndarray, sorted_keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions of all pairs of equal keys, a block at a time."""
+    starts = np.searchsorted(sorted_keys, keys)
+    sizes = np.searchsorted(sorted_keys, keys, "right") - starts
+    cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _BLOCK_MEETINGS)) + 1
+    for block in np.split(np.arange(len(keys)), cuts):
+        size = sizes[block]
+        shifts = starts[block] - (np.cumsum(size) - size)
+        yield block.repeat(size), shifts.repeat(size) + np.arange(size.sum())
+
+
+def _close_sketches(group: pa.Table, width: int, count: int, rival_flips: np.ndarray) -> pa.Table:
+    """The pairs of a group that share a key and may be among their query's best ``count``.
+
+    A pair can rival one with ``n`` differing bits if it has at most ``rival_flips[n]``, and is too
+    far apart if its own are not listed. It is reported under the first direction that it shares.
+    """
+    queries, targets = _Sketches(group, 0), _Sketches(group, 1)
+    target_keys, target_rows = targets.keys(np.arange(len(targets.ids)), width)
+    shape = len(queries.ids) + 1, len(rival_flips), len(targets.ids) + 1
+    found = []
+    for rows in np.array_split(np.arange(len(queries.ids)), len(queries.ids) // _BLOCK_QUERIES + 1):
+        keys, query_rows = queries.keys(rows, width)
+        close = []
+        for left, right in _meetings(keys, target_keys):
+            query, target = query_rows[left], target_rows[right]
+            differing = queries.bits.take(query, axis=0) ^ targets.bits.take(target, axis=0)
+            flips = np.einsum("ij->i", np.bitwise_count(differing), dtype=np.int32)
+            near = flips < len(rival_flips)
+            close.append(np.ravel_multi_index((query[near], flips[near], target[near]), shape))
+        query, flips, target = np.unravel_index(np.unique(np.concatenate(close)), shape)
+        _, starts, sizes = np.unique(query, return_index=True, return_counts=True)
+        allowed = rival_flips[flips[starts + np.minimum(sizes, count) - 1]]
+        kept = np.flatnonzero(flips <= allowed.repeat(sizes))
+        own, other = queries.leading[query[kept], :, None], targets.leading[target[kept], None, :]
+        kept = kept[~((own == other) & (own < queries.direction)).any(axis=(1, 2))]
+        columns = [queries.ids[query[kept]], targets.ids[target[kept]], np.int32(flips[kept])]
+        found.append(pa.table(columns, ["query_vector_id", "target_vector_id", "flips"]))
+    return pa.concat_tables(found).combine_chunks()
+
+
 def _code(embedding: Column, directions: int, leading: int, seed: int) -> Column:
     """A vector's hash (null if it is all zeros), sketch and sorted leading directions."""
     fields = ["vector_id", *_SKETCH]

@@ -12,7 +12,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from placematch.session import is_small, materialize, shuffle_partitions, small_frame, union_all
@@ -114,6 +114,29 @@ class HotKeys:
         # With just one partition per core there is nothing for adaptive execution to merge.
         return _merge_join(left, right, list(self.on), "inner", cores)
 
+    def grouped(self, left: DataFrame, right: DataFrame, *shared: DataFrame) -> GroupedData:
+        """The rows of a key, or of a left and a right slice of a hot one, for joining in a task.
+
+        ``_side`` numbers the inputs from 0, and ``_left_slice`` and ``_right_slice`` the slices.
+        The ``shared`` rows of a key are in each of its groups. Columns of other inputs are null.
+        """
+        slices = {"_left_slice": "_left_slices", "_right_slice": "_right_slices"}
+        if self:
+            sides = [self._sliced(left, "left", "right"), self._sliced(right, "right", "left")]
+            for rows in shared:
+                rows = self._look_up(rows, "left")
+                for name, count in slices.items():
+                    rows = rows.selectExpr("*", f"explode(sequence(0, nvl({count}, 1) - 1)) {name}")
+                sides.append(rows.drop(*self.slices.columns))
+        else:
+            whole = dict.fromkeys(slices, F.lit(0))
+            sides = [rows.withColumns(whole) for rows in (left, right, *shared)]
+        united, *others = (rows.withColumn("_side", F.lit(at)) for at, rows in enumerate(sides))
+        for rows in others:
+            united = united.unionByName(rows, allowMissingColumns=True)
+        tasks = shuffle_partitions(left.sparkSession) * (1 if is_small(left) else _SLICES_PER_TASK)
+        return united.repartition(tasks, *self.on, *slices).groupBy(*self.on, *slices)
+
     def _look_up(self, rows: DataFrame, how: str) -> DataFrame:
         return rows.join(F.broadcast(self.slices), F.xxhash64(*self.on) == F.col("_key"), how)
 
