@@ -9,8 +9,10 @@ a crowded cell take the tree as well, which spares them a comparison with the wh
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,7 +74,7 @@ def nearest_targets(
     def closest(pairs: DataFrame) -> DataFrame:
         order = [in_steps(F.col("distance_km"), tied_decimals), *tie_break]
         pairs = pairs.where(is_eligible).select(*site, *tie_break, "distance_km")
-        return top_per_group(pairs, site, order, count, "neighbor_no")
+        return top_per_group(_shortlisted(pairs, site, count), site, order, count, "neighbor_no")
 
     join = RadiusJoin(near_km, "site", "target", tuple(on))
     crowded = join.crowded_cells(sites, targets)
@@ -96,6 +98,24 @@ def nearest_targets(
     return found.withColumnsRenamed({"site_lat": "lat", "site_lon": "lon"})
 
 
+def _shortlisted(pairs: DataFrame, site: Sequence[str], count: int) -> DataFrame:
+    """Drop the pairs that ``count`` others of their site clearly beat within the same batch.
+
+    A join emits a site's pairs together, so few are left for the sort that ranks them.
+    """
+
+    def shortlist(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, distances = batch["_site"].to_numpy(), batch["distance_km"].to_numpy()
+            order = np.lexsort((distances, owners))
+            _, starts, sizes = np.unique(owners[order], return_index=True, return_counts=True)
+            bounds = distances[order[starts + np.minimum(sizes, count) - 1]] + _TIE_KM
+            yield batch.take(order[distances[order] <= bounds.repeat(sizes)])
+
+    owned = pairs.withColumn("_site", F.xxhash64(*site))
+    return owned.mapInArrow(shortlist, owned.schema).drop("_site")
+
+
 def _with_position(rows: DataFrame, prefix: str) -> DataFrame:
     position = unit_vector_sql(f"{prefix}_lat", f"{prefix}_lon")
     return rows.selectExpr("*", *[f"{position[axis]} AS {prefix}_{axis}" for axis in _AXES])
