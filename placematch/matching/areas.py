@@ -8,19 +8,15 @@ from pyspark.sql import functions as F
 from placematch.functions.geo import Box
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.functions.text import decimal_number
-from placematch.matching.pairs import contending_pairs
-from placematch.matching.places import Snapshots, distinct_places, fsq_layout
-from placematch.operators.box_join import points_in_boxes
+from placematch.matching.area_tallies import EDGES, tally_searches
+from placematch.matching.places import FSQ_ID, OSM_ID, Snapshots, distinct_places, fsq_layout
 from placematch.operators.skew import lookup_join
-from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import materialize_all, spread
 
 DEFAULT_BOX = Box(-74.020325, 40.700292, -73.907, 40.877483)
 DEFAULT_SEARCH_TERM = "food"
 
-_EDGES = ["min_lon", "min_lat", "max_lon", "max_lat"]
-_AREA = [*_EDGES, "threshold_km"]
-_SEARCH = [*_AREA, "term"]
+_SEARCH = [*EDGES, "threshold_km", "term"]
 
 
 def mentions(term: Column, *texts: str) -> Column:
@@ -44,7 +40,7 @@ def map_amenities(osm_raw: DataFrame, box: Box) -> DataFrame:
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Requests with typed arguments, defaults filled in, and the ``reason`` if they are invalid."""
     parts = F.split("bbox", ",")
-    edges = [decimal_number(F.get(parts, at)).alias(edge) for at, edge in enumerate(_EDGES)]
+    edges = [decimal_number(F.get(parts, at)).alias(edge) for at, edge in enumerate(EDGES)]
     typed = requests.select(
         "request_id",
         F.array_size(parts).alias("parts"),
@@ -53,7 +49,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         F.expr(f"nvl(distance_threshold, {DEFAULT_THRESHOLD_M}D) AS metres"),
     )
     reason = (
-        F.when(F.expr(f"parts != 4 OR {' OR '.join(f'isnull({e})' for e in _EDGES)}"), "bad_box")
+        F.when(F.expr(f"parts != 4 OR {' OR '.join(f'isnull({e})' for e in EDGES)}"), "bad_box")
         .when(F.expr("min_lon > max_lon OR min_lat > max_lat"), "inverted_box")
         .when(F.expr("NOT (metres > 0 AND metres < double('inf'))"), "bad_threshold")
     )
@@ -66,39 +62,20 @@ def parse_requests(requests: DataFrame) -> DataFrame:
 def reconcile_areas(requests: DataFrame, snapshots: Snapshots) -> DataFrame:
     """Status, place counts, pair count and best score of every request, and an error's reason.
 
-    Equal requests are worked out once. Each threshold gets a grid of its own, so a request with a
-    wide one costs the others nothing.
+    Equal requests are worked out once. Wide thresholds get grids of their own, so a request with
+    one costs the others nothing.
     """
     parsed = parse_requests(requests)
     searches = parsed.where("reason IS NULL").select(*_SEARCH).distinct()
-    # Requests that differ only in their term share an area, and with it their map places.
-    searches = searches.withColumn("area", F.unhex(F.md5(F.concat_ws(",", *_AREA))))
+    searches = searches.withColumn("search", F.unhex(F.md5(F.concat_ws(",", *_SEARCH))))
     columns = ["lat", "lon", *SCORE_FEATURES]
     fsq = fsq_layout(spread(snapshots.fsq_raw), "categories")
     fsq = distinct_places(fsq, "fsq_id", "name", "categories", *columns)
     osm = Snapshots(snapshots.fsq_raw, snapshots.osm_raw.where("amenity IS NOT NULL")).osm(*columns)
-    searches, fsq, osm = materialize_all(searches, prefixed(fsq, "fsq"), prefixed(osm, "osm"))
-
-    found = points_in_boxes(searches, fsq, "fsq_lat", "fsq_lon")
-    found = found.where(mentions(F.col("term"), "fsq_name", "fsq_categories"))
-    found = found.drop(*_EDGES, "fsq_name", "fsq_categories")
-    mapped = points_in_boxes(searches.select("area", *_AREA).distinct(), osm, "osm_lat", "osm_lon")
-    found, mapped = materialize_all(found, mapped.drop(*_EDGES))
-
-    join = RadiusJoin("threshold_km", "fsq", "osm", ("area", "threshold_km"))
-    pairs = contending_pairs(join, found, mapped, join.crowded_cells(found, mapped))
-    tallies = found.selectExpr("area", "term", "1 AS places", "0L AS pairs", "double(NULL) score")
-    tallies = tallies.union(pairs.selectExpr("area", "term", "0", "fsq_pairs", "score"))
-    totals = tallies.groupBy("area", "term").agg(
-        F.sum("places").alias("fsq_places"),
-        F.sum("pairs").alias("pairs"),
-        F.max("score").alias("best_score"),
-    )
-    outcomes = (
-        searches.join(totals, ["area", "term"], "left")
-        .join(mapped.groupBy("area").agg(F.count("*").alias("osm_places")), "area", "left")
-        .fillna(0, ["fsq_places", "osm_places", "pairs"])
-    )
+    searches, fsq, osm = materialize_all(searches, fsq.drop(*FSQ_ID), osm.drop(*OSM_ID))
+
+    outcomes = searches.join(tally_searches(searches, fsq, osm), "search", "left")
+    outcomes = outcomes.fillna(0, ["fsq_places", "osm_places", "pairs"])
     empty = "CASE 0 WHEN fsq_places THEN 'no_fsq_places' WHEN osm_places THEN 'no_osm_places' END"
     return (
         lookup_join(parsed, outcomes, _SEARCH)
