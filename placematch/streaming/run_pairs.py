@@ -1,8 +1,8 @@
 """Pairs of the two sources' places per fetch run, from two streams that land in any order.
 
 A pair must appear however late its second half comes, so a stream join could never forget an
-entry. The entries are kept in a stored history instead, a folder per run. A batch reads only the
-runs that it has entries of, and the stream itself holds no state.
+entry. The entries are kept in a stored history instead, their runs dealt over a fixed number of
+folders. A batch reads only the folders of its own runs, and the stream itself holds no state.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from placematch.functions.geo import kilometres
 from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_FEATURES
 from placematch.matching.pairs import with_scores
 from placematch.matching.places import FSQ_ID, OSM_ID, feature, fsq_layout, osm_layout
+from placematch.operators.skew import broadcast_if_small
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import in_parallel, materialize, small_frame
 from placematch.sources.fsq_pages import flatten_pages
@@ -25,6 +26,9 @@ from placematch.sources.osm_responses import flatten_responses
 from placematch.storage import WorkArea
 from placematch.streaming.job import StreamJob
 
+# A folder per run would cost a tiny file for every run in every batch.
+_HISTORY_FOLDERS = 64
+
 _PAIRS = "run_pairs"
 _PAIR_SCHEMA = """
     run_id bigint, page_id bigint, fsq_entry_no int, response_id bigint, osm_entry_no int,
@@ -78,7 +82,7 @@ class RunPairer(StreamJob):
     ):
         super().__init__(area)
         self._threshold_m, self._forget_after = threshold_m, forget_after
-        self._history = area.history("run_entries", part="run_id")
+        self._history = area.history("run_entries", part=f"pmod(run_id, {_HISTORY_FOLDERS})")
         self._entries = run_entries(
             flatten_pages(stream_landed(self.spark, pages_folder, "fsq_pages")),
             flatten_responses(stream_landed(self.spark, responses_folder, "osm_responses")),
@@ -96,7 +100,9 @@ class RunPairer(StreamJob):
 
     def _add_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch.distinct())
-        earlier = materialize(self._history.before(batch, batch_id))
+        runs = broadcast_if_small(batch.select("run_id").distinct())
+        earlier = self._history.before(batch, batch_id).join(runs, "run_id", "left_semi")
+        earlier = materialize(earlier.select(*batch.columns))
         pairs = new_pairs(batch, earlier, self._threshold_m)
         if self._forget_after is not None:
             gap = F.abs(F.col("fsq_fetched_at") - F.col("osm_fetched_at"))
