@@ -51,13 +51,14 @@ class RadiusJoin:
 
     ``left`` and ``right`` are the prefixes of the two sides. ``on`` names further columns that
     both sides have and that must be equal. The radius is a number, or the name of one of those
-    columns if it differs from group to group.
+    columns if it differs from group to group. A cube's side must exceed two radii.
     """
 
     radius_km: float | str
     left: str
     right: str
     on: tuple[str, ...] = ()
+    side_in_radii: int = _CUBE_SIDE_IN_RADII
 
     def pairs(self, left: DataFrame, right: DataFrame, crowded: HotKeys | None = None) -> DataFrame:
         """All columns of both sides and ``distance_km``, once per pair.
@@ -148,4 +149,4 @@ class RadiusJoin:
 
     @property
     def _side(self) -> str:
-        return f"({_CUBE_SIDE_IN_RADII} * {self._reach})"
+        return f"({self.side_in_radii} * {self._reach})"

@@ -7,6 +7,7 @@ The big tables are scanned for that neighbourhood but not shuffled, and only it
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from placematch.functions.scores import DEFAULT_THRESHOLD_M, SCORE_COLUMNS, SCOR
 from placematch.matching.merging import merge_places
 from placematch.matching.pairs import NearbyPlaces, with_scores
 from placematch.matching.places import PAIR_ID, Snapshots, fsq_key, osm_key
+from placematch.operators.sieve import Sieve
 from placematch.operators.skew import broadcast_if_small
 from placematch.operators.spatial_join import RadiusJoin
 from placematch.session import in_parallel, materialize, materialize_all
@@ -25,6 +27,9 @@ from placematch.storage import DELETED, KeyedTable, WorkArea
 
 SCORE_TOLERANCE = 1e-6
 
+# Small cubes fit a neighbourhood closely, so that few places are matched again in vain.
+_CUBE_SIDE_IN_RADII = 3
+
 
 def _points(snapshots: Snapshots, prefix: str) -> DataFrame:
     """The ``place_key`` and prefixed coordinates of every raw row."""
@@ -58,15 +63,20 @@ class Fetches:
         places = Snapshots(fsq.select(*column_names("fsq_raw")), still_open)
         return cls(places, keys, Snapshots(all_fsq, all_osm))
 
+    @cached_property
+    def sieve(self) -> Sieve:
+        """Finds the rows of fetched places by their ``place_key``."""
+        return Sieve(self.keys)
+
     def with_neighbours(self, old: Snapshots, centres: DataFrame, radius_m: float) -> Snapshots:
         """The fetched places, and at least those other old places that are near a centre."""
-        join = RadiusJoin(kilometres(radius_m), "centre", "old")
-        cells = broadcast_if_small(materialize(join.visits(centres).select(*join.keys).distinct()))
+        join = RadiusJoin(kilometres(radius_m), "centre", "old", side_in_radii=_CUBE_SIDE_IN_RADII)
+        cells = Sieve(materialize(join.visits(centres).select(*join.keys).distinct()))
 
         def nearby(raw: DataFrame, fetched: DataFrame, longitude: str, key: Column) -> DataFrame:
             placed = raw.withColumns({"old_lat": raw.lat, "old_lon": raw[longitude]})
-            near = join.homes(placed).join(cells, join.keys, "left_semi")
-            untouched = near.withColumn("place_key", key).join(self.keys, "place_key", "left_anti")
+            near, _ = cells.split(join.homes(placed))
+            untouched = self.sieve.others(near.withColumn("place_key", key))
             return fetched.union(untouched.select(*fetched.columns))
 
         fsq = nearby(old.fsq_raw, self.places.fsq_raw, "lng", fsq_key("id"))
@@ -147,20 +157,21 @@ def refresh_merged(
     the places within four. The feed is stored first, so a job that stops half-way finds the same
     changes again. Earlier batches stay, however often the job is repeated.
     """
-    former = _points(old, "centre").join(fetches.keys, "place_key", "left_semi")
+    former = fetches.sieve.matching(_points(old, "centre"))
     centres = former.union(_points(fetches.sightings, "centre"))
     centres = materialize(centres.drop("place_key").distinct())
     local = fetches.with_neighbours(old, centres, 4 * threshold_m)
 
-    def affected_keys() -> DataFrame:
+    def affected_keys() -> Sieve:
         join = RadiusJoin(kilometres(2 * threshold_m), "centre", "place")
         near = join.pairs(centres, _points(local, "place").distinct()).select("place_key")
-        return broadcast_if_small(materialize(near.union(fetches.keys).distinct().toDF("poi_key")))
+        keys = materialize(near.union(fetches.keys).distinct().toDF("poi_key"))
+        return Sieve(broadcast_if_small(keys))
 
     affected, merged = in_parallel(
         area.spark, affected_keys, lambda: merge_places(local, threshold_m)
     )
-    before, after = (rows.join(affected, "poi_key", "left_semi") for rows in (table.read(), merged))
+    before, after = affected.matching(table.read()), affected.matching(merged)
     feed = area.append_batch("merged_place_changes", merged_changes(before, after))
     table.merge(feed.withColumn(DELETED, F.col("change_kind") == "delete"))
     return feed
