@@ -14,7 +14,11 @@ _DONE_MARKER = "_DONE"
 _VERSION_NAME = re.compile(r"v(\d{8})(-.*)?")
 
 # Embedding values almost never repeat, so a Parquet dictionary for them is wasted work.
-_PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+# Zstandard has an entropy coder, which Snappy lacks, and so also shrinks vectors and random ids.
+_PARQUET_OPTIONS = {
+    "parquet.enable.dictionary#embedding.list.element": "false",
+    "compression": "zstd",
+}
 
 
 def _version_names(table: Folder) -> list[str]:
