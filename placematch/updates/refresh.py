@@ -86,6 +86,9 @@ class Fetches:
     def involved_in(self, pairs: DataFrame) -> DataFrame:
         """The pairs with a fetched place on either side."""
         marked = pairs.withColumns({"_fsq": fsq_key(), "_osm": osm_key()})
+        for side in ("_fsq", "_osm"):
+            marked = self.sieve.marked(marked, f"{side}_likely", side)
+        marked = marked.where("_fsq_likely OR _osm_likely")
         for side in ("_fsq", "_osm"):
             fetched = self.keys.selectExpr(f"place_key AS {side}", f"true AS {side}_fetched")
             marked = marked.join(fetched, side, "left")

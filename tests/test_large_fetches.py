@@ -37,3 +37,10 @@ def test_neighbours_are_found_without_shuffling_the_snapshots(fetched, monkeypat
     assert sum(shuffled(stored[0])) < 200
     assert rows_of(local.osm_raw.where("id < 20"), "id") == [(at,) for at in range(20)]
     assert local.fsq_raw.where("int(id) < 20").count() == 20
+
+
+def test_pairs_of_untouched_places_are_not_shuffled(spark, fetched):
+    pairs = spark.range(2000).selectExpr("string(id) fsq_id", "'node' osm_type", "id osm_id")
+    involved = fetched[1].involved_in(pairs)
+    assert sum(shuffled(involved)) < 500
+    assert rows_of(involved, "osm_id") == [(at,) for at in range(20)]
