@@ -9,9 +9,11 @@ near sites that has every category of its surroundings, as is usual in a crowd.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from array import array
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from fractions import Fraction
 from functools import cache, partial
+from math import cos, pi, radians, sin
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -66,8 +68,8 @@ def find_colocations(
     settled, neighbours = _surroundings(counts, radius_km)
     around = neighbours.groupBy(*_SITE).agg(F.bit_or("near_mask").alias("mask"))
     in_lumps = _for_all_subsets(tally(settled))
-    candidates = sorted(frequent(in_lumps + _for_all_subsets(tally(around))))
-    search = partial(_patterns_of_site, candidates=candidates, radius_km=radius_km)
+    candidates = list(frequent(in_lumps + _for_all_subsets(tally(around))))
+    search = partial(_patterns_of_site, possible=_PossiblePatterns(candidates), radius_km=radius_km)
     by_site = neighbours.withColumn("site", F.concat_ws(" ", *_SITE))
     found = map_groups(by_site, "site", [], search, "lat double, lon double, mask int")
     members, rows = in_lumps + tally(found), []
@@ -100,32 +102,61 @@ def _near_pairs(own: DataFrame, near: DataFrame, radius_km: float) -> DataFrame:
     return RadiusJoin(radius_km, "own", "near").pairs(prefixed(own, "own"), prefixed(near, "near"))
 
 
-def _patterns_of_site(neighbours: Iterable, candidates: list[int], radius_km: float) -> Iterator:
+def _patterns_of_site(neighbours: Iterable, possible: Callable, radius_km: float) -> Iterator:
     """The candidates, in ascending order, of which a site is in an instance."""
     near = list(neighbours)
-    site, masks = near[0], np.array([other.near_mask for other in near])
-    lat, lon = np.radians([(other.near_lat, other.near_lon) for other in near]).T
-    widest = np.sin(min(radius_km / (2 * EARTH_RADIUS_KM), np.pi / 2)) ** 2
-
-    @cache
-    def close_to(other: int) -> np.ndarray:
-        across = np.cos(lat) * np.cos(lat[other]) * np.sin((lon - lon[other]) / 2) ** 2
-        return np.sin((lat - lat[other]) / 2) ** 2 + across < widest
-
-    def can_add(needed: int, allowed: np.ndarray) -> bool:
-        if not needed:
-            return True
-        scarcest = min((np.flatnonzero(allowed & masks >> bit) for bit in _bits(needed)), key=len)
-        return any(can_add(needed & ~int(masks[at]), allowed & close_to(at)) for at in scarcest)
-
-    around, failed = int(np.bitwise_or.reduce(masks)), set()
-    for pattern in candidates:
-        if pattern & site.mask and not pattern & ~around:
-            is_hopeless = any(pattern ^ 1 << bit in failed for bit in _bits(pattern))
-            if not is_hopeless and can_add(pattern & ~site.mask, np.ones(len(near), bool)):
-                yield site.lat, site.lon, pattern
-            else:
-                failed.add(pattern)
+    site, masks = near[0], [other.near_mask for other in near]
+    # A set of neighbours is an integer with one bit for each.
+    holders, around, close = [0] * MAX_CATEGORIES, 0, {}
+    for at, mask in enumerate(masks):
+        around |= mask
+        for bit in _bits(mask):
+            holders[bit] |= 1 << at
+
+    def can_add(needed: int, allowed: int) -> bool:
+        if needed.bit_count() < 2:
+            return not needed or bool(allowed & holders[needed.bit_length() - 1])
+        scarcest = min([allowed & holders[bit] for bit in _bits(needed)], key=int.bit_count)
+        while scarcest:
+            at = scarcest.bit_length() - 1
+            if at not in close:
+                close[at] = _close_to(near[at], near, radius_km)
+            if can_add(needed & ~masks[at], allowed & close[at]):
+                return True
+            scarcest ^= 1 << at
+        return False
+
+    failed = set()
+    for pattern in possible(site.mask, around):
+        is_hopeless = failed and any(pattern ^ 1 << bit in failed for bit in _bits(pattern))
+        if not is_hopeless and can_add(pattern & ~site.mask, (1 << len(near)) - 1):
+            yield site.lat, site.lon, pattern
+        else:
+            failed.add(pattern)
+
+
+def _close_to(one, near: Sequence, radius_km: float) -> int:
+    """The set of neighbours that are within the radius of one of them."""
+    widest = sin(min(radius_km / (2 * EARTH_RADIUS_KM), pi / 2)) ** 2
+    lat, lon, found = radians(one.near_lat), radians(one.near_lon), 0
+    for at, other in enumerate(near):
+        other_lat = radians(other.near_lat)
+        across = cos(other_lat) * cos(lat) * sin((radians(other.near_lon) - lon) / 2) ** 2
+        if sin((other_lat - lat) / 2) ** 2 + across < widest:
+            found |= 1 << at
+    return found
+
+
+class _PossiblePatterns:
+    """The candidates that a site could be in, remembered because many sites ask the same."""
+
+    def __init__(self, candidates: Sequence[int]):
+        self._candidates, self._within = np.array(sorted(candidates), np.int64), {}
+
+    def __call__(self, own: int, around: int) -> list[int]:
+        if around not in self._within:
+            self._within[around] = array("H", self._candidates[self._candidates & ~around == 0])
+        return [pattern for pattern in self._within[around] if pattern & own]
 
 
 def _for_all_subsets(counts: np.ndarray) -> np.ndarray:
@@ -136,5 +167,6 @@ def _for_all_subsets(counts: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _bits(mask: int) -> Iterator[int]:
-    return (bit for bit in range(mask.bit_length()) if mask >> bit & 1)
+@cache
+def _bits(mask: int) -> tuple[int, ...]:
+    return tuple(bit for bit in range(mask.bit_length()) if mask >> bit & 1)
