@@ -15,6 +15,7 @@ from placematch.operators.bridges import find_bridges
 from placematch.operators.components import connected_components
 from placematch.operators.name_join import similar_and_near
 from placematch.operators.ranking import stack_values, winner
+from placematch.operators.sieve import Sieve
 from placematch.operators.skew import lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
 from placematch.session import materialize
@@ -62,7 +63,9 @@ def resolve_entities(
     with its neighbours, so a stack of any height costs linear work.
     """
     spots = _spots(places)
-    stacked = lookup_join(places.where(_IS_LINKABLE), spots.where("height > 1"), _SPOT, "inner")
+    stacks = spots.where("height > 1")
+    likely, _ = Sieve(stacks.select(*_SPOT)).split(places.where(_IS_LINKABLE))
+    stacked = lookup_join(likely, stacks, _SPOT, "inner")
     firsts = spots.withColumnRenamed("first", "place_key")
     links = similar_neighbours(firsts, threshold_m, min_jaccard)
     edges = links.select("key_a", "key_b").union(stacked.select("first", "place_key"))

@@ -21,7 +21,7 @@ from placematch.functions.names import jaccard, trigram_codes
 from placematch.functions.reuse import settled
 from placematch.operators.skew import HotKeys, balanced_join
 from placematch.operators.spatial_join import RadiusJoin
-from placematch.session import materialize, materialize_all, on_all_cores
+from placematch.session import materialize, materialize_all, on_all_cores, task_count
 
 _ROUNDING = 1e-9
 
@@ -129,13 +129,18 @@ def similar_and_near(
     Crowded cells start from the similar names instead, which are far fewer.
     """
     names = [f"{side}_squashed_name" for side in (join.left, join.right)]
-    left, right = (
-        rows.where(F.length(name) >= 3).withColumn(f"_{name}", trigram_codes(F.col(name)))
-        for rows, name in zip((left, right), names)
-    )
+    left, right = (rows.where(F.length(name) >= 3) for rows, name in zip((left, right), names))
+
+    def coded(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumn(f"_{name}", trigram_codes(F.col(name)))
+
+    ordinary, crowd = zip(crowded.split(join.visits(left)), crowded.split(join.homes(right)))
+    # Trigrams are several times as large as their name, so they are derived after the shuffle.
+    gathered = (rows.repartition(task_count(left), *join.keys) for rows in ordinary)
+    visits, homes = map(coded, gathered, names)
+    pairs = join.within_radius(visits.join(homes.hint("merge"), join.keys))
     if crowded:
-        pairs, *crowd = join.apart_from_crowds(left, right, crowded)
-        visits, homes = materialize_all(*crowd)
+        visits, homes = materialize_all(*map(coded, crowd, names))
         spellings = (
             rows.selectExpr(*join.keys, f"{name} AS name").distinct()
             for rows, name in zip((visits, homes), names)
@@ -145,8 +150,6 @@ def similar_and_near(
         sought = balanced_join(visits, alike, [*join.keys, names[0]])
         found = balanced_join(materialize(sought), homes, [*join.keys, names[1]])
         pairs = pairs.unionByName(join.within_radius(found))
-    else:
-        pairs = join.pairs(left, right, crowded)
     codes = [f"_{name}" for name in names]
     compared = pairs.withColumn("name_jaccard", jaccard(*map(F.col, codes))).drop(*codes)
     return settled(compared, "name_jaccard").where(F.col("name_jaccard") >= threshold)
