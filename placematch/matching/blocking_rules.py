@@ -7,6 +7,7 @@ that are chosen ever form their pairs, and the budget bounds those.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -18,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.functions.geo import distance_km
+from placematch.functions.reuse import settled
 from placematch.functions.scores import agrees
 from placematch.matching.places import FSQ_ID, OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.skew import balanced_join, lookup_join
@@ -35,6 +37,7 @@ EQUAL = {
 NEAR = {"near100": 0.1, "near25": 0.025}
 
 _SIDES = ("fsq", "osm")
+_BLOCK = ["key", "high", "low"]
 _PAIRS = "fsq_id string, osm_type string, osm_id bigint, step_no int, rule_name string"
 
 
@@ -86,37 +89,62 @@ def testable_places(snapshots: Snapshots) -> list[DataFrame]:
 def count_comparisons(places: Sequence[DataFrame]) -> dict[Rule, int]:
     """How many pairs each rule selects."""
 
-    def blocks(keys: list[tuple], *columns: str) -> list[DataFrame]:
-        """Per side, the size of each ``block`` of equal values of a numbered ``key``."""
-        sides = []
-        for rows, side in zip(places, _SIDES):
-            listed = (F.array(*(f"{side}_{test}" for test in key), F.lit("")) for key in keys)
-            keyed = rows.select("*", F.posexplode(F.array(*listed)).alias("key", "block"))
-            groups = keyed.where("block = array_compact(block)")
-            groups = groups.groupBy("key", "block", *(f"{side}_{name}" for name in columns))
-            sides.append(groups.agg(F.count("*").alias(f"{side}_size")))
-        return sides
+    def blocks(rows: DataFrame, side: str, keys: list[tuple]) -> DataFrame:
+        """Each row under every numbered ``key`` whose values it has, with their 96-bit digest."""
+        digests = []
+        for number, key in enumerate(keys):
+            values = [F.lit(number), *(F.col(f"{side}_{test}") for test in key)]
+            digest = F.struct(F.xxhash64(*values).alias("high"), F.hash(*values).alias("low"))
+            digests.append(F.when(reduce(and_, map(F.isnotnull, values)), digest))
+        keyed = rows.select("*", F.posexplode(F.array(*digests)).alias("key", "digest"))
+        return keyed.where("digest IS NOT NULL").select(*rows.columns, "key", "digest.*")
 
-    pairs = F.sum(F.col("fsq_size").cast("decimal(19)") * F.col("osm_size"))
+    product = F.col("fsq_size").cast("decimal(19)") * F.col("osm_size")
 
     def anywhere() -> dict:
         keys = [rule.equal for rule in RULES if not rule.radius_km]
-        fsq, osm = blocks(keys)
-        counted = fsq.join(osm, ["key", "block"]).groupBy("key").agg(pairs).collect()
+        both = union_all(
+            blocks(rows, side, keys).select(*_BLOCK, F.lit(side == "fsq").alias("is_fsq"))
+            for rows, side in zip(places, _SIDES)
+        )
+        sizes = F.expr("count_if(is_fsq) AS fsq_size"), F.expr("count_if(NOT is_fsq) AS osm_size")
+        counted = both.groupBy(*_BLOCK).agg(*sizes).groupBy("key").agg(F.sum(product)).collect()
         return {(keys[key], None): count for key, count in counted}
 
     def nearby() -> dict:
+        """One join counts for all rules. Only crowds are split into blocks, to collapse stacks."""
         keys = sorted({rule.equal for rule in RULES if rule.radius_km})
-        join = RadiusJoin(max(NEAR.values()), *_SIDES, ("key", "block"))
-        met = join.pairs(*materialize_all(*blocks(keys, "lat", "lon")))
-        rings = met.withColumn("radius", F.explode(F.lit(list(NEAR.values()))))
-        counted = rings.where("distance_km < radius").groupBy("key", "radius").agg(pairs).collect()
-        return {(keys[key], radius): count for key, radius, count in counted}
+        join = RadiusJoin(max(NEAR.values()), *_SIDES)
+        sides = [rows.drop(*PAIR_ID) for rows in places]
+        crowded = join.crowded_cells(*sides)
+        ordinary, *crowds = join.apart_from_crowds(*sides, crowded)
+        passing = (F.count_if(reduce(and_, map(agrees, key), F.lit(True))) for key in keys)
+        counts = Counter()
+        for radius, *per_key in _in_rings(ordinary).groupBy("radius").agg(*passing).collect():
+            counts.update({(key, radius): count for key, count in zip(keys, per_key)})
+        if crowded:
+            stacks = (
+                blocks(rows, side, keys)
+                .groupBy(*_BLOCK, *join.keys, f"{side}_lat", f"{side}_lon")
+                .agg(F.count("*").alias(f"{side}_size"))
+                for rows, side in zip(crowds, _SIDES)
+            )
+            met = balanced_join(*materialize_all(*stacks), [*_BLOCK, *join.keys])
+            rings = _in_rings(join.within_radius(met)).groupBy("key", "radius")
+            for key, radius, count in rings.agg(F.sum(product)).collect():
+                counts[keys[key], radius] += count
+        return dict(counts)
 
     counts = reduce(or_, in_parallel(places[0].sparkSession, anywhere, nearby))
     return {rule: int(counts.get((rule.equal, rule.radius_km), 0)) for rule in RULES}
 
 
+def _in_rings(pairs: DataFrame) -> DataFrame:
+    """Each pair once for every tested ``radius`` that it is within."""
+    rings = pairs.withColumn("radius", F.explode(F.lit(list(NEAR.values()))))
+    return rings.where("distance_km < radius")
+
+
 def count_patterns(matches: DataFrame, places: Sequence[DataFrame]) -> dict[frozenset, int]:
     """How many of the matches between existing places pass exactly each set of tests."""
     for rows, ids in zip(places, (FSQ_ID, OSM_ID)):
@@ -153,20 +181,37 @@ def selected_pairs(places: Sequence[DataFrame], rules: Sequence[Rule]) -> DataFr
     """Each pair that any rule selects, with the ``step_no`` and ``rule_name`` of the first.
 
     A rule's pairs are tested against the earlier rules, so they need no shuffle to be distinct.
+    Outside crowded cells, all rules with a radius share one join.
     """
     steps = [small_frame(places[0].sparkSession, [], _PAIRS)]
-    for done, rule in enumerate(rules):
+
+    def add(pairs: DataFrame, *own: Rule) -> None:
+        first = F.coalesce(*(F.when(rule.selects(), no) for no, rule in enumerate(rules, 1)))
+        numbered = settled(pairs.select(*PAIR_ID, first.alias("step_no")), "step_no")
+        kept = numbered.where(F.col("step_no").isin([rules.index(rule) + 1 for rule in own]))
+        name = F.element_at(F.lit([rule.name for rule in rules]), F.col("step_no"))
+        steps.append(kept.withColumn("rule_name", name))
+
+    def equal_pairs(sides: Sequence[DataFrame], rule: Rule, *more_keys: str) -> DataFrame:
         fsq, osm = (
             rows.withColumns({test: F.col(f"{side}_{test}") for test in rule.equal})
-            for rows, side in zip(places, _SIDES)
+            for rows, side in zip(sides, _SIDES)
         )
         for test in rule.equal:
             fsq, osm = fsq.dropna(subset=test), osm.dropna(subset=test)
-        if rule.radius_km:
-            pairs = RadiusJoin(rule.radius_km, *_SIDES, rule.equal).pairs(fsq, osm)
-        else:
-            pairs = balanced_join(fsq, osm, rule.equal)
-        for earlier in rules[:done]:
-            pairs = pairs.where(~earlier.selects())
-        steps.append(pairs.selectExpr(*PAIR_ID, f"{done + 1} step_no", f"'{rule.name}' rule_name"))
+        return balanced_join(fsq, osm, [*rule.equal, *more_keys])
+
+    different = list(dict.fromkeys(rules))
+    for rule in different:
+        if not rule.radius_km:
+            add(equal_pairs(places, rule), rule)
+    if near := [rule for rule in different if rule.radius_km]:
+        join = RadiusJoin(max(rule.radius_km for rule in near), *_SIDES)
+        crowded = join.crowded_cells(*places)
+        ordinary, *crowds = join.apart_from_crowds(*places, crowded)
+        add(ordinary, *near)
+        if crowded:
+            crowds = materialize_all(*crowds)
+            for rule in near:
+                add(join.within_radius(equal_pairs(crowds, rule, *join.keys)), rule)
     return union_all(steps)
