@@ -1,6 +1,6 @@
 """Counts the places within a radius of every site without forming all those pairs.
 
-The sites of each grid cell are sorted along a Hilbert curve and cut into *lumps* of a fixed size,
+The sites of a crowded cell are sorted along a Hilbert curve and cut into *lumps* of a fixed size,
 which are therefore the smaller the denser an area is. A lump that lies wholly inside a site's
 radius counts as one number. Sites are compared singly only in the lumps on the rim, and in the few
 that may hold the nearest other site. With ``n`` sites inside a radius, those grow as sqrt(n).
@@ -20,6 +20,8 @@ from placematch.session import materialize, task_count
 
 LUMP_SITES = 32
 
+_MET = ["group", "site_lat", "site_lon", "total", "distance_km"]
+
 
 def count_within(sites: DataFrame, radius_km: float) -> DataFrame:
     """For stored, distinct sites with ``group``, ``lat``, ``lon`` and a number of ``places``:
@@ -42,24 +44,34 @@ def encounters(sites: DataFrame, radius_km: float) -> DataFrame:
     """Each site with the whole lumps (``member`` is null) and single sites inside its radius."""
     join = RadiusJoin(radius_km, "site", "site", ("group",))
     points = sites.selectExpr("group", "lat AS site_lat", "lon AS site_lon")
-    if not (crowded := join.crowded_cells(points, None)):
-        # Without a crowded cell, comparing all near sites costs less than making lumps.
-        others = sites.selectExpr("group", "lat other_lat", "lon other_lon", "places AS total")
-        pairs = replace(join, right="other").pairs(points, others, crowded)
-        return pairs.selectExpr("*", "struct(other_lat lat, other_lon lon, total places) AS member")
+    crowded = join.crowded_cells(points, None)
+    # Outside the crowded cells, comparing all near sites costs less than making lumps.
+    plain = replace(join, right="other")
+    others = sites.selectExpr("group", "lat other_lat", "lon other_lon", "places AS total")
+    calm_visits, _ = crowded.split(plain.visits(points))
+    calm, packed = crowded.split(plain.homes(others))
+    pairs = plain.within_radius(crowded.cleared().pair_up(calm_visits, calm))
+    singly = pairs.selectExpr(*_MET, "struct(other_lat lat, other_lon lon, total places) AS member")
+    if not crowded:
+        return singly
     edge = chord(radius_km)
-    lumps = materialize(_lumps(sites, join))
-    askers = _with_nearest_bound(lumps)
+    packed = packed.selectExpr("group", "other_lat AS lat", "other_lon AS lon", "total AS places")
+    lumps = materialize(_lumps(packed, join))
+    position = (f"{at} AS site_{a}" for a, at in unit_vector_sql("other_lat", "other_lon").items())
+    outsiders = calm.selectExpr("group", "other_lat site_lat", "other_lon site_lon", *position)
+    askers = _with_nearest_bound(lumps).unionByName(outsiders, allowMissingColumns=True)
+    _, visits = crowded.split(join.visits(askers))
     begins = length_sql("greatest(min_{a} - site_{a}, site_{a} - max_{a}, 0)")
     ends = length_sql("greatest(site_{a} - min_{a}, max_{a} - site_{a})")
     is_whole = f"{ends} < {edge - SLACK}D AND {begins} > nearest_bound + {SLACK}"
-    return (
-        crowded.pair_up(join.visits(askers), lumps)
+    return singly.union(
+        crowded.pair_up(visits, lumps)
         .where(f"{begins} <= {edge + SLACK}D")
         .withColumn("member", F.expr(f"explode_outer(if({is_whole}, NULL, members))"))
         .where(f"member IS NULL OR {length_sql('member.{a} - site_{a}')} <= {edge + SLACK}D")
         .withColumn("distance_km", distance_km("site_lat", "site_lon", "member.lat", "member.lon"))
         .where(f"member IS NULL OR distance_km < {radius_km}D")
+        .select(*_MET, F.col("member").dropFields(*AXES).alias("member"))
     )
 
 
