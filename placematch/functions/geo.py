@@ -27,7 +27,8 @@ def kilometres(threshold_m: float) -> float:
     return threshold_m / 1000
 
 
-def _distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+    """SQL for ``distance_km``."""
     haversine = (
         f"(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1}))"
         f" * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))"
@@ -38,7 +39,7 @@ def _distance_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     """Great-circle distance between two points; null if a coordinate is null."""
-    return F.expr(_distance_sql(lat1, lon1, lat2, lon2))
+    return F.expr(distance_sql(lat1, lon1, lat2, lon2))
 
 
 def register_sql_functions(spark: SparkSession) -> None:
@@ -46,7 +47,7 @@ def register_sql_functions(spark: SparkSession) -> None:
     spark.sql(
         "CREATE OR REPLACE TEMPORARY FUNCTION"
         " haversine_distance(lat1 DOUBLE, lon1 DOUBLE, lat2 DOUBLE, lon2 DOUBLE) RETURNS DOUBLE"
-        f" RETURN {_distance_sql('lat1', 'lon1', 'lat2', 'lon2')}"
+        f" RETURN {distance_sql('lat1', 'lon1', 'lat2', 'lon2')}"
     )
 
 

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placematch.embeddings import NameEncoder
 from placematch.functions import scores
 from placematch.functions.contacts import is_plausible_phone, is_plausible_website
-from placematch.functions.geo import distance_km, kilometres
+from placematch.functions.geo import distance_km, distance_sql, kilometres
 from placematch.matching.pairs import with_name_jaccard
 from placematch.matching.places import OSM_ID, PAIR_ID, Snapshots
 from placematch.operators.nearest import nearest_targets
 from placematch.operators.ranking import first_per_group
-from placematch.operators.skew import lookup_join
+from placematch.operators.skew import lookup_counted, lookup_join
 from placematch.operators.spatial_join import RadiusJoin, prefixed
-from placematch.session import materialize_all
+from placematch.session import materialize, materialize_all
 
 # A name with at most this many map places is compared with each of them directly.
 _FEW_BRANCHES = 32
@@ -45,31 +47,44 @@ def with_name_similarities(pairs: DataFrame, encoder: NameEncoder) -> DataFrame:
 def nearest_namesakes(snapshots: Snapshots) -> DataFrame:
     """For each feed place whose match name the map knows, the nearest map place of that name.
 
-    Names with few branches are compared directly. Chains go through a nearest-neighbour search,
-    so that their branches are never paired all with all.
+    A name with few branches lists them in one row, from which each place picks its nearest, so no
+    pairs are sorted or shuffled. Chains go through a nearest-neighbour search, so that their
+    branches are never paired all with all.
     """
     name = ["match_name"]
     fsq, osm = materialize_all(
         snapshots.fsq("match_name", "lat", "lon"), snapshots.osm("match_name", "lat", "lon")
     )
-    sizes = osm.where("match_name != ''").groupBy(*name).agg(F.count("*").alias("osm_places"))
-    fsq, osm = materialize_all(*(lookup_join(side, sizes, name, "inner") for side in (fsq, osm)))
-    is_chain = F.col("osm_places") > _FEW_BRANCHES
+    fsq, osm = (side.where("match_name != ''") for side in (fsq, osm))
+    size = F.count("*").alias("osm_places")
+    sizes = materialize(osm.groupBy(*name).agg(size).where(f"osm_places > {_FEW_BRANCHES}"))
+    with_chains = partial(lookup_counted, lookup=sizes, size=sizes.count(), on=name)
     columns = ["fsq_id", "match_name", "osm_places", *OSM_ID, "distance_km"]
 
-    branches = osm.where(~is_chain & F.isnotnull("lat"))
-    branches = branches.selectExpr(*name, *OSM_ID, "lat osm_lat", "lon osm_lon", "true located")
-    probes = fsq.where(~is_chain).withColumn("located", F.isnotnull("lat"))
-    compared = lookup_join(probes, branches, [*name, "located"])
-    compared = compared.withColumn("distance_km", distance_km("lat", "lon", "osm_lat", "osm_lon"))
+    probes, few = (with_chains(side, how="left_anti") for side in (fsq, osm))
+    located = F.collect_list(F.when(F.isnotnull("lat"), F.struct(*OSM_ID, "lat", "lon")))
+    branches = few.repartition(*name).groupBy(*name).agg(size, located.alias("branches"))
+    compared = lookup_join(probes, branches, name, "inner").select("*", _nearest_branch())
     order = [scores.in_steps(F.col("distance_km")), *OSM_ID]
     direct = first_per_group(compared.select(*columns), ["fsq_id"], order)
 
-    chains = fsq.where(is_chain)
-    nearest = nearest_targets(chains, osm.where(is_chain), 1, OSM_ID, name, _BRANCH_SEARCH_KM)
+    chains, outlets = (with_chains(side, how="inner") for side in (fsq, osm))
+    chains = materialize(chains)
+    nearest = nearest_targets(chains, outlets, 1, OSM_ID, name, _BRANCH_SEARCH_KM)
     return direct.union(lookup_join(chains, nearest, [*name, "lat", "lon"]).select(*columns))
 
 
+def _nearest_branch() -> Column:
+    """Id and ``distance_km`` of the nearest of a place's ``branches``; null if there is none."""
+    distance = distance_sql("lat", "lon", "b.lat", "b.lon")
+    branch = f"struct(b.osm_type AS osm_type, b.osm_id AS osm_id, {distance} AS distance_km)"
+    ranked = F.transform(
+        F.expr(f"transform(branches, b -> {branch})"),
+        lambda b: F.struct(scores.in_steps(b["distance_km"]).alias("steps"), b.alias("branch")),
+    )
+    return F.inline(F.array(F.when(F.isnotnull("lat"), F.array_min(ranked)["branch"])))
+
+
 def _by_contact(snapshots: Snapshots, *more: str) -> list[DataFrame]:
     """The prefixed places of each source, once per ``kind`` and ``value`` of contact they have."""
     features = ("lat", "lon", "phone", "website", *more)

@@ -20,9 +20,9 @@ from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, u
 from placematch.functions.scores import in_steps
 from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
-from placematch.operators.skew import HotKeys, lookup_join
+from placematch.operators.skew import HotKeys, lookup_counted, lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
-from placematch.session import in_parallel, materialize, materialize_all, on_all_cores
+from placematch.session import in_parallel, materialize, materialize_all
 
 _AXES = "xyz"
 _SPLITS_PER_AXIS = 4
@@ -32,6 +32,10 @@ _LEAF_TARGETS = 128
 _LEVELS_PER_TREE = 8
 _DEEPEST_LEVEL = 16
 
+# A site is sorted with several cubes at each level. This many sites keep that sort in memory.
+_SITES_PER_TASK = 25_000
+_AT_TOP = "0L AS targets", "0D AS begins", "double('inf') AS ends", "double('inf') AS bound"
+
 # Distances that agree to the millimetre may be tied, so every bound leaves room for two.
 _TIE_KM = 2e-6
 _TIE_CHORD = _TIE_KM / EARTH_RADIUS_KM
@@ -90,8 +94,10 @@ def nearest_targets(
     all_sites, served_sites = in_parallel(sites.sparkSession, sites.count, served.count)
     if left_over := all_sites - served_sites:
         tree = _CubeTree(_with_position(targets, "target"), on, lower_in)
-        lonely = _with_position(on_all_cores(sites.join(served, site, "left_anti"), *site), "site")
-        entrants = lonely.selectExpr("*", f"{tree.cube(0)} AS cube")
+        lonely = sites.join(served, site, "left_anti").withColumn("_site", F.xxhash64(*site))
+        cores = sites.sparkSession.sparkContext.defaultParallelism
+        lonely = lonely.repartition(max(cores, left_over // _SITES_PER_TASK), "_site")
+        entrants = _with_position(lonely, "site").selectExpr("*", f"{tree.cube(0)} cube", *_AT_TOP)
         far = tree.candidates(entrants, site, count, left_over > skew.LOOKUP_SLICE_ROWS)
         distance = distance_km("site_lat", "site_lon", "target_lat", "target_lon")
         found = found.unionByName(closest(far.withColumn("distance_km", distance)))
@@ -121,39 +127,66 @@ def _with_position(rows: DataFrame, prefix: str) -> DataFrame:
     return rows.selectExpr("*", *[f"{position[axis]} AS {prefix}_{axis}" for axis in _AXES])
 
 
+def _length(gap: str) -> str:
+    """SQL for the length of a vector that measures ``gap`` along each axis ``{a}``."""
+    return f"sqrt({' + '.join(f'pow({gap.format(a=a)}, 2)' for a in _AXES)})"
+
+
 class _CubeTree:
     """The occupied cubes of a few levels below ``top``, with their targets' count and bounds.
 
-    Only the cubes that are still too full at the last of these levels are split further, by an
-    inner tree. With ``lower_in``, a cube is open only to the sites above its lowest target.
+    Only a cube with too many targets is split, so leaves lie at any level and scattered targets
+    need few cubes. Those that are still too full at the last level are split by an inner tree.
+    With ``lower_in``, a cube is open only to the sites above its lowest target.
     """
 
     def __init__(self, targets: DataFrame, on: Sequence[str], lower_in: str | None, top: int = 0):
         self.on = list(on)
         self.opened = "filter(children, c -> c.lowest < site_limit)" if lower_in else "children"
-        levels = range(top + 1, top + _LEVELS_PER_TREE + 1)
-        paths = ", ".join(f"{n}, {self.cube(n - 1)}, {self.cube(n)}" for n in levels)
-        # With neighbours in one task, their cubes are summed up before the shuffle.
-        placed = targets.repartition(F.expr(self.cube(levels[-3]))).selectExpr(
-            "*", f"stack({len(levels)}, {paths}) AS (level, parent, cube)"
-        )
-        bounds = [F.expr(f"{f}(target_{a}) AS {f}_{a}") for a in _AXES for f in ("min", "max")]
-        bounds += [F.min(lower_in).alias("lowest")] if lower_in else []
-        cubes = placed.groupBy("level", "parent", "cube").agg(F.expr("count(*) targets"), *bounds)
-        children = F.collect_list(F.struct(*cubes.columns[2:])).alias("children")
-        self.cubes = materialize(cubes.groupBy("level", "parent").agg(children))
+        self.levels, placed = self._place(targets, top)
+        self.leaves, self.inner = placed.drop("depth"), None
+        if not self.levels:
+            return
+        self.cubes = materialize(self._describe(placed, lower_in))
         summary = F.expr("sum(size(children))"), F.expr("max(array_max(children.targets))")
         sizes = self.cubes.groupBy("level").agg(*summary).collect()
         self.cube_counts = {level: cubes for level, cubes, _ in sizes}
         too_full = [level for level, _, fullest in sizes if fullest > _LEAF_TARGETS]
-        self.levels = levels[: len(too_full) + 1]
-        self.leaves = targets.selectExpr("*", f"{self.cube(self.levels[-1])} AS cube")
-        self.inner = None
-        if levels[-1] in too_full and levels[-1] < _DEEPEST_LEVEL:
-            last = self.cubes.where(f"level = {levels[-1]}").select(F.inline("children"))
+        bottom = self.levels[-1]
+        if bottom in too_full and bottom < _DEEPEST_LEVEL:
+            last = self.cubes.where(f"level = {bottom}").select(F.inline("children"))
             full = last.where(f"targets > {_LEAF_TARGETS}")
             packed = lookup_join(self.leaves, full, ["cube"], "left_semi").drop("cube")
-            self.inner = _CubeTree(materialize(packed), on, lower_in, top=levels[-1])
+            self.inner = _CubeTree(materialize(packed), on, lower_in, top=bottom)
+
+    def _place(self, targets: DataFrame, top: int) -> tuple[list[int], DataFrame]:
+        """The levels that have cubes, and each target with its leaf's ``cube`` and ``depth``."""
+        levels = range(top + 1, top + _LEVELS_PER_TREE + 1)
+        parents = ", ".join(f"{n}, {self.cube(n - 1)}" for n in levels)
+        paths = targets.selectExpr(f"stack({len(levels)}, {parents}) AS (level, cube)")
+        full = materialize(paths.groupBy("level", "cube").count().where(f"count > {_LEAF_TARGETS}"))
+        splits = dict(sorted(full.groupBy("level").count().collect()))
+        placed = targets.selectExpr("*", f"{self.cube(top)} AS cube", f"{top} AS depth")
+        for level, size in splits.items():
+            marked = lookup_counted(placed, full.where(f"level = {level}"), size, ["cube"])
+            cube = f"if(level IS NULL, cube, {self.cube(level)}) AS cube"
+            placed = marked.selectExpr(*targets.columns, cube, "nvl(level, depth) AS depth")
+        return list(splits), placed
+
+    def _describe(self, placed: DataFrame, lower_in: str | None) -> DataFrame:
+        """The ``children`` of each split ``cube``, each with a target open to all who may enter."""
+        paths = ", ".join(f"{n}, {self.cube(n - 1)}, {self.cube(n)}" for n in self.levels)
+        # With a leaf's targets in one task, their cubes are summed up before the shuffle.
+        below = placed.where(f"depth >= {self.levels[0]}").repartition("cube").drop("cube")
+        below = below.selectExpr("*", f"stack({len(self.levels)}, {paths}) (level, parent, cube)")
+        member = f"min_by(target_{{a}}, {lower_in})" if lower_in else "first(target_{a})"
+        extents = "min(target_{a}) min_{a}", "max(target_{a}) max_{a}", member + " member_{a}"
+        facts = ["count(*) targets", *[extent.format(a=a) for a in _AXES for extent in extents]]
+        facts += [f"min({lower_in}) lowest"] if lower_in else []
+        grouped = below.where("level <= depth").groupBy("level", "parent", "cube")
+        cubes = grouped.agg(*map(F.expr, facts))
+        children = F.collect_list(F.struct(*cubes.columns[2:])).alias("children")
+        return cubes.groupBy("level", "parent").agg(children).withColumnRenamed("parent", "cube")
 
     def candidates(self, entrants: DataFrame, site: list[str], count: int, many: bool) -> DataFrame:
         """Pair sites, each in a top ``cube``, with a few targets that include the nearest.
@@ -162,47 +195,53 @@ class _CubeTree:
         """
         frontier = entrants
         for level in self.levels:
-            children = self.cubes.where(f"level = {level}")
-            if self.cube_counts.get(level, 0) <= skew.MAX_BROADCAST_ROWS:
+            children = self.cubes.where(f"level = {level}").drop("level")
+            if self.cube_counts[level] <= skew.MAX_BROADCAST_ROWS:
                 children = F.broadcast(children)
-            parents = frontier.select(*entrants.columns).withColumnRenamed("cube", "parent")
-            entered = self._enter(parents.join(children, "parent"), count)
+            entered = self._enter(frontier.join(children, "cube", "left"), count)
             frontier = self._prune(entered, site, count)
-        frontier, cube = frontier.select(*entrants.columns, "targets"), (*self.on, "cube")
+        cube = (*self.on, "cube")
+        if self.inner is None:
+            frontier = frontier.drop("_site", "targets", "begins", "ends")
         if many or self.inner:
             frontier = materialize(frontier)
         hot = HotKeys.find(frontier, None, cube, skew.LOOKUP_SLICE_ROWS) if many else HotKeys(cube)
+        in_reach = f"{_length('site_{a} - target_{a}')} <= bound + {_TIE_CHORD}"
         if self.inner is None:
-            return hot.join(frontier, self.leaves)
+            return hot.join(frontier, self.leaves).where(in_reach)
         is_full = F.col("targets") > _LEAF_TARGETS
-        deeper = self.inner.candidates(frontier.where(is_full).drop("targets"), site, count, many)
-        return hot.join(frontier.where(~is_full), self.leaves).unionByName(deeper)
+        deeper = self.inner.candidates(frontier.where(is_full), site, count, many)
+        pairs = hot.join(frontier.where(~is_full), self.leaves).where(in_reach)
+        return pairs.select(*deeper.columns).union(deeper)
 
     def _enter(self, parents: DataFrame, count: int) -> DataFrame:
-        """Each site with those ``children`` of its parent cube that no sibling rules out."""
-
-        def length(gap: str) -> str:
-            return f"sqrt({' + '.join(f'pow({gap.format(a=a)}, 2)' for a in _AXES)})"
+        """Each site with those ``children`` of its cube that no sibling or ``bound`` rules out.
 
-        begins = length("greatest(c.min_{a} - site_{a}, site_{a} - c.max_{a}, 0)")
-        ends = length("greatest(site_{a} - c.min_{a}, c.max_{a} - site_{a})")
+        A leaf has no children and stays as it is.
+        """
+        begins = _length("greatest(c.min_{a} - site_{a}, site_{a} - c.max_{a}, 0)")
+        far_corner = "greatest(site_{a} - c.min_{a}, c.max_{a} - site_{a})"
+        ends = _length(far_corner if count > 1 else "site_{a} - c.member_{a}")
         child = f"struct(c.cube AS cube, c.targets AS targets, {begins} AS begins, {ends} AS ends)"
-        measured = parents.withColumn("children", F.expr(f"transform({self.opened}, c -> {child})"))
+        own = "cube", "targets", "begins", "ends"
+        children = f"nvl(transform({self.opened}, c -> {child}), array(struct({', '.join(own)})))"
+        measured = parents.withColumn("children", F.expr(children))
         sure = f"transform(children, c -> array_repeat(c.ends, int(least(c.targets, {count}))))"
-        bound = f"nvl(get(sort_array(flatten({sure})), {count - 1}), double('inf')) + {_TIE_CHORD}"
-        kept = f"transform(array({bound}), bound -> filter(children, c -> c.begins <= bound))[0]"
-        return measured.selectExpr(*parents.drop("children").columns, f"inline({kept})")
+        reach = f"least(get(sort_array(flatten({sure})), {count - 1}), bound) + {_TIE_CHORD}"
+        kept = f"transform(array({reach}), reach -> filter(children, c -> c.begins <= reach))[0]"
+        return measured.selectExpr(*parents.drop("children", *own).columns, f"inline({kept})")
 
     @staticmethod
     def _prune(cubes: DataFrame, site: list[str], count: int) -> DataFrame:
-        """Drop the cubes that begin farther away than ``count`` targets are sure to be."""
-        of_site = Window.partitionBy(*site)
+        """Drop the cubes that begin beyond the ``bound`` within which ``count`` targets lie."""
+        of_site = Window.partitionBy("_site", *site)
         enough = F.sum("targets").over(of_site.orderBy("ends")) >= count
         bound = F.min(F.when(F.col("enough"), F.col("ends"))).over(of_site)
         return (
             cubes.withColumn("enough", enough if count > 1 else F.lit(True))
-            .withColumn("bound", bound)
-            .where(f"bound IS NULL OR begins <= bound + {_TIE_CHORD}")
+            .withColumn("bound", F.least("bound", bound))
+            .where(f"begins <= bound + {_TIE_CHORD}")
+            .drop("enough")
         )
 
     def cube(self, level: int) -> str:

@@ -182,6 +182,15 @@ def lookup_join(
     return HotKeys.find(rows, None, on, LOOKUP_SLICE_ROWS).join(rows, lookup, how)
 
 
+def lookup_counted(
+    rows: DataFrame, lookup: DataFrame, size: int, on: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """``lookup_join`` for a narrow ``lookup`` of ``size`` rows; a small one is broadcast."""
+    if size <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return lookup_join(rows, lookup, on, how)
+
+
 def lookup_once(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left"
 ) -> DataFrame:

@@ -2,8 +2,19 @@
 
 from __future__ import annotations
 
+from placematch.matching import strategies
+from placematch.operators import nearest as search
 from placematch.plans.blocking import same_name_matches
-from tests.support import fsq, haversine_km, osm, rows_of, shuffled, worldwide, write_tables
+from tests.support import (
+    first_arguments,
+    fsq,
+    haversine_km,
+    osm,
+    rows_of,
+    shuffled,
+    worldwide,
+    write_tables,
+)
 
 
 def test_branches_are_not_shuffled_once_per_region_of_their_chain(spark, tmp_path):
@@ -17,3 +28,31 @@ def test_branches_are_not_shuffled_once_per_region_of_their_chain(spark, tmp_pat
     assert max(shuffled(found)) < 25 * len(sites)
     nearest = [min(range(600), key=lambda at: haversine_km(*site, *branches[at])) for site in sites]
     assert [id for _, id in rows_of(found, "fsq_id", "osm_id")] == nearest
+
+
+def match_chains(spark, tmp_path, sizes: list[int], sites_per_chain: int) -> None:
+    """Match worldwide chains of the given sizes, and compare the result with brute force."""
+    feed, mapped, expected = [], [], []
+    for chain, size in enumerate(sizes):
+        name, branches = f"Acme {chain}", dict(enumerate(worldwide(chain, size), len(mapped)))
+        mapped += [osm(at, name=name, lat=y, lon=x) for at, (y, x) in branches.items()]
+        for y, x in worldwide(1000 + chain, sites_per_chain):
+            nearest = min(branches, key=lambda at: haversine_km(y, x, *branches[at]))
+            expected.append((f"{len(feed):04}", size, nearest))
+            feed.append(fsq(f"{len(feed):04}", name=name, lat=y, lng=x))
+    found = same_name_matches(spark, write_tables(tmp_path, fsq_raw=feed, osm_raw=mapped))
+    assert rows_of(found, "fsq_id", "osm_places", "osm_id") == expected
+
+
+def test_pairs_with_a_few_branches_are_not_sorted(spark, tmp_path, monkeypatch, either_path):
+    ranked = first_arguments(monkeypatch, strategies, "first_per_group")
+    match_chains(spark, tmp_path, [1, 2, 20, 32], 25)
+    assert [rows.count() for rows in ranked] == [100]
+
+
+def test_scattered_branches_need_few_cubes(spark, tmp_path, monkeypatch, either_path):
+    trees = first_arguments(monkeypatch, search._CubeTree, "candidates")
+    sizes = [33] * 12 + [128, 129, 6000]
+    match_chains(spark, tmp_path, sizes, 20)
+    cubes = sum(tree.cubes.selectExpr("explode(children)").count() for tree in trees)
+    assert 0 < cubes < sum(sizes) / 4
