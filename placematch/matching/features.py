@@ -24,6 +24,10 @@ PUBLISHED_NAMES = {
     "website": "website_norm",
 }
 
+# Unlike Zstandard's fast levels, gzip finds repeats as short as one float. Vectors of counts or
+# of quantised weights are full of them; other vectors come out the same size.
+_FEATURE_CODEC = "gzip"
+
 
 def fsq_feature_rows(fsq_raw: DataFrame) -> DataFrame:
     """Feed rows with their features. Works on a stream too."""
@@ -59,9 +63,20 @@ def store_features(area: WorkArea, source: str, raw: DataFrame, encoder: NameEnc
     """Replace the feature table of 'fsq' or 'osm', name embeddings included."""
     derive = {"fsq": fsq_feature_rows, "osm": osm_feature_rows}[source]
     # Encoding first keeps the rows narrow while they wait for the Python worker.
-    rows = derive(encoder.with_embedding(spread(raw)))
+    rows = derive(encoder.with_embedding(_namesakes_together(spread(raw))))
     in_order = rows.select(*[name for name in rows.columns if name != "embedding"], "embedding")
-    return area.replace_table(f"{source}_features", in_order)
+    return area.replace_table(f"{source}_features", in_order, codec=_FEATURE_CODEC)
+
+
+def _namesakes_together(raw: DataFrame) -> DataFrame:
+    """Order each task's rows by the words of their name.
+
+    Embeddings are most of a feature table, and one that follows its equal compresses to a few
+    bytes. No shuffle is needed, so the branches of a large chain stay spread over the tasks.
+    """
+    wording = F.array_join(F.sort_array(names.words(F.col("name"))), " ")
+    keyed = raw.withColumn("_wording", wording)
+    return keyed.sortWithinPartitions("_wording", "name").drop("_wording")
 
 
 def store_source_features(area: WorkArea, *layouts: DataFrame) -> DataFrame:

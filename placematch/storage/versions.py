@@ -14,11 +14,10 @@ _DONE_MARKER = "_DONE"
 _VERSION_NAME = re.compile(r"v(\d{8})(-.*)?")
 
 # Embedding values almost never repeat, so a Parquet dictionary for them is wasted work.
+_PARQUET_OPTIONS = {"parquet.enable.dictionary#embedding.list.element": "false"}
+
 # Zstandard has an entropy coder, which Snappy lacks, and so also shrinks vectors and random ids.
-_PARQUET_OPTIONS = {
-    "parquet.enable.dictionary#embedding.list.element": "false",
-    "compression": "zstd",
-}
+DEFAULT_CODEC = "zstd"
 
 
 def _version_names(table: Folder) -> list[str]:
@@ -40,12 +39,16 @@ def next_version(table: Folder, suffix: str = "") -> Folder:
 
 
 def draft_version(
-    table: Folder, rows: DataFrame, suffix: str = "", indexed_by: str | None = None
+    table: Folder,
+    rows: DataFrame,
+    suffix: str = "",
+    indexed_by: str | None = None,
+    codec: str = DEFAULT_CODEC,
 ) -> OwnFolder:
     """Write ``rows`` to the table's next version folder, which readers do not see yet."""
     writer = rows.write if indexed_by is None else in_key_order(rows, indexed_by)
     version = next_version(table, suffix)
-    writer.mode("errorifexists").options(**_PARQUET_OPTIONS).parquet(version.path)
+    writer.mode("errorifexists").options(**_PARQUET_OPTIONS).parquet(version.path, compression=codec)
     return OwnFolder(version.spark, version.path)
 
 

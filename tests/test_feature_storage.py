@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from placematch.embeddings.encoders import HashedTrigramEncoder
+import numpy as np
+
+from placematch.embeddings.encoders import DIMENSIONS, HashedTrigramEncoder
 from placematch.matching.features import store_features
+from placematch.plans.inputs import default_encoder
 from placematch.sources.tables import read_table
 from tests.support import fsq, worldwide, write_tables
 
@@ -17,3 +20,33 @@ def test_features_are_stored_more_tightly_than_by_default(spark, area, tmp_path)
         for folder in ("area", "plain")
     )
     assert 0 < stored < 0.8 * plain
+
+
+def stored_bytes(spark, area, tmp_path, vectors: np.ndarray, spellings: list[str]) -> int:
+    """Store a place for each spelling of each vector's word, and check every embedding."""
+    words = range(len(vectors))
+    data_dir = write_tables(
+        tmp_path / "data",
+        fsq_raw=[fsq(f"{at}/{form}", name=form.format(at)) for form in spellings for at in words],
+        token_vectors=[{"token": f"w{at}", "vec": vectors[at].tolist()} for at in words],
+    )
+    raw, encoder = read_table(spark, data_dir, "fsq_raw"), default_encoder(spark, data_dir)
+    stored = store_features(area, "fsq", raw, encoder).select("id", "embedding").toArrow()
+    assert len(set(stored["id"].to_pylist())) == len(stored) == len(vectors) * len(spellings)
+    expected = vectors[[int(id.split("/")[0]) for id in stored["id"].to_pylist()]]
+    expected = expected / np.linalg.norm(expected, axis=1, keepdims=True)
+    np.testing.assert_allclose(np.stack(stored["embedding"].to_numpy()), expected, rtol=1e-6)
+    return sum(file.stat().st_size for file in (tmp_path / "area").rglob("part-*.parquet"))
+
+
+def test_namesakes_far_apart_share_the_room_of_one_embedding(spark, area, tmp_path, monkeypatch):
+    # Like a split of a large input, the rows stay in one task.
+    monkeypatch.setattr("placematch.matching.features.spread", lambda rows: rows)
+    vectors = np.random.default_rng(1).normal(size=(1500, DIMENSIONS)).astype(np.float32)
+    spellings = ["w{}", "W{}", " w{}!"]
+    assert stored_bytes(spark, area, tmp_path, vectors, spellings) < 1.3 * vectors.nbytes
+
+
+def test_values_that_repeat_within_an_embedding_take_little_room(spark, area, tmp_path):
+    vectors = np.random.default_rng(2).normal(0, 16, (3000, DIMENSIONS)).round().astype(np.float32)
+    assert stored_bytes(spark, area, tmp_path, vectors, ["w{}"]) < 0.55 * vectors.nbytes
