@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placematch.functions.geo import is_located
 from placematch.functions.scores import in_steps
 from placematch.operators.nearest import nearest_targets
 from placematch.session import materialize
@@ -21,19 +22,32 @@ def with_isolation(places: DataFrame) -> DataFrame:
     Only the first place on each point is searched for; all behind it have isolation 0.
     """
     doubt = F.coalesce(-in_steps(F.col("confidence")), F.lit(2**63 - 1))
-    located = materialize(places.dropna(subset=_POINT).withColumn("doubt", doubt))
-    ranked = located.repartitionByRange(*_RANK).sortWithinPartitions(*_RANK)
+    located = places.dropna(subset=_POINT).withColumn("_row", F.monotonically_increasing_id())
+    located = materialize(located)
+    # The other columns stay behind, and are shuffled only to meet the result by ``_row``.
+    ranked = located.select("_row", *_POINT, "poi_key", doubt.alias("doubt"))
+    ranked = ranked.repartitionByRange(*_RANK).sortWithinPartitions(*_RANK)
     # One number that rises with the rank is far cheaper to carry through the search than the key.
-    located = materialize(ranked.withColumn("standing", F.monotonically_increasing_id()))
-    points = located.select(*_POINT, "standing")
-    firsts = materialize(points.groupBy(*_POINT).agg(F.min("standing").alias("standing")))
+    standing = F.monotonically_increasing_id().alias("standing")
+    points = materialize(ranked.select("_row", *_POINT, standing))
+    first = F.min("standing").alias("standing"), F.min_by("_row", "standing").alias("_row")
+    firsts = materialize(points.groupBy(*_POINT).agg(*first))
     nearest = nearest_targets(
-        firsts, firsts, 1, ["standing"], tied_decimals=_EXACT_DECIMALS, lower_in="standing"
+        firsts,
+        firsts,
+        1,
+        ["standing"],
+        tied_decimals=_EXACT_DECIMALS,
+        lower_in="standing",
+        site_id="_row",
     )
-    searched = firsts.join(nearest.select(*_POINT, "distance_km"), _POINT, "left")
-    searched = searched.selectExpr("standing", "distance_km", "true AS is_first")
+    # The search finds nothing for the first place on the globe, nor for points off it.
+    on_globe = is_located(*_POINT)
+    alone = firsts.where(on_globe).orderBy("standing").limit(1).union(firsts.where(~on_globe))
+    searched = nearest.select("_row", "distance_km").union(alone.select("_row", F.lit(None)))
+    searched = searched.withColumn("is_first", F.lit(True))
     isolation = F.expr("if(is_first, distance_km, 0) AS isolation_km")
-    return located.join(searched, "standing", "left").select(*places.columns, isolation)
+    return located.join(searched, "_row", "left").select(*places.columns, isolation)
 
 
 def min_zoom(spacing_km: float, max_zoom: int) -> Column:

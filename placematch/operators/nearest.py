@@ -20,11 +20,12 @@ from placematch.functions.geo import EARTH_RADIUS_KM, distance_km, is_located, u
 from placematch.functions.scores import in_steps
 from placematch.operators import skew
 from placematch.operators.ranking import top_per_group
-from placematch.operators.skew import HotKeys, lookup_counted, lookup_join
+from placematch.operators.skew import HotKeys, broadcast_if_small, lookup_counted, lookup_join
 from placematch.operators.spatial_join import CELL, RadiusJoin
 from placematch.session import in_parallel, materialize, materialize_all
 
 _AXES = "xyz"
+_TARGET_POSITION = [f"target_{axis}" for axis in _AXES]
 _SPLITS_PER_AXIS = 4
 _LEAF_TARGETS = 128
 
@@ -50,6 +51,7 @@ def nearest_targets(
     near_km: float = 0.2,
     tied_decimals: int = 6,
     lower_in: str | None = None,
+    site_id: str | None = None,
 ) -> DataFrame:
     """The ``count`` nearest targets of each distinct site, among those equal in ``on``.
 
@@ -60,20 +62,27 @@ def nearest_targets(
 
     ``lower_in`` names a ``tie_break`` column that the sites have too. Each site then gets its one
     nearest target among those that are lower in that column.
+
+    ``site_id`` names a unique column of the sites, which is returned in place of ``on`` and their
+    coordinates. The inputs are then searched as they are, so both should be stored and have one
+    row per point.
     """
     if lower_in and count > 1:
         raise ValueError("only the one nearest of the lower targets can be found")
     limit = [f"{lower_in} AS site_limit"] if lower_in else []
     is_eligible = f"{lower_in} < site_limit" if lower_in else "true"
     located = is_located("lat", "lon")
-    sites = sites.where(located).selectExpr(*on, "lat AS site_lat", "lon AS site_lon", *limit)
+    ids = [site_id] if site_id else []
+    sites = sites.where(located).selectExpr(*on, "lat AS site_lat", "lon AS site_lon", *limit, *ids)
     targets = targets.where(located).selectExpr(
         *on, "lat AS target_lat", "lon AS target_lon", *tie_break
     )
-    # Of targets stacked on one point, only the first few can be anyone's neighbours.
-    targets = top_per_group(targets, [*on, "target_lat", "target_lon"], tie_break, count, "_rank")
-    sites, targets = materialize_all(sites.distinct(), targets.drop("_rank"))
-    site = sites.columns
+    if not site_id:
+        # Of targets stacked on one point, only the first few can be anyone's neighbours.
+        point = [*on, "target_lat", "target_lon"]
+        targets = top_per_group(targets, point, tie_break, count, "_rank")
+        sites, targets = materialize_all(sites.distinct(), targets.drop("_rank"))
+    site = ids or sites.columns
 
     def closest(pairs: DataFrame) -> DataFrame:
         order = [in_steps(F.col("distance_km"), tied_decimals), *tie_break]
@@ -144,6 +153,8 @@ class _CubeTree:
         self.on = list(on)
         self.opened = "filter(children, c -> c.lowest < site_limit)" if lower_in else "children"
         self.levels, placed = self._place(targets, top)
+        # A position is larger than the coordinates it comes from, so it is derived after shuffles.
+        placed = placed.drop(*_TARGET_POSITION)
         self.leaves, self.inner = placed.drop("depth"), None
         if not self.levels:
             return
@@ -155,9 +166,10 @@ class _CubeTree:
         bottom = self.levels[-1]
         if bottom in too_full and bottom < _DEEPEST_LEVEL:
             last = self.cubes.where(f"level = {bottom}").select(F.inline("children"))
-            full = last.where(f"targets > {_LEAF_TARGETS}")
+            full = broadcast_if_small(last.where(f"targets > {_LEAF_TARGETS}").select("cube"))
             packed = lookup_join(self.leaves, full, ["cube"], "left_semi").drop("cube")
-            self.inner = _CubeTree(materialize(packed), on, lower_in, top=bottom)
+            packed = _with_position(materialize(packed), "target")
+            self.inner = _CubeTree(packed, on, lower_in, top=bottom)
 
     def _place(self, targets: DataFrame, top: int) -> tuple[list[int], DataFrame]:
         """The levels that have cubes, and each target with its leaf's ``cube`` and ``depth``."""
@@ -178,6 +190,7 @@ class _CubeTree:
         paths = ", ".join(f"{n}, {self.cube(n - 1)}, {self.cube(n)}" for n in self.levels)
         # With a leaf's targets in one task, their cubes are summed up before the shuffle.
         below = placed.where(f"depth >= {self.levels[0]}").repartition("cube").drop("cube")
+        below = _with_position(below, "target")
         below = below.selectExpr("*", f"stack({len(self.levels)}, {paths}) (level, parent, cube)")
         member = f"min_by(target_{{a}}, {lower_in})" if lower_in else "first(target_{a})"
         extents = "min(target_{a}) min_{a}", "max(target_{a}) max_{a}", member + " member_{a}"
@@ -207,12 +220,15 @@ class _CubeTree:
             frontier = materialize(frontier)
         hot = HotKeys.find(frontier, None, cube, skew.LOOKUP_SLICE_ROWS) if many else HotKeys(cube)
         in_reach = f"{_length('site_{a} - target_{a}')} <= bound + {_TIE_CHORD}"
+
+        def with_targets(in_leaves: DataFrame) -> DataFrame:
+            return _with_position(hot.join(in_leaves, self.leaves), "target").where(in_reach)
+
         if self.inner is None:
-            return hot.join(frontier, self.leaves).where(in_reach)
+            return with_targets(frontier)
         is_full = F.col("targets") > _LEAF_TARGETS
         deeper = self.inner.candidates(frontier.where(is_full), site, count, many)
-        pairs = hot.join(frontier.where(~is_full), self.leaves).where(in_reach)
-        return pairs.select(*deeper.columns).union(deeper)
+        return with_targets(frontier.where(~is_full)).select(*deeper.columns).union(deeper)
 
     def _enter(self, parents: DataFrame, count: int) -> DataFrame:
         """Each site with those ``children`` of its cube that no sibling or ``bound`` rules out.

@@ -1,12 +1,16 @@
-"""Isolation of places that have no neighbour nearby."""
+"""Isolation of remote and odd places, and what finding it shuffles."""
 
 from __future__ import annotations
 
 import pytest
 
+from placematch.matching import decluttering
 from placematch.matching.decluttering import with_isolation
+from placematch.operators import nearest as search
 from placematch.session import small_frame
-from tests.support import haversine_km, rows_of, shuffled, worldwide
+from tests.support import first_arguments, haversine_km, north, rows_of, shuffled, worldwide
+
+NAMED = "name string, poi_key string, confidence double, lat double, lon double"
 
 
 def test_remote_places_are_not_shuffled_once_per_occupied_cube(spark):
@@ -20,3 +24,39 @@ def test_remote_places_are_not_shuffled_once_per_occupied_cube(spark):
         for at, point in enumerate(points)
     ]
     assert [km for _, km in rows_of(found, "poi_key", "isolation_km")] == pytest.approx(nearest)
+
+
+def test_the_fields_of_a_place_are_shuffled_once(spark, monkeypatch):
+    rows = [(f"{at:05}" * 4000, f"{at:03}", None, north(10 * at), 20.0) for at in range(200)]
+    stored = [first_arguments(monkeypatch, of, "materialize") for of in (decluttering, search)]
+    found = with_isolation(small_frame(spark, rows, NAMED))
+    moved = sum(sum(shuffled(frame, "dataSize")) for frame in [found, *stored[0], *stored[1]])
+    assert moved < 1.2 * sum(len(name) for name, *_ in rows)
+    assert rows_of(found.drop("isolation_km")) == rows
+
+
+def test_odd_places_keep_their_rows(spark, either_path):
+    rows = [
+        ("off the globe", "a", 3.0, 100.0, 20.0),
+        ("behind it", "b", 3.0, 100.0, 20.0),
+        ("no key", None, 2.0, 0.0, 20.0),
+        ("copy", "c", 2.0, north(10), 20.0),
+        ("copy", "c", 2.0, north(10), 20.0),
+        ("same key", "c", 1.0, north(5010), 20.0),
+        ("negative zero", "", None, -0.0, 20.0),
+        ("not a number", "d", 3.0, float("nan"), 20.0),
+        ("half a point", "e", 3.0, 0.0, None),
+    ]
+    assert rows_of(with_isolation(small_frame(spark, rows, NAMED)), "name", "isolation_km") == [
+        ("behind it", 0),
+        ("copy", 0),
+        ("copy", pytest.approx(0.01)),
+        ("negative zero", 0),
+        ("no key", None),
+        ("off the globe", None),
+        ("same key", pytest.approx(5)),
+    ]
+
+
+def test_no_places_give_no_rows(spark):
+    assert with_isolation(small_frame(spark, [], NAMED)).isEmpty()
