competitor_counts: count neighbours and rivals in one search

Symptom: Counting competitors shuffled 675 MB for 0.07 GB of input, 379 MB of it after the places had been merged.
Evidence: Every point went through the radius join twice, once for its category and once for all places (192 MB). The two results were then joined to each other and to the places (149 MB).
Fix: Outside crowded cells a point stays in its cell, meets all its neighbours there once, and gets both counts from that pass. Crowded cells still use lumps, whose members now get their position vectors after the shuffles.
Effect: at 1 GB of input CPU 1439 -> 1291 s, shuffle 6.73 -> 4.64 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 21 -> 30 s, peak JVM execution memory of a task 285 -> 336 MB; at 6 GB of input CPU 6368 -> 5276 s, shuffle 42.19 -> 29.40 GB, spill 0.00 -> 0.00 GB, read 7.52 -> 7.52 GB, longest task 18 -> 27 s, peak JVM execution memory of a task 671 -> 369 MB; with hot keys, at 1 GB of input CPU 1392 -> 1251 s, shuffle 6.74 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -18,7 +18,6 @@ from placematch.operators.spatial_join import RadiusJoin, close_quarters, prefix
 from placematch.session import materialize
 
 POINT = ["lat", "lon"]
-_EVERY_CATEGORY = ""
 _MAX_SERVICES = 63
 
 
@@ -39,15 +38,13 @@ class Surroundings:
 def count_competitors(places: DataFrame, radius_m: float) -> DataFrame:
     """For each located place with a category: its neighbours, its rivals and the nearest rival."""
     places = materialize(places.where("lat IS NOT NULL").select("poi_key", *POINT, "category"))
-    groups = F.explode(F.array_compact(F.array(F.lit(_EVERY_CATEGORY), "category")))
-    sites = places.withColumn("group", groups).groupBy("group", *POINT)
-    sites = materialize(sites.agg(F.count("*").alias("places")))
-    counts = materialize(count_within(sites, kilometres(radius_m)))
-    everyone = counts.where(F.col("group") == _EVERY_CATEGORY)
-    counts = counts.join(everyone.selectExpr(*POINT, "within - 1 AS neighbors"), POINT).selectExpr(
+    # An empty category names the group of all places, to which such a place thus belongs twice.
+    weight = F.expr("sum(if(category = '', 2, 1)) AS places")
+    sites = materialize(places.groupBy(F.col("category").alias("group"), *POINT).agg(weight))
+    counts = materialize(count_within(sites, kilometres(radius_m))).selectExpr(
         *POINT,
         "group AS category",
-        "neighbors",
+        "overall - 1 AS neighbors",
         "within - 1 AS competitors",
         "nearest_km AS nearest_competitor_km",
     )

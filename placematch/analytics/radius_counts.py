@@ -1,5 +1,8 @@
 """Counts the places within a radius of every site without forming all those pairs.
 
+A site of an ordinary cell stays in that cell and is visited by its neighbours. It thus meets all
+of them in one task, whatever their group, and leaves it as a single row of counts.
+
 The sites of a crowded cell are sorted along a Hilbert curve and cut into *lumps* of a fixed size,
 which are therefore the smaller the denser an area is. A lump that lies wholly inside a site's
 radius counts as one number. Sites are compared singly only in the lumps on the rim, and in the few
@@ -15,96 +18,123 @@ from pyspark.sql import functions as F
 
 from placematch.functions.geo import distance_km, unit_vector_sql
 from placematch.operators.lumps import AXES, SLACK, chord, curve_sql, length_sql
-from placematch.operators.spatial_join import RadiusJoin
+from placematch.operators.skew import HotKeys
+from placematch.operators.spatial_join import CELL, RadiusJoin, prefixed
 from placematch.session import materialize, task_count
 
 LUMP_SITES = 32
 
-_MET = ["group", "site_lat", "site_lon", "total", "distance_km"]
+_OWN_AND_EVERY_GROUP = "explode(array_distinct(array('', nvl(site_group, '')))) AS group"
 
 
 def count_within(sites: DataFrame, radius_km: float) -> DataFrame:
     """For stored, distinct sites with ``group``, ``lat``, ``lon`` and a number of ``places``:
 
-    ``within``, the places of the same group strictly inside the radius, the site's own included,
-    and ``nearest_km``, the distance from one of its places to the nearest other of those.
+    ``overall``, the places strictly inside the radius, the site's own included; ``within``, those
+    of its group; and ``nearest_km``, the distance from one of its places to the nearest other of
+    those. The empty group stands for every group. Sites without one are counted, but get no row.
     """
-    is_another = "member.lat != site_lat OR member.lon != site_lon OR member.places > 1"
-    return (
-        encounters(sites, radius_km)
-        .groupBy("group", F.expr("site_lat AS lat"), F.expr("site_lon AS lon"))
-        .agg(
-            F.expr("sum(nvl(member.places, total)) AS within"),
-            F.expr(f"min(distance_km) FILTER (WHERE {is_another}) AS nearest_km"),
-        )
-    )
+    site = [F.col(f"site_{name}").alias(name) for name in ("group", "lat", "lon")]
+    counts = "sum(overall) AS overall", "sum(within) AS within", "min(apart_km) AS nearest_km"
+    return encounters(sites, radius_km).groupBy(*site).agg(*map(F.expr, counts))
 
 
 def encounters(sites: DataFrame, radius_km: float) -> DataFrame:
-    """Each site with the whole lumps (``member`` is null) and single sites inside its radius."""
-    join = RadiusJoin(radius_km, "site", "site", ("group",))
-    points = sites.selectExpr("group", "lat AS site_lat", "lon AS site_lon")
-    crowded = join.crowded_cells(points, None)
+    """Each site with the whole lumps and single sites in its radius, and what they count for."""
+    join = RadiusJoin(radius_km, "other", "site")
+    sites, others = prefixed(sites, "site"), prefixed(sites, "other")
+    crowded = join.crowded_cells(others, None)
     # Outside the crowded cells, comparing all near sites costs less than making lumps.
-    plain = replace(join, right="other")
-    others = sites.selectExpr("group", "lat other_lat", "lon other_lon", "places AS total")
-    calm_visits, _ = crowded.split(plain.visits(points))
-    calm, packed = crowded.split(plain.homes(others))
-    pairs = plain.within_radius(crowded.cleared().pair_up(calm_visits, calm))
-    singly = pairs.selectExpr(*_MET, "struct(other_lat lat, other_lon lon, total places) AS member")
+    calm, packed = crowded.split(join.homes(sites))
+    visits, _ = crowded.split(join.visits(others))
+    pairs = join.within_radius(crowded.cleared().pair_up(visits, calm.dropna(subset="site_group")))
+    singly = _tallies(pairs, is_overall="true", is_within="site_group IN ('', other_group)")
     if not crowded:
         return singly
-    edge = chord(radius_km)
-    packed = packed.selectExpr("group", "other_lat AS lat", "other_lon AS lon", "total AS places")
-    lumps = materialize(_lumps(packed, join))
-    position = (f"{at} AS site_{a}" for a, at in unit_vector_sql("other_lat", "other_lon").items())
-    outsiders = calm.selectExpr("group", "other_lat site_lat", "other_lon site_lon", *position)
-    askers = _with_nearest_bound(lumps).unionByName(outsiders, allowMissingColumns=True)
-    _, visits = crowded.split(join.visits(askers))
+    join = replace(join, left="site")
+    _, rim = crowded.split(join.visits(calm.drop(CELL)))
+    members = _members(packed.drop(CELL), rim.drop(CELL).distinct())
+    in_lumps = _in_lumps(members, replace(join, on=("group",)))
+    return singly.union(_tallies(in_lumps, is_overall="group = ''", is_within="group = site_group"))
+
+
+def _tallies(pairs: DataFrame, is_overall: str, is_within: str) -> DataFrame:
+    """What the other side of each pair adds to the counts of its site, by two SQL conditions."""
+    is_another = "other_lat != site_lat OR other_lon != site_lon OR other_places > 1"
+    return pairs.selectExpr(
+        "site_group",
+        "site_lat",
+        "site_lon",
+        f"if({is_overall}, other_places, 0) AS overall",
+        f"if({is_within}, other_places, 0) AS within",
+        f"if({is_within} AND ({is_another}), distance_km, NULL) AS apart_km",
+    )
+
+
+def _members(packed: DataFrame, rim: DataFrame) -> DataFrame:
+    """The points in and around crowded cells, by group and once more for all groups together.
+
+    A member that ``asks`` is a site of a crowded cell in its own group.
+    """
+    near = packed.withColumn("asks", F.lit(True)).union(rim.withColumn("asks", F.lit(False)))
+    points = near.selectExpr("*", _OWN_AND_EVERY_GROUP).groupBy("group", "site_lat", "site_lon")
+    asks = F.expr("bool_or(asks AND group <=> site_group) AS asks")
+    return materialize(points.agg(F.sum("site_places").alias("places"), asks))
+
+
+def _in_lumps(members: DataFrame, join: RadiusJoin) -> DataFrame:
+    """The members that ask, each with the near lumps and members of its own and the empty group."""
+    edge = chord(join.radius_km)
+    lumps = materialize(_lumps(members, join))
+    visits = join.visits(_with_nearest_bound(lumps))
     begins = length_sql("greatest(min_{a} - site_{a}, site_{a} - max_{a}, 0)")
     ends = length_sql("greatest(site_{a} - min_{a}, max_{a} - site_{a})")
     is_whole = f"{ends} < {edge - SLACK}D AND {begins} > nearest_bound + {SLACK}"
-    return singly.union(
-        crowded.pair_up(visits, lumps)
+    other = "member.lat other_lat", "member.lon other_lon", "nvl(member.places, total) other_places"
+    return (
+        join.crowded_cells(members, None)
+        .pair_up(visits, lumps)
         .where(f"{begins} <= {edge + SLACK}D")
         .withColumn("member", F.expr(f"explode_outer(if({is_whole}, NULL, members))"))
         .where(f"member IS NULL OR {length_sql('member.{a} - site_{a}')} <= {edge + SLACK}D")
         .withColumn("distance_km", distance_km("site_lat", "site_lon", "member.lat", "member.lon"))
-        .where(f"member IS NULL OR distance_km < {radius_km}D")
-        .select(*_MET, F.col("member").dropFields(*AXES).alias("member"))
+        .where(f"member IS NULL OR distance_km < {join.radius_km}D")
+        .selectExpr("*", *other)
     )
 
 
 def _lumps(sites: DataFrame, join: RadiusJoin) -> DataFrame:
     """Per lump: its group and cell, ``members``, their ``total`` of places, and their bounds."""
-    position = ", ".join(f"{at} AS {axis}" for axis, at in unit_vector_sql("lat", "lon").items())
-    located = sites.selectExpr(
-        "group",
-        "lat AS site_lat",
-        "lon AS site_lon",
-        f"{curve_sql('lat', 'lon', join.radius_km)} AS on_curve",
-        f"struct(lat, lon, places, {position}) AS member",
-    )
+    point = "site_lat", "site_lon"
+    located = sites.withColumn("on_curve", F.expr(curve_sql(*point, join.radius_km)))
     order = [*join.keys, "on_curve"]
     in_order = join.homes(located).repartitionByRange(task_count(sites), *order)
     numbered = in_order.sortWithinPartitions(*order).withColumn(
         "lump", F.expr(f"monotonically_increasing_id() div {LUMP_SITES}")
     )
-    bounds = [F.expr(f"{end}(member.{a}) AS {end}_{a}") for a in AXES for end in ("min", "max")]
-    return (
-        materialize(numbered.select(*join.keys, "lump", "member"))
-        .groupBy(*join.keys, "lump")
-        .agg(F.expr("collect_list(member) AS members"), F.expr("sum(member.places) total"), *bounds)
-    )
+    # The members get their positions after the shuffle that gathers them.
+    position = ", ".join(f"{at} AS {a}" for a, at in unit_vector_sql("m.lat", "m.lon").items())
+    gathered = "collect_list(struct(site_lat AS lat, site_lon AS lon, places, asks))"
+    member = f"struct(m.lat AS lat, m.lon AS lon, m.places AS places, m.asks AS asks, {position})"
+    facts = [f"transform({gathered}, m -> {member}) AS members", "sum(places) AS total"]
+    for axis, at in unit_vector_sql(*point).items():
+        facts += [f"min({at}) AS min_{axis}", f"max({at}) AS max_{axis}"]
+    lumps = materialize(numbered.drop("on_curve")).groupBy(*join.keys, "lump")
+    return lumps.agg(*map(F.expr, facts))
 
 
 def _with_nearest_bound(lumps: DataFrame) -> DataFrame:
-    """Each site with a distance within which it surely has another: that to a fellow member."""
-    sites = lumps.selectExpr("group", "members", "posexplode(members) AS (at, site)").selectExpr(
-        "group", "site", "get(members, if(at = 0, 1, at - 1)) AS fellow"
-    )
-    return sites.selectExpr(
+    """Each site that asks, once for every ``group`` that it counts, with a ``nearest_bound``.
+
+    In its own group it surely has another site within the distance to a fellow member. In any
+    other it seeks no nearest site, and the bound is negative.
+    """
+    sites = lumps.selectExpr("group AS site_group", "members", "posexplode(members) AS (at, site)")
+    fellow = "get(members, if(at = 0, 1, at - 1)) AS fellow"
+    sites = sites.where("site.asks").selectExpr("site_group", "site", fellow)
+    return sites.selectExpr("*", _OWN_AND_EVERY_GROUP).selectExpr(
         "group",
+        "site_group",
         *(f"site.{name} AS site_{name}" for name in ("lat", "lon", *AXES)),
-        f"{length_sql('fellow.{a} - site.{a}')} AS nearest_bound",
+        f"if(group = site_group, {length_sql('fellow.{a} - site.{a}')}, -1) AS nearest_bound",
     )

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from placematch.analytics import radius_counts
+import pytest
+
+from placematch.analytics import neighbourhoods, radius_counts
+from placematch.analytics.neighbourhoods import count_competitors
 from placematch.session import materialize, small_frame
-from tests.support import first_arguments, north, rows_of
+from tests.support import first_arguments, north, rows_of, shuffled, worldwide
+
+PLACES = "poi_key string, lat double, lon double, category string"
 
 
 def test_only_the_sites_of_crowded_cells_are_put_into_lumps(spark, tiny_slices, monkeypatch):
@@ -15,3 +20,38 @@ def test_only_the_sites_of_crowded_cells_are_put_into_lumps(spark, tiny_slices,
     counts = rows_of(radius_counts.count_within(materialize(sites), 0.2505), "lat", "within")
     assert [n for _, n in counts] == [sum(abs(a - b) <= 250 for b in metres) for a in metres]
     assert lumped[0].count() <= 300
+
+
+def test_neighbours_and_rivals_are_counted_in_one_search(spark, monkeypatch):
+    rows = [(f"{at:03}", *point, "cafe") for at, point in enumerate(worldwide(1, 500))]
+    stored = first_arguments(monkeypatch, neighbourhoods, "materialize")
+    counts = count_competitors(small_frame(spark, rows, PLACES), 250)
+    assert sum(sum(shuffled(frame)) for frame in [*stored, counts]) < 7.5 * len(rows)
+    assert rows_of(counts) == [(key, "cafe", 0, 0, None) for key, *_ in rows]
+
+
+@pytest.mark.parametrize("bystanders", [1, 30])
+def test_odd_places_count_alike_in_and_out_of_crowds(spark, tiny_slices, bystanders):
+    rows = [
+        ("copy", 0.0, 20.0, "cafe"),
+        ("copy", -0.0, 20.0, "cafe"),
+        (None, north(100), 20.0, "cafe"),
+        ("bar", 0.0, 20.0, "bar"),
+        ("empty", north(300), 20.0, ""),
+        ("no point", None, None, "cafe"),
+        ("half a point", 0.0, None, "cafe"),
+        ("not a number", float("nan"), 20.0, "cafe"),
+        ("off the globe", 0.0, 380.0, "cafe"),
+    ]
+    rows += [(f"{at}", north(at), 20.0, None) for at in range(bystanders)]
+    assert rows_of(count_competitors(small_frame(spark, rows, PLACES), 250)) == [
+        ("bar", "bar", bystanders + 3, 0, None),
+        ("copy", "cafe", bystanders + 3, 2, 0),
+        ("copy", "cafe", bystanders + 3, 2, 0),
+        ("empty", "", 2, 2, 0),
+        (None, "cafe", bystanders + 5, 2, pytest.approx(0.1)),
+    ]
+
+
+def test_no_places_give_no_counts(spark):
+    assert count_competitors(small_frame(spark, [], PLACES), 250).isEmpty()
