@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placematch.operators import skew
 from placematch.session import materialize
 
 # Bounds the broadcast. Beyond it the sieve lets more other rows through, but never loses one.
@@ -14,14 +17,16 @@ _KEYS_PER_WORD = 4
 
 
 class Sieve:
-    """A Bloom filter of the rows of stored ``keys``: each sets three bits of one 64-bit word."""
+    """A Bloom filter of the rows of stored ``keys``: each sets three bits of one 64-bit word.
+
+    Keys that a count proves few are broadcast for the exact lookups, which then need no filter.
+    """
 
     def __init__(self, keys: DataFrame):
         self.keys = keys
-        self._size = min(keys.count() // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
-        word, bits = self._position(*keys.columns)
-        words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        self._words = F.broadcast(materialize(words))
+        count = keys.count()
+        self._are_few = count <= skew.MAX_BROADCAST_ROWS
+        self._size = min(count // _KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
 
     def marked(self, rows: DataFrame, mark: str, *key: Column | str) -> DataFrame:
         """Add ``mark``, which is true if the row's ``key`` is among the keys, and seldom else."""
@@ -37,14 +42,28 @@ class Sieve:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the keys."""
+        if self._are_few:
+            return rows.join(F.broadcast(self.keys), self.keys.columns, "left_semi")
         likely, _ = self.split(rows)
         return likely.join(self.keys, self.keys.columns, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
-        """Exactly the rows that have none of the keys. They are read twice."""
-        likely, rest = self.split(rows)
+        """Exactly the rows that have none of the keys.
+
+        The rows are computed once. They are stored only if the keys are too many to broadcast.
+        """
+        if self._are_few:
+            kept = rows.join(F.broadcast(self.keys), self.keys.columns, "left_anti")
+            return kept.select(*rows.columns)
+        likely, rest = self.split(materialize(rows))
         return rest.unionByName(likely.join(self.keys, self.keys.columns, "left_anti"))
 
+    @cached_property
+    def _words(self) -> DataFrame:
+        word, bits = self._position(*self.keys.columns)
+        words = self.keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+        return F.broadcast(materialize(words))
+
     def _position(self, *key: Column | str) -> tuple[Column, Column]:
         """The number of a key's word, and its bits there."""
         hashed, one = F.xxhash64(*key), F.lit(1).cast("bigint")

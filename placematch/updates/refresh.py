@@ -76,7 +76,7 @@ class Fetches:
         def nearby(raw: DataFrame, fetched: DataFrame, longitude: str, key: Column) -> DataFrame:
             placed = raw.withColumns({"old_lat": raw.lat, "old_lon": raw[longitude]})
             near, _ = cells.split(join.homes(placed))
-            untouched = self.sieve.others(near.withColumn("place_key", key))
+            untouched = self.sieve.others(near.select(*fetched.columns, key.alias("place_key")))
             return fetched.union(untouched.select(*fetched.columns))
 
         fsq = nearby(old.fsq_raw, self.places.fsq_raw, "lng", fsq_key("id"))
@@ -167,9 +167,11 @@ def refresh_merged(
 
     def affected_keys() -> Sieve:
         join = RadiusJoin(kilometres(2 * threshold_m), "centre", "place")
-        near = join.pairs(centres, _points(local, "place").distinct()).select("place_key")
-        keys = materialize(near.union(fetches.keys).distinct().toDF("poi_key"))
-        return Sieve(broadcast_if_small(keys))
+        points = _points(local, "place")
+        # Crowds are sought in the stored rows, so that the copies are removed only once.
+        crowded = join.crowded_cells(centres, points)
+        near = join.pairs(centres, points.distinct(), crowded).select("place_key")
+        return Sieve(materialize(near.union(fetches.keys).distinct().toDF("poi_key")))
 
     affected, merged = in_parallel(
         area.spark, affected_keys, lambda: merge_places(local, threshold_m)

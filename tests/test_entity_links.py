@@ -19,7 +19,7 @@ def test_trigrams_are_not_shuffled(spark):
 
 
 @pytest.mark.parametrize("words", [1, 1_000])
-def test_a_sieve_is_exact_however_full(spark, monkeypatch, words):
+def test_a_sieve_is_exact_however_full(spark, either_path, monkeypatch, words):
     monkeypatch.setattr(sieve, "MAX_SIEVE_WORDS", words)
     sevenths, rows = sieve.Sieve(spark.range(0, 700, 7)), spark.range(700)
     assert rows_of(sevenths.matching(rows)) == [(id,) for id in range(0, 700, 7)]

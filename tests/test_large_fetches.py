@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
+from placematch import session
 from placematch.matching.places import Snapshots
+from placematch.operators import sieve, skew
 from placematch.sources.tables import read_table
 from placematch.updates import refresh
 from tests.support import entry, first_arguments, fsq, osm, page, rows_of, shuffled, write_tables
@@ -44,3 +46,27 @@ def test_pairs_of_untouched_places_are_not_shuffled(spark, fetched):
     involved = fetched[1].involved_in(pairs)
     assert sum(shuffled(involved)) < 500
     assert rows_of(involved, "osm_id") == [(at,) for at in range(20)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [12, 1000])
+def test_neighbours_are_found_in_one_scan_of_each_snapshot(fetched, monkeypatch, broadcast_rows):
+    old, fetches = fetched
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    stored = [first_arguments(monkeypatch, owner, "materialize") for owner in (session, sieve)]
+    centres = fetches.places.fsq_raw.selectExpr("lat AS centre_lat", "lng AS centre_lon")
+    fetches.with_neighbours(old, centres, 100)
+    plans = [rows._jdf.queryExecution().sparkPlan().toString() for rows in sum(stored, [])]
+    assert sum(plan.count("FileScan") for plan in plans) == 2
+
+
+@pytest.mark.parametrize("broadcast_rows", [1, 1000])
+def test_odd_keys_are_looked_up_alike_if_few_or_many(spark, monkeypatch, broadcast_rows):
+    def keyed(*keys: str | None):
+        return session.small_frame(spark, [(key,) for key in keys], "key string")
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_rows)
+    rows, known = keyed("", "a", "a", "b", "b", None), sieve.Sieve(keyed("", "a", "a", None))
+    assert rows_of(known.matching(rows)) == [("",), ("a",), ("a",)]
+    assert rows_of(known.others(rows)) == [("b",), ("b",), (None,)]
+    assert known.others(keyed()).isEmpty()
+    assert rows_of(sieve.Sieve(keyed()).others(rows)) == rows_of(rows)
